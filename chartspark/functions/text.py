@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 _PLACEHOLDERS = ("", "-")
 
+# The only letters outside ASCII that lower-casing would turn into ASCII ones.
+_LOWER_TO_ASCII = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 
 def is_filled(text: Column | str) -> Column:
     """The text holds something other than spaces; null for null."""
@@ -46,9 +49,9 @@ def contains_pattern(text: Column, pattern: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased."""
-    # Lower-casing comes second because it turns a few non-ASCII letters into ASCII ones.
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9 ]+", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    for letter in _LOWER_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0)
 
 
 def fill(template: str, **values: Column) -> Column:

@@ -77,12 +77,14 @@ def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     frequent = patients.select(F.inline("diagnoses")).groupBy("diagnosis").count()
     common = frequent.orderBy(F.desc("count"), "diagnosis").take(_DIAGNOSES)
     points = patients.withColumn("features", _as_point([row.diagnosis for row in common]))
-    tasks = math.ceil(patients.count() / _PATIENTS_PER_TASK)
-    if tasks == 0:
+    # There cannot be more segments than different patients.
+    centres = points.select("features").distinct().limit(segments).count()
+    if centres < 2:
         return points.withColumn("cluster", F.lit(0))
     # The starting centres are sampled by position, so a fixed layout makes runs repeatable.
+    tasks = math.ceil(patients.count() / _PATIENTS_PER_TASK)
     arranged = points.repartition(tasks, "mrn").sortWithinPartitions("mrn")
-    return KMeans(k=segments, seed=seed, predictionCol="cluster").fit(arranged).transform(points)
+    return KMeans(k=centres, seed=seed, predictionCol="cluster").fit(arranged).transform(points)
 
 
 def _as_point(diagnoses: list[str]) -> Column:

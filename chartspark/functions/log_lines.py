@@ -4,6 +4,8 @@ Lines read ``[2026-09-05T02:41:07.519Z] [INFO] message``. Files are named ``api.
 ``api.err.log``, and ``api.out-20260905T000000.000.log`` once rotated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def stream_of(file_name: Column) -> Column:
     )
 
 
+def is_chosen(file_name: Column, services: Sequence[str] | None, stream: str) -> Column:
+    """The file belongs to one of the services, or to any, and to stdout, stderr or both."""
+    check_stream(stream)
+    chosen = service_of(file_name).isin(*services) if services else F.lit(True)
+    return chosen if stream == "both" else chosen & (stream_of(file_name) == stream)
+
+
 def check_stream(stream: str) -> None:
     if stream not in (*STREAM_MARKS, "both"):
         raise ValueError(f"stream must be stdout, stderr or both, not {stream!r}")

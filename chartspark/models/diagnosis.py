@@ -55,10 +55,12 @@ def coded_complaints(hospital: Hospital) -> DataFrame:
         .groupBy("visit_id")
         .agg(F.trim(F.min_by("diagnose_name", "entry_id")).alias("coded_diagnosis"))
     )
+    # A token that all visits share keeps the vocabulary from being empty if no complaint has text.
+    known = features.tokens("complaint_words", F.array(F.lit("=")))
     return (
         visits.join(features.complaint_words(hospital, visits), "visit_id")
         .join(coded, "visit_id", "left")
-        .select("visit_id", "visit_date", "coded_diagnosis", features.tokens("complaint_words"))
+        .select("visit_id", "visit_date", "coded_diagnosis", known)
     )
 
 

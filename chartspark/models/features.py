@@ -1,6 +1,6 @@
 """Facts about a visit as lists of tokens.
 
-A missing fact is simply a missing token, so no model needs imputation or fails on a null.
+A missing fact is a token of its own or none, so no model needs imputation or fails on a null.
 """
 
 from collections.abc import Iterable
@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.lists import or_empty
-from chartspark.functions.text import words
+from chartspark.functions.text import join_parts, words
 from chartspark.sources.hospital import Hospital
 
 AGE_STEPS = range(10, 100, 10)
 
 
 def categories(*names: str) -> Column:
-    """A token such as ``gc_triage=X310^001`` for each column."""
-    return F.array(*(F.concat(F.lit(f"{n}="), F.trim(F.col(n).cast("string"))) for n in names))
+    """A token such as ``gc_triage=X310^001`` for each column, and ``gc_triage=`` if it is null."""
+    return F.array(*(join_parts(F.lit(f"{n}="), F.trim(F.col(n).cast("string"))) for n in names))
 
 
 def levels(name: str, steps: Iterable[int]) -> Column:

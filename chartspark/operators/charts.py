@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy, is_kind, is_live
+from chartspark.operators.exams import by_order
+from chartspark.operators.id_sets import IdSet
 from chartspark.sources.hospital import Hospital
 from chartspark.sources.scratch import materialize
 
 # The columns through which a selection of visits reaches everything else.
 SELECTION_KEYS = ("visit_id", "mrn", "registration_no")
 
-_KINDS_WITH_LINES = ("review", "vitals", "nutrition")
+_ENTRIES_WITH_LINES = ("review", "vitals", "nutrition")
 
 
 class Charts:
@@ -48,29 +50,33 @@ class Charts:
 class SelectedCharts(Charts):
     """A share of the visits, with each table cut down to them before it is rendered or shuffled.
 
-    ``selection`` holds ``SELECTION_KEYS`` once per visit. It should come from a stored table, so
-    that Spark knows its size and broadcasts it only if it is small. The visits' own rows are
+    ``selection`` holds the ``SELECTION_KEYS`` of each visit. It should come from a stored table,
+    so that Spark knows its size and broadcasts it only if it is small. The visits' own rows are
     looked up unless they are given.
     """
 
     def __init__(self, hospital: Hospital, selection: DataFrame, visits: DataFrame | None = None):
         self._selection = selection
-        super().__init__(hospital, self._of_visits(hospital["visits"]) if visits is None else visits)
+        self._visit_ids = IdSet(selection.select("visit_id"))
+        if visits is None:
+            visits = self._visit_ids.keep(hospital["visits"], "visit_id")
+        super().__init__(hospital, visits)
 
     def entries(self) -> DataFrame:
-        return self._of_visits(super().entries())
+        return self._visit_ids.keep(super().entries(), "visit_id")
 
     def lines(self) -> DataFrame:
-        return super().lines().join(self._parents, ["kind", "parent_id"], "left_semi")
+        return self._line_parents.keep(super().lines(), "parent_id")
 
     def orders(self) -> DataFrame:
-        return self._of_visits(super().orders())
+        return self._visit_ids.keep(super().orders(), "visit_id")
 
     def lab_results(self) -> DataFrame:
-        return self._under(super().lab_results(), "lab", "charge_transaction_id")
+        transactions = IdSet(self._parents.where(is_kind("lab")).select("id"))
+        return transactions.keep(super().lab_results(), "charge_transaction_id")
 
     def imaging_headers(self) -> DataFrame:
-        return self._under(super().imaging_headers(), "imaging", "result_id")
+        return self._line_parents.keep(super().imaging_headers(), "result_id")
 
     def allergies(self) -> DataFrame:
         return self._sharing(super().allergies(), "mrn")
@@ -80,23 +86,21 @@ class SelectedCharts(Charts):
 
     @cached_property
     def _parents(self) -> DataFrame:
-        """The (kind, parent_id) of every selected record that has lines, stored for its size."""
-        headers = self.entries().where(is_kind(*_KINDS_WITH_LINES)).select("kind", "entry_id")
-        orders = self.orders().select("kind", F.col("transaction_id").alias("charge_transaction_id"))
-        reports = self.hospital["imaging_headers"].join(
-            orders.where(is_kind("imaging")), "charge_transaction_id", "left_semi"
+        """The kind and id of every selected record that has lines or results."""
+        headers = self.entries().where(is_kind(*_ENTRIES_WITH_LINES)).select("kind", "entry_id")
+        orders = self.orders().select("kind", "transaction_id")
+        reports = (
+            by_order(self.hospital["imaging_headers"])
+            .join(orders.where(is_kind("imaging")), "transaction_id", "left_semi")
+            .select(F.lit("imaging"), "result_id")
         )
-        parents = headers.union(orders.where(is_kind("lab"))).union(
-            reports.select(F.lit("imaging"), "result_id")
-        )
-        return materialize(parents.toDF("kind", "parent_id").distinct(), "parents")
+        parents = headers.union(orders.where(is_kind("lab"))).union(reports)
+        return materialize(parents.toDF("kind", "id").distinct(), "parents")
 
-    def _of_visits(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._selection.select("visit_id"), "visit_id", "left_semi")
+    @cached_property
+    def _line_parents(self) -> IdSet:
+        """Ids of different kinds overlap, so a few foreign lines pass and later match nothing."""
+        return IdSet(self._parents.where(~is_kind("lab")).select("id"))
 
     def _sharing(self, rows: DataFrame, key: str) -> DataFrame:
         return rows.join(self._selection.select(key).distinct(), key, "left_semi")
-
-    def _under(self, rows: DataFrame, kind: str, key: str) -> DataFrame:
-        parents = self._parents.where(is_kind(kind)).select(F.col("parent_id").alias(key))
-        return rows.join(parents, key, "left_semi")

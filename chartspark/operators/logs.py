@@ -1,7 +1,5 @@
 """Steps on tables of log lines, whether they come from files, a table or a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,3 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .withColumn("message", parts.log_message(line, F.col("log_level")))
     )
     return parsed.select(*(name for name in parsed.columns if name != "line_text"), line)
-
-
-def of_services(lines: DataFrame, services: Sequence[str] | None, stream: str) -> DataFrame:
-    """The lines of some services, or of all, on stdout, stderr or both."""
-    parts.check_stream(stream)
-    if services:
-        lines = lines.where(parts.service_of(F.col("file_name")).isin(*services))
-    if stream != "both":
-        lines = lines.where(parts.stream_of(F.col("file_name")) == stream)
-    return lines

@@ -37,6 +37,10 @@ class OrderedGroups:
         earlier = _earlier(self.keys, self.order)
         return rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
 
+    def highest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest ``value`` of the group's earlier rows."""
+        return rows.withColumn(name, F.max(value).over(_earlier(self.keys, self.order)))
+
 
 class _SplitGroups(OrderedGroups):
     """The same steps over rows that carry a block number."""
@@ -52,6 +56,11 @@ class _SplitGroups(OrderedGroups):
         joined = self._with_carry(inside, rows, last, F.last(_CARRIED, ignorenulls=True))
         return joined.withColumn(name, F.coalesce(name, _CARRIED)).drop(_CARRIED)
 
+    def highest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        inside = self._blocks().highest_before(rows, name, value)
+        joined = self._with_carry(inside, rows, F.max(value), F.max(_CARRIED))
+        return joined.withColumn(name, F.greatest(name, _CARRIED)).drop(_CARRIED)
+
     def _blocks(self) -> OrderedGroups:
         return OrderedGroups([*self.keys, _BLOCK], self.order)
 

@@ -4,6 +4,7 @@ Scores are BM25, and related words are chosen by their offer weight; both as in
 Zaragoza, "The Probabilistic Relevance Framework: BM25 and Beyond", 2009.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from chartspark.sources.scratch import materialize
 _SATURATION = 1.2
 _LENGTH_EFFECT = 0.75
 
+# A word in more of the visits than this is a label or a stock phrase, and tells nothing.
+_COMMONEST_SHARE = 0.3
+
 
 @dataclass(frozen=True, eq=False)
 class WordCounts:
@@ -29,19 +33,27 @@ class WordCounts:
 
     @classmethod
     def of(
-        cls, sections: DataFrame, visit_count: int, only: Sequence[str] | None = None
+        cls,
+        sections: DataFrame,
+        visit_count: int,
+        only: Sequence[str] | None = None,
+        phrases: Sequence[str] = (),
     ) -> "WordCounts":
         """Count all words of the section texts in one pass, or ``only`` some.
 
-        Sections are counted where they are rendered, so no visit's text is ever put together.
-        ``visit_count`` includes the visits that have no section.
+        Each of the lower-case ``phrases`` is counted as one more word. ``visit_count`` includes
+        the visits that have no section. Sections are counted where they are rendered, so no
+        visit's text is ever put together.
         """
         tokens = F.col("tokens")
         wanted = tokens if only is None else F.filter(tokens, lambda token: token.isin(*only))
+        if phrases:
+            any_phrase = F.lit(rf"\b(?=({'|'.join(map(re.escape, phrases))})\b)")
+            wanted = F.concat(wanted, F.regexp_extract_all(F.lower("section_text"), any_phrase))
         # A null word stands for the section's length, which so needs no pass of its own.
         amount = F.when(F.isnull("word"), F.col("length")).otherwise(1)
         tallies = materialize(
-            sections.select("visit_id", words("section_text").alias("tokens"))
+            sections.withColumn("tokens", words("section_text"))
             .select("visit_id", F.size(tokens).alias("length"), wanted.alias("wanted"))
             .withColumn("word", F.explode(F.array_append("wanted", None)))
             .groupBy("visit_id", "word")
@@ -90,16 +102,21 @@ class WordCounts:
     def telling_words(self, hits: DataFrame, top: int) -> DataFrame:
         """Per query_no, the ``top`` words that best set its hits apart from all other visits.
 
-        ``hits`` is a result of ``best_visits``. Each word comes with an ``offer`` above zero.
+        ``hits`` is a result of ``best_visits``. Each word comes with an ``offer`` above zero, and
+        none starts with a digit.
         """
         sizes = hits.groupBy("query_no").agg(F.count("*").alias("hit_count"))
-        candidates = self.counts.where(F.col("word").rlike(r"^[a-z]{3,}\z"))
-        everywhere = candidates.groupBy("word").agg(F.count("*").alias("holders"))
+        everywhere = (
+            self.counts.groupBy("word")
+            .agg(F.count("*").alias("holders"))
+            .where(F.col("word") >= "a")
+            .where(F.col("holders") <= _COMMONEST_SHARE * self.visit_count)
+        )
         inside, outside = F.col("inside"), F.col("holders") - F.col("inside")
         odds_inside = (inside + 0.5) / (F.col("hit_count") - inside + 0.5)
         odds_outside = (outside + 0.5) / (self.visit_count - F.col("hit_count") - outside + 0.5)
         offers = (
-            candidates.join(hits.select("query_no", "visit_id"), "visit_id")
+            self.counts.join(hits.select("query_no", "visit_id"), "visit_id")
             .groupBy("query_no", "word")
             .agg(F.count("*").alias("inside"))
             .join(sizes, "query_no")

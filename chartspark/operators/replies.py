@@ -52,7 +52,7 @@ def fold_replies(
     opening, closing = (f'{{"{profile.reply_root}":[', "]}") if profile.reply_root else ("[", "]")
     reply = F.concat(F.lit(opening), F.array_join("documents.text", ","), F.lit(closing))
     return callers.join(folded, key, "left").select(
-        key,
+        *callers.columns,
         or_empty("documents.visit_id").alias("visit_ids"),
         F.coalesce("section_count", F.lit(0)).alias("section_count"),
         F.coalesce(reply, F.lit(profile.empty_reply)).alias("json_result"),

@@ -215,8 +215,9 @@ def _with_lines(headers: DataFrame, lines: DataFrame, rules: Sequence[EntryRule]
         .agg(F.call_function("array_join", sorted_list("line"), separator).alias("lines"))
     )
     needs_lines = is_kind(*(rule.kind for rule in rules if rule.needs_lines))
-    joined = join_summary(headers, listed, ["entry_id", "kind"])
-    return joined.where(F.isnotnull("lines") | ~needs_lines)
+    # A mark of its own lets Spark skip listing the lines when nobody reads the text.
+    joined = join_summary(headers, listed.withColumn("has_lines", F.lit(True)), ["entry_id", "kind"])
+    return joined.where(F.isnotnull("has_lines") | ~needs_lines)
 
 
 def _list_of_lines(kind: str, section_type: str, line: Column, style: Style) -> EntryRule:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
 from chartspark.functions.text import join_parts
-from chartspark.operators.ordering import first_per_group
+from chartspark.operators.ordering import first_per_group, number_rows
 
 _GUEST = "GUEST-"
 
@@ -39,7 +39,18 @@ def last_visits(visits: DataFrame, per: str, count: int | None) -> DataFrame:
 
 def page_after(visits: DataFrame, last_visit_id: int, limit: int | None) -> DataFrame:
     """The ``limit`` visits with the smallest ids above the cursor, whatever their status."""
-    if limit is not None and limit <= 0:
-        raise ValueError(f"limit must be positive, not {limit}")
     later = visits.where(F.col("visit_id") > last_visit_id)
-    return later if limit is None else later.orderBy("visit_id").limit(limit)
+    return later if limit is None else later.orderBy("visit_id").limit(_page_size(limit))
+
+
+def into_pages(visits: DataFrame, last_visit_id: int, limit: int, first_page: int = 1) -> DataFrame:
+    """Every visit above the cursor with the ``page_no`` on which repeated paging would reach it."""
+    page_no = F.expr(f"(position - 1) div {_page_size(limit)}") + first_page
+    numbered = number_rows(page_after(visits, last_visit_id, None), [], ["visit_id"], "position")
+    return numbered.withColumn("page_no", page_no).drop("position")
+
+
+def _page_size(limit: int) -> int:
+    if limit <= 0:
+        raise ValueError(f"limit must be positive, not {limit}")
+    return limit

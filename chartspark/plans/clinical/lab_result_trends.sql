@@ -6,7 +6,7 @@ WITH measurements AS (
     WHERE kind = 'lab' AND NOT is_deleted
 )
 SELECT *, lag(metric_result_value) OVER series AS previous_value,
-       metric_result_value::DECIMAL(19, 2) - previous_value AS value_change,
+       (metric_result_value::DECIMAL(19, 2) - previous_value)::DECIMAL(19, 2) AS value_change,
        (transaction_date - lag(transaction_date) OVER series)::INTEGER AS days_since
 FROM measurements WHERE COLUMNS(*) IS NOT NULL
 WINDOW series AS (PARTITION BY mrn, item_id, fraction_name

@@ -14,8 +14,7 @@ from chartspark.functions.clinical import took_place
 from chartspark.functions.lists import count_items
 from chartspark.operators.charts import SELECTION_KEYS, Charts, SelectedCharts
 from chartspark.operators.documents import build_documents, document_schema
-from chartspark.operators.ordering import number_rows
-from chartspark.operators.selection import page_after
+from chartspark.operators.selection import into_pages
 from chartspark.plans.extract.documents import FIRST_CURSOR, extract_charts
 from chartspark.profiles import EXTRACT
 from chartspark.sources.hospital import Hospital, Source
@@ -76,12 +75,13 @@ def extract_paged_backfill(
     A page is listed only once its documents are stored, and a run starts behind the last listed
     page. ``max_commits`` ends a run early, to fit it into a maintenance window.
     """
-    if limit <= 0 or (pages_per_commit is not None and pages_per_commit <= 0):
-        raise ValueError("limit and pages_per_commit must be positive")
+    if pages_per_commit is not None and pages_per_commit <= 0:
+        raise ValueError(f"pages_per_commit must be positive, not {pages_per_commit}")
     hospital = Hospital.at(spark, source)
     backfill = Backfill.at(spark, output_folder(spark, output))
     listed, cursor = backfill.position()
-    visits = _paged_visits(hospital, listed, cursor, limit)
+    keys = hospital["visits"].select(*SELECTION_KEYS, "gc_visit_status")
+    visits = materialize(into_pages(keys, cursor, limit, first_page=listed + 1), "pages")
     pages = _page_bounds(visits, cursor)
     page_count = math.ceil(visits.count() / limit)
     step = pages_per_commit or math.ceil(
@@ -97,13 +97,6 @@ def extract_paged_backfill(
     return backfill.read_manifest()
 
 
-def _paged_visits(hospital: Hospital, listed: int, cursor: int, limit: int) -> DataFrame:
-    visits = hospital["visits"].select(*SELECTION_KEYS, "gc_visit_status")
-    numbered = number_rows(page_after(visits, cursor, None), [], ["visit_id"], "position")
-    page_no = F.expr(f"(position - 1) div {limit}") + (listed + 1)
-    return materialize(numbered.withColumn("page_no", page_no).drop("position"), "pages")
-
-
 def _page_bounds(visits: DataFrame, cursor: int) -> DataFrame:
     pages = visits.groupBy("page_no").agg(
         F.max("visit_id").alias("next_cursor"), F.count("*").alias("visit_count")

@@ -19,8 +19,8 @@ def store_picks(picks: DataFrame) -> DataFrame:
 
 def picked_documents(hospital: Hospital, picks: DataFrame, profile: Profile) -> DataFrame:
     """A row per stored pick: request_id, doc_no and the document, built once however popular."""
-    charts = SelectedCharts(hospital, picks.select(*SELECTION_KEYS).distinct())
-    documents = build_documents(charts, profile)
+    selection = picks.select(*SELECTION_KEYS).distinct()
+    documents = build_documents(SelectedCharts(hospital, selection), profile)
     numbered = number_rows(picks, ["request_id"], history_order(), "doc_no")
     slots = numbered.select("request_id", "doc_no", "visit_id")
     filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")

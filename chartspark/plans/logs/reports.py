@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.lists import sorted_list
-from chartspark.functions.log_lines import logged_at, service_of
-from chartspark.operators.logs import of_services, parse_log_lines
+from chartspark.functions.log_lines import is_chosen, logged_at, service_of
+from chartspark.operators.logs import parse_log_lines
 from chartspark.operators.ordering import first_per_group, look_back
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.log_files import read_log_lines
@@ -38,7 +38,7 @@ def search_logs_by_time(
     """The lines stamped within an inclusive range of local time; an empty bound is open."""
     line = F.col("line_text")
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), logged_at(line))
-    lines = of_services(Hospital.at(spark, source)["service_logs"], services, stream)
+    lines = _chosen_lines(spark, source, services, stream)
     # Stamps sort as text, so a generous text range discards most lines in the scan, unparsed.
     if start:
         first = datetime.fromisoformat(start)
@@ -58,7 +58,7 @@ def tail_log_files(
     stream: str = "both",
 ) -> DataFrame:
     """The last physical lines of every file; from_end is 1 for the very last."""
-    lines = of_services(Hospital.at(spark, source)["service_logs"], services, stream)
+    lines = _chosen_lines(spark, source, services, stream)
     return _tails(lines, count).select(*_FILE, "line_no", "from_end", "line_text")
 
 
@@ -94,6 +94,13 @@ def log_error_incidents(spark: SparkSession, source: Source) -> DataFrame:
     return errors.join(traces, [*_FILE, "line_no"], "left").fillna({"trace_lines": 0})
 
 
+def _chosen_lines(
+    spark: SparkSession, source: Source, services: Sequence[str] | None, stream: str
+) -> DataFrame:
+    lines = Hospital.at(spark, source)["service_logs"]
+    return lines.where(is_chosen(F.col("file_name"), services, stream))
+
+
 def _tails(lines: DataFrame, count: int) -> DataFrame:
     return first_per_group(lines, _FILE, [F.desc("line_no")], count, "from_end")
 

@@ -33,7 +33,7 @@ def search_visit_documents(
 ) -> DataFrame:
     """The documents that best match some keywords, by BM25."""
     charts = extract_charts(Hospital.at(spark, source))
-    query = _as_query(keywords)
+    query = dict.fromkeys(_words(keywords), 1.0)
     hits = _count_words(charts, only=list(query)).best_visits([query], top)
     return _with_patient(hits, charts).select("visit_id", "hit_rank", "mrn", "token_count", "score")
 
@@ -43,16 +43,17 @@ def retrieve_visits_by_meaning(
 ) -> DataFrame:
     """The documents most relevant to each free-text question, even where they use other words.
 
-    A first search finds visits that share the question's words. What sets those visits apart,
-    such as their diagnosis or companion symptoms, is then added to the question for a second
-    search. So meaning is learnt from the hospital's own records, in their own language.
+    A first search finds visits that share the question's words and phrases. What sets those visits
+    apart, such as their diagnosis or companion symptoms, is then added to the question for a
+    second search. So meaning is learnt from the hospital's own records, in their own language.
     question_words and related_words tell why each visit was returned.
     """
     if not questions:
         raise ValueError("at least one question is needed")
     charts = extract_charts(Hospital.at(spark, source))
-    queries = [_as_query(question) for question in questions]
-    counts = _count_words(charts)
+    phrases = [_phrases(question) for question in questions]
+    queries = [dict.fromkeys([*_words(q), *pairs], 1.0) for q, pairs in zip(questions, phrases)]
+    counts = _count_words(charts, phrases=sorted(set().union(*phrases)))
     hits = counts.best_visits(_with_related_words(counts, queries), top)
     number = F.col("query_no")
     asked = F.element_at(F.array(*(F.lit(list(query)) for query in queries)), number)
@@ -81,15 +82,21 @@ def _with_related_words(
     return widened
 
 
-def _as_query(text: str) -> dict[str, float]:
-    query = {word.lower(): 1.0 for word in re.findall("[A-Za-z0-9]+", text)}
-    if not query:
+def _words(text: str) -> list[str]:
+    found = [word.lower() for word in re.findall("[A-Za-z0-9]+", text)]
+    if not found:
         raise ValueError(f"there is no word to search for in {text!r}")
-    return query
+    return found
 
 
-def _count_words(charts: Charts, only: Sequence[str] | None = None) -> WordCounts:
-    return WordCounts.of(render_sections(charts, EXTRACT), charts.visits.count(), only)
+def _phrases(question: str) -> list[str]:
+    """Pairs of nearby words. Charts name a symptom in two words where a question may use three."""
+    words = _words(question)
+    return [" ".join(pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
+
+
+def _count_words(charts: Charts, **wanted: Sequence[str]) -> WordCounts:
+    return WordCounts.of(render_sections(charts, EXTRACT), charts.visits.count(), **wanted)
 
 
 def _with_patient(hits: DataFrame, charts: Charts) -> DataFrame:

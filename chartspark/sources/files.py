@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartspark.sources.schemas import conform, schema_of
+from chartspark.sources.schemas import TEXT, columns, conform, schema_of
 
 FORMATS = ("parquet", "json", "csv")
 
@@ -53,7 +53,16 @@ def read_relation(
     reader = spark.read.options(**reader_options(file_format)).format(file_format)
     if file_format == "parquet":
         return conform(reader.load(location), relation)
-    return reader.schema(schema).load(location)
+    if file_format == "json":
+        return reader.schema(schema).load(location)
+
+    # CSV columns may come in any order, and the header shows which line ending was used.
+    first_line = spark.read.text(location, lineSep="\n").first()
+    if first_line and first_line.value.endswith("\r"):
+        reader = reader.option("lineSep", "\r\n")
+    header = reader.load(location).columns
+    types = {name: schema[name].dataType if name in schema.names else TEXT for name in header}
+    return conform(reader.schema(columns(**types)).load(location), relation)
 
 
 def write_files(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartspark.functions.log_lines import STREAM_MARKS, check_stream
+from chartspark.functions.log_lines import STREAM_MARKS, check_stream, is_chosen
 from chartspark.sources.folders import escape_glob
 from chartspark.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def read_log_lines(
         .select(*split, (F.sum("line_count").over(so_far) - F.col("last_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select(*_origin(F.col("file_path")), line_no, _line_text())
+    named = lines.join(shifts, split).select(*_origin(F.col("file_path")), line_no, _line_text())
+    return named.where(is_chosen(F.col("file_name"), services, stream))
 
 
 def stream_log_lines(
@@ -49,11 +50,12 @@ def stream_log_lines(
     A stream sees new files, not lines added to old ones, so ship logs here once they rotate.
     """
     lines = spark.readStream.options(**_options(services, stream)).text(folder)
-    return lines.select(*_origin(F.col("_metadata.file_path")), _line_text())
+    named = lines.select(*_origin(F.col("_metadata.file_path")), _line_text())
+    return named.where(is_chosen(F.col("file_name"), services, stream))
 
 
 def _options(services: Sequence[str] | None, stream: str) -> dict[str, str]:
-    """Files of other services and streams are never opened."""
+    """A pattern spares opening the files of other services and streams; ``is_chosen`` is exact."""
     check_stream(stream)
     pattern = "*" if stream == "both" else f"{STREAM_MARKS[stream]}*"
     if services:

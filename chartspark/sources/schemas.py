@@ -217,17 +217,12 @@ def schema_of(relation: str) -> StructType:
     return RELATIONS[relation]
 
 
-def check_columns(found: list[str], relation: str) -> None:
-    """Fail on a missing column, which Spark would otherwise fill with nulls."""
-    missing = [name for name in schema_of(relation).names if name not in found]
-    if missing:
-        raise ValueError(f"{relation} lacks the columns {', '.join(missing)}")
-
-
 def conform(rows: DataFrame, relation: str) -> DataFrame:
-    """Exactly the relation's declared columns, in order and with their declared types."""
+    """Exactly the relation's declared columns, in order and typed; a missing one is an error."""
     declared = [(column.name, column.dataType.simpleString()) for column in schema_of(relation)]
     if rows.dtypes == declared:
         return rows
-    check_columns(rows.columns, relation)
+    missing = [name for name, _ in declared if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{relation} lacks the columns {', '.join(missing)}")
     return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in declared))

@@ -1,5 +1,6 @@
 """Comparing Spark results with SQL statements run by DuckDB."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -46,6 +47,16 @@ def column(table: DataFrame, name: str) -> list:
     return [row[0] for row in table.select(name).orderBy(name).collect()]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the result has been computed."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def report_of(output: str, table: str) -> dict:
+    """The figures that the first run of a job kept beside a table."""
+    return json.loads(Path(output, table, "v000001", "_report.json").read_text())
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))

@@ -6,6 +6,7 @@ Values are drawn from a handful each, so that ties, repeats, nulls and dangling
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from random import Random
 
 from chartspark.sources import schemas
@@ -39,6 +40,7 @@ _NAMES = [
     "Anni Wirálok",
     "Annie Wirálo",
     "Budi Wiralok",
+    "wiralok",
     "Bud",
     "Budi",
     "Budii",
@@ -103,6 +105,7 @@ _BY_NAME = {
     "customer_type": ["BPJS", "bpjs ", " BPJS", "Pribadi"],
     "gc_patient_note_type": ["X011^007", "X011^001"],
     "gc_note_type": [None, None, None, ""],
+    "void_reason": [None, None, None, ""],
     "gc_paramedic_master_type": ["X019^001", "X019^002"],
     "gc_diagnose_type": ["X029^000", "X029^001", "X029^001"],
     "gc_appointment_status": ["0278^001", "0278^004", *["0278^002"] * 4],
@@ -155,9 +158,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     files = ["api.out.log", "api.err.log", "mcp.err.log", "api.err-20260905T000000.000.log", "a b+%"]
     tables = {
         "persons": [
-            row("persons", kind=kind, person_id=number)
-            for kind in ("patient", "guest")
-            for number in (99999, *range(1, 25))
+            row("persons", kind=kind, person_id=number, full_name=name)
+            for kind, names in (("patient", _NAMES), ("guest", [None, *_NAMES]))
+            for number, name in zip((99999, *range(1, 25)), cycle(names))
         ],
         "registrations": [
             row("registrations", registration_id=number, registration_no=f"R{number % 35}")
@@ -165,7 +168,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "visits": [row("visits", visit_id=number) for number in _VISIT_IDS],
         "chart_entries": with_copies(
-            [row("chart_entries", kind=k, entry_id=n) for k in _ENTRY_KINDS for n in range(60)]
+            [
+                row("chart_entries", kind=kind, entry_id=number)
+                for kind in _ENTRY_KINDS
+                for number in range(20 if kind == "complaint" else 60)
+            ]
         ),
         "detail_lines": with_copies(
             [

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chartspark.operators.id_sets import LISTED_IDS
 from chartspark.operators.skew import HOT_KEY_ROWS
 from chartspark.sources.schemas import RELATIONS
 
@@ -19,6 +20,7 @@ SAVED = datetime(2026, 1, 1)
 # Makes a small table take the paths of a huge one: hot keys, several tasks and no broadcasts.
 AS_IF_HUGE = {
     HOT_KEY_ROWS: "3",
+    LISTED_IDS: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -40,6 +42,11 @@ def write_hospital(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_log(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
 def visit(visit_id: int, **fields) -> dict:
     usual = {"mrn": 7, "visit_date": date(2026, 1, 2), "gc_visit_status": HELD}
     return {"visit_id": visit_id, "recorded_at": SAVED, **usual, **fields}

@@ -28,6 +28,7 @@ JOBS = (
     polling.visits_missed_by_cursor,
     refresh.refresh_document_store,
     single.patient_history,
+    single.patient_history_reply,
     single.patient_history_by_mrn,
     single.patient_history_by_name,
     single.patient_history_v1,

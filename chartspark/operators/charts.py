@@ -16,6 +16,9 @@ SELECTION_KEYS = ("visit_id", "mrn", "registration_no")
 
 _ENTRIES_WITH_LINES = ("review", "vitals", "nutrition")
 
+# Above this share of all visits, cutting the tables down costs more than it saves.
+_SELECTIVE_SHARE = 0.25
+
 
 class Charts:
     """Visits over the hospital's whole tables: the cheapest way to cover most of its visits."""
@@ -47,20 +50,28 @@ class Charts:
         return self.hospital["visits"]
 
 
-class SelectedCharts(Charts):
-    """A share of the visits, with each table cut down to them before it is rendered or shuffled.
+def charts_of(hospital: Hospital, selection: DataFrame, visits: DataFrame | None = None) -> Charts:
+    """The charts of some visits, read in the way that suits how many they are.
 
     ``selection`` holds the ``SELECTION_KEYS`` of each visit. It should come from a stored table,
     so that Spark knows its size and broadcasts it only if it is small. The visits' own rows are
     looked up unless they are given.
     """
+    visit_ids = IdSet(selection.select("visit_id"))
+    if visits is None:
+        visits = visit_ids.keep(hospital["visits"], "visit_id")
+    if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
+        return _NarrowedCharts(hospital, visits, selection, visit_ids)
+    return Charts(hospital, visits)
 
-    def __init__(self, hospital: Hospital, selection: DataFrame, visits: DataFrame | None = None):
-        self._selection = selection
-        self._visit_ids = IdSet(selection.select("visit_id"))
-        if visits is None:
-            visits = self._visit_ids.keep(hospital["visits"], "visit_id")
+
+class _NarrowedCharts(Charts):
+    """A few visits, with each table cut down to them before it is rendered or shuffled."""
+
+    def __init__(self, hospital: Hospital, visits: DataFrame, selection: DataFrame, ids: IdSet):
         super().__init__(hospital, visits)
+        self._selection = selection
+        self._visit_ids = ids
 
     def entries(self) -> DataFrame:
         return self._visit_ids.keep(super().entries(), "visit_id")

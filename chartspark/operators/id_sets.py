@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Session setting: the most ids that are written into a plan as a list.
 LISTED_IDS = "spark.chartspark.listedIds"
-_DEFAULT_LISTED_IDS = 2_000
+_DEFAULT_LISTED_IDS = 500
 
 
 class IdSet:
@@ -20,13 +20,15 @@ class IdSet:
         most = int(ids.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
         self._ids = ids.toDF("id")
         lowest = [row.id for row in self._ids.orderBy("id").take(most + 1)]
-        self._is_listed = len(lowest) <= most
-        if self._is_listed:
+        self.is_listed = len(lowest) <= most
+        if self.is_listed:
+            self.size = len(lowest)
             self._test = f"IN ({', '.join(map(str, lowest)) or 'NULL'})"
         else:
-            self._test = f"BETWEEN {lowest[0]} AND {self._ids.agg(F.max('id')).first()[0]}"
+            self.size, highest = self._ids.agg(F.count("*"), F.max("id")).first()
+            self._test = f"BETWEEN {lowest[0]} AND {highest}"
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds one of the ids."""
         near = rows.where(f"{column} {self._test}")
-        return near if self._is_listed else near.join(self._ids.toDF(column), column, "left_semi")
+        return near if self.is_listed else near.join(self._ids.toDF(column), column, "left_semi")

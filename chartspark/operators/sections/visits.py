@@ -28,12 +28,13 @@ def discharge_condition(charts: Charts, style: Style) -> DataFrame:
 
 def allergy(charts: Charts, style: Style) -> DataFrame:
     """All of a patient's allergies on each of their visits, whenever they were recorded."""
-    allergens = F.array_join(sorted_list("allergen"), style.wording.line_separator)
-    per_patient = (
-        charts.allergies()
-        .groupBy("mrn")
-        .agg(fill(style.wording.allergy, lines=allergens).alias("section_text"))
-    )
+    separator = style.wording.line_separator
+    # Repeats are counted and not collected, so a catch-all record lists each allergen once here.
+    counted = sorted_list(F.when(F.isnotnull("allergen"), F.struct("allergen", "count")))
+    repeated = F.transform(counted, lambda a: F.array_repeat(a["allergen"], a["count"].cast("int")))
+    text = fill(style.wording.allergy, lines=F.array_join(F.flatten(repeated), separator))
+    counts = charts.allergies().groupBy("mrn", "allergen").count()
+    per_patient = counts.groupBy("mrn").agg(text.alias("section_text"))
     visits = charts.visits.select("mrn", "visit_id").where(F.isnotnull("mrn"))
     spread = salted_join(visits, per_patient, ["mrn"], "inner", spread_by="visit_id")
     return spread.withColumn("section_type", F.lit("Allergy"))

@@ -56,7 +56,8 @@ def _compare_in_files(names: DataFrame, crowded_above: int) -> DataFrame:
 
     probed_files = F.array_distinct(F.array(*(_file(*probe) for probe in _PROBES)))
     probes = names.withColumn("file", F.explode(probed_files))
-    met = join_summary(probes, members, ["file"], "inner").select(
+    # Spark's size estimates ignore explode, so neither side may be left for it to broadcast.
+    met = join_summary(probes.hint("merge"), members, ["file"], "inner").select(
         "node",
         "block",
         "name",

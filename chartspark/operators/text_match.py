@@ -24,7 +24,7 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     and ``_`` for one.
     """
     text, pattern = F.col("text"), F.col("pattern")
-    texts = texts.select("text").where(text.isNotNull()).distinct()
+    texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64(text))
     wanted = materialize(_pattern_grams(patterns.select("pattern").distinct(), wildcards), "grams")
     lengths = [row.length for row in wanted.select("length").distinct().collect()]
     if not lengths:
@@ -32,8 +32,12 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
 
     # Postings carry hashes only, so a long text is not copied once per gram.
     grams = F.array_distinct(F.concat(*(_grams(text, F.lit(length)) for length in lengths)))
-    postings = texts.select(F.xxhash64(text).alias("text_hash"), F.explode(grams).alias("gram"))
-    postings = postings.withColumn("gram", F.xxhash64("gram"))
+    postings = materialize(
+        texts.select("text_hash", F.explode(grams).alias("gram"))
+        .withColumn("gram", F.xxhash64("gram"))
+        .join(wanted, "gram", "left_semi"),
+        "postings",
+    )
     rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
     rarest = (
         join_summary(wanted, postings.groupBy("gram").count(), ["gram"])
@@ -42,11 +46,7 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     )
     candidates = postings.join(rarest, "gram").select("text_hash", "pattern").distinct()
     contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
-    return (
-        candidates.join(texts.withColumn("text_hash", F.xxhash64(text)), "text_hash")
-        .where(contains)
-        .select("text", "pattern")
-    )
+    return candidates.join(texts, "text_hash").where(contains).select("text", "pattern")
 
 
 def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:

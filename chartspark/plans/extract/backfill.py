@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import took_place
 from chartspark.functions.lists import count_items
-from chartspark.operators.charts import SELECTION_KEYS, Charts, SelectedCharts
+from chartspark.operators.charts import SELECTION_KEYS, charts_of
 from chartspark.operators.documents import build_documents, document_schema
 from chartspark.operators.selection import into_pages
-from chartspark.plans.extract.documents import FIRST_CURSOR, extract_charts
+from chartspark.plans.extract.documents import FIRST_CURSOR
 from chartspark.profiles import EXTRACT
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import BatchedOutput, output_folder
@@ -90,10 +90,10 @@ def extract_paged_backfill(
     for first in range(listed + 1, listed + page_count + 1, step)[:max_commits]:
         in_commit = F.col("page_no").between(first, first + step - 1)
         selection = visits.where(in_commit & took_place(hospital.codes))
-        is_everything = listed == 0 and step >= page_count
-        charts = extract_charts(hospital) if is_everything else SelectedCharts(hospital, selection)
         with scratch_step(spark):
-            _commit(backfill, first, charts, selection, pages.where(in_commit))
+            documents = build_documents(charts_of(hospital, selection), EXTRACT)
+            paged = documents.join(selection.select("visit_id", "page_no"), "visit_id")
+            _commit(backfill, first, paged, pages.where(in_commit))
     return backfill.read_manifest()
 
 
@@ -106,10 +106,7 @@ def _page_bounds(visits: DataFrame, cursor: int) -> DataFrame:
     return pages.join(starts, "page_no", "left").withColumn("last_visit_id", start)
 
 
-def _commit(
-    backfill: Backfill, first_page: int, charts: Charts, selection: DataFrame, pages: DataFrame
-) -> None:
-    paged = build_documents(charts, EXTRACT).join(selection["visit_id", "page_no"], "visit_id")
+def _commit(backfill: Backfill, first_page: int, paged: DataFrame, pages: DataFrame) -> None:
     stored = backfill.documents.batch(first_page).publish(paged.sortWithinPartitions("visit_id"))
     contents = stored.groupBy("page_no").agg(
         F.count("*").alias("document_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import took_place
-from chartspark.operators.charts import SELECTION_KEYS, Charts, SelectedCharts
+from chartspark.operators.charts import SELECTION_KEYS, Charts, charts_of
 from chartspark.operators.documents import build_documents, document_schema
 from chartspark.operators.replies import with_json_keys
 from chartspark.operators.selection import page_after
@@ -77,7 +77,7 @@ def extract_page(
     visits = hospital["visits"].select(*SELECTION_KEYS, "gc_visit_status")
     page = materialize(page_after(visits, last_visit_id, limit), "page")
     (last_of_page,) = page.agg(F.max("visit_id")).first()
-    charts = SelectedCharts(hospital, page.where(took_place(hospital.codes)))
+    charts = charts_of(hospital, page.where(took_place(hospital.codes)))
     documents = build_documents(charts, LEGACY_EXTRACT if legacy else EXTRACT)
     return Page(documents, last_visit_id if last_of_page is None else last_of_page)
 

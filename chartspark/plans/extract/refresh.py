@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy, is_state_insured
-from chartspark.operators.charts import SELECTION_KEYS, SelectedCharts
-from chartspark.operators.documents import build_documents
+from chartspark.operators.charts import SELECTION_KEYS, charts_of
+from chartspark.operators.documents import build_documents, document_schema
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
 from chartspark.operators.skew import join_summary
 from chartspark.plans.extract.documents import extract_charts, extractable
@@ -48,14 +48,15 @@ def refresh_document_store(
 
     this_run = store.last_batch() + 1
     affected = materialize(affected_visits(hospital, is_new), "affected")
-    rebuilt = build_documents(SelectedCharts(hospital, affected), EXTRACT)
+    rebuilt = build_documents(charts_of(hospital, affected), EXTRACT)
     store.write(this_run, _changes(rebuilt, store.read().join(affected, "visit_id", "left_semi")))
     change = F.when(F.col(BATCH_NO) == this_run, F.col("change_type")).otherwise("unchanged")
     return store.read().withColumn("change_type", change).drop(BATCH_NO)
 
 
 def document_store(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(BatchedOutput(spark, f"{folder}/store"), ["visit_id"])
+    schema = document_schema(EXTRACT).add("change_type", "string")
+    return UpsertTable(BatchedOutput(spark, f"{folder}/store"), schema, ["visit_id"])
 
 
 def affected_visits(hospital: Hospital, is_new: Column) -> DataFrame:

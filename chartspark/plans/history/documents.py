@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chartspark.operators.charts import SELECTION_KEYS, SelectedCharts
+from chartspark.operators.charts import SELECTION_KEYS, charts_of
 from chartspark.operators.documents import build_documents
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.selection import history_order
@@ -20,7 +20,7 @@ def store_picks(picks: DataFrame) -> DataFrame:
 def picked_documents(hospital: Hospital, picks: DataFrame, profile: Profile) -> DataFrame:
     """A row per stored pick: request_id, doc_no and the document, built once however popular."""
     selection = picks.select(*SELECTION_KEYS).distinct()
-    documents = build_documents(SelectedCharts(hospital, selection), profile)
+    documents = build_documents(charts_of(hospital, selection), profile)
     numbered = number_rows(picks, ["request_id"], history_order(), "doc_no")
     slots = numbered.select("request_id", "doc_no", "visit_id")
     filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")

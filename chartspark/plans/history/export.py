@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
-from chartspark.operators.charts import Charts
+from chartspark.operators.charts import SELECTION_KEYS, charts_of
 from chartspark.operators.documents import build_documents
 from chartspark.operators.replies import fold_replies
 from chartspark.operators.selection import history_order, last_visits
@@ -38,10 +38,10 @@ def patient_history_json_export(
     )
     newest = last_visits(hospital.held_visits().join(owned, "registration_id"), "person_id", last_n)
     doc_no = F.row_number().over(Window.partitionBy("person_id").orderBy(*history_order()))
-    picks = materialize(newest.select("person_id", "visit_id", doc_no.alias("doc_no")), "picks")
+    picks = materialize(newest.select("person_id", doc_no.alias("doc_no"), *SELECTION_KEYS), "picks")
 
-    charts = Charts(hospital, hospital["visits"].join(picks, "visit_id", "left_semi"))
-    documents = build_documents(charts, form).join(picks, "visit_id")
+    slots = picks.select("person_id", "doc_no", "visit_id")
+    documents = build_documents(charts_of(hospital, picks), form).join(slots, "visit_id")
     replies = fold_replies(patients, documents, "person_id", ["doc_no"], form)
     table = Output.under(spark, output, "replies")
     return table.publish(replies.withColumnRenamed("person_id", "mrn"))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from chartspark.codes import Codes
 from chartspark.functions.clinical import visited_between
 from chartspark.functions.text import contains_pattern
+from chartspark.operators.replies import fold_replies
 from chartspark.operators.selection import last_visits, named_persons, registered_persons
 from chartspark.plans.history.documents import picked_documents, store_picks
 from chartspark.plans.history.request import HistoryRequest
-from chartspark.profiles import HISTORY, HISTORY_V1
+from chartspark.profiles import HISTORY, HISTORY_V1, Profile
 from chartspark.sources.hospital import Hospital, Source
 
+MOST_VISITS_PER_REPLY = 10_000
+
 
 def patient_history(
     spark: SparkSession,
@@ -31,14 +34,31 @@ def patient_history(
     """
     request = HistoryRequest.checked(mrn, name, date_from, date_to, last_n)
     hospital = Hospital.at(spark, source)
-    if version == 1:
-        visits, profile = _matching_visits(hospital, request), HISTORY_V1
-    elif version == 2:
-        visits, profile = _registered_visits(hospital, request), HISTORY
-    else:
-        raise ValueError(f"version must be 1 or 2, not {version!r}")
-    picks = store_picks(visits.withColumn("request_id", F.lit(1)))
-    return picked_documents(hospital, picks, profile).drop("request_id")
+    return picked_documents(hospital, *_pick(hospital, request, version)).drop("request_id")
+
+
+def patient_history_reply(
+    spark: SparkSession,
+    source: Source,
+    mrn: int | None = None,
+    name: str | None = None,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    last_n: int | None = None,
+    version: int = 2,
+) -> DataFrame:
+    """The same call as ``patient_history``, as one row with the JSON reply that callers expect.
+
+    A reply is a single text, so a call that selects too many visits is refused, not cut short.
+    """
+    request = HistoryRequest.checked(mrn, name, date_from, date_to, last_n)
+    hospital = Hospital.at(spark, source)
+    picks, profile = _pick(hospital, request, version)
+    if (count := picks.count()) > MOST_VISITS_PER_REPLY:
+        raise ValueError(f"{count} visits are too many for one reply; use patient_history")
+    call = spark.range(1).toDF("request_id")
+    documents = picked_documents(hospital, picks, profile)
+    return fold_replies(call, documents, "request_id", ["doc_no"], profile).drop("request_id")
 
 
 def patient_history_by_mrn(
@@ -76,6 +96,17 @@ def patient_history_v1(
     return patient_history(spark, source, mrn, name, date_from, date_to, last_n, version=1)
 
 
+def _pick(hospital: Hospital, request: HistoryRequest, version: int) -> tuple[DataFrame, Profile]:
+    """A single call is a batch of one request, numbered 0."""
+    if version == 1:
+        visits, profile = _matching_visits(hospital, request), HISTORY_V1
+    elif version == 2:
+        visits, profile = _registered_visits(hospital, request), HISTORY
+    else:
+        raise ValueError(f"version must be 1 or 2, not {version!r}")
+    return store_picks(visits.withColumn("request_id", F.lit(0))), profile
+
+
 def _registered_visits(hospital: Hospital, request: HistoryRequest) -> DataFrame:
     """Version 2 identifies the person through the visit's registration."""
     registrations = hospital["registrations"]

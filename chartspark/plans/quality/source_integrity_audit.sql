@@ -24,5 +24,9 @@ WITH verdicts(check_name, is_bad) AS (
         NOT EXISTS (FROM chart_entries e WHERE e.kind = l.kind AND entry_id = parent_id))
     FROM detail_lines l
 )
-SELECT check_name, count(*) AS table_rows, count(*) FILTER (is_bad) AS bad_rows
-FROM verdicts GROUP BY check_name
+SELECT name AS check_name, count(verdicts.check_name) AS table_rows,
+       count(*) FILTER (is_bad) AS bad_rows
+FROM unnest(['visit_without_registration', 'entry_without_visit', 'order_without_visit',
+             'entry_mrn_mismatch', 'order_mrn_mismatch', 'repeated_entry', 'result_without_order',
+             'line_without_header']) checks(name)
+LEFT JOIN verdicts ON verdicts.check_name = name GROUP BY name

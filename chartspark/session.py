@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A document plan has more generated classes than the default cache holds, so that every
+    # batch of a stream would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Plans show patient names and numbers as literals, so they are not served on a web page.
     "spark.ui.enabled": "false",
 }

@@ -32,10 +32,11 @@ def read_log_lines(
     )
     split = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*split)
         .agg(F.count("*").alias("line_count"), F.max("serial").alias("last_serial"))
-        .select(*split, (F.sum("line_count").over(so_far) - F.col("last_serial")).alias("shift"))
+        .select(*split, (F.sum("line_count").over(so_far) - F.col("last_serial")).alias("shift")),
+        "log-splits",
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     named = lines.join(shifts, split).select(*_origin(F.col("file_path")), line_no, _line_text())

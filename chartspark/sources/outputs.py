@@ -93,10 +93,8 @@ class BatchedOutput:
         oldest_first = sorted((_number(_parent(v)), _number(v), v) for v in versions)
         return {number: version for number, _, version in oldest_first}
 
-    def read(
-        self, schema: StructType | None = None, only: Container[int] | None = None
-    ) -> DataFrame:
-        """All complete batches, or some; ``schema`` is needed only if there may be none."""
+    def read(self, schema: StructType, only: Container[int] | None = None) -> DataFrame:
+        """The rows of all complete batches, or of ``only`` some; there need not be any."""
         folders = [path for n, path in self.complete().items() if only is None or n in only]
         return self.spark.read.load(folders, "parquet", schema)
 

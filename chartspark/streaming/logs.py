@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
 
 from chartspark.functions.log_lines import LEVELS
 from chartspark.operators.logs import parse_log_lines
 from chartspark.sources.log_files import stream_log_lines
 from chartspark.sources.outputs import BatchedOutput
-from chartspark.sources.schemas import MOMENT, TEXT, columns
+from chartspark.sources.schemas import ID, MOMENT, TEXT, columns
 from chartspark.sources.upserts import BATCH_NO, UpsertTable
 from chartspark.streaming.runner import start
 
@@ -25,6 +26,12 @@ _FOLLOWED_SCHEMA = columns(
     line_text=TEXT,
 )
 _COUNTS = {level: f"{level.lower()}_count" for level in LEVELS}
+_COUNTS_SCHEMA = columns(
+    service=TEXT,
+    window_start=MOMENT,
+    **dict.fromkeys(_COUNTS.values(), ID),
+    error_share=DoubleType(),
+)
 
 
 def follow_logs(
@@ -73,4 +80,5 @@ def read_level_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _level_counts(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(BatchedOutput(spark, f"{output}/counts"), ["service", "window_start"])
+    batches = BatchedOutput(spark, f"{output}/counts")
+    return UpsertTable(batches, _COUNTS_SCHEMA, ["service", "window_start"])

@@ -7,6 +7,7 @@ to go on. All calls are therefore kept, and each batch replays just the keys it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chartspark.functions.requests import SETTING_CHANGES, calls, setting_key_error
 from chartspark.operators.keyed_changes import apply_outcomes, replay_changes
@@ -14,6 +15,7 @@ from chartspark.operators.skew import join_summary
 from chartspark.plans.gateway.lookups import SETTING_KEY
 from chartspark.plans.gateway.settings import CALL_ORDER, as_changes
 from chartspark.sources.outputs import BatchedOutput
+from chartspark.sources.schemas import FLAG, ID, columns, schema_of
 from chartspark.sources.upserts import UpsertTable
 from chartspark.streaming.runner import for_each_batch, start
 
@@ -29,7 +31,7 @@ def apply_arriving_changes(
     if table.last_batch() is None:
         unchanged = {"request_id": F.lit(None).cast("long"), "is_present": F.lit(True)}
         table.write(0, settings.withColumns(unchanged))
-    original = table.batches.read(only=[0]).select(*settings.columns)
+    original = table.batches.read(schema_of("setting_parameters"), only=[0])
 
     def merge(batch: DataFrame, number: int) -> None:
         journal.batch(number).publish(batch)
@@ -51,4 +53,5 @@ def read_settings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(BatchedOutput(spark, f"{output}/settings"), SETTING_KEY)
+    schema = StructType([*schema_of("setting_parameters"), *columns(request_id=ID, is_present=FLAG)])
+    return UpsertTable(BatchedOutput(spark, f"{output}/settings"), schema, SETTING_KEY)

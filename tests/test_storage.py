@@ -35,7 +35,8 @@ def test_each_key_shows_its_newest_row_and_a_batch_can_be_rewritten(spark, outpu
     def rows(first: int, last: int, value: str):
         return spark.range(first, last + 1).withColumn("value", F.lit(value))
 
-    table = UpsertTable(BatchedOutput(spark, output), ["id"])
+    table = UpsertTable(BatchedOutput(spark, output), rows(0, 0, "").schema, ["id"])
+    assert table.read().isEmpty()
     table.write(0, rows(1, 3, "base"))
     table.write(1, rows(2, 4, "first"))
     table.write(2, rows(1, 9, "abandoned"))

@@ -76,6 +76,7 @@ JOBS = (
     filters.filter_by_raw_predicate,
     exchange.load_relation,
     exchange.load_database_table,
+    exchange.load_replies,
     exchange.export_json_rows,
     log_reports.parse_log_folder,
     log_reports.search_logs_by_time,

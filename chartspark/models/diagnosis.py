@@ -66,8 +66,9 @@ def coded_complaints(hospital: Hospital) -> DataFrame:
 
 def _train(examples: DataFrame, models: Output) -> None:
     """Naive Bayes needs one pass, and its per-diagnosis sums combine before the shuffle."""
-    frequent = examples.groupBy("coded_diagnosis").count().orderBy(F.desc("count"), "coded_diagnosis")
-    names = [row.coded_diagnosis for row in frequent.take(_DIAGNOSES)]
+    counts = examples.groupBy("coded_diagnosis").count()
+    frequent = counts.orderBy(F.desc("count"), "coded_diagnosis").take(_DIAGNOSES)
+    names = [row.coded_diagnosis for row in frequent]
     if not names:
         return
     numbering = StringIndexerModel.from_labels(names, "coded_diagnosis", "label", "skip")

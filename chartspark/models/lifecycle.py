@@ -35,7 +35,7 @@ def train(pipeline: Pipeline, examples: DataFrame, models: Output) -> None:
 
 
 def predict(models: Output, cases: DataFrame, name: str, answer: Column, kind: str) -> DataFrame:
-    """Add the newest saved model's ``answer`` to each case; null if there has never been a model."""
+    """Add the newest saved model's ``answer`` to each case; null if no model was ever saved."""
     version = models.current()
     if version is None:
         return cases.withColumn(name, F.lit(None).cast(kind))

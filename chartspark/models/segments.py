@@ -108,7 +108,8 @@ def _describe(clustered: DataFrame) -> DataFrame:
     )
     by_size = sizes.orderBy(F.desc("segment_size"), "cluster").select("cluster").collect()
     ranking = F.lit([row.cluster for row in by_size]).cast("array<int>")
-    held = clustered.select("cluster", F.inline("diagnoses")).groupBy("cluster", "diagnosis").count()
+    diagnosed = clustered.select("cluster", F.inline("diagnoses"))
+    held = diagnosed.groupBy("cluster", "diagnosis").count()
     leading = (
         first_per_group(held, ["cluster"], [F.desc("count"), "diagnosis"], _DIAGNOSES_SHOWN)
         .groupBy("cluster")

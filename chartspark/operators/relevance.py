@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import words
@@ -32,36 +32,31 @@ class WordCounts:
     mean_length: float
 
     @classmethod
-    def of(
-        cls,
-        sections: DataFrame,
-        visit_count: int,
-        only: Sequence[str] | None = None,
-        phrases: Sequence[str] = (),
+    def of_keywords(
+        cls, sections: DataFrame, visits: DataFrame, keywords: Sequence[str]
     ) -> "WordCounts":
-        """Count all words of the section texts in one pass, or ``only`` some.
+        """Count a few words in the visits' sections. Only counts are shuffled, never text."""
+        wanted = F.filter("tokens", lambda token: token.isin(*keywords))
+        return cls._stored(_tally(sections, wanted).join(visits, "visit_id", "left_semi"), visits)
 
-        Each of the lower-case ``phrases`` is counted as one more word. ``visit_count`` includes
-        the visits that have no section. Sections are counted where they are rendered, so no
-        visit's text is ever put together.
-        """
-        tokens = F.col("tokens")
-        wanted = tokens if only is None else F.filter(tokens, lambda token: token.isin(*only))
+    @classmethod
+    def of_all_words(
+        cls, sections: DataFrame, visits: DataFrame, phrases: Sequence[str] = ()
+    ) -> "WordCounts":
+        """Count every word, and each of the lower-case ``phrases`` as one more word."""
+        wanted = F.col("tokens")
         if phrases:
             any_phrase = F.lit(rf"\b(?=({'|'.join(map(re.escape, phrases))})\b)")
             wanted = F.concat(wanted, F.regexp_extract_all(F.lower("section_text"), any_phrase))
-        # A null word stands for the section's length, which so needs no pass of its own.
-        amount = F.when(F.isnull("word"), F.col("length")).otherwise(1)
-        tallies = materialize(
-            sections.withColumn("tokens", words("section_text"))
-            .select("visit_id", F.size(tokens).alias("length"), wanted.alias("wanted"))
-            .withColumn("word", F.explode(F.array_append("wanted", None)))
-            .groupBy("visit_id", "word")
-            .agg(F.sum(amount).alias("frequency")),
-            "word-counts",
-        )
+        # A text is smaller than its counts, so here the sections are what meets the visits.
+        return cls._stored(_tally(sections.join(visits, "visit_id", "left_semi"), wanted), visits)
+
+    @classmethod
+    def _stored(cls, tallies: DataFrame, visits: DataFrame) -> "WordCounts":
+        tallies = materialize(tallies, "word-counts")
         lengths = tallies.where(F.isnull("word")).drop("word").toDF("visit_id", "token_count")
         (total,) = lengths.agg(F.sum("token_count")).first()
+        visit_count = visits.count()
         mean_length = total / visit_count if total else 1.0
         return cls(tallies.where(F.isnotnull("word")), lengths, visit_count, mean_length)
 
@@ -125,3 +120,18 @@ class WordCounts:
             .where(F.col("offer") > 0)
         )
         return first_per_group(offers, ["query_no"], [F.desc("offer"), "word"], top)
+
+
+def _tally(sections: DataFrame, wanted: Column) -> DataFrame:
+    """Per visit, the frequency of each ``wanted`` word, a list taken from a section's tokens.
+
+    A null word stands for the visit's length, which so needs no pass of its own.
+    """
+    amount = F.when(F.isnull("word"), F.col("length")).otherwise(1)
+    return (
+        sections.withColumn("tokens", words("section_text"))
+        .select("visit_id", F.size("tokens").alias("length"), wanted.alias("wanted"))
+        .withColumn("word", F.explode(F.array_append("wanted", None)))
+        .groupBy("visit_id", "word")
+        .agg(F.sum(amount).alias("frequency"))
+    )

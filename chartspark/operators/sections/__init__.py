@@ -2,6 +2,7 @@
 
 from chartspark.operators.sections.assemble import (
     SECTION_SCHEMA,
+    candidate_sections,
     drop_blank_sections,
     on_visits,
     render_sections,
@@ -12,6 +13,7 @@ from chartspark.operators.sections.style import Style
 __all__ = [
     "SECTION_SCHEMA",
     "Style",
+    "candidate_sections",
     "drop_blank_sections",
     "on_visits",
     "render_sections",

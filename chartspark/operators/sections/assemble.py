@@ -33,41 +33,51 @@ SECTION_SCHEMA = columns(
     section_text=TEXT,
 )
 
-# Builders that start from records, whose visits still have to be checked.
-_FROM_RECORDS = {
+# The sections that are not a rule over chart entries.
+_BUILDERS = {
     "complaint_fallback": entries.complaint_fallback,
     "laboratory": exams.laboratory,
     "imaging": exams.imaging,
-}
-# Builders that start from the visits.
-_FROM_VISITS = {
     "discharge": visits.discharge,
     "discharge_condition": visits.discharge_condition,
     "allergy": visits.allergy,
 }
+_MADE_FROM_VISITS = {"discharge", "discharge_condition", "allergy"}
 
 
 def render_sections(charts: Charts, profile: Profile, extra: Sequence[DataFrame] = ()) -> DataFrame:
     """All sections of the charts' visits that the profile shows, in ``SECTION_SCHEMA``.
 
     ``extra`` adds a site's own sections; each needs visit_id, section_type and section_text.
+    Everything meets the visits in one join, whose shuffle also serves any grouping by visit.
+    """
+    sections = candidate_sections(charts, profile, extra)
+    if extra or not _MADE_FROM_VISITS.issuperset(profile.sections):
+        sections = on_visits(sections, charts.visits)
+    sections = sections.select(*SECTION_SCHEMA.names)
+    return sections if profile.as_recorded else _standardised(sections)
+
+
+def candidate_sections(
+    charts: Charts, profile: Profile, extra: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Sections before they meet the visits: some belong to other visits, and times are as typed.
+
+    A job that only counts per visit should count these and join afterwards, shuffling no text.
     """
     names = profile.sections
-    unknown = set(names) - {*entries.ENTRY_RULES, *_FROM_RECORDS, *_FROM_VISITS}
+    unknown = set(names) - {*entries.ENTRY_RULES, *_BUILDERS}
     if unknown:
         raise ValueError(f"unknown sections: {', '.join(sorted(unknown))}")
     style = Style.of(charts.hospital, profile)
     rules = [rule(style) for name, rule in entries.ENTRY_RULES.items() if name in names]
-    from_records = [
-        *entries.entry_sections(charts, rules),
-        *(build(charts, style) for name, build in _FROM_RECORDS.items() if name in names),
-        *map(drop_blank_sections, extra),
-    ]
-    parts = [build(charts, style) for name, build in _FROM_VISITS.items() if name in names]
-    if from_records:
-        parts.append(on_visits(stack_sections(from_records), charts.visits))
-    sections = stack_sections(parts).select(*SECTION_SCHEMA.names)
-    return sections if profile.as_recorded else _standardised(sections)
+    return stack_sections(
+        [
+            *entries.entry_sections(charts, rules),
+            *(build(charts, style) for name, build in _BUILDERS.items() if name in names),
+            *map(drop_blank_sections, extra),
+        ]
+    )
 
 
 def stack_sections(parts: Sequence[DataFrame]) -> DataFrame:

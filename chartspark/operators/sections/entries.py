@@ -216,7 +216,8 @@ def _with_lines(headers: DataFrame, lines: DataFrame, rules: Sequence[EntryRule]
     )
     needs_lines = is_kind(*(rule.kind for rule in rules if rule.needs_lines))
     # A mark of its own lets Spark skip listing the lines when nobody reads the text.
-    joined = join_summary(headers, listed.withColumn("has_lines", F.lit(True)), ["entry_id", "kind"])
+    marked = listed.withColumn("has_lines", F.lit(True))
+    joined = join_summary(headers, marked, ["entry_id", "kind"])
     return joined.where(F.isnotnull("has_lines") | ~needs_lines)
 
 

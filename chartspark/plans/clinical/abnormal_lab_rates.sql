@@ -4,7 +4,8 @@ WITH tests AS (
 )
 SELECT item_id, order_month, item_name, count(DISTINCT transaction_id) AS test_count,
        count(DISTINCT charge_transaction_id) AS resulted_count,
-       count(DISTINCT transaction_id) FILTER (upper(rtrim(result_flag, ' ')) <> 'N') AS abnormal_count,
+       count(DISTINCT transaction_id)
+           FILTER (upper(rtrim(result_flag, ' ')) <> 'N') AS abnormal_count,
        abnormal_count / nullif(resulted_count, 0) AS abnormal_rate
 FROM tests
 LEFT JOIN (SELECT *, charge_transaction_id AS transaction_id FROM lab_results)

@@ -100,7 +100,9 @@ def approx_lab_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def pending_exam_orders(spark: SparkSession, source: Source, as_of: str = "2026-09-30") -> DataFrame:
+def pending_exam_orders(
+    spark: SparkSession, source: Source, as_of: str = "2026-09-30"
+) -> DataFrame:
     """Ordered laboratory and imaging items without any result, and how long they have waited."""
     hospital = Hospital.at(spark, source)
     exam = [*ORDERED_ITEM, "kind"]

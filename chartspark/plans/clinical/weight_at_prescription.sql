@@ -1,6 +1,7 @@
 -- uses: held_visits, numeric_vital_signs
 WITH dated AS (
-    SELECT visit_id, mrn, visit_date FROM held_visits WHERE mrn IS NOT NULL AND visit_date IS NOT NULL
+    SELECT visit_id, mrn, visit_date FROM held_visits
+    WHERE mrn IS NOT NULL AND visit_date IS NOT NULL
 ), weighings AS (
     SELECT * FROM numeric_vital_signs SEMI JOIN dated USING (visit_id) WHERE label = 'Berat Badan'
 )

@@ -45,7 +45,8 @@ class Backfill:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Backfill":
-        return cls(*(BatchedOutput(spark, f"{folder}/{name}") for name in ("documents", "manifest")))
+        documents = BatchedOutput(spark, f"{folder}/documents")
+        return cls(documents, BatchedOutput(spark, f"{folder}/manifest"))
 
     def read_manifest(self) -> DataFrame:
         return self.manifest.read(MANIFEST_SCHEMA)

@@ -30,7 +30,9 @@ VISIT_COMPARISONS = {
 }
 
 VISIT_MEMBERSHIPS = {
-    "texts": condition("department_id", "IN", ["EMERGENCY", "DIAGNOSTIC", "EMERGENCY", "inpatient"]),
+    "texts": condition(
+        "department_id", "IN", ["EMERGENCY", "DIAGNOSTIC", "EMERGENCY", "inpatient"]
+    ),
     "numbers": condition("los_in_day", "IN", [3, "5", 14]),
     "scalar": condition("class_name", "IN", "Utama"),
     "empty": condition("gender", "IN", []),
@@ -96,7 +98,9 @@ def filter_by_pattern(
     return label_matches(entries, filters).select("filter_name", "kind", "entry_id", "visit_id")
 
 
-def filter_by_tree(spark: SparkSession, source: Source, where: Filter = MARKED_RESULTS) -> DataFrame:
+def filter_by_tree(
+    spark: SparkSession, source: Source, where: Filter = MARKED_RESULTS
+) -> DataFrame:
     """The laboratory results that pass a nested filter."""
     return filter_table(spark, source, "lab_results", where).select(
         "charge_transaction_id",

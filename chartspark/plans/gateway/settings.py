@@ -30,7 +30,7 @@ class ChangedSettings:
 
 
 def insert_settings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Add new settings; of several calls for one key the first wins, and a stored key is refused."""
+    """Add new settings; a stored key is refused, and of several calls for a key the first wins."""
     return change_settings(spark, source, output, ["settings/insert"]).table
 
 

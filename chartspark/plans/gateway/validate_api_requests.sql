@@ -1,5 +1,5 @@
 -- uses: requested_item_types
-WITH judged AS (
+WITH checked AS (
     SELECT request_id, endpoint, CASE
         WHEN endpoint = 'history/get' THEN CASE
             WHEN mrn IS NULL AND coalesce(trim(patient_name, ' '), '') = '' THEN 'missing_identity'
@@ -32,4 +32,4 @@ SELECT request_id, endpoint,
        CASE WHEN error_code IS NULL THEN 200 WHEN error_code = 'unknown_endpoint' THEN 404
             ELSE 400 END AS status_code,
        error_code
-FROM judged
+FROM checked

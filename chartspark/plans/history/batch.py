@@ -30,7 +30,7 @@ ANSWER_SCHEMA = StructType(
     [*columns(request_id=ID, doc_no=ID, success=FLAG, error_code=TEXT), *document_schema(HISTORY)]
 )
 
-# A range of visit numbers is expanded in pieces of this size, so a long one is shared by many tasks.
+# A range of visit numbers is expanded in pieces of this size, so many tasks share a long one.
 _PIECE = 50_000
 
 
@@ -69,8 +69,9 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
 
 def _asked_persons(hospital: Hospital, requests: DataFrame) -> DataFrame:
     """One row per valid request and person it is about."""
-    by_mrn = requests.where(F.isnotnull("mrn")).withColumn("person_key", F.col("mrn").cast("string"))
-    searches = requests.where(F.isnull("mrn")).withColumn("pattern", F.lower(F.trim("patient_name")))
+    mrn = F.col("mrn")
+    by_mrn = requests.where(mrn.isNotNull()).withColumn("person_key", mrn.cast("string"))
+    searches = requests.where(mrn.isNull()).withColumn("pattern", F.lower(F.trim("patient_name")))
     names = named_persons(hospital["persons"]).withColumn("text", F.lower("full_name"))
     found = names.join(find_containing(names, searches, wildcards=True), "text")
     by_name = searches.join(found, "pattern")

@@ -38,7 +38,8 @@ def patient_history_json_export(
     )
     newest = last_visits(hospital.held_visits().join(owned, "registration_id"), "person_id", last_n)
     doc_no = F.row_number().over(Window.partitionBy("person_id").orderBy(*history_order()))
-    picks = materialize(newest.select("person_id", doc_no.alias("doc_no"), *SELECTION_KEYS), "picks")
+    numbered = newest.select("person_id", doc_no.alias("doc_no"), *SELECTION_KEYS)
+    picks = materialize(numbered, "picks")
 
     slots = picks.select("person_id", "doc_no", "visit_id")
     documents = build_documents(charts_of(hospital, picks), form).join(slots, "visit_id")

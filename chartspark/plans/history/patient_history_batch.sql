@@ -14,7 +14,8 @@ WITH requests AS (
       AND (coalesce(date_from, '') = '' OR visit_date >= try_cast(date_from AS DATE))
       AND (coalesce(date_to, '') = '' OR visit_date <= try_cast(date_to AS DATE))
     QUALIFY coalesce(last_n_visits, 0) = 0 OR last_n_visits >= row_number() OVER (
-        PARTITION BY request_id, person_key ORDER BY visit_date DESC, visit_time DESC, visit_id DESC)
+        PARTITION BY request_id, person_key
+        ORDER BY visit_date DESC, visit_time DESC, visit_id DESC)
 )
 SELECT request_id,
        if(d.visit_id IS NULL, 0, row_number() OVER (

@@ -59,8 +59,8 @@ def source_integrity_audit(
 
 
 def _visits(hospital: Hospital) -> _Audit:
-    keys = ["registration_id"]
-    return _orphans(hospital, "visits", keys, hospital["registrations"], "visit_without_registration")
+    keys, check = ["registration_id"], "visit_without_registration"
+    return _orphans(hospital, "visits", keys, hospital["registrations"], check)
 
 
 def _entries(hospital: Hospital) -> _Audit:

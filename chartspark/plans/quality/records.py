@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartspark.functions.clock import BASE_DAY, clock_text, dots_as_colons, iso_moment
 from chartspark.functions.text import is_null_or_empty
 from chartspark.operators.charts import Charts
-from chartspark.operators.sections import render_sections
+from chartspark.operators.sections import candidate_sections
 from chartspark.profiles import HISTORY
 from chartspark.sources.hospital import Hospital, Source
 
@@ -52,7 +52,7 @@ def documentation_completeness(spark: SparkSession, source: Source) -> DataFrame
     charts = Charts(Hospital.at(spark, source))
     section_type = F.col("section_type")
     found = (
-        render_sections(charts, HISTORY)
+        candidate_sections(charts, HISTORY)
         .groupBy("visit_id")
         .agg(*(F.bool_or(section_type == t).alias(name) for name, t in _EXPECTED_SECTIONS.items()))
     )

@@ -7,9 +7,11 @@ WITH verdicts(check_name, is_bad) AS (
     UNION ALL
     SELECT 'order_without_visit', visit_id NOT IN (SELECT visit_id FROM visits) FROM exam_orders
     UNION ALL
-    SELECT 'entry_mrn_mismatch', e.mrn <> v.mrn FROM chart_entries e LEFT JOIN visits v USING (visit_id)
+    SELECT 'entry_mrn_mismatch', e.mrn <> v.mrn
+    FROM chart_entries e LEFT JOIN visits v USING (visit_id)
     UNION ALL
-    SELECT 'order_mrn_mismatch', o.mrn <> v.mrn FROM exam_orders o LEFT JOIN visits v USING (visit_id)
+    SELECT 'order_mrn_mismatch', o.mrn <> v.mrn
+    FROM exam_orders o LEFT JOIN visits v USING (visit_id)
     UNION ALL
     SELECT 'repeated_entry', row_number() OVER (PARTITION BY kind, entry_id) > 1 FROM chart_entries
     UNION ALL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartspark.operators.charts import Charts
 from chartspark.operators.relevance import WordCounts
-from chartspark.operators.sections import render_sections
+from chartspark.operators.sections import candidate_sections
 from chartspark.plans.extract.documents import extract_charts
 from chartspark.profiles import EXTRACT
 from chartspark.sources.hospital import Hospital, Source
@@ -34,7 +34,8 @@ def search_visit_documents(
     """The documents that best match some keywords, by BM25."""
     charts = extract_charts(Hospital.at(spark, source))
     query = dict.fromkeys(_words(keywords), 1.0)
-    hits = _count_words(charts, only=list(query)).best_visits([query], top)
+    counts = WordCounts.of_keywords(candidate_sections(charts, EXTRACT), charts.visits, list(query))
+    hits = counts.best_visits([query], top)
     return _with_patient(hits, charts).select("visit_id", "hit_rank", "mrn", "token_count", "score")
 
 
@@ -53,7 +54,8 @@ def retrieve_visits_by_meaning(
     charts = extract_charts(Hospital.at(spark, source))
     phrases = [_phrases(question) for question in questions]
     queries = [dict.fromkeys([*_words(q), *pairs], 1.0) for q, pairs in zip(questions, phrases)]
-    counts = _count_words(charts, phrases=sorted(set().union(*phrases)))
+    sections = candidate_sections(charts, EXTRACT)
+    counts = WordCounts.of_all_words(sections, charts.visits, sorted(set().union(*phrases)))
     hits = counts.best_visits(_with_related_words(counts, queries), top)
     number = F.col("query_no")
     asked = F.element_at(F.array(*(F.lit(list(query)) for query in queries)), number)
@@ -95,10 +97,6 @@ def _phrases(question: str) -> list[str]:
     return [" ".join(pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
 
 
-def _count_words(charts: Charts, **wanted: Sequence[str]) -> WordCounts:
-    return WordCounts.of(render_sections(charts, EXTRACT), charts.visits.count(), **wanted)
-
-
 def _with_patient(hits: DataFrame, charts: Charts) -> DataFrame:
     # A fixed number of hits per question.
     return charts.visits.select("visit_id", "mrn").join(F.broadcast(hits), "visit_id")

@@ -3,7 +3,8 @@ WITH findings AS (
     SELECT parent_id AS entry_id,
            ['Not Examined', 'Normal', 'Other', 'Abnormal'][
                list_position([is_not_examined, is_normal, is_other, true], true)] AS state,
-           concat(ro_system, ': ', state, if(trim(remarks, ' ') <> '', ' : ' || remarks, '')) AS line
+           concat(ro_system, ': ', state,
+                  if(trim(remarks, ' ') <> '', ' : ' || remarks, '')) AS line
     FROM detail_lines WHERE kind = 'review' AND NOT is_deleted
 ), listed AS (
     SELECT entry_id, string_agg(line, '; ' ORDER BY line) AS section_text FROM findings GROUP BY ALL

@@ -19,7 +19,8 @@ WITH stacked AS (
     UNION ALL BY NAME FROM section_hemodialysis
     UNION ALL BY NAME FROM section_nutrition
 )
-SELECT stacked.* REPLACE ('1900-01-01T' || clock AS section_time, is_abnormal IS TRUE AS is_abnormal)
+SELECT stacked.*
+       REPLACE ('1900-01-01T' || clock AS section_time, is_abnormal IS TRUE AS is_abnormal)
 FROM stacked LEFT JOIN clock_spellings ON typed = CASE
     WHEN section_type = 'Procedure' THEN replace(trim(section_time, ' '), '.', ':')
     WHEN trim(section_time, ' ') = '' THEN '00:00'

@@ -38,7 +38,9 @@ def readmissions_within_30_days(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def follow_up_adherence(spark: SparkSession, source: Source, as_of: str = "2026-09-30") -> DataFrame:
+def follow_up_adherence(
+    spark: SparkSession, source: Source, as_of: str = "2026-09-30"
+) -> DataFrame:
     """Whether each booked follow-up was kept on_time or late, was missed, or is still pending."""
     days_late = F.col("days_late")
     outcome = (
@@ -76,7 +78,7 @@ def care_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 def _returns(hospital: Hospital) -> DataFrame:
     """Every appointment with the first other visit of its patient within the grace period."""
-    visits = hospital.held_visits().where(F.isnotnull("mrn")).select("mrn", "visit_date", "visit_id")
+    visits = hospital.held_visits().select("mrn", "visit_date", "visit_id").dropna(subset="mrn")
     appointments = (
         hospital.entries("appointment")
         .where(is_booked(hospital.codes) & F.isnotnull("entry_date"))

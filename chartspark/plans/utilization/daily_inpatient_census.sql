@@ -9,5 +9,6 @@ WITH stay_days AS (
 SELECT service_unit_name, census_date, count(*) FILTER (visit_date = census_date) AS admissions,
        count(*) FILTER (discharge_date = census_date) AS discharges,
        count(*) FILTER (visit_date <= census_date
-                        AND (discharge_date IS NULL OR discharge_date > census_date)) AS occupied_beds
+                        AND (discharge_date IS NULL OR discharge_date > census_date)
+       ) AS occupied_beds
 FROM stay_days GROUP BY ALL

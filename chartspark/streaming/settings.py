@@ -53,5 +53,6 @@ def read_settings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output: str) -> UpsertTable:
-    schema = StructType([*schema_of("setting_parameters"), *columns(request_id=ID, is_present=FLAG)])
+    bookkeeping = columns(request_id=ID, is_present=FLAG)
+    schema = StructType([*schema_of("setting_parameters"), *bookkeeping])
     return UpsertTable(BatchedOutput(spark, f"{output}/settings"), schema, SETTING_KEY)

@@ -24,7 +24,7 @@ _TEXTS = [
     "\u212aulit demam2 DEMAM",
     "a; b",
 ]
-_TIMES = ["8:30", "08:30", " 09:05:07 ", "10:00", "08.30", "", " ", "24:00", "7:5", "8:30\n", "٨:٣٠"]
+_TIMES = "8:30|08:30| 09:05:07 |10:00|08.30|| |24:00|7:5|8:30\n|٨:٣٠".split("|")
 _DAYS = [date(2025, 6, 1) + timedelta(days) for days in (0, 0, 1, 3, 7, 8, 30, 31, 32)] + [
     date(2024, 9, 1),
     date(2025, 12, 31),
@@ -116,7 +116,7 @@ _BY_NAME = {
     "drug_name": ["Amoxisilin", "A_oksi", "Parasetamol"],
     "medication_line": ["Parasetamol + AMOXISILIN", "Udang"],
     "vital_sign_label": ["Nadi", "Suhu", "SpO2", "Berat Badan", "Berat Badan", "nadi"],
-    "vital_sign_value": ["80", " 36,5 ", "70.25", "60", "1.234", "1234567", "80\n", "", "  ", "baik"],
+    "vital_sign_value": "80| 36,5 |70.25|60|1.234|1234567|80\n||  |baik".split("|"),
     "fraction_name": ["Hb", "hb", "Hb "],
     "result_flag": ["N", "n ", " N", "", "H", "HH"],
     "metric_unit": ["g/dL", "MG/DL", "/dl ", ""],
@@ -145,7 +145,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return rows + random.choices(rows, k=len(rows) // 5)
 
     def call(request_id: int) -> dict:
-        searches = ["wiralok", " ANI ", "%", "_", "a%lok", "n_i", "\\", "e\\i", "éko_", "no one", " "]
+        searches = "wiralok| ANI |%|_|a%lok|n_i|\\|e\\i|éko_|no one| ".split("|")
         return row(
             "api_requests",
             request_id=request_id,
@@ -155,7 +155,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         )
 
     line_kinds = ["review", "vitals", "vitals", "vitals", "nutrition", "imaging", "note"]
-    files = ["api.out.log", "api.err.log", "mcp.err.log", "api.err-20260905T000000.000.log", "a b+%"]
+    rotated = "api.err-20260905T000000.000.log"
+    files = ["api.out.log", "api.err.log", "mcp.err.log", rotated, "a b+%"]
     tables = {
         "persons": [
             row("persons", kind=kind, person_id=number, full_name=name)

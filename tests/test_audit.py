@@ -11,7 +11,10 @@ def test_offending_rows_are_stored_whole_under_every_check_they_fail(spark, hosp
     source = hospital_of(
         registrations=[{"registration_id": 1, "registration_no": "R"}],
         visits=[visit(1, registration_id=1)],
-        chart_entries=[entry("note", note_text="fine"), *[entry("note", 2, mrn=8, note_text="x")] * 3],
+        chart_entries=[
+            entry("note", note_text="fine"),
+            *[entry("note", 2, mrn=8, note_text="x")] * 3,
+        ],
         lab_results=[result(item_id=None, text_value="x")],
     )
     counts = source_integrity_audit(spark, source, output).collect()

@@ -20,7 +20,7 @@ def test_every_job_has_help(capsys):
     assert "--last-visit-id" in capsys.readouterr().out
 
 
-def test_a_filter_is_given_as_json_and_rows_are_printed_or_stored(spark, hospital_of, output, capsys):
+def test_a_filter_is_json_and_rows_are_printed_or_stored(spark, hospital_of, output, capsys):
     source = hospital_of(visits=[visit(1), visit(2)])
     where = '{"field": "visit_id", "operator": ">", "value": 1}'
     arguments = ["filter_table", "--source", source, "--relation", "visits", "--where", where]
@@ -40,7 +40,8 @@ def test_an_empty_page_still_prints_its_cursor(spark, hospital_of, capsys):
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path, output):
     write_log(tmp_path / "logs" / "gw" / "api.out.log", "a made-up line\n")
-    main(["follow_logs", f"--folder={tmp_path}/logs", f"--output={output}", "--services=api"], spark)
+    options = [f"--folder={tmp_path}/logs", f"--output={output}", "--services=api"]
+    main(["follow_logs", *options], spark)
     assert read_followed(spark, output).count() == 1
 
 

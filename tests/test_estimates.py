@@ -61,5 +61,6 @@ def test_percentiles_are_measured_values_near_the_true_rank(spark, hospital_of):
         count = len(values)
         assert row[2:5] == (count, values[0], values[-1])
         for share, estimate in zip((0.025, 0.5, 0.975), row[5:]):
-            near = [v for n, v in enumerate(values, 1) if abs(n - share * count) <= 0.005 * count + 1]
+            slack = 0.005 * count + 1
+            near = [v for n, v in enumerate(values, 1) if abs(n - share * count) <= slack]
             assert estimate in near

@@ -91,7 +91,8 @@ def test_page_replies_hold_the_whole_extract_in_order(spark, odd):
 
     received = [d for page in pages for d in json.loads(page["json_result"] or "[]")]
     expected = records(run_sql(f"{WHOLE_EXTRACT} ORDER BY visit_id", odd))
-    assert [(d["visit_id"], [s["SectionText"] for s in d.get("sections", [])]) for d in received] == [
+    texts = [(d["visit_id"], [s["SectionText"] for s in d.get("sections", [])]) for d in received]
+    assert texts == [
         (d["visit_id"], [s["section_text"] for s in d["sections"] or []]) for d in expected
     ]
 

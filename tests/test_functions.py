@@ -38,7 +38,10 @@ CASES = {
     stream_of: {"api.out.log": "stdout", "api.err-1.log": "stderr", "api.v2.out.log": None},
     has_content: {None: None, "": False, " - ": False, "\t": True, "--": True},
     strip_white_space: {"\t obat\r\n": "obat", "\u00a0obat": "\u00a0obat"},
-    words: {"Demam 38,5°C;nyeri": ["demam", "38", "5", "c", "nyeri"], "\u212aaki İbu": ["aki", "bu"]},
+    words: {
+        "Demam 38,5°C;nyeri": ["demam", "38", "5", "c", "nyeri"],
+        "Kaki İbu": ["aki", "bu"],
+    },
 }
 
 

@@ -28,7 +28,10 @@ def test_single_lookups(spark, hospital_of):
         ],
         setting_parameters=SETTINGS,
         registrations=[{"registration_id": n, "registration_no": f"R{n}"} for n in (1, 2)],
-        visits=[visit(6, registration_id=1, gc_visit_status=CANCELLED), visit(5, registration_id=1)],
+        visits=[
+            visit(6, registration_id=1, gc_visit_status=CANCELLED),
+            visit(5, registration_id=1),
+        ],
     )
     assert column(lookups.catalog_items(spark, source, " OBAT\n"), "item_id") == [0]
     for codes, found in ((["C", "A", "A", "Z"], ["A", "C"]), ("B", ["B"]), ("AB", [])):
@@ -93,9 +96,10 @@ def test_changes_store_the_table_the_outcomes_and_the_count(spark, hospital_of,
 
 
 def test_changes_work_on_any_keyed_table_and_may_set_only_some_columns(spark):
-    table = spark.createDataFrame([(1, "a", "kept"), (2, "b", "lost")], "id int, x string, y string")
+    stored = [(1, "a", "kept"), (2, "b", "lost")]
+    table = spark.createDataFrame(stored, "id int, x string, y string")
     changes = spark.createDataFrame(
-        [(1, "update", 1, "A"), (2, "delete", 2, None), (3, "insert", 2, "B"), (4, "drop", 1, None)],
+        [(1, "update", 1, "A"), (2, "delete", 2, None), (3, "insert", 2, "B"), (4, "drop", 1, "")],
         "step int, action string, id int, x string",
     )
     outcomes = replay_changes(table, changes, ["id"], ["step"])

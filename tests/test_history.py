@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from chartspark import Hospital
 from chartspark.operators.charts import Charts
 from chartspark.operators.documents import build_documents
-from chartspark.operators.replies import fail_on_parse_error, flatten_replies, parse_replies
+from chartspark.operators.replies import fail_on_parse_error, flatten_replies
+from chartspark.plans.exchange.tables import load_replies
 from chartspark.plans.history import single
 from chartspark.plans.history.batch import patient_history_batch
 from chartspark.plans.history.export import patient_history_json_export
 from chartspark.plans.history.request import HistoryRequest
 from chartspark.plans.history.single import patient_history, patient_history_reply
 from chartspark.profiles import PROFILES
+from chartspark.sources.outputs import Output
 from chartspark.statements import statement
 from tests.support.compare import assert_same_rows, column, records, run_sql
 from tests.support.odd_hospital import odd_tables
@@ -108,7 +110,8 @@ def test_exported_replies_parse_to_each_patients_newest_documents(spark, hospita
 
     def comparable(value):
         if isinstance(value, dict):
-            return {k.replace("_", "").lower(): comparable(v) for k, v in value.items() if v is not None}
+            present = {key: item for key, item in value.items() if item is not None}
+            return {key.replace("_", "").lower(): comparable(item) for key, item in present.items()}
         if isinstance(value, list):
             return list(map(comparable, value))
         return str(value) if isinstance(value, date) else value
@@ -136,9 +139,11 @@ def test_exported_replies_parse_to_each_patients_newest_documents(spark, hospita
         ("extract", '[{"visit_id":', '"sections":', None),
     ],
 )
-def test_parsing_a_reply_gives_back_its_documents(spark, odd, name, opening, sections_key, empty):
+def test_loading_replies_gives_back_their_documents(
+    spark, odd, output, name, opening, sections_key, empty
+):
     profile = PROFILES[name]
-    replies = patient_history_json_export(spark, odd, profile=name)
+    replies = patient_history_json_export(spark, odd, output, profile=name)
     for reply in records(replies):
         text = reply["json_result"]
         assert text.startswith(opening) if reply["visit_ids"] else text == empty
@@ -146,7 +151,8 @@ def test_parsing_a_reply_gives_back_its_documents(spark, odd, name, opening, sec
 
     exported = replies.select(F.explode("visit_ids").alias("visit_id"))
     documents = build_documents(Charts(Hospital(spark, odd)), profile).join(exported, "visit_id")
-    assert_same_rows(parse_replies(replies, profile)[documents.columns], documents)
+    loaded = load_replies(spark, Output.under(spark, output, "replies").current(), name)
+    assert_same_rows(loaded[documents.columns], documents)
 
 
 def test_damaged_replies_are_reported_and_empty_ones_are_not(spark):

@@ -24,7 +24,8 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 
 
 def test_lines_are_parsed(spark, tmp_path):
-    write_log(tmp_path / "gw" / "mcp.err-1.log", f"{STAMP} [ERROR]  boom \n{STAMP} [DEBUG] x\n at y\n")
+    text = f"{STAMP} [ERROR]  boom \n{STAMP} [DEBUG] x\n at y\n"
+    write_log(tmp_path / "gw" / "mcp.err-1.log", text)
     parsed = parse_log_folder(spark, str(tmp_path)).orderBy("line_no")
     moment = datetime(2026, 9, 7, 9, 15, 3, 123000)
     assert parsed["service", "log_stream", "ts_utc", "log_level", "message"].collect() == [
@@ -66,7 +67,7 @@ def test_files_and_tables_select_alike(spark, tmp_path, hospital_of, services, s
         (None, None, "UTC", True),
     ],
 )
-def test_search_bounds_are_local_inclusive_and_optional(spark, hospital_of, start, end, zone, is_found):
+def test_bounds_are_local_inclusive_and_optional(spark, hospital_of, start, end, zone, is_found):
     lines = [
         {"host_name": "gw", "file_name": "api.out.log", "line_no": number, "line_text": text}
         for number, text in enumerate([STAMP, "no stamp"])

@@ -2,7 +2,7 @@
 
 import re
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -50,7 +50,7 @@ def test_pattern_search_finds_every_match(spark, wildcards):
         spark.createDataFrame([(pattern,) for pattern in [*patterns, None]], "pattern string"),
         wildcards=wildcards,
     )
-    expected = {(text, pattern) for text in texts for pattern in patterns if contains(text, pattern)}
+    expected = {pair for pair in product(texts, patterns) if contains(*pair)}
     assert sorted(found.collect()) == sorted(expected)
 
 
@@ -66,7 +66,9 @@ def test_similar_names_form_the_same_groups_by_either_method(spark, crowded_abov
                 name = name[:at] + random.choice(["", "a", "😀"]) + name[at + random.randint(0, 1) :]
     rows = [(node, *named) for node, named in enumerate(sorted(names)) if len(named[1]) >= 5]
     expected = [
-        (a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and edit_distance(a[2], b[2]) <= 2
+        (a, b)
+        for (a, block, name), (b, other_block, other_name) in combinations(rows, 2)
+        if block == other_block and edit_distance(name, other_name) <= 2
     ]
     table = spark.createDataFrame(rows, "node long, block long, name string")
     assert groups_of(link_similar_names(table, crowded_above).collect()) == groups_of(expected)
@@ -96,7 +98,8 @@ def test_nearest_events(spark, forward):
 
     def draw(count: int) -> list[tuple]:
         days = [None, *(date(2026, 1, 1) + timedelta(n) for n in range(12))]
-        return [(random.choice([None, 1, 1, 1, 2, n]), random.choice(days), n) for n in range(count)]
+        keys = [random.choice([None, 1, 1, 1, 2, n]) for n in range(count)]
+        return [(key, random.choice(days), n) for n, key in enumerate(keys)]
 
     rows, events = draw(150), draw(60)
     found = with_nearest_events(
@@ -108,6 +111,6 @@ def test_nearest_events(spark, forward):
     ).collect()
     assert len(found) == len(rows)
     for key, day, _, *nearest in found:
-        dated = [event[1:] for event in events if None not in (key, day, event[1]) and event[0] == key]
+        dated = [(on, n) for owner, on, n in events if None not in (key, day, on) and owner == key]
         ahead = [event for event in dated if (event[0] >= day if forward else event[0] <= day)]
         assert nearest == [*sorted(ahead, reverse=not forward), None, None][:2]

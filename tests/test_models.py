@@ -1,4 +1,4 @@
-"""Models are judged on visits they have not seen, and must not see the future."""
+"""Models are measured on visits they have not seen, and must not see the future."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -105,7 +105,7 @@ def test_segments_recover_planted_groups(spark, hospital_of, output):
     department = {"stroke": "INPATIENT"}
     source = hospital_of(
         persons=[{"kind": "patient", "person_id": mrn} for mrn in (*patients, 1)],
-        visits=[visit(m, mrn=m, department_id=department.get(name)) for m, name in patients.items()],
+        visits=[visit(m, mrn=m, department_id=department.get(patients[m])) for m in patients],
         chart_entries=[
             entry("diagnosis", mrn, visit_id=mrn, diagnose_name=name.upper() if mrn % 2 else name)
             for mrn, name in patients.items()

@@ -42,7 +42,9 @@ CHART = {
             dose_unit="mg",
             dosing_frequency="3x1",
         ),
-        entry("prescription", 2, is_compound=True, compound_drug_name="Puyer", medication_line="A+B"),
+        entry(
+            "prescription", 2, is_compound=True, compound_drug_name="Puyer", medication_line="A+B"
+        ),
         entry("note", note_text=" - "),
         entry("note", 2, note_text="ok", entry_time="08.30", mrn=8),
         entry("procedure", entry_time="08.30", mrn=8),
@@ -162,7 +164,7 @@ def test_a_site_can_change_codes_and_wording(spark, source):
 
 def test_a_site_can_add_sections_and_blank_ones_are_dropped(spark, source):
     own = spark.createDataFrame(
-        [(1, "Dental", "\t"), (1, "Dental", " - "), (1, "Dental", None), (2, "Dental", "cancelled")],
+        [(1, "Dental", "\t"), (1, "Dental", " - "), (1, "Dental", None), (2, "Dental", "x")],
         "visit_id long, section_type string, section_text string",
     )
     notes_only = replace(EXTRACT, sections=("notes",))

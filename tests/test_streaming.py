@@ -29,7 +29,8 @@ def run_in_two_halves(
     """Deliver the odd rows in two halves, with a restart between and a replay after each."""
     for half in (0, 1):
         for relation in relations:
-            write_table(landing / relation / f"{half}.parquet", relation, ODD_TABLES[relation][half::2])
+            rows = ODD_TABLES[relation][half::2]
+            write_table(landing / relation / f"{half}.parquet", relation, rows)
         start().awaitTermination()
         forget_last_commit(output)
     start().awaitTermination()

@@ -1,5 +1,7 @@
 """Hand-typed clock times and dates."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,10 @@ def iso_moment(day: Column, clock: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` day, else null."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+
+
+def local_time(moment: datetime) -> Column:
+    """A wall-clock time as a literal that neither the session's nor Python's zone can shift."""
+    if moment.tzinfo:
+        raise ValueError(f"give a local time without an offset, not {moment}")
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

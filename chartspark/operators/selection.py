@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartspark.functions.clinical import is_kind
 from chartspark.functions.text import join_parts
 from chartspark.operators.ordering import first_per_group, number_rows
+from chartspark.operators.skew import salted_join
 
 _GUEST = "GUEST-"
 
@@ -26,6 +27,12 @@ def registered_persons(registrations: DataFrame) -> DataFrame:
     return registrations.select("registration_id", key.alias("person_key"))
 
 
+def registrations_of(registrations: DataFrame, persons: DataFrame) -> DataFrame:
+    """The ``registered_persons`` rows of some persons, given once each by ``person_key``."""
+    owned, wanted = registered_persons(registrations), persons.select("person_key")
+    return salted_join(owned, wanted, ["person_key"], "left_semi", spread_by="registration_id")
+
+
 def named_persons(persons: DataFrame) -> DataFrame:
     """The ``person_key`` and name of every patient and guest, whose numbers may overlap."""
     key = join_parts(F.when(is_kind("guest"), _GUEST), "person_id")

@@ -21,7 +21,7 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     """The distinct (``text``, ``pattern``) pairs in which the text contains the pattern.
 
     Both columns must be lower-cased. With ``wildcards``, ``%`` stands for any run of characters
-    and ``_`` for one.
+    and ``_`` for one. The pairs come as a stored table, whose size later joins can rely on.
     """
     text, pattern = F.col("text"), F.col("pattern")
     texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64(text))
@@ -46,7 +46,8 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     )
     candidates = postings.join(rarest, "gram").select("text_hash", "pattern").distinct()
     contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
-    return candidates.join(texts, "text_hash").where(contains).select("text", "pattern")
+    matches = candidates.join(texts, "text_hash").where(contains).select("text", "pattern")
+    return materialize(matches, "matches")
 
 
 def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:

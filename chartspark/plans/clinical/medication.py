@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy
-from chartspark.operators.skew import join_summary
+from chartspark.operators.skew import join_summary, salted_join
 from chartspark.operators.text_match import find_containing
 from chartspark.operators.timeline import with_nearest_events
 from chartspark.plans.clinical.vitals import WEIGHT_LABEL, vital_readings
@@ -63,7 +63,8 @@ def allergy_prescription_conflicts(spark: SparkSession, source: Source) -> DataF
     )
     named = find_containing(prescriptions, allergies, wildcards=False)
     suspects = (
-        prescriptions.join(named, "text")
+        salted_join(prescriptions, named, ["text"], "inner", spread_by="entry_id")
+        .drop("text")
         .distinct()
         .join(hospital.held_visits().select("visit_id", "mrn"), "visit_id")
     )

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy, is_state_insured
+from chartspark.functions.clock import local_time
 from chartspark.operators.charts import SELECTION_KEYS, charts_of
 from chartspark.operators.documents import build_documents, document_schema
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
-from chartspark.operators.skew import join_summary
+from chartspark.operators.skew import salted_join
 from chartspark.plans.extract.documents import extract_charts, extractable
 from chartspark.profiles import EXTRACT
 from chartspark.sources.hospital import Hospital, Source
@@ -34,24 +35,36 @@ def refresh_document_store(
 ) -> DataFrame:
     """Merge the rows saved since ``cutoff`` into the document store, and return the whole store.
 
-    A missing store is first built from the earlier rows. change_type tells what this run did to
-    a document: inserted, updated or unchanged. An earlier cutoff than needed only costs time.
+    change_type tells what this run did to a document: inserted, updated or unchanged. A missing
+    store is first built from the earlier rows, so a consumer who took a plain extract at the
+    cutoff also learns exactly what to fetch again.
     """
     hospital = Hospital.at(spark, source)
-    moment = F.lit(datetime.fromisoformat(cutoff).isoformat()).cast("timestamp_ntz")
-    is_new = F.col("recorded_at") >= moment
+    is_new = F.col("recorded_at") >= local_time(datetime.fromisoformat(cutoff))
     store = document_store(spark, output_folder(spark, output))
     if store.last_batch() is None:
-        earlier = hospital.with_tables(**{name: hospital[name].where(~is_new) for name in _STAMPED})
-        documents = build_documents(extract_charts(earlier), EXTRACT)
-        store.write(0, documents.withColumn("change_type", F.lit("inserted")))
+        earlier = {name: hospital[name].where(~is_new) for name in _STAMPED}
+        build_store(store, hospital.with_tables(**earlier))
+    this_run = merge_into_store(store, hospital, is_new)
+    change = F.when(F.col(BATCH_NO) == this_run, F.col("change_type")).otherwise("unchanged")
+    return store.read().withColumn("change_type", change).drop(BATCH_NO)
+
+
+def build_store(store: UpsertTable, hospital: Hospital) -> None:
+    documents = build_documents(extract_charts(hospital), EXTRACT)
+    store.write(0, documents.withColumn("change_type", F.lit("inserted")))
+
 
-    this_run = store.last_batch() + 1
+def merge_into_store(store: UpsertTable, hospital: Hospital, is_new: Column) -> int:
+    """Upsert the documents that the new rows really change, and return that batch's number.
+
+    Counting too many rows as new only costs time, so runs may overlap or be repeated.
+    """
     affected = materialize(affected_visits(hospital, is_new), "affected")
     rebuilt = build_documents(charts_of(hospital, affected), EXTRACT)
-    store.write(this_run, _changes(rebuilt, store.read().join(affected, "visit_id", "left_semi")))
-    change = F.when(F.col(BATCH_NO) == this_run, F.col("change_type")).otherwise("unchanged")
-    return store.read().withColumn("change_type", change).drop(BATCH_NO)
+    number = store.last_batch() + 1
+    store.write(number, _changes(rebuilt, store.read().join(affected, "visit_id", "left_semi")))
+    return number
 
 
 def document_store(spark: SparkSession, folder: str) -> UpsertTable:
@@ -69,7 +82,8 @@ def affected_visits(hospital: Hospital, is_new: Column) -> DataFrame:
     new_visits, entries, orders, results = (hospital[name].where(is_new) for name in _STAMPED)
 
     def sharing(rows: DataFrame, new_rows: DataFrame, *keys: str) -> DataFrame:
-        return join_summary(rows, new_rows.select(*keys).distinct(), keys, "left_semi")
+        new_keys = new_rows.select(*keys).distinct()
+        return salted_join(rows, new_keys, keys, "left_semi", spread_by="visit_id")
 
     touched = [
         new_visits,

@@ -16,8 +16,8 @@ from chartspark.functions.requests import calls, history_error
 from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
 from chartspark.operators.ordering import number_rows
-from chartspark.operators.selection import named_persons, newest_first, registered_persons
-from chartspark.operators.skew import join_summary, salted_join
+from chartspark.operators.selection import named_persons, newest_first, registrations_of
+from chartspark.operators.skew import salted_join
 from chartspark.operators.text_match import find_containing
 from chartspark.plans.history.documents import picked_documents, store_picks
 from chartspark.profiles import HISTORY
@@ -85,9 +85,7 @@ def _asked_persons(hospital: Hospital, requests: DataFrame) -> DataFrame:
 
 
 def _visits_of(hospital: Hospital, asked: DataFrame) -> DataFrame:
-    persons = asked.select("person_key").distinct()
-    registrations = registered_persons(hospital["registrations"])
-    owned = join_summary(registrations, persons, ["person_key"], "left_semi")
+    owned = registrations_of(hospital["registrations"], asked.select("person_key").distinct())
     visits = hospital.held_visits().join(owned, "registration_id")
     kept = ("person_key", "visit_date", "visit_time", *SELECTION_KEYS)
     return materialize(visits.select(*kept), "visits")

@@ -31,12 +31,10 @@ def patient_history_json_export(
     form = profile_named(profile)
     hospital = Hospital.at(spark, source)
     patients = hospital["persons"].where(is_kind("patient")).select("person_id")
-    owned = (
-        hospital["registrations"]
-        .select("registration_id", F.col("mrn").alias("person_id"))
-        .join(patients, "person_id", "left_semi")
-    )
-    newest = last_visits(hospital.held_visits().join(owned, "registration_id"), "person_id", last_n)
+    owners = hospital["registrations"].select("registration_id", F.col("mrn").alias("person_id"))
+    visits = hospital.held_visits().join(owners.dropna(), "registration_id")
+    # Trimming comes first, so that even the busiest record meets the patients with last_n rows.
+    newest = last_visits(visits, "person_id", last_n).join(patients, "person_id")
     doc_no = F.row_number().over(Window.partitionBy("person_id").orderBy(*history_order()))
     numbered = newest.select("person_id", doc_no.alias("doc_no"), *SELECTION_KEYS)
     picks = materialize(numbered, "picks")

@@ -7,7 +7,12 @@ from chartspark.codes import Codes
 from chartspark.functions.clinical import visited_between
 from chartspark.functions.text import contains_pattern
 from chartspark.operators.replies import fold_replies
-from chartspark.operators.selection import last_visits, named_persons, registered_persons
+from chartspark.operators.selection import (
+    last_visits,
+    named_persons,
+    registered_persons,
+    registrations_of,
+)
 from chartspark.plans.history.documents import picked_documents, store_picks
 from chartspark.plans.history.request import HistoryRequest
 from chartspark.profiles import HISTORY, HISTORY_V1, Profile
@@ -115,7 +120,7 @@ def _registered_visits(hospital: Hospital, request: HistoryRequest) -> DataFrame
     else:
         is_named = contains_pattern(F.col("full_name"), F.lit(request.name))
         persons = named_persons(hospital["persons"]).where(is_named)
-        owned = registered_persons(registrations).join(persons, "person_key", "left_semi")
+        owned = registrations_of(registrations, persons)
     visits = hospital.held_visits().where(visited_between(request.date_from, request.date_to))
     return last_visits(visits.join(owned, "registration_id"), "person_key", request.last_n)
 

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartspark.functions.clock import local_time
 from chartspark.functions.lists import sorted_list
 from chartspark.functions.log_lines import is_chosen, logged_at, service_of
 from chartspark.operators.logs import parse_log_lines
@@ -15,9 +16,6 @@ from chartspark.sources.log_files import read_log_lines
 
 _FILE = ["host_name", "file_name"]
 
-# No time zone is further from UTC than this.
-_LARGEST_OFFSET = timedelta(days=1)
-
 
 def parse_log_folder(
     spark: SparkSession, folder: str, services: Sequence[str] | None = None, stream: str = "both"
@@ -42,10 +40,10 @@ def search_logs_by_time(
     # Stamps sort as text, so a generous text range discards most lines in the scan, unparsed.
     if start:
         first = datetime.fromisoformat(start)
-        lines = lines.where((line >= _as_stamp(first - _LARGEST_OFFSET)) & (local >= _local(first)))
+        lines = lines.where(line >= _as_stamp(first, -1)).where(local >= local_time(first))
     if end:
         last = datetime.fromisoformat(end)
-        lines = lines.where((line <= _as_stamp(last + _LARGEST_OFFSET)) & (local <= _local(last)))
+        lines = lines.where(line <= _as_stamp(last, +1)).where(local <= local_time(last))
     stamped = lines.select(*_FILE, "line_no", local.alias("ts_local"), line)
     return stamped.where(F.isnotnull("ts_local"))
 
@@ -105,9 +103,6 @@ def _tails(lines: DataFrame, count: int) -> DataFrame:
     return first_per_group(lines, _FILE, [F.desc("line_no")], count, "from_end")
 
 
-def _as_stamp(moment: datetime) -> str:
-    return f"[{moment.isoformat()}"
-
-
-def _local(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _as_stamp(moment: datetime, days_later: int) -> str:
+    """How a line begins a day off a local time; no zone is further from UTC than that."""
+    return f"[{(moment + timedelta(days_later)).isoformat()}"

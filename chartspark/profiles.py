@@ -5,6 +5,7 @@ A profile is data: which sections, in which wording, under which fields. One pla
 
 from dataclasses import dataclass, replace
 
+# The header of a history document, in the order in which callers receive its fields.
 HEADER_FIELDS = (
     "visit_id",
     "registration_id",

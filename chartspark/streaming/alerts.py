@@ -1,8 +1,5 @@
 """Alerts for abnormal laboratory findings, from separate streams of orders and results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +8,7 @@ from chartspark.codes import Codes
 from chartspark.functions.clinical import is_flagged
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
 from chartspark.sources.schemas import AMOUNT, ID, TEXT, columns
-from chartspark.streaming.runner import start
+from chartspark.streaming.runner import start, state_layout
 
 ALERT_SCHEMA = columns(
     transaction_id=ID,
@@ -24,13 +21,6 @@ ALERT_SCHEMA = columns(
     text_value=TEXT,
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def raise_lab_alerts(
     orders: DataFrame,
@@ -38,6 +28,7 @@ def raise_lab_alerts(
     output: str,
     codes: Codes | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append one alert per abnormal finding, as soon as both it and its order have arrived.
 
@@ -53,22 +44,9 @@ def raise_lab_alerts(
     )
     alerts = ordered.dropDuplicates().join(findings.dropDuplicates(), ORDERED_ITEM)
     writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
-    with _unless_configured(orders.sparkSession, _STATE_ON_DISK):
+    with state_layout(orders.sparkSession, state_partitions, on_disk=True):
         return start(writer, output, every)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts")
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these need not outlast the start."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

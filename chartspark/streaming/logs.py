@@ -13,7 +13,7 @@ from chartspark.sources.log_files import stream_log_lines
 from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import ID, MOMENT, TEXT, columns
 from chartspark.sources.upserts import BATCH_NO, UpsertTable
-from chartspark.streaming.runner import start
+from chartspark.streaming.runner import start, state_layout
 
 _FOLLOWED_SCHEMA = columns(
     host_name=TEXT,
@@ -53,7 +53,11 @@ def read_followed(spark: SparkSession, output: str) -> DataFrame:
 
 
 def count_log_levels(
-    lines: DataFrame, output: str, window: str = "10 minutes", every: str | None = None
+    lines: DataFrame,
+    output: str,
+    window: str = "10 minutes",
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of line counts per service, UTC window and level.
 
@@ -72,7 +76,8 @@ def count_log_levels(
     )
     changed_windows = counts.writeStream.outputMode("update")
     writer = changed_windows.foreachBatch(lambda rows, number: table.write(number, rows))
-    return start(writer, output, every)
+    with state_layout(lines.sparkSession, state_partitions):
+        return start(writer, output, every)
 
 
 def read_level_counts(spark: SparkSession, output: str) -> DataFrame:

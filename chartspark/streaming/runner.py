@@ -1,6 +1,7 @@
 """Reading arrivals and starting queries, as all streaming jobs do."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,13 @@ from chartspark.sources.files import reader_options
 from chartspark.sources.schemas import schema_of
 from chartspark.sources.scratch import materialize, scratch_step
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -30,6 +38,33 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
 
+@contextmanager
+def state_layout(
+    spark: SparkSession, partitions: int | None, on_disk: bool = False
+) -> Iterator[None]:
+    """Choose how the queries started in this block keep their state.
+
+    The first start fixes the number of state partitions for good, by default at the session's
+    shuffle partitions, and every batch pays for each of them. A state store that the session names
+    itself is respected. A query copies these settings as it starts, so they are restored after.
+    """
+    wanted = _STATE_ON_DISK if on_disk else {}
+    changes = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        changes["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def for_each_batch(
     arrivals: DataFrame, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:

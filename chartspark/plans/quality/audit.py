@@ -1,10 +1,6 @@
-"""Broken links, misfiled records and repeats, which silently drop or double document content.
+"""Broken links, misfiled records and repeats, which silently drop or double document content."""
 
-The checks run on a few key columns, reduced to distinct values. Only the keys that fail are then
-used to fetch whole rows, so the wide tables are not shuffled to find a few bad records.
-"""
-
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,92 +8,103 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
+from chartspark.operators.skew import join_summary
 from chartspark.sources.files import FULL_TIMESTAMPS
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
-from chartspark.sources.scratch import materialize
-
-_REPEATED = "repeated_entry"
+from chartspark.sources.schemas import schema_of
+
+# What the audit keeps of a chart entry. Its kind and id find the clinical text again, which is
+# most of the hospital's data and need not be shuffled to check a link.
+_ENTRY_HEADER = (
+    "kind",
+    "entry_id",
+    "visit_id",
+    "mrn",
+    "entry_date",
+    "paramedic_name",
+    "is_deleted",
+    "recorded_at",
+)
 
 
 @dataclass(frozen=True)
 class _Audit:
-    """The checks of one relation, as conditions on ``facts``: a row per value of ``keys``."""
+    """The checks of one relation. Each gives the number of bad rows behind a row of ``facts``."""
 
     relation: str
-    keys: list[str]
     facts: DataFrame
     checks: Mapping[str, Column]
 
-    def failures(self) -> DataFrame:
-        """The failing keys, as a struct named after the relation, once per failed check."""
-        failed = F.array(*(F.when(check, name) for name, check in self.checks.items()))
-        key = F.struct(*self.keys).alias(self.relation)
-        named = self.facts.select(key, F.explode(failed).alias("check_name"))
-        return named.where(F.isnotnull("check_name"))
+    def offending_rows(self) -> DataFrame:
+        kept = [name for name in schema_of(self.relation).names if name in self.facts.columns]
+        counts = F.array(*(count.cast("long") for count in self.checks.values()))
+        verdicts = F.map_from_arrays(F.lit(list(self.checks)), counts)
+        return (
+            self.facts.where(F.array_max(counts) > 0)
+            .select(
+                F.explode(verdicts).alias("check_name", "copies"),
+                F.lit(self.relation).alias("relation"),
+                F.to_json(F.struct(*kept), FULL_TIMESTAMPS).alias("row"),
+            )
+            .where(F.col("copies") > 0)
+        )
+
+    def size_per_check(self, hospital: Hospital) -> DataFrame:
+        size = hospital[self.relation].agg(F.count("*").alias("table_rows"))
+        return size.select(F.explode(F.lit(list(self.checks))).alias("check_name"), "table_rows")
 
 
 def source_integrity_audit(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Count the rows that fail each check, and store them as ``offending_rows``.
+    """Count the rows that fail each of eight checks, and store them as ``offending_rows``.
 
-    That table has the check's name, the relation, the row as JSON, and how many copies offend.
+    That table has the check's name, how many copies offend, the relation and the row as JSON.
     """
     hospital = Hospital.at(spark, source)
-    audits = [build(hospital) for build in _AUDITS]
-    failures = materialize(_stack([audit.failures() for audit in audits]), "failures")
-    offending = (
-        _stack([_rows_behind(failures, audit, hospital) for audit in audits])
-        .groupBy("check_name", "relation", "row")
-        .agg((F.count("*") - (F.col("check_name") == _REPEATED).cast("int")).alias("copies"))
-    )
+    audits = [build(hospital) for build in (_visits, _entries, _orders, _results, _lines)]
+    offending = reduce(DataFrame.union, (audit.offending_rows() for audit in audits))
     stored = Output.under(spark, output, "offending_rows").publish(offending)
     bad = stored.groupBy("check_name").agg(F.sum("copies").alias("bad_rows"))
-    sizes = _stack([_size_per_check(audit, hospital) for audit in audits])
+    sizes = reduce(DataFrame.union, (audit.size_per_check(hospital) for audit in audits))
     return sizes.join(bad, "check_name", "left").fillna({"bad_rows": 0})
 
 
 def _visits(hospital: Hospital) -> _Audit:
-    keys, check = ["registration_id"], "visit_without_registration"
-    return _orphans(hospital, "visits", keys, hospital["registrations"], check)
+    parents = hospital["registrations"].select("registration_id")
+    return _orphans(hospital, "visits", parents, "visit_without_registration")
 
 
 def _entries(hospital: Hospital) -> _Audit:
-    keys = ["kind", "entry_id"]
-    records = hospital["chart_entries"].groupBy(*keys, "visit_id", "mrn").count()
-    checks = {**_filing_checks("entry"), _REPEATED: F.col("count") > 1}
-    return _Audit("chart_entries", keys, _with_visit(records, hospital), checks)
+    records = hospital["chart_entries"].groupBy(*_ENTRY_HEADER).count()
+    copies = F.col("count")
+    checks = {name: F.when(is_bad, copies) for name, is_bad in _filing_checks("entry").items()}
+    checks["repeated_entry"] = copies - 1
+    return _Audit("chart_entries", _with_visit(records, hospital), checks)
 
 
 def _orders(hospital: Hospital) -> _Audit:
-    keys = ["visit_id", "mrn"]
-    filings = hospital["exam_orders"].select(*keys).distinct()
-    return _Audit("exam_orders", keys, _with_visit(filings, hospital), _filing_checks("order"))
+    orders = _with_visit(hospital["exam_orders"], hospital)
+    return _Audit("exam_orders", orders, _filing_checks("order"))
 
 
 def _results(hospital: Hospital) -> _Audit:
-    keys = ["charge_transaction_id", "item_id"]
-    orders = hospital["exam_orders"].where(is_kind("lab")).select("transaction_id", "item_id")
-    return _orphans(hospital, "lab_results", keys, orders.toDF(*keys), "result_without_order")
+    orders = hospital["exam_orders"].where(is_kind("lab"))
+    parents = orders.select(F.col("transaction_id").alias("charge_transaction_id"), "item_id")
+    return _orphans(hospital, "lab_results", parents, "result_without_order")
 
 
 def _lines(hospital: Hospital) -> _Audit:
-    keys = ["kind", "parent_id"]
-    entries = hospital["chart_entries"].where(~is_kind("imaging")).select("kind", "entry_id")
-    headers = entries.union(hospital["imaging_headers"].select(F.lit("imaging"), "result_id"))
-    return _orphans(hospital, "detail_lines", keys, headers.toDF(*keys), "line_without_header")
-
+    entries = hospital["chart_entries"].where(~is_kind("imaging")).select("entry_id", "kind")
+    reports = hospital["imaging_headers"].select("result_id", F.lit("imaging"))
+    parents = entries.union(reports).toDF("parent_id", "kind")
+    return _orphans(hospital, "detail_lines", parents, "line_without_header")
 
-_AUDITS: tuple[Callable[[Hospital], _Audit], ...] = (_visits, _entries, _orders, _results, _lines)
 
-
-def _orphans(
-    hospital: Hospital, relation: str, keys: list[str], parents: DataFrame, check: str
-) -> _Audit:
-    children = hospital[relation].select(*keys).distinct()
-    orphans = children.join(parents.select(*keys).distinct(), keys, "left_anti")
-    return _Audit(relation, keys, orphans, {check: F.lit(True)})
+def _orphans(hospital: Hospital, relation: str, parents: DataFrame, check: str) -> _Audit:
+    orphans = join_summary(hospital[relation], parents.distinct(), parents.columns, "left_anti")
+    return _Audit(relation, orphans, {check: F.lit(1)})
 
 
 def _with_visit(records: DataFrame, hospital: Hospital) -> DataFrame:
@@ -110,22 +117,3 @@ def _filing_checks(record: str) -> dict[str, Column]:
         f"{record}_without_visit": F.isnotnull("visit_id") & F.isnull("visit"),
         f"{record}_mrn_mismatch": F.col("mrn") != F.col("visit.mrn"),
     }
-
-
-def _rows_behind(failures: DataFrame, audit: _Audit, hospital: Hospital) -> DataFrame:
-    rows = hospital[audit.relation]
-    # Structs compare their null fields as equal, so rows with a null key are fetched too.
-    return rows.join(failures, F.struct(*audit.keys) == F.col(audit.relation)).select(
-        "check_name",
-        F.lit(audit.relation).alias("relation"),
-        F.to_json(F.struct(*rows.columns), FULL_TIMESTAMPS).alias("row"),
-    )
-
-
-def _size_per_check(audit: _Audit, hospital: Hospital) -> DataFrame:
-    size = hospital[audit.relation].agg(F.count("*").alias("table_rows"))
-    return size.select(F.explode(F.lit(list(audit.checks))).alias("check_name"), "table_rows")
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -7,7 +7,7 @@ from chartspark.sources.outputs import Output
 from tests.support.tables import entry, result, visit
 
 
-def test_offending_rows_are_stored_whole_under_every_check_they_fail(spark, hospital_of, output):
+def test_offending_rows_are_stored_under_every_check_they_fail(spark, hospital_of, output):
     source = hospital_of(
         registrations=[{"registration_id": 1, "registration_no": "R"}],
         visits=[visit(1, registration_id=1)],
@@ -27,4 +27,7 @@ def test_offending_rows_are_stored_whole_under_every_check_they_fail(spark, hosp
         ("repeated_entry", "chart_entries", 2),
         ("result_without_order", "lab_results", 1),
     ]
-    assert all("x" in json.loads(row.row).values() for row in stored)
+    rows = {row.relation: json.loads(row.row) for row in stored}
+    saved = {"recorded_at": "2026-01-01T00:00:00.000000"}
+    assert rows["chart_entries"] == entry("note", 2, mrn=8) | saved
+    assert rows["lab_results"] == {"charge_transaction_id": 1, "text_value": "x"} | saved

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +20,22 @@ _WORDS = 10_000
 
 
 def suggest_diagnosis(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = "2026-04-01"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: str = "2026-04-01",
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from the coded visits before ``cutoff``, and suggest a diagnosis for every later one.
 
     Stores the ``model`` and the ``predictions``, and reports the accuracy on those later visits
-    that were coded.
+    that were coded. ``reuse_model`` skips the training.
     """
     output = output_folder(spark, output)
     visits = materialize(coded_complaints(Hospital.at(spark, source)), "complaints")
     is_past = F.col("visit_date") < date.fromisoformat(cutoff)
     models = Output.under(spark, output, "model")
-    _train(visits.where(is_past & F.isnotnull("coded_diagnosis")), models)
+    _train(visits.where(is_past & F.isnotnull("coded_diagnosis")), models, reuse_model)
 
     predicted = predict(
         models, visits.where(~is_past), "suggested_diagnosis", F.col("diagnosis"), "string"
@@ -64,7 +67,7 @@ def coded_complaints(hospital: Hospital) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, models: Output) -> None:
+def _train(examples: DataFrame, models: Output, reuse: bool) -> None:
     """Naive Bayes needs one pass, and its per-diagnosis sums combine before the shuffle."""
     counts = examples.groupBy("coded_diagnosis").count()
     frequent = counts.orderBy(F.desc("count"), "coded_diagnosis").take(_DIAGNOSES)
@@ -73,5 +76,5 @@ def _train(examples: DataFrame, models: Output) -> None:
         return
     numbering = StringIndexerModel.from_labels(names, "coded_diagnosis", "label", "skip")
     naming = IndexToString(inputCol="prediction", outputCol="diagnosis", labels=names)
-    pipeline = Pipeline(stages=[token_features(_WORDS, 1e-6), NaiveBayes(), naming])
-    train(pipeline, numbering.transform(examples), models)
+    stages = [token_features(_WORDS, rarest_share=0.0), NaiveBayes(), naming]
+    train(stages, numbering.transform(examples), models, reuse)

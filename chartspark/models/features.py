@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.lists import or_empty
 from chartspark.functions.text import join_parts, words
+from chartspark.operators.skew import salted_join
 from chartspark.sources.hospital import Hospital
 
 AGE_STEPS = range(10, 100, 10)
@@ -35,12 +36,17 @@ def with_registration(visits: DataFrame, hospital: Hospital) -> DataFrame:
     return visits.join(facts, "registration_id", "left")
 
 
+def of_visits(records: DataFrame, visits: DataFrame, record_id: str) -> DataFrame:
+    """The records of some visits, left spread out so that a huge visit is summed up in parts."""
+    ids = visits.select("visit_id")
+    return salted_join(records, ids, ["visit_id"], "left_semi", spread_by=record_id)
+
+
 def complaint_words(hospital: Hospital, visits: DataFrame) -> DataFrame:
     """For each of these visits that has a complaint, its distinct ``complaint_words``."""
     text = F.concat_ws(" ", "chief_complaint_text", "hpi_summary")
     return (
-        hospital.live_entries("complaint")
-        .join(visits, "visit_id", "left_semi")
+        of_visits(hospital.live_entries("complaint"), visits, "entry_id")
         .select("visit_id", F.explode_outer(F.array_distinct(words(text))).alias("word"))
         .groupBy("visit_id")
         .agg(F.collect_set("word").alias("complaint_words"))

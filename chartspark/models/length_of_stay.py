@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,16 @@ from chartspark.sources.scratch import materialize
 
 
 def predict_length_of_stay(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = "2026-04-01"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: str = "2026-04-01",
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from the stays admitted before ``cutoff``, and predict the days of the later ones.
 
     Stores the ``model`` and the ``predictions``, and reports the mean absolute error beside that
-    of always predicting the median of the earlier stays.
+    of always predicting the median of the earlier stays. ``reuse_model`` skips the training.
     """
     output = output_folder(spark, output)
     stays = materialize(admission_facts(Hospital.at(spark, source)), "stays")
@@ -33,7 +36,7 @@ def predict_length_of_stay(
     models = Output.under(spark, output, "model")
     regression = LinearRegression(solver="normal", regParam=0.003, standardization=False)
     examples = stays.where(is_past).withColumn("label", F.log1p("los_in_day"))
-    train(Pipeline(stages=[token_features(2_000, 0.002), regression]), examples, models)
+    train([token_features(), regression], examples, models, reuse_model)
 
     days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 3)
     predicted = predict(models, stays.where(~is_past), "predicted_days", days, "double")

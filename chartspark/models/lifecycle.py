@@ -13,7 +13,7 @@ from chartspark.sources.outputs import Output
 log = logging.getLogger(__name__)
 
 
-def token_features(vocabulary_size: int, rarest_share: float) -> CountVectorizer:
+def token_features(vocabulary_size: int = 2_000, rarest_share: float = 0.002) -> CountVectorizer:
     """The presence of each common token; the model's size is bounded however much it has read."""
     return CountVectorizer(
         inputCol="tokens",
@@ -24,14 +24,16 @@ def token_features(vocabulary_size: int, rarest_share: float) -> CountVectorizer
     )
 
 
-def train(pipeline: Pipeline, examples: DataFrame, models: Output) -> None:
-    """Publish a model fitted to the examples; without any, the last model stays in place."""
-    if examples.isEmpty():
+def train(stages: list, examples: DataFrame, models: Output, reuse: bool = False) -> None:
+    """Publish a model fitted to the examples or, with ``reuse``, insist that there is one."""
+    if reuse:
+        models.require_current()
+    elif examples.isEmpty():
         log.warning("no examples to learn from, so no model is published to %s", models.folder)
-        return
-    version = models.next_version()
-    pipeline.fit(examples).save(f"{version}/pipeline")
-    write_text(models.spark, f"{version}/_SUCCESS", "")
+    else:
+        version = models.next_version()
+        Pipeline(stages=stages).fit(examples).save(f"{version}/pipeline")
+        write_text(models.spark, f"{version}/_SUCCESS", "")
 
 
 def predict(models: Output, cases: DataFrame, name: str, answer: Column, kind: str) -> DataFrame:

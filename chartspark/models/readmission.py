@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +13,7 @@ from chartspark.functions.text import is_filled
 from chartspark.models import features
 from chartspark.models.lifecycle import predict, token_features, train
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
+from chartspark.operators.skew import join_summary
 from chartspark.plans.utilization.continuity import readmissions_within_30_days
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output, output_folder
@@ -27,12 +27,13 @@ def predict_readmission(
     train_before: str = "2026-03-01",
     score_from: str = "2026-04-01",
     score_to: str = "2026-08-31",
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from earlier discharges, and give each discharge of a later period its risk.
 
     Leave thirty days between the two periods, so that every outcome learnt from was known by the
     time of the first score. Stores the ``model`` and the ``predictions``, and reports the area
-    under the ROC curve.
+    under the ROC curve. ``reuse_model`` skips the training.
     """
     output = output_folder(spark, output)
     stays = materialize(discharge_facts(Hospital.at(spark, source)), "stays")
@@ -42,7 +43,7 @@ def predict_readmission(
     models = Output.under(spark, output, "model")
     regression = LogisticRegression(regParam=0.02, standardization=False, tol=1e-4)
     examples = stays.where(discharged < date.fromisoformat(train_before)).withColumn("label", label)
-    train(Pipeline(stages=[token_features(2_000, 0.002), regression]), examples, models)
+    train([token_features(), regression], examples, models, reuse_model)
 
     cases = stays.where(discharged.between(*map(date.fromisoformat, (score_from, score_to))))
     risk = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
@@ -92,10 +93,9 @@ def _earlier_stays(stays: DataFrame) -> DataFrame:
 def _treatment(hospital: Hospital, stays: DataFrame) -> DataFrame:
     is_diagnosis = is_kind("diagnosis") & is_live() & is_filled("diagnose_name")
     diagnosis = F.when(is_diagnosis, F.lower(F.trim("diagnose_name")))
+    entries = hospital["chart_entries"].where(is_diagnosis | is_kind("prescription"))
     return (
-        hospital["chart_entries"]
-        .where(is_diagnosis | is_kind("prescription"))
-        .join(stays, "visit_id", "left_semi")
+        features.of_visits(entries, stays, "entry_id")
         .groupBy("visit_id")
         .agg(
             F.collect_set(diagnosis).alias("diagnoses"),
@@ -106,10 +106,9 @@ def _treatment(hospital: Hospital, stays: DataFrame) -> DataFrame:
 
 def _abnormal_tests(hospital: Hospital, stays: DataFrame) -> DataFrame:
     abnormal = by_order(hospital["lab_results"]).where(is_flagged(hospital.codes))
+    orders = live_lab_orders(hospital["exam_orders"]).join(stays, "visit_id", "left_semi")
     return (
-        live_lab_orders(hospital["exam_orders"])
-        .join(stays, "visit_id", "left_semi")
-        .join(abnormal, ORDERED_ITEM, "left_semi")
+        join_summary(orders, abnormal.select(*ORDERED_ITEM).distinct(), ORDERED_ITEM, "left_semi")
         .groupBy("visit_id")
         .agg(F.count("*").alias("abnormal_tests"))
     )

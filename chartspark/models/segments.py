@@ -19,7 +19,8 @@ from chartspark.sources.scratch import materialize
 # Only the most frequent diagnoses are dimensions; rarer ones describe too few to form a group.
 _DIAGNOSES = 100
 _DIAGNOSES_SHOWN = 3
-_PATIENTS_PER_TASK = 200_000
+_PATIENTS_PER_TASK = 10_000
+_MOST_TASKS = 4_000
 
 # The diagnoses form a vector of length one. With these weights, ten times the visits or a few
 # stays set two patients about as far apart as half of their diagnoses would.
@@ -82,7 +83,7 @@ def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     if centres < 2:
         return points.withColumn("cluster", F.lit(0))
     # The starting centres are sampled by position, so a fixed layout makes runs repeatable.
-    tasks = math.ceil(patients.count() / _PATIENTS_PER_TASK)
+    tasks = min(math.ceil(patients.count() / _PATIENTS_PER_TASK), _MOST_TASKS)
     arranged = points.repartition(tasks, "mrn").sortWithinPartitions("mrn")
     return KMeans(k=centres, seed=seed, predictionCol="cluster").fit(arranged).transform(points)
 

@@ -13,7 +13,9 @@ from chartspark.operators.skew import join_summary
 from chartspark.sources.schemas import columns
 from chartspark.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+# Tasks get this many edges while there are cores to spare, and never more than _HEADROOM times it.
+EDGES_PER_TASK = 25_000
+_HEADROOM = 40
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
     contractions = []
     for seed in count():
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        tasks = _task_count(edges, edges_per_task)
         groups = materialize(_local_groups(_deal(edges, tasks, seed)), "groups")
         if tasks == 1:
             break
@@ -46,6 +48,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def _task_count(edges: DataFrame, edges_per_task: int) -> int:
+    small_tasks = math.ceil(edges.count() / edges_per_task)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(small_tasks, cores), math.ceil(small_tasks / _HEADROOM))
+
+
 def _deal(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Keep the edges of one hub together, except that a hub too big for a task is cut."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})

@@ -32,7 +32,8 @@ def patient_history_json_export(
     hospital = Hospital.at(spark, source)
     patients = hospital["persons"].where(is_kind("patient")).select("person_id")
     owners = hospital["registrations"].select("registration_id", F.col("mrn").alias("person_id"))
-    visits = hospital.held_visits().join(owners.dropna(), "registration_id")
+    # As in a history call, only a positive number is a record number.
+    visits = hospital.held_visits().join(owners.where(F.col("person_id") > 0), "registration_id")
     # Trimming comes first, so that even the busiest record meets the patients with last_n rows.
     newest = last_visits(visits, "person_id", last_n).join(patients, "person_id")
     doc_no = F.row_number().over(Window.partitionBy("person_id").orderBy(*history_order()))

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartspark.operators.charts import Charts
+from chartspark.operators.charts import Charts, charts_of
+from chartspark.operators.documents import build_documents
 from chartspark.operators.relevance import WordCounts
 from chartspark.operators.sections import candidate_sections
 from chartspark.plans.extract.documents import extract_charts
@@ -35,8 +36,9 @@ def search_visit_documents(
     charts = extract_charts(Hospital.at(spark, source))
     query = dict.fromkeys(_words(keywords), 1.0)
     counts = WordCounts.of_keywords(candidate_sections(charts, EXTRACT), charts.visits, list(query))
-    hits = counts.best_visits([query], top)
-    return _with_patient(hits, charts).select("visit_id", "hit_rank", "mrn", "token_count", "score")
+    # The broadcast holds ``top`` rows at most.
+    hits = charts.visits.join(F.broadcast(counts.best_visits([query], top)), "visit_id")
+    return hits.select("visit_id", "hit_rank", "mrn", "token_count", "score")
 
 
 def retrieve_visits_by_meaning(
@@ -47,7 +49,7 @@ def retrieve_visits_by_meaning(
     A first search finds visits that share the question's words and phrases. What sets those visits
     apart, such as their diagnosis or companion symptoms, is then added to the question for a
     second search. So meaning is learnt from the hospital's own records, in their own language.
-    question_words and related_words tell why each visit was returned.
+    Each row is an extracted document, with question_words and related_words to tell why.
     """
     if not questions:
         raise ValueError("at least one question is needed")
@@ -56,18 +58,18 @@ def retrieve_visits_by_meaning(
     queries = [dict.fromkeys([*_words(q), *pairs], 1.0) for q, pairs in zip(questions, phrases)]
     sections = candidate_sections(charts, EXTRACT)
     counts = WordCounts.of_all_words(sections, charts.visits, sorted(set().union(*phrases)))
-    hits = counts.best_visits(_with_related_words(counts, queries), top)
+    hits = materialize(counts.best_visits(_with_related_words(counts, queries), top), "hits")
     number = F.col("query_no")
     asked = F.element_at(F.array(*(F.lit(list(query)) for query in queries)), number)
-    return _with_patient(hits, charts).select(
+    documents = _documents_of(hits, charts)
+    return hits.join(documents, "visit_id").select(
         number.alias("question_no"),
         F.element_at(F.lit(list(questions)), number).alias("question"),
         "hit_rank",
-        "visit_id",
-        "mrn",
         F.round("score", 6).alias("score"),
         F.array_intersect("matched_words", asked).alias("question_words"),
         F.array_except("matched_words", asked).alias("related_words"),
+        *documents.columns,
     )
 
 
@@ -97,6 +99,6 @@ def _phrases(question: str) -> list[str]:
     return [" ".join(pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
 
 
-def _with_patient(hits: DataFrame, charts: Charts) -> DataFrame:
-    # A fixed number of hits per question.
-    return charts.visits.select("visit_id", "mrn").join(F.broadcast(hits), "visit_id")
+def _documents_of(hits: DataFrame, charts: Charts) -> DataFrame:
+    visits = materialize(charts.visits.join(hits, "visit_id", "left_semi"), "hit-visits")
+    return build_documents(charts_of(charts.hospital, visits, visits), EXTRACT)

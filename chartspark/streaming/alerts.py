@@ -1,5 +1,8 @@
 """Alerts for abnormal laboratory findings, from separate streams of orders and results."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +45,7 @@ def raise_lab_alerts(
         .where(is_flagged(codes or Codes()) & F.isnotnull("item_id"))
         .select(*ORDERED_ITEM, "fraction_name", "result_flag", "metric_result_value", "text_value")
     )
-    alerts = ordered.dropDuplicates().join(findings.dropDuplicates(), ORDERED_ITEM)
+    alerts = _first_seen(ordered).join(_first_seen(findings), ORDERED_ITEM)
     writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
     with state_layout(orders.sparkSession, state_partitions, on_disk=True):
         return start(writer, output, every)
@@ -50,3 +53,18 @@ def raise_lab_alerts(
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts")
+
+
+def _first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, ever.
+
+    A stream does not combine rows before its shuffle, so a sender that repeats one row endlessly
+    would fill a single task. Thinning out each Arrow batch first prevents that.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

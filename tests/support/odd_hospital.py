@@ -48,7 +48,7 @@ _NAMES = [
     "Éko_Sari",
     "",
 ]
-_PATIENTS = [99999, 99999, 99999, 1, 2, 3, 4]
+_PATIENTS = [99999, 99999, 99999, 0, 1, 2, 3]
 _VISIT_IDS = [-5, 0, 552, 2**62 + 1, *range(100, 180)]
 _ENTRY_KINDS = (
     "complaint note review vitals diagnosis prescription procedure appointment surgery"
@@ -161,7 +161,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "persons": [
             row("persons", kind=kind, person_id=number, full_name=name)
             for kind, names in (("patient", _NAMES), ("guest", [None, *_NAMES]))
-            for number, name in zip((99999, *range(1, 25)), cycle(names))
+            for number, name in zip((99999, *range(24)), cycle(names))
         ],
         "registrations": [
             row("registrations", registration_id=number, registration_no=f"R{number % 35}")

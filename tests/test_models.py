@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from datetime import date
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -77,6 +78,16 @@ def test_every_case_gets_a_sound_answer_despite_odd_rows(spark, odd, job, cases,
     assert all(map(is_sound, predicted[2].to_pylist()))
 
 
+def test_a_saved_model_scores_other_data_without_training_again(spark, odd, hospital_of, output):
+    source = hospital_of(visits=[visit(1, department_id="INPATIENT", los_in_day=1)])
+    with pytest.raises(FileNotFoundError):
+        predict_length_of_stay(spark, source, output, "2026-01-01", reuse_model=True)
+    predict_length_of_stay(spark, odd, output)
+    scored = predict_length_of_stay(spark, source, output, "2026-01-01", reuse_model=True)
+    assert scored.first().predicted_days >= 0
+    assert [version.name for version in Path(output, "model").iterdir()] == ["v000001"]
+
+
 def test_features_do_not_depend_on_what_happens_later(spark, tmp_path):
     def stay(visit_id: int, day: int, **fields) -> dict:
         dates = {"visit_date": date(2026, 1, day), "discharge_date": date(2026, 1, day + 2)}

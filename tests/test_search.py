@@ -18,9 +18,9 @@ def test_a_visit_is_found_through_related_words_alone(spark, hospital_of):
     )
     hits = retrieve_visits_by_meaning(spark, source, ["Pasien MENGI?", "unheard of"])
     columns = "question_no", "hit_rank", "visit_id", "question_words", "related_words"
-    assert sorted(hits[columns].collect()) == [
-        *((1, number, number, ["mengi"], ["asma"]) for number in (1, 2, 3)),
-        (1, 4, 4, [], ["asma"]),
+    assert sorted(hits.select(*columns, "sections.section_text").collect()) == [
+        *((1, number, number, ["mengi"], ["asma"], ["mengi asma"]) for number in (1, 2, 3)),
+        (1, 4, 4, [], ["asma"], ["asma kambuh"]),
     ]
 
 

@@ -39,7 +39,9 @@ def is_word(text: Column | str, word: str) -> Column:
 
 def matches_pattern(text: Column, pattern: Column) -> Column:
     """The whole text matches, ignoring case; ``%`` and ``_`` are the only special characters."""
-    return F.ilike(text, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))
+    # A run of percent signs means no more than one, but makes a failing match take very long.
+    simple = F.regexp_replace(pattern, "%+", "%")
+    return F.ilike(text, F.replace(simple, F.lit("\\"), F.lit("\\\\")))
 
 
 def contains_pattern(text: Column, pattern: Column) -> Column:

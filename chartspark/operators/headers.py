@@ -8,7 +8,7 @@ from chartspark.functions.clinical import is_state_insured
 from chartspark.functions.clock import blank_as_midnight, clock_text, iso_moment
 from chartspark.operators.charts import Charts
 from chartspark.operators.ordering import first_per_group
-from chartspark.operators.skew import join_summary
+from chartspark.operators.skew import join_summary, salted_join
 
 # Header fields that show a column of visits under another name. DPJP is the physician in charge.
 RENAMED_FIELDS = {
@@ -51,4 +51,4 @@ def with_triage(visits: DataFrame, registrations: DataFrame) -> DataFrame:
         F.col("is_pregnant").alias("is_pregnant_patient"),
         "age_in_year",
     )
-    return join_summary(visits, facts, ["registration_no"])
+    return salted_join(visits, facts, ["registration_no"], "left", spread_by="visit_id")

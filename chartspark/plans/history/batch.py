@@ -6,6 +6,8 @@ A request's dates and visit count then translate into a range of those numbers,
 visits in that range are ever paired with it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,7 +113,7 @@ def _ranges(asked: DataFrame) -> DataFrame:
     def is_wanted(day: Column) -> Column:
         return (first_day.isNull() | (day >= first_day)) & (last_day.isNull() | (day <= last_day))
 
-    def visits_on(is_counted) -> Column:
+    def visits_on(is_counted: Callable[[Column], Column]) -> Column:
         days = F.filter("calendar", lambda entry: is_counted(entry["visit_date"]))
         return F.aggregate(days["count"], F.lit(0).cast("long"), lambda total, n: total + n)
 

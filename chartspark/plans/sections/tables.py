@@ -6,11 +6,12 @@ The single-domain tables show times as they were typed.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartspark.operators.charts import Charts
 from chartspark.operators.headers import visit_headers, with_triage
 from chartspark.operators.sections import Style, entries, exams, on_visits, render_sections
+from chartspark.operators.sections.entries import EntryRule
 from chartspark.profiles import EXTRACT, HEADER_FIELDS, HISTORY, HISTORY_V1
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
@@ -30,7 +31,8 @@ _SHARED_COLUMNS = (
 def visit_header(spark: SparkSession, source: Source) -> DataFrame:
     """The wide header of every visit, with triage, the state-insurance flag and a timestamp."""
     hospital = Hospital.at(spark, source)
-    return with_triage(visit_headers(Charts(hospital)), hospital["registrations"]).select(
+    visits = with_triage(hospital.held_visits(), hospital["registrations"])
+    return visit_headers(Charts(hospital, visits)).select(
         *HEADER_FIELDS,
         "triage_level",
         "is_pregnant_patient",
@@ -150,6 +152,6 @@ def _domain(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return render_sections(Charts(Hospital.at(spark, source)), profile).select(*_SHARED_COLUMNS)
 
 
-def _with_variants(hospital: Hospital, rule: entries.EntryRule, more: dict) -> DataFrame:
+def _with_variants(hospital: Hospital, rule: EntryRule, more: dict[str, Column]) -> DataFrame:
     kept = entries.kept_entries(hospital["chart_entries"], [rule])
     return on_visits(entries.render_entries(kept, [rule], **more), hospital.held_visits())

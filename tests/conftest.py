@@ -5,7 +5,7 @@ import pytest
 
 from chartspark import start_session
 from tests.support.odd_hospital import odd_tables
-from tests.support.tables import AS_IF_HUGE, settings, write_hospital
+from tests.support.tables import write_hospital
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -44,9 +44,3 @@ def hospital_of(tmp_path):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
-
-
-@pytest.fixture
-def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
-        yield

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,24 +10,36 @@ import pytest
 from chartspark.jobs import JOBS
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, executed_plan, run_sql
+from tests.support.tables import AS_IF_HUGE, settings
 
 STATED_JOBS = [
-    pytest.param(job, id=job.__name__)
-    for job in JOBS
-    if Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()
+    job for job in JOBS if Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").exists()
 ]
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample_hospital(spark, samples, job):
-    source = str(samples / "sf0.01")
-    assert_matches_sql(job(spark, source), statement(job.__name__), source)
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_odd_rows_through_the_paths_for_huge_tables(spark, odd, as_if_huge, job):
+def check(job, spark, source: str) -> None:
     sql = statement(job.__name__)
-    assert run_sql(sql, odd).num_rows > 0, "the odd hospital should exercise this job"
-    result = job(spark, odd)
-    assert_matches_sql(result, sql, odd)
+    assert run_sql(sql, source).num_rows > 0, "this hospital should give the job something to find"
+    result = job(spark, source)
+    assert_matches_sql(result, sql, source)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark, samples, odd):
+    """The selected cases, run a few at a time because small jobs leave most cores idle."""
+    huge = spark.newSession()
+    inputs = {"sample": (spark, str(samples / "sf0.01")), "odd-as-if-huge": (huge, odd)}
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with settings(huge, AS_IF_HUGE), ThreadPoolExecutor(4) as pool:
+        yield {
+            (c["job"], c["hospital"]): pool.submit(check, c["job"], *inputs[c["hospital"]])
+            for c in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("hospital", ["sample", "odd-as-if-huge"])
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(running_checks, job, hospital):
+    running_checks[job, hospital].result()

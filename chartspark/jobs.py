@@ -21,6 +21,7 @@ from chartspark.streaming import logs as log_streams
 JOBS = (
     extract.extract_visit_documents,
     extract.extract_documents_legacy,
+    extract.extract_document_parts,
     extract.extract_visit_page,
     extract.extract_page,
     backfill.extract_paged_backfill,

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from chartspark.functions.lists import sorted_list
 from chartspark.operators.charts import Charts
 from chartspark.operators.headers import RENAMED_FIELDS, visit_headers
+from chartspark.operators.ordering import number_rows
 from chartspark.operators.sections import SECTION_SCHEMA, render_sections
 from chartspark.profiles import Profile
 from chartspark.sources.schemas import INTEGER, TEXT, columns, schema_of
+from chartspark.sources.scratch import materialize
 
-# Every field takes part, so the order never depends on how the rows were partitioned.
-_READING_ORDER = ("section_type", "section_date", "section_time", "source_id", "section_text")
+_LEADING_ORDER = ("section_type", "section_date", "section_time", "source_id", "section_text")
 
 
 def build_documents(charts: Charts, profile: Profile, extra: Sequence[DataFrame] = ()) -> DataFrame:
@@ -23,13 +25,31 @@ def build_documents(charts: Charts, profile: Profile, extra: Sequence[DataFrame]
     return headers.join(nested, "visit_id", "left")
 
 
-def nest_sections(sections: DataFrame, profile: Profile) -> DataFrame:
-    """Each visit's sections as one ordered list of the profile's fields."""
-    fields = profile.section_fields
-    sortable = F.struct(*_READING_ORDER, *(name for name in fields if name not in _READING_ORDER))
-    ordered = sections.groupBy("visit_id").agg(F.sort_array(F.collect_list(sortable)).alias("all"))
-    shaped = F.arrays_zip(*(F.col(f"all.{name}").alias(name) for name in fields))
-    return ordered.select("visit_id", shaped.alias("sections"))
+def build_document_parts(charts: Charts, profile: Profile, sections_per_part: int) -> DataFrame:
+    """The same documents cut into rows of bounded length, each with its header and a part_no.
+
+    Even a visit with millions of sections is then never put together in one place.
+    """
+    if sections_per_part < 1:
+        raise ValueError(f"sections_per_part must be positive, not {sections_per_part}")
+    order = _reading_order(profile)
+    sections = materialize(render_sections(charts, profile).select("visit_id", *order), "sections")
+    numbered = number_rows(sections, ["visit_id"], order, "position")
+    parts = numbered.withColumn("part_no", F.expr(f"(position - 1) div {sections_per_part} + 1"))
+    headers = visit_headers(charts).select(*profile.header_fields)
+    # Spark can split the many parts of one visit in an inner join, but not under a left one.
+    filled = headers.join(nest_sections(parts, profile, ["visit_id", "part_no"]), "visit_id")
+    bare = headers.join(sections.select("visit_id").distinct(), "visit_id", "left_anti")
+    return filled.unionByName(bare.withColumn("part_no", F.lit(1)), allowMissingColumns=True)
+
+
+def nest_sections(
+    sections: DataFrame, profile: Profile, keys: Sequence[str] = ("visit_id",)
+) -> DataFrame:
+    """The sections of each visit, or other key, as one ordered list of the profile's fields."""
+    in_order = sorted_list(F.struct(*_reading_order(profile))).alias("all")
+    shaped = F.arrays_zip(*(F.col(f"all.{name}").alias(name) for name in profile.section_fields))
+    return sections.groupBy(*keys).agg(in_order).select(*keys, shaped.alias("sections"))
 
 
 def document_schema(profile: Profile) -> StructType:
@@ -40,3 +60,8 @@ def document_schema(profile: Profile) -> StructType:
     section = StructType([SECTION_SCHEMA[name] for name in profile.section_fields])
     header = {name: types[name] for name in profile.header_fields}
     return columns(**header, sections=ArrayType(section))
+
+
+def _reading_order(profile: Profile) -> list[str]:
+    """Every emitted field takes part, so the order never depends on how rows were partitioned."""
+    return list(dict.fromkeys([*_LEADING_ORDER, *profile.section_fields]))

@@ -28,7 +28,11 @@ class IdSet:
             self.size, highest = self._ids.agg(F.count("*"), F.max("id")).first()
             self._test = f"BETWEEN {lowest[0]} AND {highest}"
 
+    def near(self, rows: DataFrame, column: str) -> DataFrame:
+        """Only the filter, which may let other ids pass, for rows that are joined anyway."""
+        return rows.where(f"{column} {self._test}")
+
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds one of the ids."""
-        near = rows.where(f"{column} {self._test}")
+        near = self.near(rows, column)
         return near if self.is_listed else near.join(self._ids.toDF(column), column, "left_semi")

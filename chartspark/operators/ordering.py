@@ -85,7 +85,7 @@ def in_order(
     order: Order,
     steps: Callable[[DataFrame, OrderedGroups], DataFrame],
 ) -> DataFrame:
-    """Run order-dependent ``steps`` on every group; ``order`` must leave no ties in a group.
+    """Run order-dependent ``steps`` on every group; only copies may tie in ``order``.
 
     ``rows`` is read more than once, so pass a stored table if it is costly to compute.
     """

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
 from chartspark.functions.text import join_parts
+from chartspark.operators.id_sets import IdSet
 from chartspark.operators.ordering import first_per_group, number_rows
 from chartspark.operators.skew import salted_join
+from chartspark.sources.scratch import materialize
 
 _GUEST = "GUEST-"
 
@@ -33,6 +35,16 @@ def registrations_of(registrations: DataFrame, persons: DataFrame) -> DataFrame:
     return salted_join(owned, wanted, ["person_key"], "left_semi", spread_by="registration_id")
 
 
+def visits_of(visits: DataFrame, registered: DataFrame) -> DataFrame:
+    """The visits of some ``registered_persons``, each with its ``person_key``.
+
+    The registrations are stored first, so that a few of them do not make all visits shuffle.
+    """
+    stored = materialize(registered, "registrations")
+    near = IdSet(stored.select("registration_id")).near(visits, "registration_id")
+    return near.join(stored, "registration_id")
+
+
 def named_persons(persons: DataFrame) -> DataFrame:
     """The ``person_key`` and name of every patient and guest, whose numbers may overlap."""
     key = join_parts(F.when(is_kind("guest"), _GUEST), "person_id")

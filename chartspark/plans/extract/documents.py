@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import took_place
 from chartspark.operators.charts import SELECTION_KEYS, Charts, charts_of
-from chartspark.operators.documents import build_documents, document_schema
+from chartspark.operators.documents import build_document_parts, build_documents, document_schema
 from chartspark.operators.replies import with_json_keys
 from chartspark.operators.selection import page_after
 from chartspark.profiles import EXTRACT, LEGACY_EXTRACT
@@ -53,6 +53,19 @@ def extract_documents_legacy(
     return extract_visit_documents(spark, source, output, "json", legacy=True)
 
 
+def extract_document_parts(
+    spark: SparkSession, source: Source, output: str | None = None, sections_per_part: int = 20
+) -> DataFrame:
+    """Store the extract with long visits cut into numbered parts, as ``document_parts``.
+
+    This suits consumers that limit the size of a document, and visits too large for any row. A
+    visit's parts, in the order of part_no, hold exactly the sections of its whole document.
+    """
+    charts = extract_charts(Hospital.at(spark, source))
+    parts = build_document_parts(charts, EXTRACT, sections_per_part)
+    return Output.under(spark, output, "document_parts").publish(parts)
+
+
 def extract_visit_page(
     spark: SparkSession, source: Source, limit: int | None = 100, last_visit_id: int = 123
 ) -> DataFrame:

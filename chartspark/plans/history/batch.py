@@ -18,7 +18,7 @@ from chartspark.functions.requests import calls, history_error
 from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
 from chartspark.operators.ordering import number_rows
-from chartspark.operators.selection import named_persons, newest_first, registrations_of
+from chartspark.operators.selection import named_persons, newest_first, registrations_of, visits_of
 from chartspark.operators.skew import salted_join
 from chartspark.operators.text_match import find_containing
 from chartspark.plans.history.documents import picked_documents, store_picks
@@ -52,7 +52,7 @@ def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFram
     """
     checked = requests.where(calls("history/get")).withColumn("error_code", history_error())
     asked = materialize(_asked_persons(hospital, checked.where(F.isnull("error_code"))), "asked")
-    picks = store_picks(_pick_visits(asked, _visits_of(hospital, asked)))
+    picks = store_picks(_pick_visits(asked, _asked_visits(hospital, asked)))
     documents = picked_documents(hospital, picks, HISTORY)
     unanswered = checked.select("request_id", "error_code", F.lit(0).alias("doc_no")).join(
         picks.select("request_id").distinct(), "request_id", "left_anti"
@@ -86,9 +86,9 @@ def _asked_persons(hospital: Hospital, requests: DataFrame) -> DataFrame:
     )
 
 
-def _visits_of(hospital: Hospital, asked: DataFrame) -> DataFrame:
+def _asked_visits(hospital: Hospital, asked: DataFrame) -> DataFrame:
     owned = registrations_of(hospital["registrations"], asked.select("person_key").distinct())
-    visits = hospital.held_visits().join(owned, "registration_id")
+    visits = visits_of(hospital.held_visits(), owned)
     kept = ("person_key", "visit_date", "visit_time", *SELECTION_KEYS)
     return materialize(visits.select(*kept), "visits")
 

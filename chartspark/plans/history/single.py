@@ -12,6 +12,7 @@ from chartspark.operators.selection import (
     named_persons,
     registered_persons,
     registrations_of,
+    visits_of,
 )
 from chartspark.plans.history.documents import picked_documents, store_picks
 from chartspark.plans.history.request import HistoryRequest
@@ -122,7 +123,7 @@ def _registered_visits(hospital: Hospital, request: HistoryRequest) -> DataFrame
         persons = named_persons(hospital["persons"]).where(is_named)
         owned = registrations_of(registrations, persons)
     visits = hospital.held_visits().where(visited_between(request.date_from, request.date_to))
-    return last_visits(visits.join(owned, "registration_id"), "person_key", request.last_n)
+    return last_visits(visits_of(visits, owned), "person_key", request.last_n)
 
 
 def _matching_visits(hospital: Hospital, request: HistoryRequest) -> DataFrame:

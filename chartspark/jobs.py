@@ -68,6 +68,7 @@ JOBS = (
     settings.update_settings,
     settings.delete_settings,
     settings.merge_setting_changes,
+    settings.change_one_setting,
     validation.validate_api_requests,
     filters.filter_table,
     filters.filter_by_comparison,

@@ -5,7 +5,7 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
@@ -77,7 +77,7 @@ def _care_records(hospital: Hospital) -> DataFrame:
 def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     frequent = patients.select(F.inline("diagnoses")).groupBy("diagnosis").count()
     common = frequent.orderBy(F.desc("count"), "diagnosis").take(_DIAGNOSES)
-    points = patients.withColumn("features", _as_point([row.diagnosis for row in common]))
+    points = _as_points(patients, [row.diagnosis for row in common])
     # There cannot be more segments than different patients.
     centres = points.select("features").distinct().limit(segments).count()
     if centres < 2:
@@ -88,17 +88,14 @@ def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     return KMeans(k=centres, seed=seed, predictionCol="cluster").fit(arranged).transform(points)
 
 
-def _as_point(diagnoses: list[str]) -> Column:
+def _as_points(patients: DataFrame, diagnoses: list[str]) -> DataFrame:
     """Square roots of the diagnosis shares, so a chronic illness does not drown out the others."""
-    counts = F.map_from_entries("diagnoses")
     total = F.aggregate("diagnoses.count", F.lit(0.0), lambda so_far, count: so_far + count)
-
-    def root_share(name: Column) -> Column:
-        return F.coalesce(F.sqrt(F.try_element_at(counts, name) / total), F.lit(0.0))
-
-    shares = F.transform(F.lit(diagnoses).cast("array<string>"), root_share)
-    use = F.array(*(F.log1p(name) * weight for name, weight in _USE_WEIGHTS.items()))
-    return array_to_vector(F.concat(shares, use))
+    roots = F.transform("diagnoses.count", lambda count: F.sqrt(count / total))
+    by_name = patients.withColumn("roots", F.map_from_arrays("diagnoses.diagnosis", roots))
+    shares = [F.coalesce(F.try_element_at("roots", F.lit(name)), F.lit(0.0)) for name in diagnoses]
+    use = [F.log1p(name) * weight for name, weight in _USE_WEIGHTS.items()]
+    return by_name.withColumn("features", array_to_vector(F.array(*shares, *use))).drop("roots")
 
 
 def _describe(clustered: DataFrame) -> DataFrame:

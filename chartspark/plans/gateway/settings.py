@@ -7,6 +7,7 @@ of rows affected is logged and kept beside the new table.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from chartspark.operators.keyed_changes import apply_outcomes, replay_changes
 from chartspark.plans.gateway.lookups import SETTING_KEY
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output, output_folder
+from chartspark.sources.schemas import schema_of
 
 CALL_ORDER = ["received_at", "request_id"]
 
@@ -59,6 +61,38 @@ def merge_setting_changes(
     )
 
 
+def change_one_setting(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    action: str,
+    healthcare_id: str,
+    parameter_code: str,
+    parameter_value: str | None = None,
+) -> DataFrame:
+    """Insert, update or delete one setting, and return what the call did.
+
+    It starts from the table last stored under ``output``, if there is one, so calls build on
+    each other.
+    """
+    if f"settings/{action}" not in SETTING_CHANGES:
+        raise ValueError(f"action must be insert, update or delete, not {action!r}")
+    sent = {
+        "request_id": 0,
+        "received_at": datetime.now().isoformat(),
+        "endpoint": f"settings/{action}",
+        "healthcare_id": healthcare_id,
+        "parameter_code": parameter_code,
+        "parameter_value": parameter_value,
+    }
+    fields = (F.lit(sent.get(name)).alias(name) for name in schema_of("api_requests").names)
+    hospital = Hospital.at(spark, source).with_tables(api_requests=spark.range(1).select(*fields))
+    latest = Output.under(spark, output, "settings")
+    if latest.current():
+        hospital = hospital.with_tables(setting_parameters=latest.read())
+    return merge_setting_changes(spark, hospital, output)
+
+
 def change_settings(
     spark: SparkSession,
     source: Source,

@@ -4,19 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.operators.logs import parse_log_lines
-from chartspark.sources.hospital import Hospital, Source
+from chartspark.plans.logs.reports import log_lines
+from chartspark.sources.hospital import Source
 
 _ANSWERED = r"^answered (\S+) in (\d{1,9}) ms"
 _PERCENTILES = (50, 95, 99)
 
 
-def endpoint_latency(spark: SparkSession, source: Source) -> DataFrame:
+def endpoint_latency(spark: SparkSession, source: Source, from_files: bool = False) -> DataFrame:
     """Calls and exact response-time percentiles per service, endpoint and UTC day.
 
     A percentile is the least time within which that share of calls was answered. Calls are
     counted per millisecond first, so the busiest endpoint sorts no more than the others.
     """
-    lines = parse_log_lines(Hospital.at(spark, source)["service_logs"])
+    lines = parse_log_lines(log_lines(spark, source, from_files))
     group = ["service", "endpoint", "day"]
     histogram = (
         lines.where(F.isnotnull("log_level") & F.col("message").rlike(_ANSWERED))

@@ -1,4 +1,8 @@
-"""Read, search and tail the logs of all hosts at once, and pull errors out of them."""
+"""Read, search and tail the logs of all hosts at once, and pull errors out of them.
+
+The reports read the service_logs relation or, with ``from_files``, take ``source`` as a folder of
+the log files themselves.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -32,11 +36,12 @@ def search_logs_by_time(
     zone: str = "Asia/Jakarta",
     services: Sequence[str] | None = None,
     stream: str = "both",
+    from_files: bool = False,
 ) -> DataFrame:
     """The lines stamped within an inclusive range of local time; an empty bound is open."""
     line = F.col("line_text")
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), logged_at(line))
-    lines = _chosen_lines(spark, source, services, stream)
+    lines = log_lines(spark, source, from_files, services, stream)
     # Stamps sort as text, so a generous text range discards most lines in the scan, unparsed.
     if start:
         first = datetime.fromisoformat(start)
@@ -54,24 +59,27 @@ def tail_log_files(
     count: int = 50,
     services: Sequence[str] | None = None,
     stream: str = "both",
+    from_files: bool = False,
 ) -> DataFrame:
     """The last physical lines of every file; from_end is 1 for the very last."""
-    lines = _chosen_lines(spark, source, services, stream)
+    lines = log_lines(spark, source, from_files, services, stream)
     return _tails(lines, count).select(*_FILE, "line_no", "from_end", "line_text")
 
 
-def last_error_per_service(spark: SparkSession, source: Source) -> DataFrame:
+def last_error_per_service(
+    spark: SparkSession, source: Source, from_files: bool = False
+) -> DataFrame:
     """A status check: the last line of each service's current error file, unless it is empty."""
-    lines = Hospital.at(spark, source)["service_logs"]
+    lines = log_lines(spark, source, from_files, stream="stderr")
     current = lines.where(F.col("file_name").rlike(r"^[^.]+\.err\.log\z"))
     service = service_of(F.col("file_name")).alias("service")
     last = _tails(current, 1).where(F.col("line_text") != "")
     return last.select("host_name", service, "line_no", "line_text")
 
 
-def log_error_incidents(spark: SparkSession, source: Source) -> DataFrame:
+def log_error_incidents(spark: SparkSession, source: Source, from_files: bool = False) -> DataFrame:
     """Each logged error with its stack trace: the lines up to the file's next stamped line."""
-    parsed = parse_log_lines(Hospital.at(spark, source)["service_logs"])
+    parsed = parse_log_lines(log_lines(spark, source, from_files))
     is_error = F.col("log_level").eqNullSafe("ERROR")
     errors = parsed.where(is_error).select(*_FILE, "line_no", "ts_utc", "message")
 
@@ -92,9 +100,16 @@ def log_error_incidents(spark: SparkSession, source: Source) -> DataFrame:
     return errors.join(traces, [*_FILE, "line_no"], "left").fillna({"trace_lines": 0})
 
 
-def _chosen_lines(
-    spark: SparkSession, source: Source, services: Sequence[str] | None, stream: str
+def log_lines(
+    spark: SparkSession,
+    source: Source,
+    from_files: bool,
+    services: Sequence[str] | None = None,
+    stream: str = "both",
 ) -> DataFrame:
+    """The lines of the chosen services and stream, from either kind of source."""
+    if from_files:
+        return read_log_lines(spark, source, services, stream)
     lines = Hospital.at(spark, source)["service_logs"]
     return lines.where(is_chosen(F.col("file_name"), services, stream))
 

@@ -4,7 +4,7 @@ import pytest
 
 from chartspark.operators.keyed_changes import apply_outcomes, replay_changes
 from chartspark.plans.gateway import lookups
-from chartspark.plans.gateway.settings import change_settings
+from chartspark.plans.gateway.settings import change_one_setting, change_settings
 from chartspark.plans.gateway.validation import validate_api_requests
 from chartspark.sources.outputs import Output
 from tests.support.compare import column, records, report_of
@@ -95,6 +95,20 @@ def test_changes_store_the_table_the_outcomes_and_the_count(spark, hospital_of,
     ]
 
 
+def test_single_changes_build_on_each_other(spark, hospital_of, output):
+    source = hospital_of(setting_parameters=SETTINGS)
+
+    def call(action: str, value: str | None = None) -> tuple:
+        outcome = change_one_setting(spark, source, output, action, "002", "A", value)
+        return outcome["outcome", "value_before", "value_after"].first()
+
+    assert call("insert", "new") == ("applied", None, "new")
+    assert call("insert", "again") == ("duplicate_key", "new", "new")
+    assert call("delete") == ("applied", "new", None)
+    with pytest.raises(ValueError, match="action must be"):
+        call("get")
+
+
 def test_changes_work_on_any_keyed_table_and_may_set_only_some_columns(spark):
     stored = [(1, "a", "kept"), (2, "b", "lost")]
     table = spark.createDataFrame(stored, "id int, x string, y string")

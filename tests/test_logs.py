@@ -48,7 +48,7 @@ def test_files_and_tables_select_alike(spark, tmp_path, hospital_of, services, s
     names = ["api.out.log", "api.out-1.log", "api.err.log", "mcp.err.log", "apis.v2.err.log"]
     for name in names:
         write_log(tmp_path / "logs" / "gw" / name, "x\n")
-    files = parse_log_folder(spark, str(tmp_path / "logs"), services, stream)
+    files = tail_log_files(spark, str(tmp_path / "logs"), 5, services, stream, from_files=True)
     assert column(files, "file_name") == chosen
 
     lines = [{"host_name": "gw", "file_name": n, "line_no": 1, "line_text": "x"} for n in names]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from chartspark.plans.clinical.laboratory import lab_result_trends
 from chartspark.sources.outputs import BatchedOutput, Output
 from chartspark.sources.scratch import materialize, scratch_step, shared_folder
 from chartspark.sources.upserts import UpsertTable
-from tests.support.compare import column
-from tests.support.tables import settings
+from tests.support.compare import assert_same_rows, column
+from tests.support.tables import AS_IF_HUGE, settings
 
 
 def test_a_failed_run_leaves_the_old_table_and_nothing_else_is_touched(spark, tmp_path):
@@ -58,6 +59,16 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_step_removes_only_its_own(
         assert labels() == ["kept"]
 
 
+def test_a_result_is_rebuilt_unchanged_after_all_shuffle_files_are_lost(spark, odd):
+    with settings(spark, AS_IF_HUGE):
+        trends = lab_result_trends(spark, odd)
+        before = trends.toArrow()
+        # This is what Spark does about a lost executor; in local mode there is only the one.
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(trends, before)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,10 +11,9 @@ from chartspark.plans.extract import refresh
 from chartspark.plans.extract.backfill import Backfill, extract_paged_backfill
 from chartspark.plans.extract.documents import extract_page, extract_visit_documents
 from chartspark.plans.extract.polling import extract_page_replies
-from chartspark.sources import outputs
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, column, records, run_sql
-from tests.support.tables import CANCELLED, entry, order, result, visit
+from tests.support.tables import CANCELLED, entry, fail_when_writing, order, result, visit
 
 WHOLE_EXTRACT = statement("extract_visit_documents")
 LATE = datetime(2026, 9, 1)
@@ -24,20 +23,6 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*"))
 
 
-def fail_when_writing(monkeypatch, part_of_path: str) -> None:
-    """Stop a job after it has written a table's files, but before they are marked complete."""
-    write_files = outputs.write_files
-
-    def write_or_fail(rows, location, *arguments):
-        if part_of_path not in location:
-            return write_files(rows, location, *arguments)
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        rows.write.options(**unmarked).parquet(location)
-        raise OSError("stopped by the test")
-
-    monkeypatch.setattr(outputs, "write_files", write_or_fail)
-
-
 def test_json_lines_omit_nulls_and_a_rerun_replaces_them(spark, hospital_of, output):
     source = hospital_of(
         visits=[visit(1, visit_time="8:30"), visit(2, mrn=None)],

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from chartspark.statements import statement
 from chartspark.streaming import alerts, documents, logs, settings, watch
 from tests.support.compare import assert_matches_sql, column, records
 from tests.support.odd_hospital import odd_tables
-from tests.support.tables import entry, visit, write_log, write_table
+from tests.support.tables import entry, fail_when_writing, visit, write_log, write_table
 
 ODD_TABLES = odd_tables(seed=1)
 
@@ -47,7 +48,8 @@ def test_arriving_visits_give_the_whole_extract(spark, odd, tmp_path, output):
 
 def test_a_running_extract_sees_records_added_between_batches(spark, hospital_of, tmp_path, output):
     source, landing = hospital_of(), tmp_path / "landing"
-    write_table(landing / "first.parquet", "visits", [visit(9)])
+    payer = {"business_partner_name": "BPJS KESEHATAN", "customer_type": "BPJS"}
+    write_table(landing / "first.parquet", "visits", [visit(9, registration_no="R", **payer)])
     query = watch.watch_visits(spark, source, str(landing), output, every="1 second")
     try:
         query.processAllAvailable()
@@ -60,6 +62,21 @@ def test_a_running_extract_sees_records_added_between_batches(spark, hospital_of
         query.stop()
     first, second = records(documents.read_extracted(spark, output).orderBy("visit_id"))
     assert (first["sections"][0]["section_text"], second["sections"]) == ("late", None)
+    assert second["is_bpjs"] == 1
+
+
+def test_a_batch_that_failed_while_being_stored_is_stored_again(
+    spark, hospital_of, tmp_path, output, monkeypatch
+):
+    source, landing = hospital_of(), tmp_path / "landing"
+    write_table(landing / "first.parquet", "visits", [visit(1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        fail_when_writing(patch, "/documents/")
+        watch.watch_visits(spark, source, str(landing), output).awaitTermination()
+    assert documents.read_extracted(spark, output).isEmpty()
+
+    watch.watch_visits(spark, source, str(landing), output).awaitTermination()
+    assert column(documents.read_extracted(spark, output), "visit_id") == [1]
 
 
 def test_arriving_requests_are_each_answered_once(spark, odd, tmp_path, output):

@@ -48,7 +48,10 @@ def reader_options(file_format: str) -> dict[str, str]:
 def read_relation(
     spark: SparkSession, relation: str, location: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a source relation with its declared columns and types."""
+    """Read a source relation with its declared columns and types.
+
+    Quoted line breaks make a CSV file impossible to split, so export a large table as many files.
+    """
     schema = schema_of(relation)
     reader = spark.read.options(**reader_options(file_format)).format(file_format)
     if file_format == "parquet":

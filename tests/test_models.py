@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from statistics import mean
 
@@ -78,6 +78,36 @@ def test_every_case_gets_a_sound_answer_despite_odd_rows(spark, odd, job, cases,
     assert all(map(is_sound, predicted[2].to_pylist()))
 
 
+def test_models_learn_a_planted_rule_and_apply_it_to_later_stays(spark, hospital_of):
+    # Made up: strokes are urgent, stay nine days and come back; colds stay two days and do not.
+    tables = {"visits": [], "registrations": [], "chart_entries": []}
+    for number in range(1, 121):
+        is_stroke, admitted = number % 2 == 0, date(2026, 1 if number <= 100 else 5, 1)
+        days, complaint, name = (9, "bicara pelo", "Stroke") if is_stroke else (2, "pilek", "Flu")
+        stay = {"mrn": number, "department_id": "INPATIENT", "registration_id": number}
+        ended = {"discharge_date": admitted + timedelta(days), "los_in_day": days}
+        tables["visits"].append(visit(number, visit_date=admitted, **stay, **ended))
+        if is_stroke:
+            tables["visits"].append(visit(-number, visit_date=admitted + timedelta(20), **stay))
+        if number % 5:
+            check_in = {"registration_no": "R", "gc_triage": "urgent" if is_stroke else None}
+            tables["registrations"].append({"registration_id": number, **check_in})
+        main = {"gc_diagnose_type": "X029^001", "diagnose_name": f" {name}"}
+        tables["chart_entries"] += [
+            *[entry("complaint", number, visit_id=number, hpi_summary=complaint.upper())] * 2,
+            entry("diagnosis", number, visit_id=number, **main),
+        ]
+    source = hospital_of(**tables)
+
+    stays = predict_length_of_stay(spark, source).collect()
+    assert [round(stay.predicted_days) for stay in stays] == [stay.los_in_day for stay in stays]
+    discharges = predict_readmission(spark, source).collect()
+    assert all((stay.risk > 0.5) == stay.is_readmitted for stay in discharges)
+    visits = suggest_diagnosis(spark, source).collect()
+    assert all(v.suggested_diagnosis == v.coded_diagnosis for v in visits)
+    assert len(stays) == len(discharges) == len(visits) == 20
+
+
 def test_a_saved_model_scores_other_data_without_training_again(spark, odd, hospital_of, output):
     source = hospital_of(visits=[visit(1, department_id="INPATIENT", los_in_day=1)])
     with pytest.raises(FileNotFoundError):
@@ -129,3 +159,16 @@ def test_segments_recover_planted_groups(spark, hospital_of, output):
     segments = [(1, "asma", 0), (2, "stroke", 1), (3, "katarak", 0)]
     assert found == dict(zip(segments, map(list, planted.values())))
     assert report_of(output, "patients")["silhouette"] == pytest.approx(1)
+
+
+def test_every_seen_patient_is_in_one_segment_despite_odd_rows(spark, odd):
+    patients = segment_patients(spark, odd, segments=2)
+    seen = """
+        SELECT mrn, count(*), count(*) FILTER (department_id = 'INPATIENT')
+        FROM visits JOIN persons ON kind = 'patient' AND person_id = mrn
+        WHERE gc_visit_status <> 'X020^006' AND mrn <> 99999 GROUP BY mrn
+    """
+    assert_same_rows(patients["mrn", "visit_count", "inpatient_count"], run_sql(seen, odd))
+    sizes = patients.groupBy("segment_id", "segment_size").count().orderBy("segment_id").collect()
+    assert [row[0] for row in sizes] == [1, 2]
+    assert all(stated == counted for _, stated, counted in sizes)

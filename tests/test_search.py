@@ -5,6 +5,7 @@ from statistics import mean
 import pytest
 
 from chartspark.plans.search.visits import retrieve_visits_by_meaning, search_visit_documents
+from chartspark.statements import statement
 from tests.support.compare import records, run_sql
 from tests.support.tables import entry, visit
 
@@ -34,6 +35,15 @@ def test_symptoms_retrieve_visits_with_the_diagnosis_that_the_question_never_nam
     assert mean((hit.visit_id, meant[hit.question_no]) in known for hit in hits) >= 0.8
 
 
+def test_hits_are_the_extracted_documents_in_order_of_score_despite_odd_rows(spark, odd):
+    found = retrieve_visits_by_meaning(spark, odd, ["demam menggigil"], top=9)
+    hits = records(found.orderBy("hit_rank"))
+    assert [hit["hit_rank"] for hit in hits] == list(range(1, 10))
+    assert [hit["score"] for hit in hits] == sorted((hit["score"] for hit in hits), reverse=True)
+    documents = records(run_sql(statement("extract_visit_documents"), odd))
+    assert all({name: hit[name] for name in documents[0]} in documents for hit in hits)
+
+
 def test_a_search_needs_a_word(spark, odd):
     with pytest.raises(ValueError, match="no word"):
         search_visit_documents(spark, odd, "?!")

@@ -21,6 +21,7 @@ _DIAGNOSES = 100
 _DIAGNOSES_SHOWN = 3
 _PATIENTS_PER_TASK = 10_000
 _MOST_TASKS = 4_000
+_NEVER_SEEN = -1
 
 # The diagnoses form a vector of length one. With these weights, ten times the visits or a few
 # stays set two patients about as far apart as half of their diagnoses would.
@@ -30,16 +31,20 @@ _USE_WEIGHTS = {"visit_count": 0.3, "inpatient_count": 0.5}
 def segment_patients(
     spark: SparkSession, source: Source, output: str | None = None, segments: int = 8, seed: int = 1
 ) -> DataFrame:
-    """Assign every patient who has been seen to a segment, found by k-means.
+    """Assign every identified patient to a segment, found by k-means.
 
-    Segments are numbered by size. Each row shows the patient's use of care and the segment's
-    size, averages and leading diagnoses. Stores ``segments`` and ``patients``, and reports the
-    silhouette, which helps to choose the number of segments.
+    Segments are numbered by size from 1, and segment 0 holds the patients without any visit. Each
+    row shows the patient's use of care and the segment's size, averages and leading diagnoses.
+    Stores ``segments`` and ``patients``, and reports the silhouette, which helps to choose the
+    number of segments.
     """
     hospital = Hospital.at(spark, source)
     output = output_folder(spark, output)
     patients = materialize(_care_records(hospital), "patients")
-    clustered = materialize(_cluster(patients, segments, seed), "clustered")
+    was_seen = F.col("visit_count") > 0
+    seen = _cluster(patients.where(was_seen), segments, seed)
+    unseen = patients.where(~was_seen).withColumn("cluster", F.lit(_NEVER_SEEN))
+    clustered = materialize(seen.unionByName(unseen, allowMissingColumns=True), "clustered")
     described = Output.under(spark, output, "segments").publish(_describe(clustered))
 
     # One row per segment asked for.
@@ -47,14 +52,16 @@ def segment_patients(
     table = Output.under(spark, output, "patients")
     stored = table.publish(members.select("mrn", *_USE_WEIGHTS, *described.drop("cluster").columns))
     evaluator = ClusteringEvaluator(predictionCol="cluster")
-    table.report(silhouette=evaluator.evaluate(clustered) if described.count() > 1 else None)
+    has_rivals = described.where(F.col("cluster") != _NEVER_SEEN).count() > 1
+    table.report(silhouette=evaluator.evaluate(clustered.where(was_seen)) if has_rivals else None)
     return stored
 
 
 def _care_records(hospital: Hospital) -> DataFrame:
     """Per identified patient, their use of care and in how many visits each diagnosis was made."""
     patients = hospital["persons"].where(is_kind("patient")).select(F.col("person_id").alias("mrn"))
-    visits = hospital.held_visits().where(F.col("mrn") != hospital.codes.unidentified_mrn)
+    is_identified = F.col("mrn") != hospital.codes.unidentified_mrn
+    visits = hospital.held_visits().where(is_identified)
     use = visits.groupBy("mrn").agg(
         F.count("*").alias("visit_count"),
         F.count_if(F.col("department_id") == hospital.codes.inpatient).alias("inpatient_count"),
@@ -70,8 +77,8 @@ def _care_records(hospital: Hospital) -> DataFrame:
         .groupBy("mrn")
         .agg(sorted_list(F.struct("diagnosis", "count")).alias("diagnoses"))
     )
-    joined = use.join(patients, "mrn", "left_semi").join(diagnoses, "mrn", "left")
-    return joined.withColumn("diagnoses", or_empty("diagnoses"))
+    joined = patients.where(is_identified).join(use, "mrn", "left").join(diagnoses, "mrn", "left")
+    return joined.fillna(0, list(_USE_WEIGHTS)).withColumn("diagnoses", or_empty("diagnoses"))
 
 
 def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -105,7 +112,8 @@ def _describe(clustered: DataFrame) -> DataFrame:
         F.round(F.avg("inpatient_count"), 2).alias("mean_stays"),
     )
     by_size = sizes.orderBy(F.desc("segment_size"), "cluster").select("cluster").collect()
-    ranking = F.lit([row.cluster for row in by_size]).cast("array<int>")
+    found = [row.cluster for row in by_size if row.cluster != _NEVER_SEEN]
+    ranking = F.lit(found).cast("array<int>")
     diagnosed = clustered.select("cluster", F.inline("diagnoses"))
     held = diagnosed.groupBy("cluster", "diagnosis").count()
     leading = (

@@ -157,18 +157,18 @@ def test_segments_recover_planted_groups(spark, hospital_of, output):
         segment = (patient["segment_id"], *patient["leading_diagnoses"], patient["mean_stays"])
         found.setdefault(segment, []).append(patient["mrn"])
     segments = [(1, "asma", 0), (2, "stroke", 1), (3, "katarak", 0)]
-    assert found == dict(zip(segments, map(list, planted.values())))
+    assert found == {(0, 0): [1], **dict(zip(segments, map(list, planted.values())))}
     assert report_of(output, "patients")["silhouette"] == pytest.approx(1)
 
 
-def test_every_seen_patient_is_in_one_segment_despite_odd_rows(spark, odd):
+def test_every_patient_is_in_one_segment_despite_odd_rows(spark, odd):
     patients = segment_patients(spark, odd, segments=2)
-    seen = """
-        SELECT mrn, count(*), count(*) FILTER (department_id = 'INPATIENT')
-        FROM visits JOIN persons ON kind = 'patient' AND person_id = mrn
-        WHERE gc_visit_status <> 'X020^006' AND mrn <> 99999 GROUP BY mrn
+    use = """
+        SELECT person_id, count(visit_id), count(*) FILTER (department_id = 'INPATIENT')
+        FROM persons LEFT JOIN visits ON mrn = person_id AND gc_visit_status <> 'X020^006'
+        WHERE kind = 'patient' AND person_id <> 99999 GROUP BY person_id
     """
-    assert_same_rows(patients["mrn", "visit_count", "inpatient_count"], run_sql(seen, odd))
+    assert_same_rows(patients["mrn", "visit_count", "inpatient_count"], run_sql(use, odd))
     sizes = patients.groupBy("segment_id", "segment_size").count().orderBy("segment_id").collect()
-    assert [row[0] for row in sizes] == [1, 2]
+    assert [row[0] for row in sizes] == [0, 1, 2]
     assert all(stated == counted for _, stated, counted in sizes)

@@ -1,12 +1,11 @@
 """Text rules: blanks, templates and wildcard patterns."""
 
 from collections.abc import Iterable
-from string import Formatter
+from string import Formatter, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 _PLACEHOLDERS = ("", "-")
 
 # The only letters outside ASCII that lower-casing would turn into ASCII ones.
@@ -29,7 +28,7 @@ def is_null_or_empty(text: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Trim tabs and line breaks as well as spaces."""
-    return F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
+    return F.btrim(text, F.lit(whitespace))
 
 
 def is_word(text: Column | str, word: str) -> Column:

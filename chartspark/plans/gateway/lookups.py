@@ -5,6 +5,7 @@ answers all such calls in api_requests, and gives a bad one an ``error_code`` in
 """
 
 from collections.abc import Sequence
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def catalog_items(spark: SparkSession, source: Source, item_type: str) -> DataFr
     """The live catalogue items of one named type, such as ``obat``."""
     hospital = Hospital.at(spark, source)
     known = hospital.codes.item_types
-    name = (item_type or "").strip().lower()
+    name = (item_type or "").strip(whitespace).lower()
     if name not in known:
         raise ValueError(f"item type must be one of {', '.join(known)}, not {item_type!r}")
     return hospital["item_master"].where((F.col("gc_item_type") == known[name]) & is_live())
@@ -57,7 +58,7 @@ def facility_settings(
 ) -> DataFrame:
     """One facility's settings for one code or a list of codes."""
     codes = [parameter_codes] if isinstance(parameter_codes, str) else parameter_codes
-    if not (healthcare_id or "").strip() or not parameter_codes:
+    if not (healthcare_id or "").strip(whitespace) or not parameter_codes:
         raise ValueError("a healthcare_id and at least one parameter code are needed")
     wanted = (F.col("healthcare_id") == healthcare_id) & F.col("parameter_code").isin(*codes)
     return Hospital.at(spark, source)["setting_parameters"].where(wanted)

@@ -120,4 +120,7 @@ def _tails(lines: DataFrame, count: int) -> DataFrame:
 
 def _as_stamp(moment: datetime, days_later: int) -> str:
     """How a line begins a day off a local time; no zone is further from UTC than that."""
-    return f"[{(moment + timedelta(days_later)).isoformat()}"
+    try:
+        return f"[{(moment + timedelta(days_later)).isoformat()}"
+    except OverflowError:
+        return "[" if days_later < 0 else "[~"

@@ -65,6 +65,7 @@ def test_files_and_tables_select_alike(spark, tmp_path, hospital_of, services, s
         ("2026-09-07 23:15:03.123", None, "Pacific/Kiritimati", True),
         (None, "2026-09-07 09:15:03.122", "UTC", False),
         (None, None, "UTC", True),
+        ("0001-01-01", "9999-12-31", "UTC", True),
     ],
 )
 def test_bounds_are_local_inclusive_and_optional(spark, hospital_of, start, end, zone, is_found):

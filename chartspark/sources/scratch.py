@@ -25,9 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    return _application_folder(spark, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location that lasts until the application, or the current step, ends."""
-    parent = _step_folder.get() or _application_folder(spark, shared_folder(spark))
+    parent = _step_folder.get() or application_folder(spark)
     return f"{parent}/{label}-{uuid4().hex}"
 
 

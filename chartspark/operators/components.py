@@ -57,6 +57,8 @@ def _task_count(edges: DataFrame, edges_per_task: int) -> int:
 def _deal(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Keep the edges of one hub together, except that a hub too big for a task is cut."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    if tasks == 1:
+        return ranked.coalesce(1)
     hub, spoke = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
     return ranked.repartitionByRange(tasks, hub, spoke)
 

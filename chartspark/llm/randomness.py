@@ -97,9 +97,19 @@ def _numbered(text: str) -> np.ndarray:
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:
-    """The chance of each character after two others, blended with that after one and after none."""
-    chances = np.full(len(_ALPHABET), 1 / len(_ALPHABET))
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
+    """The chance of each character after two others.
+
+    It is blended with the chance after one, and with that of the character's class after their
+    classes, which holds for words of any language: identifiers seldom change case or digits.
+    """
+    classes = np.array([c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in _ALPHABET])
+    member = np.eye(4)[classes]
+    shapes = 1 + np.einsum("abc,ax,by,cz->xyz", counts, member, member, member, optimize=True)
+    shapes /= shapes.sum(axis=-1, keepdims=True)
+    singles = 1 + counts.sum(axis=(0, 1))
+    in_class = _TRUST * singles / (singles @ member)[classes] + (1 - _TRUST) / member.sum(0)[classes]
+    chances = shapes[np.ix_(classes, classes, classes)] * in_class
+    for seen in (counts.sum(axis=0), counts):
         share = _TRUST * seen / (seen.sum(axis=-1, keepdims=True) + len(_ALPHABET))
         chances = share + (1 - share.sum(axis=-1, keepdims=True)) * chances
     return chances

@@ -102,8 +102,7 @@ def _leaks(
     spark = documents.sparkSession
     answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answers)
-    fitted = fit_latent_space(documents.select("text").union(items.select("text")), rank)
-    space = spark.sparkContext.broadcast(fitted)
+    space = spark.sparkContext.broadcast(fit_latent_space(documents, rank))
     probes = map_texts(items, lambda rows, texts: _probes(rows, texts, space.value), _PROBE)
     probes = probes.where(F.size("words") >= criteria.min_words)
     probes = store(probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "probes")
@@ -138,7 +137,7 @@ def _probes(items: pa.RecordBatch, texts: list[str], space: LatentSpace) -> dict
         "answer": [sequence.view(np.int64) for sequence in answers],
         "vector": list(vectors),
         # A light probe is only part of the passage that holds it, and a long one overhangs it.
-        "copy_cosine": np.clip(norms / space.passage_norm, 0.5, 0.7).astype(np.float64),
+        "copy_cosine": np.clip(norms / space.passage_norm, 0.3, 0.7).astype(np.float64),
     }
 
 
@@ -200,7 +199,7 @@ class _ProbeBlock:
         """One column per probe, divided by the cosine that makes a passage its candidate."""
         vectors = self.probes["vector"].combine_chunks().flatten().to_numpy()
         least = self.criteria.cosine_share * self.probes["copy_cosine"].to_numpy()
-        return np.ascontiguousarray(vectors.reshape(len(least), -1).T / least, np.float32)
+        return np.ascontiguousarray(vectors.reshape(len(least), len(vectors) // len(least)).T / least, np.float32)
 
     @cached_property
     def _words(self) -> list[np.ndarray]:

@@ -24,13 +24,15 @@ _TERMS_PER_COLUMN = 32
 _TERMS = 1 << _TERM_BITS
 _COLUMNS = _TERMS // _TERMS_PER_COLUMN
 _OVERSAMPLING = 8
+# In a corpus of a few passages, a word that all of them hold still tells something.
+_UNSEEN_PASSAGES = 16
 _TERMS_AT_ONCE = 1024
 _SKETCH_SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Signed IDF ``weights`` by term, the ``basis`` by column, and the norm of a usual passage."""
+    """Signed IDF ``weights`` by term, the ``basis`` by column, and a usual passage's length."""
 
     weights: np.ndarray
     basis: np.ndarray
@@ -44,10 +46,11 @@ class LatentSpace:
         return _unit(halves[first] + halves[first + 1]), owners[first], starts[first]
 
     def embed_whole(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Fold each text in as one passage: its unit vector, and its norm before projection."""
+        """Fold each text in as one passage: its unit vector, and its length before that."""
         terms, _, _ = _term_rows(words, words.counts.max(initial=1), at_least=1)
-        norms = np.linalg.norm(self.weights.take(terms), axis=1)
-        return _unit(_multiply(terms, self.weights, self.basis)), norms
+        vectors = _multiply(terms, self.weights, self.basis)
+        norms = np.linalg.norm(vectors, axis=1)
+        return _unit(vectors), norms
 
     def rarity(self, hashes: np.ndarray) -> np.ndarray:
         """The inverse passage frequency of words."""
@@ -58,7 +61,7 @@ def fit_latent_space(texts: DataFrame, rank: int = 128, seed: int = 0) -> Latent
     """Fit at most ``rank`` dimensions to all passages of all rows' ``text``, in two passes."""
     counts = sum_over_texts(texts, _count_passages, (_TERMS,))
     passages = counts[0]
-    idf = np.log((passages + 1) / (counts + 0.5))
+    idf = np.log((passages + _UNSEEN_PASSAGES) / (counts + 0.5))
     idf[0] = 0
     weights = np.where(np.arange(_TERMS) % 2, idf, -idf).astype(np.float32)
     shape = _COLUMNS, rank + _OVERSAMPLING
@@ -69,9 +72,13 @@ def fit_latent_space(texts: DataFrame, rank: int = 128, seed: int = 0) -> Latent
     )
     shared.destroy()
     directions, singular_values = _principal_directions(sketch, gaussian)
-    # As usual when folding in, each direction is divided by its singular value.
-    basis = directions[:, :rank] * (singular_values[:1] / singular_values[:rank])
-    passage_norm = float(np.sqrt(counts @ idf**2 / max(passages, 1)))
+    # Strong directions, such as a language's, would make all its passages alike. They are scaled
+    # down to the middle one; scaling weak ones up too would erase the likeness of close passages.
+    singular_values = singular_values[:rank]
+    middle = singular_values[rank // 2] if len(singular_values) > rank // 2 else np.inf
+    levelled = np.minimum(singular_values, middle)
+    basis = directions[:, :rank] * (levelled / singular_values)
+    passage_norm = float(np.linalg.norm(levelled) / max(passages, 1) ** 0.5) or 1.0
     return LatentSpace(weights, np.ascontiguousarray(basis, np.float32), passage_norm)
 
 

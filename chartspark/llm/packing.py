@@ -34,19 +34,19 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     encode = token_encoder(documents.sparkSession, tokenizer)
-    end, step = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+    end = np.array([end_id], ID_TYPE)
 
     def cut(rows: pa.RecordBatch, texts: list[str]) -> dict:
-        ended = [ids + end for ids in encode(texts)]
-        cuts = [(row, at) for row, ids in enumerate(ended) for at in range(0, len(ids), step)]
-        pieces = [ended[row][at : at + step] for row, at in cuts]
+        ended = [np.concatenate([ids, end]) for ids in encode(texts)]
+        cuts = [(row, at) for row, ids in enumerate(ended) for at in range(0, len(ids), capacity)]
+        pieces = [ended[row][at : at + capacity] for row, at in cuts]
         owners, starts = np.array(cuts).T
         return {
             "doc_id": rows["doc_id"].take(owners),
-            "piece": starts // step,
-            "start": starts // ID_TYPE.itemsize,
-            "length": [len(piece) // ID_TYPE.itemsize for piece in pieces],
-            "ids": pieces,
+            "piece": starts // capacity,
+            "start": starts,
+            "length": list(map(len, pieces)),
+            "ids": [piece.tobytes() for piece in pieces],
         }
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), cut, _PIECE)

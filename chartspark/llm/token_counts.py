@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartspark.llm.batches import text_function
 from chartspark.llm.tables import store
-from chartspark.llm.tokens import ID_TYPE, token_encoder
+from chartspark.llm.tokens import token_encoder
 
 _LENGTHS_PER_BLOCK = 4096
 
@@ -30,9 +30,7 @@ def length_histogram(documents: DataFrame, tokenizer: str | None = None) -> Data
     """
     spark = documents.sparkSession
     encode = token_encoder(spark, tokenizer)
-    length = text_function(
-        spark, lambda texts: [len(ids) // ID_TYPE.itemsize for ids in encode(texts)], "long"
-    )
+    length = text_function(spark, lambda texts: list(map(len, encode(texts))), "long")
     lengths = documents.select(length("text").alias("length"))
     return summed_histogram(lengths.withColumn("n_docs", F.lit(1)))
 

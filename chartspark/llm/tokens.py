@@ -3,27 +3,30 @@
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from chartspark.llm.words import verbatim_words
+
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _PROBE = "It's  2,048 naïve\tWORDS.\n\n(Σ, 語 and 🙂) end"
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 500
-_CACHED_WORDS = 400_000
-_CACHED_WORD_BYTES = 48
+_SLOT_BITS = 22
+_POOL_BYTES = 64 << 20
+_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
 
 
 def token_encoder(
     spark: SparkSession, tokenizer: str | None = None
-) -> Callable[[list[str]], list[bytes]]:
-    """A function for tasks that gives each text's ids, packed as ``ID_TYPE``.
+) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function for tasks that gives each text's ids, as an array of ``ID_TYPE``.
 
     The file is read where the job starts and is broadcast, so executors need no copy. It
     defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names. No special
@@ -38,7 +41,8 @@ class Encoder:
     """A tokenizer that remembers the ids of words, where white space means nothing to it.
 
     Nine words in ten of a corpus have been seen before, which makes this several times faster
-    than encoding every text. Tokenizers that encode white space are given whole texts.
+    than encoding every text. A word is known by its 64-bit hash, in a table of fixed size whose
+    slots point into a pool of ids. Tokenizers that encode white space are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,31 +52,49 @@ class Encoder:
         self._separator = self._ids(_SEPARATOR)
         by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         self._by_word = len(self._separator) == 1 and np.array_equal(by_word, self._ids(_PROBE))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts]
-        known, split = self._known, [text.encode().split() for text in texts]
-        new = list({word for words in split for word in filterfalse(known.__contains__, words)})
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(words, self._ids_of_words(words)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Common words tend to come first, so a full cache forgets the newest.
-        for word in new:
-            if len(known) > _CACHED_WORDS or len(word) > _CACHED_WORD_BYTES:
-                del known[word]
-        return encoded
-
-    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words in one call, unless one of them holds the separator itself."""
-        ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode())
-        ends = (np.flatnonzero(ids == self._separator[0]) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word.decode()).tobytes() for word in words]
-        packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-        return [packed[start:end] for start, end in zip(starts, ends)]
+            return list(map(self._ids, texts))
+        if len(self._pool) > _POOL_BYTES:
+            self._forget()
+        words = verbatim_words(texts)
+        slots = (words.hashes >> (64 - _SLOT_BITS)).astype(np.intp)
+        entries = self._table.take(slots)
+        missing = np.flatnonzero(entries["hash"] != words.hashes)
+        hashes, first, which = np.unique(words.hashes[missing], True, True)
+        learnt = self._learn(hashes, words.spelled(missing[first]))
+        entries[missing], self._table[slots[missing[first]]] = learnt[which], learnt
+
+        counts = entries["count"]
+        edges = np.cumsum(np.append(0, counts))
+        places = np.repeat(entries["start"] - edges[:-1], counts) + np.arange(edges[-1])
+        ids = np.frombuffer(self._pool, ID_TYPE).take(places)
+        return [ids[start:end] for start, end in pairwise(edges[words.bounds].tolist())]
+
+    def _forget(self) -> None:
+        self._table, self._pool = np.zeros(1 << _SLOT_BITS, _ENTRY), bytearray()
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        entries = np.zeros(len(words), _ENTRY)
+        entries["hash"] = hashes
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            part = slice(first, first + _WORDS_PER_CALL)
+            ids, counts = self._ids_of_words(words[part])
+            entries["start"][part] = len(self._pool) // ID_TYPE.itemsize + counts.cumsum() - counts
+            entries["count"][part] = counts
+            self._pool += ids.tobytes()
+        return entries
+
+    def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids and their counts, from one call unless a word holds the separator."""
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        singly = list(map(self._ids, words))
+        return np.concatenate(singly), np.array(list(map(len, singly)))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -28,6 +28,7 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    _texts: Sequence[str]
     _starts: np.ndarray
     _ends: np.ndarray
     _origins: np.ndarray
@@ -52,6 +53,12 @@ class Words:
         base, origin = self.bounds[text], self._origins[text]
         return int(self._starts[base + first] - origin), int(self._ends[base + end - 1] - origin)
 
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        """Some of the words as they are written."""
+        joined = _joined(self._texts)
+        spans = zip(self._starts[chosen].tolist(), self._ends[chosen].tolist())
+        return [joined[start:end] for start, end in spans]
+
 
 def verbatim_words(texts: Sequence[str]) -> Words:
     """Everything between ASCII white space, exactly as written."""
@@ -91,7 +98,7 @@ def origins_of(texts: Sequence[str]) -> np.ndarray:
 
 def stretches(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
     """Offsets and code points of the joined texts, in pieces that begin and end with a space."""
-    joined = "\n".join(["", *texts, ""])
+    joined = _joined(texts)
     start, last = 0, len(joined) - 1
     while True:
         end = _BREAK.search(joined, min(start + _STRETCH, last)).start()
@@ -118,6 +125,10 @@ def _verbatim_codes() -> np.ndarray:
     return codes
 
 
+def _joined(texts: Sequence[str]) -> str:
+    return "\n".join(["", *texts, ""])
+
+
 def _split(texts: Sequence[str], codes: np.ndarray, split_unspaced: bool) -> Words:
     parts = []
     for offset, points in stretches(texts):
@@ -132,7 +143,7 @@ def _split(texts: Sequence[str], codes: np.ndarray, split_unspaced: bool) -> Wor
         parts.append((_hash_words(values, starts, ends), starts + offset, ends + offset))
     hashes, starts, ends = map(np.concatenate, zip(*parts))
     origins = origins_of(texts)
-    return Words(hashes, np.searchsorted(starts, origins), starts, ends, origins)
+    return Words(hashes, np.searchsorted(starts, origins), texts, starts, ends, origins)
 
 
 def _hash_words(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Every job here leaves the source table alone and stores two tables under ``output``: the new
 ``settings``, and the ``outcomes`` of all calls, with the reason for each rejection. The number
-of rows affected is logged and kept beside the new table.
+of rows affected is logged and kept beside the new table. A job starts from the settings last
+stored under its ``output``, if there are any, so runs into one folder build on each other.
 """
 
 from collections.abc import Sequence
@@ -70,11 +71,7 @@ def change_one_setting(
     parameter_code: str,
     parameter_value: str | None = None,
 ) -> DataFrame:
-    """Insert, update or delete one setting, and return what the call did.
-
-    It starts from the table last stored under ``output``, if there is one, so calls build on
-    each other.
-    """
+    """Insert, update or delete one setting, and return what the call did."""
     if f"settings/{action}" not in SETTING_CHANGES:
         raise ValueError(f"action must be insert, update or delete, not {action!r}")
     sent = {
@@ -87,9 +84,6 @@ def change_one_setting(
     }
     fields = (F.lit(sent.get(name)).alias(name) for name in schema_of("api_requests").names)
     hospital = Hospital.at(spark, source).with_tables(api_requests=spark.range(1).select(*fields))
-    latest = Output.under(spark, output, "settings")
-    if latest.current():
-        hospital = hospital.with_tables(setting_parameters=latest.read())
     return merge_setting_changes(spark, hospital, output)
 
 
@@ -102,12 +96,14 @@ def change_settings(
     """Apply the calls to the given endpoints; a key changed several times is one row affected."""
     hospital = Hospital.at(spark, source)
     output = output_folder(spark, output)
+    target = Output.under(spark, output, "settings")
+    if target.current():
+        hospital = hospital.with_tables(setting_parameters=target.read())
     settings = hospital["setting_parameters"]
     changes = as_changes(hospital.requests(*endpoints))
     replayed = replay_changes(settings, changes, SETTING_KEY, CALL_ORDER)
     outcomes = Output.under(spark, output, "outcomes").publish(replayed)
 
-    target = Output.under(spark, output, "settings")
     merged = apply_outcomes(settings, outcomes, SETTING_KEY, CALL_ORDER)
     table = target.publish(merged.drop("received_at"))
     affected = outcomes.where(F.col("outcome") == "applied").select(*SETTING_KEY).distinct().count()

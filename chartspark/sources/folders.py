@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,21 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The same paths by descending name, fetched only as far as they are asked for."""
+    file_system, path = open_path(spark, f"{escape_glob(folder)}/{pattern}")
+    ascending = file_system.globStatus(path) or ()
+    return (ascending[index].getPath().toString() for index in reversed(range(len(ascending))))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is not taken."""
+    file_system, path = open_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(open_path(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file; an existing one is an error."""
     file_system, path = open_path(spark, location)

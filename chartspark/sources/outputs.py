@@ -1,25 +1,28 @@
-"""Results as numbered versions, so that a rerun replaces a table without touching the old one.
+"""Results that a rerun replaces only once it has succeeded.
 
-A table is a folder of ``v000001``, ``v000002`` and so on. Its content is the newest version
-that Spark marked with ``_SUCCESS``. A failed run therefore changes nothing for readers, and no
-job ever deletes or overwrites anything under an output folder. One job writes a table at a time.
+Every run writes a new numbered version, which counts once Spark has marked it with ``_SUCCESS``.
+A failed run therefore changes nothing for readers, and no job ever deletes or overwrites
+anything under an output folder. One job writes a table at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Container, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartspark.sources.files import write_files
-from chartspark.sources.folders import find, write_text
+from chartspark.sources.folders import find, find_backwards, move, write_text
 from chartspark.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_SHOWN = "output_version="
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's folder or, without one, a scratch folder that ends with the application."""
@@ -27,8 +30,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 @dataclass(frozen=True)
-class Output:
-    """One versioned table."""
+class Versions:
+    """A folder of ``v000001``, ``v000002`` and so on, of which the newest complete one counts."""
 
     spark: SparkSession
     folder: str
@@ -37,7 +40,7 @@ class Output:
     @classmethod
     def under(
         cls, spark: SparkSession, output: str | None, name: str, file_format: str = "parquet"
-    ) -> "Output":
+    ) -> Self:
         return cls(spark, f"{output_folder(spark, output)}/{name}", file_format)
 
     def current(self) -> str | None:
@@ -54,6 +57,7 @@ class Output:
         """Make ``rows`` the table's content, and return them as stored."""
         version = self.next_version()
         write_files(rows, version, self.file_format, partition_by)
+        version = self._make_current(version)
         log.info("published %s", version)
         return self.spark.read.load(version, self.file_format, rows.schema)
 
@@ -72,10 +76,44 @@ class Output:
         log.info("%s: %s", version, text)
         write_text(self.spark, f"{version}/_report.json", text + "\n")
 
+    def _make_current(self, version: str) -> str:
+        return version
+
+
+class Output(Versions):
+    """A table whose own folder holds only its current rows, so that any reader can open it.
+
+    They lie in the partition ``output_version=N``. Versions are written in ``_versions/<table>``
+    beside the folder and swapped in by two renames; the replaced one goes back there.
+    """
+
+    def current(self) -> str | None:
+        """The version on show or, after a stop between the two renames, the newest complete one."""
+        return max(self._shown(), key=_number, default=None) or self._aside().current()
+
+    def next_version(self) -> str:
+        aside = self._aside()
+        number = max([_number(aside.next_version()), *(_number(v) + 1 for v in self._shown())])
+        return f"{aside.folder}/v{number:06d}"
+
+    def _make_current(self, version: str) -> str:
+        for replaced in self._shown():
+            move(self.spark, replaced, f"{self._aside().folder}/v{_number(replaced):06d}")
+        shown = f"{self.folder}/{_SHOWN}{_number(version)}"
+        move(self.spark, version, shown)
+        return shown
+
+    def _shown(self) -> list[str]:
+        return [_parent(mark) for mark in find(self.spark, self.folder, f"{_SHOWN}[0-9]*/_SUCCESS")]
+
+    def _aside(self) -> Versions:
+        parent, slash, name = self.folder.rstrip("/").rpartition("/")
+        return Versions(self.spark, f"{parent}{slash}_versions/{name}")
+
 
 @dataclass(frozen=True)
 class BatchedOutput:
-    """A Parquet table that grows by numbered batches, each an ``Output`` of its own.
+    """A Parquet table that grows by numbered batches, each with ``Versions`` of its own.
 
     A batch that is written again replaces its earlier attempt, so retries add no duplicates.
     """
@@ -83,20 +121,26 @@ class BatchedOutput:
     spark: SparkSession
     folder: str
 
-    def batch(self, number: int) -> Output:
-        return Output(self.spark, f"{self.folder}/batch{number:09d}")
+    def batch(self, number: int) -> Versions:
+        return Versions(self.spark, f"{self.folder}/batch{number:09d}")
+
+    def last(self, before: int | None = None) -> int | None:
+        """The number of the newest complete batch, found without opening the older ones."""
+        numbers = map(_number, find_backwards(self.spark, self.folder, "batch[0-9]*"))
+        earlier = (number for number in numbers if before is None or number < before)
+        return next((number for number in earlier if self.batch(number).current()), None)
 
-    def complete(self) -> dict[int, str]:
-        """The current folder of every complete batch, by ascending batch number."""
-        marks = find(self.spark, self.folder, "batch[0-9]*/v[0-9]*/_SUCCESS")
-        versions = [_parent(mark) for mark in marks]
+    def complete(self, only: Iterable[int] | None = None) -> dict[int, str]:
+        """The current folder of every complete batch, or of ``only`` some, by ascending number."""
+        names = ["[0-9]*"] if only is None else [f"{number:09d}" for number in only]
+        patterns = (f"batch{name}/v[0-9]*/_SUCCESS" for name in names)
+        versions = [_parent(mark) for p in patterns for mark in find(self.spark, self.folder, p)]
         oldest_first = sorted((_number(_parent(v)), _number(v), v) for v in versions)
         return {number: version for number, _, version in oldest_first}
 
-    def read(self, schema: StructType, only: Container[int] | None = None) -> DataFrame:
+    def read(self, schema: StructType, only: Iterable[int] | None = None) -> DataFrame:
         """The rows of all complete batches, or of ``only`` some; there need not be any."""
-        folders = [path for n, path in self.complete().items() if only is None or n in only]
-        return self.spark.read.load(folders, "parquet", schema)
+        return self.spark.read.load(list(self.complete(only).values()), "parquet", schema)
 
 
 def _parent(path: str) -> str:

@@ -53,8 +53,9 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def report_of(output: str, table: str) -> dict:
-    """The figures that the first run of a job kept beside a table."""
-    return json.loads(Path(output, table, "v000001", "_report.json").read_text())
+    """The figures that the last run of a job kept beside a table."""
+    (report,) = Path(output, table).glob("*/_report.json")
+    return json.loads(report.read_text())
 
 
 def _frozen(value):

@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.text import is_filled
 from chartspark.models import features
-from chartspark.models.lifecycle import predict, token_features, train
+from chartspark.operators.skew import join_summary, salted_join
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output, output_folder
 from chartspark.sources.scratch import materialize
 
-# The model holds a weight per diagnosis and word, so it learns only the most frequent of each.
-_DIAGNOSES = 1_000
-_WORDS = 10_000
+# A token that every visit has. The model keeps it for the commonest diagnosis alone, which is
+# thereby the suggestion for a complaint without any known word.
+_ANY_VISIT = "="
 
 
 def suggest_diagnosis(
@@ -29,17 +27,19 @@ def suggest_diagnosis(
     """Learn from the coded visits before ``cutoff``, and suggest a diagnosis for every later one.
 
     Stores the ``model`` and the ``predictions``, and reports the accuracy on those later visits
-    that were coded. ``reuse_model`` skips the training.
+    that were coded. ``reuse_model`` skips the training. The model is naive Bayes, kept as a table
+    of every word with every diagnosis that it came with. Without any coded visit to learn from
+    there is no diagnosis to suggest, and the suggestion is null.
     """
     output = output_folder(spark, output)
     visits = materialize(coded_complaints(Hospital.at(spark, source)), "complaints")
     is_past = F.col("visit_date") < date.fromisoformat(cutoff)
     models = Output.under(spark, output, "model")
-    _train(visits.where(is_past & F.isnotnull("coded_diagnosis")), models, reuse_model)
+    if not reuse_model:
+        models.publish(_word_weights(visits.where(is_past & F.isnotnull("coded_diagnosis"))))
 
-    predicted = predict(
-        models, visits.where(~is_past), "suggested_diagnosis", F.col("diagnosis"), "string"
-    )
+    cases = visits.where(~is_past)
+    predicted = cases.join(_likeliest(cases, models.read()), "visit_id", "left")
     table = Output.under(spark, output, "predictions")
     stored = table.publish(predicted.select("visit_id", "coded_diagnosis", "suggested_diagnosis"))
     is_right = (F.col("coded_diagnosis") == F.col("suggested_diagnosis")).cast("int")
@@ -58,8 +58,7 @@ def coded_complaints(hospital: Hospital) -> DataFrame:
         .groupBy("visit_id")
         .agg(F.trim(F.min_by("diagnose_name", "entry_id")).alias("coded_diagnosis"))
     )
-    # A token that all visits share keeps the vocabulary from being empty if no complaint has text.
-    known = features.tokens("complaint_words", F.array(F.lit("=")))
+    known = features.tokens("complaint_words", F.array(F.lit(_ANY_VISIT)))
     return (
         visits.join(features.complaint_words(hospital, visits), "visit_id")
         .join(coded, "visit_id", "left")
@@ -67,14 +66,42 @@ def coded_complaints(hospital: Hospital) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, models: Output, reuse: bool) -> None:
-    """Naive Bayes needs one pass, and its per-diagnosis sums combine before the shuffle."""
-    counts = examples.groupBy("coded_diagnosis").count()
-    frequent = counts.orderBy(F.desc("count"), "coded_diagnosis").take(_DIAGNOSES)
-    names = [row.coded_diagnosis for row in frequent]
-    if not names:
-        return
-    numbering = StringIndexerModel.from_labels(names, "coded_diagnosis", "label", "skip")
-    naming = IndexToString(inputCol="prediction", outputCol="diagnosis", labels=names)
-    stages = [token_features(_WORDS, rarest_share=0.0), NaiveBayes(), naming]
-    train(stages, numbering.transform(examples), models, reuse)
+def _word_weights(examples: DataFrame) -> DataFrame:
+    """Per word and diagnosis: the pair's ``gain``, and the diagnosis's ``prior`` and ``cost``.
+
+    With add-one smoothing, a diagnosis scores its prior, less its cost for each known word of the
+    complaint, plus the gain of those that came with it. Pairs never seen need no row.
+    """
+    pairs = examples.select(F.col("coded_diagnosis").alias("diagnosis"), _each_word())
+    counts = materialize(pairs.groupBy("diagnosis", "word").count(), "word-counts")
+    is_word, count = F.col("word") != _ANY_VISIT, F.col("count")
+    commonest = F.min(F.when(~is_word, F.struct(-count, "diagnosis")))["diagnosis"]
+    vocabulary, fallback = counts.agg(F.count_distinct("word"), commonest).first()
+    diagnoses = counts.groupBy("diagnosis").agg(
+        F.log(F.max(count)).alias("prior"),
+        F.log(F.sum(count) - F.max(count) + vocabulary).alias("cost"),
+    )
+    kept = counts.where(is_word | (F.col("diagnosis") == fallback))
+    return join_summary(kept, diagnoses, ["diagnosis"]).withColumn("gain", F.log1p(count))
+
+
+def _likeliest(cases: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each visit's best diagnosis among those that came with any of its words."""
+    words = cases.select("visit_id", _each_word())
+    vocabulary = weights.select("word").distinct()
+    known = salted_join(words, vocabulary, ["word"], "left_semi", spread_by="visit_id")
+    counted = known.withColumn("known", F.count("*").over(Window.partitionBy("visit_id")) - 1)
+    score = F.max(F.col("prior") - F.col("known") * F.col("cost")) + F.sum(
+        F.when(F.col("word") != _ANY_VISIT, F.col("gain")).otherwise(0)
+    )
+    return (
+        salted_join(materialize(counted, "words"), weights, ["word"], "inner", spread_by="visit_id")
+        .groupBy("visit_id", "diagnosis")
+        .agg(F.round(-score, 9).alias("surprise"))
+        .groupBy("visit_id")
+        .agg(F.min(F.struct("surprise", "diagnosis"))["diagnosis"].alias("suggested_diagnosis"))
+    )
+
+
+def _each_word() -> Column:
+    return F.explode("tokens").alias("word")

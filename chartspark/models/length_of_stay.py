@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from chartspark.functions.clinical import is_stay
 from chartspark.functions.text import words
 from chartspark.models import features
-from chartspark.models.lifecycle import predict, token_features, train
+from chartspark.models.lifecycle import penalty, predict, train
 from chartspark.sources.hospital import Hospital, Source
-from chartspark.sources.outputs import Output, output_folder
+from chartspark.sources.outputs import Output, Versions, output_folder
 from chartspark.sources.scratch import materialize
 
+# A usual stay in acute care.
+DAYS_WITHOUT_EXAMPLES = 4.0
+
 
 def predict_length_of_stay(
     spark: SparkSession,
@@ -26,20 +29,22 @@ def predict_length_of_stay(
 
     Stores the ``model`` and the ``predictions``, and reports the mean absolute error beside that
     of always predicting the median of the earlier stays. ``reuse_model`` skips the training.
+    Without any earlier stay, every prediction is ``DAYS_WITHOUT_EXAMPLES``.
     """
     output = output_folder(spark, output)
     stays = materialize(admission_facts(Hospital.at(spark, source)), "stays")
     is_past = F.col("visit_date") < date.fromisoformat(cutoff)
 
     # A few very long stays would dominate a fit in days. On a log scale the model aims at the
-    # typical stay instead, and the normal equations fit it in a single pass.
-    models = Output.under(spark, output, "model")
-    regression = LinearRegression(solver="normal", regParam=0.003, standardization=False)
+    # typical stay instead.
+    models = Versions.under(spark, output, "model")
     examples = stays.where(is_past).withColumn("label", F.log1p("los_in_day"))
-    train([token_features(), regression], examples, models, reuse_model)
+    strength = penalty(0.003, examples)
+    regression = LinearRegression(regParam=strength, standardization=False, tol=1e-4)
+    train(regression, examples, models, DAYS_WITHOUT_EXAMPLES, reuse_model)
 
     days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 3)
-    predicted = predict(models, stays.where(~is_past), "predicted_days", days, "double")
+    predicted = predict(models, stays.where(~is_past), "predicted_days", days)
     table = Output.under(spark, output, "predictions")
     stored = table.publish(predicted.select("visit_id", "los_in_day", "predicted_days"))
     table.report(**_errors(examples, stored))

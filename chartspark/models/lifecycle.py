@@ -2,44 +2,51 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.sources.folders import write_text
-from chartspark.sources.outputs import Output
+from chartspark.sources.outputs import Versions
 
 log = logging.getLogger(__name__)
 
+_CONSTANT = "constant_answer"
+_FULLY_PENALISED = 2_000
 
-def token_features(vocabulary_size: int = 2_000, rarest_share: float = 0.002) -> CountVectorizer:
-    """The presence of each common token; the model's size is bounded however much it has read."""
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=rarest_share,
-        binary=True,
-    )
 
+def train(
+    estimator: Estimator, examples: DataFrame, models: Versions, constant: float, reuse: bool
+) -> None:
+    """Save a model of the examples' ``tokens`` or, with ``reuse``, insist that there is one.
 
-def train(stages: list, examples: DataFrame, models: Output, reuse: bool = False) -> None:
-    """Publish a model fitted to the examples or, with ``reuse``, insist that there is one."""
+    Every token is hashed into a vector of fixed size, and regularisation keeps rare ones in
+    check. Without any example, the saved model answers ``constant``.
+    """
     if reuse:
         models.require_current()
-    elif examples.isEmpty():
-        log.warning("no examples to learn from, so no model is published to %s", models.folder)
+        return
+    if examples.isEmpty():
+        log.warning("no examples to learn from, so %s always answers %s", models.folder, constant)
+        stages = [SQLTransformer(statement=f"SELECT *, {constant} AS {_CONSTANT} FROM __THIS__")]
     else:
-        version = models.next_version()
-        Pipeline(stages=stages).fit(examples).save(f"{version}/pipeline")
-        write_text(models.spark, f"{version}/_SUCCESS", "")
-
-
-def predict(models: Output, cases: DataFrame, name: str, answer: Column, kind: str) -> DataFrame:
-    """Add the newest saved model's ``answer`` to each case; null if no model was ever saved."""
-    version = models.current()
-    if version is None:
-        return cases.withColumn(name, F.lit(None).cast(kind))
-    scored = PipelineModel.load(f"{version}/pipeline").transform(cases)
-    return scored.select(*cases.columns, answer.cast(kind).alias(name))
+        stages = [HashingTF(inputCol="tokens", outputCol="features", binary=True), estimator]
+    version = models.next_version()
+    Pipeline(stages=stages).fit(examples).save(f"{version}/pipeline")
+    write_text(models.spark, f"{version}/_SUCCESS", "")
+
+
+def penalty(strength: float, examples: DataFrame) -> float:
+    """A ridge penalty that fades beyond a few thousand examples.
+
+    How far a token is trusted then depends on how often it was seen, and not on its share.
+    """
+    return strength * _FULLY_PENALISED / max(_FULLY_PENALISED, examples.count())
+
+
+def predict(models: Versions, cases: DataFrame, name: str, answer: Column) -> DataFrame:
+    """Add the newest saved model's ``answer`` to each case."""
+    scored = PipelineModel.load(f"{models.require_current()}/pipeline").transform(cases)
+    answer = F.col(_CONSTANT) if _CONSTANT in scored.columns else answer
+    return scored.select(*cases.columns, answer.cast("double").alias(name))

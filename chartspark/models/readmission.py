@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from chartspark.functions.clinical import is_flagged, is_kind, is_live, is_stay
 from chartspark.functions.text import is_filled
 from chartspark.models import features
-from chartspark.models.lifecycle import predict, token_features, train
+from chartspark.models.lifecycle import penalty, predict, train
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
 from chartspark.operators.skew import join_summary
 from chartspark.plans.utilization.continuity import readmissions_within_30_days
 from chartspark.sources.hospital import Hospital, Source
-from chartspark.sources.outputs import Output, output_folder
+from chartspark.sources.outputs import Output, Versions, output_folder
 from chartspark.sources.scratch import materialize
 
+# A usual share of discharges that return within thirty days.
+RISK_WITHOUT_EXAMPLES = 0.15
+
 
 def predict_readmission(
     spark: SparkSession,
@@ -33,21 +36,23 @@ def predict_readmission(
 
     Leave thirty days between the two periods, so that every outcome learnt from was known by the
     time of the first score. Stores the ``model`` and the ``predictions``, and reports the area
-    under the ROC curve. ``reuse_model`` skips the training.
+    under the ROC curve. ``reuse_model`` skips the training. Without any earlier discharge, every
+    risk is ``RISK_WITHOUT_EXAMPLES``.
     """
     output = output_folder(spark, output)
     stays = materialize(discharge_facts(Hospital.at(spark, source)), "stays")
     discharged = F.col("discharge_date")
     label = F.col("is_readmitted").cast("double")
 
-    models = Output.under(spark, output, "model")
-    regression = LogisticRegression(regParam=0.02, standardization=False, tol=1e-4)
+    models = Versions.under(spark, output, "model")
     examples = stays.where(discharged < date.fromisoformat(train_before)).withColumn("label", label)
-    train([token_features(), regression], examples, models, reuse_model)
+    strength = penalty(0.02, examples)
+    regression = LogisticRegression(regParam=strength, standardization=False, tol=1e-4)
+    train(regression, examples, models, RISK_WITHOUT_EXAMPLES, reuse_model)
 
     cases = stays.where(discharged.between(*map(date.fromisoformat, (score_from, score_to))))
     risk = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
-    predicted = predict(models, cases, "risk", risk, "double")
+    predicted = predict(models, cases, "risk", risk)
     table = Output.under(spark, output, "predictions")
     stored = table.publish(predicted.select("visit_id", "is_readmitted", "risk"))
     table.report(area_under_roc=_area_under_roc(stored.withColumn("label", label)))

@@ -4,20 +4,20 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_kind
 from chartspark.functions.lists import or_empty, sorted_list
 from chartspark.functions.text import has_content
-from chartspark.operators.ordering import first_per_group
+from chartspark.operators.ordering import first_per_group, number_rows
+from chartspark.operators.skew import salted_join
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output, output_folder
+from chartspark.sources.schemas import columns
 from chartspark.sources.scratch import materialize
 
-# Only the most frequent diagnoses are dimensions; rarer ones describe too few to form a group.
-_DIAGNOSES = 100
 _DIAGNOSES_SHOWN = 3
 _PATIENTS_PER_TASK = 10_000
 _MOST_TASKS = 4_000
@@ -82,9 +82,7 @@ def _care_records(hospital: Hospital) -> DataFrame:
 
 
 def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
-    frequent = patients.select(F.inline("diagnoses")).groupBy("diagnosis").count()
-    common = frequent.orderBy(F.desc("count"), "diagnosis").take(_DIAGNOSES)
-    points = _as_points(patients, [row.diagnosis for row in common])
+    points = materialize(_as_points(patients), "points")
     # There cannot be more segments than different patients.
     centres = points.select("features").distinct().limit(segments).count()
     if centres < 2:
@@ -95,14 +93,33 @@ def _cluster(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     return KMeans(k=centres, seed=seed, predictionCol="cluster").fit(arranged).transform(points)
 
 
-def _as_points(patients: DataFrame, diagnoses: list[str]) -> DataFrame:
-    """Square roots of the diagnosis shares, so a chronic illness does not drown out the others."""
+def _as_points(patients: DataFrame) -> DataFrame:
+    """Sparse vectors of the use of care, followed by a dimension for every diagnosis.
+
+    Those hold square roots of the shares, so a chronic illness does not drown out the others.
+    """
     total = F.aggregate("diagnoses.count", F.lit(0.0), lambda so_far, count: so_far + count)
-    roots = F.transform("diagnoses.count", lambda count: F.sqrt(count / total))
-    by_name = patients.withColumn("roots", F.map_from_arrays("diagnoses.diagnosis", roots))
-    shares = [F.coalesce(F.try_element_at("roots", F.lit(name)), F.lit(0.0)) for name in diagnoses]
-    use = [F.log1p(name) * weight for name, weight in _USE_WEIGHTS.items()]
-    return by_name.withColumn("features", array_to_vector(F.array(*shares, *use))).drop("roots")
+    held = patients.select("mrn", total.alias("total"), F.inline("diagnoses"))
+    names = held.select("diagnosis").distinct()
+    numbered = materialize(number_rows(names, [], ["diagnosis"], "number"), "diagnoses")
+    index = (F.col("number") + (len(_USE_WEIGHTS) - 1)).alias("index")
+    share = F.struct(index, F.sqrt(F.col("count") / F.col("total")).alias("value"))
+    placed = salted_join(held, numbered, ["diagnosis"], "inner", spread_by="mrn")
+    shares = placed.groupBy("mrn").agg(sorted_list(share).alias("shares"))
+    use = F.array(*(F.log1p(name) * weight for name, weight in _USE_WEIGHTS.items()))
+    features = _sparse_vector(
+        len(_USE_WEIGHTS) + numbered.count(),
+        F.concat(F.lit(list(range(len(_USE_WEIGHTS)))), or_empty("shares.index")),
+        F.concat(use, or_empty("shares.value")),
+    )
+    return patients.join(shares, "mrn", "left").withColumn("features", features).drop("shares")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), columns(vector=VectorUDT()))["vector"]
 
 
 def _describe(clustered: DataFrame) -> DataFrame:

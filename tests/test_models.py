@@ -10,8 +10,16 @@ import pytest
 
 from chartspark import Hospital
 from chartspark.models.diagnosis import suggest_diagnosis
-from chartspark.models.length_of_stay import admission_facts, predict_length_of_stay
-from chartspark.models.readmission import discharge_facts, predict_readmission
+from chartspark.models.length_of_stay import (
+    DAYS_WITHOUT_EXAMPLES,
+    admission_facts,
+    predict_length_of_stay,
+)
+from chartspark.models.readmission import (
+    RISK_WITHOUT_EXAMPLES,
+    discharge_facts,
+    predict_readmission,
+)
 from chartspark.models.segments import segment_patients
 from chartspark.statements import statement
 from tests.support.compare import assert_same_rows, records, report_of, run_sql
@@ -118,6 +126,40 @@ def test_a_saved_model_scores_other_data_without_training_again(spark, odd, hosp
     assert [version.name for version in Path(output, "model").iterdir()] == ["v000001"]
 
 
+def test_thousands_of_diagnoses_and_words_are_all_learnt(spark, hospital_of):
+    visits, entries = [], []
+    for number in range(4001):
+        label, is_later = number % 2000, number >= 2000
+        words = [f"w{label}x{n}" for n in range(6)] if number < 4000 else ["unheard"]
+        main = {"gc_diagnose_type": "X029^001", "diagnose_name": f"D{label}"}
+        visits.append(visit(number, visit_date=date(2026, 5 if is_later else 1, 1)))
+        complaint = " ".join(words[-1:] if is_later else ["sakit", *words])
+        entries.append(entry("complaint", number, visit_id=number, hpi_summary=complaint))
+        entries.append(entry("diagnosis", number, visit_id=number, **main))
+    found = suggest_diagnosis(spark, hospital_of(visits=visits, chart_entries=entries)).collect()
+    assert sum(row.suggested_diagnosis == row.coded_diagnosis for row in found) == 2001
+
+
+def test_a_rare_ward_affects_its_prediction(spark, hospital_of):
+    wards = [("usual", 2)] * 20_000 + [("burns", 40)] * 30 + [("usual", 0), ("burns", 0)]
+    stay = {"department_id": "INPATIENT"}
+    visits = [
+        visit(n, visit_date=date(2026, 1 if days else 5, 1), service_unit_name=ward, los_in_day=days)
+        for n, (ward, days) in enumerate(wards)
+    ]
+    source = hospital_of(visits=[row | stay for row in visits])
+    usual, burns = predict_length_of_stay(spark, source).orderBy("visit_id").collect()
+    assert burns.predicted_days > 2 * usual.predicted_days
+
+
+def test_without_examples_the_answer_is_a_constant_and_not_an_older_model(spark, odd, output):
+    predict_length_of_stay(spark, odd, output)
+    stays = predict_length_of_stay(spark, odd, output, cutoff="1900-01-01")
+    assert {stay.predicted_days for stay in stays.collect()} == {DAYS_WITHOUT_EXAMPLES}
+    discharges = predict_readmission(spark, odd, train_before="1900-01-01")
+    assert {stay.risk for stay in discharges.collect()} == {RISK_WITHOUT_EXAMPLES}
+
+
 def test_features_do_not_depend_on_what_happens_later(spark, tmp_path):
     def stay(visit_id: int, day: int, **fields) -> dict:
         dates = {"visit_date": date(2026, 1, day), "discharge_date": date(2026, 1, day + 2)}
@@ -161,6 +203,21 @@ def test_segments_recover_planted_groups(spark, hospital_of, output):
     assert report_of(output, "patients")["silhouette"] == pytest.approx(1)
 
 
+def test_a_group_with_an_uncommon_diagnosis_is_found(spark, hospital_of):
+    groups = [[f"common {n}" for n in range(120)]] * 30 + [[]] * 20 + [["uncommon"]] * 10
+    diagnosed = [(mrn, name) for mrn, names in enumerate(groups, 1) for name in names]
+    source = hospital_of(
+        persons=[{"kind": "patient", "person_id": mrn} for mrn in range(1, 61)],
+        visits=[visit(mrn, mrn=mrn) for mrn in range(1, 61)],
+        chart_entries=[
+            entry("diagnosis", n, visit_id=mrn, diagnose_name=name)
+            for n, (mrn, name) in enumerate(diagnosed)
+        ],
+    )
+    patients = segment_patients(spark, source, segments=3).orderBy("mrn").collect()
+    assert [patient.segment_id for patient in patients] == [1] * 30 + [2] * 20 + [3] * 10
+
+
 def test_every_patient_is_in_one_segment_despite_odd_rows(spark, odd):
     patients = segment_patients(spark, odd, segments=2)
     use = """

@@ -5,7 +5,7 @@ consecutive blocks of even size. Each block is a window of its own, and one summ
 block carries the count or the last value across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,9 +15,12 @@ from chartspark.operators.skew import hot_buckets, key_bucket
 from chartspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+# Columns, each with an aggregate that can be applied to its own results: sum, min or max.
+Combiners = Mapping[str, Callable[[Column], Column]]
 
 _BLOCK = "_block"
 _CARRIED = "_carried"
+_OF_TWO = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,11 @@ class OrderedGroups:
         """Add the greatest ``value`` of the group's earlier rows."""
         return rows.withColumn(name, F.max(value).over(_earlier(self.keys, self.order)))
 
+    def accumulate(self, rows: DataFrame, combiners: Combiners) -> DataFrame:
+        """Replace each of these columns by its aggregate over the group's rows up to this one."""
+        so_far = _earlier(self.keys, self.order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({c: f(F.col(c)).over(so_far) for c, f in combiners.items()})
+
 
 class _SplitGroups(OrderedGroups):
     """The same steps over rows that carry a block number."""
@@ -61,6 +69,14 @@ class _SplitGroups(OrderedGroups):
         joined = self._with_carry(inside, rows, F.max(value), F.max(_CARRIED))
         return joined.withColumn(name, F.greatest(name, _CARRIED)).drop(_CARRIED)
 
+    def accumulate(self, rows: DataFrame, combiners: Combiners) -> DataFrame:
+        totals = self._blocks().accumulate(rows, combiners)
+        for name, combine in combiners.items():
+            own, carried = F.col(name), F.col(_CARRIED)
+            joined = self._with_carry(totals, rows, combine(own), combine(carried))
+            totals = joined.withColumn(name, _OF_TWO[combine](own, carried)).drop(_CARRIED)
+        return totals
+
     def _blocks(self) -> OrderedGroups:
         return OrderedGroups([*self.keys, _BLOCK], self.order)
 
@@ -105,6 +121,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return in_order(rows, keys, order, lambda part, groups: groups.number(part, name))
 
 
+def running_totals(rows: DataFrame, order: Order, *names: str) -> DataFrame:
+    """Replace the named columns by their sums over the whole table up to each row."""
+    sums = dict.fromkeys(names, F.sum)
+    return in_order(rows, [], order, lambda part, groups: groups.accumulate(part, sums))
+
+
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
 ) -> DataFrame:

@@ -24,14 +24,15 @@ def key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)) if keys else F.lit(0)
 
 
-def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_buckets(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """The overfull ``key_bucket`` values, each with the number of slices that would even it out.
 
     Counting per hash bucket instead of per key bounds both the shuffle and the collected result
-    by the fixed number of buckets.
+    by the fixed number of buckets. ``weight`` names a column of how many rows each stands for.
     """
     floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(key_bucket(keys).alias("bucket")).count()
+    buckets = rows.groupBy(key_bucket(keys).alias("bucket"))
+    counts = buckets.agg(F.sum(weight or F.lit(1)).alias("count"))
     sizes = dict(counts.where(F.col("count") > floor).collect())
     fair_size = max(floor, _TOLERATED_IMBALANCE * sum(sizes.values()) / _BUCKETS)
     return {
@@ -59,6 +60,32 @@ def salted_join(
     return dealt.join(repeated, [*keys, _SLICE], how).drop(_SLICE)
 
 
+def paired_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Keys are measured by the pairs that they give. Those of a hot key form a grid of tiles, with
+    each side dealt along its own axis and repeated along the other.
+    """
+    sides = [side.select(*keys, F.lit(side is left).alias("is_left")) for side in (left, right)]
+    pairs = (F.count_if("is_left") * F.count_if(~F.col("is_left"))).alias("pairs")
+    hot = hot_buckets(sides[0].union(sides[1]).groupBy(*keys).agg(pairs), keys, "pairs")
+    if not hot:
+        return left.join(right, list(keys))
+    bucket = key_bucket(keys)
+    sizes = [dict(s.where(bucket.isin(*hot)).groupBy(bucket).count().collect()) for s in sides]
+    heights = {b: _grid_height(tiles, sizes[0][b], sizes[1][b]) for b, tiles in hot.items()}
+    height = _slice_count(bucket, heights)
+    width = _slice_count(bucket, {b: tiles // heights[b] for b, tiles in hot.items()})
+
+    def tiled(side: DataFrame, dealt: tuple[str, Column], repeated: tuple[str, Column]):
+        side = side.withColumn(dealt[0], F.pmod(F.hash(*side.columns), dealt[1]))
+        return side.withColumn(repeated[0], F.explode(F.sequence(F.lit(0), repeated[1] - 1)))
+
+    down, across = ("_row", height), ("_column", width)
+    joined = tiled(left, down, across).join(tiled(right, across, down), [*keys, "_row", "_column"])
+    return joined.drop("_row", "_column")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -72,6 +99,11 @@ def join_summary(
     return rows.join(summary.withColumn(key, F.greatest(key, key)), list(keys), how)
 
 
+def _grid_height(tiles: int, left_rows: int, right_rows: int) -> int:
+    """The power of two that makes the tiles closest to square, which repeats the fewest rows."""
+    return min(tiles, 2 ** max(0, round(math.log2(tiles * left_rows / right_rows) / 2)))
+
+
 def _slice_count(bucket: Column, hot: dict[int, int]) -> Column:
     buckets_by_count = defaultdict(list)
     for number, count in hot.items():

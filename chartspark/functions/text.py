@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLACEHOLDERS = ("", "-")
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
 
 # The only letters outside ASCII that lower-casing would turn into ASCII ones.
 _LOWER_TO_ASCII = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
@@ -37,10 +38,21 @@ def is_word(text: Column | str, word: str) -> Column:
 
 
 def matches_pattern(text: Column, pattern: Column) -> Column:
-    """The whole text matches, ignoring case; ``%`` and ``_`` are the only special characters."""
-    # A run of percent signs means no more than one, but makes a failing match take very long.
-    simple = F.regexp_replace(pattern, "%+", "%")
-    return F.ilike(text, F.replace(simple, F.lit("\\"), F.lit("\\\\")))
+    """The whole text matches, ignoring case; ``%`` and ``_`` are the only special characters.
+
+    Each piece between two percent signs takes its first place and is never tried again, since a
+    later place could not help. Spark's own LIKE tries every combination, in exponential time.
+    """
+    text, pattern = F.lower(text), F.regexp_replace(F.lower(pattern), "%+", "%")
+    escaped = F.translate(F.regexp_replace(pattern, r"[\\.^$|?*+()\[\]{}]", r"\\$0"), "_", ".")
+    pieces = F.regexp_replace(escaped, "%([^%]*)(?=%)", "(?>.*?$1)")
+    whole = F.concat(F.lit(r"(?s)\A"), F.replace(pieces, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
+    return (F.length(text) >= shortest_match(pattern)) & F.rlike(text, whole)
+
+
+def shortest_match(pattern: Column) -> Column:
+    """The fewest characters that a text needs to match the pattern."""
+    return F.length(F.replace(pattern, F.lit("%")))
 
 
 def contains_pattern(text: Column, pattern: Column) -> Column:
@@ -55,6 +67,17 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0)
 
 
+def words_of_any_script(text: Column | str) -> Column:
+    """The runs of letters, marks and digits in a text, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_WORD}+"), 0)
+
+
+def word_pairs(text: Column | str) -> Column:
+    """Every two ``words_of_any_script`` that have only a space between them."""
+    pair = f"(?<!{_IN_WORD})(?=({_IN_WORD}++ {_IN_WORD}++)){_IN_WORD}++"
+    return F.regexp_extract_all(F.lower(text), F.lit(pair), 1)
+
+
 def fill(template: str, **values: Column) -> Column:
     """Print columns into a template such as ``"{dose} {dose_unit:-}"``.
 

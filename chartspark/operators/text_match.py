@@ -2,17 +2,18 @@
 
 Any text that matches a pattern contains each short run of the pattern's literal characters, a
 gram. So each pattern is represented by its rarest gram, an equi-join on that gram finds the
-candidates, and only those are checked in full. Nothing is missed.
+candidates, and only those are checked in full. A pattern without literal characters asks only
+for a length, which then stands in for the gram. Nothing is missed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.functions.text import contains_pattern
-from chartspark.operators.skew import join_summary
+from chartspark.functions.text import contains_pattern, shortest_match
+from chartspark.operators.skew import join_summary, paired_join
 from chartspark.sources.scratch import materialize
 
-# Longer grams are rarer. A pattern with no literal character has the empty gram, as does any text.
+# Longer grams are rarer; 0 marks a pattern with no literal character.
 _GRAM_LENGTHS = (8, 5, 3, 2, 1, 0)
 _SHORTEST_USEFUL_PIECE = 3
 
@@ -26,12 +27,14 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     text, pattern = F.col("text"), F.col("pattern")
     texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64(text))
     wanted = materialize(_pattern_grams(patterns.select("pattern").distinct(), wildcards), "grams")
-    lengths = [row.length for row in wanted.select("length").distinct().collect()]
+    lengths = dict(wanted.groupBy("length").max("shortest").collect())
     if not lengths:
         return texts.withColumn("pattern", text).limit(0)
 
     # Postings carry hashes only, so a long text is not copied once per gram.
-    grams = F.array_distinct(F.concat(*(_grams(text, F.lit(length)) for length in lengths)))
+    reached = F.sequence(F.lit(0), F.least(F.length(text), F.lit(lengths.get(0))))
+    kinds = [_grams(text, F.lit(n)) if n else F.transform(reached, _length_gram) for n in lengths]
+    grams = F.array_distinct(F.concat(*kinds))
     postings = materialize(
         texts.select("text_hash", F.explode(grams).alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))
@@ -44,7 +47,8 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
         .groupBy("pattern")
         .agg(F.min(rarity)["gram"].alias("gram"))
     )
-    candidates = postings.join(rarest, "gram").select("text_hash", "pattern").distinct()
+    paired = paired_join(postings.distinct(), materialize(rarest, "rarest"), ["gram"])
+    candidates = paired.select("text_hash", "pattern")
     contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
     matches = candidates.join(texts, "text_hash").where(contains).select("text", "pattern")
     return materialize(matches, "matches")
@@ -55,16 +59,22 @@ def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:
     longest = F.array_max(F.transform(pieces, F.length))
     size = F.length("piece")
     length = F.coalesce(*(F.when(size >= n, n) for n in _GRAM_LENGTHS))
+    literal = _grams(F.col("piece"), F.col("length"))
+    grams = F.when(size > 0, literal).otherwise(F.array(_length_gram(F.col("shortest"))))
     return (
         patterns.select("pattern", longest.alias("longest"), F.explode(pieces).alias("piece"))
         .where(size >= F.least("longest", F.lit(_SHORTEST_USEFUL_PIECE)))
-        .withColumn("length", length)
-        .withColumn("gram", F.explode(_grams(F.col("piece"), F.col("length"))))
-        .select("pattern", "length", F.xxhash64("gram").alias("gram"))
+        .withColumns({"length": length, "shortest": shortest_match(F.col("pattern"))})
+        .withColumn("gram", F.explode(grams))
+        .select("pattern", "length", "shortest", F.xxhash64("gram").alias("gram"))
     )
 
 
+def _length_gram(length: Column) -> Column:
+    return F.format_string("at least %d characters", length)
+
+
 def _grams(text: Column, length: Column) -> Column:
     """All overlapping runs of ``length`` characters, in one pass over the text."""
-    overlapping = F.format_string(r"(?s)(?=(.{%d}))(?:.|\z)", length)
+    overlapping = F.format_string(r"(?s)(?=(.{%d})).", length)
     return F.regexp_extract_all(text, overlapping, 1)

@@ -6,7 +6,9 @@ from itertools import combinations, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartspark.functions.text import matches_pattern
 from chartspark.operators.components import connected_components
 from chartspark.operators.similar_names import link_similar_names
 from chartspark.operators.text_match import find_containing
@@ -34,6 +36,28 @@ def random_texts(random: Random, letters: str, lengths: range, count: int) -> li
     return ["".join(random.choices(letters, k=random.choice(lengths))) for _ in range(count)]
 
 
+def test_whole_text_matching_equals_plain_backtracking(spark):
+    random = Random(7)
+    texts = random_texts(random, "aaAb$\\\n", range(7), 60)
+    patterns = random_texts(random, "aab%%%__$\\[.", range(7), 200)
+    pairs = spark.createDataFrame(product(texts, patterns), "text string, pattern string")
+    for text, pattern, found in pairs.select("*", matches_pattern(*map(F.col, pairs.columns))).collect():
+        plain = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in pattern)
+        assert found == bool(re.fullmatch(plain, text, re.S | re.I)), (text, pattern)
+
+
+def test_patterns_that_make_backtracking_explode_finish_at_once(spark):
+    cases = [
+        ("x" * 39, "_%" * 40, False),
+        ("x" * 80, "_%" * 40 + "y", False),
+        ("a" * 50_000, "%a" * 30 + "b", False),
+        ("a" * 50_000 + "b", "%a" * 30 + "b", True),
+        ("a name", "a_%" * 20_000, False),
+    ]
+    table = spark.createDataFrame(cases, "text string, pattern string, expected boolean")
+    assert table.where(matches_pattern(table["text"], table["pattern"]) != table["expected"]).isEmpty()
+
+
 @pytest.mark.parametrize("wildcards", [True, False])
 def test_pattern_search_finds_every_match(spark, wildcards):
     random = Random(1)

@@ -1,15 +1,12 @@
 """A set of visits together with the source rows that their documents are made from."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy, is_kind, is_live
-from chartspark.operators.exams import by_order
 from chartspark.operators.id_sets import IdSet
 from chartspark.sources.hospital import Hospital
-from chartspark.sources.scratch import materialize
+from chartspark.sources.scratch import materialize_all
 
 # The columns through which a selection of visits reaches everything else.
 SELECTION_KEYS = ("visit_id", "mrn", "registration_no")
@@ -21,7 +18,7 @@ _SELECTIVE_SHARE = 0.25
 
 
 class Charts:
-    """Visits over the hospital's whole tables: the cheapest way to cover most of its visits."""
+    """Some of a hospital's visits, by default all that took place, over all of its tables."""
 
     def __init__(self, hospital: Hospital, visits: DataFrame | None = None):
         self.hospital = hospital
@@ -53,65 +50,40 @@ class Charts:
 def charts_of(hospital: Hospital, selection: DataFrame, visits: DataFrame | None = None) -> Charts:
     """The charts of some visits, read in the way that suits how many they are.
 
-    ``selection`` holds the ``SELECTION_KEYS`` of each visit. It should come from a stored table,
-    so that Spark knows its size and broadcasts it only if it is small. The visits' own rows are
-    looked up unless they are given.
+    ``selection`` holds the ``SELECTION_KEYS`` of each visit, once or more. It should come from a
+    stored table, so that Spark knows its size and broadcasts it only if it is small. The visits'
+    own rows are looked up unless they are given.
     """
-    visit_ids = IdSet(selection.select("visit_id"))
+    visit_ids, mrns, registrations = IdSet.per_column(selection.select(*SELECTION_KEYS))
+    if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
+        hospital = _cut_down(hospital, visit_ids, mrns, registrations)
     if visits is None:
         visits = visit_ids.keep(hospital["visits"], "visit_id")
-    if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
-        return _NarrowedCharts(hospital, visits, selection, visit_ids)
     return Charts(hospital, visits)
 
 
-class _NarrowedCharts(Charts):
-    """A few visits, with each table cut down to them before it is rendered or shuffled."""
-
-    def __init__(self, hospital: Hospital, visits: DataFrame, selection: DataFrame, ids: IdSet):
-        super().__init__(hospital, visits)
-        self._selection = selection
-        self._visit_ids = ids
-
-    def entries(self) -> DataFrame:
-        return self._visit_ids.keep(super().entries(), "visit_id")
-
-    def lines(self) -> DataFrame:
-        return self._line_parents.keep(super().lines(), "parent_id")
-
-    def orders(self) -> DataFrame:
-        return self._visit_ids.keep(super().orders(), "visit_id")
-
-    def lab_results(self) -> DataFrame:
-        transactions = IdSet(self._parents.where(is_kind("lab")).select("id"))
-        return transactions.keep(super().lab_results(), "charge_transaction_id")
-
-    def imaging_headers(self) -> DataFrame:
-        return self._line_parents.keep(super().imaging_headers(), "result_id")
+def _cut_down(hospital: Hospital, visit_ids: IdSet, mrns: IdSet, registrations: IdSet) -> Hospital:
+    """A hospital of just the rows that these visits' documents can use.
 
-    def allergies(self) -> DataFrame:
-        return self._sharing(super().allergies(), "mrn")
-
-    def payers(self) -> DataFrame:
-        return self._sharing(super().payers(), "registration_no")
-
-    @cached_property
-    def _parents(self) -> DataFrame:
-        """The kind and id of every selected record that has lines or results."""
-        headers = self.entries().where(is_kind(*_ENTRIES_WITH_LINES)).select("kind", "entry_id")
-        orders = self.orders().select("kind", "transaction_id")
-        reports = (
-            by_order(self.hospital["imaging_headers"])
-            .join(orders.where(is_kind("imaging")), "transaction_id", "left_semi")
-            .select(F.lit("imaging"), "result_id")
-        )
-        parents = headers.union(orders.where(is_kind("lab"))).union(reports)
-        return materialize(parents.toDF("kind", "id").distinct(), "parents")
-
-    @cached_property
-    def _line_parents(self) -> IdSet:
-        """Ids of different kinds overlap, so a few foreign lines pass and later match nothing."""
-        return IdSet(self._parents.where(~is_kind("lab")).select("id"))
-
-    def _sharing(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(self._selection.select(key).distinct(), key, "left_semi")
+    Every scan of a large table has a filter on its keys. Tables that several steps read are
+    stored, so that they are scanned only once.
+    """
+    visits, entries = hospital["visits"], hospital["chart_entries"]
+    unnumbered = visit_ids.keep(visits.where(F.isnull("registration_no")), "visit_id")
+    allergies = mrns.keep(entries.where(is_current_allergy()), "mrn")
+    stored = materialize_all(
+        visits=registrations.keep(visits, "registration_no").union(unnumbered),
+        chart_entries=visit_ids.keep(entries.where(~is_kind("allergy")), "visit_id").union(allergies),
+        exam_orders=visit_ids.keep(hospital["exam_orders"].where(is_live()), "visit_id"),
+    )
+    headers = stored["chart_entries"].where(is_kind(*_ENTRIES_WITH_LINES)).select("entry_id")
+    transactions = IdSet.of(stored["exam_orders"].select("transaction_id"))
+    reports = transactions.keep(hospital["imaging_headers"], "charge_transaction_id")
+    # Ids of different kinds overlap, so a few foreign lines pass and later match nothing.
+    parents = IdSet.of(headers.union(reports.select("result_id")))
+    return hospital.with_tables(
+        **stored,
+        detail_lines=parents.keep(hospital["detail_lines"], "parent_id"),
+        lab_results=transactions.keep(hospital["lab_results"], "charge_transaction_id"),
+        imaging_headers=reports,
+    )

@@ -1,38 +1,85 @@
 """Cut a large table down to some ids, in the scan itself wherever that is possible."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: the most ids that are written into a plan as a list.
 LISTED_IDS = "spark.chartspark.listedIds"
-_DEFAULT_LISTED_IDS = 500
+_DEFAULT_LISTED_IDS = 2_000
+
+_RANGES = 32
+_CELLS = 4_096
 
 
+@dataclass(frozen=True, eq=False)
 class IdSet:
-    """The whole numbers in the only column of a stored table.
+    """The whole numbers or texts in a column of a stored table, nulls aside.
 
     A few ids become a filter, with which Parquet skips the row groups that hold none of them.
     That is what keeps one patient's history from reading the whole hospital. More ids are joined,
-    behind a filter on their range, which does the same for a run of consecutive visits.
+    behind a filter on ranges that leave out the widest gaps between them.
     """
 
-    def __init__(self, ids: DataFrame):
-        most = int(ids.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
-        self._ids = ids.toDF("id")
-        lowest = [row.id for row in self._ids.orderBy("id").take(most + 1)]
-        self.is_listed = len(lowest) <= most
-        if self.is_listed:
-            self.size = len(lowest)
-            self._test = f"IN ({', '.join(map(str, lowest)) or 'NULL'})"
-        else:
-            self.size, highest = self._ids.agg(F.count("*"), F.max("id")).first()
-            self._test = f"BETWEEN {lowest[0]} AND {highest}"
+    size: int
+    _tests: list[str]
+    _unlisted: DataFrame | None = None
+
+    @classmethod
+    def of(cls, ids: DataFrame) -> "IdSet":
+        """The ids of a table's only column."""
+        return cls.per_column(ids)[0]
 
-    def near(self, rows: DataFrame, column: str) -> DataFrame:
+    @classmethod
+    def per_column(cls, table: DataFrame) -> list["IdSet"]:
+        """The ids of each column; for a small table, a single job finds them all."""
+        most = int(table.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
+        table = table.toDF(*(f"id{number}" for number in range(len(table.columns))))
+        rows = table.orderBy("id0").take(most + 1)
+        if len(rows) <= most:
+            return [cls._listed({row[name] for row in rows}) for name in table.columns]
+        return [cls._measured(table.select(F.col(name).alias("id")), most) for name in table.columns]
+
+    @property
+    def is_listed(self) -> bool:
+        return self._unlisted is None
+
+    def near(self, column: str) -> Column:
         """Only the filter, which may let other ids pass, for rows that are joined anyway."""
-        return rows.where(f"{column} {self._test}")
+        return F.expr(" OR ".join(f"{column} {test}" for test in self._tests) or "false")
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds one of the ids."""
-        near = self.near(rows, column)
-        return near if self.is_listed else near.join(self._ids.toDF(column), column, "left_semi")
+        near = rows.where(self.near(column))
+        if self.is_listed:
+            return near
+        return near.join(self._unlisted.toDF("_id"), F.col(column) == F.col("_id"), "left_semi")
+
+    @classmethod
+    def _listed(cls, ids: set) -> "IdSet":
+        listed = [_literal(value) for value in sorted(ids - {None})]
+        return cls(len(listed), [f"IN ({', '.join(listed)})"] if listed else [])
+
+    @classmethod
+    def _measured(cls, ids: DataFrame, most: int) -> "IdSet":
+        distinct = ids.dropna().distinct()
+        size, lowest, highest = distinct.agg(F.count("*"), F.min("id"), F.max("id")).first()
+        if size <= most:
+            return cls._listed({lowest, highest} if size <= 2 else {r.id for r in distinct.collect()})
+        ranges = [(lowest, highest)] if isinstance(lowest, str) else _ranges(ids, lowest, highest)
+        return cls(size, [f"BETWEEN {_literal(a)} AND {_literal(b)}" for a, b in ranges], ids)
+
+
+def _ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[int, int]]:
+    cell = F.expr(f"id div {(highest - lowest) // _CELLS + 1}").alias("cell")
+    cells = sorted(ids.dropna().groupBy(cell).agg(F.min("id"), F.max("id")).drop("cell").collect())
+    cuts = nlargest(_RANGES - 1, range(1, len(cells)), key=lambda i: cells[i][0] - cells[i - 1][1])
+    return [(cells[a][0], cells[b - 1][1]) for a, b in pairwise([0, *sorted(cuts), len(cells)])]
+
+
+def _literal(value: int | str) -> str:
+    """Text goes as hexadecimal bytes, so that nothing in it can be read as SQL."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"

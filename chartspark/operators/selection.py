@@ -41,8 +41,8 @@ def visits_of(visits: DataFrame, registered: DataFrame) -> DataFrame:
     The registrations are stored first, so that a few of them do not make all visits shuffle.
     """
     stored = materialize(registered, "registrations")
-    near = IdSet(stored.select("registration_id")).near(visits, "registration_id")
-    return near.join(stored, "registration_id")
+    near = IdSet.of(stored.select("registration_id")).near("registration_id")
+    return visits.where(near).join(stored, "registration_id")
 
 
 def named_persons(persons: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.sources.folders import open_path
@@ -48,6 +50,16 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
+    """Store independent tables side by side, since each alone may leave most cores idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = {}
+        for label, rows in tables.items():
+            in_callers_job = inheritable_thread_target(rows.sparkSession)(materialize)
+            started[label] = pool.submit(copy_context().run, in_callers_job, rows, label)
+    return {label: stored.result() for label, stored in started.items()}
+
+
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Remove the tables made inside the block when it ends, so a long job does not pile them up."""

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartspark.operators.id_sets import LISTED_IDS, IdSet
+from chartspark.operators.intervals import over_containing
 from chartspark.operators.ordering import OrderedGroups, first_per_group, in_order, number_rows
-from chartspark.operators.skew import HOT_KEY_ROWS, hot_buckets, join_summary, salted_join
+from chartspark.operators.skew import (
+    HOT_KEY_ROWS,
+    hot_buckets,
+    join_summary,
+    paired_join,
+    salted_join,
+)
 from chartspark.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, column, executed_plan
 from tests.support.tables import AS_IF_HUGE, settings
@@ -68,7 +75,8 @@ def test_adaptive_execution_can_split_a_join_with_a_summary(spark, rows):
 def test_split_groups_equal_plain_windows_and_are_even(rows, keys):
     def steps(part: DataFrame, groups: OrderedGroups) -> DataFrame:
         part = groups.look_back(groups.number(part, "position"), "last", F.col("v"))
-        return groups.highest_before(part, "highest", F.col("v"))
+        part = groups.highest_before(part, "highest", F.col("v")).withColumn("least", F.col("v"))
+        return groups.accumulate(part, {"v": F.sum, "least": F.min})
 
     split = in_order(rows, keys, ["id"], steps)
     assert_same_rows(split, steps(rows, OrderedGroups(keys, ["id"])))
@@ -88,13 +96,50 @@ def test_groups_are_trimmed_before_the_shuffle(rows):
     assert "row_number(), 3, Partial" in plan
 
 
-@pytest.mark.parametrize(
-    ("listed", "pushed"),
-    [("3", "In(id, [5,7,9])"), ("2", "GreaterThanOrEqual(id,5), LessThanOrEqual(id,9)")],
-)
-def test_an_id_set_reaches_the_scan_as_a_list_or_as_a_range(spark, rows, listed, pushed):
-    with settings(spark, {LISTED_IDS: listed}):
-        kept = IdSet(spark.range(5, 10, 2)).keep(rows, "id")
-        assert IdSet(spark.range(0)).keep(rows, "id").isEmpty()
+def test_the_pairs_of_a_popular_key_are_spread_over_tasks(spark):
+    def side(size: int, name: str) -> DataFrame:
+        return spark.range(size + 9).select(F.expr(f"greatest(id - {size}, 0) AS key"), F.expr(f"id AS {name}"))
+
+    for requests, persons in ((30, 30), (1, 900), (900, 1)):
+        left, right = side(requests, "request"), side(persons, "person")
+        paired, plain = paired_join(left, right, ["key"]), left.join(right, "key")
+        assert_same_rows(paired, plain)
+        assert largest_task_share(paired) < 0.35 < 0.9 < largest_task_share(plain)
+
+
+def test_a_few_ids_reach_the_scan_as_a_list(spark, rows):
+    with settings(spark, {LISTED_IDS: "3"}):
+        kept = IdSet.of(spark.range(5, 10, 2)).keep(rows, "id")
+        assert IdSet.of(spark.range(0)).keep(rows, "id").isEmpty()
     assert column(kept, "id") == [5, 7, 9]
-    assert pushed in executed_plan(kept)
+    assert "In(id, [5,7,9])" in executed_plan(kept)
+
+
+def test_many_ids_reach_the_scan_as_ranges_without_their_wide_gaps(spark, rows):
+    ids = IdSet.of(spark.range(5, 300, 2).union(spark.range(5000, 5100)))
+    assert column(ids.keep(rows, "id"), "id") == [*range(5, 300, 2), *range(5000, 5100)]
+    assert rows.where(ids.near("id")).count() < 400
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert "GreaterThanOrEqual(id,5000)" in executed_plan(ids.keep(rows, "id"))
+
+
+@pytest.mark.parametrize("listed", ["1", "9"])
+def test_texts_can_be_ids_whatever_they_hold(spark, listed):
+    texts = ["a') OR true --", "${spark.master}", "back\\slash", "é", None, "other"]
+    table = spark.range(1).select(F.posexplode(F.lit(texts)).alias("place", "text"))
+    with settings(spark, {LISTED_IDS: listed}):
+        kept = IdSet.of(table.where("place < 5").select("text")).keep(table, "text")
+    assert column(kept, "place") == [0, 1, 2, 3]
+
+
+def test_spans_get_the_aggregates_of_the_intervals_that_contain_them(spark):
+    random = Random(6)
+    intervals = [(a, a + random.randrange(-1, 30), n, n) for n, a in enumerate(random.choices(range(1, 90), k=150))]
+    spans = [(a, b) for a in range(1, 130) for b in (a, a + random.randrange(25))]
+    found = over_containing(
+        spark.createDataFrame(spans, "first long, last long"),
+        spark.createDataFrame(intervals, "first long, last long, total long, least long"),
+        {"total": F.sum, "least": F.min},
+    )
+    held = {(a, b): [n for first, last, n, _ in intervals if first <= a and b <= last] for a, b in spans}
+    assert sorted(found.collect()) == [(*s, sum(n), min(n)) for s, n in sorted(held.items()) if n]

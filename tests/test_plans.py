@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartspark import Hospital
 from chartspark.operators.documents import build_documents
 from chartspark.plans.extract.documents import extract_charts, extract_page
+from chartspark.plans.history.single import patient_history
 from chartspark.plans.logs.reports import search_logs_by_time
 from chartspark.plans.quality.records import documentation_completeness
 from chartspark.plans.sections.tables import section_surgery
@@ -46,12 +48,34 @@ def test_one_domain_reads_only_its_own_rows_and_columns(spark, odd):
     assert "note_text" not in scan
 
 
-def test_a_page_pushes_its_ids_into_the_scans(spark, odd):
-    plan = executed_plan(extract_page(spark, odd, limit=5).documents)
-    assert any("In(visit_id" in scan for scan in scans(plan, "chart_entries"))
-    assert all("In(visit_id" in scan for scan in scans(plan, "exam_orders"))
-    assert all("In(parent_id" in scan for scan in scans(plan, "detail_lines"))
-    assert all("In(charge_transaction_id" in scan for scan in scans(plan, "lab_results"))
+@pytest.mark.parametrize(
+    "call",
+    [
+        lambda spark, source: extract_page(spark, source, limit=20).documents,
+        lambda spark, source: patient_history(spark, source, mrn=99999, last_n=9),
+    ],
+    ids=["page", "history"],
+)
+def test_a_few_visits_put_a_key_filter_into_every_scan(spark, samples, monkeypatch, call):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, location):
+        plans.append(executed_plan(writer._df))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(executed_plan(call(spark, str(samples / "sf0.01"))))
+    keys = {
+        "visits": "visit_id|registration_no|registration_id",
+        "chart_entries": "visit_id|mrn",
+        "exam_orders": "visit_id",
+        "detail_lines": "parent_id",
+        "lab_results": "charge_transaction_id",
+    }
+    for relation, key in keys.items():
+        found = scans("\n".join(plans), relation)
+        assert found and all(re.search(rf"(In|EqualTo|GreaterThan)\(({key}),", s) for s in found)
+    assert len(scans("\n".join(plans), "chart_entries")) == 2
 
 
 def test_counting_sections_renders_no_text(spark, odd):

@@ -3,7 +3,8 @@
 Joining requests to all visits of their person would multiply the two for a busy record, only to
 keep each request's newest few. Instead every person's visits are numbered once, newest first.
 A request's dates and visit count then translate into a range of those numbers, and only the
-visits in that range are ever paired with it.
+visits in that range are ever paired with it. Requests with equal arguments are one question,
+which is resolved once and handed to its callers last.
 """
 
 from collections.abc import Callable
@@ -19,9 +20,9 @@ from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.selection import named_persons, newest_first, registrations_of, visits_of
-from chartspark.operators.skew import salted_join
+from chartspark.operators.skew import join_summary, paired_join, salted_join
 from chartspark.operators.text_match import find_containing
-from chartspark.plans.history.documents import picked_documents, store_picks
+from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
@@ -32,6 +33,8 @@ ANSWER_SCHEMA = StructType(
     [*columns(request_id=ID, doc_no=ID, success=FLAG, error_code=TEXT), *document_schema(HISTORY)]
 )
 
+_ARGUMENTS = ("person_key", "pattern", "date_from", "date_to", "last_n")
+
 # A range of visit numbers is expanded in pieces of this size, so many tasks share a long one.
 _PIECE = 50_000
 
@@ -50,17 +53,42 @@ def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFram
 
     A request that is invalid or finds nothing still gets a row: doc_no 0, without a document.
     """
-    checked = requests.where(calls("history/get")).withColumn("error_code", history_error())
-    asked = materialize(_asked_persons(hospital, checked.where(F.isnull("error_code"))), "asked")
-    picks = store_picks(_pick_visits(asked, _asked_visits(hospital, asked)))
+    checked = check_requests(requests)
+    valid = checked.where(F.isnull("error_code"))
+    picks = pick_visits(hospital, valid)
+    slots = paired_join(valid.select("request_id", "question"), reading_order(picks), ["question"])
     documents = picked_documents(hospital, picks, HISTORY)
-    unanswered = checked.select("request_id", "error_code", F.lit(0).alias("doc_no")).join(
-        picks.select("request_id").distinct(), "request_id", "left_anti"
-    )
-    answers = documents.unionByName(unanswered, allowMissingColumns=True)
+    filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")
+    unanswered = join_summary(checked, picks.select("question").distinct(), ["question"], "left_anti")
+    empty = unanswered.select("request_id", "error_code", F.lit(0).alias("doc_no"))
+    answers = filled.unionByName(empty, allowMissingColumns=True)
     return answers.withColumn("success", F.isnull("error_code")).select(*ANSWER_SCHEMA.names)
 
 
+def check_requests(requests: DataFrame) -> DataFrame:
+    """The history calls, each with its ``error_code`` or with the digest of its ``question``."""
+    mrn = F.col("mrn")
+    checked = requests.where(calls("history/get")).select(
+        "request_id",
+        "received_at",
+        history_error().alias("error_code"),
+        mrn.cast("string").alias("person_key"),
+        F.when(mrn.isNull(), F.lower(F.trim("patient_name"))).alias("pattern"),
+        strict_date(F.col("date_from")).alias("date_from"),
+        strict_date(F.col("date_to")).alias("date_to"),
+        F.nullif("last_n_visits", F.lit(0)).alias("last_n"),
+    )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_ARGUMENTS)), 224))
+    return checked.withColumn("question", F.when(F.isnull("error_code"), digest))
+
+
+def pick_visits(hospital: Hospital, valid: DataFrame) -> DataFrame:
+    """The stored visits that answer each distinct question among some ``check_requests``."""
+    questions = valid.select("question", *_ARGUMENTS).distinct()
+    asked = materialize(_asked_persons(hospital, questions), "asked")
+    return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)))
+
+
 def summarize_answers(answers: DataFrame) -> DataFrame:
     """One row per request: the visits it was answered with, in order, and their section count."""
     return answers.groupBy("request_id", "success", "error_code").agg(
@@ -69,21 +97,13 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def _asked_persons(hospital: Hospital, requests: DataFrame) -> DataFrame:
-    """One row per valid request and person it is about."""
-    mrn = F.col("mrn")
-    by_mrn = requests.where(mrn.isNotNull()).withColumn("person_key", mrn.cast("string"))
-    searches = requests.where(mrn.isNull()).withColumn("pattern", F.lower(F.trim("patient_name")))
+def _asked_persons(hospital: Hospital, questions: DataFrame) -> DataFrame:
+    """One row per question and person it is about."""
+    searches = questions.where(F.isnotnull("pattern")).drop("person_key")
     names = named_persons(hospital["persons"]).withColumn("text", F.lower("full_name"))
     found = names.join(find_containing(names, searches, wildcards=True), "text")
-    by_name = searches.join(found, "pattern")
-    return by_mrn.unionByName(by_name, allowMissingColumns=True).select(
-        "request_id",
-        "person_key",
-        strict_date(F.col("date_from")).alias("date_from"),
-        strict_date(F.col("date_to")).alias("date_to"),
-        F.nullif("last_n_visits", F.lit(0)).alias("last_n"),
-    )
+    by_name = paired_join(searches, found.select("pattern", "person_key"), ["pattern"])
+    return questions.where(F.isnotnull("person_key")).unionByName(by_name).drop("pattern")
 
 
 def _asked_visits(hospital: Hospital, asked: DataFrame) -> DataFrame:
@@ -101,13 +121,14 @@ def _pick_visits(asked: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.collect_list(F.struct("visit_date", "count")).alias("calendar"))
     )
-    dated = salted_join(asked, calendars, ["person_key"], "inner", spread_by="request_id")
+    dated = salted_join(asked, calendars, ["person_key"], "inner", spread_by="question")
     numbered = number_rows(visits, ["person_key"], newest_first(), "position")
-    return _positions(_ranges(dated)).join(numbered, ["person_key", "position"])
+    wanted = _positions(materialize(_ranges(dated), "ranges"))
+    return salted_join(wanted, numbered, ["person_key", "position"], "inner", spread_by="question")
 
 
 def _ranges(asked: DataFrame) -> DataFrame:
-    """The ``first`` position that each request wants of a person, and how many from there."""
+    """The ``first`` position that each question wants of a person, and how many from there."""
     first_day, last_day = F.col("date_from"), F.col("date_to")
 
     def is_wanted(day: Column) -> Column:
@@ -118,7 +139,7 @@ def _ranges(asked: DataFrame) -> DataFrame:
         return F.aggregate(days["count"], F.lit(0).cast("long"), lambda total, n: total + n)
 
     return asked.select(
-        "request_id",
+        "question",
         "person_key",
         (visits_on(lambda day: day > last_day) + 1).alias("first"),
         F.least(visits_on(is_wanted), "last_n").alias("wanted"),
@@ -132,6 +153,6 @@ def _positions(ranges: DataFrame) -> DataFrame:
     tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ranges.withColumn("start", F.explode(starts))
-        .repartition(tasks, "request_id", "person_key", "start")
-        .select("request_id", "person_key", F.explode(piece).alias("position"))
+        .repartition(tasks, "question", "person_key", "start")
+        .select("question", "person_key", F.explode(piece).alias("position"))
     )

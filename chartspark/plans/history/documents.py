@@ -1,4 +1,4 @@
-"""From the visits that requests picked to their numbered documents."""
+"""From the visits that calls picked to their numbered documents."""
 
 from pyspark.sql import DataFrame
 
@@ -6,22 +6,22 @@ from chartspark.operators.charts import SELECTION_KEYS, charts_of
 from chartspark.operators.documents import build_documents
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.selection import history_order
-from chartspark.operators.skew import salted_join
 from chartspark.profiles import Profile
 from chartspark.sources.hospital import Hospital
 from chartspark.sources.scratch import materialize
 
 
 def store_picks(picks: DataFrame) -> DataFrame:
-    """Keep which request picked which visit; every table of the charts is cut down by it."""
-    return materialize(picks.select("request_id", "visit_date", *SELECTION_KEYS), "picks")
+    """Keep which ``question`` picked which visit; every table of the charts is cut down by it."""
+    return materialize(picks.select("question", "visit_date", *SELECTION_KEYS), "picks")
+
+
+def reading_order(picks: DataFrame) -> DataFrame:
+    """The ``doc_no`` of each visit within its question."""
+    numbered = number_rows(picks, ["question"], history_order(), "doc_no")
+    return numbered.select("question", "doc_no", "visit_id")
 
 
 def picked_documents(hospital: Hospital, picks: DataFrame, profile: Profile) -> DataFrame:
-    """A row per stored pick: request_id, doc_no and the document, built once however popular."""
-    selection = picks.select(*SELECTION_KEYS).distinct()
-    documents = build_documents(charts_of(hospital, selection), profile)
-    numbered = number_rows(picks, ["request_id"], history_order(), "doc_no")
-    slots = numbered.select("request_id", "doc_no", "visit_id")
-    filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")
-    return filled.select("request_id", "doc_no", *documents.columns)
+    """The document of each picked visit, built once however popular it is."""
+    return build_documents(charts_of(hospital, picks), profile)

@@ -14,13 +14,11 @@ from chartspark.operators.selection import (
     registrations_of,
     visits_of,
 )
-from chartspark.plans.history.documents import picked_documents, store_picks
+from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.plans.history.request import HistoryRequest
 from chartspark.profiles import HISTORY, HISTORY_V1, Profile
 from chartspark.sources.hospital import Hospital, Source
 
-MOST_VISITS_PER_REPLY = 10_000
-
 
 def patient_history(
     spark: SparkSession,
@@ -40,7 +38,7 @@ def patient_history(
     """
     request = HistoryRequest.checked(mrn, name, date_from, date_to, last_n)
     hospital = Hospital.at(spark, source)
-    return picked_documents(hospital, *_pick(hospital, request, version)).drop("request_id")
+    return _in_reading_order(hospital, *_pick(hospital, request, version)).drop("question")
 
 
 def patient_history_reply(
@@ -55,16 +53,14 @@ def patient_history_reply(
 ) -> DataFrame:
     """The same call as ``patient_history``, as one row with the JSON reply that callers expect.
 
-    A reply is a single text, so a call that selects too many visits is refused, not cut short.
+    A reply is a single text, built by one task; for a very long history, take the rows instead.
     """
     request = HistoryRequest.checked(mrn, name, date_from, date_to, last_n)
     hospital = Hospital.at(spark, source)
     picks, profile = _pick(hospital, request, version)
-    if (count := picks.count()) > MOST_VISITS_PER_REPLY:
-        raise ValueError(f"{count} visits are too many for one reply; use patient_history")
-    call = spark.range(1).toDF("request_id")
-    documents = picked_documents(hospital, picks, profile)
-    return fold_replies(call, documents, "request_id", ["doc_no"], profile).drop("request_id")
+    call = spark.range(1).toDF("question")
+    documents = _in_reading_order(hospital, picks, profile)
+    return fold_replies(call, documents, "question", ["doc_no"], profile).drop("question")
 
 
 def patient_history_by_mrn(
@@ -103,14 +99,20 @@ def patient_history_v1(
 
 
 def _pick(hospital: Hospital, request: HistoryRequest, version: int) -> tuple[DataFrame, Profile]:
-    """A single call is a batch of one request, numbered 0."""
+    """A single call is a batch of one question, numbered 0."""
     if version == 1:
         visits, profile = _matching_visits(hospital, request), HISTORY_V1
     elif version == 2:
         visits, profile = _registered_visits(hospital, request), HISTORY
     else:
         raise ValueError(f"version must be 1 or 2, not {version!r}")
-    return store_picks(visits.withColumn("request_id", F.lit(0))), profile
+    return store_picks(visits.withColumn("question", F.lit(0))), profile
+
+
+def _in_reading_order(hospital: Hospital, picks: DataFrame, profile: Profile) -> DataFrame:
+    documents = picked_documents(hospital, picks, profile)
+    numbered = documents.join(reading_order(picks), "visit_id")
+    return numbered.select("question", "doc_no", *documents.columns)
 
 
 def _registered_visits(hospital: Hospital, request: HistoryRequest) -> DataFrame:

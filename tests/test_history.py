@@ -12,7 +12,6 @@ from chartspark.operators.charts import Charts
 from chartspark.operators.documents import build_documents
 from chartspark.operators.replies import fail_on_parse_error, flatten_replies
 from chartspark.plans.exchange.tables import load_replies
-from chartspark.plans.history import single
 from chartspark.plans.history.batch import patient_history_batch
 from chartspark.plans.history.export import patient_history_json_export
 from chartspark.plans.history.request import HistoryRequest
@@ -86,17 +85,13 @@ def test_a_batch_answers_each_request_as_a_single_call_does(spark, hospital_of):
         assert_same_rows(answers.where(F.col("request_id") == number)[alone.column_names], alone)
 
 
-def test_a_single_reply_is_whole_or_refused(spark, odd, monkeypatch):
+def test_a_single_reply_is_whole(spark, odd):
     year = {"mrn": 99999, "date_from": "2025-01-01", "date_to": "2025-12-31"}
     expected = run_sql(f"{statement('patient_history_by_mrn')} ORDER BY doc_no", odd)["visit_id"]
     reply = json.loads(patient_history_reply(spark, odd, **year).first().json_result)
     assert [document["VisitID"] for document in reply["Visits"]] == expected.to_pylist()
     assert patient_history_reply(spark, odd, name="no one").collect() == [([], 0, "[]")]
 
-    monkeypatch.setattr(single, "MOST_VISITS_PER_REPLY", len(expected) - 1)
-    with pytest.raises(ValueError, match="too many for one reply"):
-        patient_history_reply(spark, odd, **year)
-
 
 def test_exported_replies_parse_to_each_patients_newest_documents(spark, hospital_of):
     tables = odd_tables(seed=3)

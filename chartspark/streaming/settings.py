@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 
 from chartspark.functions.requests import SETTING_CHANGES, calls, setting_key_error
 from chartspark.operators.keyed_changes import apply_outcomes, replay_changes
-from chartspark.operators.skew import join_summary
 from chartspark.plans.gateway.lookups import SETTING_KEY
 from chartspark.plans.gateway.settings import CALL_ORDER, as_changes
 from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import FLAG, ID, columns, schema_of
-from chartspark.sources.upserts import UpsertTable
+from chartspark.sources.upserts import Journal, UpsertTable
 from chartspark.streaming.runner import for_each_batch, start
 
 _COLUMNS = (*SETTING_KEY, "parameter_value", "request_id")
@@ -27,23 +26,24 @@ def apply_arriving_changes(
 ) -> StreamingQuery:
     """Merge the stream's inserts, updates and deletes into a table that starts as ``settings``."""
     spark = settings.sparkSession
-    table, journal = _table(spark, output), BatchedOutput(spark, f"{output}/calls")
+    changes = as_changes(requests.where(calls(*SETTING_CHANGES) & setting_key_error().isNull()))
+    journal = Journal(BatchedOutput(spark, f"{output}/journal"), changes.schema, SETTING_KEY)
+    table = _table(spark, output)
     if table.last_batch() is None:
         unchanged = {"request_id": F.lit(None).cast("long"), "is_present": F.lit(True)}
         table.write(0, settings.withColumns(unchanged))
     original = table.batches.read(schema_of("setting_parameters"), only=[0])
 
     def merge(batch: DataFrame, number: int) -> None:
-        journal.batch(number).publish(batch)
+        journal.append(number, batch)
         touched = batch.select(*SETTING_KEY).distinct()
-        history = join_summary(journal.read(batch.schema), touched, SETTING_KEY, "left_semi")
+        history = journal.rows_of(touched, number)
         before = original.join(touched, SETTING_KEY, "left_semi")
         outcomes = replay_changes(before, history, SETTING_KEY, CALL_ORDER)
         after = apply_outcomes(before, outcomes, SETTING_KEY, CALL_ORDER)
         present = after.select(*_COLUMNS, F.lit(True).alias("is_present"))
         table.write(number + 1, touched.join(present, SETTING_KEY, "left").fillna(False))
 
-    changes = as_changes(requests.where(calls(*SETTING_CHANGES) & setting_key_error().isNull()))
     return start(for_each_batch(changes, merge), output, every)
 
 

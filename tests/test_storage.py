@@ -8,9 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chartspark.plans.clinical.laboratory import lab_result_trends
+from chartspark.sources import outputs
 from chartspark.sources.outputs import BatchedOutput, Output
 from chartspark.sources.scratch import materialize, scratch_step, shared_folder
-from chartspark.sources.upserts import UpsertTable
+from chartspark.sources.upserts import Journal, UpsertTable
 from tests.support.compare import assert_same_rows, column
 from tests.support.tables import AS_IF_HUGE, settings
 
@@ -46,6 +47,39 @@ def test_each_key_shows_its_newest_row_and_a_batch_can_be_rewritten(spark, outpu
     assert sorted(table.read().collect()) == expected
 
 
+def test_a_stop_between_the_two_renames_loses_no_version(spark, output, monkeypatch):
+    table, move = Output.under(spark, output, "table"), outputs.move
+    table.publish(spark.range(1))
+
+    def stop_before_showing(session, source, target):
+        assert "_versions" in target, "stopped by the test"
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(outputs, "move", stop_before_showing)
+        table.publish(spark.range(2))
+    assert table.read().count() == 2
+    table.publish(spark.range(3))
+    assert spark.read.parquet(table.folder).count() == 3
+
+
+def test_compaction_bounds_the_folders_read_and_replays_change_nothing(spark, output):
+    def folders(rows) -> int:
+        return len({Path(file).parent for file in rows.inputFiles()})
+
+    schema = spark.range(1).withColumn("value", F.lit(0)).schema
+    table = UpsertTable(BatchedOutput(spark, f"{output}/table"), schema, ["id"], compact_every=3)
+    journal = Journal(BatchedOutput(spark, f"{output}/journal"), schema, ["id"])
+    for number in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7, 7, 8, 9, 10):
+        rows = spark.range(number % 4, number % 4 + 1).withColumn("value", F.lit(number))
+        table.write(number, rows)
+        journal.append(number, rows)
+        assert folders(table.read()) <= 3
+    assert sorted(table.read().collect()) == [(0, 8, 8), (1, 9, 9), (2, 10, 10), (3, 7, 7)]
+    history = journal.rows_of(spark.range(2, 4), 10)
+    assert (column(history, "value"), folders(history)) == ([2, 3, 6, 7, 10], 3)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_step_removes_only_its_own(spark, tmp_path):
     def labels() -> list[str]:
         return sorted(mark.parent.name.split("-")[0] for mark in Path(tmp_path).rglob("_SUCCESS"))

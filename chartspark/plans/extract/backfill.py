@@ -1,7 +1,7 @@
 """The whole extract as numbered pages, in a run that can be stopped and resumed.
 
 Building pages one by one would scan the clinical tables once per page. Instead all remaining
-visits get their page number at once, and the pages are built and committed in a few large runs.
+visits get their page number at once, and the pages are built and committed many at a time.
 """
 
 import math
@@ -31,10 +31,6 @@ MANIFEST_SCHEMA = columns(
     section_count=ID,
 )
 
-# Every commit scans the sources, so by default there are few, and none is small.
-_USUAL_COMMITS = 8
-_FEWEST_VISITS_PER_COMMIT = 5_000_000
-
 
 @dataclass(frozen=True)
 class Backfill:
@@ -58,9 +54,11 @@ class Backfill:
 
     def position(self) -> tuple[int, int]:
         """The last listed page and its cursor."""
-        if not self.manifest.complete():
+        last = self.manifest.last()
+        if last is None:
             return 0, FIRST_CURSOR
-        return tuple(self.read_manifest().agg(F.max("page_no"), F.max("next_cursor")).first())
+        pages = self.manifest.read(MANIFEST_SCHEMA, only=[last])
+        return tuple(pages.agg(F.max("page_no"), F.max("next_cursor")).first())
 
 
 def extract_paged_backfill(
@@ -68,15 +66,17 @@ def extract_paged_backfill(
     source: Source,
     output: str | None = None,
     limit: int = 100,
-    pages_per_commit: int | None = None,
+    pages_per_commit: int = 200,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Store the extract in pages of ``limit`` visits, and return the manifest of their cursors.
 
     A page is listed only once its documents are stored, and a run starts behind the last listed
-    page. ``max_commits`` ends a run early, to fit it into a maintenance window.
+    page. A stop loses at most ``pages_per_commit`` pages. Each commit scans the sources for its
+    range of visits, so raise it until a commit keeps the cluster busy. ``max_commits`` ends a run
+    early, to fit it into a maintenance window.
     """
-    if pages_per_commit is not None and pages_per_commit <= 0:
+    if pages_per_commit <= 0:
         raise ValueError(f"pages_per_commit must be positive, not {pages_per_commit}")
     hospital = Hospital.at(spark, source)
     backfill = Backfill.at(spark, output_folder(spark, output))
@@ -85,11 +85,8 @@ def extract_paged_backfill(
     visits = materialize(into_pages(keys, cursor, limit, first_page=listed + 1), "pages")
     pages = _page_bounds(visits, cursor)
     page_count = math.ceil(visits.count() / limit)
-    step = pages_per_commit or math.ceil(
-        max(page_count / _USUAL_COMMITS, _FEWEST_VISITS_PER_COMMIT / limit)
-    )
-    for first in range(listed + 1, listed + page_count + 1, step)[:max_commits]:
-        in_commit = F.col("page_no").between(first, first + step - 1)
+    for first in range(listed + 1, listed + page_count + 1, pages_per_commit)[:max_commits]:
+        in_commit = F.col("page_no").between(first, first + pages_per_commit - 1)
         selection = visits.where(in_commit & took_place(hospital.codes))
         with scratch_step(spark):
             documents = build_documents(charts_of(hospital, selection), EXTRACT)

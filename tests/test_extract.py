@@ -31,8 +31,8 @@ def test_json_lines_omit_nulls_and_a_rerun_replaces_them(spark, hospital_of, out
     extract_visit_documents(spark, source, output, "json")
     assert column(extract_visit_documents(spark, source, output, "json"), "visit_id") == [1, 2]
 
-    current = Path(output, "documents", "v000002")
-    written = {f.parent.name: json.loads(f.read_text()) for f in current.glob("*/*.json")}
+    current = Path(output, "documents")
+    written = {f.parent.name: json.loads(f.read_text()) for f in current.rglob("*.json")}
     assert written == {
         "year=2026": {
             "visit_id": 1,
@@ -44,6 +44,21 @@ def test_json_lines_omit_nulls_and_a_rerun_replaces_them(spark, hospital_of, out
     }
 
 
+def test_any_reader_sees_each_visit_once_after_reruns_and_failures(
+    spark, hospital_of, output, monkeypatch
+):
+    extract_visit_documents(spark, hospital_of(visits=[visit(1), visit(2)]), output)
+    foreign = Path(output, "documents", "_notes.txt")
+    foreign.write_text("someone else's file")
+    extract_visit_documents(spark, hospital_of(visits=[visit(2), visit(3)]), output)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        fail_when_writing(patch, "/documents/")
+        extract_visit_documents(spark, hospital_of(visits=[visit(4)]), output)
+    assert column(spark.read.parquet(f"{output}/documents"), "visit_id") == [2, 3]
+    assert sorted(pq.read_table(f"{output}/documents")["visit_id"].to_pylist()) == [2, 3]
+    assert foreign.exists()
+
+
 def test_a_missing_column_or_a_wrong_format_fails_the_extract(spark, hospital_of):
     source = hospital_of()
     with pytest.raises(ValueError, match="unknown format"):
@@ -103,6 +118,19 @@ def test_a_backfill_resumes_after_a_stop_and_after_a_crash(spark, odd, output, m
     assert files_under(output) == written
 
 
+def test_a_backfill_with_default_options_keeps_its_work_when_stopped(
+    spark, hospital_of, output, monkeypatch
+):
+    source = hospital_of(visits=[visit(number) for number in range(1, 20_051)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        fail_when_writing(patch, "batch000000201")
+        extract_paged_backfill(spark, source, output)
+    first_commit = files_under(f"{output}/documents/batch000000001")
+    assert Backfill.at(spark, output).position() == (200, 20_000)
+    assert extract_paged_backfill(spark, source, output).count() == 201
+    assert files_under(f"{output}/documents/batch000000001") == first_commit
+
+
 @pytest.mark.parametrize("hospital", ["odd", "sample"])
 def test_a_refresh_equals_comparing_two_whole_extracts(spark, odd, samples, hospital):
     source = odd if hospital == "odd" else str(samples / "sf0.01")

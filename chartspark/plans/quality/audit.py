@@ -13,19 +13,7 @@ from chartspark.sources.files import FULL_TIMESTAMPS
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
 from chartspark.sources.schemas import schema_of
-
-# What the audit keeps of a chart entry. Its kind and id find the clinical text again, which is
-# most of the hospital's data and need not be shuffled to check a link.
-_ENTRY_HEADER = (
-    "kind",
-    "entry_id",
-    "visit_id",
-    "mrn",
-    "entry_date",
-    "paramedic_name",
-    "is_deleted",
-    "recorded_at",
-)
+from chartspark.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -37,7 +25,7 @@ class _Audit:
     checks: Mapping[str, Column]
 
     def offending_rows(self) -> DataFrame:
-        kept = [name for name in schema_of(self.relation).names if name in self.facts.columns]
+        row = F.struct(*schema_of(self.relation).names)
         counts = F.array(*(count.cast("long") for count in self.checks.values()))
         verdicts = F.map_from_arrays(F.lit(list(self.checks)), counts)
         return (
@@ -45,7 +33,7 @@ class _Audit:
             .select(
                 F.explode(verdicts).alias("check_name", "copies"),
                 F.lit(self.relation).alias("relation"),
-                F.to_json(F.struct(*kept), FULL_TIMESTAMPS).alias("row"),
+                F.to_json(row, FULL_TIMESTAMPS).alias("row"),
             )
             .where(F.col("copies") > 0)
         )
@@ -60,7 +48,7 @@ def source_integrity_audit(
 ) -> DataFrame:
     """Count the rows that fail each of eight checks, and store them as ``offending_rows``.
 
-    That table has the check's name, how many copies offend, the relation and the row as JSON.
+    That table has the check's name, how many copies offend, the relation and the whole row as JSON.
     """
     hospital = Hospital.at(spark, source)
     audits = [build(hospital) for build in (_visits, _entries, _orders, _results, _lines)]
@@ -77,11 +65,15 @@ def _visits(hospital: Hospital) -> _Audit:
 
 
 def _entries(hospital: Hospital) -> _Audit:
-    records = hospital["chart_entries"].groupBy(*_ENTRY_HEADER).count()
+    """Clinical text is most of the hospital's data, so it is fetched for the offenders only."""
+    entries, key = hospital["chart_entries"], ["kind", "entry_id"]
+    records = _with_visit(entries.groupBy(*key, "visit_id", "mrn").count(), hospital)
     copies = F.col("count")
     checks = {name: F.when(is_bad, copies) for name, is_bad in _filing_checks("entry").items()}
     checks["repeated_entry"] = copies - 1
-    return _Audit("chart_entries", _with_visit(records, hospital), checks)
+    offenders = records.where(F.greatest(*checks.values()) > 0).select(*key, "count", "visit")
+    whole = entries.join(materialize(offenders, "offenders"), key).distinct()
+    return _Audit("chart_entries", whole, checks)
 
 
 def _orders(hospital: Hospital) -> _Audit:

@@ -29,5 +29,5 @@ def test_offending_rows_are_stored_under_every_check_they_fail(spark, hospital_o
     ]
     rows = {row.relation: json.loads(row.row) for row in stored}
     saved = {"recorded_at": "2026-01-01T00:00:00.000000"}
-    assert rows["chart_entries"] == entry("note", 2, mrn=8) | saved
+    assert rows["chart_entries"] == entry("note", 2, mrn=8, note_text="x") | saved
     assert rows["lab_results"] == {"charge_transaction_id": 1, "text_value": "x"} | saved

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartspark.sources.schemas import TEXT, columns, conform, schema_of
+from chartspark.sources.schemas import NEVER_NULL, TEXT, columns, conform, schema_of
 
 FORMATS = ("parquet", "json", "csv")
 
@@ -57,7 +58,7 @@ def read_relation(
     if file_format == "parquet":
         return conform(reader.load(location), relation)
     if file_format == "json":
-        return reader.schema(schema).load(location)
+        return _with_its_keys(reader.schema(schema).load(location), relation)
 
     # CSV columns may come in any order, and the header shows which line ending was used.
     first_line = spark.read.text(location, lineSep="\n").first()
@@ -79,3 +80,12 @@ def write_files(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(location)
+
+
+def _with_its_keys(rows: DataFrame, relation: str) -> DataFrame:
+    """JSON omits nulls, so a misspelt or missing key shows only in the columns that have none."""
+    absent = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in NEVER_NULL[relation]))
+    (lacking,) = rows.agg(F.max(absent)).first()
+    if lacking:
+        raise ValueError(f"{relation} lacks the columns {lacking} in some of its rows")
+    return rows

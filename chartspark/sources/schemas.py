@@ -210,6 +210,22 @@ RELATIONS = {
     "service_logs": columns(host_name=TEXT, file_name=TEXT, line_no=ID, line_text=TEXT),
 }
 
+# The columns that every row of a relation has.
+NEVER_NULL = {
+    "persons": ("kind", "person_id"),
+    "registrations": ("registration_id", "registration_no"),
+    "visits": ("visit_id", "recorded_at"),
+    "chart_entries": ("entry_id", "kind", "recorded_at"),
+    "detail_lines": ("kind", "parent_id"),
+    "exam_orders": ("transaction_id", "kind", "recorded_at"),
+    "lab_results": ("charge_transaction_id", "recorded_at"),
+    "imaging_headers": ("result_id",),
+    "item_master": ("item_id",),
+    "setting_parameters": ("healthcare_id", "parameter_code"),
+    "api_requests": ("request_id", "received_at", "endpoint"),
+    "service_logs": ("host_name", "file_name", "line_no", "line_text"),
+}
+
 
 def schema_of(relation: str) -> StructType:
     if relation not in RELATIONS:

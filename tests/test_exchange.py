@@ -63,6 +63,13 @@ def test_loading_refuses_what_it_cannot_read_exactly(spark, tmp_path):
         load_relation(spark, "imaging_headers", str(export), "csv")
 
 
+def test_json_without_its_key_columns_is_refused(spark, tmp_path):
+    good = '{"visit_id": 2, "recorded_at": "2026-01-01T00:00:00"}'
+    (tmp_path / "visits.json").write_text(good + '\n{"VisitID": 1, "MRN": 5}\n')
+    with pytest.raises(ValueError, match="visits lacks the columns visit_id, recorded_at"):
+        Hospital(spark, str(tmp_path), "json").held_visits()
+
+
 def test_supplied_tables_take_the_declared_types(spark):
     supplied = spark.sql("SELECT '5' AS charge_transaction_id, 1 AS result_id, 0 AS extra")
     headers = Hospital(spark, tables={"imaging_headers": supplied})["imaging_headers"]
@@ -84,7 +91,7 @@ def test_json_rows_parse_back_to_the_source_rows(spark, odd, output):
     assert sorted(fingerprint(parse(text)) for text in texts) == sorted(map(fingerprint, source))
     assert all(parse(row["json_row"]).get("item_id") == row["item_id"] for row in exported)
 
-    files = Path(output, "lab_results", "v000001").glob("part-*")
+    files = Path(output, "lab_results").glob("*/part-*")
     assert sorted(line for file in files for line in file.read_text().splitlines()) == texts
 
 

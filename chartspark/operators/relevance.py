@@ -1,26 +1,20 @@
 """Ranking visits by their words.
 
-Scores are BM25, and related words are chosen by their offer weight; both as in Robertson and
-Zaragoza, "The Probabilistic Relevance Framework: BM25 and Beyond", 2009.
+Scores are BM25, as in Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and
+Beyond", 2009.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.functions.text import words
 from chartspark.operators.ordering import first_per_group
 from chartspark.sources.scratch import materialize
 
 _SATURATION = 1.2
 _LENGTH_EFFECT = 0.75
 
-# A word in more of the visits than this is a label or a stock phrase, and tells nothing.
-_COMMONEST_SHARE = 0.3
-
 
 @dataclass(frozen=True, eq=False)
 class WordCounts:
@@ -32,106 +26,54 @@ class WordCounts:
     mean_length: float
 
     @classmethod
-    def of_keywords(
-        cls, sections: DataFrame, visits: DataFrame, keywords: Sequence[str]
-    ) -> "WordCounts":
-        """Count a few words in the visits' sections. Only counts are shuffled, never text."""
-        wanted = F.filter("tokens", lambda token: token.isin(*keywords))
-        return cls._stored(_tally(sections, wanted).join(visits, "visit_id", "left_semi"), visits)
-
-    @classmethod
-    def of_all_words(
-        cls, sections: DataFrame, visits: DataFrame, phrases: Sequence[str] = ()
-    ) -> "WordCounts":
-        """Count every word, and each of the lower-case ``phrases`` as one more word."""
-        wanted = F.col("tokens")
-        if phrases:
-            any_phrase = F.lit(rf"\b(?=({'|'.join(map(re.escape, phrases))})\b)")
-            wanted = F.concat(wanted, F.regexp_extract_all(F.lower("section_text"), any_phrase))
-        # A text is smaller than its counts, so here the sections are what meets the visits.
-        return cls._stored(_tally(sections.join(visits, "visit_id", "left_semi"), wanted), visits)
-
-    @classmethod
-    def _stored(cls, tallies: DataFrame, visits: DataFrame) -> "WordCounts":
+    def of(cls, tallies: DataFrame, visit_count: int) -> "WordCounts":
+        """Store a ``tally`` of so many visits, of which those without text have no rows."""
         tallies = materialize(tallies, "word-counts")
         lengths = tallies.where(F.isnull("word")).drop("word").toDF("visit_id", "token_count")
         (total,) = lengths.agg(F.sum("token_count")).first()
-        visit_count = visits.count()
         mean_length = total / visit_count if total else 1.0
         return cls(tallies.where(F.isnotnull("word")), lengths, visit_count, mean_length)
 
-    def best_visits(self, queries: Sequence[dict[str, float]], top: int) -> DataFrame:
-        """The ``top`` visits for each query, a mapping from its words to their weights.
-
-        Gives query_no (from 1), visit_id, token_count, matched_words, score and hit_rank. Ranks
-        follow the score to six decimals, so the order of summation cannot change them.
-        """
-        terms = [(no, *term) for no, query in enumerate(queries, 1) for term in query.items()]
-        hits = self.counts.where(F.col("word").isin([word for _, word, _ in terms]))
-        asked = F.array(*(F.struct(*map(F.lit, term)) for term in terms))
-        asked = asked.cast("array<struct<query_no:int,word:string,weight:double>>")
+    def vocabulary(self) -> DataFrame:
+        """Each word with its ``rarity`` and the ``share`` of visits that use it."""
         holders = F.count("*")
         rarity = F.log(1 + (self.visit_count - holders + 0.5) / (holders + 0.5))
-        weights = (
-            hits.groupBy("word")
-            .agg(rarity.alias("rarity"))
-            .withColumn("term", F.explode(F.filter(asked, lambda t: t["word"] == F.col("word"))))
-            .select("word", "rarity", "term.query_no", "term.weight")
-        )
+        share = holders / self.visit_count
+        return self.counts.groupBy("word").agg(rarity.alias("rarity"), share.alias("share"))
+
+    def postings(self) -> DataFrame:
+        """Each word of each visit with its ``strength``; times its rarity, that is its score."""
         frequency = F.col("frequency")
         length = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("token_count") / self.mean_length
         strength = (_SATURATION + 1) * frequency / (frequency + _SATURATION * length)
-        scores = (
-            # One row per word of the queries, which were passed in as a list.
-            hits.join(F.broadcast(weights), "word")
-            .join(self.lengths, "visit_id")
-            .groupBy("query_no", "visit_id", "token_count")
-            .agg(
-                F.sort_array(F.collect_list("word")).alias("matched_words"),
-                F.sum(F.col("weight") * F.col("rarity") * strength).alias("score"),
-            )
-        )
-        best_first = [F.round("score", 6).desc(), "visit_id"]
-        return first_per_group(scores, ["query_no"], best_first, top, "hit_rank")
-
-    def telling_words(self, hits: DataFrame, top: int) -> DataFrame:
-        """Per query_no, the ``top`` words that best set its hits apart from all other visits.
-
-        ``hits`` is a result of ``best_visits``. Each word comes with an ``offer`` above zero, and
-        none starts with a digit.
-        """
-        sizes = hits.groupBy("query_no").agg(F.count("*").alias("hit_count"))
-        everywhere = (
-            self.counts.groupBy("word")
-            .agg(F.count("*").alias("holders"))
-            .where(F.col("word") >= "a")
-            .where(F.col("holders") <= _COMMONEST_SHARE * self.visit_count)
-        )
-        inside, outside = F.col("inside"), F.col("holders") - F.col("inside")
-        odds_inside = (inside + 0.5) / (F.col("hit_count") - inside + 0.5)
-        odds_outside = (outside + 0.5) / (self.visit_count - F.col("hit_count") - outside + 0.5)
-        offers = (
-            self.counts.join(hits.select("query_no", "visit_id"), "visit_id")
-            .groupBy("query_no", "word")
-            .agg(F.count("*").alias("inside"))
-            .join(sizes, "query_no")
-            .join(everywhere, "word")
-            .select("query_no", "word", (inside * F.log(odds_inside / odds_outside)).alias("offer"))
-            .where(F.col("offer") > 0)
-        )
-        return first_per_group(offers, ["query_no"], [F.desc("offer"), "word"], top)
-
-
-def _tally(sections: DataFrame, wanted: Column) -> DataFrame:
-    """Per visit, the frequency of each ``wanted`` word, a list taken from a section's tokens.
+        sized = self.counts.join(self.lengths, "visit_id")
+        return sized.select("word", "visit_id", "token_count", strength.alias("strength"))
+
+
+def tally(sections: DataFrame, tokens: Column, wanted: Column) -> DataFrame:
+    """Per visit, the frequency of each ``wanted`` word, a list made from a section's ``tokens``.
 
     A null word stands for the visit's length, which so needs no pass of its own.
     """
     amount = F.when(F.isnull("word"), F.col("length")).otherwise(1)
     return (
-        sections.withColumn("tokens", words("section_text"))
+        sections.withColumn("tokens", tokens)
         .select("visit_id", F.size("tokens").alias("length"), wanted.alias("wanted"))
         .withColumn("word", F.explode(F.array_append("wanted", None)))
         .groupBy("visit_id", "word")
         .agg(F.sum(amount).alias("frequency"))
     )
+
+
+def best_visits(matches: DataFrame, top: int) -> DataFrame:
+    """The ``top`` visits per question_no, from postings that carry their word's ``weight`` in it.
+
+    Gives question_no, visit_id, token_count, matched_words, score and hit_rank. Ranks follow the
+    score to six decimals, so the order of summation cannot change them.
+    """
+    scores = matches.groupBy("question_no", "visit_id", "token_count").agg(
+        F.sort_array(F.collect_list("word")).alias("matched_words"),
+        F.sum(F.col("weight") * F.col("strength")).alias("score"),
+    )
+    best_first = [F.round("score", 6).desc(), "visit_id"]
+    return first_per_group(scores, ["question_no"], best_first, top, "hit_rank")

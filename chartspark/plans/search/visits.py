@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartspark.operators.charts import Charts, charts_of
+from chartspark.functions.text import words
 from chartspark.operators.documents import build_documents
-from chartspark.operators.relevance import WordCounts
+from chartspark.operators.relevance import WordCounts, best_visits, tally
 from chartspark.operators.sections import candidate_sections
 from chartspark.plans.extract.documents import extract_charts
+from chartspark.plans.search.index import SearchIndex
 from chartspark.profiles import EXTRACT
 from chartspark.sources.hospital import Hospital, Source
-from chartspark.sources.scratch import materialize
+from chartspark.sources.outputs import Versions
 
 # Breathless with swollen legs; feverish with painful urination; a weak side and slurred speech.
 EXAMPLE_QUESTIONS = (
@@ -22,83 +23,52 @@ EXAMPLE_QUESTIONS = (
     "lemah separuh badan dan bicara pelo",
 )
 
-_FEEDBACK_VISITS = 50
-_RELATED_WORDS = 12
-
-# The most telling related word counts this much beside a word of the question itself.
-_RELATED_WEIGHT = 0.75
-
 
 def search_visit_documents(
     spark: SparkSession, source: Source, keywords: str = "sesak demam menggigil", top: int = 100
 ) -> DataFrame:
-    """The documents that best match some keywords, by BM25."""
+    """The documents that best match some keywords, by BM25. Only counts are shuffled, never text."""
+    wanted = [word.lower() for word in re.findall("[A-Za-z0-9]+", keywords)]
+    if not wanted:
+        raise ValueError(f"there is no word to search for in {keywords!r}")
     charts = extract_charts(Hospital.at(spark, source))
-    query = dict.fromkeys(_words(keywords), 1.0)
-    counts = WordCounts.of_keywords(candidate_sections(charts, EXTRACT), charts.visits, list(query))
-    # The broadcast holds ``top`` rows at most.
-    hits = charts.visits.join(F.broadcast(counts.best_visits([query], top)), "visit_id")
+    found = F.filter("tokens", lambda token: token.isin(wanted))
+    tallies = tally(candidate_sections(charts, EXTRACT), words("section_text"), found)
+    extracted = tallies.join(charts.visits, "visit_id", "left_semi")
+    counts = WordCounts.of(extracted, charts.visits.count())
+    weights = counts.vocabulary().withColumns({"question_no": F.lit(1), "weight": F.col("rarity")})
+    # The broadcasts hold a row per keyword, and ``top`` rows.
+    best = best_visits(counts.postings().join(F.broadcast(weights), "word"), top)
+    hits = charts.visits.join(F.broadcast(best), "visit_id")
     return hits.select("visit_id", "hit_rank", "mrn", "token_count", "score")
 
 
 def retrieve_visits_by_meaning(
-    spark: SparkSession, source: Source, questions: Sequence[str] = EXAMPLE_QUESTIONS, top: int = 20
+    spark: SparkSession,
+    source: Source,
+    questions: Sequence[str] | DataFrame = EXAMPLE_QUESTIONS,
+    top: int = 20,
+    index: str | None = None,
+    rebuild_index: bool = False,
+    feedback_visits: int = 50,
+    related_words: int = 12,
 ) -> DataFrame:
     """The documents most relevant to each free-text question, even where they use other words.
 
-    A first search finds visits that share the question's words and phrases. What sets those visits
-    apart, such as their diagnosis or companion symptoms, is then added to the question for a
-    second search. So meaning is learnt from the hospital's own records, in their own language.
-    Each row is an extracted document, with question_words and related_words to tell why.
-    """
-    if not questions:
-        raise ValueError("at least one question is needed")
-    charts = extract_charts(Hospital.at(spark, source))
-    phrases = [_phrases(question) for question in questions]
-    queries = [dict.fromkeys([*_words(q), *pairs], 1.0) for q, pairs in zip(questions, phrases)]
-    sections = candidate_sections(charts, EXTRACT)
-    counts = WordCounts.of_all_words(sections, charts.visits, sorted(set().union(*phrases)))
-    hits = materialize(counts.best_visits(_with_related_words(counts, queries), top), "hits")
-    number = F.col("query_no")
-    asked = F.element_at(F.array(*(F.lit(list(query)) for query in queries)), number)
-    documents = _documents_of(hits, charts)
-    return hits.join(documents, "visit_id").select(
-        number.alias("question_no"),
-        F.element_at(F.lit(list(questions)), number).alias("question"),
-        "hit_rank",
-        F.round("score", 6).alias("score"),
-        F.array_intersect("matched_words", asked).alias("question_words"),
-        F.array_except("matched_words", asked).alias("related_words"),
-        *documents.columns,
-    )
-
-
-def _with_related_words(
-    counts: WordCounts, queries: list[dict[str, float]]
-) -> list[dict[str, float]]:
-    feedback = counts.best_visits(queries, _FEEDBACK_VISITS).select("query_no", "visit_id")
-    related = counts.telling_words(materialize(feedback, "feedback"), _RELATED_WORDS).collect()
-    widened = []
-    for number, query in enumerate(queries, 1):
-        offers = {row.word: row.offer for row in related if row.query_no == number}
-        scale = _RELATED_WEIGHT / max(offers.values(), default=1)
-        widened.append({word: offer * scale for word, offer in offers.items()} | query)
-    return widened
+    Questions are texts in any script, or a table of ``question_no`` and ``question``. Each is
+    widened by the ``related_words`` that best set its ``feedback_visits`` first hits apart. A row
+    is an extracted document, with question_words and related_words to tell why it was found.
 
-
-def _words(text: str) -> list[str]:
-    found = [word.lower() for word in re.findall("[A-Za-z0-9]+", text)]
-    if not found:
-        raise ValueError(f"there is no word to search for in {text!r}")
-    return found
-
-
-def _phrases(question: str) -> list[str]:
-    """Pairs of nearby words. Charts name a symptom in two words where a question may use three."""
-    words = _words(question)
-    return [" ".join(pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
-
-
-def _documents_of(hits: DataFrame, charts: Charts) -> DataFrame:
-    visits = materialize(charts.visits.join(hits, "visit_id", "left_semi"), "hit-visits")
-    return build_documents(charts_of(charts.hospital, visits, visits), EXTRACT)
+    The index is built under the folder ``index`` once. Later calls read only that, and not the
+    source, until ``rebuild_index`` brings it up to date.
+    """
+    if not isinstance(questions, DataFrame):
+        if not questions:
+            raise ValueError("at least one question is needed")
+        listed = spark.range(1).select(F.posexplode(F.lit(list(questions))))
+        questions = listed.select(F.col("pos") + 1, "col").toDF("question_no", "question")
+    versions = Versions.under(spark, index, "search_index")
+    if rebuild_index or not versions.current():
+        charts = extract_charts(Hospital.at(spark, source))
+        SearchIndex.build(build_documents(charts, EXTRACT), versions)
+    return SearchIndex.load(versions).answer(questions, top, feedback_visits, related_words)

@@ -47,3 +47,18 @@ def test_hits_are_the_extracted_documents_in_order_of_score_despite_odd_rows(spa
 def test_a_search_needs_a_word(spark, odd):
     with pytest.raises(ValueError, match="no word"):
         search_visit_documents(spark, odd, "?!")
+
+
+def test_a_stored_index_answers_a_table_of_questions_without_the_source(spark, hospital_of, output):
+    notes = ["кашель сухой", "dosis 500mg", "nyéri dada", "katarak"]
+    source = hospital_of(
+        visits=[visit(number) for number in range(1, 5)],
+        chart_entries=[entry("note", n, visit_id=n, note_text=t) for n, t in enumerate(notes, 1)],
+    )
+    texts = ["КАШЕЛЬ", "500mg", "nyéri", "?!"]
+    first = sorted(retrieve_visits_by_meaning(spark, source, texts, index=output).collect())
+    assert [(hit.question_no, hit.visit_id) for hit in first] == [(1, 1), (2, 2), (3, 3)]
+
+    table = spark.createDataFrame(enumerate([*texts, None], 1), "question_no int, question string")
+    again = retrieve_visits_by_meaning(spark, f"{source}/gone", table, index=output)
+    assert sorted(again.collect()) == first

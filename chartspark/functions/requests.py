@@ -21,7 +21,7 @@ def request_error(codes: Codes) -> Column:
     """The first rule of its endpoint that a request breaks; null for a valid request."""
     return (
         F.when(calls("history/get"), history_error())
-        .when(calls("extract/get"), F.when(F.col("page_limit") <= 0, "bad_limit"))
+        .when(calls("extract/get"), extract_error())
         .when(calls("catalog/list"), catalog_error(codes))
         .when(calls("registration/get"), registration_error())
         .when(calls("settings/list"), setting_list_error())
@@ -44,6 +44,10 @@ def history_error() -> Column:
     )
 
 
+def extract_error() -> Column:
+    return F.when(F.col("page_limit") <= 0, "bad_limit")
+
+
 def catalog_error(codes: Codes) -> Column:
     missing = is_null_or_empty(strip_white_space("item_type"))
     unknown = item_type_code(codes).isNull()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from chartspark.functions.clinical import took_place
 from chartspark.operators.charts import SELECTION_KEYS, Charts, charts_of
 from chartspark.operators.documents import build_document_parts, build_documents, document_schema
-from chartspark.operators.replies import with_json_keys
+from chartspark.operators.replies import json_schema, with_json_keys
 from chartspark.operators.selection import page_after
 from chartspark.profiles import EXTRACT, LEGACY_EXTRACT
 from chartspark.sources.files import check_format
+from chartspark.sources.folders import find
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
 from chartspark.sources.scratch import materialize
@@ -95,6 +96,14 @@ def extract_page(
     return Page(documents, last_visit_id if last_of_page is None else last_of_page)
 
 
+def read_extract(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that ``extract_visit_documents`` stored under ``output``, in either format."""
+    version = Output.under(spark, output, "documents").require_current()
+    if find(spark, version, "*/*.json"):
+        return _as_documents(spark.read.json(version, json_schema(EXTRACT), mode="FAILFAST"))
+    return _as_documents(spark.read.schema(document_schema(EXTRACT)).parquet(version))
+
+
 def extract_charts(hospital: Hospital) -> Charts:
     """The charts of every visit that belongs in an extract."""
     return Charts(hospital, extractable(hospital["visits"], hospital))
@@ -108,6 +117,9 @@ def _publish(documents: DataFrame, table: Output) -> DataFrame:
     if table.file_format == "json":
         documents = documents.select(with_json_keys(EXTRACT).alias("json")).select("json.*")
     year = F.coalesce(F.substring("registration_date", 1, 4), F.lit("unknown"))
-    stored = table.publish(documents.withColumn("year", year), partition_by=["year"])
+    return _as_documents(table.publish(documents.withColumn("year", year), partition_by=["year"]))
+
+
+def _as_documents(stored: DataFrame) -> DataFrame:
     sections = F.col("sections").cast(document_schema(EXTRACT)["sections"].dataType)
     return stored.select(*EXTRACT.header_fields, sections.alias("sections"))

@@ -4,6 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions import log_lines as parts
+from chartspark.sources.schemas import MOMENT, TEXT
+
+PARSED_COLUMNS = {
+    "service": TEXT,
+    "log_stream": TEXT,
+    "ts_utc": MOMENT,
+    "log_level": TEXT,
+    "message": TEXT,
+    "line_text": TEXT,
+}
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -13,23 +13,33 @@ from chartspark.sources.scratch import materialize
 def read_log_lines(
     spark: SparkSession, folder: str, services: Sequence[str] | None = None, stream: str = "both"
 ) -> DataFrame:
-    """Every physical line of the chosen files, in the shape of the service_logs relation.
+    """Every physical line of the chosen files, in the shape of the service_logs relation."""
+    lines = numbered_lines(spark, [folder], **_options(services, stream))
+    named = lines.select(*_origin(F.col("file_path")), "line_no", line_text())
+    return named.where(is_chosen(F.col("file_name"), services, stream))
+
+
+def list_log_files(
+    spark: SparkSession, folder: str, services: Sequence[str] | None = None, stream: str = "both"
+) -> DataFrame:
+    """The host_name, file_name, file_path and size of the chosen files, none of which is opened."""
+    files = spark.read.format("binaryFile").options(**_options(services, stream))
+    listed = files.option("ignoreMissingFiles", "true").load(folder)
+    named = listed.select(*_origin(_file_path()), _file_path(), F.col("_metadata.file_size").alias("size"))
+    return named.where(is_chosen(F.col("file_name"), services, stream))
+
+
+def numbered_lines(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    """The file_path, line_no and raw ``value`` of every line in some files or folders.
 
     A large file is read by many tasks. Each numbers the lines of its own split, and the line
     counts of the splits before it are added afterwards. The lines are stored in between, so a
     file that grows or rotates meanwhile cannot shift the numbers.
     """
-    lines = materialize(
-        spark.read.options(**_options(services, stream))
-        .text(folder)
-        .select(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-        ),
-        "log-lines",
-    )
+    text = spark.read.options(**options).text(paths, lineSep="\n")
+    serial = F.monotonically_increasing_id().alias("serial")
+    located = text.select("value", _file_path(), "_metadata.file_block_start", serial)
+    lines = materialize(located, "log-lines")
     split = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     shifts = materialize(
@@ -39,8 +49,7 @@ def read_log_lines(
         "log-splits",
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    named = lines.join(shifts, split).select(*_origin(F.col("file_path")), line_no, _line_text())
-    return named.where(is_chosen(F.col("file_name"), services, stream))
+    return lines.join(shifts, split).select("file_path", line_no, "value")
 
 
 def stream_log_lines(
@@ -51,7 +60,7 @@ def stream_log_lines(
     A stream sees new files, not lines added to old ones, so ship logs here once they rotate.
     """
     lines = spark.readStream.options(**_options(services, stream)).text(folder)
-    named = lines.select(*_origin(F.col("_metadata.file_path")), _line_text())
+    named = lines.select(*_origin(_file_path()), line_text())
     return named.where(is_chosen(F.col("file_name"), services, stream))
 
 
@@ -66,17 +75,19 @@ def _options(services: Sequence[str] | None, stream: str) -> dict[str, str]:
     return {"pathGlobFilter": pattern, "recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def _origin(file_uri: Column) -> list[Column]:
-    """The names of the file and of its host's folder, with the URI's escapes undone."""
+def _file_path() -> Column:
+    """The path of the file being read, with the escapes of its URI undone."""
+    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(uri).alias("file_path")
 
-    def name(position: int) -> Column:
-        part = F.substring_index(F.substring_index(file_uri, "/", position), "/", 1)
-        return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
 
-    return [name(-2).alias("host_name"), name(-1).alias("file_name")]
+def _origin(path: Column) -> list[Column]:
+    host = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return [host.alias("host_name"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
-def _line_text() -> Column:
+def line_text() -> Column:
+    """The raw ``value`` of a line without the return of a CRLF ending."""
     line = F.col("value")
     without_return = F.left(line, F.length(line) - 1)
     return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text")

@@ -1,4 +1,4 @@
-"""Follow the gateway's logs, and watch their volume and error share."""
+"""Load the gateway's finished log files as they are shipped, and watch their volume and error share."""
 
 from collections.abc import Sequence
 
@@ -8,23 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from chartspark.functions.log_lines import LEVELS
-from chartspark.operators.logs import parse_log_lines
+from chartspark.operators.logs import PARSED_COLUMNS, parse_log_lines
 from chartspark.sources.log_files import stream_log_lines
 from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import ID, MOMENT, TEXT, columns
 from chartspark.sources.upserts import BATCH_NO, UpsertTable
 from chartspark.streaming.runner import start, state_layout
 
-_FOLLOWED_SCHEMA = columns(
-    host_name=TEXT,
-    file_name=TEXT,
-    service=TEXT,
-    log_stream=TEXT,
-    ts_utc=MOMENT,
-    log_level=TEXT,
-    message=TEXT,
-    line_text=TEXT,
-)
+_SHIPPED_SCHEMA = columns(host_name=TEXT, file_name=TEXT, **PARSED_COLUMNS)
 _COUNTS = {level: f"{level.lower()}_count" for level in LEVELS}
 _COUNTS_SCHEMA = columns(
     service=TEXT,
@@ -34,7 +25,7 @@ _COUNTS_SCHEMA = columns(
 )
 
 
-def follow_logs(
+def load_shipped_logs(
     spark: SparkSession,
     folder: str,
     output: str,
@@ -42,14 +33,17 @@ def follow_logs(
     stream: str = "both",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the parsed lines of every log file that appears under ``folder``, each line once."""
+    """Append the parsed lines of every whole log file that arrives under ``folder``, once.
+
+    A file must not change or be renamed after it arrives. For files that do, use ``follow_logs``.
+    """
     lines = parse_log_lines(stream_log_lines(spark, folder, services, stream))
     writer = lines.writeStream.format("parquet").option("path", f"{output}/lines")
     return start(writer, output, every)
 
 
-def read_followed(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_FOLLOWED_SCHEMA).parquet(f"{output}/lines")
+def read_shipped(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(_SHIPPED_SCHEMA).parquet(f"{output}/lines")
 
 
 def count_log_levels(

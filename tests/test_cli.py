@@ -7,7 +7,7 @@ import pytest
 from chartspark.cli import main
 from chartspark.jobs import JOBS
 from chartspark.sources.outputs import Output
-from chartspark.streaming.logs import read_followed
+from chartspark.streaming.live_logs import read_followed
 from tests.support.compare import column
 from tests.support.tables import CANCELLED, visit, write_log
 

@@ -116,12 +116,12 @@ def test_late_log_lines_are_counted_once(spark, odd, tmp_path, output):
 
 
 @pytest.mark.parametrize(("stream", "copies"), [("both", 2), ("stderr", 1)])
-def test_followed_files_keep_every_line_once(spark, tmp_path, output, stream, copies):
+def test_shipped_files_keep_every_line_once(spark, tmp_path, output, stream, copies):
     folder = tmp_path / "logs"
     for name in ("api.err-1.log", "api.out-1.log"):
         write_log(folder / "gw" / name, "same\r\nsame\n\n")
-        logs.follow_logs(spark, str(folder), output, stream=stream).awaitTermination()
+        logs.load_shipped_logs(spark, str(folder), output, stream=stream).awaitTermination()
         forget_last_commit(output)
-    lines = logs.read_followed(spark, output)
+    lines = logs.read_shipped(spark, output)
     assert column(lines, "line_text") == sorted(["same", "same", ""] * copies)
     assert set(column(lines, "host_name")) == {"gw"}

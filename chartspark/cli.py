@@ -95,7 +95,7 @@ def _reading(annotation: object) -> dict:
         return {"type": _optional_number}
     if annotation == str | None:
         return {"type": lambda text: text or None}
-    if annotation in (Sequence[str], Sequence[str] | None):
+    if annotation in (Sequence[str], Sequence[str] | None, Sequence[str] | DataFrame):
         return {"nargs": "+"}
     return {"type": json.loads, "metavar": "JSON"}
 

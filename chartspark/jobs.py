@@ -3,10 +3,10 @@
 from chartspark.models import diagnosis, length_of_stay, readmission, segments
 from chartspark.plans.clinical import laboratory, medication, patients, vitals
 from chartspark.plans.exchange import tables as exchange
-from chartspark.plans.extract import backfill, polling, refresh
+from chartspark.plans.extract import backfill, changes, polling, refresh, requests
 from chartspark.plans.extract import documents as extract
 from chartspark.plans.filters import saved as filters
-from chartspark.plans.gateway import lookups, settings, validation
+from chartspark.plans.gateway import access, lookups, settings, validation
 from chartspark.plans.history import batch, export, single
 from chartspark.plans.history import visits as person_visits
 from chartspark.plans.logs import latency
@@ -15,7 +15,7 @@ from chartspark.plans.quality import audit, linkage, records
 from chartspark.plans.search import visits as search
 from chartspark.plans.sections import tables as sections
 from chartspark.plans.utilization import continuity, volumes, wards
-from chartspark.streaming import watch
+from chartspark.streaming import live_logs, watch
 from chartspark.streaming import logs as log_streams
 
 JOBS = (
@@ -28,6 +28,9 @@ JOBS = (
     polling.extract_page_replies,
     polling.visits_missed_by_cursor,
     refresh.refresh_document_store,
+    changes.compare_extracts,
+    requests.extract_request_batch,
+    requests.answered_page,
     single.patient_history,
     single.patient_history_reply,
     single.patient_history_by_mrn,
@@ -70,6 +73,7 @@ JOBS = (
     settings.merge_setting_changes,
     settings.change_one_setting,
     validation.validate_api_requests,
+    access.patient_access_report,
     filters.filter_table,
     filters.filter_by_comparison,
     filters.filter_by_membership,
@@ -112,7 +116,8 @@ JOBS = (
     length_of_stay.predict_length_of_stay,
     readmission.predict_readmission,
     segments.segment_patients,
-    log_streams.follow_logs,
+    live_logs.follow_logs,
+    log_streams.load_shipped_logs,
     watch.watch_visits,
     watch.watch_history_requests,
     watch.watch_setting_changes,

@@ -33,7 +33,8 @@ def text_function(
 
     def apply(column: pa.Array) -> pa.Array:
         parts = (compute(decode(column[a:b])) for a, b in _slices(column, SLICE_BYTES))
-        return pa.chunked_array([pa.array(p, arrow_type) for p in parts], arrow_type).combine_chunks()
+        arrays = [pa.array(part, arrow_type) for part in parts]
+        return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     # Declared so that Spark never evaluates it once for a filter and again for a projection.
     return F.arrow_udf(apply, result_type).asNondeterministic()

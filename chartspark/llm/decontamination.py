@@ -199,7 +199,8 @@ class _ProbeBlock:
         """One column per probe, divided by the cosine that makes a passage its candidate."""
         vectors = self.probes["vector"].combine_chunks().flatten().to_numpy()
         least = self.criteria.cosine_share * self.probes["copy_cosine"].to_numpy()
-        return np.ascontiguousarray(vectors.reshape(len(least), len(vectors) // len(least)).T / least, np.float32)
+        columns = vectors.reshape(len(least), len(vectors) // len(least)).T
+        return np.ascontiguousarray(columns / least, np.float32)
 
     @cached_property
     def _words(self) -> list[np.ndarray]:

@@ -95,7 +95,7 @@ class Quantised:
         return Quantised(self.vectors[rows], self.codes[rows], self.steps[rows], self.errors[rows])
 
     def cosine_ceilings(self, other: "Quantised") -> np.ndarray:
-        """Upper bounds on all cosines: with errors e and f, a product is off by e + f + ef at most."""
+        """Upper bounds on all cosines: errors e and f put a product off by e + f + ef at most."""
         # Floating point holds these integer sums exactly, and has the fast matrix routines.
         exact = np.float32 if self.codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
         products = self.codes.astype(exact) @ other.codes.astype(exact).T

@@ -115,7 +115,7 @@ def drop_unidentified(
 def _prediction(documents: DataFrame, model: LanguageModel, min_ratio: float) -> Column:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    predict = text_function(spark, lambda texts: shared.value.predict(texts, min_ratio), _PREDICTION)
+    predict = text_function(spark, lambda part: shared.value.predict(part, min_ratio), _PREDICTION)
     return predict("text")
 
 

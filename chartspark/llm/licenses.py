@@ -81,7 +81,7 @@ class Templates:
         return (self.matrix(words) @ self._shares).max(axis=1)
 
     def compare(self, family: int, paragraph: np.ndarray) -> tuple[float, int, int]:
-        """The best share of a family's template that stands in the paragraph, and in which words."""
+        """The best share of a family's template that the paragraph holds, and in which words."""
         _, features = self.features(paragraph, np.zeros(len(paragraph), int))
         own = np.flatnonzero(self._family == family)
         shares = self._shares[features][:, own].sum(axis=0).round(3)

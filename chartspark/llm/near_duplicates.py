@@ -58,7 +58,8 @@ def _redundant(documents: DataFrame, similarity: float, hasher: OrderMinHash) ->
         raise ValueError("similarity must be above 0 and at most 1")
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     sign = text_function(texts.sparkSession, hasher.sign, _SIGNATURE)
-    signed = store(texts.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signed")
+    signatures = texts.select("doc_id", sign("text").alias("signature"))
+    signed = store(signatures.select("doc_id", "signature.*"), "signed")
     copies = store(_exact_copies(signed), "copies")
     members = store(_bucket_members(signed.join(copies, "doc_id", "left_anti")), "members")
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
@@ -106,7 +107,8 @@ def _star_pairs(members: DataFrame, similarity: float) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents, with their ``component``, of buckets that hold an untried unlinked pair."""
-    placed = members.where(F.col("crowd") > 2).join(classes, F.col("doc_id") == F.col("node"), "left")
+    crowded = members.where(F.col("crowd") > 2)
+    placed = crowded.join(classes, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = placed.groupBy("bucket").agg(is_mixed).where("is_mixed")

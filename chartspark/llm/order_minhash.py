@@ -74,5 +74,6 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     if (ascending[1:] != ascending[:-1]).all():
         return kmers
     earlier = np.empty(len(kmers), np.uint64)
-    earlier[kmers.argsort(kind="stable")] = np.arange(len(kmers)) - ascending.searchsorted(ascending)
+    firsts = ascending.searchsorted(ascending)
+    earlier[kmers.argsort(kind="stable")] = np.arange(len(kmers)) - firsts
     return kmers + scramble(earlier)

@@ -57,7 +57,7 @@ class RandomnessModel:
     log_ratios: np.ndarray
 
     def score(self, token: str) -> float:
-        """The log-likelihood ratio of the token's most random stretch, so a prefix hides nothing."""
+        """The log-likelihood ratio of the token's most random stretch; a prefix hides nothing."""
         codes = _numbered(f"  {token}")
         totals = np.cumsum(np.append(0, self.log_ratios[codes[:-2], codes[1:-1], codes[2:]]))
         return float((totals - np.minimum.accumulate(totals)).max())
@@ -107,7 +107,8 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
     shapes = 1 + np.einsum("abc,ax,by,cz->xyz", counts, member, member, member, optimize=True)
     shapes /= shapes.sum(axis=-1, keepdims=True)
     singles = 1 + counts.sum(axis=(0, 1))
-    in_class = _TRUST * singles / (singles @ member)[classes] + (1 - _TRUST) / member.sum(0)[classes]
+    evenly = 1 / member.sum(axis=0)[classes]
+    in_class = _TRUST * singles / (singles @ member)[classes] + (1 - _TRUST) * evenly
     chances = shapes[np.ix_(classes, classes, classes)] * in_class
     for seen in (counts.sum(axis=0), counts):
         share = _TRUST * seen / (seen.sum(axis=-1, keepdims=True) + len(_ALPHABET))

@@ -141,7 +141,8 @@ def _lone_positions(hashed: DataFrame, name: str, *key: str) -> DataFrame:
 def _mask(bitmaps: pa.ListArray, words: Words) -> np.ndarray:
     blocks, bits = (field.to_numpy() for field in bitmaps.flatten().flatten())
     bases = np.repeat(words.bounds[:-1], bitmaps.value_lengths().fill_null(0)) + 64 * blocks
-    entry, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+    flags = np.unpackbits(bits.view(np.uint8), bitorder="little")
+    entry, bit = np.divmod(np.flatnonzero(flags), 64)
     mask = np.zeros(len(words.hashes), bool)
     mask[bases[entry] + bit] = True
     return mask

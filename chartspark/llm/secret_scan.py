@@ -17,7 +17,9 @@ from chartspark.llm.tables import with_text
 RULE_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
 
-_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SPANS = "array<struct<kind: string, start: long, end: long, secret_start: long, score: double>>"
 
 
@@ -64,8 +66,11 @@ class SecretScanner:
         for finding in ruled:
             covered[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
         uncovered = (token for token in tokens if covered.find(0, *token.span()) >= 0)
-        scored = (Finding(MODEL_KIND, *t.span(), t.start(), self.model.score(t[0])) for t in uncovered)
-        return [finding for finding in scored if finding.score >= self.min_score]
+        return [
+            Finding(MODEL_KIND, *token.span(), token.start(), score)
+            for token in uncovered
+            if (score := self.model.score(token[0])) >= self.min_score
+        ]
 
 
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:

@@ -69,7 +69,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     if any(limit < 0 for limit in limits):
         raise ValueError("a context limit cannot be negative")
     limit, length = F.col("context_limit"), F.col("length")
-    asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
+    listed = F.lit(list(limits)).cast("array<long>")
+    asked = histogram.withColumn("context_limit", F.explode(listed))
     is_last = F.col("docs_at_least") == F.col("n_docs")
     answers = asked.where((F.col("shorter_length") <= limit) & ((limit < length) | is_last))
     kept = _tokens_within(F.least(limit, length))

@@ -14,7 +14,9 @@ from chartspark.llm.words import folded_words
 from tests.llm.corpus import by_id, documents, prose
 
 # The question and its answers are made up for the test.
-QUESTION = "A baker sells twelve rolls each hour from dawn until noon so how many rolls are sold in all"
+QUESTION = (
+    "A baker sells twelve rolls each hour from dawn until noon so how many rolls are sold in all"
+)
 REWORDED = "One baker sells twelve buns each hour from sunrise until noon; how many buns are sold?"
 
 
@@ -66,7 +68,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     rows = [(1, f"{REWORDED} Seventy two."), (2, f"{REWORDED} Nobody knows."), (3, QUESTION)]
     benchmark = benchmark_of(spark, [(7, QUESTION, "seventy-two")])
     found = by_id(find_leaks(documents(spark, rows), benchmark, answer="solution"))
-    assert [[leak["answered"] for leak in found[n]["leaks"]] for n in (1, 2, 3)] == [[True], [], [False]]
+    answered = [[leak["answered"] for leak in found[n]["leaks"]] for n in (1, 2, 3)]
+    assert answered == [[True], [], [False]]
 
 
 def test_an_item_is_found_in_a_third_of_the_corpus_and_amid_keyword_stuffing(spark):
@@ -83,8 +86,9 @@ def test_an_item_is_found_in_a_third_of_the_corpus_and_amid_keyword_stuffing(spa
 def test_an_item_that_many_different_documents_quote_is_found_at_any_size(spark, clean):
     random = Random(4)
     item, quoting = prose(random, 15), clean // 2 + 1
-    texts = [hidden(random, item) for _ in range(quoting)] + [hidden(random, []) for _ in range(clean)]
-    table, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, [(1, " ".join(item))])
+    texts = [hidden(random, words) for words in [item] * quoting + [[]] * clean]
+    table = documents(spark, enumerate(texts))
+    benchmark = benchmark_of(spark, [(1, " ".join(item))])
     assert sorted(by_id(drop_contaminated(table, benchmark))) == list(range(quoting, len(texts)))
 
 
@@ -99,7 +103,8 @@ def test_odd_rows(spark):
 
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
-    assert [row.text for row in kept.orderBy("doc_id").collect()] == ["clean", None, "", "too short"]
+    texts = [row.text for row in kept.orderBy("doc_id").collect()]
+    assert texts == ["clean", None, "", "too short"]
 
 
 def test_empty_tables(spark):

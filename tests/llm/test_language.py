@@ -62,7 +62,8 @@ def test_without_labels_nothing_is_identified_and_nothing_readable_is_dropped(sp
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     table = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert {r.lang_pred for r in predict_languages(table, train_language_model(table)).collect()} == {"a"}
+    predicted = predict_languages(table, train_language_model(table))
+    assert {row.lang_pred for row in predicted.collect()} == {"a"}
 
 
 def test_held_out_accuracy_on_the_sample(spark, samples):

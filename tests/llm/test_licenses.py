@@ -15,7 +15,8 @@ from tests.llm.corpus import by_id, documents, prose
 STATED = {
     "The parser is distributed under the MIT license; see the file COPYING.": "MIT",
     "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this "
-    "software and associated documentation files, to deal\n# in the Software without restriction": "MIT",
+    "software and associated documentation files, to deal\n# in the Software without "
+    "restriction": "MIT",
     "LICENSED!! UNDER!! THE!! APACHE!! LICENSE,!! VERSION!! 2.0.!!": "Apache",
     "Frobnitz is free software; you can redistribute it and/or modify it under the\nterms of the "
     "GNU General Public License version 2 as published by the Free Software Foundation.": "GPL",
@@ -50,7 +51,7 @@ def model(spark):
 
 def test_notices_are_found_alone_and_inside_other_text(spark, model):
     cases = [*STATED.items(), *((text, "unknown") for text in NOT_STATED)]
-    cases += [(f"{background(1)}{gap}{t}{gap}{background(2)}", f) for t, f in cases for gap in " \n"]
+    cases += [(gap.join([background(1), t, background(2)]), f) for t, f in cases for gap in " \n"]
     found = by_id(find_licenses(documents(spark, enumerate(text for text, _ in cases)), model))
     assert [(t, found[n]["license"]) for n, (t, _) in enumerate(cases)] == cases
     assert all(row["licenses"] in ([], [row["license"]]) for row in found.values())

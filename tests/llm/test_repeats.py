@@ -26,7 +26,7 @@ def assert_equals_counting_every_window(spark, texts: list[str | None], window:
         removed = {start + step for start in starts for step in range(window)}
         assert split(row["text"]) == [w for i, w in enumerate(words[number]) if i not in removed]
         assert (row["n_words"], row["n_removed"]) == (len(words[number]), len(removed))
-        cut_out = [w for span in row["removed"] for w in split(texts[number][slice(*span.values())])]
+        cut_out = split(" ".join(texts[number][slice(*span.values())] for span in row["removed"]))
         assert cut_out == [words[number][i] for i in sorted(removed)]
     assert len(found) == len(texts)
     assert 0 < sum(row["n_removed"] for row in found.values()) < sum(map(len, words))
@@ -59,7 +59,7 @@ def test_overlapping_repeats_and_odd_texts(spark, window):
     random = Random(window)
 
     def monotonous(length: int) -> str:
-        words = random.choices(["a", "A", "é x", f"{length}"], (30, 2, 1, 1), k=length)
+        words = random.choices(["a", "A", "é\u00a0x", f"{length}"], (30, 2, 1, 1), k=length)
         return "".join(word + random.choice([" ", "\n", " \t", "\v\r"]) for word in words)
 
     long = prose(random, 100_000)

@@ -32,7 +32,7 @@ BY_WORD, BY_BYTE = (
 )
 TOKENIZERS = {path: Tokenizer.from_file(str(path)) for path in (BY_WORD, BY_BYTE)}
 ENCODERS = {path: tokens.Encoder(path.read_text(encoding="utf-8")) for path in TOKENIZERS}
-FRAGMENTS = [*"aZ9 .~'\t\n\v\r\0\x1cΣİé😀語́  ", "'s", "<|endoftext|>", "x" * 60]
+FRAGMENTS = [*"aZ9 .~'\t\n\v\r\0\x1cΣİé😀語\u0301\u00a0\u2028", "'s", "<|endoftext|>", "x" * 60]
 
 ODD_ROWS = [
     (1, None),

@@ -19,13 +19,14 @@ def same_partition(first: list, second: list) -> bool:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAb\0é😀 \t\n\v\x1c ", max_size=30), max_size=5))
+@given(st.lists(st.text("aAb\0é😀 \t\n\v\x1c\u00a0", max_size=30), max_size=5))
 def test_verbatim_words_are_what_lies_between_ascii_spaces(texts):
     found = verbatim_words(texts)
     expected = [list(re.finditer(r"[^ \t-\r]+", text)) for text in texts]
     assert found.counts.tolist() == [len(matches) for matches in expected]
     for row, matches in enumerate(expected):
-        assert [found.span(row, i, i + 1) for i in range(len(matches))] == [m.span() for m in matches]
+        spans = [found.span(row, i, i + 1) for i in range(len(matches))]
+        assert spans == [match.span() for match in matches]
     assert same_partition(found.hashes.tolist(), [m[0] for matches in expected for m in matches])
 
 
@@ -51,7 +52,8 @@ def test_words_built_to_defeat_polynomial_hashes_differ():
 def test_runs_hash_alike_exactly_when_they_are_equal(length):
     text = Random(1).choices("ab", (9, 1), k=400)
     runs = [tuple(text[i : i + length]) for i in range(len(text) - length + 1)]
-    assert same_partition(run_hashes(verbatim_words([" ".join(text)]).hashes, length).tolist(), runs)
+    hashes = run_hashes(verbatim_words([" ".join(text)]).hashes, length)
+    assert same_partition(hashes.tolist(), runs)
 
 
 @pytest.mark.parametrize("strip", [3, 1024])

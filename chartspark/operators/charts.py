@@ -70,10 +70,11 @@ def _cut_down(hospital: Hospital, visit_ids: IdSet, mrns: IdSet, registrations:
     """
     visits, entries = hospital["visits"], hospital["chart_entries"]
     unnumbered = visit_ids.keep(visits.where(F.isnull("registration_no")), "visit_id")
+    on_visits = visit_ids.keep(entries.where(~is_kind("allergy")), "visit_id")
     allergies = mrns.keep(entries.where(is_current_allergy()), "mrn")
     stored = materialize_all(
         visits=registrations.keep(visits, "registration_no").union(unnumbered),
-        chart_entries=visit_ids.keep(entries.where(~is_kind("allergy")), "visit_id").union(allergies),
+        chart_entries=on_visits.union(allergies),
         exam_orders=visit_ids.keep(hospital["exam_orders"].where(is_live()), "visit_id"),
     )
     headers = stored["chart_entries"].where(is_kind(*_ENTRIES_WITH_LINES)).select("entry_id")

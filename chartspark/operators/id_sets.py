@@ -41,7 +41,7 @@ class IdSet:
         rows = table.orderBy("id0").take(most + 1)
         if len(rows) <= most:
             return [cls._listed({row[name] for row in rows}) for name in table.columns]
-        return [cls._measured(table.select(F.col(name).alias("id")), most) for name in table.columns]
+        return [cls._measured(table.select(name).toDF("id"), most) for name in table.columns]
 
     @property
     def is_listed(self) -> bool:
@@ -68,7 +68,7 @@ class IdSet:
         distinct = ids.dropna().distinct()
         size, lowest, highest = distinct.agg(F.count("*"), F.min("id"), F.max("id")).first()
         if size <= most:
-            return cls._listed({lowest, highest} if size <= 2 else {r.id for r in distinct.collect()})
+            return cls._listed({row.id for row in distinct.collect()})
         ranges = [(lowest, highest)] if isinstance(lowest, str) else _ranges(ids, lowest, highest)
         return cls(size, [f"BETWEEN {_literal(a)} AND {_literal(b)}" for a, b in ranges], ids)
 

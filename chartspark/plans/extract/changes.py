@@ -30,7 +30,8 @@ def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     repeats counted. Documents are compared by digest, so only changed ones need be shuffled.
     """
     before, after = F.col("before"), F.col("after")
-    change = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
+    one_sided = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted")
+    change = one_sided.otherwise("updated")
     compared = _digests(old, "before").join(_digests(new, "after"), "visit_id", "full")
     changed = compared.where(~before.eqNullSafe(after)).select("visit_id", change)
     changed = materialize(changed.toDF("visit_id", "change_type"), "changed")

@@ -87,7 +87,8 @@ def requested_pages(hospital: Hospital) -> tuple[DataFrame, DataFrame]:
 
 def _sizes_so_far(visits: DataFrame, documents: DataFrame) -> DataFrame:
     """Per position: the totals up to and including it, and the visit's ``own`` part of them."""
-    length = F.aggregate("sections.section_text", F.lit(0).cast("long"), lambda n, t: n + F.length(t))
+    zero = F.lit(0).cast("long")
+    length = F.aggregate("sections.section_text", zero, lambda total, text: total + F.length(text))
     sizes = documents.select("visit_id", F.lit(1), count_items("sections"), length)
     sized = visits.join(sizes.toDF("visit_id", *_SIZES), "visit_id", "left").fillna(0, list(_SIZES))
     own = sized.select("position", "visit_id", F.struct(*_SIZES).alias("own"), *_SIZES)

@@ -59,7 +59,8 @@ def _extract_disclosures(hospital: Hospital) -> tuple[DataFrame, DataFrame]:
     ends = held.withColumnRenamed("position", "last")
     steps = look_back(ends, ["mrn"], ["last"], "first", F.col("last")).dropna()
     spans = materialize(ends.withColumn("first", F.col("last")).unionByName(steps), "spans")
-    used = materialize(spans.join(over_containing(spans, _as_use(pages), _USE), ["first", "last"]), "used")
+    on_pages = over_containing(spans, _as_use(pages), _USE)
+    used = materialize(spans.join(on_pages, ["first", "last"]), "used")
     is_visit = F.col("first") == F.col("last")
     net = F.sum(F.when(is_visit, F.col("calls")).otherwise(-F.col("calls"))).alias("extract_calls")
     return used.where(is_visit).drop("first", "last"), used.groupBy("mrn").agg(net)

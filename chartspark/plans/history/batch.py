@@ -59,7 +59,8 @@ def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFram
     slots = paired_join(valid.select("request_id", "question"), reading_order(picks), ["question"])
     documents = picked_documents(hospital, picks, HISTORY)
     filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")
-    unanswered = join_summary(checked, picks.select("question").distinct(), ["question"], "left_anti")
+    answered = picks.select("question").distinct()
+    unanswered = join_summary(checked, answered, ["question"], "left_anti")
     empty = unanswered.select("request_id", "error_code", F.lit(0).alias("doc_no"))
     answers = filled.unionByName(empty, allowMissingColumns=True)
     return answers.withColumn("success", F.isnull("error_code")).select(*ANSWER_SCHEMA.names)

@@ -60,7 +60,7 @@ class SearchIndex:
         terms = F.array_distinct(_with_pairs("tokens")).alias("terms")
         split = questions.withColumn("tokens", words_of_any_script("question"))
         asked = materialize(split.select("question_no", "question", terms), "questions")
-        own = asked.select("question_no", F.explode("terms").alias("word"), F.lit(1.0).alias("boost"))
+        own = asked.selectExpr("question_no", "explode(terms) AS word", "1D AS boost")
         related = self._telling_words(self._search(own, feedback_visits), related_words)
         hits = self._search(materialize(own.union(related), "terms"), top)
         return (

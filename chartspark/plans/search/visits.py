@@ -27,7 +27,7 @@ EXAMPLE_QUESTIONS = (
 def search_visit_documents(
     spark: SparkSession, source: Source, keywords: str = "sesak demam menggigil", top: int = 100
 ) -> DataFrame:
-    """The documents that best match some keywords, by BM25. Only counts are shuffled, never text."""
+    """The documents that best match some keywords, by BM25. No text is shuffled, only counts."""
     wanted = [word.lower() for word in re.findall("[A-Za-z0-9]+", keywords)]
     if not wanted:
         raise ValueError(f"there is no word to search for in {keywords!r}")

@@ -25,7 +25,8 @@ def list_log_files(
     """The host_name, file_name, file_path and size of the chosen files, none of which is opened."""
     files = spark.read.format("binaryFile").options(**_options(services, stream))
     listed = files.option("ignoreMissingFiles", "true").load(folder)
-    named = listed.select(*_origin(_file_path()), _file_path(), F.col("_metadata.file_size").alias("size"))
+    size = F.col("_metadata.file_size").alias("size")
+    named = listed.select(*_origin(_file_path()), _file_path(), size)
     return named.where(is_chosen(F.col("file_name"), services, stream))
 
 

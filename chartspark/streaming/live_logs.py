@@ -89,7 +89,8 @@ def _catch_up(
 
 def _stamped(files: DataFrame) -> DataFrame:
     stamp = F.nullif(F.regexp_extract("file_name", _STAMP, 1), F.lit(""))
-    return files.withColumns({"log_name": F.regexp_replace("file_name", _STAMP, ""), "stamp": stamp})
+    log_name = F.regexp_replace("file_name", _STAMP, "")
+    return files.withColumns({"log_name": log_name, "stamp": stamp})
 
 
 def _unread(listing: DataFrame, positions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load the gateway's finished log files as they are shipped, and watch their volume and error share."""
+"""Load finished log files as they are shipped, and watch the logs' volume and error share."""
 
 from collections.abc import Sequence
 

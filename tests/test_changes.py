@@ -16,7 +16,8 @@ def changes_between(old: list[dict], new: list[dict]) -> list[dict]:
     fields = "section_type", "section_date", "author_name", "section_text"
 
     def lacking(document: dict, other: dict) -> list[dict]:
-        own, others = (Counter(tuple(s.values()) for s in d["sections"] or []) for d in (document, other))
+        lists = document["sections"] or [], other["sections"] or []
+        own, others = (Counter(tuple(s.values()) for s in sections) for sections in lists)
         surplus = sorted((own - others).elements(), key=lambda s: [(v is not None, v) for v in s])
         return [dict(zip(fields, section)) for section in surplus]
 
@@ -37,13 +38,15 @@ def test_stored_changes_turn_the_old_extract_into_the_new(spark, tmp_path, outpu
     )
     later = write_hospital(
         tmp_path / "later",
-        visits=[visit(1), visit(2, gc_visit_status=CANCELLED), visit(3), visit(4, mrn=None), visit(5)],
+        visits=[*map(visit, (1, 3, 5)), visit(2, gc_visit_status=CANCELLED), visit(4, mrn=None)],
         chart_entries=[note, other],
     )
     old = extract_visit_documents(spark, earlier, f"{tmp_path}/old", "json")
     new = extract_visit_documents(spark, later, f"{tmp_path}/new")
-    found = records(compare_extracts(spark, f"{tmp_path}/old", f"{tmp_path}/new", output).orderBy("visit_id"))
-    assert [(row["visit_id"], row["change_type"][0]) for row in found] == list(zip((1, 2, 4, 5), "udui"))
+    changes = compare_extracts(spark, f"{tmp_path}/old", f"{tmp_path}/new", output)
+    found = records(changes.orderBy("visit_id"))
+    kinds = {row["visit_id"]: row["change_type"] for row in found}
+    assert kinds == {1: "updated", 2: "deleted", 4: "updated", 5: "inserted"}
     assert [s["section_text"] for s in found[0]["removed_sections"]] == ["ok", "ok"]
     assert found == changes_between(records(old), records(new))
     assert_same_rows(apply_changes(old, Output.under(spark, output, "changes").read()), new)

@@ -98,7 +98,7 @@ def test_groups_are_trimmed_before_the_shuffle(rows):
 
 def test_the_pairs_of_a_popular_key_are_spread_over_tasks(spark):
     def side(size: int, name: str) -> DataFrame:
-        return spark.range(size + 9).select(F.expr(f"greatest(id - {size}, 0) AS key"), F.expr(f"id AS {name}"))
+        return spark.range(size + 9).selectExpr(f"greatest(id - {size}, 0) AS key", f"id AS {name}")
 
     for requests, persons in ((30, 30), (1, 900), (900, 1)):
         left, right = side(requests, "request"), side(persons, "person")
@@ -134,12 +134,13 @@ def test_texts_can_be_ids_whatever_they_hold(spark, listed):
 
 def test_spans_get_the_aggregates_of_the_intervals_that_contain_them(spark):
     random = Random(6)
-    intervals = [(a, a + random.randrange(-1, 30), n, n) for n, a in enumerate(random.choices(range(1, 90), k=150))]
+    starts = random.choices(range(1, 90), k=150)
+    intervals = [(a, a + random.randrange(-1, 30), n, n) for n, a in enumerate(starts)]
     spans = [(a, b) for a in range(1, 130) for b in (a, a + random.randrange(25))]
     found = over_containing(
         spark.createDataFrame(spans, "first long, last long"),
         spark.createDataFrame(intervals, "first long, last long, total long, least long"),
         {"total": F.sum, "least": F.min},
     )
-    held = {(a, b): [n for first, last, n, _ in intervals if first <= a and b <= last] for a, b in spans}
+    held = {(a, b): [n for i, j, n, _ in intervals if i <= a and b <= j] for a, b in spans}
     assert sorted(found.collect()) == [(*s, sum(n), min(n)) for s, n in sorted(held.items()) if n]

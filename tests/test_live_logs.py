@@ -31,7 +31,7 @@ class Gateway:
 
     def stored(self) -> list[str]:
         rows = read_followed(self.spark, self.output).orderBy("line_seq").collect()
-        assert [row[:3] for row in rows] == [("gw [1]+%", "api.out.log", n + 1) for n in range(len(rows))]
+        assert all(row[:3] == ("gw [1]+%", "api.out.log", n) for n, row in enumerate(rows, 1))
         return [row.line_text for row in rows]
 
 
@@ -42,7 +42,7 @@ def gateway(spark, tmp_path):
 
 def test_appends_and_rotations_give_each_line_once(spark, gateway):
     assert gateway.follow(services=["absent"]) == []
-    gateway.append("﻿a\r\na\ncaf".encode() + "é".encode()[:1])
+    gateway.append("\ufeffa\r\na\ncaf".encode() + "é".encode()[:1])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5"}):
         assert gateway.follow() == ["a", "a"]
 

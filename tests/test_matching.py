@@ -41,7 +41,8 @@ def test_whole_text_matching_equals_plain_backtracking(spark):
     texts = random_texts(random, "aaAb$\\\n", range(7), 60)
     patterns = random_texts(random, "aab%%%__$\\[.", range(7), 200)
     pairs = spark.createDataFrame(product(texts, patterns), "text string, pattern string")
-    for text, pattern, found in pairs.select("*", matches_pattern(*map(F.col, pairs.columns))).collect():
+    matched = pairs.select("*", matches_pattern(F.col("text"), F.col("pattern")))
+    for text, pattern, found in matched.collect():
         plain = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in pattern)
         assert found == bool(re.fullmatch(plain, text, re.S | re.I)), (text, pattern)
 
@@ -55,7 +56,8 @@ def test_patterns_that_make_backtracking_explode_finish_at_once(spark):
         ("a name", "a_%" * 20_000, False),
     ]
     table = spark.createDataFrame(cases, "text string, pattern string, expected boolean")
-    assert table.where(matches_pattern(table["text"], table["pattern"]) != table["expected"]).isEmpty()
+    found = matches_pattern(F.col("text"), F.col("pattern"))
+    assert table.where(found == F.col("expected")).count() == len(cases)
 
 
 @pytest.mark.parametrize("wildcards", [True, False])

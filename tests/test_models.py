@@ -144,8 +144,8 @@ def test_a_rare_ward_affects_its_prediction(spark, hospital_of):
     wards = [("usual", 2)] * 20_000 + [("burns", 40)] * 30 + [("usual", 0), ("burns", 0)]
     stay = {"department_id": "INPATIENT"}
     visits = [
-        visit(n, visit_date=date(2026, 1 if days else 5, 1), service_unit_name=ward, los_in_day=days)
-        for n, (ward, days) in enumerate(wards)
+        visit(n, visit_date=date(2026, 1 if los else 5, 1), service_unit_name=ward, los_in_day=los)
+        for n, (ward, los) in enumerate(wards)
     ]
     source = hospital_of(visits=[row | stay for row in visits])
     usual, burns = predict_length_of_stay(spark, source).orderBy("visit_id").collect()

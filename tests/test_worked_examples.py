@@ -33,11 +33,15 @@ def log(file_name: str, *texts: str) -> list[dict]:
 
 def test_legacy_documents_and_parts(spark, hospital_of):
     source = hospital_of(
-        visits=[visit(1, discharge_date=day(3), discharge_condition="Sembuh"), visit(2), visit(552)],
+        visits=[
+            visit(1, discharge_date=day(3), discharge_condition="Sembuh"),
+            *map(visit, (2, 552)),
+        ],
         chart_entries=[entry("procedure", n, visit_id=n, procedure_name="EKG") for n in (1, 552)],
     )
     discharge = "Kondisi Keluar: Sembuh | Cara Keluar: "
-    assert rows(documents.extract_documents_legacy(spark, source), "visit_id", "sections.section_text") == [
+    legacy = documents.extract_documents_legacy(spark, source)
+    assert rows(legacy, "visit_id", "sections.section_text") == [
         (1, ["Kondisi Keluar: Sembuh", discharge]),
         (2, None),
         (552, ["EKG: "]),
@@ -68,7 +72,8 @@ def test_a_subjective_note_stands_in_only_without_a_live_complaint(spark, hospit
             *(entry("note", n, visit_id=n, **note) for n in (1, 2)),
         ],
     )
-    found = rows(section_complaint_fallback(spark, source), "visit_id", "author_name", "section_text")
+    sections = section_complaint_fallback(spark, source)
+    found = rows(sections, "visit_id", "author_name", "section_text")
     assert found == [(1, " (Entried By: Ana)", " pusing ")]
 
 
@@ -100,7 +105,10 @@ def test_lookups_by_the_table(spark, hospital_of):
             for n, deleted in enumerate([False, None, True])
         ],
         setting_parameters=[key | {"parameter_value": "on"}],
-        visits=[visit(2, registration_id=4, gc_visit_status=CANCELLED), visit(1, registration_id=4)],
+        visits=[
+            visit(2, registration_id=4, gc_visit_status=CANCELLED),
+            visit(1, registration_id=4),
+        ],
         api_requests=[
             request(1, "catalog/list", item_type="\tOBAT "),
             request(2, "catalog/list", item_type="gizi"),
@@ -163,7 +171,8 @@ def test_laboratory_reports(spark, hospital_of):
             *[result(2, fraction_name="Hb", metric_result_value=Decimal(9), result_flag="")] * 2,
         ],
     )
-    assert rows(laboratory.abnormal_lab_rates(spark, source)) == [(1, day(1, 9), None, 3, 2, 1, 0.5)]
+    rates = rows(laboratory.abnormal_lab_rates(spark, source))
+    assert rates == [(1, day(1, 9), None, 3, 2, 1, 0.5)]
     assert rows(laboratory.lab_result_trends(spark, source)) == [
         (7, 1, "Hb", day(10, 9), 1, 12, None, None, None),
         (7, 1, "Hb", day(20, 9), 2, 9, 12, -3, 10),

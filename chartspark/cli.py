@@ -18,8 +18,12 @@ from chartspark.sources.outputs import Output
 _NUMBERINGS = ("request_id", "doc_no", "question_no", "hit_rank", "page_no")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Sequence[Callable] = JOBS,
+) -> None:
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, shown, store_in = options.pop("job"), options.pop("show"), options.pop("store_in", None)
     logging.basicConfig(format="%(message)s")
@@ -51,10 +55,10 @@ def _show(rows: DataFrame, count: int) -> None:
             print(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("chartspark", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,

@@ -101,3 +101,17 @@ def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the benchmark items that it holds, copied or reworded."""
     documents = read_table(spark, source, "documents")
     return find_leaks(documents, read_table(spark, source, "benchmark"))
+
+
+JOBS = (
+    identify_languages,
+    group_near_duplicates,
+    pack_sequences,
+    scan_licenses,
+    shard_documents,
+    scan_secrets,
+    remove_repeated_passages,
+    count_tokens,
+    group_similar_embeddings,
+    find_benchmark_leaks,
+)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chartspark.llm.queries import shard_documents
+from chartspark.cli import main
+from chartspark.llm.queries import JOBS
 from chartspark.llm.sharding import assign_shards, fill_slots, write_shards
 from tests.llm.corpus import documents
 from tests.support.compare import assert_same_rows, executed_plan
@@ -54,8 +55,10 @@ def test_odd_rows_survive_the_round_trip_and_nothing_is_overwritten(spark, tmp_p
     assert write_shards(assign_shards(documents(spark, []), 4), f"{tmp_path}/none").isEmpty()
 
 
-def test_the_sample_is_written_as_one_file_per_shard(spark, samples, output):
-    stored = shard_documents(spark, str(samples / "sf0.01"), output, shards=5)
+def test_the_command_writes_the_sample_as_one_file_per_shard(spark, samples, output):
+    options = [f"--source={samples}/sf0.01", f"--output={output}", "--shards=5"]
+    main(["shard_documents", *options], spark, JOBS)
+    stored = spark.read.parquet(f"{output}/shards")
     source = spark.read.parquet(str(samples / "sf0.01" / "documents.parquet"))
     assert_same_rows(stored.drop("shard"), source)
     assert len(list(Path(output, "shards").glob("shard=*/*.parquet"))) == 5

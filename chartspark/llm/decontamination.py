@@ -9,18 +9,20 @@ item's answer stands there too.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartspark.functions.lists import or_empty
 from chartspark.llm.alignment import common_subsequence_length, tightest_match
 from chartspark.llm.batches import decode, map_texts, text_function
 from chartspark.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
-from chartspark.llm.tables import store
+from chartspark.llm.tables import store, unused_name
 from chartspark.llm.words import folded_words
 
 _PROBE_WORDS = 2 * PASSAGE_WORDS
@@ -61,16 +63,17 @@ def find_leaks(
 
     The benchmark has ``item_id`` and ``text``. ``answer`` may name a column of answers; without
     one, the rarest words of an item's second half stand in for it. An item of more than 64 words
-    is cut into equal probes, and any of them counts. The probes are broadcast in blocks of about
-    ``probes_per_block``, a kilobyte each, and every block meets every passage. A leak has the
+    is cut into equal probes, and any of them counts. Probes, of a kilobyte each, are broadcast about
+    ``probes_per_block`` at a time, and each such block takes a pass over the corpus. A leak has the
     item, a span in code points, its ``overlap`` and whether it is ``answered``.
 
     Case and punctuation are ignored. Null and empty texts match nothing on either side, and an
     empty benchmark leaves all documents clean. Null and repeated ids are carried along, an item
     that is listed twice is reported once, and other columns are ignored.
     """
-    leaks = _leaks(documents, benchmark, criteria, answer, rank, probes_per_block)
-    return documents.select("doc_id", F.array_sort(F.array_distinct(leaks)).alias("leaks")).select(
+    search = _Search.prepare(documents, benchmark, criteria, answer, rank, probes_per_block)
+    found = search.with_leaks(documents.select("doc_id", "text"), "leaks")
+    return found.withColumn("leaks", F.array_sort(F.array_distinct("leaks"))).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_distinct("leaks.item_id").alias("item_ids"),
@@ -87,34 +90,64 @@ def drop_contaminated(
     probes_per_block: int = 20_000,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaks = _leaks(documents, benchmark, criteria, answer, rank, probes_per_block)
-    return documents.where(F.size(leaks) == 0)
+    search = _Search.prepare(documents, benchmark, criteria, answer, rank, probes_per_block)
+    leaks = unused_name(documents, "leaks")
+    return search.with_leaks(documents, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    criteria: LeakCriteria,
-    answer: str | None,
-    rank: int,
-    probes_per_block: int,
-) -> Column:
-    spark = documents.sparkSession
-    answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answers)
-    space = spark.sparkContext.broadcast(fit_latent_space(documents, rank))
-    probes = map_texts(items, lambda rows, texts: _probes(rows, texts, space.value), _PROBE)
-    probes = probes.where(F.size("words") >= criteria.min_words)
-    probes = store(probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "probes")
-    blocks = max(1, math.ceil(probes.count() / probes_per_block))
-
-    def search(block: int) -> Column:
-        part = probes.where(F.pmod("draw", F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast(_ProbeBlock(part, criteria))
-        find = text_function(spark, lambda texts: shared.value.search(texts, space.value), _LEAKS)
-        return find("text")
+@dataclass(frozen=True, eq=False)
+class _Search:
+    """The corpus's latent space, and the benchmark's probes in it."""
 
-    return F.concat(*map(search, range(blocks)))
+    space: Broadcast
+    probes: DataFrame
+    blocks: int
+    criteria: LeakCriteria
+
+    @classmethod
+    def prepare(
+        cls,
+        documents: DataFrame,
+        benchmark: DataFrame,
+        criteria: LeakCriteria,
+        answer: str | None,
+        rank: int,
+        probes_per_block: int,
+    ) -> "_Search":
+        space = documents.sparkSession.sparkContext.broadcast(fit_latent_space(documents, rank))
+        answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
+        items = benchmark.select(F.col("item_id").cast("long"), "text", answers)
+        probes = map_texts(items, lambda rows, texts: _probes(rows, texts, space.value), _PROBE)
+        drawn = probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+        probes = store(drawn.where(F.size("words") >= criteria.min_words), "probes")
+        return cls(space, probes, max(1, math.ceil(probes.count() / probes_per_block)), criteria)
+
+    def with_leaks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each text's leaks. A single block is searched in the scan, without any shuffle."""
+        if self.blocks == 1:
+            return rows.withColumn(name, self._leaks_of(self._block(0)))
+        digest = F.unhex(F.sha2("text", 256))
+        hits = reduce(DataFrame.union, (self._hits(rows, digest, n) for n in range(self.blocks)))
+        found = store(hits.groupBy("digest").agg(F.collect_list("leak").alias("all")), "leaks")
+        joined = rows.join(found, digest == found["digest"], "left")
+        return joined.select(rows["*"], or_empty(found["all"]).alias(name))
+
+    def _hits(self, rows: DataFrame, digest: Column, number: int) -> DataFrame:
+        """One pass for one block, which is released before the next is fetched."""
+        block = self._block(number)
+        hits = rows.select("text", F.explode(self._leaks_of(block)).alias("leak"))
+        stored = store(hits.select(digest.alias("digest"), "leak").distinct(), "hits")
+        block.destroy()
+        return stored
+
+    def _block(self, number: int) -> Broadcast:
+        probes = self.probes.where(F.pmod("draw", F.lit(self.blocks)) == number).toArrow()
+        return self.probes.sparkSession.sparkContext.broadcast(_ProbeBlock(probes, self.criteria))
+
+    def _leaks_of(self, block: Broadcast) -> Column:
+        space, spark = self.space, self.probes.sparkSession
+        find = text_function(spark, lambda texts: block.value.search(texts, space.value), _LEAKS)
+        return find("text")
 
 
 def _probes(items: pa.RecordBatch, texts: list[str], space: LatentSpace) -> dict:

@@ -10,6 +10,9 @@ listed:
    family of copies with about one alignment each.
 3. Buckets that still span several classes go through an exact prefix filter, which rules out
    documents that merely share boilerplate and proposes every pair that could still link.
+
+The last step is quadratic only for a crowd whose members are all just short of the threshold
+with each other, since nothing but an alignment can tell such a pair from a true one.
 """
 
 import numpy as np
@@ -21,7 +24,7 @@ from chartspark.llm.alignment import aligns
 from chartspark.llm.batches import decode, map_texts, text_function
 from chartspark.llm.order_minhash import OrderMinHash, label_occurrences
 from chartspark.llm.tables import one_row_per_id, smallest_connected, store
-from chartspark.operators.skew import join_summary
+from chartspark.operators.skew import join_summary, paired_join
 
 _SIGNATURE = "struct<fingerprint: binary, size: int, sketches: array<long>>"
 
@@ -154,12 +157,18 @@ def _prefix_pairs(prefixes: DataFrame, similarity: float) -> DataFrame:
     leading = F.max_by("component", F.struct("texts", "component")).alias("leading")
     contested = holders.groupBy("kmer").agg(leading, _count("holders")).where(F.col("holders") > 1)
     entries = store(join_summary(prefixes, contested, ["kmer"], "inner"), "contested")
-    a, b = entries.where(F.col("component") != F.col("leading")).alias("a"), entries.alias("b")
+    holder = F.struct("doc_id", "component", "size", "rest")
+    others = entries.where(F.col("component") != F.col("leading"))
+    asking = others.select("kmer", "leading", holder.alias("a"))
     needed = _matches_needed(F.greatest("a.size", "b.size"), similarity)
-    other = F.col("b.component")
-    once = (other == F.col("b.leading")) | (other > F.col("a.component"))
-    possible = a.join(b, "kmer").where(once & (F.least("a.rest", "b.rest") >= needed))
-    return possible.select("a.doc_id", "b.doc_id", needed).toDF("a", "b", "needed")
+    partner = F.col("b.component")
+    once = (partner == F.col("leading")) | (partner > F.col("a.component"))
+    return (
+        paired_join(asking, entries.select("kmer", holder.alias("b")), ["kmer"])
+        .where(once & (F.least("a.rest", "b.rest") >= needed))
+        .select("a.doc_id", "b.doc_id", needed)
+        .toDF("a", "b", "needed")
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, hasher: OrderMinHash) -> DataFrame:

@@ -9,12 +9,16 @@ listed:
 2. Every member of a bucket is aligned with the bucket's most central member. That settles a
    family of copies with about one alignment each.
 3. Buckets that still span several classes go through an exact prefix filter, which rules out
-   documents that merely share boilerplate and proposes every pair that could still link.
+   documents that merely share boilerplate and proposes every pair that could still link. While
+   those are many, they are first tried within small random groups, and each merge removes pairs
+   from the rest. The last attempt takes all that remain, so no link is lost.
 
-The last step is quadratic only for a crowd whose members are all just short of the threshold
-with each other, since nothing but an alignment can tell such a pair from a true one.
+Only a crowd whose members are all just short of the threshold with each other is compared pair by
+pair. That happens inside a tiled join, on bitmaps that spare nearly all of them an alignment.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +26,13 @@ from pyspark.sql import functions as F
 
 from chartspark.llm.alignment import aligns
 from chartspark.llm.batches import decode, map_texts, text_function
-from chartspark.llm.order_minhash import OrderMinHash, label_occurrences
+from chartspark.llm.order_minhash import PARITY_WORDS, OrderMinHash, label_occurrences
 from chartspark.llm.tables import one_row_per_id, smallest_connected, store
 from chartspark.operators.skew import join_summary, paired_join
 
 _SIGNATURE = "struct<fingerprint: binary, size: int, sketches: array<long>>"
+# The pairs allowed per prefix entry at the first attempt, and the factor for each further one.
+_GROWTH = 8
 
 
 def near_duplicate_classes(
@@ -66,20 +72,37 @@ def _redundant(documents: DataFrame, similarity: float, hasher: OrderMinHash) ->
     copies = store(_exact_copies(signed), "copies")
     members = store(_bucket_members(signed.join(copies, "doc_id", "left_anti")), "members")
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-
-    links = store(_confirmed(_star_pairs(members, similarity), texts, hasher), "links")
-    classes = smallest_connected(links)
-    unsettled = store(texts.join(_unsettled(members, classes), "doc_id"), "unsettled")
-    pairs = _prefix_pairs(store(_prefixes(unsettled, similarity, hasher), "prefixes"), similarity)
-    further = store(_confirmed(pairs, unsettled, hasher), "links")
-    if not further.isEmpty():
-        classes = smallest_connected(links.union(further))
+    classes = _linked_classes(members, texts, similarity, hasher)
 
     of_copies = copies.join(classes, copies["original"] == classes["node"], "left")
     exact = of_copies.select("doc_id", F.coalesce("component", "original").alias("class_id"))
     return exact.union(classes.where(F.col("node") != F.col("component")))
 
 
+def _linked_classes(
+    members: DataFrame, texts: DataFrame, similarity: float, hasher: OrderMinHash
+) -> DataFrame:
+    links = store(_confirmed(_star_pairs(members, similarity), texts, hasher), "links")
+    classes = smallest_connected(links)
+    texts = store(texts.join(_unsettled(members, classes), "doc_id"), "unsettled")
+    prefixes = store(_prefixes(texts, similarity, hasher), "prefixes")
+    parity = text_function(texts.sparkSession, hasher.parities, "array<long>")
+    parities = texts.select("doc_id", parity("text").alias("parity"))
+    allowance = prefixes.count()
+    while allowance := allowance * _GROWTH:
+        entries, pair_count = _contested(_with_component(prefixes, classes), parities)
+        groups = max(1, math.ceil(pair_count / allowance))
+        group = F.pmod(F.xxhash64("doc_id", F.lit(allowance)), F.lit(groups))
+        pairs = _prefix_pairs(entries.withColumn("group", group), similarity)
+        further = store(_confirmed(pairs, texts, hasher), "links")
+        if not further.isEmpty():
+            links = links.union(further)
+            classes = smallest_connected(links)
+        if groups == 1:
+            break
+    return classes
+
+
 def _exact_copies(signed: DataFrame) -> DataFrame:
     texts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), _count("copies"))
     copies = join_summary(signed, texts.where(F.col("copies") > 1), ["fingerprint"], "inner")
@@ -108,14 +131,17 @@ def _star_pairs(members: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    placed = rows.join(classes, F.col("doc_id") == F.col("node"), "left")
+    return placed.withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+
+
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents, with their ``component``, of buckets that hold an untried unlinked pair."""
+    """The documents of buckets that hold a pair which is neither tried nor connected."""
     crowded = members.where(F.col("crowd") > 2)
-    placed = crowded.join(classes, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = placed.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return join_summary(placed, mixed, ["bucket"], "inner").select("doc_id", "component").distinct()
+    mixed = _with_component(crowded, classes).groupBy("bucket").agg(is_mixed).where("is_mixed")
+    return join_summary(crowded, mixed, ["bucket"], "inner").select("doc_id").distinct()
 
 
 def _prefixes(texts: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
@@ -135,37 +161,49 @@ def _prefixes(texts: DataFrame, similarity: float, hasher: OrderMinHash) -> Data
             "kmer": np.concatenate(sequences).view(np.int64),
         }
 
-    kmers = map_texts(texts.select("doc_id", "text"), spell_out, "doc_id long, size int, kmer long")
+    kmers = map_texts(texts, spell_out, "doc_id long, size int, kmer long")
     shared = store(kmers.groupBy("kmer").agg(_count("texts")).where(F.col("texts") > 1), "kmers")
     commonest_first = F.sort_array(F.collect_list(F.struct("texts", "kmer")), asc=False)
     ranked = kmers.join(shared, "kmer").groupBy("doc_id", "size").agg(commonest_first.alias("all"))
     needed = _matches_needed(F.col("size"), similarity)
     prefix = F.posexplode(F.slice("all.kmer", needed, F.col("size"))).alias("place", "kmer")
-    return (
-        ranked.join(texts.select("doc_id", "component"), "doc_id")
-        .select("doc_id", "component", "size", prefix)
-        .select("kmer", "doc_id", "component", "size", (needed + F.col("place")).alias("rest"))
-    )
+    rest = (needed + F.col("place")).alias("rest")
+    return ranked.select("doc_id", "size", prefix).select("kmer", "doc_id", "size", rest)
 
 
-def _prefix_pairs(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different components that share a prefix k-mer and could match enough.
+def _contested(prefixes: DataFrame, parities: DataFrame) -> tuple[DataFrame, int]:
+    """The entries of k-mers that several components hold, and how many pairs they would give.
 
-    The component that holds a k-mer most often is only looked up, never paired with itself.
+    ``leading`` is the component that holds the k-mer most often.
     """
     holders = prefixes.groupBy("kmer", "component").agg(_count("texts"))
-    leading = F.max_by("component", F.struct("texts", "component")).alias("leading")
-    contested = holders.groupBy("kmer").agg(leading, _count("holders")).where(F.col("holders") > 1)
-    entries = store(join_summary(prefixes, contested, ["kmer"], "inner"), "contested")
-    holder = F.struct("doc_id", "component", "size", "rest")
+    kmers = holders.groupBy("kmer").agg(
+        F.max_by("component", F.struct("texts", "component")).alias("leading"),
+        F.sum("texts").alias("partners"),
+        _count("holders"),
+    )
+    contested = join_summary(prefixes, kmers.where(F.col("holders") > 1), ["kmer"], "inner")
+    entries = store(contested.join(parities, "doc_id"), "contested")
+    others = entries.where(F.col("component") != F.col("leading"))
+    return entries, others.agg(F.sum("partners")).first()[0] or 0
+
+
+def _prefix_pairs(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of one ``group`` and different components that share a k-mer and could match enough.
+
+    The leading component is only looked up, never paired with itself.
+    """
+    key, holder = ["kmer", "group"], F.struct("doc_id", "component", "size", "rest", "parity")
     others = entries.where(F.col("component") != F.col("leading"))
-    asking = others.select("kmer", "leading", holder.alias("a"))
+    asking = others.select(*key, "leading", holder.alias("a"))
     needed = _matches_needed(F.greatest("a.size", "b.size"), similarity)
     partner = F.col("b.component")
     once = (partner == F.col("leading")) | (partner > F.col("a.component"))
+    differing = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(PARITY_WORDS))
     return (
-        paired_join(asking, entries.select("kmer", holder.alias("b")), ["kmer"])
+        paired_join(asking, entries.select(*key, holder.alias("b")), key)
         .where(once & (F.least("a.rest", "b.rest") >= needed))
+        .where(F.expr(differing) <= F.col("a.size") + F.col("b.size") - 2 * needed)
         .select("a.doc_id", "b.doc_id", needed)
         .toDF("a", "b", "needed")
     )
@@ -179,7 +217,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, hasher: OrderMinHash) -> Data
         linked = list(map(aligns, hasher.kmers(part), others, rows["needed"].to_pylist()))
         return {end: rows[end].filter(linked) for end in "ab"}
 
-    texts = texts.select("doc_id", "text")
     both = pairs.distinct().join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
     return map_texts(both, align, "a long, b long")
 

@@ -7,6 +7,8 @@ import numpy as np
 
 from chartspark.llm.words import BASES, folded_words, run_hashes, scramble
 
+PARITY_WORDS = 32
+
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -49,6 +51,15 @@ class OrderMinHash:
             for kmers in self.kmers(texts)
         ]
 
+    def parities(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, a bitmap of the hash cells that hold an odd number of its k-mers.
+
+        Two texts leave at least as many k-mers unmatched as there are bits in which they differ.
+        """
+        size = 64 * PARITY_WORDS
+        cells = ((kmers >> 32).astype(np.intp) % size for kmers in self.kmers(texts))
+        return [np.packbits(np.bincount(c, minlength=size) % 2).view(np.int64) for c in cells]
+
     def _sketch(self, kmers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         labelled = label_occurrences(kmers)
         keys = (labelled >> 32).astype(np.uint32)

@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 from itertools import combinations
+from math import ceil
 from random import Random
 
 import numpy as np
 import pytest
 
 from chartspark.llm import near_duplicates
+from chartspark.llm.alignment import aligns
 from chartspark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from chartspark.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import by_id, documents, edited, plain_lcs, prose, smallest_linked
@@ -53,23 +55,41 @@ def test_classes_equal_those_of_aligning_every_pair(spark):
     assert all(row["kept"] == (row["class_id"] == n) for n, row in found.items())
 
 
-def test_a_large_family_and_common_boilerplate_cost_few_alignments(spark, monkeypatch):
-    random, aligned = Random(4), []
-    original, boilerplate = prose(random, 150), prose(random, 70)
-    texts = [edited(random, original, 2) for _ in range(600)]
-    texts += [boilerplate + prose(random, 40) for _ in range(600)]
-    confirmed = near_duplicates._confirmed
+@pytest.fixture
+def aligned(monkeypatch) -> list[int]:
+    """The number of pairs that each step aligns."""
+    counts, confirmed = [], near_duplicates._confirmed
 
     def counting(pairs, *arguments):
-        aligned.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirmed(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_large_family_and_common_boilerplate_cost_few_alignments(spark, aligned):
+    random = Random(4)
+    original, boilerplate = prose(random, 150), prose(random, 70)
+    texts = [edited(random, original, 2) for _ in range(600)]
+    texts += [boilerplate + prose(random, 40) for _ in range(600)]
     found = by_id(near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts)))))
     assert [found[n]["class_id"] for n in range(1200)] == [0] * 600 + list(range(600, 1200))
     assert sum(aligned) < 4 * len(texts)
 
 
+def test_a_loose_family_without_its_original_is_settled_without_aligning_all_pairs(spark, aligned):
+    random = Random(7)
+    original = prose(random, 150)
+    texts = [" ".join(edited(random, original, 5)) for _ in range(700)]
+    found = by_id(near_duplicate_classes(documents(spark, enumerate(texts))))
+    kmers = OrderMinHash().kmers(texts)
+    for a, b in combinations(range(700), 2):
+        if found[a]["class_id"] != found[b]["class_id"]:
+            assert not aligns(kmers[a], kmers[b], ceil(4 * max(len(kmers[a]), len(kmers[b])) / 5))
+    assert len(aligned) > 2 and sum(aligned) < 40 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(Random(5), 60_000)
     rows = [

@@ -36,4 +36,4 @@ class Codes:
     inpatient: str = "INPATIENT"
     unidentified_mrn: int = 99999
     unknown_birth_date: date = date(1900, 1, 1)
-    item_types: Mapping[str, str] = field(default_factory=ITEM_TYPES.copy)
+    item_types: Mapping[str, str] = field(default_factory=ITEM_TYPES.copy, hash=False)

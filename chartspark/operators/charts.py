@@ -1,15 +1,25 @@
 """A set of visits together with the source rows that their documents are made from."""
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_current_allergy, is_kind, is_live
 from chartspark.operators.id_sets import IdSet
+from chartspark.session import side_by_side
 from chartspark.sources.hospital import Hospital
-from chartspark.sources.scratch import materialize_all
+from chartspark.sources.scratch import materialize
 
 # The columns through which a selection of visits reaches everything else.
 SELECTION_KEYS = ("visit_id", "mrn", "registration_no")
+CHART_RELATIONS = (
+    "visits",
+    "chart_entries",
+    "detail_lines",
+    "exam_orders",
+    "lab_results",
+    "imaging_headers",
+)
 
 _ENTRIES_WITH_LINES = ("review", "vitals", "nutrition")
 
@@ -20,9 +30,15 @@ _SELECTIVE_SHARE = 0.25
 class Charts:
     """Some of a hospital's visits, by default all that took place, over all of its tables."""
 
-    def __init__(self, hospital: Hospital, visits: DataFrame | None = None):
+    def __init__(
+        self,
+        hospital: Hospital,
+        visits: DataFrame | None = None,
+        most_visits: float = math.inf,
+    ):
         self.hospital = hospital
         self.visits = hospital.held_visits() if visits is None else visits
+        self.most_visits = most_visits
 
     def entries(self) -> DataFrame:
         return self.hospital["chart_entries"]
@@ -54,37 +70,49 @@ def charts_of(hospital: Hospital, selection: DataFrame, visits: DataFrame | None
     stored table, so that Spark knows its size and broadcasts it only if it is small. The visits'
     own rows are looked up unless they are given.
     """
-    visit_ids, mrns, registrations = IdSet.per_column(selection.select(*SELECTION_KEYS))
-    if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
-        hospital = _cut_down(hospital, visit_ids, mrns, registrations)
+    hospital.open_all(*CHART_RELATIONS)
+    id_sets = IdSet.per_column(selection.select(*SELECTION_KEYS))
+    visit_ids = next(id_sets)
     if visits is None:
         visits = visit_ids.keep(hospital["visits"], "visit_id")
-    return Charts(hospital, visits)
+    if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
+        hospital, visits = _cut_down(hospital, visits, visit_ids, *id_sets)
+    return Charts(hospital, visits, visit_ids.size)
 
 
-def _cut_down(hospital: Hospital, visit_ids: IdSet, mrns: IdSet, registrations: IdSet) -> Hospital:
-    """A hospital of just the rows that these visits' documents can use.
+def _cut_down(
+    hospital: Hospital, visits: DataFrame, visit_ids: IdSet, mrns: IdSet, registrations: IdSet
+) -> tuple[Hospital, DataFrame]:
+    """A hospital of just the rows that these visits' documents can use, and the stored visits.
 
-    Every scan of a large table has a filter on its keys. Tables that several steps read are
-    stored, so that they are scanned only once.
+    Every scan of a large table has a filter on its keys. Rows that several steps read are
+    stored, so that their table is scanned only once.
     """
-    visits, entries = hospital["visits"], hospital["chart_entries"]
-    unnumbered = visit_ids.keep(visits.where(F.isnull("registration_no")), "visit_id")
+    entries = hospital["chart_entries"]
     on_visits = visit_ids.keep(entries.where(~is_kind("allergy")), "visit_id")
-    allergies = mrns.keep(entries.where(is_current_allergy()), "mrn")
-    stored = materialize_all(
-        visits=registrations.keep(visits, "registration_no").union(unnumbered),
-        chart_entries=on_visits.union(allergies),
-        exam_orders=visit_ids.keep(hospital["exam_orders"].where(is_live()), "visit_id"),
+    allergies = mrns.keep(entries.where(is_current_allergy()), "mrn")["kind", "mrn", "allergen"]
+
+    def exams() -> tuple[DataFrame, IdSet]:
+        live = visit_ids.keep(hospital["exam_orders"].where(is_live()), "visit_id")
+        stored = materialize(live, "orders")
+        return stored, IdSet.of(stored.select("transaction_id"))
+
+    entries, visits, (orders, transactions) = side_by_side(
+        hospital.spark,
+        lambda: materialize(on_visits.unionByName(allergies, allowMissingColumns=True), "entries"),
+        lambda: materialize(visits, "visits"),
+        exams,
     )
-    headers = stored["chart_entries"].where(is_kind(*_ENTRIES_WITH_LINES)).select("entry_id")
-    transactions = IdSet.of(stored["exam_orders"].select("transaction_id"))
     reports = transactions.keep(hospital["imaging_headers"], "charge_transaction_id")
+    headers = entries.where(is_kind(*_ENTRIES_WITH_LINES)).select("entry_id")
     # Ids of different kinds overlap, so a few foreign lines pass and later match nothing.
     parents = IdSet.of(headers.union(reports.select("result_id")))
-    return hospital.with_tables(
-        **stored,
+    narrowed = hospital.with_tables(
+        visits=registrations.keep(hospital["visits"], "registration_no"),
+        chart_entries=entries,
         detail_lines=parents.keep(hospital["detail_lines"], "parent_id"),
+        exam_orders=orders,
         lab_results=transactions.keep(hospital["lab_results"], "charge_transaction_id"),
         imaging_headers=reports,
     )
+    return narrowed, visits

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from chartspark.functions.lists import sorted_list
-from chartspark.operators.charts import Charts
+from chartspark.operators.charts import CHART_RELATIONS, Charts
 from chartspark.operators.headers import RENAMED_FIELDS, visit_headers
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.sections import SECTION_SCHEMA, render_sections
@@ -20,6 +20,7 @@ _LEADING_ORDER = ("section_type", "section_date", "section_time", "source_id", "
 
 def build_documents(charts: Charts, profile: Profile, extra: Sequence[DataFrame] = ()) -> DataFrame:
     """A document for each of the charts' visits; ``sections`` is null for a visit without any."""
+    charts.hospital.open_all(*CHART_RELATIONS)
     nested = nest_sections(render_sections(charts, profile, extra), profile)
     headers = visit_headers(charts).select(*profile.header_fields)
     return headers.join(nested, "visit_id", "left")

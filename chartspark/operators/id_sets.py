@@ -1,5 +1,6 @@
 """Cut a large table down to some ids, in the scan itself wherever that is possible."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
@@ -31,17 +32,17 @@ class IdSet:
     @classmethod
     def of(cls, ids: DataFrame) -> "IdSet":
         """The ids of a table's only column."""
-        return cls.per_column(ids)[0]
+        return next(cls.per_column(ids))
 
     @classmethod
-    def per_column(cls, table: DataFrame) -> list["IdSet"]:
-        """The ids of each column; for a small table, a single job finds them all."""
+    def per_column(cls, table: DataFrame) -> Iterator["IdSet"]:
+        """The ids of each column in turn; for a small table, a single job finds them all."""
         most = int(table.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
         table = table.toDF(*(f"id{number}" for number in range(len(table.columns))))
         rows = table.orderBy("id0").take(most + 1)
         if len(rows) <= most:
-            return [cls._listed({row[name] for row in rows}) for name in table.columns]
-        return [cls._measured(table.select(name).toDF("id"), most) for name in table.columns]
+            return (cls._listed({row[name] for row in rows}) for name in table.columns)
+        return (cls._measured(table.select(name).toDF("id"), most) for name in table.columns)
 
     @property
     def is_listed(self) -> bool:

@@ -70,7 +70,7 @@ def candidate_sections(
     if unknown:
         raise ValueError(f"unknown sections: {', '.join(sorted(unknown))}")
     style = Style.of(charts.hospital, profile)
-    rules = [rule(style) for name, rule in entries.ENTRY_RULES.items() if name in names]
+    rules = [entries.rule_of(name, style) for name in entries.ENTRY_RULES if name in names]
     return stack_sections(
         [
             *entries.entry_sections(charts, rules),

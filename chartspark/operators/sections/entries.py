@@ -7,7 +7,7 @@ entries are by far the largest table.
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +149,12 @@ ENTRY_RULES: dict[str, Callable[[Style], EntryRule]] = {
 }
 
 
+@lru_cache(maxsize=256)
+def rule_of(name: str, style: Style) -> EntryRule:
+    """Kept between calls, because building the expressions takes longer than rendering a page."""
+    return ENTRY_RULES[name](style)
+
+
 def entry_sections(charts: Charts, rules: Sequence[EntryRule]) -> list[DataFrame]:
     """Apply rules of different kinds, keeping long free text out of the join with the lines."""
     plain = [rule for rule in rules if not rule.lines]

@@ -36,7 +36,9 @@ def allergy(charts: Charts, style: Style) -> DataFrame:
     counts = charts.allergies().groupBy("mrn", "allergen").count()
     per_patient = counts.groupBy("mrn").agg(text.alias("section_text"))
     visits = charts.visits.select("mrn", "visit_id").where(F.isnotnull("mrn"))
-    spread = salted_join(visits, per_patient, ["mrn"], "inner", spread_by="visit_id")
+    spread = salted_join(
+        visits, per_patient, ["mrn"], "inner", spread_by="visit_id", at_most=charts.most_visits
+    )
     return spread.withColumn("section_type", F.lit("Allergy"))
 
 

@@ -24,13 +24,18 @@ def key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)) if keys else F.lit(0)
 
 
-def hot_buckets(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
+def hot_buckets(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None, at_most: float = math.inf
+) -> dict[int, int]:
     """The overfull ``key_bucket`` values, each with the number of slices that would even it out.
 
     Counting per hash bucket instead of per key bounds both the shuffle and the collected result
     by the fixed number of buckets. ``weight`` names a column of how many rows each stands for.
+    A caller who knows that there are ``at_most`` so many rows may spare the count altogether.
     """
     floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if at_most <= floor:
+        return {}
     buckets = rows.groupBy(key_bucket(keys).alias("bucket"))
     counts = buckets.agg(F.sum(weight or F.lit(1)).alias("count"))
     sizes = dict(counts.where(F.col("count") > floor).collect())
@@ -43,7 +48,13 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str], weight: str | None = None)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """An inner, left, semi or anti join on keys that may be hot in ``rows``.
 
@@ -51,7 +62,7 @@ def salted_join(
     and its rows of ``other`` are repeated once per slice. Other keys are joined as they are.
     The keys must have the same types on both sides.
     """
-    hot = hot_buckets(rows, keys)
+    hot = hot_buckets(rows, keys, at_most=at_most)
     if not hot:
         return rows.join(other, list(keys), how)
     slices = _slice_count(key_bucket(keys), hot)

@@ -24,6 +24,7 @@ from chartspark.operators.skew import join_summary, paired_join, salted_join
 from chartspark.operators.text_match import find_containing
 from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
+from chartspark.session import side_by_side
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
 from chartspark.sources.schemas import FLAG, ID, TEXT, columns
@@ -56,8 +57,12 @@ def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFram
     checked = check_requests(requests)
     valid = checked.where(F.isnull("error_code"))
     picks = pick_visits(hospital, valid)
-    slots = paired_join(valid.select("request_id", "question"), reading_order(picks), ["question"])
-    documents = picked_documents(hospital, picks, HISTORY)
+    callers = valid.select("request_id", "question")
+    slots, documents = side_by_side(
+        hospital.spark,
+        lambda: paired_join(callers, reading_order(picks), ["question"]),
+        lambda: picked_documents(hospital, picks, HISTORY),
+    )
     filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")
     answered = picks.select("question").distinct()
     unanswered = join_summary(checked, answered, ["question"], "left_anti")
@@ -85,6 +90,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def pick_visits(hospital: Hospital, valid: DataFrame) -> DataFrame:
     """The stored visits that answer each distinct question among some ``check_requests``."""
+    hospital.open_all("persons", "registrations", "visits")
     questions = valid.select("question", *_ARGUMENTS).distinct()
     asked = materialize(_asked_persons(hospital, questions), "asked")
     return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)))
@@ -122,9 +128,16 @@ def _pick_visits(asked: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.collect_list(F.struct("visit_date", "count")).alias("calendar"))
     )
-    dated = salted_join(asked, calendars, ["person_key"], "inner", spread_by="question")
-    numbered = number_rows(visits, ["person_key"], newest_first(), "position")
-    wanted = _positions(materialize(_ranges(dated), "ranges"))
+
+    def wanted_positions() -> DataFrame:
+        dated = salted_join(asked, calendars, ["person_key"], "inner", spread_by="question")
+        return _positions(materialize(_ranges(dated), "ranges"))
+
+    wanted, numbered = side_by_side(
+        asked.sparkSession,
+        wanted_positions,
+        lambda: number_rows(visits, ["person_key"], newest_first(), "position"),
+    )
     return salted_join(wanted, numbered, ["person_key", "position"], "inner", spread_by="question")
 
 

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; the jobs also run in a session made elsewhere.
@@ -28,3 +31,11 @@ def start_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, since each alone may leave most cores idle."""
+    in_callers_job = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, in_callers_job(step)) for step in steps]
+    return [step.result() for step in started]

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.codes import Codes
 from chartspark.functions.clinical import is_kind, is_live, took_place
 from chartspark.functions.requests import calls
+from chartspark.session import side_by_side
 from chartspark.sources.files import read_relation
 from chartspark.sources.schemas import conform
 from chartspark.wording import Wording
@@ -38,6 +40,11 @@ class Hospital:
             self._opened[relation] = self._open(relation)
         return self._opened[relation]
 
+    def open_all(self, *relations: str) -> None:
+        """List several relations at once, instead of each in turn when it is first used."""
+        unlisted = set(relations) - {*self._opened, *self.tables}
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in sorted(unlisted)))
+
     def with_tables(self, **tables: DataFrame) -> "Hospital":
         return replace(self, tables={**self.tables, **tables})
 

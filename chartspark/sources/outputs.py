@@ -8,7 +8,7 @@ anything under an output folder. One job writes a table at a time.
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,6 +22,8 @@ from chartspark.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _SHOWN = "output_version="
+# Up to so many batches are looked up by name; for more, listing them all is quicker.
+_PROBED_BATCHES = 64
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -130,15 +132,16 @@ class BatchedOutput:
         earlier = (number for number in numbers if before is None or number < before)
         return next((number for number in earlier if self.batch(number).current()), None)
 
-    def complete(self, only: Iterable[int] | None = None) -> dict[int, str]:
+    def complete(self, only: Collection[int] | None = None) -> dict[int, str]:
         """The current folder of every complete batch, or of ``only`` some, by ascending number."""
-        names = ["[0-9]*"] if only is None else [f"{number:09d}" for number in only]
+        is_few = only is not None and len(only) <= _PROBED_BATCHES
+        names = [f"{number:09d}" for number in only] if is_few else ["[0-9]*"]
         patterns = (f"batch{name}/v[0-9]*/_SUCCESS" for name in names)
         versions = [_parent(mark) for p in patterns for mark in find(self.spark, self.folder, p)]
         oldest_first = sorted((_number(_parent(v)), _number(v), v) for v in versions)
-        return {number: version for number, _, version in oldest_first}
+        return {n: version for n, _, version in oldest_first if only is None or n in only}
 
-    def read(self, schema: StructType, only: Iterable[int] | None = None) -> DataFrame:
+    def read(self, schema: StructType, only: Collection[int] | None = None) -> DataFrame:
         """The rows of all complete batches, or of ``only`` some; there need not be any."""
         return self.spark.read.load(list(self.complete(only).values()), "parquet", schema)
 

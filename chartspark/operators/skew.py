@@ -7,6 +7,7 @@ over and over. Such keys are measured, not configured, so any other hot key is h
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,28 @@ def hot_buckets(
     }
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """One measurement, which serves every later join on these keys or on more."""
+
+    keys: Sequence[str]
+    buckets: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> "HotKeys":
+        return cls(keys, hot_buckets(rows, keys, at_most=at_most))
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str
+    ) -> DataFrame:
+        if not self.buckets:
+            return rows.join(other, list(on), how)
+        slices = _slice_count(key_bucket(self.keys), self.buckets)
+        dealt = rows.withColumn(_SLICE, F.pmod(F.hash(spread_by), slices))
+        repeated = other.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return dealt.join(repeated, [*on, _SLICE], how).drop(_SLICE)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -62,13 +85,7 @@ def salted_join(
     and its rows of ``other`` are repeated once per slice. Other keys are joined as they are.
     The keys must have the same types on both sides.
     """
-    hot = hot_buckets(rows, keys, at_most=at_most)
-    if not hot:
-        return rows.join(other, list(keys), how)
-    slices = _slice_count(key_bucket(keys), hot)
-    dealt = rows.withColumn(_SLICE, F.pmod(F.hash(spread_by), slices))
-    repeated = other.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [*keys, _SLICE], how).drop(_SLICE)
+    return HotKeys.of(rows, keys, at_most).join(rows, other, keys, how, spread_by)
 
 
 def paired_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.selection import named_persons, newest_first, registrations_of, visits_of
-from chartspark.operators.skew import join_summary, paired_join, salted_join
+from chartspark.operators.skew import HotKeys, join_summary, paired_join
 from chartspark.operators.text_match import find_containing
 from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
@@ -57,13 +57,12 @@ def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFram
     checked = check_requests(requests)
     valid = checked.where(F.isnull("error_code"))
     picks = pick_visits(hospital, valid)
-    callers = valid.select("request_id", "question")
-    slots, documents = side_by_side(
+    (slots, popular), documents = side_by_side(
         hospital.spark,
-        lambda: paired_join(callers, reading_order(picks), ["question"]),
+        lambda: _slots(valid, picks),
         lambda: picked_documents(hospital, picks, HISTORY),
     )
-    filled = salted_join(slots, documents, ["visit_id"], "inner", spread_by="request_id")
+    filled = popular.join(slots, documents, ["visit_id"], "inner", "request_id")
     answered = picks.select("question").distinct()
     unanswered = join_summary(checked, answered, ["question"], "left_anti")
     empty = unanswered.select("request_id", "error_code", F.lit(0).alias("doc_no"))
@@ -104,6 +103,12 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
     )
 
 
+def _slots(valid: DataFrame, picks: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Every request with the numbered visits of its question, and the visits that many ask for."""
+    slots = paired_join(valid.select("request_id", "question"), reading_order(picks), ["question"])
+    return slots, HotKeys.of(slots, ["visit_id"])
+
+
 def _asked_persons(hospital: Hospital, questions: DataFrame) -> DataFrame:
     """One row per question and person it is about."""
     searches = questions.where(F.isnotnull("pattern")).drop("person_key")
@@ -128,17 +133,14 @@ def _pick_visits(asked: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.collect_list(F.struct("visit_date", "count")).alias("calendar"))
     )
-
-    def wanted_positions() -> DataFrame:
-        dated = salted_join(asked, calendars, ["person_key"], "inner", spread_by="question")
-        return _positions(materialize(_ranges(dated), "ranges"))
-
-    wanted, numbered = side_by_side(
+    popular, numbered = side_by_side(
         asked.sparkSession,
-        wanted_positions,
+        lambda: HotKeys.of(asked, ["person_key"]),
         lambda: number_rows(visits, ["person_key"], newest_first(), "position"),
     )
-    return salted_join(wanted, numbered, ["person_key", "position"], "inner", spread_by="question")
+    dated = popular.join(asked, calendars, ["person_key"], "inner", "question")
+    wanted = _positions(_ranges(dated))
+    return popular.join(wanted, numbered, ["person_key", "position"], "inner", "question")
 
 
 def _ranges(asked: DataFrame) -> DataFrame:

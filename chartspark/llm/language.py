@@ -160,7 +160,8 @@ def _count_features(frequencies: np.ndarray, texts: list[str]) -> None:
 
 def _vectors(idf: np.ndarray, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     features, counts, bounds = _feature_counts(texts)
-    weights = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
+    # Unlike a logarithm, the root keeps a short foreign passage small beside a long text.
+    weights = np.sqrt(counts.astype(np.float32)) * idf.take(features)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
     weights /= np.sqrt(np.bincount(owners, weights * weights)).take(owners)
     return [(features[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]

@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -33,8 +34,8 @@ def token_encoder(
     tokens are added, and nothing is truncated or padded.
     """
     path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda texts: _encoder(definition.value).encode(texts)
+    shared = spark.sparkContext.broadcast(_TokenizerFile(path.read_text(encoding="utf-8")))
+    return lambda texts: shared.value.encoder.encode(texts)
 
 
 class Encoder:
@@ -101,8 +102,14 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class _TokenizerFile:
+    """A worker keeps the encoder for as long as it keeps the broadcast, and frees both together."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)

@@ -14,7 +14,7 @@ from chartspark.llm.batches import text_function
 from chartspark.llm.tables import store
 from chartspark.llm.tokens import token_encoder
 
-_LENGTHS_PER_BLOCK = 4096
+_LENGTHS_PER_BLOCK = 256
 
 
 def length_histogram(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:

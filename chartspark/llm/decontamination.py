@@ -63,9 +63,9 @@ def find_leaks(
 
     The benchmark has ``item_id`` and ``text``. ``answer`` may name a column of answers; without
     one, the rarest words of an item's second half stand in for it. An item of more than 64 words
-    is cut into equal probes, and any of them counts. Probes, of a kilobyte each, are broadcast about
-    ``probes_per_block`` at a time, and each such block takes a pass over the corpus. A leak has the
-    item, a span in code points, its ``overlap`` and whether it is ``answered``.
+    is cut into equal probes, and any of them counts. Probes, of a kilobyte each, are broadcast
+    about ``probes_per_block`` at a time, and each such block takes a pass over the corpus. A leak
+    has the item, a span in code points, its ``overlap`` and whether it is ``answered``.
 
     Case and punctuation are ignored. Null and empty texts match nothing on either side, and an
     empty benchmark leaves all documents clean. Null and repeated ids are carried along, an item

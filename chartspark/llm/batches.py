@@ -22,6 +22,7 @@ from chartspark.sources.scratch import application_folder
 # Slices this small keep every intermediate array in the processor's cache.
 SLICE_BYTES = 1 << 18
 _SUM_WIDTH = 32
+_SPLITS_PER_TOTAL = 6
 
 
 def text_function(
@@ -62,8 +63,8 @@ def sum_over_texts(
 ) -> np.ndarray:
     """The array of a fixed shape that results from calling ``add(total, texts)`` for all texts.
 
-    Each task keeps its own total and a shuffle adds them up, so only one array is collected
-    however many tasks there are.
+    Each task keeps one total for several splits of the input, and a shuffle adds those up, so only
+    one array is collected however many tasks there are.
     """
     ship_package(rows.sparkSession)
     size = math.prod(shape)
@@ -79,7 +80,10 @@ def sum_over_texts(
         yield pa.record_batch([used, *grid[used].T], ["line", *names])
 
     schema = ", ".join(["line long", *(f"{name} double" for name in names)])
-    sums = rows.select("text").mapInArrow(apply, schema).groupBy("line").sum(*names).toArrow()
+    texts = rows.select("text")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_TOTAL)
+    sums = texts.coalesce(tasks).mapInArrow(apply, schema).groupBy("line").sum(*names).toArrow()
     line, *values = (column.to_numpy() for column in sums.columns)
     grid = np.zeros((lines, _SUM_WIDTH))
     grid[line] = np.column_stack(values)

@@ -21,6 +21,7 @@ from chartspark.sources.scratch import application_folder
 
 # Slices this small keep every intermediate array in the processor's cache.
 SLICE_BYTES = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUM_WIDTH = 32
 _SPLITS_PER_TOTAL = 6
 
@@ -29,7 +30,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[list[str]], list], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function from ``compute``, which gives one value per text; null reads as empty."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(column: pa.Array) -> pa.Array:
@@ -45,7 +46,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch, list[str]], dict], schema: str
 ) -> DataFrame:
     """Any number of rows per text: ``compute(slice of rows, their texts)`` gives their columns."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +67,7 @@ def sum_over_texts(
     Each task keeps one total for several splits of the input, and a shuffle adds those up, so only
     one array is collected however many tasks there are.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     size = math.prod(shape)
     lines = math.ceil(size / _SUM_WIDTH)
     names = [f"c{i}" for i in range(_SUM_WIDTH)]
@@ -97,7 +98,14 @@ def decode(column: pa.Array) -> list[str]:
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and keep Arrow batches of texts small unless the session sizes them."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors where it is not installed."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():

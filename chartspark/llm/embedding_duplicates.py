@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.llm.batches import ship_package
+from chartspark.llm.batches import prepare_workers
 from chartspark.llm.tables import one_row_per_id, smallest_connected, store
 from chartspark.operators.skew import join_summary, salted_join
 
@@ -47,7 +47,7 @@ def link_embeddings(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         (F.col(within) if within else F.lit(0)).alias("label"),

@@ -27,7 +27,7 @@ _OVERSAMPLING = 8
 # In a corpus of a few passages, a word that all of them hold still tells something.
 _UNSEEN_PASSAGES = 16
 _TERMS_AT_ONCE = 1024
-_SKETCH_SLICE_BYTES = 1 << 22
+_SKETCH_SLICE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)

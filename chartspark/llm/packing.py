@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.llm.batches import map_texts, ship_package
+from chartspark.llm.batches import map_texts, prepare_workers
 from chartspark.llm.tables import store, unused_name
 from chartspark.llm.tokens import ID_TYPE, token_encoder
 
@@ -62,7 +62,7 @@ def pack_pieces(
     stored order. Repeated rows are each placed, and columns named like the two new ones are
     replaced.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "item")
     pieces = store(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")

@@ -28,7 +28,7 @@ from chartspark.llm.alignment import aligns
 from chartspark.llm.batches import decode, map_texts, text_function
 from chartspark.llm.order_minhash import PARITY_WORDS, OrderMinHash, label_occurrences
 from chartspark.llm.tables import one_row_per_id, smallest_connected, store
-from chartspark.operators.skew import join_summary, paired_join
+from chartspark.operators.skew import HotKeys, join_summary, paired_join
 
 _SIGNATURE = "struct<fingerprint: binary, size: int, sketches: array<long>>"
 # The pairs allowed per prefix entry at the first attempt, and the factor for each further one.
@@ -217,8 +217,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, hasher: OrderMinHash) -> Data
         linked = list(map(aligns, hasher.kmers(part), others, rows["needed"].to_pylist()))
         return {end: rows[end].filter(linked) for end in "ab"}
 
-    both = pairs.distinct().join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
-    return map_texts(both, align, "a long, b long")
+    return map_texts(_with_texts(pairs, texts), align, "a long, b long")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pair once, with its ``text`` and the ``other``.
+
+    The centre of a family is in a pair with every member, so those pairs are dealt over tasks.
+    """
+    both = pairs = store(pairs.distinct(), "pairs")
+    count = pairs.count()
+    for end, partner, name in ("a", "b", "text"), ("b", "a", "other"):
+        centres = HotKeys.of(pairs, [end], at_most=count)
+        both = centres.join(both, texts.toDF(end, name), [end], "inner", partner)
+    return both
 
 
 def _matches_needed(size: Column, similarity: float) -> Column:

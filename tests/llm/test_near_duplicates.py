@@ -13,6 +13,7 @@ from chartspark.llm import near_duplicates
 from chartspark.llm.alignment import aligns
 from chartspark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from chartspark.llm.order_minhash import OrderMinHash
+from chartspark.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpus import by_id, documents, edited, plain_lcs, prose, smallest_linked
 from tests.support.tables import AS_IF_HUGE, settings
 
@@ -90,6 +91,16 @@ def test_a_loose_family_without_its_original_is_settled_without_aligning_all_pai
     assert len(aligned) > 2 and sum(aligned) < 40 * len(texts)
 
 
+def test_the_pairs_of_one_centre_are_aligned_in_many_tasks(spark):
+    texts = documents(spark, [(n, f"text {n}") for n in range(801)]).select("doc_id", "text")
+    star = spark.range(1, 801).selectExpr("id AS a", "0L AS b", "1 AS needed")
+    with settings(spark, {**AS_IF_HUGE, HOT_KEY_ROWS: "50"}):
+        paired = near_duplicates._with_texts(star.union(star), texts)
+        rows = paired.selectExpr("a", "text", "other", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in rows) == [(n, f"text {n}", "text 0") for n in range(1, 801)]
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
 def test_odd_rows(spark):
     long = prose(Random(5), 60_000)
     rows = [

@@ -3,7 +3,7 @@
 Items and corpus passages are embedded in one latent semantic space. A passage whose cosine with
 an item is high enough is a candidate, and the text around it is compared with the item by their
 longest common subsequence of words. A close match is a leak. A looser one is a leak only if the
-item's answer stands there too.
+item's answer stands there too, or if it quotes a long run of the item word for word.
 """
 
 import math
@@ -23,7 +23,7 @@ from chartspark.llm.alignment import common_subsequence_length, tightest_match
 from chartspark.llm.batches import decode, map_texts, text_function
 from chartspark.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
 from chartspark.llm.tables import store, unused_name
-from chartspark.llm.words import folded_words
+from chartspark.llm.words import folded_words, run_hashes
 
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _PROBE = (
@@ -42,6 +42,7 @@ class LeakCriteria:
 
     ``cosine_share`` is the part of a verbatim copy's cosine that makes a passage a candidate.
     Fewer than ``min_words`` words in common prove nothing, so shorter items never match.
+    ``excerpt_words`` in a row make a candidate a leak, however little of the item they are.
     """
 
     copy_overlap: float = 0.8
@@ -49,6 +50,7 @@ class LeakCriteria:
     answer_overlap: float = 0.6
     cosine_share: float = 0.5
     min_words: int = 8
+    excerpt_words: int = 13
 
 
 def find_leaks(
@@ -179,6 +181,10 @@ def _key_words(words: np.ndarray, space: LatentSpace) -> np.ndarray:
     return ending[np.sort(space.rarity(ending).argsort(kind="stable")[-_KEY_WORDS:])]
 
 
+def _share_a_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
+    return bool((run_hashes(a, length)[:, None] == run_hashes(b, length)).any())
+
+
 @dataclass(frozen=True)
 class _ProbeBlock:
     """A bounded part of the benchmark, and its search in a slice of documents."""
@@ -217,13 +223,16 @@ class _ProbeBlock:
         width = math.ceil(_STRETCH * len(item))
         low = max(done, start - width)
         nearby = text[low : start + PASSAGE_WORDS + width]
-        if (nearby[:, None] == item).any(axis=0).sum() < needed:
+        held, run = (nearby[:, None] == item).any(axis=0), criteria.excerpt_words
+        touching = text[max(done, start - run + 1) : start + PASSAGE_WORDS + run - 1]
+        quoted = b"\1" * run in held.tobytes() and _share_a_run(item, touching, run)
+        if not quoted and held.sum() < needed:
             return None
         common, first, end = tightest_match(item, nearby, width)
         after = text[low + first : low + end + PASSAGE_WORDS + len(answer)]
         answered = common_subsequence_length(answer, after) >= criteria.answer_overlap * len(answer)
         overlap = common / len(item)
-        if common >= needed and (answered or overlap >= criteria.copy_overlap):
+        if quoted or (common >= needed and (answered or overlap >= criteria.copy_overlap)):
             return low + first, low + end, overlap, answered
         return None
 

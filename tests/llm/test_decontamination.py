@@ -64,6 +64,16 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, pro
     assert copies[0][leak["start"] : leak["end"]] == ", ".join(items[0]).upper()
 
 
+def test_half_an_item_quoted_word_for_word_is_a_leak_and_a_phrase_is_not(spark):
+    random = Random(5)
+    items = [prose(random, 40) for _ in range(40)]
+    quoted = [item[:20] for item in items] + [item[:12] for item in items] + [[]] * 300
+    table = documents(spark, enumerate(hidden(random, words) for words in quoted))
+    found = by_id(find_leaks(table, benchmark_of(spark, enumerate(map(" ".join, items)))))
+    assert mean(found[n]["item_ids"] == [n] for n in range(40)) >= 0.95
+    assert not any(row["contaminated"] for n, row in found.items() if n >= 40)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     rows = [(1, f"{REWORDED} Seventy two."), (2, f"{REWORDED} Nobody knows."), (3, QUESTION)]
     benchmark = benchmark_of(spark, [(7, QUESTION, "seventy-two")])

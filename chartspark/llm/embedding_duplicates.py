@@ -1,13 +1,19 @@
 """Exact near-duplicate links between embeddings, screened by 8-bit products.
 
-The distinct vectors of each label are dealt into blocks of bounded size, and each pair of blocks
-is a tile for one task, so a label of any size spreads over the cluster. A tile multiplies 8-bit
-codes. The error that rounding left in each vector bounds how far a true cosine can lie from that
-product, and only pairs that could reach the threshold are computed again in double precision.
-A tile returns one row per linked vector, never its pairs.
+Identical vectors are reduced to one, and each is rounded to 8-bit codes as it is read. Those of a
+label are dealt into blocks of bounded size, and each pair of blocks is a tile for one task, so a
+label of any size spreads over the cluster. A tile is visited twice:
+
+1. With codes alone. The error that rounding left in each vector bounds how far a true cosine can
+   lie from the product of codes, which rules out nearly all pairs.
+2. With the full vectors of just those rows that could still have a partner in it. Only pairs that
+   could reach the threshold are computed again, in double precision.
+
+So what is repeated for every tile is one byte per number. Both visits return rows, never pairs.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +28,10 @@ _LEVELS = 127
 # Far above the rounding error of the double-precision arithmetic in the bound itself.
 _ROUNDING = 1e-9
 _STRIP_ROWS = 256
-_BLOCK = (
-    "ids array<long>, copies array<long>, vectors array<double>, "
-    "codes array<tinyint>, steps array<double>, errors array<double>"
-)
+_CODES = "struct<codes: binary, step: double, error: double>"
+# A space is a label and a vector length; low and high are two of its blocks.
+_TILE = ("space", "low", "high")
+_SUSPECT = (*_TILE, "block", "node", "copies")
 
 
 def link_embeddings(
@@ -55,18 +61,19 @@ def link_embeddings(
     )
     rows = one_row_per_id(rows, "vec_id", "vector", "label")
     usable = rows.dropna().where(_is_direction(F.col("vector")))
-    first = F.min("vec_id").alias("node"), F.count("*").alias("copies")
-    distinct = store(usable.groupBy("label", "vector").agg(*first), "vectors")
+    copies = store(_identical(usable), "copies")
+    distinct = _with_node(usable, copies).where(F.col("vec_id") == F.col("node"))
+    suspects = store(_screen(_tiles(distinct, block_rows), threshold), "suspects")
+    vectors = rows.select(F.col("vec_id").alias("node"), "vector")
+    found = store(_recompute(suspects.join(vectors, "node"), threshold), "links")
 
-    found = store(_compare_tiles(_quantised_blocks(distinct, block_rows), threshold), "links")
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_connected(found.select("node", "root").toDF("a", "b").distinct())
-    nodes = distinct.join(totals, "node", "left").join(components, "node", "left")
-    members = salted_join(usable, nodes, ["label", "vector"], "inner", spread_by="vec_id")
-    placed = rows.select("vec_id").join(members.drop("label", "vector"), "vec_id", "left")
+    members, linked = _with_node(rows.select("vec_id"), copies), totals.join(components, "node")
+    placed = salted_join(members, linked, ["node"], "left", spread_by="vec_id")
 
-    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-    component = F.coalesce("component", "node", "vec_id")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    component = F.coalesce("component", "node")
     kept = component.eqNullSafe(F.col("vec_id"))
     return placed.select(
         "vec_id", n_links.alias("n_links"), component.alias("component_id"), kept.alias("kept")
@@ -74,27 +81,20 @@ def link_embeddings(
 
 
 @dataclass(frozen=True)
-class Quantised:
-    """Vectors whose unit vectors lie within ``errors`` of ``steps`` times their 8-bit ``codes``."""
+class Codes:
+    """Unit vectors that lie within ``errors`` of ``steps`` times their 8-bit ``codes``."""
 
-    vectors: np.ndarray
     codes: np.ndarray
     steps: np.ndarray
     errors: np.ndarray
 
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> "Quantised":
-        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        steps = np.abs(units).max(axis=1, keepdims=True) / _LEVELS
-        codes = np.rint(units / steps).astype(np.int8)
-        return cls(vectors, codes, steps[:, 0], np.linalg.norm(units - codes * steps, axis=1))
+    def __len__(self) -> int:
+        return len(self.steps)
 
-    def __getitem__(self, rows: slice | np.ndarray) -> "Quantised":
-        return Quantised(self.vectors[rows], self.codes[rows], self.steps[rows], self.errors[rows])
+    def __getitem__(self, rows: slice | np.ndarray) -> Self:
+        return type(self)(*(field[rows] for field in vars(self).values()))
 
-    def cosine_ceilings(self, other: "Quantised") -> np.ndarray:
+    def cosine_ceilings(self, other: "Codes") -> np.ndarray:
         """Upper bounds on all cosines: errors e and f put a product off by e + f + ef at most."""
         # Floating point holds these integer sums exactly, and has the fast matrix routines.
         exact = np.float32 if self.codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
@@ -102,17 +102,38 @@ class Quantised:
         slack = np.outer(1 + self.errors, 1 + other.errors) - (1 - _ROUNDING)
         return products * np.outer(self.steps, other.steps) + slack
 
-    def cosines(self, other: "Quantised") -> np.ndarray:
+    def could_reach(self, other: "Codes", threshold: float) -> np.ndarray:
+        possible = np.empty((len(self), len(other)), bool)
+        for start in range(0, len(self), _STRIP_ROWS):
+            strip = slice(start, start + _STRIP_ROWS)
+            possible[strip] = self[strip].cosine_ceilings(other) >= threshold
+        return possible
+
+
+@dataclass(frozen=True)
+class Quantised(Codes):
+    """Codes together with the ``vectors`` that they stand for."""
+
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> Self:
+        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
+        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        steps = np.abs(units).max(axis=1, keepdims=True) / _LEVELS
+        codes = np.rint(units / steps).astype(np.int8)
+        return cls(codes, steps[:, 0], np.linalg.norm(units - codes * steps, axis=1), vectors)
+
+    def cosines(self, other: Self) -> np.ndarray:
         squares = [np.einsum("ij,ij->i", v, v) for v in (self.vectors, other.vectors)]
         return self.vectors @ other.vectors.T / np.sqrt(np.outer(*squares))
 
-    def links(self, other: "Quantised", threshold: float) -> np.ndarray:
-        linked = np.zeros((len(self.steps), len(other.steps)), bool)
-        for start in range(0, len(linked), _STRIP_ROWS):
-            possible = self[start : start + _STRIP_ROWS].cosine_ceilings(other) >= threshold
-            for row in start + np.flatnonzero(possible.any(axis=1)):
-                partners = np.flatnonzero(possible[row - start])
-                linked[row, partners] = self[row : row + 1].cosines(other[partners])[0] >= threshold
+    def links(self, other: Self, threshold: float) -> np.ndarray:
+        linked = self.could_reach(other, threshold)
+        for row in np.flatnonzero(linked.any(axis=1)):
+            partners = np.flatnonzero(linked[row])
+            linked[row, partners] = self[row : row + 1].cosines(other[partners])[0] >= threshold
         return linked
 
 
@@ -121,54 +142,86 @@ def _is_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _quantised_blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """One row per block; a ``space`` is a label and a length, named after its first vector."""
+def _identical(usable: DataFrame) -> DataFrame:
+    """The rows whose label and vector, by a 128-bit hash, repeat; the first is their ``node``."""
+    digest = {f"hash{seed}": F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)}
+    hashed = usable.withColumns(digest).select("vec_id", *digest)
+    first = F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    repeated = hashed.groupBy(*digest).agg(*first).where(F.col("copies") > 1)
+    return join_summary(hashed, repeated, list(digest), "inner").drop(*digest)
+
+
+def _with_node(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    alone = {"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))}
+    return rows.join(copies, "vec_id", "left").withColumns(alone)
 
-    def quantise(block: pa.Table) -> pa.Table:
-        numbers = block["vector"].combine_chunks().flatten().to_numpy()
-        fields = {"ids": block["node"].to_numpy(), "copies": block["copies"].to_numpy()}
-        fields |= vars(Quantised.of(numbers.reshape(len(block), -1)))
-        place = {name: block[name][:1] for name in ("space", "block", "blocks")}
-        return pa.table(place | {name: [values.ravel()] for name, values in fields.items()})
 
-    sized = distinct.withColumn("width", F.size("vector"))
+def _tiles(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """The codes of each vector, once for every tile that its block is a side of."""
+    rounded = F.arrow_udf(_quantise, _CODES)("vector").alias("rounded")
+    coded = distinct.select("node", "copies", "label", F.size("vector").alias("width"), rounded)
+    coded = store(coded.select("*", "rounded.*").drop("rounded"), "codes")
     blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    spaces = sized.groupBy("width", "label").agg(F.min("node").alias("space"), blocks)
-    dealt = join_summary(sized, spaces, ["width", "label"], "inner").drop("width", "label")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    schema = f"space long, block long, blocks long, {_BLOCK}"
-    return dealt.groupBy("space", "block").applyInArrow(quantise, schema)
+    spaces = coded.groupBy("width", "label").agg(F.min("node").alias("space"), blocks)
+    return (
+        join_summary(coded, spaces, ["width", "label"], "inner")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_SUSPECT, "codes", "step", "error")
+    )
+
+
+def _quantise(vectors: pa.Array) -> pa.Array:
+    widths, parts = vectors.value_lengths().to_numpy(), []
+    for width in np.unique(widths):
+        alike = Quantised.of(_matrix(vectors.filter(widths == width)))
+        fields = [codes.tobytes() for codes in alike.codes], alike.steps, alike.errors
+        parts.append(pa.StructArray.from_arrays(fields, ["codes", "step", "error"]))
+    return pa.concat_arrays(parts).take(widths.argsort(kind="stable").argsort())
 
 
-def _compare_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
+def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
+    """The rows of each tile whose codes allow a partner in it."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(tile["codes"].to_numpy()), np.int8).reshape(len(tile), -1)
+        rows = Codes(codes, tile["step"].to_numpy(), tile["error"].to_numpy())
+        left, right = _sides(tile)
+        possible = rows[left].could_reach(rows[right], threshold) & (left[:, None] != right)
+        suspects = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
+        return tile.select(_SUSPECT).take(suspects)
+
+    schema = ", ".join(f"{name} long" for name in _SUSPECT)
+    return tiles.groupBy(*_TILE).applyInArrow(screen, schema)
+
+
+def _recompute(suspects: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and the ``root`` of its linked set."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        (left_ids, left_copies, left), (right_ids, right_copies, right) = _sides(tile)
-        linked = left.links(right, threshold)
-        if len(tile) == 1:
+        rows = Quantised.of(_matrix(tile["vector"].combine_chunks()))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        left, right = _sides(tile)
+        linked = rows[left].links(rows[right], threshold)
+        if np.array_equal(left, right):
             linked = np.triu(linked, 1)
-        to_right = np.einsum("ij,j->i", linked, right_copies)
-        links = np.concatenate([to_right, np.einsum("ij,i->j", linked, left_copies)])
-        nodes = np.concatenate([left_ids, right_ids])
-        found = {"node": nodes, "links": links, "root": left_ids[_roots(linked)]}
-        return pa.table(found).filter(links > 0)
-
-    paired = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    tiles = paired.withColumns(corners).groupBy("space", *corners)
-    return tiles.applyInArrow(compare, "node long, links long, root long")
-
-
-def _sides(tile: pa.Table) -> list[tuple[np.ndarray, np.ndarray, Quantised]]:
-    """The two blocks of a tile, which are the same on the diagonal."""
-    sides = []
-    for row in (0, len(tile) - 1):
-        names = "ids", "copies", "vectors", "codes", "steps", "errors"
-        ids, copies, vectors, codes, *rest = (tile[n][row].values.to_numpy() for n in names)
-        shape = len(ids), -1
-        sides.append((ids, copies, Quantised(vectors.reshape(shape), codes.reshape(shape), *rest)))
-    return sides
+        to_right = np.einsum("ij,j->i", linked, copies[right])
+        links = np.concatenate([to_right, np.einsum("ij,i->j", linked, copies[left])])
+        ends, roots = nodes[np.concatenate([left, right])], nodes[left][_roots(linked)]
+        return pa.table({"node": ends, "links": links, "root": roots}).filter(links > 0)
+
+    return suspects.groupBy(*_TILE).applyInArrow(compare, "node long, links long, root long")
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The row numbers of a tile's two blocks, which are the same on the diagonal."""
+    block = tile["block"].to_numpy()
+    return [np.flatnonzero(block == tile[corner][0].as_py()) for corner in ("low", "high")]
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chartspark.llm import embedding_duplicates
 from chartspark.llm.embedding_duplicates import Quantised, link_embeddings
 from chartspark.llm.queries import group_similar_embeddings
 from tests.llm.corpus import CLASHING, assert_matches_statement, by_id, smallest_linked
@@ -50,6 +51,27 @@ def test_links_and_components_equal_comparing_every_pair(spark, block_rows, with
     assert [tuple(found[n].values()) for n in range(600)] == expected
 
 
+def test_a_block_that_stays_empty_counts_no_link_twice(spark):
+    table = spark.createDataFrame([(n, [1.0, n / 1000], 1) for n in range(12)], SCHEMA)
+    found = link_embeddings(table, block_rows=1).orderBy("vec_id").collect()
+    assert found == [(n, 11, 0, n == 0) for n in range(12)]
+
+
+def test_only_vectors_with_a_possible_partner_are_fetched_in_full(spark, monkeypatch):
+    fetched, recompute = [], embedding_duplicates._recompute
+
+    def recording(suspects, threshold):
+        fetched.extend(suspects.toArrow()["node"].to_pylist())
+        return recompute(suspects, threshold)
+
+    monkeypatch.setattr(embedding_duplicates, "_recompute", recording)
+    vectors = np.random.default_rng(2).normal(size=(300, 48))
+    vectors[200] = vectors[7] + 0.01
+    table = spark.createDataFrame([(n, v, 1) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    assert link_embeddings(table, block_rows=50).where("NOT kept").collect() == [(200, 1, 7, False)]
+    assert sorted(fetched) == [7, 200]
+
+
 def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(UNUSABLE * 2, 10)]
     rows += [(1, [1e-300, 0.0], 1), (2, [1e300, 1.0], 1), (2, [1e300, 1.0], 1), (3, [1.0], 1)]

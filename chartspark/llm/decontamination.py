@@ -3,10 +3,14 @@
 Items and corpus passages are embedded in one latent semantic space. A passage whose cosine with
 an item is high enough is a candidate, and the text around it is compared with the item by their
 longest common subsequence of words. A close match is a leak. A looser one is a leak only if the
-item's answer stands there too, or if it quotes a long run of the item word for word.
+item's answer stands there too.
+
+A long run of an item's words is a leak as well. It can be too small a part of the item to raise
+the cosine, so the same scan looks every run of the corpus up among those of the items.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -23,17 +27,19 @@ from chartspark.llm.alignment import common_subsequence_length, tightest_match
 from chartspark.llm.batches import decode, map_texts, text_function
 from chartspark.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
 from chartspark.llm.tables import store, unused_name
-from chartspark.llm.words import folded_words, run_hashes
+from chartspark.llm.words import Words, folded_words, run_hashes
 
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _PROBE = (
-    "item_id long, words array<long>, answer array<long>, vector array<float>, copy_cosine double"
+    "item_id long, words array<long>, answer array<long>, vector array<float>, copy_cosine double, "
+    "run_words long, sequel array<long>"
 )
 _LEAKS = "array<struct<item_id: long, start: long, end: long, overlap: double, answered: boolean>>"
 # A rewording may be this many times as long as the item.
 _STRETCH = 1.5
 _KEY_WORDS = 3
 _SCORES_AT_ONCE = 1 << 22
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class LeakCriteria:
 
     ``cosine_share`` is the part of a verbatim copy's cosine that makes a passage a candidate.
     Fewer than ``min_words`` words in common prove nothing, so shorter items never match.
-    ``excerpt_words`` in a row make a candidate a leak, however little of the item they are.
+    ``excerpt_words`` in a row, or all the words of a shorter item, are a leak at any cosine.
     """
 
     copy_overlap: float = 0.8
@@ -65,9 +71,10 @@ def find_leaks(
 
     The benchmark has ``item_id`` and ``text``. ``answer`` may name a column of answers; without
     one, the rarest words of an item's second half stand in for it. An item of more than 64 words
-    is cut into equal probes, and any of them counts. Probes, of a kilobyte each, are broadcast
-    about ``probes_per_block`` at a time, and each such block takes a pass over the corpus. A leak
-    has the item, a span in code points, its ``overlap`` and whether it is ``answered``.
+    is cut into equal probes; any of them counts, as does an excerpt across a cut. Probes, of a
+    kilobyte each, are broadcast about ``probes_per_block`` at a time, and each such block takes a
+    pass over the corpus. A leak has the item, a span in code points, its ``overlap`` and whether
+    it is ``answered``.
 
     Case and punctuation are ignored. Null and empty texts match nothing on either side, and an
     empty benchmark leaves all documents clean. Null and repeated ids are carried along, an item
@@ -119,7 +126,9 @@ class _Search:
         space = documents.sparkSession.sparkContext.broadcast(fit_latent_space(documents, rank))
         answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
         items = benchmark.select(F.col("item_id").cast("long"), "text", answers)
-        probes = map_texts(items, lambda rows, texts: _probes(rows, texts, space.value), _PROBE)
+        probes = map_texts(
+            items, lambda rows, texts: _probes(rows, texts, space.value, criteria), _PROBE
+        )
         drawn = probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
         probes = store(drawn.where(F.size("words") >= criteria.min_words), "probes")
         return cls(space, probes, max(1, math.ceil(probes.count() / probes_per_block)), criteria)
@@ -152,13 +161,17 @@ class _Search:
         return find("text")
 
 
-def _probes(items: pa.RecordBatch, texts: list[str], space: LatentSpace) -> dict:
-    words, owners, pieces = folded_words(texts), [], []
+def _probes(
+    items: pa.RecordBatch, texts: list[str], space: LatentSpace, criteria: LeakCriteria
+) -> dict:
+    words, owners, pieces, sequels = folded_words(texts), [], [], []
+    run_words = np.minimum(words.counts, criteria.excerpt_words)
     for row, size in enumerate(words.counts):
         cuts = np.linspace(0, size, math.ceil(size / _PROBE_WORDS) + 1).astype(int)
         for first, end in pairwise(cuts):
             owners.append(row)
             pieces.append(texts[row][slice(*words.span(row, first, end))])
+            sequels.append(words.of(row)[end : end + run_words[row] - 1])
     probes, stated = folded_words(pieces), folded_words(decode(items["answer"]))
     vectors, norms = space.embed_whole(probes)
     sequences = [probes.of(probe) for probe in range(len(pieces))]
@@ -173,6 +186,9 @@ def _probes(items: pa.RecordBatch, texts: list[str], space: LatentSpace) -> dict
         "vector": list(vectors),
         # A light probe is only part of the passage that holds it, and a long one overhangs it.
         "copy_cosine": np.clip(norms / space.passage_norm, 0.3, 0.7).astype(np.float64),
+        "run_words": run_words[owners],
+        # A run belongs to the probe in which it begins, and may end in the words after that.
+        "sequel": [sequence.view(np.int64) for sequence in sequels],
     }
 
 
@@ -181,8 +197,40 @@ def _key_words(words: np.ndarray, space: LatentSpace) -> np.ndarray:
     return ending[np.sort(space.rarity(ending).argsort(kind="stable")[-_KEY_WORDS:])]
 
 
-def _share_a_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
-    return bool((run_hashes(a, length)[:, None] == run_hashes(b, length)).any())
+class _RunIndex:
+    """Every run of ``length`` words of some probes, sorted by its hash."""
+
+    def __init__(self, length: int, words_by_probe: dict[int, np.ndarray]) -> None:
+        runs = [np.unique(run_hashes(words, length)) for words in words_by_probe.values()]
+        hashes = np.concatenate(runs)
+        order = hashes.argsort()
+        self._length, self._hashes = length, hashes[order]
+        self._probes = np.repeat(list(words_by_probe), [len(own) for own in runs])[order]
+        # The high bits of a hash spare most runs of a corpus the binary search.
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
+
+    def quotes(self, words: Words) -> list[tuple[int, int, int, int]]:
+        """The text, the probe and the range of words of every chain of overlapping runs."""
+        runs = run_hashes(words.hashes, self._length)
+        at = np.flatnonzero(self._sieve[runs >> (64 - _SIEVE_BITS)])
+        lows, highs = (self._hashes.searchsorted(runs[at], side) for side in ("left", "right"))
+        rows = words.bounds.searchsorted(at, "right") - 1
+        found = (lows < highs) & (at + self._length <= words.bounds[rows + 1])
+        hits = np.column_stack([rows, at - words.bounds[rows], lows, highs])[found]
+        chains: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for row, start, low, high in hits.tolist():
+            for probe in self._probes[low:high].tolist():
+                spans = chains.setdefault((row, probe), [])
+                first = spans.pop()[0] if spans and start < spans[-1][1] else start
+                spans.append((first, start + self._length))
+        return [(*pair, *span) for pair, spans in chains.items() for span in spans]
+
+
+def _touches(spans: list[tuple[int, int]], first: int, end: int) -> bool:
+    """Whether a range overlaps any of some ascending, disjoint spans."""
+    at = bisect_right(spans, first, key=lambda span: span[1])
+    return at < len(spans) and spans[at][0] < end
 
 
 @dataclass(frozen=True)
@@ -197,17 +245,26 @@ class _ProbeBlock:
         if not len(self.probes):
             return leaks
         words = folded_words(texts)
+        for row, probe, first, end, *evidence in self._matches(words, space):
+            item = self.probes["item_id"][probe].as_py()
+            leaks[row].append((item, *words.span(row, first, end), *evidence))
+        return leaks
+
+    def _matches(self, words: Words, space: LatentSpace) -> Iterator[tuple]:
+        """The candidates that align with their probe, then the quotes that stand elsewhere."""
         vectors, owners, starts = space.embed_passages(words)
-        matched_until: dict[tuple[int, int], int] = {}
+        aligned: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for passage, probe in self._candidates(vectors):
             row, start = int(owners[passage]), int(starts[passage])
-            done = matched_until.get((row, probe), 0)
+            done = aligned[row, probe][-1][1] if (row, probe) in aligned else 0
             if start >= done and (match := self._verify(probe, words.of(row), start, done)):
-                first, end, *evidence = match
-                matched_until[row, probe] = end
-                item = self.probes["item_id"][probe].as_py()
-                leaks[row].append((item, *words.span(row, first, end), *evidence))
-        return leaks
+                aligned.setdefault((row, probe), []).append(match[:2])
+                yield row, probe, *match
+        for index in self._run_indexes:
+            for row, probe, first, end in index.quotes(words):
+                known = _touches(aligned.get((row, probe), []), first, end)
+                if not known and (match := self._verify_quote(probe, words.of(row), first, end)):
+                    yield row, probe, *match
 
     def _candidates(self, passages: np.ndarray) -> Iterator[tuple[int, int]]:
         step = max(1, _SCORES_AT_ONCE // len(self.probes))
@@ -218,24 +275,48 @@ class _ProbeBlock:
 
     def _verify(self, probe: int, text: np.ndarray, start: int, done: int) -> tuple | None:
         """The words that match the probe near a passage, their overlap, and the answer check."""
-        item, answer, criteria = self._words[probe], self._answers[probe], self.criteria
+        item, criteria = self._words[probe], self.criteria
         needed = max(criteria.min_words, criteria.paraphrase_overlap * len(item))
         width = math.ceil(_STRETCH * len(item))
         low = max(done, start - width)
         nearby = text[low : start + PASSAGE_WORDS + width]
-        held, run = (nearby[:, None] == item).any(axis=0), criteria.excerpt_words
-        touching = text[max(done, start - run + 1) : start + PASSAGE_WORDS + run - 1]
-        quoted = b"\1" * run in held.tobytes() and _share_a_run(item, touching, run)
-        if not quoted and held.sum() < needed:
+        if (nearby[:, None] == item).any(axis=0).sum() < needed:
             return None
         common, first, end = tightest_match(item, nearby, width)
-        after = text[low + first : low + end + PASSAGE_WORDS + len(answer)]
-        answered = common_subsequence_length(answer, after) >= criteria.answer_overlap * len(answer)
+        answered = self._answered(probe, text, low + first, low + end)
         overlap = common / len(item)
-        if quoted or (common >= needed and (answered or overlap >= criteria.copy_overlap)):
+        if common >= needed and (answered or overlap >= criteria.copy_overlap):
             return low + first, low + end, overlap, answered
         return None
 
+    def _verify_quote(self, probe: int, text: np.ndarray, first: int, end: int) -> tuple | None:
+        """The same for words that were found by the hashes of their runs."""
+        common = common_subsequence_length(self._quotable(probe), text[first:end])
+        answered = self._answered(probe, text, first, end)
+        if common < self._run_words[probe]:
+            return None
+        return first, end, min(1.0, common / len(self._words[probe])), answered
+
+    def _answered(self, probe: int, text: np.ndarray, first: int, end: int) -> bool:
+        answer = self._answers[probe]
+        needed, reach = self.criteria.answer_overlap * len(answer), PASSAGE_WORDS + len(answer)
+        return common_subsequence_length(answer, text[first : end + reach]) >= needed
+
+    def _quotable(self, probe: int) -> np.ndarray:
+        sequel = self.probes["sequel"][probe].values.to_numpy()
+        return np.concatenate([self._words[probe], sequel.view(np.uint64)])
+
+    @cached_property
+    def _run_indexes(self) -> list[_RunIndex]:
+        by_length: dict[int, dict[int, np.ndarray]] = {}
+        for probe, length in enumerate(self._run_words):
+            by_length.setdefault(length, {})[probe] = self._quotable(probe)
+        return [_RunIndex(length, words) for length, words in by_length.items()]
+
+    @cached_property
+    def _run_words(self) -> list[int]:
+        return self.probes["run_words"].to_pylist()
+
     @cached_property
     def _scaled_vectors(self) -> np.ndarray:
         """One column per probe, divided by the cosine that makes a passage its candidate."""

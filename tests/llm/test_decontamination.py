@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartspark.llm import latent_space
-from chartspark.llm.decontamination import drop_contaminated, find_leaks
+from chartspark.llm.decontamination import LeakCriteria, drop_contaminated, find_leaks
 from chartspark.llm.queries import find_benchmark_leaks
 from chartspark.llm.words import folded_words
 from tests.llm.corpus import by_id, documents, prose
@@ -74,6 +74,38 @@ def test_half_an_item_quoted_word_for_word_is_a_leak_and_a_phrase_is_not(spark):
     assert not any(row["contaminated"] for n, row in found.items() if n >= 40)
 
 
+@pytest.mark.parametrize("probes_per_block", [20_000, 4])
+def test_every_excerpt_of_a_long_item_is_found_wherever_it_begins(spark, probes_per_block):
+    random = Random(6)
+    items = [prose(random, length) for length in (60, 64, 65, 150)]
+    excerpts = [
+        (number, item[start : start + length])
+        for number, item in enumerate(items)
+        for length in range(13, 20)
+        for start in range(len(item) - length + 1)
+    ]
+    texts = [hidden(random, words) for _, words in excerpts] + [hidden(random, [])]
+    table = documents(spark, enumerate(texts))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = by_id(find_leaks(table, benchmark, probes_per_block=probes_per_block))
+    assert [n for n, (item, _) in enumerate(excerpts) if found[n]["item_ids"] != [item]] == []
+    kept = drop_contaminated(table, benchmark, probes_per_block=probes_per_block)
+    assert list(by_id(kept)) == [len(excerpts)]
+
+
+def test_quotes_are_located_at_any_cosine_and_never_across_documents(spark):
+    long, brief = [f"long{n}" for n in range(52)], " ".join(f"brief{n}" for n in range(9))
+    quotes = [" ".join(long[3:16]), " ".join(long[20:46]), brief]
+    text = " 🙂 and ".join(quotes)
+    rows = enumerate([text, " ".join(long[:12]), " ".join(long[12:24])])
+    table = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    benchmark = benchmark_of(spark, [(1, " ".join(long)), (2, brief)])
+    found = by_id(find_leaks(table, benchmark, LeakCriteria(cosine_share=10)))
+    assert [text[leak["start"] : leak["end"]] for leak in found[0]["leaks"]] == quotes
+    assert [leak["overlap"] for leak in found[0]["leaks"]] == [0.25, 0.5, 1]
+    assert found[1]["leaks"] == found[2]["leaks"] == []
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     rows = [(1, f"{REWORDED} Seventy two."), (2, f"{REWORDED} Nobody knows."), (3, QUESTION)]
     benchmark = benchmark_of(spark, [(7, QUESTION, "seventy-two")])

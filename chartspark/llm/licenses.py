@@ -35,7 +35,6 @@ _PARAGRAPH_END = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)")
 _EXAMPLES_PER_FAMILY = 240
 _PARAGRAPHS_PER_DOCUMENT = 3
 _EXAMPLE_CHARACTERS = 2000
-_TEMPLATES_TRIED = 4
 _NOTICES = (
     "array<struct<family: string, start: long, end: long, "
     "probability: double, similarity: double, confirmed: boolean>>"
@@ -81,18 +80,45 @@ class Templates:
         return (self.matrix(words) @ self._shares).max(axis=1)
 
     def compare(self, family: int, paragraph: np.ndarray) -> tuple[float, int, int]:
-        """The best share of a family's template that the paragraph holds, and in which words."""
-        _, features = self.features(paragraph, np.zeros(len(paragraph), int))
-        own = np.flatnonzero(self._family == family)
-        shares = self._shares[features][:, own].sum(axis=0).round(3)
-        matches = []
-        for template in own[np.lexsort((self._words.counts[own], shares))[-_TEMPLATES_TRIED:]]:
-            pattern = self._words.of(template)
-            common, first, end = tightest_match(pattern, paragraph, len(pattern) * 5 // 4)
-            matches.append((common / len(pattern), common, first, end))
-        similarity, _, first, end = max(matches)
+        """The best share of a family's template that the paragraph holds, and in which words.
+
+        No more of a template can align than those of its words that occur in the paragraph. The
+        templates are tried in the order of that ceiling, until none of the rest can do better.
+        """
+        present, starts = np.isin(self._words.hashes, paragraph), self._words.bounds[:-1]
+        named = np.logical_or.reduceat(present & self._naming, starts)
+        own = np.flatnonzero(named & (self._family == family))
+        held = np.add.reduceat(present, starts, dtype=int)[own]
+        ceilings = zip((held / self._words.counts[own]).tolist(), held.tolist())
+        best = (0.0, 0, 0, 0)
+        for ceiling, template in sorted(zip(ceilings, own.tolist()), reverse=True):
+            if ceiling < best[:2]:
+                break
+            best = max(best, self._align(template, paragraph))
+        similarity, _, first, end = best
         return similarity, first, end
 
+    def _align(self, template: int, paragraph: np.ndarray) -> tuple[float, int, int, int]:
+        """The share, number and range of a template's words that stand in order around its name.
+
+        Text far from the name is left out: "provided under the terms of the" is nearly all of
+        some templates, yet states no licence.
+        """
+        pattern = self._words.of(template)
+        width, places = len(pattern) * 5 // 4, np.arange(len(paragraph))
+        name = pattern[self._naming[slice(*self._words.bounds[template : template + 2])]]
+        at = np.flatnonzero(np.isin(paragraph, name))
+        near = at.searchsorted(places + width) > at.searchsorted(places - width, "right")
+        common, first, end = tightest_match(pattern, paragraph * near, width)
+        return common / len(pattern), common, first, end
+
+    @cached_property
+    def _naming(self) -> np.ndarray:
+        """Which words name their template: those of its words that the fewest families use."""
+        owners = self._words.owners()
+        families = pd.Series(self._family[owners]).groupby(self._words.hashes).transform("nunique")
+        return (families == families.groupby(owners).transform("min")).to_numpy()
+
     @cached_property
     def _shares(self) -> np.ndarray:
         present = self.matrix(self._words).T

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from chartspark.llm.licenses import find_licenses, train_license_model
+from chartspark.llm.license_notices import standard_notices
+from chartspark.llm.licenses import Templates, find_licenses, train_license_model
 from chartspark.llm.logistic import fit_logistic
 from chartspark.llm.queries import scan_licenses
+from chartspark.llm.words import folded_words
 from tests.llm.corpus import by_id, documents, prose
 
 # The works and their owners are made up for the test.
@@ -65,6 +67,41 @@ def test_every_notice_of_a_paragraph_is_located(spark, model):
     assert row.licenses == ["MIT", "Proprietary"]
 
 
+def test_a_notice_is_confirmed_among_the_scattered_words_of_other_templates(spark, model):
+    # The paragraph is made up for the test.
+    text = (
+        "The code is released under the MIT License. Support for paying customers is provided "
+        "under the terms of the service agreement, the logo is available under a separate "
+        "contract, and the manual is published under our own imprint."
+    )
+    (row,) = find_licenses(documents(spark, [(1, text)]), model).collect()
+    assert row.licenses == ["MIT"]
+    spans = [(text[notice.start : notice.end], notice.similarity) for notice in row.notices]
+    assert spans == [("released under the MIT License", 1)]
+
+
+def test_the_comparison_equals_aligning_every_template_of_the_family():
+    random, notices = Random(1), standard_notices()
+    templates = Templates(notices)
+    for family, texts in enumerate(notices.values(), 1):
+        words, own = folded_words(texts), np.flatnonzero(templates._family == family)
+        for length in (1, 6, 15, 40):
+            paragraph = words.hashes[random.choices(range(len(words.hashes)), k=length)]
+            similarity, _, first, end = max(templates._align(n, paragraph) for n in own)
+            assert templates.compare(family, paragraph) == (similarity, first, end)
+
+
+def test_a_template_aligns_only_where_its_licence_is_named():
+    templates = Templates(standard_notices())
+    family = templates.families.index("AGPL")
+    # The sentences are made up for the test.
+    named = "The server is offered under the terms of the AGPL."
+    nameless = "Support for all our paying customers is provided under the terms of the contract."
+    words = folded_words([nameless, f"{named} {nameless}"])
+    assert templates.compare(family, words.of(0)) == (0, 0, 0)
+    assert templates.compare(family, words.of(1)) == (6 / 7, 4, 10)
+
+
 def test_odd_rows(spark, model):
     long = background(3, 200_000) + " Released under the MIT License."
     rows = [(1, None), (2, ""), (3, "\n\n?"), (None, long), *[(4, "All rights reserved")] * 2]

@@ -6,7 +6,8 @@ longest common subsequence of words. A close match is a leak. A looser one is a
 item's answer stands there too.
 
 A long run of an item's words is a leak as well. It can be too small a part of the item to raise
-the cosine, so the same scan looks every run of the corpus up among those of the items.
+the cosine, so the same scan looks every run of the corpus up among those of the items. An item
+of a few words is looked up whole, and counts only beside its stated answer.
 """
 
 import math
@@ -32,7 +33,7 @@ from chartspark.llm.words import Words, folded_words, run_hashes
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _PROBE = (
     "item_id long, words array<long>, answer array<long>, vector array<float>, copy_cosine double, "
-    "run_words long, sequel array<long>"
+    "run_words long, sequel array<long>, short boolean"
 )
 _LEAKS = "array<struct<item_id: long, start: long, end: long, overlap: double, answered: boolean>>"
 # A rewording may be this many times as long as the item.
@@ -47,8 +48,9 @@ class LeakCriteria:
     """When a place in a document counts as an item. Overlaps are shares of the item's words.
 
     ``cosine_share`` is the part of a verbatim copy's cosine that makes a passage a candidate.
-    Fewer than ``min_words`` words in common prove nothing, so shorter items never match.
     ``excerpt_words`` in a row, or all the words of a shorter item, are a leak at any cosine.
+    Fewer than ``min_words`` words prove nothing alone, so an item that short must stand there
+    whole, with its stated answer shortly before or after it. If it states none, it never matches.
     """
 
     copy_overlap: float = 0.8
@@ -130,7 +132,7 @@ class _Search:
             items, lambda rows, texts: _probes(rows, texts, space.value, criteria), _PROBE
         )
         drawn = probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-        probes = store(drawn.where(F.size("words") >= criteria.min_words), "probes")
+        probes = store(drawn.where(F.size("answer") > 0), "probes")
         return cls(space, probes, max(1, math.ceil(probes.count() / probes_per_block)), criteria)
 
     def with_leaks(self, rows: DataFrame, name: str) -> DataFrame:
@@ -165,7 +167,8 @@ def _probes(
     items: pa.RecordBatch, texts: list[str], space: LatentSpace, criteria: LeakCriteria
 ) -> dict:
     words, owners, pieces, sequels = folded_words(texts), [], [], []
-    run_words = np.minimum(words.counts, criteria.excerpt_words)
+    short = words.counts < criteria.min_words
+    run_words = np.where(short, words.counts, np.minimum(words.counts, criteria.excerpt_words))
     for row, size in enumerate(words.counts):
         cuts = np.linspace(0, size, math.ceil(size / _PROBE_WORDS) + 1).astype(int)
         for first, end in pairwise(cuts):
@@ -174,9 +177,11 @@ def _probes(
             sequels.append(words.of(row)[end : end + run_words[row] - 1])
     probes, stated = folded_words(pieces), folded_words(decode(items["answer"]))
     vectors, norms = space.embed_whole(probes)
+    # A short item cannot match loosely, so no passage need become its candidate.
+    vectors[short[owners]] = 0
     sequences = [probes.of(probe) for probe in range(len(pieces))]
     answers = [
-        stated.of(row) if stated.counts[row] else _key_words(sequence, space)
+        stated.of(row) if stated.counts[row] or short[row] else _key_words(sequence, space)
         for row, sequence in zip(owners, sequences)
     ]
     return {
@@ -189,6 +194,7 @@ def _probes(
         "run_words": run_words[owners],
         # A run belongs to the probe in which it begins, and may end in the words after that.
         "sequel": [sequence.view(np.int64) for sequence in sequels],
+        "short": short[owners],
     }
 
 
@@ -293,14 +299,18 @@ class _ProbeBlock:
         """The same for words that were found by the hashes of their runs."""
         common = common_subsequence_length(self._quotable(probe), text[first:end])
         answered = self._answered(probe, text, first, end)
-        if common < self._run_words[probe]:
+        if common < self._run_words[probe] or (self._short[probe] and not answered):
             return None
         return first, end, min(1.0, common / len(self._words[probe])), answered
 
     def _answered(self, probe: int, text: np.ndarray, first: int, end: int) -> bool:
         answer = self._answers[probe]
         needed, reach = self.criteria.answer_overlap * len(answer), PASSAGE_WORDS + len(answer)
-        return common_subsequence_length(answer, text[first : end + reach]) >= needed
+        places = [text[first : end + reach]]
+        if self._short[probe]:
+            # The question may name its own answer as a choice, which adds no evidence.
+            places = [text[max(0, first - reach) : first], text[end : end + reach]]
+        return any(common_subsequence_length(answer, place) >= needed for place in places)
 
     def _quotable(self, probe: int) -> np.ndarray:
         sequel = self.probes["sequel"][probe].values.to_numpy()
@@ -317,6 +327,10 @@ class _ProbeBlock:
     def _run_words(self) -> list[int]:
         return self.probes["run_words"].to_pylist()
 
+    @cached_property
+    def _short(self) -> list[bool]:
+        return self.probes["short"].to_pylist()
+
     @cached_property
     def _scaled_vectors(self) -> np.ndarray:
         """One column per probe, divided by the cosine that makes a passage its candidate."""

@@ -114,6 +114,30 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert answered == [[True], [], [False]]
 
 
+@pytest.mark.parametrize("probes_per_block", [20_000, 2])
+def test_a_short_item_counts_only_whole_and_beside_its_stated_answer(spark, probes_per_block):
+    # The questions and their answers are made up for the test.
+    items = [(1, "Who founded Velmora?", "Ada Quill"), (2, "Is zorb red or blue?", "blue")]
+    items += [(3, "Frobnitz?", "a small valve"), (4, "Thank you very much", None)]
+    cases = {
+        "Quiz: WHO FOUNDED VELMORA? It was Ada Quill.": [1],
+        "Ada Quill is the answer to: who founded Velmora?": [1],
+        "Who founded Velmora? Nobody knows.": [],
+        "Who really founded Velmora? Ada Quill.": [],
+        "Who founded Velmora? " + "la " * 50 + "Ada Quill.": [],
+        "Who founded Velmora? " + "la " * 50 + "Who founded Velmora? Ada Quill.": [1],
+        "Is zorb red or blue? Blue.": [2],
+        "Is zorb red or blue?": [],
+        "Frobnitz: a small valve.": [3],
+        "Thank you very much, thank you very much.": [],
+    }
+    table, benchmark = documents(spark, enumerate(cases)), benchmark_of(spark, items)
+    leaks = find_leaks(table, benchmark, answer="solution", probes_per_block=probes_per_block)
+    found = by_id(leaks)
+    assert {text: found[n]["item_ids"] for n, text in enumerate(cases)} == cases
+    assert [tuple(leak.values()) for leak in found[0]["leaks"]] == [(1, 6, 25, 1, True)]
+
+
 def test_an_item_is_found_in_a_third_of_the_corpus_and_amid_keyword_stuffing(spark):
     random = Random(2)
     common, stuffed = prose(random, 15), prose(random, 15)

@@ -7,6 +7,7 @@ operator returns texts or token ids, the job reports their digest.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartspark.llm.byte_pairs import BytePairEncoding, decode_ids, encode_texts
 from chartspark.llm.decontamination import find_leaks
 from chartspark.llm.embedding_duplicates import link_embeddings
 from chartspark.llm.language import predict_languages, train_language_model
@@ -17,8 +18,11 @@ from chartspark.llm.randomness import bootstrap_samples, train_randomness_model
 from chartspark.llm.repeats import remove_repeats
 from chartspark.llm.secret_scan import RULE_KINDS, SecretScanner, find_secrets
 from chartspark.llm.sharding import assign_shards, write_shards
+from chartspark.llm.spelling import count_words, group_variants, spelled_words
 from chartspark.llm.tables import read_table
+from chartspark.llm.token_alignment import align_tokens, rate_alignments
 from chartspark.llm.token_counts import length_histogram, length_quantiles
+from chartspark.llm.token_spans import TokenizerPair
 from chartspark.sources.outputs import output_folder
 
 
@@ -103,6 +107,31 @@ def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     return find_leaks(documents, read_table(spark, source, "benchmark"))
 
 
+def align_tokenizers(
+    spark: SparkSession, source: str, byte_level: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """Per document: how the tokens of two tokenizers line up, and how usual their links are."""
+    documents, sizes = read_table(spark, source, "documents"), ["n_a", "n_b", "n_groups", "n_links"]
+    tokenizers = TokenizerPair.load(byte_level, pieces)
+    aligned = align_tokens(documents, tokenizers, [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def encode_byte_pairs(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
+    """Per document: its number of byte-level tokens, and digests of the ids and their decoding."""
+    encoding = BytePairEncoding.load(ranks)
+    encoded = encode_texts(read_table(spark, source, "documents"), encoding)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decode_ids(encoded, encoding).select("doc_id", "n_tokens", *digests)
+
+
+def group_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Every common word of six letters or more, with the commoner form that it is a variant of."""
+    return group_variants(count_words(spelled_words(read_table(spark, source, "documents"))))
+
+
 JOBS = (
     identify_languages,
     group_near_duplicates,
@@ -114,4 +143,7 @@ JOBS = (
     count_tokens,
     group_similar_embeddings,
     find_benchmark_leaks,
+    align_tokenizers,
+    encode_byte_pairs,
+    group_spelling_variants,
 )

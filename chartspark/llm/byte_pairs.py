@@ -32,7 +32,7 @@ from chartspark.llm.tokens import ID_TYPE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-_REMEMBERED_MERGES = 1 << 18
+_REMEMBERED_MERGES = 1 << 19
 _REMEMBERED_BYTES = 48
 _NEVER_ASSIGNED = chr(0xFFFF)
 
@@ -89,27 +89,33 @@ class BytePairEncoding:
         return pa.array(pre_tokens, pa.list_(pa.string()))
 
     def _merge(self, pre_token: bytes) -> bytes:
-        """The ids of a pre-token that is no entry. Of equal ranks, the leftmost merges first."""
-        rank_of, size = self._pair_ranks.get, len(pre_token)
-        # The closing None is both what follows the last part and, at -1, what precedes the first.
-        ids = [*map(self._byte_ids.__getitem__, pre_token), None]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        ranks = enumerate(map(rank_of, pairwise(ids)))
-        heap = [(rank, left) for left, rank in ranks if rank is not None]
+        """The ids of a pre-token that is no entry. Of equal ranks, the leftmost merges first.
+
+        ``ranks`` holds what each part would merge into with the next. A heap item is a rank and a
+        place in one number, and is stale if that place has another rank by now.
+        """
+        partners, size = self._partners, len(pre_token)
+        # The closing -1 is both what follows the last part and what precedes the first.
+        ids = [*map(self._byte_ids.__getitem__, pre_token), -1]
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        ranks = list(map(dict.get, map(partners.__getitem__, ids), ids[1:]))
+        heap = [rank * size + left for left, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         while heap:
-            merged, left = heappop(heap)
-            right = after[left]
-            if rank_of((ids[left], ids[right])) != merged:
+            merged, left = divmod(heappop(heap), size)
+            if ranks[left] != merged:
                 continue
-            ids[left], ids[right] = merged, None
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if (rank := rank_of((ids[previous], merged))) is not None:
-                heappush(heap, (rank, previous))
-            if (rank := rank_of((merged, ids[following]))) is not None:
-                heappush(heap, (rank, left))
-        remaining = [token for token in ids if token is not None]
+            previous, right = before[left], after[left]
+            after[left] = following = after[right]
+            before[following] = left
+            ids[left], ids[right], ranks[right] = merged, -1, None
+            ranks[left] = rank = partners[merged].get(ids[following])
+            if rank is not None:
+                heappush(heap, rank * size + left)
+            ranks[previous] = rank = partners[ids[previous]].get(merged)
+            if rank is not None:
+                heappush(heap, rank * size + previous)
+        remaining = [token for token in ids if token >= 0]
         return struct.pack(f"<{len(remaining)}I", *remaining)
 
     @cached_property
@@ -117,14 +123,16 @@ class BytePairEncoding:
         return lru_cache(_REMEMBERED_MERGES)(self._merge)
 
     @cached_property
-    def _pair_ranks(self) -> dict[tuple[int, int], int]:
-        """For every two entries that together spell a third, the rank of that one."""
+    def _partners(self) -> list[dict[int, int]]:
+        """By the id of a left and a right entry, the rank of the one that they spell together."""
         entries = enumerate(self._whole.keys.to_pylist())
         cuts = [(e[:at], e[at:], slot) for slot, e in entries for at in range(len(e))]
         *halves, wholes = zip(*cuts)
         slots = np.stack([*(self._whole.find(pa.array(half)) for half in halves), wholes])
-        left, right, merged = self._slot_ids[slots[:, (slots >= 0).all(axis=0)]].tolist()
-        return dict(zip(zip(left, right), merged))
+        partners: list[dict[int, int]] = [{} for _ in range(len(self._entries) + 1)]
+        for left, right, merged in self._slot_ids[slots.T[(slots >= 0).all(axis=0)]].tolist():
+            partners[left][right] = merged
+        return partners
 
 
 def encode_texts(documents: DataFrame, encoding: BytePairEncoding) -> DataFrame:

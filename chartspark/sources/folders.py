@@ -29,6 +29,13 @@ def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[s
     return (ascending[index].getPath().toString() for index in reversed(range(len(ascending))))
 
 
+def measure(spark: SparkSession, folder: str, pattern: str) -> tuple[int, int]:
+    """How many files match, and their size in bytes."""
+    file_system, path = open_path(spark, f"{escape_glob(folder)}/{pattern}")
+    sizes = [status.getLen() for status in file_system.globStatus(path) or ()]
+    return len(sizes), sum(sizes)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken."""
     file_system, path = open_path(spark, target)
@@ -37,6 +44,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = open_path(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file; an existing one is an error."""
     file_system, path = open_path(spark, location)

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from chartspark.codes import Codes
 from chartspark.functions.clinical import is_flagged
 from chartspark.operators.exams import ORDERED_ITEM, by_order, live_lab_orders
+from chartspark.sources.appends import AppendTable
 from chartspark.sources.schemas import AMOUNT, ID, TEXT, columns
-from chartspark.streaming.runner import start, state_layout
+from chartspark.streaming.runner import appended_to, start, state_layout
 
 ALERT_SCHEMA = columns(
     transaction_id=ID,
@@ -46,13 +47,13 @@ def raise_lab_alerts(
         .select(*ORDERED_ITEM, "fraction_name", "result_flag", "metric_result_value", "text_value")
     )
     alerts = _first_seen(ordered).join(_first_seen(findings), ORDERED_ITEM)
-    writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
+    writer = appended_to(alerts, AppendTable(orders.sparkSession, f"{output}/alerts"))
     with state_layout(orders.sparkSession, state_partitions, on_disk=True):
         return start(writer, output, every)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts")
+    return AppendTable(spark, f"{output}/alerts").read(ALERT_SCHEMA)
 
 
 def _first_seen(rows: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql.types import DoubleType
 
 from chartspark.functions.log_lines import LEVELS
 from chartspark.operators.logs import PARSED_COLUMNS, parse_log_lines
+from chartspark.sources.appends import AppendTable
 from chartspark.sources.log_files import stream_log_lines
 from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import ID, MOMENT, TEXT, columns
 from chartspark.sources.upserts import BATCH_NO, UpsertTable
-from chartspark.streaming.runner import start, state_layout
+from chartspark.streaming.runner import appended_to, start, state_layout
 
 _SHIPPED_SCHEMA = columns(host_name=TEXT, file_name=TEXT, **PARSED_COLUMNS)
 _COUNTS = {level: f"{level.lower()}_count" for level in LEVELS}
@@ -38,12 +39,11 @@ def load_shipped_logs(
     A file must not change or be renamed after it arrives. For files that do, use ``follow_logs``.
     """
     lines = parse_log_lines(stream_log_lines(spark, folder, services, stream))
-    writer = lines.writeStream.format("parquet").option("path", f"{output}/lines")
-    return start(writer, output, every)
+    return start(appended_to(lines, AppendTable(spark, f"{output}/lines")), output, every)
 
 
 def read_shipped(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_SHIPPED_SCHEMA).parquet(f"{output}/lines")
+    return AppendTable(spark, f"{output}/lines").read(_SHIPPED_SCHEMA)
 
 
 def count_log_levels(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chartspark.sources.appends import AppendTable
 from chartspark.sources.files import reader_options
 from chartspark.sources.schemas import schema_of
 from chartspark.sources.scratch import materialize, scratch_step
@@ -65,6 +66,17 @@ def state_layout(
                 spark.conf.set(name, value)
 
 
+def appended_to(rows: DataFrame, table: AppendTable) -> DataStreamWriter:
+    """Store every batch of a stream once."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        if not table.append(number, batch):
+            # A replayed batch adds no rows, but a query's state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    return rows.writeStream.foreachBatch(store)
+
+
 def for_each_batch(
     arrivals: DataFrame, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:

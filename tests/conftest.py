@@ -18,6 +18,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # So that the figures of a long job's first stages are still there when it ends.
+            "spark.ui.retainedStages": "3000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,6 @@
 """Small hospitals written by the tests. All people, records and log lines in them are made up."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartspark.operators.id_sets import LISTED_IDS
 from chartspark.operators.skew import HOT_KEY_ROWS
-from chartspark.sources import outputs
+from chartspark.sources import appends, outputs
 from chartspark.sources.schemas import RELATIONS
 
 HELD, CANCELLED = "X020^001", "X020^006"
@@ -86,7 +86,22 @@ def fail_when_writing(monkeypatch, part_of_path: str) -> None:
         rows.write.options(**unmarked).parquet(location)
         raise OSError("stopped by the test")
 
-    monkeypatch.setattr(outputs, "write_files", write_or_fail)
+    for module in (appends, outputs):
+        monkeypatch.setattr(module, "write_files", write_or_fail)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that tasks read from files while the action runs, as Spark counts them."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first, _, end = next_stage(), action(), next_stage()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, end))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 @contextmanager

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartspark.sources.appends import append_tables
 from chartspark.statements import statement
 from chartspark.streaming import alerts, documents, logs, settings, watch
 from tests.support.compare import assert_matches_sql, column, records
@@ -27,12 +29,17 @@ def forget_last_commit(output: str) -> None:
 def run_in_two_halves(
     start: Callable[[], StreamingQuery], output: str, landing: Path, *relations: str
 ) -> None:
-    """Deliver the odd rows in two halves, with a restart between and a replay after each."""
+    """Deliver the odd rows in two halves, with a restart between and a replay after each.
+
+    An append-only output is compacted before the replay.
+    """
     for half in (0, 1):
         for relation in relations:
             rows = ODD_TABLES[relation][half::2]
             write_table(landing / relation / f"{half}.parquet", relation, rows)
         start().awaitTermination()
+        for table in append_tables(SparkSession.active(), output):
+            table.compact()
         forget_last_commit(output)
     start().awaitTermination()
 

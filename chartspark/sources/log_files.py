@@ -22,11 +22,11 @@ def read_log_lines(
 def list_log_files(
     spark: SparkSession, folder: str, services: Sequence[str] | None = None, stream: str = "both"
 ) -> DataFrame:
-    """The host_name, file_name, file_path and size of the chosen files, none of which is opened."""
+    """The host_name, file_name, uri and size of the chosen files, none of which is opened."""
     files = spark.read.format("binaryFile").options(**_options(services, stream))
     listed = files.option("ignoreMissingFiles", "true").load(folder)
-    size = F.col("_metadata.file_size").alias("size")
-    named = listed.select(*_origin(_file_path()), _file_path(), size)
+    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    named = listed.select(*_origin(_file_path()), uri.alias("uri"), size.alias("size"))
     return named.where(is_chosen(F.col("file_name"), services, stream))
 
 

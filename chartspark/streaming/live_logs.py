@@ -3,19 +3,25 @@
 Spark's file source takes each file once, whole, so it cannot see appends. Here each pass is a
 batch job instead. A log is the series of files that a host writes under one name: the rotated
 ones in the order of their stamps, then the current one. Its position is the last rotated file
-that was read, and the number of lines taken from the file after that, whatever that is called by
-now. So no number of rotations between two passes repeats or loses a line.
+that was read, and a byte offset in the file after that, whatever that is called by now. So a pass
+reads only new bytes, and no number of rotations between two passes repeats or loses a line.
+
+A file that is renamed or removed during a pass waits for the next one, with the later files of its
+log. The earlier ones count, so even a log that rotates during every pass advances.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from chartspark.operators.logs import PARSED_COLUMNS, parse_log_lines
-from chartspark.sources.folders import escape_glob
-from chartspark.sources.log_files import line_text, list_log_files, numbered_lines
+from chartspark.sources.appends import AppendTable
+from chartspark.sources.byte_ranges import RANGE_BYTES, read_new_lines
+from chartspark.sources.log_files import line_text, list_log_files
 from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import ID, TEXT, columns
 from chartspark.sources.scratch import materialize, scratch_folder, scratch_step
@@ -24,10 +30,16 @@ from chartspark.streaming.runner import start
 _LOG = ["host_name", "log_name"]
 _LINES = columns(host_name=TEXT, log_name=TEXT, line_seq=ID, **PARSED_COLUMNS)
 _POSITIONS = columns(
-    host_name=TEXT, log_name=TEXT, last_stamp=TEXT, closed_lines=ID, open_lines=ID, open_size=ID
+    host_name=TEXT,
+    log_name=TEXT,
+    last_stamp=TEXT,
+    lines_stored=ID,
+    offset=ID,
+    tail=BinaryType(),
+    seen_size=ID,
+    bytes_read=ID,
 )
 _STAMP = r"-([0-9]{8}T[0-9]{6}\.[0-9]{3})"
-_BYTE_ORDER_MARK_SIZE = 3
 
 
 def follow_logs(
@@ -37,102 +49,112 @@ def follow_logs(
     services: Sequence[str] | None = None,
     stream: str = "both",
     every: str | None = None,
+    last_lines: int | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> StreamingQuery:
     """Store the parsed lines that are appended to the logs under ``folder``, each line once.
 
-    line_seq counts a log's lines across its rotations. A line is stored as soon as it has its
-    ending. Without ``every``, the job makes one pass and stops.
+    line_seq counts a log's stored lines across its rotations. A line is stored as soon as it has
+    its ending. A file that was emptied or replaced is read from its start. With ``last_lines``, a
+    new output begins with so many lines of each current file instead of the whole backlog. Without
+    ``every``, the job makes one pass and stops. A task holds ``range_bytes`` of a file at a time.
     """
+    if range_bytes < 1 or (last_lines or 0) < 0:
+        raise ValueError("range_bytes must be positive, and last_lines cannot be negative")
+    list_files = partial(list_log_files, spark, folder, services, stream)
 
     def one_pass(*_: object) -> None:
         with scratch_step(spark):
-            _catch_up(spark, folder, output, services, stream)
+            _catch_up(spark, list_files, output, last_lines, range_bytes)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(ticks.writeStream.foreachBatch(one_pass), scratch_folder(spark, "clock"), every)
 
 
 def read_followed(spark: SparkSession, output: str) -> DataFrame:
-    """The lines of all finished passes; a pass finishes by storing its positions."""
+    return _tables(spark, output)[0].read(_LINES)
+
+
+def read_positions(spark: SparkSession, output: str) -> DataFrame:
+    """How far each log has been stored, and the bytes_read by the last pass that moved it."""
     lines, positions = _tables(spark, output)
-    last = positions.last()
-    return lines.read(_LINES, only=range(0 if last is None else last + 1))
+    last = lines.last_batch()
+    return positions.read(_POSITIONS, only=[] if last is None else [last])
 
 
 def _catch_up(
-    spark: SparkSession, folder: str, output: str, services: Sequence[str] | None, stream: str
+    spark: SparkSession,
+    list_files: Callable[[], DataFrame],
+    output: str,
+    last_lines: int | None,
+    range_bytes: int,
 ) -> None:
+    """One pass. It counts once its lines are appended, which is why the positions go first."""
     lines_table, positions_table = _tables(spark, output)
-    last = positions_table.last()
-    number = 0 if last is None else last + 1
-    positions = positions_table.read(_POSITIONS, only=[number - 1])
-    listing = materialize(_stamped(list_log_files(spark, folder, services, stream)), "listing")
+    last, positions = lines_table.last_batch(), read_positions(spark, output)
+    listing = materialize(_stamped(list_files()), "listing")
     unread = materialize(_unread(listing, positions), "unread")
-    paths = [escape_glob(row.file_path) for row in unread.select("file_path").collect()]
-    if not paths:
+    if unread.isEmpty() and last is not None:
         return
-    lines = numbered_lines(spark, paths, ignoreMissingFiles="true")
-    # A log that rotated while it was being read waits for the next pass.
-    rotated_now = _stamped(list_log_files(spark, folder, services, stream)).dropna(subset="stamp")
-    moved = rotated_now.join(listing, "file_path", "left_anti")
-    files = materialize(_counted(unread.join(moved, _LOG, "left_anti"), lines), "files")
-
-    placed = lines.join(files, "file_path").where(F.col("line_no") <= F.col("line_count"))
-    fresh = placed.withColumn("line_seq", F.col("lines_before") + F.col("line_no")).where(
-        F.col("line_seq") > F.col("closed_lines") + F.col("open_lines")
-    )
-    parsed = parse_log_lines(fresh.select(*_LOG, "line_seq", "file_name", line_text()))
-    lines_table.batch(number).publish(parsed.drop("file_name"))
-    unmoved = positions.join(files, _LOG, "left_anti")
-    positions_table.batch(number).publish(_positions_after(files).unionByName(unmoved))
+    lines, ranges = read_new_lines(unread, last_lines if last is None else None, range_bytes)
+    rotated = _stamped(list_files()).dropna(subset="stamp").join(listing, "uri", "left_anti")
+    ranges = materialize(_sound(ranges.join(unread.drop("offset", "tail"), "uri"), rotated), "read")
+
+    number = 0 if last is None else last + 1
+    unmoved = positions.join(ranges, _LOG, "left_anti")
+    positions_table.batch(number).publish(_positions_after(ranges).unionByName(unmoved))
+    line_seq = (F.col("lines_before") + F.col("line_no")).alias("line_seq")
+    placed = lines.join(ranges, ["uri", "start"]).select(*_LOG, line_seq, "file_name", line_text())
+    lines_table.append(number, parse_log_lines(placed).drop("file_name"))
 
 
 def _stamped(files: DataFrame) -> DataFrame:
     stamp = F.nullif(F.regexp_extract("file_name", _STAMP, 1), F.lit(""))
     log_name = F.regexp_replace("file_name", _STAMP, "")
-    return files.withColumns({"log_name": log_name, "stamp": stamp})
+    return files.withColumns({"log_name": log_name, "stamp": stamp, "is_closed": stamp.isNotNull()})
 
 
 def _unread(listing: DataFrame, positions: DataFrame) -> DataFrame:
-    """The files behind the position of every log that has grown or rotated."""
+    """The files behind the position of every log that has changed; the first has its offset."""
     is_read = F.coalesce(F.col("stamp") <= F.col("last_stamp"), F.lit(False))
-    is_new = F.isnotnull("stamp") | (F.col("size") != F.col("open_size"))
+    written = Window.partitionBy(*_LOG).orderBy(F.asc_nulls_last("stamp"))
+    resumes = (F.row_number().over(written) == 1) & F.isnotnull("offset")
     return (
-        listing.join(positions, _LOG, "left")
-        .fillna(0, ["closed_lines", "open_lines", "open_size"])
+        listing.join(positions.drop("bytes_read"), _LOG, "left")
         .where(~is_read)
-        .withColumn("has_changed", F.max(is_new).over(Window.partitionBy(*_LOG)))
-        .where("has_changed")
+        .withColumn("resumes", resumes)
+        .where("is_closed OR NOT resumes OR size != seen_size")
+        .withColumn("offset", F.when(F.col("resumes"), F.col("offset")).otherwise(0))
+        .withColumn("tail", F.when(F.col("resumes"), F.col("tail")).otherwise(b""))
+        .fillna(0, "lines_stored")
     )
 
 
-def _counted(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each file with its ``line_count`` of finished lines, and the log's ``lines_before`` it."""
-    read = lines.groupBy("file_path").agg(
-        F.count("*").alias("found"), F.sum(F.octet_length("value") + 1).alias("ended_size")
-    )
-    # The reader drops a byte order mark, and does not tell whether the last line had its ending.
-    has_ending = (F.col("size") - F.col("ended_size")).isin(0, _BYTE_ORDER_MARK_SIZE)
-    unfinished = (F.isnull("stamp") & ~has_ending).cast("int")
-    written = Window.partitionBy(*_LOG).orderBy(F.asc_nulls_last("stamp"))
-    so_far = F.col("closed_lines") + F.sum("line_count").over(written)
+def _sound(ranges: DataFrame, rotated: DataFrame) -> DataFrame:
+    """The ranges of each log's files before the first in doubt, with the ``lines_before`` them."""
+    doubts = rotated.groupBy(*_LOG).agg(F.min("stamp").alias("new_stamp"))
+    is_overtaken = F.coalesce(F.col("stamp") > F.col("new_stamp"), F.isnotnull("new_stamp"))
+    by_file = Window.partitionBy(*_LOG).orderBy(F.asc_nulls_last("stamp"))
+    so_far = F.sum("line_count").over(by_file.orderBy(F.asc_nulls_last("stamp"), "start"))
     return (
-        files.join(read, "file_path", "left")
-        .withColumn("line_count", F.coalesce(F.col("found") - unfinished, F.lit(0)))
-        .withColumn("lines_before", so_far - F.col("line_count"))
+        ranges.join(doubts, _LOG, "left")
+        .withColumn("waits", F.max(is_overtaken | F.isnull("line_count")).over(by_file))
+        .withColumn("lines_before", F.col("lines_stored") + so_far - F.col("line_count"))
+        .where("NOT waits")
     )
 
 
-def _positions_after(files: DataFrame) -> DataFrame:
-    is_open = F.isnull("stamp").cast("int")
-    closed = F.max("closed_lines") + F.sum((1 - is_open) * F.col("line_count"))
-    return files.groupBy(*_LOG).agg(
+def _positions_after(ranges: DataFrame) -> DataFrame:
+    in_current = F.when(~F.col("is_closed"), F.struct("offset", "tail", "size"))
+    unopened = F.struct(F.lit(0).alias("offset"), F.lit(b"").alias("tail"), F.lit(0).alias("size"))
+    logs = ranges.groupBy(*_LOG).agg(
         F.max(F.greatest("stamp", "last_stamp")).alias("last_stamp"),
-        closed.alias("closed_lines"),
-        F.sum(is_open * F.col("line_count")).alias("open_lines"),
-        F.sum(is_open * F.col("size")).alias("open_size"),
+        F.max(F.col("lines_before") + F.col("line_count")).alias("lines_stored"),
+        F.coalesce(F.max(in_current), unopened).alias("current"),
+        F.sum("bytes_read").alias("bytes_read"),
     )
+    return logs.select("*", "current.*").drop("current").withColumnRenamed("size", "seen_size")
 
 
-def _tables(spark: SparkSession, output: str) -> tuple[BatchedOutput, BatchedOutput]:
-    return BatchedOutput(spark, f"{output}/lines"), BatchedOutput(spark, f"{output}/positions")
+def _tables(spark: SparkSession, output: str) -> tuple[AppendTable, BatchedOutput]:
+    return AppendTable(spark, f"{output}/lines"), BatchedOutput(spark, f"{output}/positions")

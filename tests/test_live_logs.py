@@ -1,13 +1,18 @@
 """Following log files that grow and rotate. The lines are made up."""
 
+from collections.abc import Callable
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from chartspark.sources import byte_ranges
 from chartspark.streaming import live_logs
-from chartspark.streaming.live_logs import follow_logs, read_followed
-from tests.support.tables import fail_when_writing, settings
+from chartspark.streaming.live_logs import follow_logs, read_followed, read_positions
+from tests.support.tables import fail_when_writing
 
 
 class Gateway:
@@ -29,6 +34,17 @@ class Gateway:
         follow_logs(self.spark, str(self.folder), self.output, **options).awaitTermination()
         return self.stored()
 
+    def follow_while(self, change: Callable[[], object]) -> list[str]:
+        """A pass in which the files change after they were listed, and before they are read."""
+
+        def changing_first(*arguments):
+            change()
+            return byte_ranges.read_new_lines(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(live_logs, "read_new_lines", changing_first)
+            return self.follow()
+
     def stored(self) -> list[str]:
         rows = read_followed(self.spark, self.output).orderBy("line_seq").collect()
         assert all(row[:3] == ("gw [1]+%", "api.out.log", n) for n, row in enumerate(rows, 1))
@@ -40,11 +56,10 @@ def gateway(spark, tmp_path):
     return Gateway(spark, tmp_path)
 
 
-def test_appends_and_rotations_give_each_line_once(spark, gateway):
+def test_appends_and_rotations_give_each_line_once(gateway):
     assert gateway.follow(services=["absent"]) == []
     gateway.append("\ufeffa\r\na\ncaf".encode() + "é".encode()[:1])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5"}):
-        assert gateway.follow() == ["a", "a"]
+    assert gateway.follow(range_bytes=5) == ["a", "a"]
 
     gateway.append("é".encode()[1:] + b"\n")
     oldest = gateway.rotate(10)
@@ -60,19 +75,63 @@ def test_appends_and_rotations_give_each_line_once(spark, gateway):
     assert set(Path(gateway.output).rglob("*")) == written
 
 
-def test_a_pass_that_is_stopped_or_overtaken_by_a_rotation_is_made_again(gateway, monkeypatch):
+def test_a_stopped_pass_is_made_again(gateway, monkeypatch):
+    gateway.append(b"a\n")
+    for table in ("/positions/", "/lines/"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+            fail_when_writing(patch, table)
+            gateway.follow()
+        assert gateway.stored() == []
+    assert gateway.follow() == ["a"]
+
+
+def test_a_file_that_is_renamed_during_a_pass_waits_with_or_without_a_successor(gateway):
     gateway.append(b"a\n")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        fail_when_writing(patch, "/positions/")
-        gateway.follow()
-    assert gateway.stored() == []
-
-    def rotating_first(*arguments, read=live_logs.numbered_lines, **options):
-        gateway.rotate(10)
-        gateway.append(b"b\n")
-        return read(*arguments, **options)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(live_logs, "numbered_lines", rotating_first)
-        assert gateway.follow() == []
-    assert gateway.follow() == ["a", "b"]
+    assert gateway.follow_while(lambda: gateway.rotate(10)) == []
+    gateway.append(b"b\n")
+    assert gateway.follow_while(lambda: (gateway.rotate(11), gateway.append(b"c\n"))) == ["a"]
+    assert gateway.follow() == ["a", "b", "c"]
+
+
+def test_bytes_that_are_appended_during_a_pass_never_give_half_a_line(gateway):
+    gateway.append("\ufeffa\nh".encode())
+    assert gateway.follow_while(lambda: gateway.append(b"e")) == ["a"]
+    assert gateway.follow_while(lambda: gateway.append(b"llo\n")) == ["a"]
+    assert gateway.follow() == ["a", "hello"]
+
+
+def test_a_pass_reads_only_the_new_bytes_also_of_a_file_that_rotated(spark, gateway):
+    gateway.append(b"an old line\n" * 10_000)
+    gateway.follow()
+    gateway.append(b"unended")
+    gateway.rotate(10)
+    gateway.append(b"new\n")
+    assert gateway.follow()[9_999:] == ["an old line", "unended", "new"]
+    assert read_positions(spark, gateway.output).first().bytes_read == len(b"unended" + b"new\n")
+
+
+def test_following_can_begin_at_the_last_lines_and_notices_a_replaced_file(gateway):
+    gateway.append(b"rotated\n")
+    gateway.rotate(10)
+    gateway.append(b"a\n" + b"b" * 70_000 + b"\nc\nd")
+    assert gateway.follow(last_lines=2) == ["b" * 70_000, "c"]
+    gateway.current.write_bytes(b"x\n" + b"y" * 80_000 + b"\nz\n")
+    assert gateway.follow(last_lines=2, range_bytes=9_000)[2:] == ["x", "y" * 80_000, "z"]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("aé\n\r", max_size=12), max_size=5), st.integers(1, 9), st.booleans())
+def test_any_appends_and_ranges_give_the_lines_of_the_whole_file(
+    tmp_path_factory, appends, range_bytes, has_mark
+):
+    path, text = tmp_path_factory.mktemp("log") / "file", "".join(appends)
+    data, found = ("\ufeff" * has_mark + text).encode(), []
+    path.write_bytes(data)
+    file = {"uri": path.as_uri(), "offset": 0, "tail": b""}
+    for size in [*accumulate(map(len, appends)), None]:
+        file |= {"size": len(data) if size is None else size, "is_closed": size is None}
+        for part in byte_ranges._ranges(file | byte_ranges._position(file, None), range_bytes):
+            (outcome,), lines = (batch.to_pylist() for batch in byte_ranges._read_range(part))
+            found += [line["value"].decode() for line in lines]
+            file |= {name: outcome[name] for name in ("offset", "tail") if lines}
+    assert found == (text.removesuffix("\n").split("\n") if text else [])

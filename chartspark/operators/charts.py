@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import DataFrame
 
-from chartspark.functions.clinical import is_current_allergy, is_kind, is_live
+from chartspark.codes import Codes
+from chartspark.functions.clinical import is_current_allergy, is_kind, is_live, is_state_insured
 from chartspark.operators.id_sets import IdSet
 from chartspark.session import side_by_side
 from chartspark.sources.hospital import Hospital
+from chartspark.sources.layouts import Layout, Lookup
+from chartspark.sources.schemas import padded
 from chartspark.sources.scratch import materialize
 
 # The columns through which a selection of visits reaches everything else.
@@ -21,12 +24,34 @@ CHART_RELATIONS = (
     "imaging_headers",
 )
 
-_ENTRIES_WITH_LINES = ("review", "vitals", "nutrition")
+ENTRIES_WITH_LINES = ("review", "vitals", "nutrition")
 
 # Above this share of all visits, cutting the tables down costs more than it saves.
 _SELECTIVE_SHARE = 0.25
 
 
+def _allergies(entries: DataFrame, _: Codes) -> DataFrame:
+    return entries.where(is_current_allergy()).select("kind", "mrn", "allergen")
+
+
+def _insured(visits: DataFrame, codes: Codes) -> DataFrame:
+    payers = visits.select("registration_no", "business_partner_name", "customer_type")
+    return payers.where(is_state_insured(codes))
+
+
+ENTRIES = Lookup("entries", "chart_entries", "visit_id", lambda e, _: e.where(~is_kind("allergy")))
+ALLERGIES = Lookup("allergies", "chart_entries", "mrn", _allergies)
+PAYERS = Lookup("payers", "visits", "registration_no", _insured)
+LINES = Lookup("lines", "detail_lines", "parent_id")
+ORDERS = Lookup("orders", "exam_orders", "visit_id", lambda orders, _: orders.where(is_live()))
+RESULTS = Lookup("results", "lab_results", "charge_transaction_id")
+REPORTS = Lookup("reports", "imaging_headers", "charge_transaction_id")
+
+# A source that is sorted by visit answers all but the first two well by itself.
+SCATTERED_LOOKUPS = ALLERGIES, PAYERS
+CHART_LOOKUPS = *SCATTERED_LOOKUPS, ENTRIES, LINES, ORDERS, RESULTS, REPORTS
+
+
 class Charts:
     """Some of a hospital's visits, by default all that took place, over all of its tables."""
 
@@ -76,43 +101,56 @@ def charts_of(hospital: Hospital, selection: DataFrame, visits: DataFrame | None
     if visits is None:
         visits = visit_ids.keep(hospital["visits"], "visit_id")
     if visit_ids.is_listed or visit_ids.size <= _SELECTIVE_SHARE * hospital["visits"].count():
-        hospital, visits = _cut_down(hospital, visits, visit_ids, *id_sets)
+        visits, rows = side_by_side(
+            hospital.spark,
+            lambda: materialize(visits, "visits"),
+            lambda: _cut_down(Layout(hospital), visit_ids, *id_sets),
+        )
+        hospital = hospital_of(hospital, rows)
     return Charts(hospital, visits, visit_ids.size)
 
 
+def charts_in(layout: Layout, visits: DataFrame, payers: DataFrame) -> Charts:
+    """The charts of some stored visits, from a layout; ``payers`` count beside the hospital's."""
+    visit_ids, *other_ids = IdSet.per_column(visits.select(*SELECTION_KEYS))
+    rows = _cut_down(layout, visit_ids, *other_ids)
+    rows[PAYERS] = rows[PAYERS].union(_insured(payers, layout.hospital.codes))
+    return Charts(hospital_of(layout.hospital, rows), visits, visit_ids.size)
+
+
+def hospital_of(hospital: Hospital, rows: dict[Lookup, DataFrame]) -> Hospital:
+    """The hospital with the rows of some lookups in the place of their relations."""
+    tables = {lookup.relation: padded(own, lookup.relation) for lookup, own in rows.items()}
+    return hospital.with_tables(**tables)
+
+
 def _cut_down(
-    hospital: Hospital, visits: DataFrame, visit_ids: IdSet, mrns: IdSet, registrations: IdSet
-) -> tuple[Hospital, DataFrame]:
-    """A hospital of just the rows that these visits' documents can use, and the stored visits.
+    layout: Layout, visit_ids: IdSet, mrns: IdSet, registrations: IdSet
+) -> dict[Lookup, DataFrame]:
+    """Just the rows that these visits' documents can use, with the allergies among the entries.
 
     Every scan of a large table has a filter on its keys. Rows that several steps read are
     stored, so that their table is scanned only once.
     """
-    entries = hospital["chart_entries"]
-    on_visits = visit_ids.keep(entries.where(~is_kind("allergy")), "visit_id")
-    allergies = mrns.keep(entries.where(is_current_allergy()), "mrn")["kind", "mrn", "allergen"]
+
+    def records() -> DataFrame:
+        on_visits, allergies = layout.rows(ENTRIES, visit_ids), layout.rows(ALLERGIES, mrns)
+        return materialize(on_visits.unionByName(allergies, allowMissingColumns=True), "entries")
 
     def exams() -> tuple[DataFrame, IdSet]:
-        live = visit_ids.keep(hospital["exam_orders"].where(is_live()), "visit_id")
-        stored = materialize(live, "orders")
+        stored = materialize(layout.rows(ORDERS, visit_ids), "orders")
         return stored, IdSet.of(stored.select("transaction_id"))
 
-    entries, visits, (orders, transactions) = side_by_side(
-        hospital.spark,
-        lambda: materialize(on_visits.unionByName(allergies, allowMissingColumns=True), "entries"),
-        lambda: materialize(visits, "visits"),
-        exams,
-    )
-    reports = transactions.keep(hospital["imaging_headers"], "charge_transaction_id")
-    headers = entries.where(is_kind(*_ENTRIES_WITH_LINES)).select("entry_id")
+    entries, (orders, transactions) = side_by_side(layout.hospital.spark, records, exams)
+    reports = layout.rows(REPORTS, transactions)
+    headers = entries.where(is_kind(*ENTRIES_WITH_LINES)).select("entry_id")
     # Ids of different kinds overlap, so a few foreign lines pass and later match nothing.
     parents = IdSet.of(headers.union(reports.select("result_id")))
-    narrowed = hospital.with_tables(
-        visits=registrations.keep(hospital["visits"], "registration_no"),
-        chart_entries=entries,
-        detail_lines=parents.keep(hospital["detail_lines"], "parent_id"),
-        exam_orders=orders,
-        lab_results=transactions.keep(hospital["lab_results"], "charge_transaction_id"),
-        imaging_headers=reports,
-    )
-    return narrowed, visits
+    return {
+        PAYERS: layout.rows(PAYERS, registrations),
+        ENTRIES: entries,
+        LINES: layout.rows(LINES, parents),
+        ORDERS: orders,
+        RESULTS: layout.rows(RESULTS, transactions),
+        REPORTS: reports,
+    }

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Session setting: the most ids that are written into a plan as a list.
@@ -27,26 +27,31 @@ class IdSet:
 
     size: int
     _tests: list[str]
-    _unlisted: DataFrame | None = None
+    listed: list | None = None
+    unlisted: DataFrame | None = None
 
     @classmethod
     def of(cls, ids: DataFrame) -> "IdSet":
         """The ids of a table's only column."""
         return next(cls.per_column(ids))
 
+    @classmethod
+    def if_few(cls, ids: DataFrame) -> "IdSet | None":
+        """The same, but only if the table is small enough to be listed."""
+        rows = _all_rows(ids)
+        return None if rows is None else cls._listed({row[0] for row in rows})
+
     @classmethod
     def per_column(cls, table: DataFrame) -> Iterator["IdSet"]:
         """The ids of each column in turn; for a small table, a single job finds them all."""
-        most = int(table.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
         table = table.toDF(*(f"id{number}" for number in range(len(table.columns))))
-        rows = table.orderBy("id0").take(most + 1)
-        if len(rows) <= most:
+        if (rows := _all_rows(table)) is not None:
             return (cls._listed({row[name] for row in rows}) for name in table.columns)
-        return (cls._measured(table.select(name).toDF("id"), most) for name in table.columns)
+        return (cls._measured(table.select(name).toDF("id")) for name in table.columns)
 
     @property
     def is_listed(self) -> bool:
-        return self._unlisted is None
+        return self.unlisted is None
 
     def near(self, column: str) -> Column:
         """Only the filter, which may let other ids pass, for rows that are joined anyway."""
@@ -57,21 +62,33 @@ class IdSet:
         near = rows.where(self.near(column))
         if self.is_listed:
             return near
-        return near.join(self._unlisted.toDF("_id"), F.col(column) == F.col("_id"), "left_semi")
+        return near.join(self.unlisted.toDF("_id"), F.col(column) == F.col("_id"), "left_semi")
 
     @classmethod
     def _listed(cls, ids: set) -> "IdSet":
-        listed = [_literal(value) for value in sorted(ids - {None})]
-        return cls(len(listed), [f"IN ({', '.join(listed)})"] if listed else [])
+        listed = sorted(ids - {None})
+        tests = [f"IN ({', '.join(map(_literal, listed))})"] if listed else []
+        return cls(len(listed), tests, listed)
 
     @classmethod
-    def _measured(cls, ids: DataFrame, most: int) -> "IdSet":
+    def _measured(cls, ids: DataFrame) -> "IdSet":
         distinct = ids.dropna().distinct()
         size, lowest, highest = distinct.agg(F.count("*"), F.min("id"), F.max("id")).first()
-        if size <= most:
+        if size <= _most_listed(ids):
             return cls._listed({row.id for row in distinct.collect()})
         ranges = [(lowest, highest)] if isinstance(lowest, str) else _ranges(ids, lowest, highest)
-        return cls(size, [f"BETWEEN {_literal(a)} AND {_literal(b)}" for a, b in ranges], ids)
+        tests = [f"BETWEEN {_literal(a)} AND {_literal(b)}" for a, b in ranges]
+        return cls(size, tests, unlisted=ids)
+
+
+def _most_listed(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(LISTED_IDS, str(_DEFAULT_LISTED_IDS)))
+
+
+def _all_rows(table: DataFrame) -> list[Row] | None:
+    most = _most_listed(table)
+    rows = table.orderBy(table.columns[0]).take(most + 1)
+    return rows if len(rows) <= most else None
 
 
 def _ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[int, int]]:

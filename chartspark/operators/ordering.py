@@ -5,7 +5,7 @@ consecutive blocks of even size. Each block is a window of its own, and one summ
 block carries the count or the last value across the cuts.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -100,12 +100,14 @@ def in_order(
     keys: Sequence[str],
     order: Order,
     steps: Callable[[DataFrame, OrderedGroups], DataFrame],
+    hot: Collection[int] | None = None,
 ) -> DataFrame:
     """Run order-dependent ``steps`` on every group; only copies may tie in ``order``.
 
-    ``rows`` is read more than once, so pass a stored table if it is costly to compute.
+    ``rows`` is read more than once, so pass a stored table if it is costly to compute. The
+    ``hot`` buckets of the keys are measured unless they are given.
     """
-    hot = hot_buckets(rows, keys)
+    hot = hot_buckets(rows, keys) if hot is None else hot
     if not hot:
         return steps(rows, OrderedGroups(keys, order))
     is_hot = key_bucket(keys).isin(*hot)
@@ -116,9 +118,15 @@ def in_order(
     return steps(rows.where(~is_hot), OrderedGroups(keys, order)).unionByName(split)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    hot: Collection[int] | None = None,
+) -> DataFrame:
     """Number each group's rows from 1; without keys, the whole table is one group."""
-    return in_order(rows, keys, order, lambda part, groups: groups.number(part, name))
+    return in_order(rows, keys, order, lambda part, groups: groups.number(part, name), hot)
 
 
 def running_totals(rows: DataFrame, order: Order, *names: str) -> DataFrame:

@@ -7,7 +7,7 @@ from chartspark.functions.clinical import is_kind
 from chartspark.functions.text import join_parts
 from chartspark.operators.id_sets import IdSet
 from chartspark.operators.ordering import first_per_group, number_rows
-from chartspark.operators.skew import salted_join
+from chartspark.operators.skew import join_summary
 from chartspark.sources.scratch import materialize
 
 _GUEST = "GUEST-"
@@ -32,17 +32,19 @@ def registered_persons(registrations: DataFrame) -> DataFrame:
 def registrations_of(registrations: DataFrame, persons: DataFrame) -> DataFrame:
     """The ``registered_persons`` rows of some persons, given once each by ``person_key``."""
     owned, wanted = registered_persons(registrations), persons.select("person_key")
-    return salted_join(owned, wanted, ["person_key"], "left_semi", spread_by="registration_id")
+    return join_summary(owned, wanted, ["person_key"], "left_semi")
 
 
 def visits_of(visits: DataFrame, registered: DataFrame) -> DataFrame:
     """The visits of some ``registered_persons``, each with its ``person_key``.
 
     The registrations are stored first, so that a few of them do not make all visits shuffle.
+    Those of many persons lie all over the table, so no filter is sought for them.
     """
     stored = materialize(registered, "registrations")
-    near = IdSet.of(stored.select("registration_id")).near("registration_id")
-    return visits.where(near).join(stored, "registration_id")
+    if few := IdSet.if_few(stored.select("registration_id")):
+        visits = visits.where(few.near("registration_id"))
+    return visits.join(stored, "registration_id")
 
 
 def named_persons(persons: DataFrame) -> DataFrame:

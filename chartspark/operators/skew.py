@@ -88,20 +88,25 @@ def salted_join(
     return HotKeys.of(rows, keys, at_most).join(rows, other, keys, how, spread_by)
 
 
-def paired_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def paired_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     Keys are measured by the pairs that they give. Those of a hot key form a grid of tiles, with
-    each side dealt along its own axis and repeated along the other.
+    each side dealt along its own axis and repeated along the other. A caller who has a table of
+    ``sizes``, whose ``pairs`` add up to those of each key, spares a pass over both sides.
     """
     sides = [side.select(*keys, F.lit(side is left).alias("is_left")) for side in (left, right)]
-    pairs = (F.count_if("is_left") * F.count_if(~F.col("is_left"))).alias("pairs")
-    hot = hot_buckets(sides[0].union(sides[1]).groupBy(*keys).agg(pairs), keys, "pairs")
+    if sizes is None:
+        pairs = (F.count_if("is_left") * F.count_if(~F.col("is_left"))).alias("pairs")
+        sizes = sides[0].union(sides[1]).groupBy(*keys).agg(pairs)
+    hot = hot_buckets(sizes, keys, "pairs")
     if not hot:
         return left.join(right, list(keys))
     bucket = key_bucket(keys)
-    sizes = [dict(s.where(bucket.isin(*hot)).groupBy(bucket).count().collect()) for s in sides]
-    heights = {b: _grid_height(tiles, sizes[0][b], sizes[1][b]) for b, tiles in hot.items()}
+    rows = [dict(s.where(bucket.isin(*hot)).groupBy(bucket).count().collect()) for s in sides]
+    heights = {b: _grid_height(tiles, rows[0][b], rows[1][b]) for b, tiles in hot.items()}
     height = _slice_count(bucket, heights)
     width = _slice_count(bucket, {b: tiles // heights[b] for b, tiles in hot.items()})
 

@@ -24,34 +24,54 @@ def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -
     Both columns must be lower-cased. With ``wildcards``, ``%`` stands for any run of characters
     and ``_`` for one. The pairs come as a stored table, whose size later joins can rely on.
     """
-    text, pattern = F.col("text"), F.col("pattern")
-    texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64(text))
-    wanted = materialize(_pattern_grams(patterns.select("pattern").distinct(), wildcards), "grams")
+    texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64("text"))
+    wanted = pattern_grams(patterns, wildcards=wildcards)
     lengths = dict(wanted.groupBy("length").max("shortest").collect())
     if not lengths:
-        return texts.withColumn("pattern", text).limit(0)
+        return texts.select("text", F.col("text").alias("pattern")).limit(0)
+    postings = materialize(_postings(texts, lengths).join(wanted, "gram", "left_semi"), "postings")
+    rarest = rarest_grams(wanted, postings.groupBy("gram").count())
+    return verified_matches(candidate_pairs(postings, rarest), texts, wildcards=wildcards)
+
+
+def all_postings(texts: DataFrame) -> DataFrame:
+    """The ``text_hash`` of each text under every ``gram`` that any pattern could ask for."""
+    return _postings(texts, dict.fromkeys(_GRAM_LENGTHS))
+
+
+def pattern_grams(patterns: DataFrame, *, wildcards: bool) -> DataFrame:
+    """A stored row for each distinct ``pattern`` and each ``gram`` that its matches must hold."""
+    return materialize(_pattern_grams(patterns.select("pattern").distinct(), wildcards), "grams")
+
+
+def rarest_grams(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Of each pattern's grams, the one with the lowest ``count`` of texts, as a stored table."""
+    rarest = F.min(F.struct("count", "gram")).alias("rarest")
+    counted = join_summary(wanted, counts, ["gram"]).fillna(0, "count")
+    chosen = counted.groupBy("pattern").agg(rarest)
+    return materialize(chosen.select("pattern", "rarest.*"), "rarest")
+
+
+def candidate_pairs(postings: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Each ``pattern`` with the ``text_hash`` of every text that holds its rarest gram."""
+    paired = paired_join(postings, rarest, ["gram"], rarest.withColumnRenamed("count", "pairs"))
+    return paired.select("text_hash", "pattern")
 
-    # Postings carry hashes only, so a long text is not copied once per gram.
+
+def verified_matches(candidates: DataFrame, texts: DataFrame, *, wildcards: bool) -> DataFrame:
+    text, pattern = F.col("text"), F.col("pattern")
+    contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
+    matches = candidates.join(texts, "text_hash").where(contains)
+    return materialize(matches.select("text", "pattern"), "matches")
+
+
+def _postings(texts: DataFrame, lengths: dict[int, int | None]) -> DataFrame:
+    """Hashes only, so a long text is not copied per gram. ``lengths[0]`` ends the length grams."""
+    text = F.col("text")
     reached = F.sequence(F.lit(0), F.least(F.length(text), F.lit(lengths.get(0))))
     kinds = [_grams(text, F.lit(n)) if n else F.transform(reached, _length_gram) for n in lengths]
-    grams = F.array_distinct(F.concat(*kinds))
-    postings = materialize(
-        texts.select("text_hash", F.explode(grams).alias("gram"))
-        .withColumn("gram", F.xxhash64("gram"))
-        .join(wanted, "gram", "left_semi"),
-        "postings",
-    )
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
-    rarest = (
-        join_summary(wanted, postings.groupBy("gram").count(), ["gram"])
-        .groupBy("pattern")
-        .agg(F.min(rarity)["gram"].alias("gram"))
-    )
-    paired = paired_join(postings.distinct(), materialize(rarest, "rarest"), ["gram"])
-    candidates = paired.select("text_hash", "pattern")
-    contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
-    matches = candidates.join(texts, "text_hash").where(contains).select("text", "pattern")
-    return materialize(matches, "matches")
+    grams = F.explode(F.array_distinct(F.concat(*kinds))).alias("gram")
+    return texts.select("text_hash", grams).withColumn("gram", F.xxhash64("gram"))
 
 
 def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:

@@ -1,10 +1,12 @@
 """The whole extract as numbered pages, in a run that can be stopped and resumed.
 
 Building pages one by one would scan the clinical tables once per page. Instead all remaining
-visits get their page number at once, and the pages are built and committed many at a time.
+visits get their page number at once, and the pages are built and committed many at a time. One
+pass deals the source rows to those commits, so a commit reads its own rows and no others.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import took_place
 from chartspark.functions.lists import count_items
-from chartspark.operators.charts import SELECTION_KEYS, charts_of
+from chartspark.operators.charts import SELECTION_KEYS, Charts, charts_of
 from chartspark.operators.documents import build_documents, document_schema
+from chartspark.operators.lots import LOT, ChartLots
 from chartspark.operators.selection import into_pages
 from chartspark.plans.extract.documents import FIRST_CURSOR
 from chartspark.profiles import EXTRACT
@@ -72,9 +75,9 @@ def extract_paged_backfill(
     """Store the extract in pages of ``limit`` visits, and return the manifest of their cursors.
 
     A page is listed only once its documents are stored, and a run starts behind the last listed
-    page. A stop loses at most ``pages_per_commit`` pages. Each commit scans the sources for its
-    range of visits, so raise it until a commit keeps the cluster busy. ``max_commits`` ends a run
-    early, to fit it into a maintenance window.
+    page. A stop loses at most ``pages_per_commit`` pages; raise that until a commit keeps the
+    cluster busy. A run reads the sources once, and holds the rows of its commits in the scratch
+    folder. ``max_commits`` ends it early, to fit it into a maintenance window or that folder.
     """
     if pages_per_commit <= 0:
         raise ValueError(f"pages_per_commit must be positive, not {pages_per_commit}")
@@ -83,18 +86,34 @@ def extract_paged_backfill(
     listed, cursor = backfill.position()
     keys = hospital["visits"].select(*SELECTION_KEYS, "gc_visit_status")
     visits = materialize(into_pages(keys, cursor, limit, first_page=listed + 1), "pages")
-    pages = _page_bounds(visits, cursor)
     page_count = math.ceil(visits.count() / limit)
-    for first in range(listed + 1, listed + page_count + 1, pages_per_commit)[:max_commits]:
-        in_commit = F.col("page_no").between(first, first + pages_per_commit - 1)
-        selection = visits.where(in_commit & took_place(hospital.codes))
-        with scratch_step(spark):
-            documents = build_documents(charts_of(hospital, selection), EXTRACT)
-            paged = documents.join(selection.select("visit_id", "page_no"), "visit_id")
-            _commit(backfill, first, paged, pages.where(in_commit))
+    commits = range(listed + 1, listed + page_count + 1, pages_per_commit)[:max_commits]
+    with scratch_step(spark):
+        rows_of = _commit_reader(hospital, visits, commits, limit)
+        for first in commits:
+            with scratch_step(spark):
+                charts, numbered = rows_of(first)
+                paged = build_documents(charts, EXTRACT).join(numbered, "visit_id")
+                _commit(backfill, first, paged, _page_bounds(numbered, cursor))
+                (cursor,) = numbered.agg(F.max("visit_id")).first()
     return backfill.read_manifest()
 
 
+def _commit_reader(
+    hospital: Hospital, visits: DataFrame, commits: range, limit: int
+) -> Callable[[int], tuple[Charts, DataFrame]]:
+    """From a commit's first page to its charts, and to the page_no of its visits of any status."""
+    page_no = F.col("page_no")
+    visits = visits.where(page_no < commits.stop)
+    numbered = visits.select("visit_id", "page_no")
+    if len(commits) < 2:
+        return lambda _: (charts_of(hospital, visits.where(took_place(hospital.codes))), numbered)
+    first_page = page_no - (page_no - commits.start) % commits.step
+    lots = ChartLots.deal(hospital, numbered.withColumn(LOT, first_page))
+    size = commits.step * limit
+    return lambda first: (lots.charts(first, size), lots.visits.lot(first)["visit_id", "page_no"])
+
+
 def _page_bounds(visits: DataFrame, cursor: int) -> DataFrame:
     pages = visits.groupBy("page_no").agg(
         F.max("visit_id").alias("next_cursor"), F.count("*").alias("visit_count")

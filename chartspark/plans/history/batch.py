@@ -18,14 +18,15 @@ from chartspark.functions.lists import count_items, sorted_list
 from chartspark.functions.requests import calls, history_error
 from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
+from chartspark.operators.name_index import persons_named
 from chartspark.operators.ordering import number_rows
-from chartspark.operators.selection import named_persons, newest_first, registrations_of, visits_of
-from chartspark.operators.skew import HotKeys, join_summary, paired_join
-from chartspark.operators.text_match import find_containing
+from chartspark.operators.selection import newest_first, registrations_of, visits_of
+from chartspark.operators.skew import HotKeys, hot_buckets, join_summary, paired_join
 from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
 from chartspark.session import side_by_side
 from chartspark.sources.hospital import Hospital, Source
+from chartspark.sources.layouts import Layout
 from chartspark.sources.outputs import Output
 from chartspark.sources.schemas import FLAG, ID, TEXT, columns
 from chartspark.sources.scratch import materialize
@@ -49,14 +50,17 @@ def patient_history_batch(
     return Output.under(spark, output, "answers").publish(answers)
 
 
-def answer_history_requests(hospital: Hospital, requests: DataFrame) -> DataFrame:
+def answer_history_requests(
+    hospital: Hospital, requests: DataFrame, layout: Layout | None = None
+) -> DataFrame:
     """One row per request and document, with doc_no from 1.
 
     A request that is invalid or finds nothing still gets a row: doc_no 0, without a document.
+    Names are looked up in the ``layout``, if there is one that stores them.
     """
     checked = check_requests(requests)
     valid = checked.where(F.isnull("error_code"))
-    picks = pick_visits(hospital, valid)
+    picks = pick_visits(hospital, valid, layout)
     (slots, popular), documents = side_by_side(
         hospital.spark,
         lambda: _slots(valid, picks),
@@ -87,12 +91,12 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return checked.withColumn("question", F.when(F.isnull("error_code"), digest))
 
 
-def pick_visits(hospital: Hospital, valid: DataFrame) -> DataFrame:
-    """The stored visits that answer each distinct question among some ``check_requests``."""
+def pick_visits(hospital: Hospital, valid: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """The stored visits for each question of some ``check_requests``, with its ``calls``."""
     hospital.open_all("persons", "registrations", "visits")
-    questions = valid.select("question", *_ARGUMENTS).distinct()
-    asked = materialize(_asked_persons(hospital, questions), "asked")
-    return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)))
+    questions = valid.groupBy("question", *_ARGUMENTS).agg(F.count("*").alias("calls"))
+    asked = materialize(_asked_persons(layout or Layout(hospital), questions), "asked")
+    return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)), "calls")
 
 
 def summarize_answers(answers: DataFrame) -> DataFrame:
@@ -104,17 +108,20 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
 
 
 def _slots(valid: DataFrame, picks: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """Every request with the numbered visits of its question, and the visits that many ask for."""
-    slots = paired_join(valid.select("request_id", "question"), reading_order(picks), ["question"])
-    return slots, HotKeys.of(slots, ["visit_id"])
+    """Every request with the numbered visits of its question, and the visits that many ask for.
+
+    A pick fills one slot per call, so the stored picks tell both without running this join.
+    """
+    slots = picks.withColumnRenamed("calls", "pairs")
+    callers, numbered = valid.select("request_id", "question"), reading_order(picks)
+    popular = HotKeys(["visit_id"], hot_buckets(slots, ["visit_id"], "pairs"))
+    return paired_join(callers, numbered, ["question"], slots), popular
 
 
-def _asked_persons(hospital: Hospital, questions: DataFrame) -> DataFrame:
+def _asked_persons(layout: Layout, questions: DataFrame) -> DataFrame:
     """One row per question and person it is about."""
     searches = questions.where(F.isnotnull("pattern")).drop("person_key")
-    names = named_persons(hospital["persons"]).withColumn("text", F.lower("full_name"))
-    found = names.join(find_containing(names, searches, wildcards=True), "text")
-    by_name = paired_join(searches, found.select("pattern", "person_key"), ["pattern"])
+    by_name = paired_join(searches, persons_named(layout, searches), ["pattern"])
     return questions.where(F.isnotnull("person_key")).unionByName(by_name).drop("pattern")
 
 
@@ -133,11 +140,8 @@ def _pick_visits(asked: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.collect_list(F.struct("visit_date", "count")).alias("calendar"))
     )
-    popular, numbered = side_by_side(
-        asked.sparkSession,
-        lambda: HotKeys.of(asked, ["person_key"]),
-        lambda: number_rows(visits, ["person_key"], newest_first(), "position"),
-    )
+    popular = HotKeys.of(asked[["person_key"]].union(visits[["person_key"]]), ["person_key"])
+    numbered = number_rows(visits, ["person_key"], newest_first(), "position", popular.buckets)
     dated = popular.join(asked, calendars, ["person_key"], "inner", "question")
     wanted = _positions(_ranges(dated))
     return popular.join(wanted, numbered, ["person_key", "position"], "inner", "question")
@@ -156,6 +160,7 @@ def _ranges(asked: DataFrame) -> DataFrame:
 
     return asked.select(
         "question",
+        "calls",
         "person_key",
         (visits_on(lambda day: day > last_day) + 1).alias("first"),
         F.least(visits_on(is_wanted), "last_n").alias("wanted"),
@@ -170,5 +175,5 @@ def _positions(ranges: DataFrame) -> DataFrame:
     return (
         ranges.withColumn("start", F.explode(starts))
         .repartition(tasks, "question", "person_key", "start")
-        .select("question", "person_key", F.explode(piece).alias("position"))
+        .select("question", "calls", "person_key", F.explode(piece).alias("position"))
     )

@@ -11,9 +11,9 @@ from chartspark.sources.hospital import Hospital
 from chartspark.sources.scratch import materialize
 
 
-def store_picks(picks: DataFrame) -> DataFrame:
+def store_picks(picks: DataFrame, *more: str) -> DataFrame:
     """Keep which ``question`` picked which visit; every table of the charts is cut down by it."""
-    return materialize(picks.select("question", "visit_date", *SELECTION_KEYS), "picks")
+    return materialize(picks.select("question", "visit_date", *SELECTION_KEYS, *more), "picks")
 
 
 def reading_order(picks: DataFrame) -> DataFrame:

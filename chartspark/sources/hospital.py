@@ -65,13 +65,15 @@ class Hospital:
     def requests(self, *endpoints: str) -> DataFrame:
         return self["api_requests"].where(calls(*endpoints))
 
+    def location(self, relation: str) -> str:
+        if self.folder is None:
+            raise ValueError(f"{relation} was not supplied and there is no folder to read it from")
+        return f"{self.folder}/{relation}.{self.file_format}"
+
     def _open(self, relation: str) -> DataFrame:
         if relation in self.tables:
             return conform(self.tables[relation], relation)
-        if self.folder is None:
-            raise ValueError(f"{relation} was not supplied and there is no folder to read it from")
-        location = f"{self.folder}/{relation}.{self.file_format}"
-        return read_relation(self.spark, relation, location, self.file_format)
+        return read_relation(self.spark, relation, self.location(relation), self.file_format)
 
 
 Source = str | Hospital

@@ -242,3 +242,11 @@ def conform(rows: DataFrame, relation: str) -> DataFrame:
     if missing:
         raise ValueError(f"{relation} lacks the columns {', '.join(missing)}")
     return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in declared))
+
+
+def padded(rows: DataFrame, relation: str) -> DataFrame:
+    """The rows with null in every column of the relation that they lack."""
+    present = set(rows.columns)
+    absent = [column for column in schema_of(relation) if column.name not in present]
+    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in absent]
+    return rows.selectExpr("*", *nulls) if nulls else rows

@@ -12,11 +12,20 @@ from chartspark.streaming.settings import apply_arriving_changes
 
 
 def watch_visits(
-    spark: SparkSession, source: Source, arrivals: str, output: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    arrivals: str,
+    output: str,
+    every: str | None = None,
+    sorted_source: bool = False,
 ) -> StreamingQuery:
-    """Build a document for every visit that arrives."""
+    """Build a document for every visit that arrives.
+
+    The output keeps a copy of the clinical tables in the order of their keys, unless a
+    ``sorted_source`` has that order already.
+    """
     visits = read_arrivals(spark, "visits", arrivals)
-    return extract_arriving_visits(Hospital.at(spark, source), visits, output, every)
+    return extract_arriving_visits(Hospital.at(spark, source), visits, output, every, sorted_source)
 
 
 def watch_history_requests(

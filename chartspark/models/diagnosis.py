@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartspark.functions.lists import sorted_list
 from chartspark.functions.text import is_filled
 from chartspark.models import features
+from chartspark.models.max_score import best_labels
 from chartspark.operators.skew import join_summary, salted_join
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output, output_folder
 from chartspark.sources.scratch import materialize
 
-# A token that every visit has. The model keeps it for the commonest diagnosis alone, which is
-# thereby the suggestion for a complaint without any known word.
+# A token that every visit has, so that a complaint without any known word gets a suggestion too.
 _ANY_VISIT = "="
 
 
@@ -28,8 +29,8 @@ def suggest_diagnosis(
 
     Stores the ``model`` and the ``predictions``, and reports the accuracy on those later visits
     that were coded. ``reuse_model`` skips the training. The model is naive Bayes, kept as a table
-    of every word with every diagnosis that it came with. Without any coded visit to learn from
-    there is no diagnosis to suggest, and the suggestion is null.
+    of every word, in any script, with every diagnosis that it came with. Without any coded visit to
+    learn from there is no diagnosis to suggest, and the suggestion is null.
     """
     output = output_folder(spark, output)
     visits = materialize(coded_complaints(Hospital.at(spark, source)), "complaints")
@@ -75,32 +76,28 @@ def _word_weights(examples: DataFrame) -> DataFrame:
     pairs = examples.select(F.col("coded_diagnosis").alias("diagnosis"), _each_word())
     counts = materialize(pairs.groupBy("diagnosis", "word").count(), "word-counts")
     is_word, count = F.col("word") != _ANY_VISIT, F.col("count")
-    commonest = F.min(F.when(~is_word, F.struct(-count, "diagnosis")))["diagnosis"]
-    vocabulary, fallback = counts.agg(F.count_distinct("word"), commonest).first()
+    (vocabulary,) = counts.agg(F.count_distinct("word")).first()
     diagnoses = counts.groupBy("diagnosis").agg(
         F.log(F.max(count)).alias("prior"),
         F.log(F.sum(count) - F.max(count) + vocabulary).alias("cost"),
     )
-    kept = counts.where(is_word | (F.col("diagnosis") == fallback))
-    return join_summary(kept, diagnoses, ["diagnosis"]).withColumn("gain", F.log1p(count))
+    gain = F.when(is_word, F.log1p(count)).otherwise(0.0)
+    return join_summary(counts, diagnoses, ["diagnosis"]).withColumn("gain", gain)
 
 
 def _likeliest(cases: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each visit's best diagnosis among those that came with any of its words."""
+    """Each visit's best diagnosis. Visits with the same known words are one case, scored once."""
     words = cases.select("visit_id", _each_word())
     vocabulary = weights.select("word").distinct()
     known = salted_join(words, vocabulary, ["word"], "left_semi", spread_by="visit_id")
-    counted = known.withColumn("known", F.count("*").over(Window.partitionBy("visit_id")) - 1)
-    score = F.max(F.col("prior") - F.col("known") * F.col("cost")) + F.sum(
-        F.when(F.col("word") != _ANY_VISIT, F.col("gain")).otherwise(0)
-    )
-    return (
-        salted_join(materialize(counted, "words"), weights, ["word"], "inner", spread_by="visit_id")
-        .groupBy("visit_id", "diagnosis")
-        .agg(F.round(-score, 9).alias("surprise"))
-        .groupBy("visit_id")
-        .agg(F.min(F.struct("surprise", "diagnosis"))["diagnosis"].alias("suggested_diagnosis"))
-    )
+    digest = F.unhex(F.sha2(F.array_join("tokens", " "), 224))
+    visits = known.groupBy("visit_id").agg(sorted_list("word").alias("tokens"))
+    visits = materialize(visits.withColumn("case", digest), "cases")
+    size = (F.size("tokens") - 1).alias("known")
+    distinct = materialize(visits.dropDuplicates(["case"])["case", size, _each_word()], "words")
+    best = best_labels(distinct, weights.withColumnRenamed("diagnosis", "label"))
+    suggested = join_summary(visits, best, ["case"], "inner")
+    return suggested.select("visit_id", F.col("label").alias("suggested_diagnosis"))
 
 
 def _each_word() -> Column:

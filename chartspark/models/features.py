@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.functions.lists import or_empty
-from chartspark.functions.text import join_parts, words
+from chartspark.functions.text import join_parts, words_of_any_script
 from chartspark.operators.skew import salted_join
 from chartspark.sources.hospital import Hospital
 
@@ -44,10 +44,10 @@ def of_visits(records: DataFrame, visits: DataFrame, record_id: str) -> DataFram
 
 def complaint_words(hospital: Hospital, visits: DataFrame) -> DataFrame:
     """For each of these visits that has a complaint, its distinct ``complaint_words``."""
-    text = F.concat_ws(" ", "chief_complaint_text", "hpi_summary")
+    words = words_of_any_script(F.concat_ws(" ", "chief_complaint_text", "hpi_summary"))
     return (
         of_visits(hospital.live_entries("complaint"), visits, "entry_id")
-        .select("visit_id", F.explode_outer(F.array_distinct(words(text))).alias("word"))
+        .select("visit_id", F.explode_outer(F.array_distinct(words)).alias("word"))
         .groupBy("visit_id")
         .agg(F.collect_set("word").alias("complaint_words"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.functions.clinical import is_stay
-from chartspark.functions.text import words
+from chartspark.functions.text import words_of_any_script
 from chartspark.models import features
 from chartspark.models.lifecycle import penalty, predict, train
 from chartspark.sources.hospital import Hospital, Source
@@ -60,7 +60,7 @@ def admission_facts(hospital: Hospital) -> DataFrame:
             "gc_triage", "is_pregnant", "service_unit_name", "class_name", "customer_type"
         ),
         features.levels("age_in_year", features.AGE_STEPS),
-        words("visit_reason"),
+        words_of_any_script("visit_reason"),
         "complaint_words",
     )
     return (

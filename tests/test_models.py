@@ -2,13 +2,16 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 from statistics import mean
 
 import pytest
 
 from chartspark import Hospital
+from chartspark.models import max_score
 from chartspark.models.diagnosis import suggest_diagnosis
 from chartspark.models.length_of_stay import (
     DAYS_WITHOUT_EXAMPLES,
@@ -126,18 +129,81 @@ def test_a_saved_model_scores_other_data_without_training_again(spark, odd, hosp
     assert [version.name for version in Path(output, "model").iterdir()] == ["v000001"]
 
 
-def test_thousands_of_diagnoses_and_words_are_all_learnt(spark, hospital_of):
+@pytest.fixture
+def proposals(monkeypatch) -> list[int]:
+    """The rows of each join of complaint words with the diagnoses that they came with."""
+    counts, join = [], max_score.paired_join
+
+    def counting(*arguments):
+        counts.append((joined := join(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(max_score, "paired_join", counting)
+    return counts
+
+
+def test_thousands_of_diagnoses_and_words_are_all_learnt(spark, hospital_of, proposals):
     visits, entries = [], []
     for number in range(4001):
         label, is_later = number % 2000, number >= 2000
         words = [f"w{label}x{n}" for n in range(6)] if number < 4000 else ["unheard"]
         main = {"gc_diagnose_type": "X029^001", "diagnose_name": f"D{label}"}
         visits.append(visit(number, visit_date=date(2026, 5 if is_later else 1, 1)))
-        complaint = " ".join(words[-1:] if is_later else ["sakit", *words])
+        common = ["sakit", "sejak", "kemarin"] if number < 4000 else []
+        complaint = " ".join(common + (words[-1:] if is_later else words))
         entries.append(entry("complaint", number, visit_id=number, hpi_summary=complaint))
         entries.append(entry("diagnosis", number, visit_id=number, **main))
     found = suggest_diagnosis(spark, hospital_of(visits=visits, chart_entries=entries)).collect()
     assert sum(row.suggested_diagnosis == row.coded_diagnosis for row in found) == 2001
+    # Only the visit without a known word ties with every diagnosis.
+    assert sum(proposals) <= 2000 + 2000
+
+
+def complaints(texts: list[str], labels: list[str]) -> dict[str, list[dict]]:
+    """A visit per text; those without a label are the later ones."""
+    days = (date(2026, 1 if n < len(labels) else 5, 1) for n in range(len(texts)))
+    entries = [entry("complaint", n, visit_id=n, hpi_summary=text) for n, text in enumerate(texts)]
+    for number, label in enumerate(labels):
+        main = {"gc_diagnose_type": "X029^001", "diagnose_name": label}
+        entries.append(entry("diagnosis", number, visit_id=number, **main))
+    visits = [visit(number, visit_date=day) for number, day in enumerate(days)]
+    return {"visits": visits, "chart_entries": entries}
+
+
+def test_suggestions_equal_plain_naive_bayes_over_all_diagnoses(spark, hospital_of, proposals):
+    random = Random(1)
+    kinds = random.choices(range(300), [1 / (n + 1) for n in range(300)], k=3400)
+    cases = [
+        {f"common{random.randrange(8)}" for _ in range(4)}
+        | {f"w{3 * kind + random.randrange(9)}" for _ in range(random.randrange(5))}
+        for kind in kinds
+    ]
+    labels = [f"D{kind}" for kind in kinds[:3000]]
+    priors, counts, vocabulary = Counter(labels), defaultdict(Counter), set().union(*cases[:3000])
+    for label, words in zip(labels, cases):
+        counts[label].update(words)
+
+    def surprise(label: str, words: set[str]) -> float:
+        total = counts[label].total() + len(vocabulary) + 1
+        chances = ((counts[label][word] + 1) / total for word in words & vocabulary)
+        return round(-sum(map(math.log, [priors[label], *chances])), 9)
+
+    source = hospital_of(**complaints(list(map(" ".join, cases)), labels))
+    found = suggest_diagnosis(spark, source).orderBy("visit_id").collect()
+    expected = [min((surprise(name, words), name) for name in priors)[1] for words in cases[3000:]]
+    assert [row.suggested_diagnosis for row in found] == expected
+    assert sum(proposals) < 20 * len(expected)
+
+
+def test_words_of_any_script_decide_a_prediction(spark, hospital_of):
+    tables = complaints(["кашель", "头痛", "头痛", "КАШЕЛЬ"], ["Batuk", "Sakit kepala"])
+    for stay, days in zip(tables["visits"], (1, 20, 0, 0)):
+        stay |= {"department_id": "INPATIENT", "los_in_day": days}
+    source = hospital_of(**tables)
+    suggested = suggest_diagnosis(spark, source).orderBy("visit_id").collect()
+    assert [row.suggested_diagnosis for row in suggested] == ["Sakit kepala", "Batuk"]
+    long, short = predict_length_of_stay(spark, source).orderBy("visit_id").collect()
+    assert long.predicted_days > short.predicted_days
 
 
 def test_a_rare_ward_affects_its_prediction(spark, hospital_of):

@@ -4,6 +4,7 @@ Scores are BM25, as in Robertson and Zaragoza, "The Probabilistic Relevance Fram
 Beyond", 2009.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,21 @@ def tally(sections: DataFrame, tokens: Column, wanted: Column) -> DataFrame:
     )
 
 
+def keywords_in(text: str) -> list[str]:
+    if not (keywords := re.findall("[A-Za-z0-9]+", text)):
+        raise ValueError(f"there is no word to search for in {text!r}")
+    return [word.lower() for word in keywords]
+
+
+def best_by_keywords(counts: WordCounts, visits: DataFrame, top: int) -> DataFrame:
+    """The ``top`` of some visits, with their mrn, from the counts of nothing but the keywords."""
+    weights = counts.vocabulary().withColumns({"question_no": F.lit(1), "weight": F.col("rarity")})
+    # The broadcasts hold a row per keyword, and ``top`` rows.
+    best = best_visits(counts.postings().join(F.broadcast(weights), "word"), top)
+    hits = visits.select("visit_id", "mrn").join(F.broadcast(best), "visit_id")
+    return hits.select("visit_id", "hit_rank", "mrn", "token_count", "score")
+
+
 def best_visits(matches: DataFrame, top: int) -> DataFrame:
     """The ``top`` visits per question_no, from postings that carry their word's ``weight`` in it.
 

@@ -1,6 +1,5 @@
 """Keyword search and free-text retrieval over the text of the extracted documents."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartspark.functions.text import words
 from chartspark.operators.documents import build_documents
-from chartspark.operators.relevance import WordCounts, best_visits, tally
+from chartspark.operators.relevance import WordCounts, best_by_keywords, keywords_in, tally
 from chartspark.operators.sections import candidate_sections
 from chartspark.plans.extract.documents import extract_charts
 from chartspark.plans.search.index import SearchIndex
@@ -28,19 +27,12 @@ def search_visit_documents(
     spark: SparkSession, source: Source, keywords: str = "sesak demam menggigil", top: int = 100
 ) -> DataFrame:
     """The documents that best match some keywords, by BM25. No text is shuffled, only counts."""
-    wanted = [word.lower() for word in re.findall("[A-Za-z0-9]+", keywords)]
-    if not wanted:
-        raise ValueError(f"there is no word to search for in {keywords!r}")
+    wanted = keywords_in(keywords)
     charts = extract_charts(Hospital.at(spark, source))
     found = F.filter("tokens", lambda token: token.isin(wanted))
     tallies = tally(candidate_sections(charts, EXTRACT), words("section_text"), found)
     extracted = tallies.join(charts.visits, "visit_id", "left_semi")
-    counts = WordCounts.of(extracted, charts.visits.count())
-    weights = counts.vocabulary().withColumns({"question_no": F.lit(1), "weight": F.col("rarity")})
-    # The broadcasts hold a row per keyword, and ``top`` rows.
-    best = best_visits(counts.postings().join(F.broadcast(weights), "word"), top)
-    hits = charts.visits.join(F.broadcast(best), "visit_id")
-    return hits.select("visit_id", "hit_rank", "mrn", "token_count", "score")
+    return best_by_keywords(WordCounts.of(extracted, charts.visits.count()), charts.visits, top)
 
 
 def retrieve_visits_by_meaning(

@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from chartspark.plans.logs.reports import parse_log_folder, search_logs_by_time, tail_log_files
+from chartspark.plans.logs.runs import service_run_history
 from tests.support.compare import column, records
-from tests.support.tables import settings, write_log
+from tests.support.tables import AS_IF_HUGE, settings, write_log
 
 STAMP = "[2026-09-07T09:15:03.123Z]"
 
@@ -75,3 +76,25 @@ def test_bounds_are_local_inclusive_and_optional(spark, hospital_of, start, end,
     ]
     found = search_logs_by_time(spark, hospital_of(service_logs=lines), start, end, zone)
     assert column(found, "line_text") == [STAMP] * is_found
+
+
+def test_runs_are_cut_at_distinct_start_times_across_files(spark, hospital_of):
+    events = [(1, "ERROR", "early"), (2, "ERROR", "at start"), *[(2, "INFO", "ready on 80")] * 2]
+    events += [(5, "INFO", "ready on 80"), (3, "WARN", "ready on 80"), (4, "INFO", " ready on 80")]
+    events += [(6, "INFO", "ready on 81"), (7, "ERROR", "z"), (7, "ERROR", "last "), (8, "BAD", "")]
+    lines = [
+        {
+            "host_name": "gw",
+            "file_name": "api.err.log" if level == "ERROR" else "api.out.log",
+            "line_no": number,
+            "line_text": f"[2026-09-05T00:00:0{second}.000Z] [{level}] {message}",
+        }
+        for number, (second, level, message) in enumerate(events)
+    ]
+    source = hospital_of(service_logs=lines)
+    with settings(spark, AS_IF_HUGE):
+        runs = service_run_history(spark, source).orderBy("run_no").collect()
+    seconds = [[time and time.second for time in run[3:6]] for run in runs]
+    assert seconds == [[None, 2, 1], [2, 5, 4], [5, 6, 5], [6, None, 7]]
+    totals = [(1, 1, "early"), (5, 1, "at start"), (1, 0, None), (3, 2, "last ")]
+    assert [run[6:] for run in runs] == totals

@@ -1,7 +1,7 @@
 """Every job that the command line offers, in the order of its help text."""
 
 from chartspark.models import diagnosis, length_of_stay, readmission, segments
-from chartspark.plans.clinical import laboratory, medication, patients, vitals
+from chartspark.plans.clinical import cohort, laboratory, medication, patients, vitals
 from chartspark.plans.exchange import tables as exchange
 from chartspark.plans.extract import backfill, changes, polling, refresh, requests
 from chartspark.plans.extract import documents as extract
@@ -9,13 +9,14 @@ from chartspark.plans.filters import saved as filters
 from chartspark.plans.gateway import access, lookups, settings, validation
 from chartspark.plans.history import batch, export, single
 from chartspark.plans.history import visits as person_visits
-from chartspark.plans.logs import latency
+from chartspark.plans.logs import latency, runs
 from chartspark.plans.logs import reports as log_reports
 from chartspark.plans.quality import audit, linkage, records
+from chartspark.plans.search import keywords
 from chartspark.plans.search import visits as search
 from chartspark.plans.sections import tables as sections
 from chartspark.plans.utilization import continuity, volumes, wards
-from chartspark.streaming import live_logs, watch
+from chartspark.streaming import compaction, live_logs, watch
 from chartspark.streaming import logs as log_streams
 
 JOBS = (
@@ -90,6 +91,7 @@ JOBS = (
     log_reports.last_error_per_service,
     log_reports.log_error_incidents,
     latency.endpoint_latency,
+    runs.service_run_history,
     laboratory.abnormal_lab_rates,
     laboratory.lab_result_trends,
     laboratory.approx_lab_percentiles,
@@ -98,6 +100,7 @@ JOBS = (
     medication.allergy_prescription_conflicts,
     patients.patient_summary,
     patients.top_diagnoses_per_unit,
+    cohort.select_patient_cohort,
     vitals.latest_vital_signs,
     continuity.readmissions_within_30_days,
     continuity.follow_up_adherence,
@@ -111,6 +114,9 @@ JOBS = (
     records.normalize_clock_times,
     records.documentation_completeness,
     search.search_visit_documents,
+    keywords.build_search_index,
+    keywords.update_search_index,
+    keywords.search_index,
     search.retrieve_visits_by_meaning,
     diagnosis.suggest_diagnosis,
     length_of_stay.predict_length_of_stay,
@@ -123,4 +129,5 @@ JOBS = (
     watch.watch_setting_changes,
     watch.watch_lab_results,
     watch.watch_log_levels,
+    compaction.compact_output,
 )

@@ -4,96 +4,108 @@ from itertools import product
 
 PROPRIETARY = "Proprietary"
 
-_GRANTS = ("licensed", "released", "distributed", "available", "published", "provided")
+_GRANTS = ("licensed", "licenced", "released", "distributed", "available", "published", "provided")
 _LINKS = ("under", "under the", "under a", "under the terms of the")
+_OTHER_LEADS = (
+    "License:",
+    "Licence:",
+    "SPDX-License-Identifier:",
+    "governed by the",
+    "covered by the",
+    "subject to the terms of the",
+    "modify it under the terms of the",
+)
 
+_COMMONS = "Creative Commons Attribution"
 _NAMES = {
-    "MIT": ("MIT License", "MIT Licence", "Expat License"),
-    "Apache": ("Apache License", "Apache License, Version 2.0", "Apache 2.0 License"),
-    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style license"),
-    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "MIT Licence", "Expat License", "MIT"),
+    "Apache": ("Apache License", "Apache Software License", "Apache 2.0", "Apache"),
+    "BSD": ("BSD License", "BSD 2-Clause", "BSD 3-Clause", "BSD-style license", "BSD"),
+    "ISC": ("ISC License", "ISC"),
     "GPL": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
-    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "LGPL",
+        "LGPLv2",
+        "LGPLv3",
+    ),
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
-    "MPL": ("Mozilla Public License", "MPL 2.0"),
-    "EPL": ("Eclipse Public License", "EPL 2.0"),
-    "CC-BY": ("CC BY", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
-    "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
+    "MPL": ("Mozilla Public License", "MPL"),
+    "EPL": ("Eclipse Public License", "EPL"),
+    "CC-BY": ("CC BY", "CC BY 4.0", _COMMONS, f"{_COMMONS} 4.0 International License"),
+    "CC-BY-SA": ("CC BY-SA", f"{_COMMONS}-ShareAlike", f"{_COMMONS}-Share Alike"),
+    "CC-BY-ND": (
+        "CC BY-ND",
+        f"{_COMMONS}-NoDerivatives",
+        f"{_COMMONS}-NoDerivs",
+        f"{_COMMONS}-No Derivative Works",
+        f"{_COMMONS}-No Derivatives",
+    ),
     "CC-BY-NC": (
         "CC BY-NC",
-        "CC BY-NC 4.0",
         "CC BY-NC-SA",
         "CC BY-NC-ND",
-        "Creative Commons Attribution-NonCommercial",
-        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        f"{_COMMONS}-NonCommercial",
+        f"{_COMMONS}-Non Commercial",
+        f"{_COMMONS}-NonCommercial-ShareAlike",
     ),
     "Public-Domain": ("CC0", "CC0 1.0 Universal", "Unlicense"),
 }
+# Names that also mean other things.
+AMBIGUOUS_NAMES = ("MIT", "Apache", "BSD", "ISC", "MPL", "EPL")
 
-# Identifiers of the SPDX licence list.
-_IDENTIFIERS = {
-    "MIT": ("MIT",),
-    "Apache": ("Apache-2.0",),
-    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
-    "ISC": ("ISC",),
-    "GPL": ("GPL-2.0", "GPL-3.0"),
-    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
-    "AGPL": ("AGPL-3.0",),
-    "MPL": ("MPL-2.0",),
-    "EPL": ("EPL-1.0", "EPL-2.0"),
-    "CC-BY": ("CC-BY-4.0",),
-    "CC-BY-SA": ("CC-BY-SA-4.0",),
-    "CC-BY-ND": ("CC-BY-ND-4.0",),
-    "CC-BY-NC": ("CC-BY-NC-4.0",),
-    "Public-Domain": ("CC0-1.0", "Unlicense"),
-}
-
-_GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "{}General Public License as published by the Free Software Foundation"
-)
+_GNU_LEAD = "is free software: you can redistribute it and/or modify it under the terms of the"
 
 # The sentences by which each licence's own text or standard file header begins.
 _OPENINGS = {
     "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
     ),
     "Apache": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        'Licensed under the {Apache License}, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License.",
-        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
+        "Licensed to the {Apache Software Foundation} (ASF) under one or more contributor license "
         "agreements.",
+        "{Apache License} Version 2.0, January 2004",
     ),
     "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
+        "Redistribution and use in {source and binary forms}, with or without modification, are "
         "permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
+        "Use of this source code is governed by a {BSD-style license}",
     ),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose {with or "
+        "without fee} is hereby granted",
+    ),
+    **{
+        family: (
+            f"{_GNU_LEAD} {{{_NAMES[family][0]}}} as published by the Free Software Foundation",
+            f"{{{_NAMES[family][0]}}} Version 3, {day} 2007",
+        )
+        for family, day in (("GPL", "29 June"), ("LGPL", "29 June"), ("AGPL", "19 November"))
+    },
+    "MPL": (
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}",
+        "The contents of this file are subject to the {Mozilla Public License}",
     ),
-    "GPL": (_GNU_NOTICE.format(""),),
-    "LGPL": (_GNU_NOTICE.format("Lesser "),),
-    "AGPL": (_GNU_NOTICE.format("Affero "),),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "EPL": (
         "This program and the accompanying materials are made available under the terms of the "
-        "Eclipse Public License",
+        "{Eclipse Public License}",
     ),
     "Public-Domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "has waived all copyright and related or neighboring rights",
-        "dedicated to the public domain",
-        "released into the public domain",
+        "This is free and unencumbered software released into the {public domain}.",
+        "has {waived all copyright} and related or neighboring rights",
+        "dedicated to the {public domain}",
+        "released into the {public domain}",
+        "placed in the {public domain}",
     ),
     PROPRIETARY: (
-        "All rights reserved.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
-        "No part of this publication may be reproduced",
+        "{All rights reserved}.",
+        "{Unauthorized copying} of this file, via any medium, is strictly prohibited.",
+        "No part of this publication {may be reproduced}",
     ),
 }
 
@@ -122,12 +134,12 @@ LOOKALIKES = (
 
 
 def standard_notices() -> dict[str, list[str]]:
-    """The templates of every family."""
+    """The templates of every family, each with the words that must stand whole in braces."""
+    leads = [*map(" ".join, product(_GRANTS, _LINKS)), *_OTHER_LEADS]
     return {
         family: [
             *_OPENINGS.get(family, ()),
-            *(f"SPDX-License-Identifier: {name}" for name in _IDENTIFIERS.get(family, ())),
-            *map(" ".join, product(_GRANTS, _LINKS, _NAMES.get(family, ()))),
+            *(f"{lead} {{{name}}}" for lead, name in product(leads, _NAMES.get(family, ()))),
         ]
         for family in [*_NAMES, PROPRIETARY]
     }

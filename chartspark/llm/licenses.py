@@ -1,9 +1,10 @@
 """Finding licence notices with a paragraph classifier, confirmed against templates.
 
 Logistic regression over word unigrams and bigrams gives each paragraph a licence family, or
-``unknown`` for the many that state none it has learnt. A predicted family is confirmed if one of
-its templates aligns with a place in the paragraph. That place is then blanked and the paragraph
-classified again, which finds a second licence beside the first.
+``unknown`` for the many that state none it has learnt. Its sentences are classified too, long
+ones in overlapping windows, so that no amount of other text drowns a notice. A paragraph in which
+any of these is a licence is compared with the templates of all families, since it may state
+several, or only talk about the likeliest.
 """
 
 import random
@@ -11,7 +12,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.llm.alignment import tightest_match
 from chartspark.llm.batches import map_texts, text_function
 from chartspark.llm.license_notices import LOOKALIKES, standard_notices
+from chartspark.llm.license_templates import Templates, without_braces
 from chartspark.llm.logistic import Logistic, fit_logistic
 from chartspark.llm.tables import sample_texts
 from chartspark.llm.words import Words, folded_words, run_hashes
@@ -32,8 +32,9 @@ UNKNOWN = "unknown"
 
 # A line break ends a paragraph after a full sentence or before a blank line; others only wrap it.
 _PARAGRAPH_END = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)")
+_SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
+_WINDOW_WORDS = 32
 _EXAMPLES_PER_FAMILY = 240
-_PARAGRAPHS_PER_DOCUMENT = 3
 _EXAMPLE_CHARACTERS = 2000
 _NOTICES = (
     "array<struct<family: string, start: long, end: long, "
@@ -52,18 +53,14 @@ class Notice(NamedTuple):
     confirmed: bool
 
 
-class Templates:
-    """The notices of each family, and the n-grams in them, which are the classifier's features."""
+class Features:
+    """The word unigrams and bigrams of some templates."""
 
-    def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
-        self.families = [UNKNOWN, *notices]
-        self._family = np.repeat(np.arange(len(notices)) + 1, [len(n) for n in notices.values()])
-        self._words = folded_words([text for texts in notices.values() for text in texts])
-        if not len(self._family) or not self._words.counts.all():
-            raise ValueError("there must be templates, and each must have words")
-        self._vocabulary = pd.Index(np.unique(_ngrams(self._words.hashes, self._words.owners())[1]))
+    def __init__(self, templates: Sequence[str]) -> None:
+        self._templates = words = folded_words(list(map(without_braces, templates)))
+        self._vocabulary = pd.Index(np.unique(_ngrams(words.hashes, words.owners())[1]))
 
-    def features(self, hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (text, feature) pairs of words that belong to the given texts."""
         rows, grams = _ngrams(hashes, owners)
         features, width = self._vocabulary.get_indexer(grams), len(self._vocabulary)
@@ -72,116 +69,91 @@ class Templates:
 
     def matrix(self, words: Words) -> np.ndarray:
         present = np.zeros((len(words.counts), len(self._vocabulary)), bool)
-        present[self.features(words.hashes, words.owners())] = True
+        present[self.of(words.hashes, words.owners())] = True
         return present
 
     def resemblance(self, words: Words) -> np.ndarray:
         """For each text, the largest share of any template's n-grams that it holds."""
-        return (self.matrix(words) @ self._shares).max(axis=1)
-
-    def compare(self, family: int, paragraph: np.ndarray) -> tuple[float, int, int]:
-        """The best share of a family's template that the paragraph holds, and in which words.
-
-        No more of a template can align than those of its words that occur in the paragraph. The
-        templates are tried in the order of that ceiling, until none of the rest can do better.
-        """
-        present, starts = np.isin(self._words.hashes, paragraph), self._words.bounds[:-1]
-        named = np.logical_or.reduceat(present & self._naming, starts)
-        own = np.flatnonzero(named & (self._family == family))
-        held = np.add.reduceat(present, starts, dtype=int)[own]
-        ceilings = zip((held / self._words.counts[own]).tolist(), held.tolist())
-        best = (0.0, 0, 0, 0)
-        for ceiling, template in sorted(zip(ceilings, own.tolist()), reverse=True):
-            if ceiling < best[:2]:
-                break
-            best = max(best, self._align(template, paragraph))
-        similarity, _, first, end = best
-        return similarity, first, end
-
-    def _align(self, template: int, paragraph: np.ndarray) -> tuple[float, int, int, int]:
-        """The share, number and range of a template's words that stand in order around its name.
-
-        Text far from the name is left out: "provided under the terms of the" is nearly all of
-        some templates, yet states no licence.
-        """
-        pattern = self._words.of(template)
-        width, places = len(pattern) * 5 // 4, np.arange(len(paragraph))
-        name = pattern[self._naming[slice(*self._words.bounds[template : template + 2])]]
-        at = np.flatnonzero(np.isin(paragraph, name))
-        near = at.searchsorted(places + width) > at.searchsorted(places - width, "right")
-        common, first, end = tightest_match(pattern, paragraph * near, width)
-        return common / len(pattern), common, first, end
-
-    @cached_property
-    def _naming(self) -> np.ndarray:
-        """Which words name their template: those of its words that the fewest families use."""
-        owners = self._words.owners()
-        families = pd.Series(self._family[owners]).groupby(self._words.hashes).transform("nunique")
-        return (families == families.groupby(owners).transform("min")).to_numpy()
-
-    @cached_property
-    def _shares(self) -> np.ndarray:
-        present = self.matrix(self._words).T
-        return np.ascontiguousarray(present / present.sum(axis=0), np.float32)
+        own = self.matrix(self._templates).T.astype(np.float32)
+        return (self.matrix(words) @ (own / own.sum(axis=0))).max(axis=1)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    templates: Templates
+    families: list[str]
+    features: Features
     classifier: Logistic
+    templates: Templates
 
     def scan(self, texts: list[str], min_similarity: float) -> list[list[Notice]]:
-        places = [(row, *span) for row, text in enumerate(texts) for span in _paragraphs(text)]
-        words = folded_words([texts[row][start:end] for row, start, end in places])
-        chances = self._classify(words.hashes, words.owners(), len(places))
+        spans = enumerate(_pieces(text, _PARAGRAPH_END) for text in texts)
+        places = [(row, start, texts[row][start:end]) for row, own in spans for start, end in own]
+        unknown, chances = self._classify([paragraph for _, _, paragraph in places])
         notices: list[list[Notice]] = [[] for _ in texts]
-        for paragraph in np.flatnonzero(chances[:, 0] < 0.5):
-            row, offset, _ = places[paragraph]
-            for notice in self._notices(words.of(paragraph), min_similarity):
-                start, end = words.span(paragraph, notice.start, notice.end)
-                notices[row].append(notice._replace(start=offset + start, end=offset + end))
+        for number in np.flatnonzero(unknown < 0.5):
+            row, offset, paragraph = places[number]
+            for found in self._notices(paragraph, chances[number], min_similarity):
+                notices[row] += [found._replace(start=offset + found.start, end=offset + found.end)]
         return notices
 
-    def _classify(self, hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-        return self.classifier.probabilities(*self.templates.features(hashes, owners), n_texts)
-
-    def _notices(self, paragraph: np.ndarray, min_similarity: float) -> list[Notice]:
-        """The notices of one paragraph, with spans in words."""
-        rest, found = paragraph.copy(), []
-        while (chances := self._classify(rest, np.zeros(len(rest), int), 1)[0])[0] < 0.5:
-            family = 1 + chances[1:].argmax()
-            name, chance = self.templates.families[family], float(chances[family])
-            similarity, first, end = self.templates.compare(family, rest)
-            if similarity < min_similarity:
-                found = found or [Notice(name, 0, len(rest), chance, similarity, False)]
-                break
-            runs = run_hashes(rest, end - first)
-            for at in np.flatnonzero(runs == runs[first]).tolist():
-                found.append(Notice(name, at, at + end - first, chance, similarity, True))
-                rest[at : at + end - first] = 0
-        return sorted(found, key=lambda notice: notice.start)
+    def _classify(self, paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Over a paragraph and its windows: the least chance of none, and each family's best."""
+        sentences = [[p[a:b] for a, b in _pieces(p, _SENTENCE_END)] for p in paragraphs]
+        words = folded_words([sentence for own in sentences for sentence in own])
+        paragraph_of = np.repeat(np.arange(len(paragraphs)), list(map(len, sentences)))
+        paragraph_of, places = paragraph_of[words.owners()], words.positions()
+        beginnings = (
+            np.diff(paragraph_of, prepend=-1) > 0,
+            places % _WINDOW_WORDS == 0,
+            (places == 0) | (places % _WINDOW_WORDS == _WINDOW_WORDS // 2),
+        )
+        unknown, best = np.ones(len(paragraphs)), np.zeros((len(paragraphs), len(self.families)))
+        for begins in beginnings:
+            owners, windows = paragraph_of[begins], begins.cumsum() - 1
+            features = self.features.of(words.hashes, windows)
+            chances = self.classifier.probabilities(*features, len(owners))
+            np.minimum.at(unknown, owners, chances[:, 0])
+            np.maximum.at(best, owners, chances[:, 1:])
+        return unknown, best
+
+    def _notices(self, paragraph: str, chances: np.ndarray, min_similarity: float) -> list[Notice]:
+        chance = dict(zip(self.families, chances.tolist()))
+        matches = self.templates.compare(paragraph)
+        if confirmed := [match for match in matches if match.similarity >= min_similarity]:
+            return [Notice(*m[:3], chance[m.family], m.similarity, True) for m in confirmed]
+        family = max(chance, key=chance.get)
+        similarity = max((m.similarity for m in matches if m.family == family), default=0.0)
+        return [Notice(family, 0, len(paragraph), chance[family], similarity, False)]
 
 
 def train_license_model(
     documents: DataFrame,
     notices: Mapping[str, Sequence[str]] | None = None,
     sample_documents: int = 500,
+    paragraphs_per_document: int = 3,
 ) -> LicenseModel:
     """Learn the families of ``notices``, by default the standard ones, as they look in a corpus.
 
     A family's examples are its templates with words missing and other text around them. That
-    text, and the examples of ``unknown``, are three paragraphs from each of at most
-    ``sample_documents`` documents, less those that resemble a template, and some lookalikes.
+    text, and the examples of ``unknown``, are ``paragraphs_per_document`` from each of at most
+    ``sample_documents`` documents, less those that resemble a template, and some lookalikes. A
+    long paragraph is drawn from as pieces of 2,000 characters.
     """
     notices = standard_notices() if notices is None else notices
-    templates = Templates(notices)
-    drawn = map_texts(sample_texts(documents, sample_documents), _draw_paragraphs, "text string")
+    templates, features = Templates(notices), Features([t for own in notices.values() for t in own])
+
+    def draw(_: pa.RecordBatch, texts: list[str]) -> dict:
+        chosen = (_draw_paragraphs(text, paragraphs_per_document) for text in texts)
+        return {"text": [paragraph for own in chosen for paragraph in own]}
+
+    drawn = map_texts(sample_texts(documents, sample_documents), draw, "text string")
     paragraphs = sorted(drawn.toArrow()["text"].to_pylist())
-    resemblance = templates.resemblance(folded_words(paragraphs))
+    resemblance = features.resemblance(folded_words(paragraphs))
     plain = [paragraph for paragraph, share in zip(paragraphs, resemblance) if share < 0.6]
     texts, labels = zip(*_examples(list(notices.values()), plain))
-    present = templates.matrix(folded_words(texts))
-    return LicenseModel(templates, fit_logistic(present, np.array(labels), len(notices) + 1))
+    present = features.matrix(folded_words(texts))
+    classifier = fit_logistic(present, np.array(labels), len(notices) + 1)
+    return LicenseModel(list(notices), features, classifier, templates)
 
 
 def find_licenses(
@@ -190,10 +162,10 @@ def find_licenses(
     """For every row: ``doc_id``, its confirmed ``licenses`` by name, and all its ``notices``.
 
     ``license`` is the family of the likeliest confirmed notice, the earlier on a tie, or
-    ``unknown``. A notice is confirmed if ``min_similarity`` of a template's words stand there in
-    order; unconfirmed ones are listed for review. Case, punctuation and line wrapping are
-    ignored. A null or empty text has no notices. Null and repeated ids are carried along, and
-    other columns are ignored.
+    ``unknown``. A notice is confirmed if a template's whole name stands there, not negated, and
+    edits leave ``min_similarity`` of its words; unconfirmed ones are listed for review. Case and
+    line wrapping are ignored. A null or empty text has no notices, and a long one is read whole.
+    Null and repeated ids are carried along, other columns are ignored, and an empty table stays so.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -210,8 +182,8 @@ def find_licenses(
     )
 
 
-def _paragraphs(text: str) -> list[tuple[int, int]]:
-    return list(pairwise([0, *(match.end() for match in _PARAGRAPH_END.finditer(text)), len(text)]))
+def _pieces(text: str, ending: re.Pattern) -> list[tuple[int, int]]:
+    return list(pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)]))
 
 
 def _ngrams(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,13 +193,14 @@ def _ngrams(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate([owners, owners[1:]]), np.concatenate([hashes, pairs])
 
 
-def _draw_paragraphs(_: pa.RecordBatch, texts: list[str]) -> dict:
-    drawn = []
-    for text in texts:
-        spans = [(a, b) for a, b in _paragraphs(text) if 0 < b - a <= _EXAMPLE_CHARACTERS]
-        random.Random(text).shuffle(spans)
-        drawn += [text[a:b] for a, b in spans[:_PARAGRAPHS_PER_DOCUMENT]]
-    return {"text": drawn}
+def _draw_paragraphs(text: str, count: int) -> list[str]:
+    spans = [
+        (start, min(start + _EXAMPLE_CHARACTERS, end))
+        for first, end in _pieces(text, _PARAGRAPH_END)
+        for start in range(first, end, _EXAMPLE_CHARACTERS)
+    ]
+    random.Random(text).shuffle(spans)
+    return [text[start:end] for start, end in spans[:count]]
 
 
 def _examples(families: list[Sequence[str]], plain: list[str]) -> Iterator[tuple[str, int]]:
@@ -242,7 +215,7 @@ def _examples(families: list[Sequence[str]], plain: list[str]) -> Iterator[tuple
         beginnings = Counter(template.split()[0] for template in templates)
         chances = [1 / beginnings[template.split()[0]] for template in templates]
         for template in draw.choices(templates, chances, k=_EXAMPLES_PER_FAMILY):
-            words = template.split()
+            words = without_braces(template).split()
             for _ in range(draw.randint(0, len(words) // 10)):
                 del words[draw.randrange(len(words))]
             yield " ".join([other_text(), *words, other_text()]), label

@@ -5,12 +5,14 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from chartspark.llm import licenses
 from chartspark.llm.license_notices import standard_notices
-from chartspark.llm.licenses import Templates, find_licenses, train_license_model
+from chartspark.llm.license_templates import without_braces
+from chartspark.llm.licenses import Notice, find_licenses, train_license_model
 from chartspark.llm.logistic import fit_logistic
 from chartspark.llm.queries import scan_licenses
-from chartspark.llm.words import folded_words
 from tests.llm.corpus import by_id, documents, prose
 
 # The works and their owners are made up for the test.
@@ -33,12 +35,23 @@ STATED = {
     "These slides are licensed under CC BY-NC-SA 3.0.": "CC-BY-NC",
     "The map has been dedicated to the public domain.": "Public-Domain",
     "Copyright 2031 Example Ltd. All Rights Reserved.": "Proprietary",
+    "We compared the Mozilla Public License with the Eclipse Public License. Released under the "
+    "MIT License.": "MIT",
+    "License: MIT\n": "MIT",
+    "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY",
+    "The server is offered under the terms of the AGPL.": "AGPL",
+    "If not stated otherwise, it is licensed under the 3-clause BSD license.": "BSD",
 }
 NOT_STATED = [
     "He lost his driving license under the new law.",
     "MIT and the Apache tribe were both in the news.",
     "The general public has no rights to the reserved seats.",
     "The tool is licensed under the Frobnitz Community License.",
+    "This software is licensed under the terms of the Acme License, not MIT.",
+    "The film was distributed under the terms of the Apache tribe's agreement.",
+    "This project is not licensed under the GPL.",
+    "It isn't available under the MIT License, and can no longer be released under the GPL.",
+    "Support for all our paying customers is provided under the terms of the contract.",
 ]
 
 
@@ -80,26 +93,51 @@ def test_a_notice_is_confirmed_among_the_scattered_words_of_other_templates(spar
     assert spans == [("released under the MIT License", 1)]
 
 
-def test_the_comparison_equals_aligning_every_template_of_the_family():
-    random, notices = Random(1), standard_notices()
-    templates = Templates(notices)
-    for family, texts in enumerate(notices.values(), 1):
-        words, own = folded_words(texts), np.flatnonzero(templates._family == family)
-        for length in (1, 6, 15, 40):
-            paragraph = words.hashes[random.choices(range(len(words.hashes)), k=length)]
-            similarity, _, first, end = max(templates._align(n, paragraph) for n in own)
-            assert templates.compare(family, paragraph) == (similarity, first, end)
-
-
-def test_a_template_aligns_only_where_its_licence_is_named():
-    templates = Templates(standard_notices())
-    family = templates.families.index("AGPL")
-    # The sentences are made up for the test.
-    named = "The server is offered under the terms of the AGPL."
-    nameless = "Support for all our paying customers is provided under the terms of the contract."
-    words = folded_words([nameless, f"{named} {nameless}"])
-    assert templates.compare(family, words.of(0)) == (0, 0, 0)
-    assert templates.compare(family, words.of(1)) == (6 / 7, 4, 10)
+def test_one_grant_serves_a_list_of_names_but_not_a_name_beside_it(model):
+    cases = {
+        "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Available under the MPL 1.1, GPL 2.0 or LGPL 2.1.": ["MPL", "GPL", "LGPL"],
+        "Although this is licensed under the GPL, the MIT License is more common.": ["GPL"],
+        '{"name": "frobnitz", "license": "ISC", "private": true}': ["ISC"],
+    }
+    found = [[n.family for n in own if n.confirmed] for own in model.scan(list(cases), 0.85)]
+    assert dict(zip(cases, found)) == cases
+
+
+def test_whole_paragraphs_equal_a_plain_search_for_every_template_of_every_family(model):
+    random, notices = Random(1), standard_notices().items()
+    families = {f" {without_braces(t).rstrip('.')}. ": name for name, own in notices for t in own}
+    others = [f" {text} " for text in NOT_STATED if "GPL" not in text]
+    others += [f" {background(n)} " for n in range(9)]
+    paragraphs = list(families)
+    for _ in range(500):
+        sentences = random.sample(list(families), random.randrange(4)) + random.sample(others, 4)
+        paragraphs.append("".join(random.sample(sentences, len(sentences))))
+    found = [{n.family for n in own if n.confirmed} for own in model.scan(paragraphs, 0.85)]
+    expected = [{name for text, name in families.items() if text in p} for p in paragraphs]
+    assert [p for p, own, wanted in zip(paragraphs, found, expected) if own != wanted] == []
+
+
+def test_a_notice_is_found_at_the_end_of_a_long_paragraph_full_of_its_vocabulary(model):
+    random, words = Random(2), " ".join(NOT_STATED).replace(".", "").split()
+    texts = [" ".join(random.choices(words, k=3000 + n)) for n in range(32)]
+    found = model.scan([f"{text}. Released under the ISC License." for text in texts], 0.85)
+    assert all((own[-1].family, own[-1].confirmed) == ("ISC", True) for own in found)
+
+
+def test_every_part_of_a_long_paragraph_can_be_trained_on():
+    long = background(4, 2000)
+    assert sorted("".join(licenses._draw_paragraphs(long, 99))) == sorted(long)
+    assert len(licenses._draw_paragraphs(long, 2)) == 2
+
+
+def test_the_earlier_of_two_equally_likely_notices_is_the_licence(spark, monkeypatch):
+    notices = [Notice("Z", 0, 1, 1.0, 0.5, False)]
+    notices += [Notice(family, at, at + 1, 0.9, 1.0, True) for at, family in enumerate("MAX", 1)]
+    monkeypatch.setattr(licenses, "text_function", lambda *_: F.col)
+    scanned = spark.createDataFrame([(1, notices)], f"doc_id long, text {licenses._NOTICES}")
+    assert find_licenses(scanned, None).first().license == "M"
 
 
 def test_odd_rows(spark, model):

@@ -3,11 +3,12 @@
 Items and corpus passages are embedded in one latent semantic space. A passage whose cosine with
 an item is high enough is a candidate, and the text around it is compared with the item by their
 longest common subsequence of words. A close match is a leak. A looser one is a leak only if the
-item's answer stands there too.
+item's answer stands there too. An index of the items' rare words rules out the pairs that no such
+comparison could accept, so only the other passages are embedded, each for its few items.
 
 A long run of an item's words is a leak as well. It can be too small a part of the item to raise
 the cosine, so the same scan looks every run of the corpus up among those of the items. An item
-of a few words is looked up whole, and counts only beside its stated answer.
+of a few words is looked up whole, and is a leak only beside its stated answer.
 """
 
 import math
@@ -26,20 +27,24 @@ from pyspark.sql import functions as F
 from chartspark.functions.lists import or_empty
 from chartspark.llm.alignment import common_subsequence_length, tightest_match
 from chartspark.llm.batches import decode, map_texts, text_function
-from chartspark.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
+from chartspark.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space, passages_of
+from chartspark.llm.probe_index import ProbeIndex, spread_ranges
 from chartspark.llm.tables import store, unused_name
 from chartspark.llm.words import Words, folded_words, run_hashes
 
 _PROBE_WORDS = 2 * PASSAGE_WORDS
 _PROBE = (
     "item_id long, words array<long>, answer array<long>, vector array<float>, copy_cosine double, "
-    "run_words long, sequel array<long>, short boolean"
+    "run_words long, sequel array<long>, short boolean, rarest_first array<long>"
+)
+_MATCHES = (
+    "array<struct<item_id: long, start: long, end: long, overlap: double, answered: boolean, "
+    "is_leak: boolean>>"
 )
-_LEAKS = "array<struct<item_id: long, start: long, end: long, overlap: double, answered: boolean>>"
 # A rewording may be this many times as long as the item.
 _STRETCH = 1.5
 _KEY_WORDS = 3
-_SCORES_AT_ONCE = 1 << 22
+_COSINES_AT_ONCE = 1 << 13
 _SIEVE_BITS = 20
 
 
@@ -50,7 +55,7 @@ class LeakCriteria:
     ``cosine_share`` is the part of a verbatim copy's cosine that makes a passage a candidate.
     ``excerpt_words`` in a row, or all the words of a shorter item, are a leak at any cosine.
     Fewer than ``min_words`` words prove nothing alone, so an item that short must stand there
-    whole, with its stated answer shortly before or after it. If it states none, it never matches.
+    whole, with its stated answer shortly before or after it. Otherwise it is only reported.
     """
 
     copy_overlap: float = 0.8
@@ -71,24 +76,29 @@ def find_leaks(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` found and the ``leaks``.
 
-    The benchmark has ``item_id`` and ``text``. ``answer`` may name a column of answers; without
-    one, the rarest words of an item's second half stand in for it. An item of more than 64 words
-    is cut into equal probes; any of them counts, as does an excerpt across a cut. Probes, of a
-    kilobyte each, are broadcast about ``probes_per_block`` at a time, and each such block takes a
-    pass over the corpus. A leak has the item, a span in code points, its ``overlap`` and whether
-    it is ``answered``.
-
-    Case and punctuation are ignored. Null and empty texts match nothing on either side, and an
-    empty benchmark leaves all documents clean. Null and repeated ids are carried along, an item
-    that is listed twice is reported once, and other columns are ignored.
+    The benchmark has ``item_id`` and ``text``. Answers are in the column that ``answer`` names, by
+    default in one of that name; without any, the rarest words of an item's second half stand in.
+    An item of more than 64 words is cut into equal probes; any of them counts, as does an excerpt
+    across a cut. Probes, of two kilobytes each, are broadcast about ``probes_per_block`` at a time,
+    and each block looks the corpus's words up once. A leak has the item, a span in code points, its
+    ``overlap`` and whether it is ``answered``. ``short_item_ids`` lists the items that are too
+    short to prove anything, and stand there whole but unanswered.
+
+    Case and punctuation are ignored. Null and empty texts match nothing on either side, and long
+    ones are searched whole. An empty benchmark leaves all documents clean, and an empty corpus
+    gives no rows. Null and repeated ids are carried along, an item that is listed twice is
+    reported once, and other columns are ignored.
     """
     search = _Search.prepare(documents, benchmark, criteria, answer, rank, probes_per_block)
-    found = search.with_leaks(documents.select("doc_id", "text"), "leaks")
-    return found.withColumn("leaks", F.array_sort(F.array_distinct("leaks"))).select(
+    found = search.with_matches(documents.select("doc_id", "text"), "matches")
+    leaks = F.transform(F.filter("matches", _is_leak), lambda match: match.dropFields("is_leak"))
+    others = F.filter("matches", lambda match: ~_is_leak(match))["item_id"]
+    return found.withColumn("leaks", F.array_sort(F.array_distinct(leaks))).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_distinct("leaks.item_id").alias("item_ids"),
         "leaks",
+        F.array_sort(F.array_distinct(others)).alias("short_item_ids"),
     )
 
 
@@ -102,8 +112,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
     search = _Search.prepare(documents, benchmark, criteria, answer, rank, probes_per_block)
-    leaks = unused_name(documents, "leaks")
-    return search.with_leaks(documents, leaks).where(F.size(leaks) == 0).drop(leaks)
+    matches = unused_name(documents, "matches")
+    return search.with_matches(documents, matches).where(~F.exists(matches, _is_leak)).drop(matches)
+
+
+def _is_leak(match: Column) -> Column:
+    return match["is_leak"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,17 +140,18 @@ class _Search:
         probes_per_block: int,
     ) -> "_Search":
         space = documents.sparkSession.sparkContext.broadcast(fit_latent_space(documents, rank))
+        answer = answer or ("answer" if "answer" in benchmark.columns else None)
         answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
         items = benchmark.select(F.col("item_id").cast("long"), "text", answers)
         probes = map_texts(
             items, lambda rows, texts: _probes(rows, texts, space.value, criteria), _PROBE
         )
         drawn = probes.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-        probes = store(drawn.where(F.size("answer") > 0), "probes")
+        probes = store(drawn, "probes")
         return cls(space, probes, max(1, math.ceil(probes.count() / probes_per_block)), criteria)
 
-    def with_leaks(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each text's leaks. A single block is searched in the scan, without any shuffle."""
+    def with_matches(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each text's matches. A single block is searched in the scan, without any shuffle."""
         if self.blocks == 1:
             return rows.withColumn(name, self._leaks_of(self._block(0)))
         digest = F.unhex(F.sha2("text", 256))
@@ -159,7 +174,7 @@ class _Search:
 
     def _leaks_of(self, block: Broadcast) -> Column:
         space, spark = self.space, self.probes.sparkSession
-        find = text_function(spark, lambda texts: block.value.search(texts, space.value), _LEAKS)
+        find = text_function(spark, lambda texts: block.value.search(texts, space.value), _MATCHES)
         return find("text")
 
 
@@ -177,8 +192,6 @@ def _probes(
             sequels.append(words.of(row)[end : end + run_words[row] - 1])
     probes, stated = folded_words(pieces), folded_words(decode(items["answer"]))
     vectors, norms = space.embed_whole(probes)
-    # A short item cannot match loosely, so no passage need become its candidate.
-    vectors[short[owners]] = 0
     sequences = [probes.of(probe) for probe in range(len(pieces))]
     answers = [
         stated.of(row) if stated.counts[row] or short[row] else _key_words(sequence, space)
@@ -195,6 +208,7 @@ def _probes(
         # A run belongs to the probe in which it begins, and may end in the words after that.
         "sequel": [sequence.view(np.int64) for sequence in sequels],
         "short": short[owners],
+        "rarest_first": [s[(-space.rarity(s)).argsort()].view(np.int64) for s in sequences],
     }
 
 
@@ -258,10 +272,8 @@ class _ProbeBlock:
 
     def _matches(self, words: Words, space: LatentSpace) -> Iterator[tuple]:
         """The candidates that align with their probe, then the quotes that stand elsewhere."""
-        vectors, owners, starts = space.embed_passages(words)
         aligned: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        for passage, probe in self._candidates(vectors):
-            row, start = int(owners[passage]), int(starts[passage])
+        for row, start, probe in self._candidates(words, space):
             done = aligned[row, probe][-1][1] if (row, probe) in aligned else 0
             if start >= done and (match := self._verify(probe, words.of(row), start, done)):
                 aligned.setdefault((row, probe), []).append(match[:2])
@@ -272,18 +284,26 @@ class _ProbeBlock:
                 if not known and (match := self._verify_quote(probe, words.of(row), first, end)):
                     yield row, probe, *match
 
-    def _candidates(self, passages: np.ndarray) -> Iterator[tuple[int, int]]:
-        step = max(1, _SCORES_AT_ONCE // len(self.probes))
-        for start in range(0, len(passages), step):
-            hits = np.flatnonzero(passages[start : start + step] @ self._scaled_vectors >= 1)
-            rows, probes = np.divmod(hits, len(self.probes))
-            yield from zip((start + rows).tolist(), probes.tolist())
+    def _candidates(self, words: Words, space: LatentSpace) -> list[tuple[int, int, int]]:
+        """The text, first word and probe of each passage that has the cosine, in that order."""
+        (owners, starts), (_, widths), found = passages_of(words), self._limits, set()
+        firsts, size = words.bounds[owners] + starts, len(self.probes)
+        for probes, places in self._index.places(words.hashes):
+            lows = firsts.searchsorted(places - widths[probes] - PASSAGE_WORDS)
+            hits, near = spread_ranges(lows, firsts.searchsorted(places + widths[probes], "right"))
+            pairs = np.unique(near * size + probes[hits])
+            for first in range(0, len(pairs), _COSINES_AT_ONCE):
+                passages, paired = np.divmod(pairs[first : first + _COSINES_AT_ONCE], size)
+                place = owners[passages], starts[passages]
+                products = space.embed_passages(words, *place) * self._scaled_vectors[paired]
+                close = np.column_stack([*place, paired])[products.sum(axis=1) >= 1]
+                found.update(map(tuple, close.tolist()))
+        return sorted(found)
 
     def _verify(self, probe: int, text: np.ndarray, start: int, done: int) -> tuple | None:
         """The words that match the probe near a passage, their overlap, and the answer check."""
         item, criteria = self._words[probe], self.criteria
-        needed = max(criteria.min_words, criteria.paraphrase_overlap * len(item))
-        width = math.ceil(_STRETCH * len(item))
+        needed, width = (int(limits[probe]) for limits in self._limits)
         low = max(done, start - width)
         nearby = text[low : start + PASSAGE_WORDS + width]
         if (nearby[:, None] == item).any(axis=0).sum() < needed:
@@ -292,19 +312,22 @@ class _ProbeBlock:
         answered = self._answered(probe, text, low + first, low + end)
         overlap = common / len(item)
         if common >= needed and (answered or overlap >= criteria.copy_overlap):
-            return low + first, low + end, overlap, answered
+            return low + first, low + end, overlap, answered, True
         return None
 
     def _verify_quote(self, probe: int, text: np.ndarray, first: int, end: int) -> tuple | None:
         """The same for words that were found by the hashes of their runs."""
         common = common_subsequence_length(self._quotable(probe), text[first:end])
         answered = self._answered(probe, text, first, end)
-        if common < self._run_words[probe] or (self._short[probe] and not answered):
+        if common < self._run_words[probe]:
             return None
-        return first, end, min(1.0, common / len(self._words[probe])), answered
+        overlap = min(1.0, common / len(self._words[probe]))
+        return first, end, overlap, answered, answered or not self._short[probe]
 
     def _answered(self, probe: int, text: np.ndarray, first: int, end: int) -> bool:
         answer = self._answers[probe]
+        if not len(answer):
+            return False
         needed, reach = self.criteria.answer_overlap * len(answer), PASSAGE_WORDS + len(answer)
         places = [text[first : end + reach]]
         if self._short[probe]:
@@ -316,6 +339,18 @@ class _ProbeBlock:
         sequel = self.probes["sequel"][probe].values.to_numpy()
         return np.concatenate([self._words[probe], sequel.view(np.uint64)])
 
+    @cached_property
+    def _limits(self) -> tuple[np.ndarray, np.ndarray]:
+        """By probe: how many of its words a rewording needs, and within how many they stand."""
+        sizes, criteria = np.array([len(words) for words in self._words]), self.criteria
+        needed = np.maximum(max(1, criteria.min_words), criteria.paraphrase_overlap * sizes)
+        return np.ceil(needed).astype(int), np.ceil(_STRETCH * sizes).astype(int)
+
+    @cached_property
+    def _index(self) -> ProbeIndex:
+        rarest_first = [words.view(np.uint64) for words in self.probes["rarest_first"].to_numpy()]
+        return ProbeIndex(rarest_first, *self._limits)
+
     @cached_property
     def _run_indexes(self) -> list[_RunIndex]:
         by_length: dict[int, dict[int, np.ndarray]] = {}
@@ -333,11 +368,11 @@ class _ProbeBlock:
 
     @cached_property
     def _scaled_vectors(self) -> np.ndarray:
-        """One column per probe, divided by the cosine that makes a passage its candidate."""
+        """One row per probe, divided by the cosine that makes a passage its candidate."""
         vectors = self.probes["vector"].combine_chunks().flatten().to_numpy()
         least = self.criteria.cosine_share * self.probes["copy_cosine"].to_numpy()
-        columns = vectors.reshape(len(least), len(vectors) // len(least)).T
-        return np.ascontiguousarray(columns / least, np.float32)
+        rows = vectors.reshape(len(least), len(vectors) // len(least))
+        return rows / least[:, None].astype(np.float32)
 
     @cached_property
     def _words(self) -> list[np.ndarray]:

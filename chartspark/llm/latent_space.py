@@ -38,16 +38,17 @@ class LatentSpace:
     basis: np.ndarray
     passage_norm: float
 
-    def embed_passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors of all passages, which overlap by half, with their text and first word."""
-        terms, owners, starts = _term_rows(words, STRIDE, at_least=2)
-        halves = _multiply(terms, self.weights, self.basis)
-        first = np.flatnonzero(owners[1:] == owners[:-1])
-        return _unit(halves[first] + halves[first + 1]), owners[first], starts[first]
+    def embed_passages(self, words: Words, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Unit vectors of some ``passages_of`` these words."""
+        places = (words.bounds[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)
+        inside = places < words.bounds[owners + 1, None]
+        terms = _terms(words.hashes.take(places, mode="clip")) * inside
+        halves = _multiply(_distinct(terms.reshape(-1, STRIDE)), self.weights, self.basis)
+        return _unit(halves[::2] + halves[1::2])
 
     def embed_whole(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Fold each text in as one passage: its unit vector, and its length before that."""
-        terms, _, _ = _term_rows(words, words.counts.max(initial=1), at_least=1)
+        terms = _term_rows(words, words.counts.max(initial=1), at_least=1)
         vectors = _multiply(terms, self.weights, self.basis)
         norms = np.linalg.norm(vectors, axis=1)
         return _unit(vectors), norms
@@ -57,6 +58,13 @@ class LatentSpace:
         return np.abs(self.weights.take(_terms(hashes)))
 
 
+def passages_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of all passages, which overlap by half."""
+    counts = np.maximum(-(-words.counts // STRIDE) - 1, 1)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * STRIDE
+
+
 def fit_latent_space(texts: DataFrame, rank: int = 128, seed: int = 0) -> LatentSpace:
     """Fit at most ``rank`` dimensions to all passages of all rows' ``text``, in two passes."""
     counts = sum_over_texts(texts, _count_passages, (_TERMS,))
@@ -94,22 +102,25 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return np.maximum(hashes >> (64 - _TERM_BITS), 1).astype(np.int32)
 
 
-def _term_rows(words: Words, width: int, at_least: int = 0) -> tuple[np.ndarray, ...]:
-    """The distinct terms of every ``width`` words as a row, with each row's text and first word."""
+def _term_rows(words: Words, width: int, at_least: int = 0) -> np.ndarray:
+    """The distinct terms of every ``width`` words of a text as a row."""
     heights = np.maximum(-(-words.counts // width), at_least)
     tops = np.cumsum(heights) - heights
     terms = np.zeros((heights.sum(), width), np.int32)
     shifts = np.repeat(tops * width - words.bounds[:-1], words.counts)
     terms.reshape(-1)[np.arange(len(shifts)) + shifts] = _terms(words.hashes)
+    return _distinct(terms)
+
+
+def _distinct(terms: np.ndarray) -> np.ndarray:
     terms.sort(axis=1)
     terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-    owners = np.repeat(np.arange(len(heights)), heights)
-    return terms, owners, (np.arange(len(terms)) - tops[owners]) * width
+    return terms
 
 
 def _count_passages(counts: np.ndarray, texts: list[str]) -> None:
     """Count the passages that hold each term, and all passages in the place of the padding."""
-    terms, _, _ = _term_rows(folded_words(texts), PASSAGE_WORDS)
+    terms = _term_rows(folded_words(texts), PASSAGE_WORDS)
     passages = counts[0] + len(terms)
     np.add.at(counts, terms.reshape(-1), 1.0)
     counts[0] = passages
@@ -128,7 +139,7 @@ def _multiply(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.
 
 def _sketch(total: np.ndarray, texts: list[str], weights: np.ndarray, gaussian: np.ndarray) -> None:
     """Add AᵀAG for the passages of these texts."""
-    terms, _, _ = _term_rows(folded_words(texts), PASSAGE_WORDS)
+    terms = _term_rows(folded_words(texts), PASSAGE_WORDS)
     images = _multiply(terms, weights, gaussian)
     cells = np.sort((terms.astype(np.int64) << 32 | np.arange(len(terms))[:, None])[terms > 0])
     values, rows = weights.take(cells >> 32), cells & 0xFFFFFFFF

@@ -1,5 +1,6 @@
 """Planted benchmark items are found, and the latent space is a true SVD."""
 
+from itertools import cycle
 from random import Random
 from statistics import mean
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from chartspark.llm import latent_space
+from chartspark.llm import decontamination, latent_space, probe_index
 from chartspark.llm.decontamination import LeakCriteria, drop_contaminated, find_leaks
 from chartspark.llm.queries import find_benchmark_leaks
 from chartspark.llm.words import folded_words
@@ -158,6 +159,46 @@ def test_an_item_that_many_different_documents_quote_is_found_at_any_size(spark,
     assert sorted(by_id(drop_contaminated(table, benchmark))) == list(range(quoting, len(texts)))
 
 
+def test_the_job_reports_short_items_and_uses_an_answer_column(spark, tmp_path):
+    # The questions and the answer are made up for the test.
+    texts = ["Who founded Velmora? Ada Quill.", "Who founded Velmora?", "So, is zorb red?", "red"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    items = benchmark_of(spark, [(1, "Who founded Velmora?", "Ada Quill"), (2, "Is zorb red?")])
+    items.withColumnRenamed("solution", "answer").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = find_benchmark_leaks(spark, str(tmp_path)).orderBy("doc_id").collect()
+    found = [(row.contaminated, row.item_ids, row.short_item_ids) for row in rows]
+    assert found == [(True, [1], []), (False, [], [1]), (False, [], [2]), (False, [], [])]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_rewordings_against_verifying_every_passage(spark, samples, scale, monkeypatch):
+    corpus, items = (f"{samples}/{scale}/{name}.parquet" for name in ("documents", "benchmark"))
+    tables = spark.read.parquet(corpus), spark.read.parquet(items)
+    search = decontamination._Search.prepare(*tables, LeakCriteria(), None, 128, 20_000)
+    block, space = search._block(0).value, search.space.value
+    hosts, items = (pq.read_table(table)["text"].to_pylist() for table in (corpus, items))
+    texts = []
+    for number, (host, item) in enumerate(zip(cycle(hosts), items * 4)):
+        step = 3 + number // len(items)
+        reworded = [f"other{i}" if i % step == 1 else word for i, word in enumerate(item.split())]
+        texts.append(" ".join([host[:300], *reworded, host[300:500]]))
+    found, words = block.search(texts, space), folded_words(texts)
+
+    def is_verifiable(text: np.ndarray) -> bool:
+        held = set(text.tolist())
+        probes = (n for n, own in enumerate(block._words) if len(held & set(own.tolist())) > 3)
+        return any(block._verify(n, text, at, 0) for n in probes for at in range(0, len(text), 16))
+
+    caught = [bool(leaks) for row, leaks in enumerate(found) if is_verifiable(words.of(row))]
+    assert len(caught) > 0.8 * len(texts) and mean(caught) >= 0.9
+
+    monkeypatch.setattr(probe_index, "_HITS_AT_ONCE", 50)
+    assert block.search(texts, space) == found
+    everywhere = np.divmod(np.arange(len(block.probes) * words.bounds[40]), words.bounds[40])
+    monkeypatch.setattr(probe_index.ProbeIndex, "places", lambda *_: [everywhere])
+    assert block.search(texts[:40], space) == found[:40]
+
+
 def test_odd_rows(spark):
     long = " ".join([*prose(Random(3), 150_000), QUESTION])
     rows = [(1, None), (2, ""), (3, "too short"), (4, long), *[(5, QUESTION)] * 2]

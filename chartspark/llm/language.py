@@ -5,70 +5,117 @@ each language a few centroids, so that one with two scripts or registers is not
 A text that is much farther from every centroid than texts of its size usually are is rejected.
 """
 
-from dataclasses import dataclass
-from functools import partial
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.llm.batches import sum_over_texts, text_function
-from chartspark.llm.tables import hash_draw, unused_name
+from chartspark.llm.tables import hash_draw, store, unused_name
 from chartspark.llm.words import folded_codes, origins_of, stretches
 
 UNDETERMINED = "und"
-# With the number of features and of centroids, this bounds the model that is broadcast.
-MAX_LANGUAGES = 512
 
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _K_MEANS_STEPS = 15
-_PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
-_CENTROID = "lang string, centre array<float>, share double, usual_score double, usual_size double"
+_PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean, share: double>"
+_CENTROID = (
+    "lang string, number long, features array<int>, weights array<float>, share double, "
+    "usual_score double, usual_size double"
+)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """One column of ``centres``, and one entry of the lists after it, per centroid."""
+    """The weights of the features, and a stored table of sparse centroids in so many ``blocks``."""
+
+    idf: np.ndarray
+    centroids: DataFrame
+    blocks: int
+
+    def save(self, folder: str) -> None:
+        """Keep the model in a new folder, beyond the end of the application."""
+        self.centroids.write.parquet(f"{folder}/centroids")
+        facts = pa.table({"idf": [self.idf], "blocks": [self.blocks]})
+        self.centroids.sparkSession.createDataFrame(facts).write.parquet(f"{folder}/facts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        idf, blocks = spark.read.parquet(f"{folder}/facts").first()
+        return cls(np.array(idf, np.float32), spark.read.parquet(f"{folder}/centroids"), blocks)
+
+    def block(self, number: int) -> "_Block":
+        rows = self.centroids.where(F.pmod(F.xxhash64("lang"), F.lit(self.blocks)) == number)
+        order = [("share", "descending"), ("lang", "ascending"), ("number", "ascending")]
+        return _Block(self.idf, rows.toArrow().sort_by(order))
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The centroids of some languages, by falling share of their language."""
 
     idf: np.ndarray
-    centres: np.ndarray
-    languages: list[str]
-    usual_scores: list[float]
-    usual_sizes: list[float]
+    table: pa.Table
 
-    def predict(self, texts: list[str], min_ratio: float) -> list[tuple[str, float, bool]]:
+    def predict(self, texts: list[str], min_ratio: float) -> list[tuple[str, float, bool, float]]:
         return [self._nearest(*vector, min_ratio) for vector in _vectors(self.idf, texts)]
 
+    def cosines(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return weights @ self._centres.take(features, axis=0)
+
+    def vector(self, centroid: int) -> list[np.ndarray]:
+        return [self.table[name][centroid].values.to_numpy() for name in ("features", "weights")]
+
+    @cached_property
+    def facts(self) -> list[dict]:
+        return self.table.drop_columns(["features", "weights"]).to_pylist()
+
     def _nearest(self, features: np.ndarray, weights: np.ndarray, min_ratio: float):
-        if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, not len(features)
-        scores = weights @ self.centres.take(features, axis=0)
-        best = scores.argmax()
+        if not len(features) or not self.facts:
+            return UNDETERMINED, 0.0, not len(features), 0.0
+        scores = self.cosines(features, weights)
+        best, score = self.facts[scores.argmax()], min(1.0, float(scores.max()))
         # A short text shows only some of its language's n-grams, which limits its cosine.
-        coverage = min(1.0, len(features) / self.usual_sizes[best]) ** 0.5
-        score = min(1.0, float(scores[best]))
-        return self.languages[best], score, score <= min_ratio * self.usual_scores[best] * coverage
+        usual = best["usual_score"] * min(1.0, len(features) / best["usual_size"]) ** 0.5
+        return best["lang"], score, score <= min_ratio * usual, best["share"]
+
+    @cached_property
+    def _centres(self) -> np.ndarray:
+        centres = np.zeros((_FEATURES, len(self.table)), np.float32)
+        for centroid in range(len(self.table)):
+            features, weights = self.vector(centroid)
+            centres[features, centroid] = weights
+        return centres
 
 
 def train_language_model(
-    labelled: DataFrame, centroids: int = 4, sample_per_language: int = 1000
+    labelled: DataFrame,
+    centroids: int = 4,
+    sample_per_language: int = 1000,
+    centroids_per_block: int = 512,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows in which neither is null.
 
     Document frequencies are counted over all of them. The centroids are fitted on at most
     ``sample_per_language`` distinct texts of each language, picked by a hash. Without any
-    labelled letter the model knows no language.
+    labelled letter, or without the column, the model knows no language. There may be any number of
+    languages: about ``centroids_per_block`` centroids, of 256 KB at most, are collected and
+    broadcast at a time, and each such block takes a pass over the texts to predict.
     """
-    rows = labelled.select("doc_id", "text", F.col("lang").cast("string"))
+    label = F.col("lang") if "lang" in labelled.columns else F.lit(None)
+    rows = labelled.select("doc_id", "text", label.cast("string").alias("lang"))
     rows = rows.dropna(subset=["text", "lang"])
-    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = store(rows.groupBy("lang").count(), "languages")
+    total = sizes.agg(F.sum("count")).first()[0] or 0
     frequencies = sum_over_texts(rows, _count_features, (_FEATURES,))
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
     def fit(language: pa.Table) -> pa.Table:
         return _fit_centroids(language, centroids)
@@ -76,12 +123,10 @@ def train_language_model(
     vector_type = "struct<features: array<int>, weights: array<float>>"
     vector = text_function(rows.sparkSession, partial(_vectors, idf), vector_type)
     sample = _sample(rows, vector("text"), sizes, sample_per_language)
-    fitted = sample.groupBy("lang").applyInArrow(fit, _CENTROID).toArrow()
-    fitted = fitted.sort_by([("share", "descending"), ("lang", "ascending")])
-    centres = fitted["centre"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    genuine = _genuine(centres, fitted["lang"].to_pylist(), fitted["share"].to_pylist())
-    facts = fitted.select(["lang", "usual_score", "usual_size"]).filter(genuine).to_pydict()
-    return LanguageModel(idf, np.ascontiguousarray(centres[genuine].T), *facts.values())
+    fitted = store(sample.groupBy("lang").applyInArrow(fit, _CENTROID), "centroids")
+    model = LanguageModel(idf, fitted, max(1, math.ceil(fitted.count() / centroids_per_block)))
+    is_mislabelled = F.concat_ws(":", "number", "lang").isin(_mislabelled(model))
+    return replace(model, centroids=fitted.where(~is_mislabelled))
 
 
 def predict_languages(
@@ -94,10 +139,10 @@ def predict_languages(
     A null text, or one without a letter, is ``und`` with score 0 and is rejected. A model that
     knows no language calls every text ``und`` and rejects no others. Ties go to the centroid with
     the larger share of its language, then to the first language by name. Null and repeated ids
-    are carried along, and other columns are ignored.
+    are carried along, other columns are ignored, and an empty table stays empty.
     """
-    predicted = documents.select("doc_id", _prediction(documents, model, min_ratio).alias("p"))
-    return predicted.select("doc_id", "p.*")
+    predicted = _with_prediction(documents.select("doc_id", "text"), "p", model, min_ratio)
+    return predicted.select("doc_id", "p.*").drop("share")
 
 
 def drop_unidentified(
@@ -105,24 +150,41 @@ def drop_unidentified(
 ) -> DataFrame:
     """The rows that are not rejected, with all their columns; a null ``lang`` is filled in."""
     name = unused_name(documents, "prediction")
-    predicted = documents.withColumn(name, _prediction(documents, model, min_ratio))
+    predicted = _with_prediction(documents, name, model, min_ratio)
     kept = predicted.where(~F.col(name)["rejected"])
     if "lang" in documents.columns:
         kept = kept.withColumn("lang", F.coalesce("lang", F.col(name)["lang_pred"]))
     return kept.drop(name)
 
 
-def _prediction(documents: DataFrame, model: LanguageModel, min_ratio: float) -> Column:
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    predict = text_function(spark, lambda part: shared.value.predict(part, min_ratio), _PREDICTION)
-    return predict("text")
+def _with_prediction(
+    rows: DataFrame, name: str, model: LanguageModel, min_ratio: float
+) -> DataFrame:
+    """A single block is scored in the scan; of several, the best is joined back by text."""
+    spark, digest = rows.sparkSession, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    blocks = (spark.sparkContext.broadcast(model.block(number)) for number in range(model.blocks))
+
+    def prediction(block: Broadcast) -> Column:
+        predict = text_function(spark, lambda t: block.value.predict(t, min_ratio), _PREDICTION)
+        return predict("text")
+
+    def one_pass(block: Broadcast) -> DataFrame:
+        scores = store(rows.select(digest, prediction(block)).toDF("digest", "p"), "scores")
+        block.destroy()
+        return scores
+
+    if model.blocks == 1:
+        return rows.withColumn(name, prediction(next(blocks)))
+    nearest = F.min_by("p", F.struct(-F.col("p.score"), -F.col("p.share"), "p.lang_pred"))
+    best = reduce(DataFrame.union, map(one_pass, blocks)).groupBy("digest").agg(nearest.alias("p"))
+    best = store(best, "predictions")
+    joined = rows.join(best, digest == best["digest"])
+    return joined.select(rows["*"], best["p"].alias(name))
 
 
-def _sample(rows: DataFrame, vector: Column, sizes: dict[str, int], size: int) -> DataFrame:
+def _sample(rows: DataFrame, vector: Column, sizes: DataFrame, size: int) -> DataFrame:
     """Thin each language out in the scan, so that only about twice the sample is shuffled."""
-    rates = [F.when(F.col("lang") == lang, 2 * size / count) for lang, count in sizes.items()]
-    drawn = rows.where(hash_draw() < F.coalesce(*rates, F.lit(0.0)))
+    drawn = rows.join(sizes, "lang").where(hash_draw() < 2 * size / F.col("count"))
     vectors = drawn.select("lang", vector.alias("v")).select("lang", "v.*")
     distinct = vectors.where(F.size("features") > 0).distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("features", "weights"))
@@ -175,19 +237,21 @@ def _fit_centroids(language: pa.Table, count: int) -> pa.Table:
     points = np.zeros((len(language), len(used)), np.float32)
     points[np.repeat(np.arange(len(sizes)), sizes), columns] = weights.flatten()
 
-    clusters = _spherical_k_means(points, count)
-    centres = np.zeros((len(clusters), _FEATURES), np.float32)
+    clusters = sorted(_spherical_k_means(points, count), key=np.sum, reverse=True)
+    centres = np.zeros((len(clusters), len(used)), np.float32)
     scores = []
     for centre, members in zip(centres, clusters):
         total = members @ points
-        centre[used] = total / np.linalg.norm(total)
+        centre[:] = total / np.linalg.norm(total)
         # Each member against the centre of the others, as an unseen text would score.
         dots = (points @ total)[members]
         scores += list((dots - 1) / np.sqrt(np.maximum(total @ total - 2 * dots + 1, 1)))
     return pa.table(
         {
             "lang": language["lang"][: len(clusters)],
-            "centre": list(centres),
+            "number": np.arange(len(clusters)),
+            "features": [used[centre > 0] for centre in centres],
+            "weights": [centre[centre > 0] for centre in centres],
             "share": [members.mean() for members in clusters],
             "usual_score": [max(0.0, float(np.median(scores)))] * len(clusters),
             "usual_size": [float(np.median(sizes))] * len(clusters),
@@ -206,16 +270,20 @@ def _spherical_k_means(points: np.ndarray, count: int) -> list[np.ndarray]:
     return list(members)
 
 
-def _genuine(centres: np.ndarray, languages: list[str], shares: list[float]) -> np.ndarray:
-    """Which centroids, given by falling share, are not just a cluster of mislabelled texts.
+def _mislabelled(model: LanguageModel) -> list[str]:
+    """The number and language of the centroids that are just a cluster of mislabelled texts.
 
     Such a cluster is a small part of its language, and lies closer to a larger cluster of
     another language than to any larger one of its own. Kept, it would claim that language's texts.
     """
-    genuine = np.ones(len(centres), bool)
-    for index in range(1, len(centres)):
-        similarity = centres[:index] @ centres[index]
-        foreign = languages[similarity.argmax()] != languages[index] and similarity.max() > 0.5
-        has_larger = languages[index] in languages[:index]
-        genuine[index] = not (foreign and has_larger and shares[index] < 0.2)
-    return genuine
+    nearest: dict[str, tuple[float, bool]] = {}
+    for own in map(model.block, range(model.blocks)):
+        small = [(n, c) for n, c in enumerate(own.facts) if c["number"] and c["share"] < 0.2]
+        for other in map(model.block, range(model.blocks if small else 0)):
+            for at, centroid in small:
+                larger = np.sum(other.table["share"].to_numpy() > centroid["share"])
+                if len(cosines := other.cosines(*own.vector(at))[:larger]):
+                    name = "{number}:{lang}".format(**centroid)
+                    is_foreign = other.facts[cosines.argmax()]["lang"] != centroid["lang"]
+                    nearest[name] = max(nearest.get(name, ()), (cosines.max(), is_foreign))
+    return [name for name, (cosine, is_foreign) in nearest.items() if is_foreign and cosine > 0.5]

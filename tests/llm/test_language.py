@@ -1,5 +1,7 @@
 """Language identification, measured on texts it has not learnt from."""
 
+import math
+from collections import Counter
 from random import Random
 from statistics import mean
 from zlib import crc32
@@ -7,7 +9,12 @@ from zlib import crc32
 import pyarrow.parquet as pq
 import pytest
 
-from chartspark.llm.language import drop_unidentified, predict_languages, train_language_model
+from chartspark.llm.language import (
+    LanguageModel,
+    drop_unidentified,
+    predict_languages,
+    train_language_model,
+)
 from chartspark.llm.queries import identify_languages
 from tests.llm.corpus import by_id, documents, prose
 
@@ -66,6 +73,56 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
     assert {row.lang_pred for row in predicted.collect()} == {"a"}
 
 
+def test_scores_equal_plain_tf_idf_cosines_to_within_hash_collisions(spark):
+    def grams(words: str) -> Counter:
+        s = f" {words} "
+        letters = (i for i, letter in enumerate(s) if letter != " ")
+        return Counter(gram for i in letters for gram in (s[i], s[i - 1 : i + 1], s[i - 1 : i + 2]))
+
+    def unit(weights: dict) -> Counter:
+        norm = math.hypot(*weights.values())
+        return Counter({gram: weight / norm for gram, weight in weights.items()})
+
+    def vector(words: str) -> Counter:
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams(words)}
+        return unit({gram: count**0.5 * idf[gram] for gram, count in grams(words).items()})
+
+    names = ["north", "south", "west"]
+    rows = [(n, text(n, names[n % 3]), names[n % 3]) for n in range(30)]
+    holders = Counter(gram for _, words, _ in rows for gram in grams(words))
+    centres = [unit(sum((vector(row[1]) for row in rows[n::3]), Counter())) for n in range(3)]
+    unseen = [f"{text(n, names[n % 3], n)} {text(n, names[n % 2], 30)}" for n in range(40, 70)]
+    model = train_language_model(documents(spark, rows), centroids=1)
+    found = by_id(predict_languages(documents(spark, enumerate(unseen)), model))
+    for number, own in enumerate(map(vector, unseen)):
+        score, name = max(zip((sum(own[g] * centre[g] for g in own) for centre in centres), names))
+        assert found[number]["lang_pred"] == name
+        assert found[number]["score"] == pytest.approx(score, abs=0.02)
+
+
+def test_600_languages_are_learnt_in_blocks_and_the_model_can_be_saved(spark, output):
+    # Each of these made-up languages has three characters of its own.
+    scripts = ["".join(chr(0x4E00 + 3 * n + i) for i in range(3)) for n in range(600)]
+    table = documents(spark, [(n, letters * 3, f"l{n}") for n, letters in enumerate(scripts)])
+    train_language_model(table).save(output)
+    model = LanguageModel.load(spark, output)
+    unseen = documents(spark, [*enumerate(letters * 2 for letters in scripts), (600, None)])
+    kept = by_id(drop_unidentified(unseen.withColumn("digest", unseen["key"]), model))
+    assert {n: row["lang"] for n, row in kept.items()} == {n: f"l{n}" for n in range(600)}
+    assert model.blocks == 2
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def predictions(held_out_label: str) -> dict:
+        names = {n: ("north", "south")[n % 2] for n in range(30)}
+        labels = {n: held_out_label if crc32(b"%d" % n) % 3 == 1 else names[n] for n in names}
+        table = documents(spark, [(n, text(n, names[n]), labels[n]) for n in names])
+        table.write.parquet(f"{tmp_path}/{held_out_label}/documents.parquet")
+        return by_id(identify_languages(spark, f"{tmp_path}/{held_out_label}"))
+
+    assert predictions("north") == predictions("wrong")
+
+
 def test_held_out_accuracy_on_the_sample(spark, samples):
     labelled = pq.read_table(samples / "sf0.01" / "documents.parquet").to_pylist()
     found = by_id(identify_languages(spark, str(samples / "sf0.01")))

@@ -58,10 +58,17 @@ class RandomnessModel:
 
     def score(self, token: str) -> float:
         """The log-likelihood ratio of the token's most random stretch; a prefix hides nothing."""
-        codes = _numbered(f"  {token}")
-        totals = np.cumsum(np.append(0, self.log_ratios[codes[:-2], codes[1:-1], codes[2:]]))
+        totals = self._running_totals(token)
         return float((totals - np.minimum.accumulate(totals)).max())
 
+    def is_ordinary(self, token: str) -> bool:
+        """Whether the token as a whole is likelier an identifier."""
+        return self._running_totals(token)[-1] < 0
+
+    def _running_totals(self, token: str) -> np.ndarray:
+        codes = _numbered(f"  {token}")
+        return np.cumsum(np.append(0, self.log_ratios[codes[:-2], codes[1:-1], codes[2:]]))
+
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit second-order models to all rows of ``text`` and ``is_random``, ignoring nulls.

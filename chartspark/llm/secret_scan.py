@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,11 @@ MODEL_KIND = "random"
 _ASSIGNMENT = (
     r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 )
+_SEGMENT = re.compile("[^/]+")
+_PLAIN_NAME = re.compile(r"[A-Z]?[a-z_-]*[0-9]*")
+# An address up to its query, and how far back its beginning is looked for.
+_IN_ADDRESS = re.compile(r"(?:://|\bwww\.)[^\s?#:]*(?::[0-9]*/?)?\Z")
+_ADDRESS_REACH = 2000
 _SPANS = "array<struct<kind: string, start: long, end: long, secret_start: long, score: double>>"
 
 
@@ -40,7 +46,8 @@ class SecretScanner:
     ``assign`` is a password, secret, token or API key set to a value of 8 or more characters,
     ``access`` a cloud access key id, and ``hex`` a run of 32 or more hexadecimal digits. These
     always stand. ``random`` is any token of ``min_length`` characters or more whose
-    log-likelihood ratio reaches ``min_score`` and that the rules do not already cover.
+    log-likelihood ratio reaches ``min_score`` and that the rules do not already cover. In an
+    address or a path, only the segments that score are found, and the ordinary ones stay.
     """
 
     model: RandomnessModel
@@ -65,20 +72,36 @@ class SecretScanner:
         covered = bytearray(text_length)
         for finding in ruled:
             covered[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-        uncovered = (token for token in tokens if covered.find(0, *token.span()) >= 0)
         return [
-            Finding(MODEL_KIND, *token.span(), token.start(), score)
-            for token in uncovered
-            if (score := self.model.score(token[0])) >= self.min_score
+            Finding(MODEL_KIND, start, end, start, score)
+            for token in tokens
+            for start, end in self._suspects(token)
+            if covered.find(0, start, end) >= 0
+            and (score := self.model.score(token.string[start:end])) >= self.min_score
         ]
 
+    def _suspects(self, token: re.Match) -> list[tuple[int, int]]:
+        """The whole token, as Base64 has slashes too; or in a path, its runs of odd segments."""
+        text, (start, end) = token.string, token.span()
+        segments = list(_SEGMENT.finditer(text, start, end))
+        names = sum(len(s[0]) > 2 and bool(_PLAIN_NAME.fullmatch(s[0])) for s in segments)
+        before = max(0, start - _ADDRESS_REACH), start + 2
+        if "/" not in token[0] or (names < 2 and not _IN_ADDRESS.search(text, *before)):
+            return [token.span()]
+        runs = [list(run) for is_odd, run in groupby(segments, self._is_odd) if is_odd]
+        return [(run[0].start(), run[-1].end()) for run in runs]
+
+    def _is_odd(self, segment: re.Match) -> bool:
+        looks_plain = _PLAIN_NAME.fullmatch(segment[0]) or self.model.is_ordinary(segment[0])
+        return not looks_plain or self.model.score(segment[0]) >= self.min_score
+
 
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """For every row, its ``doc_id`` and the ``secrets`` in its whole text, as ``Finding`` structs.
 
     Matches of one kind do not overlap, and those of different kinds may. A null or empty text has
-    none. Null and repeated ids are carried along, and other columns are ignored. Only positions
-    are returned, so the result can be shared without spreading the secrets.
+    none. Null and repeated ids are carried along, and other columns are ignored. An empty table
+    stays empty. Only positions are returned, so the result can be shared without the secrets.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(scanner)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartspark.llm.tables import unused_name
+from chartspark.sources.outputs import Output
 
 TABLE_SIZE = 65_537
 # The bound on the broadcast, enough for a hundred slots each in ten thousand shards.
@@ -50,7 +51,7 @@ def assign_shards(
 
     The shard depends only on the key's text, so it survives a change of the column's type. Rows
     with equal keys, null ones included, share a shard and are all kept. Other columns may hold
-    anything.
+    anything, and an empty table stays empty.
     """
     rows = rows if key == "shard" else rows.drop("shard")
     slot, owner = unused_name(rows, "slot"), unused_name(rows, "owner")
@@ -61,12 +62,13 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write ``shard=N`` folders of Parquet under a new folder, and return the rows as stored.
+    """Write ``shard=N`` folders of Parquet as the table's next version, and return its rows.
 
-    Spark cuts a shard that is large, or that holds a hot key, into several tasks and files.
+    A rerun replaces the shards once it has succeeded, and deletes nothing. Spark cuts a shard that
+    is large, or that holds a hot key, into several tasks and files.
     """
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
+    table = Output(sharded.sparkSession, folder)
+    return table.publish(sharded.hint("rebalance", "shard"), partition_by=["shard"])
 
 
 def _preferences(shard: int, table_size: int) -> Iterator[int]:

@@ -2,11 +2,11 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 from statistics import mean
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from chartspark.cli import main
@@ -16,6 +16,18 @@ from tests.llm.corpus import documents
 from tests.support.compare import assert_same_rows, executed_plan
 
 
+def plain_table(shards: list[int], size: int) -> list[int]:
+    """Every shard lists all slots by preference, and in each turn takes its first free one."""
+    table = [None] * size
+    for turn in range(size):
+        shard = shards[turn % len(shards)]
+        digest = sha256(b"%d" % shard).hexdigest()
+        offset, skip = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        preferences = [(offset + rank * skip) % size for rank in range(size)]
+        table[next(slot for slot in preferences if table[slot] is None)] = shard
+    return table
+
+
 @pytest.mark.parametrize(("shards", "slots"), [(1, 2), (7, 7), (10, 101), (64, 65_537)])
 def test_shards_own_equally_many_slots_to_within_one(shards, slots):
     owned = Counter(fill_slots(range(shards), slots))
@@ -39,19 +51,20 @@ def test_a_row_goes_to_the_owner_of_its_slot_through_a_broadcast(spark):
     plan = executed_plan(sharded)
     assert "BroadcastHashJoin" in plan
     assert not re.search(r"Python|Arrow|ExistingRDD|Exchange hash", plan)
-    owners, slot = fill_slots([3, 5, 8], 101), F.expr("pmod(xxhash64(string(doc_id)), 101)")
+    owners, slot = plain_table([3, 5, 8], 101), F.expr("pmod(xxhash64(string(doc_id)), 101)")
     assert all(owners[at] == shard for at, shard in sharded.select(slot, "shard").collect())
 
 
-def test_odd_rows_survive_the_round_trip_and_nothing_is_overwritten(spark, tmp_path):
+def test_odd_rows_survive_the_round_trip_and_a_rerun_deletes_nothing(spark, tmp_path):
     rows = [(None, "a"), (None, "b"), (1, None), (2, ""), (3, "x" * 2_000_000), *[(4, "c")] * 2]
     table = documents(spark, rows)
     sharded = assign_shards(table.withColumn("shard", F.lit("old")), 4)
     stored = write_shards(sharded, f"{tmp_path}/shards")
     assert_same_rows(stored.drop("shard"), table)
     assert stored.select("doc_id", "shard").distinct().count() == 5
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_shards(sharded, f"{tmp_path}/shards")
+    write_shards(sharded.where("doc_id = 4"), f"{tmp_path}/shards")
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/_versions/shards/v000001").count() == len(rows)
     assert write_shards(assign_shards(documents(spark, []), 4), f"{tmp_path}/none").isEmpty()
 
 
@@ -60,5 +73,5 @@ def test_the_command_writes_the_sample_as_one_file_per_shard(spark, samples, out
     main(["shard_documents", *options], spark, JOBS)
     stored = spark.read.parquet(f"{output}/shards")
     source = spark.read.parquet(str(samples / "sf0.01" / "documents.parquet"))
-    assert_same_rows(stored.drop("shard"), source)
-    assert len(list(Path(output, "shards").glob("shard=*/*.parquet"))) == 5
+    assert_same_rows(stored.drop("shard", "output_version"), source)
+    assert len(list(Path(output, "shards").glob("*/shard=*/*.parquet"))) == 5

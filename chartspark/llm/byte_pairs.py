@@ -12,7 +12,6 @@ import sys
 from collections.abc import Callable, Mapping
 from functools import cache, cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np

@@ -49,7 +49,7 @@ def link_embeddings(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with
     nothing, and vectors of different lengths are not compared. Rows that share an id are one
     vector, the greatest. A row without an id links with nothing, has a null component and is
-    kept. Other columns are ignored.
+    kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")

@@ -29,7 +29,7 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     unsigned 32-bit integers. A null or empty text is the end id alone. Rows with null or
-    repeated ids are cut like any other, and other columns are ignored.
+    repeated ids are cut like any other, other columns are ignored, and an empty table stays empty.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -60,7 +60,7 @@ def pack_pieces(
     Only ``length`` decides, and it must lie between 1 and ``capacity``. A sequence is final once
     it is ``full_share`` full. A task packs about ``group_size`` items; equal lengths are taken in
     stored order. Repeated rows are each placed, and columns named like the two new ones are
-    replaced.
+    replaced. Without pieces there are no rows.
     """
     prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")

@@ -40,7 +40,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
     A null text comes back empty, and one shorter than the window unchanged. Rows that share an
     id are one document, that of the greatest text. A row without an id is compared with nothing
-    and stays whole. Other columns are ignored.
+    and stays whole. A long text is searched from end to end. Other columns are ignored, and an
+    empty table gives no rows.
     """
     anchors = Anchors.for_window(window)
     texts = documents.select(F.col("doc_id").cast("long"), "text")

@@ -4,10 +4,12 @@ import os
 from random import Random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
+from tests.support.compare import column
 
 
 def run_on(spark, folder, rows, items) -> dict[int | None, list[int]]:
@@ -46,5 +48,24 @@ def test_only_clean_text_reaches_the_sequences(spark, tmp_path):
     assert run_on(spark, tmp_path, rows, [(1, item)]) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("secret_scan", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_needs_no_language_column(spark, tmp_path, name, kept):
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, "listed twice")] * 2, (4, "word " * 3000)]
+    items = documents(spark, [(None, None), (1, "")]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, documents(spark, rows).drop("lang"), str(tmp_path))
+    assert column(result, "doc_id") == kept
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == {}

@@ -150,3 +150,13 @@ def test_an_empty_table_has_no_tokens(spark):
     empty = documents(spark, [])
     assert pack_pieces(cut_into_pieces(empty)).isEmpty()
     assert truncated_totals(length_histogram(empty), [8]).isEmpty()
+
+
+@given(st.lists(st.integers(1, 20)))
+def test_best_fit_equals_trying_every_bin(sizes):
+    fills, offsets = [], []
+    for size in sizes:
+        fills.append(0)
+        offsets.append(max(fill for fill in fills if fill + size <= 20))
+        fills[fills.index(offsets[-1])] += size
+    assert best_fit(sizes, 20)[1] == offsets

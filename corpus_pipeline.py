@@ -18,27 +18,40 @@ from chartspark.sources.scratch import scratch_folder, scratch_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those far from every labelled language."""
+    """Drop documents without letters, null ones too, and those far from every labelled language.
+
+    Without any label, or without a ``lang`` column, all with a letter stay. Repeated rows stay.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of exact and near copies, keep the document with the smallest id."""
+    """Of every class of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts are one class. Of rows that share an id one stays, and all without one do.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table, copied or reworded."""
+    """Drop documents that hold an item of the ``benchmark`` table, copied or reworded.
+
+    An item of under eight words counts only beside its ``answer``, if the table has that column.
+    Null and empty texts stay, and repeated rows are each judged.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with each credential in it replaced by ``[SECRET]``."""
+    """Keep every row, with each credential replaced by ``[SECRET]``; a null text stays null."""
     return mask_secrets(docs, SecretScanner(train_randomness_model(bootstrap_samples(docs))))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a 2,048-token sequence."""
+    """One row per piece of a document: its token ids, and its place in a 2,048-token sequence.
+
+    A null or empty text is a piece of just the closing id, and repeated rows are each packed.
+    """
     return pack_pieces(cut_into_pieces(docs))
 
 

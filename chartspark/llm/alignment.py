@@ -1,4 +1,4 @@
-"""Longest common subsequences of integer arrays, by bit-parallel alignment within a band."""
+"""Common subsequences and edit distances of integer arrays, by bit-parallel banded alignment."""
 
 from bisect import bisect_left
 
@@ -34,16 +34,41 @@ def common_subsequence_length(a: np.ndarray, b: np.ndarray, at_least: int = 0) -
     return settled + high - low - row.bit_count()
 
 
-def aligns(a: np.ndarray, b: np.ndarray, matches: int) -> bool:
-    """Whether at least ``matches`` elements of the two arrays agree in order."""
-    shorter = min(len(a), len(b))
-    if shorter - matches > _NARROW_BAND:
-        if np.isin(a, b).sum() < matches:
-            return False
-        # Copies drift apart slowly, so a narrow band nearly always finds enough.
-        if common_subsequence_length(a, b, shorter - _NARROW_BAND) >= matches:
-            return True
-    return common_subsequence_length(a, b, matches) >= matches
+def edit_distance(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """The Levenshtein distance if it is at most ``band``, else an upper bound on it.
+
+    One column of the alignment is two integers, with a bit wherever its value steps up or down
+    (Myers, 1999). As above, ``b`` is taken in strips and the band moves on between them.
+    """
+    if abs(len(a) - len(b)) > band:
+        return max(len(a), len(b))
+    up = down = top = low = high = 0
+    for start in range(0, len(b), _STRIP):
+        strip = b[start : start + _STRIP]
+        passed = max(0, start - band) - low
+        behind = (1 << passed) - 1
+        top += (up & behind).bit_count() - (down & behind).bit_count() + len(strip)
+        low, known = low + passed, high - low - passed
+        high = min(len(a), start + len(strip) + band)
+        ones = (1 << (high - low)) - 1
+        up, down = (up >> passed) | (ones >> known << known), down >> passed
+        places = _places(a[low:high], strip)
+        for value in strip.tolist():
+            free = places.get(value, 0) | down
+            level = (((free & up) + up) ^ up | free) & ones
+            rises = (down | (level | up) ^ ones) << 1 | 1
+            up, down = ((level & up) << 1 | (level | rises) ^ ones) & ones, level & rises
+    return top + up.bit_count() - down.bit_count() + len(a) - high
+
+
+def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """Whether so many insertions, deletions and replacements can turn one array into the other."""
+    if max(len(a), len(b)) - np.isin(a, b).sum() > edits:
+        return False
+    # Copies drift apart slowly, so a narrow band nearly always suffices.
+    if edits > _NARROW_BAND and edit_distance(a, b, _NARROW_BAND) <= edits:
+        return True
+    return edit_distance(a, b, edits) <= edits
 
 
 def tightest_match(pattern: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int, int]:

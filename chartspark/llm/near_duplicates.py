@@ -1,20 +1,22 @@
 """Classes of near-duplicate documents, found by Order MinHash and confirmed by alignment.
 
-The similarity of two texts is the share of the longer one's word k-mers that an alignment
-matches in order. Documents that share a sketch are candidates, and a class is a connected set of
-confirmed pairs. A bucket of candidates can hold a third of the corpus, so its pairs are never
-listed:
+The similarity of two texts is one less their edit distance in words, as a share of the longer
+text. Documents that share a sketch of their five-word k-mers are candidates, and a class is a
+connected set of confirmed pairs. A bucket of candidates can hold a third of the corpus, so its
+pairs are never listed:
 
 1. Identical texts are reduced to one.
-2. Every member of a bucket is aligned with the bucket's most central member. That settles a
-   family of copies with about one alignment each.
-3. Buckets that still span several classes go through an exact prefix filter, which rules out
-   documents that merely share boilerplate and proposes every pair that could still link. While
-   those are many, they are first tried within small random groups, and each merge removes pairs
-   from the rest. The last attempt takes all that remain, so no link is lost.
-
-Only a crowd whose members are all just short of the threshold with each other is compared pair by
-pair. That happens inside a tiled join, on bitmaps that spare nearly all of them an alignment.
+2. Every document is aligned with a central member of its buckets. That settles a family of copies
+   with one alignment each.
+3. Buckets that still span several classes form crowds. One edit destroys at most three of a
+   text's word triples, so a text that shares too few with the crowd's other classes is settled.
+4. The rest go through an exact prefix filter on words, which proposes every pair that could still
+   link. While those are many, they are first tried within small random groups, and each merge
+   removes pairs from the others. The last attempt takes all that remain, so no candidate is lost.
+
+Texts that are largely the same boilerplate and also share a rare word are compared pair by pair.
+That happens inside a tiled join, on bitmaps that spare nearly all of them an alignment. Only copies
+that are all just short of the threshold with each other must really be aligned pair by pair.
 """
 
 import math
@@ -24,15 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartspark.llm.alignment import aligns
+from chartspark.llm.alignment import within_edits
 from chartspark.llm.batches import decode, map_texts, text_function
-from chartspark.llm.order_minhash import PARITY_WORDS, OrderMinHash, label_occurrences
+from chartspark.llm.order_minhash import (
+    PARITY_WORDS,
+    OrderMinHash,
+    label_occurrences,
+    word_parities,
+)
 from chartspark.llm.tables import one_row_per_id, smallest_connected, store
+from chartspark.llm.words import folded_words, run_hashes
 from chartspark.operators.skew import HotKeys, join_summary, paired_join
 
 _SIGNATURE = "struct<fingerprint: binary, size: int, sketches: array<long>>"
 # The pairs allowed per prefix entry at the first attempt, and the factor for each further one.
 _GROWTH = 8
+_TRIPLE = 3
 
 
 def near_duplicate_classes(
@@ -43,7 +52,8 @@ def near_duplicate_classes(
     Words are compared without case and punctuation. Texts with fewer words than a k-mer must
     have the same words, and texts without words must be identical, null counting as empty.
     Rows that share an id are one document, that of the greatest text. A row without an id is
-    compared with nothing: it has a null class and is kept. Other columns are ignored.
+    compared with nothing: it has a null class and is kept. Long texts are sketched and aligned
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     ids = documents.select(F.col("doc_id").cast("long"))
@@ -72,21 +82,20 @@ def _redundant(documents: DataFrame, similarity: float, hasher: OrderMinHash) ->
     copies = store(_exact_copies(signed), "copies")
     members = store(_bucket_members(signed.join(copies, "doc_id", "left_anti")), "members")
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    classes = _linked_classes(members, texts, similarity, hasher)
+    classes = _linked_classes(members, texts, similarity)
 
     of_copies = copies.join(classes, copies["original"] == classes["node"], "left")
     exact = of_copies.select("doc_id", F.coalesce("component", "original").alias("class_id"))
     return exact.union(classes.where(F.col("node") != F.col("component")))
 
 
-def _linked_classes(
-    members: DataFrame, texts: DataFrame, similarity: float, hasher: OrderMinHash
-) -> DataFrame:
-    links = store(_confirmed(_star_pairs(members, similarity), texts, hasher), "links")
+def _linked_classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    links = store(_confirmed(_star_pairs(members, similarity), texts), "links")
     classes = smallest_connected(links)
     texts = store(texts.join(_unsettled(members, classes), "doc_id"), "unsettled")
-    prefixes = store(_prefixes(texts, similarity, hasher), "prefixes")
-    parity = text_function(texts.sparkSession, hasher.parities, "array<long>")
+    texts = store(_linkable(texts, similarity), "linkable")
+    prefixes = store(_prefixes(texts, similarity), "prefixes")
+    parity = text_function(texts.sparkSession, word_parities, "array<long>")
     parities = texts.select("doc_id", parity("text").alias("parity"))
     allowance = prefixes.count()
     while allowance := allowance * _GROWTH:
@@ -94,7 +103,7 @@ def _linked_classes(
         groups = max(1, math.ceil(pair_count / allowance))
         group = F.pmod(F.xxhash64("doc_id", F.lit(allowance)), F.lit(groups))
         pairs = _prefix_pairs(entries.withColumn("group", group), similarity)
-        further = store(_confirmed(pairs, texts, hasher), "links")
+        further = store(_confirmed(pairs, texts), "links")
         if not further.isEmpty():
             links = links.union(further)
             classes = smallest_connected(links)
@@ -117,15 +126,23 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 
 def _star_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Each member with its bucket's centre: the member that has most company over all sketches."""
+    """The buckets of two, and each member of larger ones with the centre that it meets most often.
+
+    A bucket's centre is the member that has most company over all sketches.
+    """
     company = F.sum("crowd").over(Window.partitionBy("doc_id"))
     centre = F.min(F.struct(-F.col("company"), "doc_id", "size")).alias("centre")
     centres = members.withColumn("company", company).groupBy("bucket").agg(centre)
     sizes = F.col("size"), F.col("centre.size")
     needed = _matches_needed(F.greatest(*sizes), similarity)
+    closest_first = Window.partitionBy("doc_id").orderBy(F.desc("buckets"), "centre")
     return (
         join_summary(members, centres, ["bucket"], "inner")
         .where((F.col("doc_id") != F.col("centre.doc_id")) & (F.least(*sizes) >= needed))
+        .groupBy("doc_id", "size", "centre")
+        .agg(_count("buckets"), F.min("crowd").alias("crowd"))
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where("rank = 1 OR crowd = 2")
         .select("doc_id", "centre.doc_id", needed)
         .toDF("a", "b", "needed")
     )
@@ -137,63 +154,87 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents of buckets that hold a pair which is neither tried nor connected."""
-    crowded = members.where(F.col("crowd") > 2)
-    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = _with_component(crowded, classes).groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return join_summary(crowded, mixed, ["bucket"], "inner").select("doc_id").distinct()
+    """The documents of buckets that hold a pair which is neither tried nor connected.
 
+    Each has its ``component``, and the ``crowd`` of all that such buckets connect it with.
+    """
+    placed = store(_with_component(members.where(F.col("crowd") > 2), classes), "crowded")
+    bounds = placed.groupBy("bucket").agg(F.min("component"), F.max("component"))
+    mixed = bounds.toDF("bucket", "a", "highest").where("a != highest")
+    met = join_summary(placed, mixed, ["bucket"], "inner").select("doc_id", "component", "a")
+    met = store(met.distinct(), "mixed")
+    crowds = smallest_connected(met.selectExpr("a", "component AS b").distinct())
+    return met.drop("a").distinct().join(crowds.toDF("component", "crowd"), "component")
 
-def _prefixes(texts: DataFrame, similarity: float, hasher: OrderMinHash) -> DataFrame:
-    """Each text's rarest k-mers: one more than it could leave unmatched in a similar pair.
 
-    Two similar texts share one of these. K-mers that no other text has fill a prefix without
-    appearing in it, so a text with enough of its own has no rows. ``rest`` is the most k-mers
-    that can match if this one is the rarest that does.
-    """
+def _runs(texts: DataFrame, length: int) -> DataFrame:
+    """A row per run of words. Its ``term`` tells the run's occurrences, and crowds, apart."""
 
     def spell_out(rows: pa.RecordBatch, part: list[str]) -> dict:
-        sequences = [label_occurrences(kmers) for kmers in hasher.kmers(part)]
-        sizes = np.array([len(kmers) for kmers in sequences])
-        return {
-            "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes),
-            "size": np.repeat(sizes, sizes),
-            "kmer": np.concatenate(sequences).view(np.int64),
-        }
-
-    kmers = map_texts(texts, spell_out, "doc_id long, size int, kmer long")
-    shared = store(kmers.groupBy("kmer").agg(_count("texts")).where(F.col("texts") > 1), "kmers")
-    commonest_first = F.sort_array(F.collect_list(F.struct("texts", "kmer")), asc=False)
-    ranked = kmers.join(shared, "kmer").groupBy("doc_id", "size").agg(commonest_first.alias("all"))
+        words = folded_words(part)
+        runs = [label_occurrences(run_hashes(words.of(row), length)) for row in range(len(part))]
+        owners = np.repeat(np.arange(len(part)), [len(own) for own in runs])
+        terms = np.concatenate(runs).view(np.int64) + rows["crowd"].to_numpy()[owners]
+        ids = {name: rows[name].take(owners) for name in ("doc_id", "component")}
+        return ids | {"size": words.counts[owners], "term": terms}
+
+    return map_texts(texts, spell_out, "doc_id long, component long, size int, term long")
+
+
+def _linkable(texts: DataFrame, similarity: float) -> DataFrame:
+    """The texts that share enough word triples with other components to be similar to one.
+
+    A longer partner allows more edits, but must insert words, which destroys fewer triples.
+    """
+    triples = _runs(texts, _TRIPLE)
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = store(triples.groupBy("term").agg(is_shared).where("is_shared")[["term"]], "triples")
+    counts = triples.join(shared, "term", "left_semi").groupBy("doc_id", "size").count()
+    size = F.col("size")
+    surviving = size - (_TRIPLE - 1) - F.ceil(_TRIPLE * (1 - similarity) * size)
+    return texts.join(counts.where(F.col("count") >= surviving), "doc_id", "left_semi")
+
+
+def _prefixes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Each text's rarest words: one more than it could leave unmatched in a similar pair.
+
+    Two similar texts share one of these. Words that no other text has fill a prefix without
+    appearing in it, so a text with enough of its own has no rows. ``rest`` is the most words
+    that can match if this one is the rarest that does.
+    """
+    words = _runs(texts, 1)
+    shared = store(words.groupBy("term").agg(_count("texts")).where(F.col("texts") > 1), "words")
+    commonest_first = F.sort_array(F.collect_list(F.struct("texts", "term")), asc=False)
+    ranked = words.join(shared, "term").groupBy("doc_id", "size").agg(commonest_first.alias("all"))
     needed = _matches_needed(F.col("size"), similarity)
-    prefix = F.posexplode(F.slice("all.kmer", needed, F.col("size"))).alias("place", "kmer")
+    prefix = F.posexplode(F.slice("all.term", needed, F.col("size"))).alias("place", "term")
     rest = (needed + F.col("place")).alias("rest")
-    return ranked.select("doc_id", "size", prefix).select("kmer", "doc_id", "size", rest)
+    return ranked.select("doc_id", "size", prefix).select("term", "doc_id", "size", rest)
 
 
 def _contested(prefixes: DataFrame, parities: DataFrame) -> tuple[DataFrame, int]:
-    """The entries of k-mers that several components hold, and how many pairs they would give.
+    """The entries of words that several components hold, and how many pairs they would give.
 
-    ``leading`` is the component that holds the k-mer most often.
+    ``leading`` is the component that holds the word most often.
     """
-    holders = prefixes.groupBy("kmer", "component").agg(_count("texts"))
-    kmers = holders.groupBy("kmer").agg(
+    holders = prefixes.groupBy("term", "component").agg(_count("texts"))
+    terms = holders.groupBy("term").agg(
         F.max_by("component", F.struct("texts", "component")).alias("leading"),
         F.sum("texts").alias("partners"),
         _count("holders"),
     )
-    contested = join_summary(prefixes, kmers.where(F.col("holders") > 1), ["kmer"], "inner")
+    contested = join_summary(prefixes, terms.where(F.col("holders") > 1), ["term"], "inner")
     entries = store(contested.join(parities, "doc_id"), "contested")
     others = entries.where(F.col("component") != F.col("leading"))
     return entries, others.agg(F.sum("partners")).first()[0] or 0
 
 
 def _prefix_pairs(entries: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one ``group`` and different components that share a k-mer and could match enough.
+    """Pairs of one ``group`` and different components that share a word and could match enough.
 
     The leading component is only looked up, never paired with itself.
     """
-    key, holder = ["kmer", "group"], F.struct("doc_id", "component", "size", "rest", "parity")
+    key, holder = ["term", "group"], F.struct("doc_id", "component", "size", "rest", "parity")
     others = entries.where(F.col("component") != F.col("leading"))
     asking = others.select(*key, "leading", holder.alias("a"))
     needed = _matches_needed(F.greatest("a.size", "b.size"), similarity)
@@ -209,12 +250,13 @@ def _prefix_pairs(entries: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, hasher: OrderMinHash) -> DataFrame:
-    """The pairs (a, b) whose texts align in at least ``needed`` k-mers."""
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose edits in words leave ``needed`` of the longer text's length."""
 
     def align(rows: pa.RecordBatch, part: list[str]) -> dict:
-        others = hasher.kmers(decode(rows["other"]))
-        linked = list(map(aligns, hasher.kmers(part), others, rows["needed"].to_pylist()))
+        a, b = folded_words(part), folded_words(decode(rows["other"]))
+        allowed = (np.maximum(a.counts, b.counts) - rows["needed"].to_numpy()).tolist()
+        linked = [within_edits(a.of(row), b.of(row), edits) for row, edits in enumerate(allowed)]
         return {end: rows[end].filter(linked) for end in "ab"}
 
     return map_texts(_with_texts(pairs, texts), align, "a long, b long")
@@ -226,7 +268,7 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     The centre of a family is in a pair with every member, so those pairs are dealt over tasks.
     """
     both = pairs = store(pairs.distinct(), "pairs")
-    count = pairs.count()
+    count, texts = pairs.count(), texts.select("doc_id", "text")
     for end, partner, name in ("a", "b", "text"), ("b", "a", "other"):
         centres = HotKeys.of(pairs, [end], at_most=count)
         both = centres.join(both, texts.toDF(end, name), [end], "inner", partner)

@@ -18,13 +18,14 @@ class OrderMinHash:
 
     Two texts get the same sketch when the same occurrences of the same k-mers are smallest in
     both and stand in the same order. If an alignment matches a share J of all k-mers of both,
-    that has a chance of about J ** ``sampled``. At a similarity of 0.8, J is 2/3 or more, so
-    the defaults miss a pair at the threshold once in 5,000 times, and closer ones far less.
+    that has a chance of about J ** ``sampled``. An edit destroys up to five k-mers, so J is about
+    0.42, 0.29 and 0.20 when 10%, 15% and 20% of the words are edited at random. The defaults then
+    miss a long pair once in 200,000, in 200 and in 12 times.
     """
 
     words: int = 5
-    sampled: int = 3
-    sketches: int = 24
+    sampled: int = 2
+    sketches: int = 64
 
     def __post_init__(self) -> None:
         if min(self.words, self.sampled, self.sketches) < 1:
@@ -44,22 +45,13 @@ class OrderMinHash:
         return sequences
 
     def sign(self, texts: list[str]) -> list[tuple[bytes, int, np.ndarray]]:
-        """For each text: a fingerprint of its k-mer sequence, its length, and its sketches."""
+        """For each text: a fingerprint of its k-mers, the words they span, and its sketches."""
         seeds = scramble(np.arange(1, self.sketches + 1, dtype=np.uint64))
         return [
-            (blake2b(kmers, digest_size=16).digest(), len(kmers), self._sketch(kmers, seeds))
-            for kmers in self.kmers(texts)
+            (blake2b(k, digest_size=16).digest(), len(k) + self.words - 1, self._sketch(k, seeds))
+            for k in self.kmers(texts)
         ]
 
-    def parities(self, texts: list[str]) -> list[np.ndarray]:
-        """For each text, a bitmap of the hash cells that hold an odd number of its k-mers.
-
-        Two texts leave at least as many k-mers unmatched as there are bits in which they differ.
-        """
-        size = 64 * PARITY_WORDS
-        cells = ((kmers >> 32).astype(np.intp) % size for kmers in self.kmers(texts))
-        return [np.packbits(np.bincount(c, minlength=size) % 2).view(np.int64) for c in cells]
-
     def _sketch(self, kmers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         labelled = label_occurrences(kmers)
         keys = (labelled >> 32).astype(np.uint32)
@@ -79,6 +71,17 @@ class OrderMinHash:
         return sketch.view(np.int64)
 
 
+def word_parities(texts: list[str]) -> list[np.ndarray]:
+    """For each text, a bitmap of the hash cells that hold an odd number of its words.
+
+    Two texts leave at least as many words unmatched as there are bits in which they differ.
+    """
+    size, words = 64 * PARITY_WORDS, folded_words(texts)
+    labelled = (label_occurrences(words.of(row)) for row in range(len(texts)))
+    cells = ((own >> 32).astype(np.intp) % size for own in labelled)
+    return [np.packbits(np.bincount(c, minlength=size) % 2).view(np.int64) for c in cells]
+
+
 def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     """Tell the first, second and later occurrences of each k-mer apart."""
     ascending = np.sort(kmers)

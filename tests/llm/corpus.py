@@ -80,3 +80,12 @@ def plain_lcs(a: list, b: list) -> int:
         for j, other in enumerate(b):
             row.append(above[j] + 1 if item == other else max(above[j + 1], row[j]))
     return row[-1]
+
+
+def plain_distance(a: list, b: list) -> int:
+    row = list(range(len(b) + 1))
+    for item in a:
+        above, row = row, [row[0] + 1]
+        for j, other in enumerate(b):
+            row.append(min(above[j] + (item != other), above[j + 1] + 1, row[j] + 1))
+    return row[-1]

@@ -3,29 +3,30 @@
 import re
 from collections import Counter
 from itertools import combinations
-from math import ceil
 from random import Random
 
 import numpy as np
 import pytest
 
 from chartspark.llm import near_duplicates
-from chartspark.llm.alignment import aligns
+from chartspark.llm.alignment import within_edits
 from chartspark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from chartspark.llm.order_minhash import OrderMinHash
+from chartspark.llm.words import folded_words
 from chartspark.operators.skew import HOT_KEY_ROWS
-from tests.llm.corpus import by_id, documents, edited, plain_lcs, prose, smallest_linked
+from tests.llm.corpus import by_id, documents, edited, plain_distance, prose, smallest_linked
 from tests.support.tables import AS_IF_HUGE, settings
 
 
 def classes_by_every_pair(texts: list[str]) -> dict[int, int]:
     words = [re.findall(r"\w+", text.lower()) for text in texts]
-    kmers = [[hash(tuple(w[i : i + 5])) for i in range(max(1, len(w) - 4))] for w in words]
-    bags = list(map(Counter, kmers))
+    bags = list(map(Counter, words))
 
     def similar(a: int, b: int) -> bool:
-        needed = 4 * max(len(kmers[a]), len(kmers[b])) / 5
-        return (bags[a] & bags[b]).total() >= needed and plain_lcs(kmers[a], kmers[b]) >= needed
+        longer = max(len(words[a]), len(words[b]))
+        could_be = 5 * min(len(words[a]), len(words[b])) >= 4 * longer
+        could_be = could_be and 5 * (bags[a] & bags[b]).total() >= 4 * longer
+        return could_be and 5 * plain_distance(words[a], words[b]) <= longer
 
     ids = range(len(texts))
     return smallest_linked(ids, (pair for pair in combinations(ids, 2) if similar(*pair)))
@@ -36,11 +37,11 @@ def hard_corpus() -> list[str]:
     random, texts = Random(3), []
     for _ in range(6):
         original = prose(random, 90)
-        texts += [original, original, *(edited(random, original, n) for n in (1, 2, 3, 4, 5, 8))]
+        texts += [original, original, *(edited(random, original, n) for n in (1, 3, 5, 8, 12, 30))]
         texts += [original[:76], original[:60], original[45:] + original[:45]]
     texts.append(prose(random, 80))
     for _ in range(25):
-        texts.append(edited(random, texts[-1], 2))
+        texts.append(edited(random, texts[-1], 6))
     boilerplate = prose(random, 60)
     texts += [boilerplate + prose(random, n) for n in range(4, 44)]
     texts += [["la"] * n for n in (3, 30, 33, 50, 200)]
@@ -56,6 +57,20 @@ def test_classes_equal_those_of_aligning_every_pair(spark):
     assert all(row["kept"] == (row["class_id"] == n) for n, row in found.items())
 
 
+def test_copies_with_2_to_15_percent_of_their_words_edited_are_linked(spark):
+    random, texts, percents = Random(8), [], [2, 5, 10, 15, 18]
+    for percent in percents * 100:
+        original = prose(random, random.randint(50, 250))
+        copy = edited(random, original, len(original) * percent // 100)
+        texts += [" ".join(original), " ".join(copy)]
+    found = by_id(near_duplicate_classes(documents(spark, enumerate(texts))))
+    expected = classes_by_every_pair(texts)
+    assert expected == {number: number - number % 2 for number in found}
+    assert all(row["class_id"] in (number, expected[number]) for number, row in found.items())
+    linked = Counter(percents[n // 2 % 5] for n, row in found.items() if not row["kept"])
+    assert linked[2] == linked[5] == linked[10] == 100 and linked[15] >= 98 and linked[18] >= 90
+
+
 @pytest.fixture
 def aligned(monkeypatch) -> list[int]:
     """The number of pairs that each step aligns."""
@@ -82,12 +97,12 @@ def test_a_large_family_and_common_boilerplate_cost_few_alignments(spark, aligne
 def test_a_loose_family_without_its_original_is_settled_without_aligning_all_pairs(spark, aligned):
     random = Random(7)
     original = prose(random, 150)
-    texts = [" ".join(edited(random, original, 5)) for _ in range(700)]
+    texts = [" ".join(edited(random, original, 17)) for _ in range(700)]
     found = by_id(near_duplicate_classes(documents(spark, enumerate(texts))))
-    kmers = OrderMinHash().kmers(texts)
+    words = folded_words(texts)
     for a, b in combinations(range(700), 2):
         if found[a]["class_id"] != found[b]["class_id"]:
-            assert not aligns(kmers[a], kmers[b], ceil(4 * max(len(kmers[a]), len(kmers[b])) / 5))
+            assert not within_edits(words.of(a), words.of(b), int(max(words.counts[[a, b]])) // 5)
     assert len(aligned) > 2 and sum(aligned) < 40 * len(texts)
 
 
@@ -131,7 +146,7 @@ def test_an_empty_table_has_no_classes(spark):
 
 def test_sketches_notice_order_and_repetition_where_sets_of_kmers_do_not():
     def agreement(a: list[str], b: list[str]) -> float:
-        first, second = OrderMinHash(sketches=600).sign([" ".join(a), " ".join(b)])
+        first, second = OrderMinHash(sampled=3, sketches=600).sign([" ".join(a), " ".join(b)])
         return np.mean(first[2] == second[2])
 
     blocks = [prose(Random(n), 100) for n in range(10)]

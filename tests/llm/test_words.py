@@ -9,9 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartspark.llm import alignment, words
-from chartspark.llm.alignment import aligns, common_subsequence_length, tightest_match
+from chartspark.llm.alignment import (
+    common_subsequence_length,
+    edit_distance,
+    tightest_match,
+    within_edits,
+)
 from chartspark.llm.words import folded_words, run_hashes, verbatim_words
-from tests.llm.corpus import plain_lcs
+from tests.llm.corpus import plain_distance, plain_lcs
 
 
 def same_partition(first: list, second: list) -> bool:
@@ -57,7 +62,7 @@ def test_runs_hash_alike_exactly_when_they_are_equal(length):
 
 
 @pytest.mark.parametrize("strip", [3, 1024])
-def test_banded_alignment_is_exact_from_its_bound_upwards(monkeypatch, strip):
+def test_banded_alignments_are_exact_within_their_bounds(monkeypatch, strip):
     monkeypatch.setattr(alignment, "_STRIP", strip)
     monkeypatch.setattr(alignment, "_NARROW_BAND", 2)
     random = Random(2)
@@ -67,7 +72,11 @@ def test_banded_alignment_is_exact_from_its_bound_upwards(monkeypatch, strip):
         for bound in {0, longest // 2, longest, longest + 1, 45}:
             found = common_subsequence_length(*arrays, bound)
             assert found == longest if bound <= longest else found <= longest
-            assert aligns(*arrays, bound) == (bound <= longest)
+        distance = plain_distance(a, b)
+        for band in {0, distance // 2, max(0, distance - 1), distance, 45}:
+            found = edit_distance(*arrays, band)
+            assert found == distance if band >= distance else found >= distance
+            assert within_edits(*arrays, band) == (band >= distance)
 
 
 def test_the_tightest_match_leaves_out_stray_hits():

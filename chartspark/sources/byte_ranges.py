@@ -8,6 +8,8 @@ and Azure. No byte beyond a file's listed size is used, so a writer cannot distu
 import re
 import sys
 from collections.abc import Iterator
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -78,7 +80,7 @@ class _Changed(Exception):
 def _bytes(uri: str, start: int, end: int) -> bytes:
     if start >= end:
         return b""
-    store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    store, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
     try:
         with store.open_input_file(path) as file:
             data = file.read_at(end - start, start) if file.size() >= end else b""

@@ -20,7 +20,7 @@ class Gateway:
 
     def __init__(self, spark, tmp_path: Path):
         self.spark, self.folder, self.output = spark, tmp_path / "logs", str(tmp_path / "output")
-        self.current = self.folder / "gw [1]+%" / "api.out.log"
+        self.current = self.folder / "gw [é]+%" / "api.out.log"
         self.current.parent.mkdir(parents=True)
 
     def append(self, data: bytes) -> None:
@@ -47,7 +47,7 @@ class Gateway:
 
     def stored(self) -> list[str]:
         rows = read_followed(self.spark, self.output).orderBy("line_seq").collect()
-        assert all(row[:3] == ("gw [1]+%", "api.out.log", n) for n, row in enumerate(rows, 1))
+        assert all(row[:3] == ("gw [é]+%", "api.out.log", n) for n, row in enumerate(rows, 1))
         return [row.line_text for row in rows]
 
 

@@ -10,9 +10,10 @@ pairs are never listed:
    with one alignment each.
 3. Buckets that still span several classes form crowds. One edit destroys at most three of a
    text's word triples, so a text that shares too few with the crowd's other classes is settled.
-4. The rest go through an exact prefix filter on words, which proposes every pair that could still
-   link. While those are many, they are first tried within small random groups, and each merge
-   removes pairs from the others. The last attempt takes all that remain, so no candidate is lost.
+4. What is left of a small crowd is compared in a bounded number of tiles.
+5. A large one goes through an exact prefix filter on words, which proposes every pair that could
+   still link. While those are many, they are first tried within small random groups, and each
+   merge removes pairs from the others. The last attempt takes all that remain, so none is lost.
 
 Texts that are largely the same boilerplate and also share a rare word are compared pair by pair.
 That happens inside a tiled join, on bitmaps that spare nearly all of them an alignment. Only copies
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from chartspark.llm.alignment import within_edits
 from chartspark.llm.batches import decode, map_texts, text_function
+from chartspark.llm.crowd_tiles import tile_links, with_block_counts
 from chartspark.llm.order_minhash import (
     PARITY_WORDS,
     OrderMinHash,
@@ -42,6 +44,8 @@ _SIGNATURE = "struct<fingerprint: binary, size: int, sketches: array<long>>"
 # The pairs allowed per prefix entry at the first attempt, and the factor for each further one.
 _GROWTH = 8
 _TRIPLE = 3
+# Up to so many blocks, tiles copy a text less often than even a short one has prefix words.
+_TILED_BLOCKS = 16
 
 
 def near_duplicate_classes(
@@ -81,19 +85,29 @@ def _redundant(documents: DataFrame, similarity: float, hasher: OrderMinHash) ->
     signed = store(signatures.select("doc_id", "signature.*"), "signed")
     copies = store(_exact_copies(signed), "copies")
     members = store(_bucket_members(signed.join(copies, "doc_id", "left_anti")), "members")
+    contacts = store(_contacts(members), "contacts")
     texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    classes = _linked_classes(members, texts, similarity)
+    classes = _linked_classes(contacts, texts, similarity)
 
     of_copies = copies.join(classes, copies["original"] == classes["node"], "left")
     exact = of_copies.select("doc_id", F.coalesce("component", "original").alias("class_id"))
     return exact.union(classes.where(F.col("node") != F.col("component")))
 
 
-def _linked_classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    links = store(_confirmed(_star_pairs(members, similarity), texts), "links")
+def _linked_classes(contacts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    links = store(_confirmed(_star_pairs(contacts, similarity), texts), "links")
+    classes = smallest_connected(links)
+    texts = store(texts.join(_unsettled(contacts, classes), "doc_id"), "unsettled")
+    texts = with_block_counts(store(_linkable(texts, similarity), "linkable"))
+    is_small = F.col("blocks") <= _TILED_BLOCKS
+    links = links.union(store(tile_links(texts.where(is_small), similarity), "links"))
+    large = store(texts.where(~is_small), "large-crowds")
+    return smallest_connected(links) if large.isEmpty() else _by_prefixes(large, links, similarity)
+
+
+def _by_prefixes(texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """The classes of these links and of all further ones among the texts."""
     classes = smallest_connected(links)
-    texts = store(texts.join(_unsettled(members, classes), "doc_id"), "unsettled")
-    texts = store(_linkable(texts, similarity), "linkable")
     prefixes = store(_prefixes(texts, similarity), "prefixes")
     parity = text_function(texts.sparkSession, word_parities, "array<long>")
     parities = texts.select("doc_id", parity("text").alias("parity"))
@@ -125,24 +139,31 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return entries.join(store(shared, "buckets"), "bucket")
 
 
-def _star_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """The buckets of two, and each member of larger ones with the centre that it meets most often.
+def _contacts(members: DataFrame) -> DataFrame:
+    """Each document with the ``centre`` of its ``buckets``, and their least and greatest size.
 
-    A bucket's centre is the member that has most company over all sketches.
+    A bucket's centre is the member that has most company over all sketches. The buckets of a family
+    have few centres between them, so this leaves a few rows per member in place of one per sketch.
     """
     company = F.sum("crowd").over(Window.partitionBy("doc_id"))
-    centre = F.min(F.struct(-F.col("company"), "doc_id", "size")).alias("centre")
+    centre = F.min(F.struct((-F.col("company")).alias("rank"), "doc_id", "size")).alias("centre")
     centres = members.withColumn("company", company).groupBy("bucket").agg(centre)
+    return (
+        join_summary(members, centres, ["bucket"], "inner")
+        .groupBy("doc_id", "size", "centre")
+        .agg(_count("buckets"), F.min("crowd").alias("least"), F.max("crowd").alias("greatest"))
+    )
+
+
+def _star_pairs(contacts: DataFrame, similarity: float) -> DataFrame:
+    """The buckets of two, and each member of larger ones with the centre it meets most often."""
     sizes = F.col("size"), F.col("centre.size")
     needed = _matches_needed(F.greatest(*sizes), similarity)
     closest_first = Window.partitionBy("doc_id").orderBy(F.desc("buckets"), "centre")
     return (
-        join_summary(members, centres, ["bucket"], "inner")
-        .where((F.col("doc_id") != F.col("centre.doc_id")) & (F.least(*sizes) >= needed))
-        .groupBy("doc_id", "size", "centre")
-        .agg(_count("buckets"), F.min("crowd").alias("crowd"))
+        contacts.where((F.col("doc_id") != F.col("centre.doc_id")) & (F.least(*sizes) >= needed))
         .withColumn("rank", F.row_number().over(closest_first))
-        .where("rank = 1 OR crowd = 2")
+        .where("rank = 1 OR least = 2")
         .select("doc_id", "centre.doc_id", needed)
         .toDF("a", "b", "needed")
     )
@@ -153,18 +174,19 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "doc_id")).drop("node")
 
 
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents of buckets that hold a pair which is neither tried nor connected.
+def _unsettled(contacts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents around centres whose buckets hold a pair that is neither tried nor connected.
 
-    Each has its ``component``, and the ``crowd`` of all that such buckets connect it with.
+    Each has its ``component``, and the ``crowd`` of all that such centres connect it with.
     """
-    placed = store(_with_component(members.where(F.col("crowd") > 2), classes), "crowded")
-    bounds = placed.groupBy("bucket").agg(F.min("component"), F.max("component"))
-    mixed = bounds.toDF("bucket", "a", "highest").where("a != highest")
-    met = join_summary(placed, mixed, ["bucket"], "inner").select("doc_id", "component", "a")
-    met = store(met.distinct(), "mixed")
+    crowded = contacts.where("greatest > 2").selectExpr("doc_id", "centre.doc_id AS centre")
+    placed = store(_with_component(crowded, classes), "crowded")
+    bounds = placed.groupBy("centre").agg(F.min("component"), F.max("component"))
+    mixed = bounds.toDF("centre", "a", "highest").where("a != highest")
+    met = store(join_summary(placed, mixed, ["centre"], "inner"), "mixed")
     crowds = smallest_connected(met.selectExpr("a", "component AS b").distinct())
-    return met.drop("a").distinct().join(crowds.toDF("component", "crowd"), "component")
+    unsettled = met.select("doc_id", "component").distinct()
+    return unsettled.join(crowds.toDF("component", "crowd"), "component")
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:

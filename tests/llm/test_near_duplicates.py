@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from chartspark.llm import near_duplicates
+from chartspark.llm import crowd_tiles, near_duplicates
 from chartspark.llm.alignment import within_edits
 from chartspark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from chartspark.llm.order_minhash import OrderMinHash
@@ -49,7 +49,10 @@ def hard_corpus() -> list[str]:
     return [" ".join(words) for words in texts]
 
 
-def test_classes_equal_those_of_aligning_every_pair(spark):
+@pytest.mark.parametrize("tiled_blocks", [0, 99], ids=["prefixes", "tiles"])
+def test_classes_equal_those_of_aligning_every_pair(spark, monkeypatch, tiled_blocks):
+    monkeypatch.setattr(near_duplicates, "_TILED_BLOCKS", tiled_blocks)
+    monkeypatch.setattr(crowd_tiles, "_BLOCK_TEXTS", 7)
     texts = hard_corpus()
     with settings(spark, AS_IF_HUGE):
         found = by_id(near_duplicate_classes(documents(spark, enumerate(texts))))
@@ -73,7 +76,7 @@ def test_copies_with_2_to_15_percent_of_their_words_edited_are_linked(spark):
 
 @pytest.fixture
 def aligned(monkeypatch) -> list[int]:
-    """The number of pairs that each step aligns."""
+    """The number of pairs that each step aligns, with every crowd treated as a large one."""
     counts, confirmed = [], near_duplicates._confirmed
 
     def counting(pairs, *arguments):
@@ -81,6 +84,7 @@ def aligned(monkeypatch) -> list[int]:
         return confirmed(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "_TILED_BLOCKS", 0)
     return counts
 
 
@@ -106,6 +110,15 @@ def test_a_loose_family_without_its_original_is_settled_without_aligning_all_pai
     assert len(aligned) > 2 and sum(aligned) < 40 * len(texts)
 
 
+def test_tiles_join_all_components_that_have_a_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(crowd_tiles, "_BLOCK_TEXTS", 40)
+    texts = hard_corpus()
+    crowd = documents(spark, enumerate(texts))["doc_id", "text"]
+    sized = crowd_tiles.with_block_counts(crowd.selectExpr("*", "doc_id component", "1 crowd"))
+    links = crowd_tiles.tile_links(sized, 0.8).collect()
+    assert smallest_linked(range(len(texts)), links) == classes_by_every_pair(texts)
+
+
 def test_the_pairs_of_one_centre_are_aligned_in_many_tasks(spark):
     texts = documents(spark, [(n, f"text {n}") for n in range(801)]).select("doc_id", "text")
     star = spark.range(1, 801).selectExpr("id AS a", "0L AS b", "1 AS needed")

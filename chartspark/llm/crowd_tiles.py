@@ -34,12 +34,15 @@ def tile_links(texts: DataFrame, similarity: float) -> DataFrame:
         return pa.table([tile["doc_id"].take(rows) for rows in pairs.T], ["a", "b"])
 
     prepare_workers(texts.sparkSession)
-    blocks = F.col("blocks")
+    blocks, tile = F.col("blocks"), ["crowd", "low", "high"]
+    # Left to itself, Spark would keep a partitioning by crowd, with all its tiles in one task.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("crowd", "low", "high")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
         .applyInArrow(link, "a long, b long")
     )
 

@@ -108,6 +108,8 @@ _BY_NAME = {
     "void_reason": [None, None, None, ""],
     "gc_paramedic_master_type": ["X019^001", "X019^002"],
     "gc_diagnose_type": ["X029^000", "X029^001", "X029^001"],
+    "diagnose_name": [*_TEXTS[:8], "Kencing manis", "Tekanan darah tinggi"],
+    "age_in_year": [-1, 0, 17, 18, 18, 45, 120],
     "gc_appointment_status": ["0278^001", "0278^004", *["0278^002"] * 4],
     "gc_value_type": ["X103^001", "X103^002"],
     "gc_item_type": ["X001^002", "X001^009", "X001^010"],

@@ -10,6 +10,7 @@ from chartspark.operators.charts import ALLERGIES
 from chartspark.operators.id_sets import LISTED_IDS, IdSet
 from chartspark.operators.name_index import NAME_LOOKUPS, persons_named
 from chartspark.plans.extract.backfill import extract_paged_backfill
+from chartspark.sources.files import write_files
 from chartspark.sources.layouts import ROWS_PER_FILE, Layout
 from chartspark.streaming import documents, watch
 from tests.support.compare import column
@@ -62,6 +63,16 @@ def test_a_layout_follows_added_and_removed_files_and_opens_few_of_its_own(spark
     assert column(found(refreshed()), "mrn") == [2707] * 3
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+def test_a_layout_reads_any_format_with_columns_of_its_own(spark, tmp_path, output, file_format):
+    write_table(tmp_path / "rows.parquet", "chart_entries", allergies(1, 2))
+    rows = spark.read.parquet(f"{tmp_path}/rows.parquet").selectExpr("'mine' AS file", "*")
+    write_files(rows, f"{tmp_path}/sourcé 1/chart_entries.{file_format}", file_format)
+    hospital = Hospital(spark, f"{tmp_path}/sourcé 1", file_format)
+    layout = Layout.refreshed(hospital, output, [ALLERGIES])
+    assert column(layout.rows(ALLERGIES, IdSet.of(spark.range(2))), "allergen") == ["a1"]
+
+
 def test_a_batch_of_visits_reads_no_more_in_a_hospital_ten_times_as_large(spark, tmp_path):
     def cost_of_a_batch(size: int) -> int:
         folder, numbers = tmp_path / str(size), range(1, size + 1)

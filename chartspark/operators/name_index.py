@@ -40,15 +40,10 @@ def persons_named(layout: Layout, searches: DataFrame) -> DataFrame:
     With the ``NAME_LOOKUPS`` stored, the counts pick each pattern's rarest gram, and only that
     gram's names are read. Without them, all names are cut into grams for this one call.
     """
-    if layout.stores(GRAMS):
-        names, matches = _look_up(layout, searches)
-    else:
+    if not layout.stores(GRAMS):
         names = _names(layout.hospital["persons"])
-        matches = find_containing(names, searches, wildcards=True)
-    return names.join(matches, "text").select("pattern", "person_key")
+        return find_containing(names, searches, wildcards=True, key="person_key")
 
-
-def _look_up(layout: Layout, searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     def stored(lookup: Lookup, keys: DataFrame) -> DataFrame:
         return layout.rows(lookup, IdSet.of(keys.select(lookup.key)))
 
@@ -58,5 +53,4 @@ def _look_up(layout: Layout, searches: DataFrame) -> tuple[DataFrame, DataFrame]
     # A name that came again in a later file has its postings twice.
     pairs = candidate_pairs(stored(GRAMS, rarest), rarest).distinct()
     candidates = materialize(pairs, "candidates")
-    names = stored(NAMES, candidates)
-    return names, verified_matches(candidates, names.drop("person_key").distinct(), wildcards=True)
+    return verified_matches(candidates, stored(NAMES, candidates), "person_key", wildcards=True)

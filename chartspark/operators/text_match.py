@@ -18,20 +18,26 @@ _GRAM_LENGTHS = (8, 5, 3, 2, 1, 0)
 _SHORTEST_USEFUL_PIECE = 3
 
 
-def find_containing(texts: DataFrame, patterns: DataFrame, *, wildcards: bool) -> DataFrame:
+def find_containing(
+    texts: DataFrame, patterns: DataFrame, *, wildcards: bool, key: str | None = None
+) -> DataFrame:
     """The distinct (``text``, ``pattern``) pairs in which the text contains the pattern.
 
     Both columns must be lower-cased. With ``wildcards``, ``%`` stands for any run of characters
-    and ``_`` for one. The pairs come as a stored table, whose size later joins can rely on.
+    and ``_`` for one. The pairs come as a stored table, whose size later joins can rely on. If
+    the texts have a unique ``key``, that column stands for the text.
     """
-    texts = texts.select("text").dropna().distinct().withColumn("text_hash", F.xxhash64("text"))
+    hashed = texts.dropna(subset="text").withColumn("text_hash", F.xxhash64("text"))
+    distinct = hashed.select("text", "text_hash").distinct()
+    texts, key = (hashed, key) if key else (distinct, "text")
     wanted = pattern_grams(patterns, wildcards=wildcards)
     lengths = dict(wanted.groupBy("length").max("shortest").collect())
     if not lengths:
-        return texts.select("text", F.col("text").alias("pattern")).limit(0)
-    postings = materialize(_postings(texts, lengths).join(wanted, "gram", "left_semi"), "postings")
+        return texts.select(key, F.col("text").alias("pattern")).limit(0)
+    postings = _postings(distinct, lengths).join(wanted, "gram", "left_semi")
+    postings = materialize(postings, "postings")
     rarest = rarest_grams(wanted, postings.groupBy("gram").count())
-    return verified_matches(candidate_pairs(postings, rarest), texts, wildcards=wildcards)
+    return verified_matches(candidate_pairs(postings, rarest), texts, key, wildcards=wildcards)
 
 
 def all_postings(texts: DataFrame) -> DataFrame:
@@ -58,11 +64,14 @@ def candidate_pairs(postings: DataFrame, rarest: DataFrame) -> DataFrame:
     return paired.select("text_hash", "pattern")
 
 
-def verified_matches(candidates: DataFrame, texts: DataFrame, *, wildcards: bool) -> DataFrame:
+def verified_matches(
+    candidates: DataFrame, texts: DataFrame, key: str, *, wildcards: bool
+) -> DataFrame:
+    """The ``key`` of the text and the ``pattern`` of each candidate that matches, stored."""
     text, pattern = F.col("text"), F.col("pattern")
     contains = contains_pattern(text, pattern) if wildcards else text.contains(pattern)
     matches = candidates.join(texts, "text_hash").where(contains)
-    return materialize(matches.select("text", "pattern"), "matches")
+    return materialize(matches.select(key, "pattern"), "matches")
 
 
 def _postings(texts: DataFrame, lengths: dict[int, int | None]) -> DataFrame:

@@ -93,9 +93,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def pick_visits(hospital: Hospital, valid: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The stored visits for each question of some ``check_requests``, with its ``calls``."""
-    hospital.open_all("persons", "registrations", "visits")
-    questions = valid.groupBy("question", *_ARGUMENTS).agg(F.count("*").alias("calls"))
-    asked = materialize(_asked_persons(layout or Layout(hospital), questions), "asked")
+    distinct = valid.groupBy("question", *_ARGUMENTS).agg(F.count("*").alias("calls"))
+    named, questions, _ = side_by_side(
+        hospital.spark,
+        lambda: persons_named(layout or Layout(hospital), valid.dropna(subset="pattern")),
+        lambda: materialize(distinct, "questions"),
+        lambda: hospital.open_all("registrations", "visits"),
+    )
+    asked = materialize(_asked_persons(questions, named), "asked")
     return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)), "calls")
 
 
@@ -118,10 +123,10 @@ def _slots(valid: DataFrame, picks: DataFrame) -> tuple[DataFrame, HotKeys]:
     return paired_join(callers, numbered, ["question"], slots), popular
 
 
-def _asked_persons(layout: Layout, questions: DataFrame) -> DataFrame:
+def _asked_persons(questions: DataFrame, named: DataFrame) -> DataFrame:
     """One row per question and person it is about."""
     searches = questions.where(F.isnotnull("pattern")).drop("person_key")
-    by_name = paired_join(searches, persons_named(layout, searches), ["pattern"])
+    by_name = paired_join(searches, named, ["pattern"])
     return questions.where(F.isnotnull("person_key")).unionByName(by_name).drop("pattern")
 
 

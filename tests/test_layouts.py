@@ -122,7 +122,7 @@ def test_the_name_index_finds_what_a_scan_finds_also_after_an_addition(spark, tm
     searches = spark.createDataFrame(zip(patterns), "pattern string").coalesce(1)
     found = sorted(persons_named(layout, searches).collect())
     assert found == sorted(persons_named(Layout(hospital), searches).collect())
-    assert [key for pattern, key in found if pattern == "udi"] == ["2", "6"]
+    assert [row.person_key for row in found if row.pattern == "udi"] == ["2", "6"]
 
 
 def test_a_second_batch_of_requests_cuts_no_name_into_grams(

@@ -46,6 +46,8 @@ LINES = Lookup("lines", "detail_lines", "parent_id")
 ORDERS = Lookup("orders", "exam_orders", "visit_id", lambda orders, _: orders.where(is_live()))
 RESULTS = Lookup("results", "lab_results", "charge_transaction_id")
 REPORTS = Lookup("reports", "imaging_headers", "charge_transaction_id")
+# Only for jobs that are given the ids of visits instead of their rows.
+VISITS = Lookup("visits", "visits", "visit_id")
 
 # A source that is sorted by visit answers all but the first two well by itself.
 SCATTERED_LOOKUPS = ALLERGIES, PAYERS
@@ -110,11 +112,12 @@ def charts_of(hospital: Hospital, selection: DataFrame, visits: DataFrame | None
     return Charts(hospital, visits, visit_ids.size)
 
 
-def charts_in(layout: Layout, visits: DataFrame, payers: DataFrame) -> Charts:
+def charts_in(layout: Layout, visits: DataFrame, payers: DataFrame | None = None) -> Charts:
     """The charts of some stored visits, from a layout; ``payers`` count beside the hospital's."""
     visit_ids, *other_ids = IdSet.per_column(visits.select(*SELECTION_KEYS))
     rows = _cut_down(layout, visit_ids, *other_ids)
-    rows[PAYERS] = rows[PAYERS].union(_insured(payers, layout.hospital.codes))
+    if payers is not None:
+        rows[PAYERS] = rows[PAYERS].union(_insured(payers, layout.hospital.codes))
     return Charts(hospital_of(layout.hospital, rows), visits, visit_ids.size)
 
 

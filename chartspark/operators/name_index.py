@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartspark.operators.id_sets import IdSet
 from chartspark.operators.selection import named_persons
 from chartspark.operators.text_match import (
     all_postings,
@@ -44,13 +43,11 @@ def persons_named(layout: Layout, searches: DataFrame) -> DataFrame:
         names = _names(layout.hospital["persons"])
         return find_containing(names, searches, wildcards=True, key="person_key")
 
-    def stored(lookup: Lookup, keys: DataFrame) -> DataFrame:
-        return layout.rows(lookup, IdSet.of(keys.select(lookup.key)))
-
     wanted = pattern_grams(searches, wildcards=True)
-    counts = stored(GRAM_COUNTS, wanted).groupBy("gram").agg(F.sum("count").alias("count"))
+    counts = layout.rows_of(GRAM_COUNTS, wanted).groupBy("gram").agg(F.sum("count").alias("count"))
     rarest = rarest_grams(wanted, counts)
     # A name that came again in a later file has its postings twice.
-    pairs = candidate_pairs(stored(GRAMS, rarest), rarest).distinct()
+    pairs = candidate_pairs(layout.rows_of(GRAMS, rarest), rarest).distinct()
     candidates = materialize(pairs, "candidates")
-    return verified_matches(candidates, stored(NAMES, candidates), "person_key", wildcards=True)
+    names = layout.rows_of(NAMES, candidates)
+    return verified_matches(candidates, names, "person_key", wildcards=True)

@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 from chartspark.functions.clock import strict_date
 from chartspark.functions.lists import count_items, sorted_list
 from chartspark.functions.requests import calls, history_error
-from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.documents import document_schema
 from chartspark.operators.name_index import persons_named
 from chartspark.operators.ordering import number_rows
-from chartspark.operators.selection import newest_first, registrations_of, visits_of
+from chartspark.operators.person_index import visits_of_persons
+from chartspark.operators.selection import newest_first
 from chartspark.operators.skew import HotKeys, hot_buckets, join_summary, paired_join
 from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
@@ -56,7 +56,7 @@ def answer_history_requests(
     """One row per request and document, with doc_no from 1.
 
     A request that is invalid or finds nothing still gets a row: doc_no 0, without a document.
-    Names are looked up in the ``layout``, if there is one that stores them.
+    Names, visits and their charts are looked up in the ``layout``, as far as it stores them.
     """
     checked = check_requests(requests)
     valid = checked.where(F.isnull("error_code"))
@@ -64,7 +64,7 @@ def answer_history_requests(
     (slots, popular), documents = side_by_side(
         hospital.spark,
         lambda: _slots(valid, picks),
-        lambda: picked_documents(hospital, picks, HISTORY),
+        lambda: picked_documents(hospital, picks, HISTORY, layout),
     )
     filled = popular.join(slots, documents, ["visit_id"], "inner", "request_id")
     answered = picks.select("question").distinct()
@@ -93,15 +93,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def pick_visits(hospital: Hospital, valid: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The stored visits for each question of some ``check_requests``, with its ``calls``."""
+    layout = layout or Layout(hospital)
     distinct = valid.groupBy("question", *_ARGUMENTS).agg(F.count("*").alias("calls"))
     named, questions, _ = side_by_side(
         hospital.spark,
-        lambda: persons_named(layout or Layout(hospital), valid.dropna(subset="pattern")),
+        lambda: persons_named(layout, valid.dropna(subset="pattern")),
         lambda: materialize(distinct, "questions"),
         lambda: hospital.open_all("registrations", "visits"),
     )
     asked = materialize(_asked_persons(questions, named), "asked")
-    return store_picks(_pick_visits(asked, _asked_visits(hospital, asked)), "calls")
+    visits = materialize(visits_of_persons(layout, asked), "visits")
+    return store_picks(_pick_visits(asked, visits), "calls")
 
 
 def summarize_answers(answers: DataFrame) -> DataFrame:
@@ -130,13 +132,6 @@ def _asked_persons(questions: DataFrame, named: DataFrame) -> DataFrame:
     return questions.where(F.isnotnull("person_key")).unionByName(by_name).drop("pattern")
 
 
-def _asked_visits(hospital: Hospital, asked: DataFrame) -> DataFrame:
-    owned = registrations_of(hospital["registrations"], asked.select("person_key").distinct())
-    visits = visits_of(hospital.held_visits(), owned)
-    kept = ("person_key", "visit_date", "visit_time", *SELECTION_KEYS)
-    return materialize(visits.select(*kept), "visits")
-
-
 def _pick_visits(asked: DataFrame, visits: DataFrame) -> DataFrame:
     # One entry per day with a visit, so the calendar bounds the list.
     calendars = (

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from chartspark.operators.charts import SELECTION_KEYS, charts_of
+from chartspark.operators.charts import SELECTION_KEYS, VISITS, charts_in, charts_of
 from chartspark.operators.documents import build_documents
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.selection import history_order
 from chartspark.profiles import Profile
 from chartspark.sources.hospital import Hospital
+from chartspark.sources.layouts import Layout
 from chartspark.sources.scratch import materialize
 
 
@@ -22,6 +23,11 @@ def reading_order(picks: DataFrame) -> DataFrame:
     return numbered.select("question", "doc_no", "visit_id")
 
 
-def picked_documents(hospital: Hospital, picks: DataFrame, profile: Profile) -> DataFrame:
+def picked_documents(
+    hospital: Hospital, picks: DataFrame, profile: Profile, layout: Layout | None = None
+) -> DataFrame:
     """The document of each picked visit, built once however popular it is."""
-    return build_documents(charts_of(hospital, picks), profile)
+    if layout is None:
+        return build_documents(charts_of(hospital, picks), profile)
+    visits = materialize(layout.rows_of(VISITS, picks), "visits")
+    return build_documents(charts_in(layout, visits), profile)

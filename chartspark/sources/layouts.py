@@ -3,6 +3,9 @@
 A source can be sorted by one key at most, so finding a few patients' allergies or a few names in
 it takes a whole scan. A stream would pay that for every batch. A layout pays once: it is cut into
 small files of known key ranges, and a lookup opens only those that can hold one of its keys.
+
+The files form a few sorted runs, and each run lists the source files that it was made from. So an
+added file costs a small run, and a changed or removed one costs only the run that held its rows.
 """
 
 import json
@@ -10,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,6 @@ from chartspark.session import side_by_side
 from chartspark.sources.folders import escape_glob, read_text, write_text
 from chartspark.sources.hospital import Hospital
 from chartspark.sources.ledger import Ledger, parts_to_keep
-from chartspark.sources.scratch import materialize
 
 # Session setting: the rows in one file of a layout, which is what one key costs at most to find.
 ROWS_PER_FILE = "spark.chartspark.layoutFileRows"
@@ -57,11 +60,19 @@ class Layout:
     def refreshed(cls, hospital: Hospital, folder: str, lookups: Sequence[Lookup]) -> "Layout":
         """Bring the copies under ``folder`` up to date with the files of their relations.
 
-        Only added files are read. A changed or removed one has its relation laid out afresh. A
-        relation that was supplied as a table does not show its changes, and so gets no copy.
+        Each relation is listed once, and none of its rows is read unless the listing has changed.
+        A relation that was supplied as a table does not show its changes, and so gets no copy.
         """
         on_files = [lookup for lookup in lookups if lookup.relation not in hospital.tables]
-        steps = (partial(_refresh, hospital, folder, lookup) for lookup in on_files)
+        relations = sorted({lookup.relation for lookup in on_files})
+        listers = (partial(_Listing.of, hospital, relation) for relation in relations)
+        listings = dict(zip(relations, side_by_side(hospital.spark, *listers)))
+
+        def refresh(lookup: Lookup) -> _Sorted:
+            ledger = Ledger(hospital.spark, f"{folder}/{lookup.name}")
+            return _Runs(hospital, lookup, ledger).refreshed(listings[lookup.relation])
+
+        steps = (partial(refresh, lookup) for lookup in on_files)
         return cls(hospital, dict(zip(on_files, side_by_side(hospital.spark, *steps))))
 
     def stores(self, lookup: Lookup) -> bool:
@@ -74,6 +85,10 @@ class Layout:
         derived = lookup.derive(self.hospital[lookup.relation], self.hospital.codes)
         return ids.keep(derived, lookup.key)
 
+    def rows_of(self, lookup: Lookup, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the column of the same name in a stored table."""
+        return self.rows(lookup, IdSet.of(keys.select(lookup.key)))
+
 
 @dataclass(frozen=True)
 class _Sorted:
@@ -108,62 +123,85 @@ def _files_with(files: list[tuple], ids: IdSet) -> list[str]:
     return [paths[number] for (number,) in found.collect()]
 
 
-def _refresh(hospital: Hospital, folder: str, lookup: Lookup) -> _Sorted:
-    spark, ledger = hospital.spark, Ledger(hospital.spark, f"{folder}/{lookup.name}")
-    state = ledger.state()
-    if state.get("codes") != repr(hospital.codes):
-        state = {}
-    known = spark.read.schema(_SOURCES).parquet(*map(ledger.part, state.get("sources", [])))
-    files = _source_files(spark, hospital.location(lookup.relation))
-    differences = files.union(known).groupBy(files.columns).count().where("count = 1")
-    if not state or not differences.isEmpty():
-        state = _updated(hospital, lookup, ledger, state, known, materialize(files, "files"))
-        ledger.commit(lambda _: state)
-    stored = [file for run in state["runs"] for file in _files_of(spark, ledger.part(run["name"]))]
-    return _Sorted(spark, StructType.fromJson(state["schema"]), stored)
-
-
-def _source_files(spark: SparkSession, location: str) -> DataFrame:
-    """A row for each file, none of which is opened."""
-    listed = spark.read.load(location, "binaryFile", recursiveFileLookup="true")
-    facts = "xxhash64(file_path)", "file_size", "file_modification_time"
-    return listed.select("_metadata.*").selectExpr(*facts).toDF("file", "size", "modified")
-
-
-def _updated(
-    hospital: Hospital,
-    lookup: Lookup,
-    ledger: Ledger,
-    state: dict,
-    known: DataFrame,
-    files: DataFrame,
-) -> dict:
-    """Write one more run, of the new files and the runs that they outweigh, and name them all."""
-    spark = hospital.spark
-    runs = state["runs"] if state and known.subtract(files).isEmpty() else []
-    new = files.subtract(known) if runs else files
-    (since,) = new.agg(F.min(F.unix_micros("modified"))).fillna(0).first()
-    # Listed after the files were, so that it holds all of them. The time spares opening old ones.
-    source = hospital.reopened()[lookup.relation]
-    recent = source.where(f"_metadata.file_modification_time >= timestamp_micros({since})")
-    marked = recent.withColumn("file", F.xxhash64("_metadata.file_path"))
-    rows = lookup.derive(marked.join(new, "file", "left_semi").drop("file"), hospital.codes)
-    rows = rows.dropna(subset=lookup.key)
-
-    sizes = [*(run["rows"] for run in runs), rows.count()]
-    kept = parts_to_keep(sizes)
-    absorbed = [ledger.part(run["name"]) for run in runs[kept:]]
-    (name, location), (sources, listing) = ledger.new_part(), ledger.new_part()
-    run = {"name": name, "rows": sum(sizes[min(kept, len(runs)) :])}
-    merged = rows.union(spark.read.schema(rows.schema).parquet(*absorbed))
-    _write_run(merged, run["rows"], lookup.key, location)
-    files.write.parquet(listing)
-    return {
-        "codes": repr(hospital.codes),
-        "schema": rows.schema.jsonValue(),
-        "sources": [sources],
-        "runs": [*runs[:kept], run],
-    }
+@dataclass(frozen=True)
+class _Listing:
+    """A row for each file of a relation, none of which is opened, and a digest of them all."""
+
+    files: DataFrame
+    digest: str
+
+    @classmethod
+    def of(cls, hospital: Hospital, relation: str) -> "_Listing":
+        location = hospital.location(relation)
+        listed = hospital.spark.read.load(location, "binaryFile", recursiveFileLookup="true")
+        facts = "xxhash64(file_path)", "file_size", "file_modification_time"
+        files = listed.select("_metadata.*").selectExpr(*facts).toDF("file", "size", "modified")
+        count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        return cls(files, f"{count}:{mixed}")
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """The stored runs of one lookup; each has a ``name``, its ``sources`` and its ``rows``."""
+
+    hospital: Hospital
+    lookup: Lookup
+    ledger: Ledger
+
+    def refreshed(self, listing: _Listing) -> _Sorted:
+        spark, state, codes = self.hospital.spark, self.ledger.state(), repr(self.hospital.codes)
+        is_usable = state.get("codes") == codes and "digest" in state
+        if not is_usable or state["digest"] != listing.digest:
+            updated = self._updated(state["runs"] if is_usable else [], listing.files)
+            state = {"codes": codes, "digest": listing.digest, **updated}
+            self.ledger.commit(lambda _: state)
+        parts = (self.ledger.part(run["name"]) for run in state["runs"])
+        stored = [file for part in parts for file in _files_of(spark, part)]
+        return _Sorted(spark, StructType.fromJson(state["schema"]), stored)
+
+    def _updated(self, runs: list[dict], files: DataFrame) -> dict:
+        """Write one more run, of the new files and the runs that they outweigh, and name them all.
+
+        What is left of runs that lost a file is written apart from the new files. A file that is
+        replaced again and again, such as today's, thus stays in a small run.
+        """
+        # Listed after the files were, so that it holds all of them.
+        source = self.hospital.reopened()[self.lookup.relation]
+        new = files.subtract(self._sources(runs)) if runs else files
+        spoilt = [run for run in runs if not self._sources([run]).subtract(files).isEmpty()]
+        runs = [run for run in runs if run not in spoilt]
+        if spoilt:
+            unchanged = self._sources(spoilt).intersect(files)
+            remaining = self._derived(source, unchanged)
+            runs.append(self._written(remaining, remaining.count(), unchanged))
+        runs.sort(key=itemgetter("rows"), reverse=True)
+
+        rows = self._derived(source, new)
+        sizes = [*(run["rows"] for run in runs), rows.count()]
+        kept = min(parts_to_keep(sizes), len(runs))
+        merged = rows.union(self._read(rows.schema, [run["name"] for run in runs[kept:]]))
+        run = self._written(merged, sum(sizes[kept:]), new.union(self._sources(runs[kept:])))
+        return {"schema": rows.schema.jsonValue(), "runs": [*runs[:kept], run]}
+
+    def _derived(self, source: DataFrame, files: DataFrame) -> DataFrame:
+        """The lookup's rows from some of the source's files; their time spares opening old ones."""
+        (since,) = files.agg(F.min(F.unix_micros("modified"))).fillna(0).first()
+        recent = source.where(f"_metadata.file_modification_time >= timestamp_micros({since})")
+        marked = recent.withColumn("file", F.xxhash64("_metadata.file_path"))
+        own = marked.join(files, "file", "left_semi").drop("file")
+        return self.lookup.derive(own, self.hospital.codes).dropna(subset=self.lookup.key)
+
+    def _written(self, rows: DataFrame, count: int, files: DataFrame) -> dict:
+        (name, location), (sources, listing) = self.ledger.new_part(), self.ledger.new_part()
+        _write_run(rows, count, self.lookup.key, location)
+        files.write.parquet(listing)
+        return {"name": name, "sources": sources, "rows": count}
+
+    def _sources(self, runs: list[dict]) -> DataFrame:
+        return self._read(_SOURCES, [run["sources"] for run in runs])
+
+    def _read(self, schema: StructType | str, parts: list[str]) -> DataFrame:
+        return self.hospital.spark.read.schema(schema).parquet(*map(self.ledger.part, parts))
 
 
 def _write_run(rows: DataFrame, count: int, key: str, location: str) -> None:

@@ -29,11 +29,20 @@ def watch_visits(
 
 
 def watch_history_requests(
-    spark: SparkSession, source: Source, arrivals: str, output: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    arrivals: str,
+    output: str,
+    every: str | None = None,
+    sorted_source: bool = False,
 ) -> StreamingQuery:
-    """Answer every history request that arrives."""
-    requests = read_arrivals(spark, "api_requests", arrivals)
-    return answer_arriving_requests(Hospital.at(spark, source), requests, output, every)
+    """Answer every history request that arrives.
+
+    The output keeps indexes of names and of each person's visits, and a copy of the visits and
+    clinical tables in the order of their keys, unless a ``sorted_source`` has that order already.
+    """
+    hospital, requests = Hospital.at(spark, source), read_arrivals(spark, "api_requests", arrivals)
+    return answer_arriving_requests(hospital, requests, output, every, sorted_source)
 
 
 def watch_setting_changes(

@@ -1,5 +1,6 @@
 """Layouts and lots give the rows of the source, at a cost that does not grow with it."""
 
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from chartspark.operators.charts import ALLERGIES
 from chartspark.operators.id_sets import LISTED_IDS, IdSet
 from chartspark.operators.name_index import NAME_LOOKUPS, persons_named
 from chartspark.plans.extract.backfill import extract_paged_backfill
+from chartspark.plans.history.batch import patient_history_batch
 from chartspark.sources.files import write_files
 from chartspark.sources.layouts import ROWS_PER_FILE, Layout
 from chartspark.streaming import documents, watch
@@ -63,6 +65,29 @@ def test_a_layout_follows_added_and_removed_files_and_opens_few_of_its_own(spark
     assert column(found(refreshed()), "mrn") == [2707] * 3
 
 
+def test_files_that_are_replaced_again_and_again_cost_only_their_own_run(spark, tmp_path, output):
+    files = tmp_path / "source" / "chart_entries.parquet"
+    held = {"archive": range(2000), "east": [3000], "west": [4000]}
+    for name, mrns in held.items():
+        write_table(files / f"{name}.parquet", "chart_entries", allergies(*mrns))
+
+    def refreshed() -> Layout:
+        return Layout.refreshed(Hospital(spark, str(files.parent)), output, [ALLERGIES])
+
+    def cost_of_replacing(name: str, *mrns: int) -> int:
+        held[name] = mrns
+        write_table(files / f"{name}.parquet", "chart_entries", allergies(*mrns))
+        cost = rows_read(spark, refreshed)
+        found = refreshed().rows(ALLERGIES, IdSet.of(spark.range(5000)))
+        assert column(found, "mrn") == sorted(chain(*held.values()))
+        return cost
+
+    refreshed()
+    # Each file leaves the archive's run the first time that it changes.
+    assert cost_of_replacing("east", 3001, 3002) > 2000 and cost_of_replacing("west", 4001) > 2000
+    assert cost_of_replacing("east", 3003) < 200 and cost_of_replacing("west") < 200
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_a_layout_reads_any_format_with_columns_of_its_own(spark, tmp_path, output, file_format):
     write_table(tmp_path / "rows.parquet", "chart_entries", allergies(1, 2))
@@ -101,6 +126,52 @@ def test_a_batch_of_visits_reads_no_more_in_a_hospital_ten_times_as_large(spark,
         assert 0 < cost_of_a_batch(3000) < 1.2 * cost_of_a_batch(300)
 
 
+def test_a_batch_of_requests_reads_no_more_in_a_hospital_ten_times_as_large(spark, tmp_path):
+    def cost_of_a_batch(size: int) -> int:
+        folder, numbers = tmp_path / str(size), range(1, size + 1)
+        keys = {n: {"registration_id": n, "registration_no": f"R{n}", "mrn": n} for n in numbers}
+        # The names are made up for the test.
+        source = write_hospital(
+            folder / "source",
+            persons=patients("Ana Wiralok", *(f"Budi {n}" for n in numbers[1:])),
+            registrations=list(keys.values()),
+            visits=[visit(n, **keys[n]) for n in numbers],
+            chart_entries=[entry("vitals", n, visit_id=n) for n in numbers] + allergies(*numbers),
+            detail_lines=[line("vitals", n) for n in numbers],
+            exam_orders=[order("lab", n, visit_id=n) for n in numbers],
+            lab_results=[result(n) for n in numbers],
+        )
+
+        def deliver(*arriving: dict) -> None:
+            write_table(folder / "in" / f"{len(arriving)}.parquet", "api_requests", list(arriving))
+            stream = watch.watch_history_requests(spark, source, f"{folder}/in", f"{folder}/out")
+            stream.awaitTermination()
+
+        deliver(request(1, "history/get", mrn=2))
+        by_name = request(2, "history/get", patient_name="wira")
+        cost = rows_read(spark, lambda: deliver(by_name, request(3, "history/get", mrn=size)))
+        answers = documents.read_answers(spark, f"{folder}/out").orderBy("request_id").collect()
+        assert [(row.visit_id, len(row.sections)) for row in answers] == [(2, 3), (1, 3), (size, 3)]
+        return cost
+
+    with settings(spark, {ROWS_PER_FILE: "100"}):
+        assert 0 < cost_of_a_batch(2000) < 1.2 * cost_of_a_batch(200)
+
+
+@pytest.mark.parametrize("sorted_source", [False, True])
+def test_answers_from_a_layout_equal_those_from_the_source(spark, odd, tmp_path, sorted_source):
+    arrivals, output = f"{tmp_path}/in", f"{tmp_path}/out"
+    Hospital(spark, odd)["api_requests"].coalesce(1).write.parquet(arrivals)
+    with settings(spark, {ROWS_PER_FILE: "50", LISTED_IDS: "2000" if sorted_source else "2"}):
+        stream = watch.watch_history_requests(spark, odd, arrivals, output, None, sorted_source)
+        stream.awaitTermination()
+    streamed, expected = (
+        answers.orderBy("request_id", "doc_no").collect()
+        for answers in (documents.read_answers(spark, output), patient_history_batch(spark, odd))
+    )
+    assert streamed == expected and any(row.sections for row in expected)
+
+
 def test_ten_commits_of_a_backfill_read_less_than_twice_the_rows_of_one(spark, samples):
     def cost(pages: int) -> int:
         source = str(samples / "sf0.01")

@@ -7,6 +7,7 @@ is found by going back from the next sure cut by the decoded bytes of the tokens
 
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
@@ -24,9 +25,14 @@ ID_BITS = 20
 
 _DEFAULT_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A word begins at a space or line feed that follows no white space.
-_WORD = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
-_INNER_CUT = re.compile(r"[^\s\N{REPLACEMENT CHARACTER}][ \n]")
-_PROBE = " It's  2,048 naïve\tWORDS;\r\n\n(Σ, 語龘 and 🙂)\nend \n"
+_WORD = r"\s+\S*(?:[^\S \n]\s*\S*)*"
+_ACROSS_WORDS = r"[^\s\N{REPLACEMENT CHARACTER}][ \n]"
+# A mark that closes a word counts as a word itself, or each would have to be learnt with each mark.
+_MARK = "[.,;:!?]"
+_WORD_OR_MARK = rf" \w++(?<=[A-Za-z])(?={_MARK}?+[ \n])|{_WORD}|{_MARK}"
+# Ways to cut a text, finest first, each with what no vocabulary entry may then hold.
+_CUTS = {_WORD_OR_MARK: f"{_ACROSS_WORDS}|[A-Za-z]{_MARK}", _WORD: _ACROSS_WORDS}
+_PROBE = " It's  2,048 naïve\tWORDS;\r\n\n(Σ, 語龘 and 🙂) so, to say.\nend \n"
 _LEAD = " x"
 _WORDS_PER_CALL = 400
 _SIZE_BITS = 11
@@ -117,25 +123,37 @@ class SpanEncoder:
         entries = a.entries + b.entries
         if max(len(a.entries), len(b.entries)) >> ID_BITS or max(map(len, entries)) >> _SIZE_BITS:
             raise ValueError("a vocabulary has a million entries, or one of two kilobytes")
-        spans_words = any(_INNER_CUT.search(entry.decode(errors="replace")) for entry in entries)
-        by_word, whole = (self._unpack(self._pack(w)) for w in (_WORD.findall(_PROBE), [_PROBE]))
-        agrees = all(np.array_equal(x.ids, y.ids) for x, y in zip(by_word, whole))
-        self._words = _WORD.findall if agrees and not spans_words else lambda text: [text]
+        self._words = self._finest_cut([entry.decode(errors="replace") for entry in entries])
         self._known, self._bytes = {}, 0
 
     def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
         """The tokens of a space and each text. One that either side does not spell has none."""
         if self._bytes > _MEMORY_BYTES:
-            self._known, self._bytes = {}, 0
+            self._forget()
         split = [self._words(f" {text}") if text else [] for text in texts]
         self._learn(set(chain.from_iterable(split)).difference(self._known))
         packed = (list(map(self._known.__getitem__, words)) for words in split)
         return self._unpack([b"".join(parts) if all(parts) else b"" for parts in packed])
 
+    def _finest_cut(self, entries: list[str]) -> Callable[[str], list[str]]:
+        whole = self._unpack(self._pack([_PROBE]))
+        for pattern, across in _CUTS.items():
+            cut = re.compile(pattern).findall
+            by_word = self._unpack([self._pack([word])[0] for word in cut(_PROBE)])
+            agrees = all(np.array_equal(x.ids, y.ids) for x, y in zip(by_word, whole))
+            if agrees and not any(map(re.compile(across).search, entries)):
+                return cut
+        return lambda text: [text]
+
+    def _forget(self) -> None:
+        """Free a quarter of the memory. The words that took longest to appear are the rarest."""
+        while self._bytes > _MEMORY_BYTES * 3 // 4:
+            self._bytes -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
+
     def _learn(self, unknown: set[str]) -> None:
-        # White space at the end of a text would run into the next word.
-        calls = [[word] for word in unknown if word[-1].isspace()]
-        closed = [word for word in unknown if not word[-1].isspace()]
+        # A mark, or white space at the end of a text, would run into the word beside it.
+        closed = [word for word in unknown if word[0].isspace() and not word[-1].isspace()]
+        calls = [[word] for word in unknown.difference(closed)]
         calls += [closed[i : i + _WORDS_PER_CALL] for i in range(0, len(closed), _WORDS_PER_CALL)]
         for words in calls:
             packed = self._pack(words)

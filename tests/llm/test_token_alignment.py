@@ -24,6 +24,7 @@ from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_same_rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0　\0';a9é語龘🙂�", "  ", "'s", "the", "<s>", "<|endoftext|>"]
+FRAGMENTS += [*".,!", " so", " it's", ". ", ",\n"]
 
 
 class Plain:
@@ -113,6 +114,25 @@ def test_a_full_memory_and_a_tokenizer_that_merges_across_words(pair, monkeypatc
     assert_same_tokens(merging, plain, ["a b", "a\nbanana a 龘 ", " ", ""])
 
 
+def test_a_tokenizer_that_merges_a_word_with_its_closing_mark(pair):
+    definition = json.loads(pair.byte_level)
+    definition["pre_tokenizer"]["use_regex"] = False
+    definition["model"]["vocab"] |= {"<|endoftext|>": 50_256, "a!": 50_257}
+    merges = definition["model"]["merges"]
+    merges.insert(0, "a !" if isinstance(merges[0], str) else ["a", "!"])
+    merging = TokenizerPair(json.dumps(definition), pair.pieces)
+    plain = Plain(merging)
+    plain.a_bytes += [b"<|endoftext|>", b"a!"]
+    assert (50_257, 8) in plain.tokens("banana! b")[0]
+    assert_same_tokens(merging, plain, ["banana! b", "a! a, a."])
+
+
+def test_a_small_memory_that_forgets_its_newest_words_changes_no_token(pair, plain, monkeypatch):
+    monkeypatch.setattr(token_spans, "_MEMORY_BYTES", 5_000)
+    texts = [", ".join(prose(Random(n), 60, "east")) + ". " for n in range(10)]
+    assert_same_tokens(TokenizerPair(pair.byte_level, pair.pieces), plain, texts)
+
+
 def test_tokens_that_end_inside_a_character_get_their_own_bytes(spark, pair):
     (row,) = align_tokens(documents(spark, [(1, "a龘")]), pair).collect()
     assert [token[1:] for token in row.a_tokens] == [(0, 2), (2, 4), (4, 5)]

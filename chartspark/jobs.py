@@ -130,4 +130,6 @@ JOBS = (
     watch.watch_lab_results,
     watch.watch_log_levels,
     compaction.compact_output,
+    compaction.read_new_batches,
+    compaction.list_unused_folders,
 )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from chartspark.codes import Codes
 from chartspark.operators.id_sets import IdSet
 from chartspark.session import side_by_side
-from chartspark.sources.folders import escape_glob, read_text, write_text
+from chartspark.sources.folders import escape_glob, find, read_text, write_text
 from chartspark.sources.hospital import Hospital
 from chartspark.sources.ledger import Ledger, parts_to_keep
 
@@ -90,6 +90,17 @@ class Layout:
         return self.rows(lookup, IdSet.of(keys.select(lookup.key)))
 
 
+def unused_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The merged, rebuilt or abandoned folders of a layout, which no lookup opens any more."""
+    unused = []
+    for mark in find(spark, folder, "*/_manifest"):
+        ledger = Ledger(spark, mark.rpartition("/")[0])
+        runs = ledger.state().get("runs", [])
+        used = {run.get(field) for run in runs for field in ("name", "sources")}
+        unused += ledger.parts_other_than(used)
+    return unused
+
+
 @dataclass(frozen=True)
 class _Sorted:
     """The path, lowest key and highest key of each file in a few sorted runs."""

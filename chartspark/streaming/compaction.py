@@ -1,8 +1,9 @@
-"""Maintenance for the append-only outputs of the streaming jobs."""
+"""Reading and maintaining the append-only outputs of the streaming jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.sources.appends import FILE_BYTES, append_tables
+from chartspark.sources.layouts import unused_runs
 
 _SUMMARY = (
     "table string, files_before long, batches long, folders long, files long, bytes long, "
@@ -27,3 +28,26 @@ def compact_output(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTE
     if not reports:
         raise ValueError(f"there is no append-only table in {folder}")
     return spark.createDataFrame(reports, _SUMMARY)
+
+
+def read_new_batches(spark: SparkSession, folder: str, after_batch: int = -1) -> DataFrame:
+    """The rows that a stream has appended after a batch, each with its batch_no.
+
+    A consumer passes the highest batch_no that it has seen, and so gets every row once, also a
+    visit that arrived after higher ids. Compaction in between changes nothing, and folders that
+    hold only earlier batches are not opened.
+    """
+    tables = append_tables(spark, folder)
+    if len(tables) != 1:
+        raise ValueError(f"there are {len(tables)} append-only tables in {folder}, not one")
+    return tables[0].read_after(after_batch)
+
+
+def list_unused_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The folders of a stream's tables and layout that may be expired while it is stopped.
+
+    They still hold patient data, also rows that have since been removed from the source.
+    """
+    merged = [part for table in append_tables(spark, folder) for part in table.unused_parts()]
+    unused = merged + unused_runs(spark, f"{folder}/layout")
+    return spark.createDataFrame(zip(unused), "folder string")

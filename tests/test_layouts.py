@@ -15,6 +15,7 @@ from chartspark.plans.history.batch import patient_history_batch
 from chartspark.sources.files import write_files
 from chartspark.sources.layouts import ROWS_PER_FILE, Layout
 from chartspark.streaming import documents, watch
+from chartspark.streaming.compaction import list_unused_folders
 from tests.support.compare import column
 from tests.support.tables import (
     entry,
@@ -72,7 +73,7 @@ def test_files_that_are_replaced_again_and_again_cost_only_their_own_run(spark,
         write_table(files / f"{name}.parquet", "chart_entries", allergies(*mrns))
 
     def refreshed() -> Layout:
-        return Layout.refreshed(Hospital(spark, str(files.parent)), output, [ALLERGIES])
+        return Layout.refreshed(Hospital(spark, str(files.parent)), f"{output}/layout", [ALLERGIES])
 
     def cost_of_replacing(name: str, *mrns: int) -> int:
         held[name] = mrns
@@ -87,6 +88,10 @@ def test_files_that_are_replaced_again_and_again_cost_only_their_own_run(spark,
     assert cost_of_replacing("east", 3001, 3002) > 2000 and cost_of_replacing("west", 4001) > 2000
     assert cost_of_replacing("east", 3003) < 200 and cost_of_replacing("west") < 200
 
+    unused = {Path(folder).name for folder in column(list_unused_folders(spark, output), "folder")}
+    opened = refreshed().rows(ALLERGIES, IdSet.of(spark.range(5000))).inputFiles()
+    assert unused and not unused & {Path(file).parent.name for file in opened}
+
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_a_layout_reads_any_format_with_columns_of_its_own(spark, tmp_path, output, file_format):

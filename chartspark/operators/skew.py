@@ -97,14 +97,20 @@ def paired_join(
     each side dealt along its own axis and repeated along the other. A caller who has a table of
     ``sizes``, whose ``pairs`` add up to those of each key, spares a pass over both sides.
     """
-    sides = [side.select(*keys, F.lit(side is left).alias("is_left")) for side in (left, right)]
     if sizes is None:
+        sides = [side.select(*keys, F.lit(side is left).alias("is_left")) for side in (left, right)]
         pairs = (F.count_if("is_left") * F.count_if(~F.col("is_left"))).alias("pairs")
         sizes = sides[0].union(sides[1]).groupBy(*keys).agg(pairs)
-    hot = hot_buckets(sizes, keys, "pairs")
+    return tiled_join(left, right, keys, hot_buckets(sizes, keys, "pairs"))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: dict[int, int]
+) -> DataFrame:
+    """The same join, for a caller who has measured the ``hot_buckets`` of its pairs already."""
     if not hot:
         return left.join(right, list(keys))
-    bucket = key_bucket(keys)
+    bucket, sides = key_bucket(keys), (left, right)
     rows = [dict(s.where(bucket.isin(*hot)).groupBy(bucket).count().collect()) for s in sides]
     heights = {b: _grid_height(tiles, rows[0][b], rows[1][b]) for b, tiles in hot.items()}
     height = _slice_count(bucket, heights)

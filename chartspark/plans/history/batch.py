@@ -21,7 +21,7 @@ from chartspark.operators.name_index import persons_named
 from chartspark.operators.ordering import number_rows
 from chartspark.operators.person_index import visits_of_persons
 from chartspark.operators.selection import newest_first
-from chartspark.operators.skew import HotKeys, hot_buckets, join_summary, paired_join
+from chartspark.operators.skew import HotKeys, hot_buckets, join_summary, paired_join, tiled_join
 from chartspark.plans.history.documents import picked_documents, reading_order, store_picks
 from chartspark.profiles import HISTORY
 from chartspark.session import side_by_side
@@ -117,12 +117,12 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
 def _slots(valid: DataFrame, picks: DataFrame) -> tuple[DataFrame, HotKeys]:
     """Every request with the numbered visits of its question, and the visits that many ask for.
 
-    A pick fills one slot per call, so the stored picks tell both without running this join.
+    A pick fills one slot per call, so the stored picks tell both without running this join. A
+    question with many picks has as many slots at least, so one count serves numbering and join.
     """
-    slots = picks.withColumnRenamed("calls", "pairs")
-    callers, numbered = valid.select("request_id", "question"), reading_order(picks)
-    popular = HotKeys(["visit_id"], hot_buckets(slots, ["visit_id"], "pairs"))
-    return paired_join(callers, numbered, ["question"], slots), popular
+    busy, popular = (hot_buckets(picks, [key], "calls") for key in ("question", "visit_id"))
+    callers, numbered = valid.select("request_id", "question"), reading_order(picks, busy)
+    return tiled_join(callers, numbered, ["question"], busy), HotKeys(["visit_id"], popular)
 
 
 def _asked_persons(questions: DataFrame, named: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the visits that calls picked to their numbered documents."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from chartspark.operators.charts import SELECTION_KEYS, VISITS, charts_in, charts_of
@@ -17,9 +19,9 @@ def store_picks(picks: DataFrame, *more: str) -> DataFrame:
     return materialize(picks.select("question", "visit_date", *SELECTION_KEYS, *more), "picks")
 
 
-def reading_order(picks: DataFrame) -> DataFrame:
-    """The ``doc_no`` of each visit within its question."""
-    numbered = number_rows(picks, ["question"], history_order(), "doc_no")
+def reading_order(picks: DataFrame, hot: Collection[int] | None = None) -> DataFrame:
+    """The ``doc_no`` of each visit within its question, whose ``hot`` buckets may be known."""
+    numbered = number_rows(picks, ["question"], history_order(), "doc_no", hot)
     return numbered.select("question", "doc_no", "visit_id")
 
 

@@ -25,12 +25,13 @@ RANGE_BYTES = 16 << 20
 
 _NUMBER = pa.int64()
 _FILE = {"uri": pa.string(), "size": _NUMBER, "is_closed": pa.bool_()}
-_POSITION = {"offset": _NUMBER, "tail": pa.binary()}
+_POSITION = {"offset": _NUMBER, "head": pa.binary(), "tail": pa.binary()}
 _RANGE = pa.schema(_FILE | _POSITION | {"start": _NUMBER, "end": _NUMBER})
 _OUTCOME = {"line_count": _NUMBER, "bytes_read": _NUMBER} | _POSITION
 _LINE = {"uri": pa.string(), "start": _NUMBER, "line_no": _NUMBER, "value": pa.binary()}
 _READ = pa.schema(_LINE | _OUTCOME)
 
+_HEAD_BYTES = 1024
 _TAIL_BYTES = 64
 _STEP_BYTES = 64 << 10
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
@@ -44,14 +45,15 @@ def read_new_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The finished lines behind each file's position, and the ranges in which they were read.
 
-    A file has a ``uri``, a ``size``, and a position: the ``offset`` of a line, and the ``tail`` of
-    the bytes before it. If those are no longer there, it is another file and is read from its
-    start. Only a file that ``is_closed`` may lack the ending of its last line. With ``last_lines``,
-    the position is instead so many lines before the end of an open file, or a closed one's end.
+    A file has a ``uri``, a ``size``, and a position: the ``offset`` of a line, the ``head`` of the
+    file, and the ``tail`` of the bytes before the line. If those are no longer there, it is another
+    file and is read from its start. Only a file that ``is_closed`` may lack the ending of its last
+    line. With ``last_lines``, the position is instead so many lines before the end of an open file,
+    or a closed one's end.
 
     A range, named by uri and ``start``, has the ``line_count`` of the lines that begin in it and
-    the position behind them. The count is null if the file vanished or shrank. A line has its
-    range, its ``line_no`` there, and its raw ``value``.
+    the position behind them. The count is null if the file vanished, shrank or got another head.
+    A line has its range, its ``line_no`` there, and its raw ``value``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +94,18 @@ def _bytes(uri: str, start: int, end: int) -> bytes:
 
 
 def _position(file: dict, last_lines: int | None) -> dict:
-    uri, offset, tail = file["uri"], file["offset"], file["tail"]
+    uri, size, offset, tail = file["uri"], file["size"], file["offset"], file["tail"]
     try:
+        head = _bytes(uri, 0, min(size, _HEAD_BYTES))
+        is_other = offset > size or not head.startswith(file["head"])
         if last_lines is not None:
-            offset = file["size"] if file["is_closed"] else _back(uri, file["size"], last_lines)
-            return {"offset": offset, "tail": _bytes(uri, max(0, offset - _TAIL_BYTES), offset)}
-        if offset <= file["size"] and _bytes(uri, offset - len(tail), offset) == tail:
-            return {}
+            offset = size if file["is_closed"] else _back(uri, size, last_lines)
+            tail = _bytes(uri, max(0, offset - _TAIL_BYTES), offset)
+        elif is_other or _bytes(uri, offset - len(tail), offset) != tail:
+            offset, tail = 0, b""
     except _Changed:
         return {"offset": None}
-    return {"offset": 0, "tail": b""}
+    return {"offset": offset, "head": head, "tail": tail}
 
 
 def _back(uri: str, size: int, lines: int) -> int:
@@ -154,5 +158,7 @@ def _whole_lines(part: dict) -> tuple[int, bytes, int]:
         further = _bytes(uri, end, min(end + _STEP_BYTES, size))
         chunks.append(b"".join(further.partition(b"\n")[:2]))
         end += len(further)
+    if _bytes(uri, 0, len(part["head"])) != part["head"]:
+        raise _Changed
     data = b"".join(chunks)
     return begin, data if part["is_closed"] else data[: data.rfind(b"\n") + 1], end - start

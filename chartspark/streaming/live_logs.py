@@ -7,7 +7,8 @@ that was read, and a byte offset in the file after that, whatever that is called
 reads only new bytes, and no number of rotations between two passes repeats or loses a line.
 
 A file that is renamed or removed during a pass waits for the next one, with the later files of its
-log. The earlier ones count, so even a log that rotates during every pass advances.
+log. The earlier ones count, so even a log that rotates during every pass advances. A pass commits
+its lines and positions together, so of two that overlap, only the quicker one counts.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +23,6 @@ from chartspark.operators.logs import PARSED_COLUMNS, parse_log_lines
 from chartspark.sources.appends import AppendTable
 from chartspark.sources.byte_ranges import RANGE_BYTES, read_new_lines
 from chartspark.sources.log_files import line_text, list_log_files
-from chartspark.sources.outputs import BatchedOutput
 from chartspark.sources.schemas import ID, TEXT, columns
 from chartspark.sources.scratch import materialize, scratch_folder, scratch_step
 from chartspark.streaming.runner import start
@@ -35,10 +35,12 @@ _POSITIONS = columns(
     last_stamp=TEXT,
     lines_stored=ID,
     offset=ID,
+    head=BinaryType(),
     tail=BinaryType(),
     seen_size=ID,
     bytes_read=ID,
 )
+_UNOPENED = {"offset": 0, "head": b"", "tail": b""}
 _STAMP = r"-([0-9]{8}T[0-9]{6}\.[0-9]{3})"
 
 
@@ -72,14 +74,12 @@ def follow_logs(
 
 
 def read_followed(spark: SparkSession, output: str) -> DataFrame:
-    return _tables(spark, output)[0].read(_LINES)
+    return _lines_table(spark, output).read(_LINES)
 
 
 def read_positions(spark: SparkSession, output: str) -> DataFrame:
     """How far each log has been stored, and the bytes_read by the last pass that moved it."""
-    lines, positions = _tables(spark, output)
-    last = lines.last_batch()
-    return positions.read(_POSITIONS, only=[] if last is None else [last])
+    return _lines_table(spark, output).progress(_POSITIONS)[1]
 
 
 def _catch_up(
@@ -89,23 +89,22 @@ def _catch_up(
     last_lines: int | None,
     range_bytes: int,
 ) -> None:
-    """One pass. It counts once its lines are appended, which is why the positions go first."""
-    lines_table, positions_table = _tables(spark, output)
-    last, positions = lines_table.last_batch(), read_positions(spark, output)
+    """One pass, as the batch after the one whose positions it starts from."""
+    table = _lines_table(spark, output)
+    last, positions = table.progress(_POSITIONS)
     listing = materialize(_stamped(list_files()), "listing")
     unread = materialize(_unread(listing, positions), "unread")
     if unread.isEmpty() and last is not None:
         return
     lines, ranges = read_new_lines(unread, last_lines if last is None else None, range_bytes)
     rotated = _stamped(list_files()).dropna(subset="stamp").join(listing, "uri", "left_anti")
-    ranges = materialize(_sound(ranges.join(unread.drop("offset", "tail"), "uri"), rotated), "read")
+    ranges = materialize(_sound(ranges.join(unread.drop(*_UNOPENED), "uri"), rotated), "read")
 
     number = 0 if last is None else last + 1
-    unmoved = positions.join(ranges, _LOG, "left_anti")
-    positions_table.batch(number).publish(_positions_after(ranges).unionByName(unmoved))
+    reached = _positions_after(ranges).unionByName(positions.join(ranges, _LOG, "left_anti"))
     line_seq = (F.col("lines_before") + F.col("line_no")).alias("line_seq")
     placed = lines.join(ranges, ["uri", "start"]).select(*_LOG, line_seq, "file_name", line_text())
-    lines_table.append(number, parse_log_lines(placed).drop("file_name"))
+    table.append(number, parse_log_lines(placed).drop("file_name"), reached)
 
 
 def _stamped(files: DataFrame) -> DataFrame:
@@ -119,13 +118,16 @@ def _unread(listing: DataFrame, positions: DataFrame) -> DataFrame:
     is_read = F.coalesce(F.col("stamp") <= F.col("last_stamp"), F.lit(False))
     written = Window.partitionBy(*_LOG).orderBy(F.asc_nulls_last("stamp"))
     resumes = (F.row_number().over(written) == 1) & F.isnotnull("offset")
+    position = {
+        name: F.when(F.col("resumes"), F.col(name)).otherwise(unopened)
+        for name, unopened in _UNOPENED.items()
+    }
     return (
         listing.join(positions.drop("bytes_read"), _LOG, "left")
         .where(~is_read)
         .withColumn("resumes", resumes)
         .where("is_closed OR NOT resumes OR size != seen_size")
-        .withColumn("offset", F.when(F.col("resumes"), F.col("offset")).otherwise(0))
-        .withColumn("tail", F.when(F.col("resumes"), F.col("tail")).otherwise(b""))
+        .withColumns(position)
         .fillna(0, "lines_stored")
     )
 
@@ -145,8 +147,9 @@ def _sound(ranges: DataFrame, rotated: DataFrame) -> DataFrame:
 
 
 def _positions_after(ranges: DataFrame) -> DataFrame:
-    in_current = F.when(~F.col("is_closed"), F.struct("offset", "tail", "size"))
-    unopened = F.struct(F.lit(0).alias("offset"), F.lit(b"").alias("tail"), F.lit(0).alias("size"))
+    in_current = F.when(~F.col("is_closed"), F.struct(*_UNOPENED, "size"))
+    at_start = (F.lit(value).alias(name) for name, value in _UNOPENED.items())
+    unopened = F.struct(*at_start, F.lit(0).alias("size"))
     logs = ranges.groupBy(*_LOG).agg(
         F.max(F.greatest("stamp", "last_stamp")).alias("last_stamp"),
         F.max(F.col("lines_before") + F.col("line_count")).alias("lines_stored"),
@@ -156,5 +159,5 @@ def _positions_after(ranges: DataFrame) -> DataFrame:
     return logs.select("*", "current.*").drop("current").withColumnRenamed("size", "seen_size")
 
 
-def _tables(spark: SparkSession, output: str) -> tuple[AppendTable, BatchedOutput]:
-    return AppendTable(spark, f"{output}/lines"), BatchedOutput(spark, f"{output}/positions")
+def _lines_table(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/lines")

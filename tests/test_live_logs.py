@@ -38,6 +38,7 @@ class Gateway:
         """A pass in which the files change after they were listed, and before they are read."""
 
         def changing_first(*arguments):
+            patch.undo()
             change()
             return byte_ranges.read_new_lines(*arguments)
 
@@ -51,6 +52,12 @@ class Gateway:
         return [row.line_text for row in rows]
 
 
+def heartbeats(*seconds: int) -> bytes:
+    """Lines of one length that differ only near their start."""
+    lines = (f"[2026-09-10T00:00:{second:02d}.000Z] [INFO] {'alive ' * 20}\n" for second in seconds)
+    return "".join(lines).encode()
+
+
 @pytest.fixture
 def gateway(spark, tmp_path):
     return Gateway(spark, tmp_path)
@@ -77,7 +84,7 @@ def test_appends_and_rotations_give_each_line_once(gateway):
 
 def test_a_stopped_pass_is_made_again(gateway, monkeypatch):
     gateway.append(b"a\n")
-    for table in ("/positions/", "/lines/"):
+    for table in ("/parts/rows-", "/parts/progress-"):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
             fail_when_writing(patch, table)
             gateway.follow()
@@ -119,6 +126,31 @@ def test_following_can_begin_at_the_last_lines_and_notices_a_replaced_file(gatew
     assert gateway.follow(last_lines=2, range_bytes=9_000)[2:] == ["x", "y" * 80_000, "z"]
 
 
+def test_two_followers_that_overlap_store_each_line_once(gateway):
+    gateway.append(b"a\n")
+    assert gateway.follow_while(lambda: (gateway.append(b"b\n"), gateway.follow())) == ["a", "b"]
+    gateway.append(b"c\n")
+    assert gateway.follow() == ["a", "b", "c"]
+
+
+def test_the_offset_of_an_expired_file_is_not_applied_to_a_successor_that_looks_alike(gateway):
+    gateway.append(heartbeats(1, 2))
+    gateway.follow()
+    gateway.rotate(10).unlink()
+    gateway.append(heartbeats(3, 4, 5))
+    assert gateway.follow() == heartbeats(1, 2, 3, 4, 5).decode().splitlines()
+
+
+def test_no_line_is_taken_from_a_file_that_is_rewritten_after_its_ranges_were_cut(tmp_path):
+    path = tmp_path / "api.out.log"
+    file = {"uri": path.as_uri(), "offset": 0, "head": b"", "tail": b"", "is_closed": False}
+    file["size"] = path.write_bytes(heartbeats(1, 2))
+    ranges = byte_ranges._ranges(file | byte_ranges._position(file, None), 100)
+    path.write_bytes(heartbeats(3, 4, 5))
+    read = [batch for part in ranges for batch in byte_ranges._read_range(part)]
+    assert [batch["line_count"].to_pylist() for batch in read] == [[None]] * len(ranges)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text("aé\n\r", max_size=12), max_size=5), st.integers(1, 9), st.booleans())
 def test_any_appends_and_ranges_give_the_lines_of_the_whole_file(
@@ -127,11 +159,11 @@ def test_any_appends_and_ranges_give_the_lines_of_the_whole_file(
     path, text = tmp_path_factory.mktemp("log") / "file", "".join(appends)
     data, found = ("\ufeff" * has_mark + text).encode(), []
     path.write_bytes(data)
-    file = {"uri": path.as_uri(), "offset": 0, "tail": b""}
+    file = {"uri": path.as_uri(), "offset": 0, "head": b"", "tail": b""}
     for size in [*accumulate(map(len, appends)), None]:
         file |= {"size": len(data) if size is None else size, "is_closed": size is None}
         for part in byte_ranges._ranges(file | byte_ranges._position(file, None), range_bytes):
             (outcome,), lines = (batch.to_pylist() for batch in byte_ranges._read_range(part))
             found += [line["value"].decode() for line in lines]
-            file |= {name: outcome[name] for name in ("offset", "tail") if lines}
+            file |= {name: outcome[name] for name in ("offset", "head", "tail") if lines}
     assert found == (text.removesuffix("\n").split("\n") if text else [])

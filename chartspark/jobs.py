@@ -131,5 +131,6 @@ JOBS = (
     watch.watch_log_levels,
     compaction.compact_output,
     compaction.read_new_batches,
+    compaction.purge_layout,
     compaction.list_unused_folders,
 )

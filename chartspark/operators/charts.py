@@ -9,7 +9,7 @@ from chartspark.functions.clinical import is_current_allergy, is_kind, is_live,
 from chartspark.operators.id_sets import IdSet
 from chartspark.session import side_by_side
 from chartspark.sources.hospital import Hospital
-from chartspark.sources.layouts import Layout, Lookup
+from chartspark.sources.layouts import Layout, Lookup, origin
 from chartspark.sources.schemas import padded
 from chartspark.sources.scratch import materialize
 
@@ -31,11 +31,11 @@ _SELECTIVE_SHARE = 0.25
 
 
 def _allergies(entries: DataFrame, _: Codes) -> DataFrame:
-    return entries.where(is_current_allergy()).select("kind", "mrn", "allergen")
+    return entries.where(is_current_allergy()).select("kind", "mrn", "allergen", *origin(entries))
 
 
 def _insured(visits: DataFrame, codes: Codes) -> DataFrame:
-    payers = visits.select("registration_no", "business_partner_name", "customer_type")
+    payers = visits.select("registration_no", "business_partner_name", "customer_type", *origin(visits))
     return payers.where(is_state_insured(codes))
 
 

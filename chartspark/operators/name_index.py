@@ -12,24 +12,27 @@ from chartspark.operators.text_match import (
     rarest_grams,
     verified_matches,
 )
-from chartspark.sources.layouts import Layout, Lookup
+from chartspark.sources.layouts import Layout, Lookup, origin
 from chartspark.sources.scratch import materialize
 
 
 def _names(persons: DataFrame, _: object = None) -> DataFrame:
-    texts = named_persons(persons).select("person_key", F.lower("full_name").alias("text"))
+    named = named_persons(persons, *origin(persons))
+    texts = named.withColumn("text", F.lower("full_name")).drop("full_name")
     return texts.dropna().withColumn("text_hash", F.xxhash64("text"))
 
 
 def _postings(persons: DataFrame, _: object = None) -> DataFrame:
-    return all_postings(_names(persons).drop("person_key").distinct())
+    return all_postings(_names(persons).drop("person_key").distinct(), *origin(persons))
+
+
+def _gram_counts(persons: DataFrame, _: object = None) -> DataFrame:
+    return _postings(persons).groupBy("gram", *origin(persons)).count()
 
 
 NAMES = Lookup("names", "persons", "text_hash", _names)
 GRAMS = Lookup("name_grams", "persons", "gram", _postings)
-GRAM_COUNTS = Lookup(
-    "name_gram_counts", "persons", "gram", lambda rows, _: _postings(rows).groupBy("gram").count()
-)
+GRAM_COUNTS = Lookup("name_gram_counts", "persons", "gram", _gram_counts)
 NAME_LOOKUPS = NAMES, GRAMS, GRAM_COUNTS
 
 

@@ -6,18 +6,21 @@ from chartspark.codes import Codes
 from chartspark.functions.clinical import took_place
 from chartspark.operators.charts import SELECTION_KEYS
 from chartspark.operators.selection import registered_persons, registrations_of, visits_of
-from chartspark.sources.layouts import Layout, Lookup
+from chartspark.sources.layouts import Layout, Lookup, origin
 from chartspark.sources.scratch import materialize
 
 
 def _dated(visits: DataFrame, codes: Codes) -> DataFrame:
     held = visits.where(took_place(codes))
-    return held.select("registration_id", "visit_date", "visit_time", *SELECTION_KEYS)
+    dated = "registration_id", "visit_date", "visit_time"
+    return held.select(*dated, *SELECTION_KEYS, *origin(visits))
 
 
-REGISTRATIONS = Lookup(
-    "registrations", "registrations", "person_key", lambda rows, _: registered_persons(rows)
-)
+def _owned(registrations: DataFrame, _: Codes) -> DataFrame:
+    return registered_persons(registrations, *origin(registrations))
+
+
+REGISTRATIONS = Lookup("registrations", "registrations", "person_key", _owned)
 VISIT_DATES = Lookup("visit_dates", "visits", "registration_id", _dated)
 PERSON_LOOKUPS = REGISTRATIONS, VISIT_DATES
 

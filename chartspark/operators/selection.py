@@ -23,10 +23,10 @@ def history_order() -> list[Column]:
     return [F.asc("mrn"), F.desc("visit_date"), F.desc("visit_id")]
 
 
-def registered_persons(registrations: DataFrame) -> DataFrame:
+def registered_persons(registrations: DataFrame, *kept: str) -> DataFrame:
     """Each registration's ``person_key``: its mrn or, only without one, its guest."""
     key = F.coalesce(F.col("mrn").cast("string"), join_parts(F.lit(_GUEST), "guest_id"))
-    return registrations.select("registration_id", key.alias("person_key"))
+    return registrations.select("registration_id", key.alias("person_key"), *kept)
 
 
 def registrations_of(registrations: DataFrame, persons: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def visits_of(visits: DataFrame, registered: DataFrame) -> DataFrame:
     return visits.join(stored, "registration_id")
 
 
-def named_persons(persons: DataFrame) -> DataFrame:
+def named_persons(persons: DataFrame, *kept: str) -> DataFrame:
     """The ``person_key`` and name of every patient and guest, whose numbers may overlap."""
-    key = join_parts(F.when(is_kind("guest"), _GUEST), "person_id")
-    return persons.where(is_kind("patient", "guest")).select(key.alias("person_key"), "full_name")
+    key = join_parts(F.when(is_kind("guest"), _GUEST), "person_id").alias("person_key")
+    return persons.where(is_kind("patient", "guest")).select(key, "full_name", *kept)
 
 
 def last_visits(visits: DataFrame, per: str, count: int | None) -> DataFrame:

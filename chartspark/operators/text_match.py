@@ -40,9 +40,9 @@ def find_containing(
     return verified_matches(candidate_pairs(postings, rarest), texts, key, wildcards=wildcards)
 
 
-def all_postings(texts: DataFrame) -> DataFrame:
+def all_postings(texts: DataFrame, *kept: str) -> DataFrame:
     """The ``text_hash`` of each text under every ``gram`` that any pattern could ask for."""
-    return _postings(texts, dict.fromkeys(_GRAM_LENGTHS))
+    return _postings(texts, dict.fromkeys(_GRAM_LENGTHS), *kept)
 
 
 def pattern_grams(patterns: DataFrame, *, wildcards: bool) -> DataFrame:
@@ -74,13 +74,13 @@ def verified_matches(
     return materialize(matches.select(key, "pattern"), "matches")
 
 
-def _postings(texts: DataFrame, lengths: dict[int, int | None]) -> DataFrame:
+def _postings(texts: DataFrame, lengths: dict[int, int | None], *kept: str) -> DataFrame:
     """Hashes only, so a long text is not copied per gram. ``lengths[0]`` ends the length grams."""
     text = F.col("text")
     reached = F.sequence(F.lit(0), F.least(F.length(text), F.lit(lengths.get(0))))
     kinds = [_grams(text, F.lit(n)) if n else F.transform(reached, _length_gram) for n in lengths]
     grams = F.explode(F.array_distinct(F.concat(*kinds))).alias("gram")
-    return texts.select("text_hash", grams).withColumn("gram", F.xxhash64("gram"))
+    return texts.select("text_hash", grams, *kept).withColumn("gram", F.xxhash64("gram"))
 
 
 def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:

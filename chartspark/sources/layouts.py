@@ -4,13 +4,15 @@ A source can be sorted by one key at most, so finding a few patients' allergies
 it takes a whole scan. A stream would pay that for every batch. A layout pays once: it is cut into
 small files of known key ranges, and a lookup opens only those that can hold one of its keys.
 
-The files form a few sorted runs, and each run lists the source files that it was made from. So an
-added file costs a small run, and a changed or removed one costs only the run that held its rows.
+The files form a few sorted runs, and each row names the version of the source file that it came
+from. An added file costs a small run. The rows of a changed or removed one are withdrawn: lookups
+skip them, and their run is rewritten only once it has lost half. So on average a refresh costs
+what changed, however large the relation is.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -27,6 +29,7 @@ from chartspark.session import side_by_side
 from chartspark.sources.folders import escape_glob, find, read_text, write_text
 from chartspark.sources.hospital import Hospital
 from chartspark.sources.ledger import Ledger, parts_to_keep
+from chartspark.sources.scratch import materialize
 
 # Session setting: the rows in one file of a layout, which is what one key costs at most to find.
 ROWS_PER_FILE = "spark.chartspark.layoutFileRows"
@@ -34,14 +37,18 @@ _DEFAULT_ROWS_PER_FILE = 100_000
 # Beyond so many, files grow instead. This bounds the key ranges that are collected and shipped.
 _MOST_FILES = 65_536
 _PAGE_ROWS = 2_000
-_SOURCES = "file long, size long, modified timestamp"
+_ORIGIN = "source_version"
+_SOURCES = f"file long, size long, modified timestamp, {_ORIGIN} long"
+# A run is rewritten once this share of its source files' bytes has been withdrawn.
+_MOST_WITHDRAWN = 0.5
 
 
 @dataclass(frozen=True)
 class Lookup:
     """Rows that are made from a relation and found by a whole number or text, their ``key``.
 
-    ``derive`` gets the relation a few files at a time, so any part must make sense by itself.
+    ``derive`` gets the relation a few files at a time. It must keep their ``origin``, and make
+    each row from one file alone.
     """
 
     name: str
@@ -50,6 +57,11 @@ class Lookup:
     derive: Callable[[DataFrame, Codes], DataFrame] = lambda rows, codes: rows
 
 
+def origin(rows: DataFrame) -> list[str]:
+    """The column that ties rows to their source file, if they are on their way into a layout."""
+    return [name for name in rows.columns if name == _ORIGIN]
+
+
 class Layout:
     """Answers lookups on a hospital: from stored copies where it has them, else from the source."""
 
@@ -70,7 +82,7 @@ class Layout:
 
         def refresh(lookup: Lookup) -> _Sorted:
             ledger = Ledger(hospital.spark, f"{folder}/{lookup.name}")
-            return _Runs(hospital, lookup, ledger).refreshed(listings[lookup.relation])
+            return _refreshed(hospital, lookup, ledger, listings[lookup.relation])
 
         steps = (partial(refresh, lookup) for lookup in on_files)
         return cls(hospital, dict(zip(on_files, side_by_side(hospital.spark, *steps))))
@@ -91,27 +103,35 @@ class Layout:
 
 
 def unused_runs(spark: SparkSession, folder: str) -> list[str]:
-    """The merged, rebuilt or abandoned folders of a layout, which no lookup opens any more."""
+    """The merged, rewritten or abandoned folders of a layout, which no lookup opens any more."""
     unused = []
-    for mark in find(spark, folder, "*/_manifest"):
-        ledger = Ledger(spark, mark.rpartition("/")[0])
-        runs = ledger.state().get("runs", [])
-        used = {run.get(field) for run in runs for field in ("name", "sources")}
-        unused += ledger.parts_other_than(used)
+    for ledger in _ledgers(spark, folder):
+        state = ledger.state()
+        used = {run.get(field) for run in state.get("runs", []) for field in ("name", "sources")}
+        unused += ledger.parts_other_than(used.union(state.get("withdrawn", [])))
     return unused
 
 
+def purge_runs(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Rewrite the runs that hold withdrawn rows without them, and count those rows by lookup."""
+    ledgers = _ledgers(spark, folder)
+    purged = side_by_side(spark, *(partial(_purge, ledger) for ledger in ledgers))
+    return {ledger.folder.rpartition("/")[2]: rows for ledger, rows in zip(ledgers, purged)}
+
+
+def _ledgers(spark: SparkSession, folder: str) -> list[Ledger]:
+    return [Ledger(spark, mark.rpartition("/")[0]) for mark in find(spark, folder, "*/_manifest")]
+
+
 @dataclass(frozen=True)
 class _Sorted:
     """The path, lowest key and highest key of each file in a few sorted runs."""
 
-    spark: SparkSession
-    schema: StructType
+    runs: "_Runs"
     files: list[tuple]
 
     def near(self, ids: IdSet) -> DataFrame:
-        paths = map(escape_glob, _files_with(self.files, ids))
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.runs.current_rows(_files_with(self.files, ids)).drop(_ORIGIN)
 
 
 def _files_with(files: list[tuple], ids: IdSet) -> list[str]:
@@ -147,86 +167,156 @@ class _Listing:
         listed = hospital.spark.read.load(location, "binaryFile", recursiveFileLookup="true")
         facts = "xxhash64(file_path)", "file_size", "file_modification_time"
         files = listed.select("_metadata.*").selectExpr(*facts).toDF("file", "size", "modified")
-        count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        files = files.withColumn(_ORIGIN, F.xxhash64(*files.columns))
+        count, mixed = files.agg(F.count("*"), F.bit_xor(_ORIGIN)).first()
         return cls(files, f"{count}:{mixed}")
 
 
+def _refreshed(hospital: Hospital, lookup: Lookup, ledger: Ledger, listing: _Listing) -> _Sorted:
+    state, codes = ledger.state(), repr(hospital.codes)
+    is_usable = state.get("codes") == codes and "withdrawn" in state
+    if not is_usable or state["digest"] != listing.digest:
+        runs = state["runs"] if is_usable else []
+        updated = _updated(hospital, lookup, ledger, runs, listing.files)
+        state = {"codes": codes, "digest": listing.digest, "key": lookup.key, **updated}
+        ledger.commit(lambda _: state)
+    parts = (ledger.part(run["name"]) for run in state["runs"])
+    stored = [file for part in parts for file in _files_of(hospital.spark, part)]
+    return _Sorted(_Runs.of(ledger, state), stored)
+
+
+def _updated(
+    hospital: Hospital, lookup: Lookup, ledger: Ledger, runs: list[dict], files: DataFrame
+) -> dict:
+    """Withdraw the files that are gone, and write one more run.
+
+    It holds the new files, what is left of the runs that have lost half, and the runs that those
+    two outweigh. Only the new files are read from the source.
+    """
+    new = materialize(files.subtract(_sources(ledger, runs)) if runs else files, "new-files")
+    # Listed after the files were, so that it holds all of them.
+    rows = _derived(hospital.reopened(), lookup, new)
+    runs, withdrawn = _withdraw(ledger, runs, files)
+    worn = [run for run in runs if run["lost"] >= _MOST_WITHDRAWN]
+    sound = sorted((run for run in runs if run not in worn), key=itemgetter("rows"), reverse=True)
+
+    left = sum(math.ceil(run["rows"] * (1 - run["lost"])) for run in worn)
+    sizes = [*(run["rows"] for run in sound), rows.count() + left]
+    kept = sound[: parts_to_keep(sizes)]
+    merged = [run for run in sound[len(kept) :] + worn if run["lost"] < 1]
+    store = _Runs(ledger, lookup.key, rows.schema, withdrawn)
+    if merged:
+        old_rows, old_files = store.rest_of(merged)
+        rows, new = rows.union(old_rows), new.union(old_files)
+    return {
+        "schema": store.schema.jsonValue(),
+        "runs": [*kept, store.write(rows, new, sum(sizes[len(kept) :]))],
+        "withdrawn": withdrawn if any(run["lost"] for run in kept) else [],
+    }
+
+
+def _derived(hospital: Hospital, lookup: Lookup, files: DataFrame) -> DataFrame:
+    """The lookup's rows from a stored list of source files; their time spares opening old ones."""
+    (since,) = files.agg(F.min(F.unix_micros("modified"))).fillna(0).first()
+    source = hospital[lookup.relation]
+    recent = source.where(f"_metadata.file_modification_time >= timestamp_micros({since})")
+    marked = recent.withColumn("file", F.xxhash64("_metadata.file_path"))
+    own = marked.join(files.select("file", _ORIGIN), "file").drop("file")
+    rows = lookup.derive(own, hospital.codes)
+    if not origin(rows):
+        raise ValueError(f"the lookup {lookup.name} does not keep the origin of its rows")
+    return rows.dropna(subset=lookup.key)
+
+
+def _withdraw(ledger: Ledger, runs: list[dict], files: DataFrame) -> tuple[list[dict], list[str]]:
+    """The runs with the share that each has ``lost``, and the part that lists the lost files."""
+    if not runs:
+        return [], []
+    listed = files.select(_ORIGIN, F.lit(True).alias("is_listed"))
+    part = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    sources = _sources(ledger, runs).withColumn("part", part).join(listed, _ORIGIN, "left")
+    is_gone, weight = F.isnull("is_listed"), F.col("size") + 1
+    share = F.sum(F.when(is_gone, weight).otherwise(0)) / F.sum(weight)
+    shares = dict(sources.groupBy("part").agg(share).collect())
+    runs = [run | {"lost": shares.get(run["sources"], 1)} for run in runs]
+    if all(run["lost"] in (0, 1) for run in runs):
+        return runs, []
+    name, location = ledger.new_part("withdrawn")
+    sources.where(is_gone).select(_ORIGIN).write.parquet(location)
+    return runs, [name]
+
+
+def _purge(ledger: Ledger) -> int:
+    """A purge that a refresh has overtaken starts again from the newer state."""
+    while (state := ledger.state()).get("withdrawn"):
+        store, runs = _Runs.of(ledger, state), state["runs"]
+        worn, whole = [run for run in runs if run["lost"]], [run for run in runs if not run["lost"]]
+        before = sum(run["rows"] for run in worn)
+        rest = store.write(*store.rest_of(worn), before)
+        purged = state | {"runs": [*whole, rest], "withdrawn": []}
+        if ledger.commit(lambda newest: purged if newest == state else None):
+            return before - rest["rows"]
+    return 0
+
+
 @dataclass(frozen=True)
 class _Runs:
-    """The stored runs of one lookup; each has a ``name``, its ``sources`` and its ``rows``."""
+    """Reads and writes the runs of one lookup, without the files in the ``withdrawn`` parts.
+
+    A run has a ``name``, its ``sources``, its number of ``rows`` and the share it has ``lost``.
+    """
 
-    hospital: Hospital
-    lookup: Lookup
     ledger: Ledger
+    key: str
+    schema: StructType
+    withdrawn: list[str]
 
-    def refreshed(self, listing: _Listing) -> _Sorted:
-        spark, state, codes = self.hospital.spark, self.ledger.state(), repr(self.hospital.codes)
-        is_usable = state.get("codes") == codes and "digest" in state
-        if not is_usable or state["digest"] != listing.digest:
-            updated = self._updated(state["runs"] if is_usable else [], listing.files)
-            state = {"codes": codes, "digest": listing.digest, **updated}
-            self.ledger.commit(lambda _: state)
-        parts = (self.ledger.part(run["name"]) for run in state["runs"])
-        stored = [file for part in parts for file in _files_of(spark, part)]
-        return _Sorted(spark, StructType.fromJson(state["schema"]), stored)
-
-    def _updated(self, runs: list[dict], files: DataFrame) -> dict:
-        """Write one more run, of the new files and the runs that they outweigh, and name them all.
-
-        What is left of runs that lost a file is written apart from the new files. A file that is
-        replaced again and again, such as today's, thus stays in a small run.
-        """
-        # Listed after the files were, so that it holds all of them.
-        source = self.hospital.reopened()[self.lookup.relation]
-        new = files.subtract(self._sources(runs)) if runs else files
-        spoilt = [run for run in runs if not self._sources([run]).subtract(files).isEmpty()]
-        runs = [run for run in runs if run not in spoilt]
-        if spoilt:
-            unchanged = self._sources(spoilt).intersect(files)
-            remaining = self._derived(source, unchanged)
-            runs.append(self._written(remaining, remaining.count(), unchanged))
-        runs.sort(key=itemgetter("rows"), reverse=True)
-
-        rows = self._derived(source, new)
-        sizes = [*(run["rows"] for run in runs), rows.count()]
-        kept = min(parts_to_keep(sizes), len(runs))
-        merged = rows.union(self._read(rows.schema, [run["name"] for run in runs[kept:]]))
-        run = self._written(merged, sum(sizes[kept:]), new.union(self._sources(runs[kept:])))
-        return {"schema": rows.schema.jsonValue(), "runs": [*runs[:kept], run]}
-
-    def _derived(self, source: DataFrame, files: DataFrame) -> DataFrame:
-        """The lookup's rows from some of the source's files; their time spares opening old ones."""
-        (since,) = files.agg(F.min(F.unix_micros("modified"))).fillna(0).first()
-        recent = source.where(f"_metadata.file_modification_time >= timestamp_micros({since})")
-        marked = recent.withColumn("file", F.xxhash64("_metadata.file_path"))
-        own = marked.join(files, "file", "left_semi").drop("file")
-        return self.lookup.derive(own, self.hospital.codes).dropna(subset=self.lookup.key)
-
-    def _written(self, rows: DataFrame, count: int, files: DataFrame) -> dict:
-        (name, location), (sources, listing) = self.ledger.new_part(), self.ledger.new_part()
-        _write_run(rows, count, self.lookup.key, location)
+    @classmethod
+    def of(cls, ledger: Ledger, state: dict) -> "_Runs":
+        return cls(ledger, state["key"], StructType.fromJson(state["schema"]), state["withdrawn"])
+
+    def current_rows(self, paths: list[str]) -> DataFrame:
+        return self._current(_read(self.ledger.spark, self.schema, paths))
+
+    def rest_of(self, runs: list[dict]) -> tuple[DataFrame, DataFrame]:
+        """The rows and the source files that some runs have not lost."""
+        rows = self.current_rows([self.ledger.part(run["name"]) for run in runs])
+        return rows, self._current(_sources(self.ledger, runs))
+
+    def write(self, rows: DataFrame, files: DataFrame, expected_rows: int) -> dict:
+        (name, location), (sources, listing) = map(self.ledger.new_part, ("rows", "sources"))
+        count = _write_run(rows, expected_rows, self.key, location)
         files.write.parquet(listing)
-        return {"name": name, "sources": sources, "rows": count}
+        return {"name": name, "sources": sources, "rows": count, "lost": 0}
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if not self.withdrawn:
+            return rows
+        gone = _read(self.ledger.spark, f"{_ORIGIN} long", map(self.ledger.part, self.withdrawn))
+        return rows.join(gone, _ORIGIN, "left_anti").select(*rows.columns)
+
+
+def _sources(ledger: Ledger, runs: list[dict]) -> DataFrame:
+    return _read(ledger.spark, _SOURCES, (ledger.part(run["sources"]) for run in runs))
 
-    def _sources(self, runs: list[dict]) -> DataFrame:
-        return self._read(_SOURCES, [run["sources"] for run in runs])
 
-    def _read(self, schema: StructType | str, parts: list[str]) -> DataFrame:
-        return self.hospital.spark.read.schema(schema).parquet(*map(self.ledger.part, parts))
+def _read(spark: SparkSession, schema: StructType | str, paths: Iterable[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
-def _write_run(rows: DataFrame, count: int, key: str, location: str) -> None:
-    """The hash in the order lets a hot key spread over tasks and files."""
+def _write_run(rows: DataFrame, expected_rows: int, key: str, location: str) -> int:
+    """Store and count the rows. The hash in the order spreads a hot key over tasks and files."""
     spark = rows.sparkSession
     wanted = int(spark.conf.get(ROWS_PER_FILE, str(_DEFAULT_ROWS_PER_FILE)))
     options = {
-        "maxRecordsPerFile": max(wanted, math.ceil(count / _MOST_FILES)),
+        "maxRecordsPerFile": max(wanted, math.ceil(expected_rows / _MOST_FILES)),
         "parquet.page.row.count.limit": _PAGE_ROWS,
     }
     rows.orderBy(key, F.hash(*rows.columns)).write.options(**options).parquet(location)
-    written = spark.read.schema(rows.schema).parquet(location)
-    ranges = written.groupBy("_metadata.file_name").agg(F.min(key), F.max(key)).collect()
-    write_text(spark, f"{location}/_ranges.json", json.dumps(ranges))
+    by_file = _read(spark, rows.schema, [location]).groupBy("_metadata.file_name")
+    files = by_file.agg(F.min(key), F.max(key), F.count("*")).collect()
+    write_text(spark, f"{location}/_ranges.json", json.dumps([keys for *keys, _ in files]))
+    return sum(count for *_, count in files)
 
 
 def _files_of(spark: SparkSession, location: str) -> list[tuple]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartspark.sources.appends import FILE_BYTES, append_tables
-from chartspark.sources.layouts import unused_runs
+from chartspark.sources.layouts import purge_runs, unused_runs
 
 _SUMMARY = (
     "table string, files_before long, batches long, folders long, files long, bytes long, "
@@ -43,6 +43,19 @@ def read_new_batches(spark: SparkSession, folder: str, after_batch: int = -1) ->
     return tables[0].read_after(after_batch)
 
 
+def purge_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the rows of changed and removed source files out of a stream's layout, and count them.
+
+    Lookups skip such rows from the stream's next batch on, but they stay stored. After this job
+    they are only in the folders of ``list_unused_folders``, so expiring those erases them from the
+    layout. No lookup's result changes, also if this job is stopped or the stream runs beside it.
+    """
+    purged = purge_runs(spark, f"{folder}/layout")
+    if not purged:
+        raise ValueError(f"there is no layout in {folder}")
+    return spark.createDataFrame(list(purged.items()), "lookup string, rows_purged long")
+
+
 def list_unused_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The folders of a stream's tables and layout that may be expired while it is stopped.
 

@@ -1,5 +1,6 @@
 """Layouts and lots give the rows of the source, at a cost that does not grow with it."""
 
+from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -13,9 +14,9 @@ from chartspark.operators.name_index import NAME_LOOKUPS, persons_named
 from chartspark.plans.extract.backfill import extract_paged_backfill
 from chartspark.plans.history.batch import patient_history_batch
 from chartspark.sources.files import write_files
-from chartspark.sources.layouts import ROWS_PER_FILE, Layout
+from chartspark.sources.layouts import ROWS_PER_FILE, Layout, Lookup
 from chartspark.streaming import documents, watch
-from chartspark.streaming.compaction import list_unused_folders
+from chartspark.streaming.compaction import list_unused_folders, purge_layout
 from tests.support.compare import column
 from tests.support.tables import (
     entry,
@@ -40,6 +41,44 @@ def patients(*names: str | None, first: int = 1) -> list[dict]:
     return [{"kind": "patient", "person_id": n, "full_name": name} for n, name in numbered]
 
 
+class Archive:
+    """Files of allergies that come, change and go, and the layout that follows them."""
+
+    def __init__(self, spark, source: Path, output: str):
+        self.hospital, self.layout = Hospital(spark, str(source)), f"{output}/layout"
+        self.files, self.mrns = source / "chart_entries.parquet", {}
+
+    def write(self, name: str, mrns: Sequence[int]) -> None:
+        self.mrns[name] = mrns
+        write_table(self.files / f"{name}.parquet", "chart_entries", allergies(*mrns))
+
+    def hide(self, name: str) -> None:
+        (self.files / f"{name}.parquet").rename(self.files.parent / name)
+
+    def restore(self, name: str) -> None:
+        (self.files.parent / name).rename(self.files / f"{name}.parquet")
+
+    def refreshed(self) -> Layout:
+        return Layout.refreshed(self.hospital, self.layout, [ALLERGIES])
+
+    def found(self):
+        return self.refreshed().rows(ALLERGIES, IdSet.of(self.hospital.spark.range(5000)))
+
+    def assert_found(self) -> None:
+        present = (self.mrns[file.stem] for file in self.files.iterdir())
+        assert column(self.found(), "mrn") == sorted(chain(*present))
+
+
+@pytest.fixture
+def archive(spark, tmp_path, output):
+    """One large file and two small ones, which the layout holds in a single run."""
+    archive = Archive(spark, tmp_path / "source", output)
+    for name, mrns in {"old": range(2000), "east": [3000], "west": [4000]}.items():
+        archive.write(name, mrns)
+    archive.refreshed()
+    return archive
+
+
 def test_a_layout_follows_added_and_removed_files_and_opens_few_of_its_own(spark, tmp_path, output):
     files = tmp_path / "source" / "chart_entries.parquet"
     write_table(files / "old.parquet", "chart_entries", allergies(*range(2000), *[7] * 300, None))
@@ -66,31 +105,47 @@ def test_a_layout_follows_added_and_removed_files_and_opens_few_of_its_own(spark
     assert column(found(refreshed()), "mrn") == [2707] * 3
 
 
-def test_files_that_are_replaced_again_and_again_cost_only_their_own_run(spark, tmp_path, output):
-    files = tmp_path / "source" / "chart_entries.parquet"
-    held = {"archive": range(2000), "east": [3000], "west": [4000]}
-    for name, mrns in held.items():
-        write_table(files / f"{name}.parquet", "chart_entries", allergies(*mrns))
+def test_a_changed_file_costs_only_its_own_rows_also_the_first_time(spark, output, archive):
+    for name, mrns in [("east", [3001, 3002]), ("west", [4001]), ("east", [3003]), ("west", [])]:
+        archive.write(name, mrns)
+        assert rows_read(spark, archive.refreshed) < 200
+        archive.assert_found()
 
-    def refreshed() -> Layout:
-        return Layout.refreshed(Hospital(spark, str(files.parent)), f"{output}/layout", [ALLERGIES])
-
-    def cost_of_replacing(name: str, *mrns: int) -> int:
-        held[name] = mrns
-        write_table(files / f"{name}.parquet", "chart_entries", allergies(*mrns))
-        cost = rows_read(spark, refreshed)
-        found = refreshed().rows(ALLERGIES, IdSet.of(spark.range(5000)))
-        assert column(found, "mrn") == sorted(chain(*held.values()))
-        return cost
+    unused = {Path(folder).name for folder in column(list_unused_folders(spark, output), "folder")}
+    assert unused and not unused & {Path(file).parent.name for file in archive.found().inputFiles()}
 
-    refreshed()
-    # Each file leaves the archive's run the first time that it changes.
-    assert cost_of_replacing("east", 3001, 3002) > 2000 and cost_of_replacing("west", 4001) > 2000
-    assert cost_of_replacing("east", 3003) < 200 and cost_of_replacing("west") < 200
 
-    unused = {Path(folder).name for folder in column(list_unused_folders(spark, output), "folder")}
-    opened = refreshed().rows(ALLERGIES, IdSet.of(spark.range(5000))).inputFiles()
-    assert unused and not unused & {Path(file).parent.name for file in opened}
+def test_a_purge_leaves_withdrawn_rows_only_in_unused_folders(spark, output, archive):
+    def in_used_folders() -> list[int]:
+        unused = {Path(part).name for part in column(list_unused_folders(spark, output), "folder")}
+        used = [str(part) for part in Path(output).rglob("rows-*") if part.name not in unused]
+        return column(spark.read.parquet(*used), "mrn")
+
+    archive.hide("east")
+    archive.assert_found()
+    earlier_read = archive.found()
+    assert in_used_folders()[2000:] == [3000, 4000]
+    assert purge_layout(spark, output).collect() == [("allergies", 1)]
+    assert in_used_folders() == column(earlier_read, "mrn") == [*range(2000), 4000]
+    assert purge_layout(spark, output).collect() == [("allergies", 0)]
+
+    archive.restore("east")
+    archive.assert_found()
+    with pytest.raises(ValueError, match="no layout"):
+        purge_layout(spark, f"{output}/elsewhere")
+
+
+def test_a_file_that_returns_counts_once_and_a_run_that_lost_half_is_rewritten(spark, archive):
+    for change, name in [(archive.hide, "east"), (archive.restore, "east"), (archive.hide, "old")]:
+        change(name)
+        archive.assert_found()
+    assert column(spark.read.parquet(*archive.found().inputFiles()), "mrn") == [3000, 4000]
+
+
+def test_a_lookup_that_loses_the_origin_of_its_rows_is_refused(archive):
+    forgetful = Lookup("mrns", "chart_entries", "mrn", lambda rows, _: rows.select("mrn"))
+    with pytest.raises(ValueError, match="origin"):
+        Layout.refreshed(archive.hospital, archive.layout, [forgetful])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
@@ -201,6 +256,18 @@ def test_the_name_index_finds_what_a_scan_finds_also_after_an_addition(spark, tm
     assert [row.person_key for row in found if row.pattern == "udi"] == ["2", "6"]
 
 
+def test_a_corrected_name_is_found_only_by_its_new_spelling(spark, tmp_path, output):
+    # The names are made up for the test.
+    files = tmp_path / "source" / "persons.parquet"
+    hospital, others = Hospital(spark, str(files.parent)), (f"Ana {n}" for n in range(500))
+    write_table(files / "a.parquet", "persons", patients("Budi", *others))
+    for spelling in ("Budi", "Buddy"):
+        write_table(files / "b.parquet", "persons", patients(spelling, first=900))
+        layout = Layout.refreshed(hospital, output, NAME_LOOKUPS)
+    searches = spark.createDataFrame(zip(["budi", "buddy"]), "pattern string").coalesce(1)
+    assert sorted(persons_named(layout, searches).collect()) == [("1", "budi"), ("900", "buddy")]
+
+
 def test_a_second_batch_of_requests_cuts_no_name_into_grams(
     spark, hospital_of, tmp_path, output, monkeypatch
 ):

@@ -8,32 +8,44 @@ heap hands out the neighbours to merge, lowest rank first, so even a huge pre-to
 import base64
 import os
 import struct
-import sys
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.batches import prepare_workers, text_function
 from chartspark.llm.perfect_hash import PerfectHash
+from chartspark.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from chartspark.llm.ragged import concatenated, flat_bytes
 from chartspark.llm.tokens import ID_TYPE
 
-# The pre-tokens of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 _REMEMBERED_MERGES = 1 << 19
 _REMEMBERED_BYTES = 48
-_NEVER_ASSIGNED = chr(0xFFFF)
+
+
+class _MergeMemory(dict):
+    """The ids of pre-tokens, merged on first sight, and kept for a bounded number of short ones."""
+
+    def __init__(self, merge: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._merge = merge
+
+    def __missing__(self, pre_token: bytes) -> bytes:
+        if len(self) >= _REMEMBERED_MERGES:
+            # Those that took longest to appear are the rarest.
+            for _ in range(len(self) // 4):
+                self.popitem()
+        ids = self._merge(pre_token)
+        if len(pre_token) <= _REMEMBERED_BYTES:
+            self[pre_token] = ids
+        return ids
 
 
 class BytePairEncoding:
@@ -47,7 +59,7 @@ class BytePairEncoding:
         self._entries = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._whole = PerfectHash.of(self._entries.drop_null())
         self._slot_ids = np.array([ranks[key] for key in self._whole.keys.to_pylist()], ID_TYPE)
-        self._pattern, self._too_new = regex.compile(pattern), _too_new_for_tiktoken()
+        self._splitter = Splitter(pattern)
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "BytePairEncoding":
@@ -58,12 +70,11 @@ class BytePairEncoding:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """Each text's ids, as the bytes of an array of ``ID_TYPE``."""
-        pre_tokens = self._split(texts)
-        coded = pre_tokens.values.cast(pa.binary()).dictionary_encode()
+        pre_tokens = self._splitter.split(texts)
+        coded = pre_tokens.values.dictionary_encode()
         slots = self._whole.find(coded.dictionary)
         missed = coded.dictionary.filter(slots < 0).to_numpy(zero_copy_only=False)
-        recall = self._remembered_merge
-        merged = [recall(m) if len(m) <= _REMEMBERED_BYTES else self._merge(m) for m in missed]
+        merged = list(map(self._memory.__getitem__, missed))
         whole = pa.array(self._slot_ids[slots]).view(pa.binary(ID_TYPE.itemsize)).cast(pa.binary())
         ids = pc.replace_with_mask(whole, slots < 0, pa.array(merged, pa.binary()))
         return concatenated(ids.take(coded.indices), pre_tokens.offsets.to_numpy())
@@ -79,14 +90,6 @@ class BytePairEncoding:
             raise ValueError("an id is not in the vocabulary")
         return concatenated(parts, bounds // ID_TYPE.itemsize)
 
-    def _split(self, texts: list[str]) -> pa.ListArray:
-        pre_tokens = list(map(self._pattern.findall, texts))
-        unusual = pc.match_substring_regex(pa.array(texts, pa.large_string()), self._too_new)
-        for row in range(len(texts)) if self._pattern.groups else np.flatnonzero(unusual):
-            matches = self._pattern.finditer(regex.sub(self._too_new, _NEVER_ASSIGNED, texts[row]))
-            pre_tokens[row] = [texts[row][slice(*match.span())] for match in matches]
-        return pa.array(pre_tokens, pa.list_(pa.string()))
-
     def _merge(self, pre_token: bytes) -> bytes:
         """The ids of a pre-token that is no entry. Of equal ranks, the leftmost merges first.
 
@@ -118,8 +121,8 @@ class BytePairEncoding:
         return struct.pack(f"<{len(remaining)}I", *remaining)
 
     @cached_property
-    def _remembered_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_MERGES)(self._merge)
+    def _memory(self) -> _MergeMemory:
+        return _MergeMemory(self._merge)
 
     @cached_property
     def _partners(self) -> list[dict[int, int]]:
@@ -164,20 +167,3 @@ def decode_ids(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:
         return shared.value.decode(ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
-
-
-@cache
-def _too_new_for_tiktoken() -> str:
-    """A pattern for the characters that the ``regex`` package knows and tiktoken's engine does not.
-
-    A new letter ends a word for tiktoken, so it must do so here. Their Unicode tables are all that
-    is asked of either library.
-    """
-    points = np.setdiff1d(np.arange(sys.maxunicode + 1), np.arange(0xD800, 0xE000), True)
-    known = regex.sub(r"[\p{Cn}\p{Co}]+", "", points.astype("<u4").tobytes().decode("utf-32-le"))
-    singly = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=singly, special_tokens={})
-    unknown = bytes(sieve.encode_ordinary(known)).decode() + _NEVER_ASSIGNED
-    points = np.array(sorted(map(ord, unknown)))
-    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"

@@ -3,6 +3,7 @@
 import base64
 import os
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -10,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartspark.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoding, decode_ids, encode_texts
+from chartspark.llm import byte_pairs
+from chartspark.llm.byte_pairs import BytePairEncoding, decode_ids, encode_texts
 from chartspark.llm.perfect_hash import PerfectHash
+from chartspark.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from chartspark.llm.queries import encode_byte_pairs
 from tests.llm.corpus import by_id, documents, prose
 
@@ -56,6 +60,21 @@ def test_any_texts_get_the_ids_of_the_library_and_decode_to_themselves(encoding,
     assert encoding.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_short_texts_are_cut_where_the_pattern_cuts_them():
+    texts = ["".join(text) for size in range(6) for text in product(" \n'slreé1!", repeat=size)]
+    Random(1).shuffle(texts)
+    matches = map(regex.compile(SPLIT_PATTERN).findall, texts)
+    assert Splitter().split(texts).to_pylist() == [list(map(str.encode, m)) for m in matches]
+
+
+def test_a_full_memory_of_merges_stays_bounded_and_changes_no_id(expected, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_MERGES", 20)
+    text, forgetful = " ".join(prose(Random(2), 2000, "east")), BytePairEncoding.load()
+    for _ in range(2):
+        assert forgetful.encode([text]).to_pylist() == [expected(text)]
+        assert 15 <= len(forgetful._memory) <= 20
+
+
 def test_every_character_is_split_as_the_library_splits_it():
     # With these ranks, the ids show whether a character stays with a letter or digit before it.
     merges = [first + bytes([byte]) for first in (b"a", b"1") for byte in range(128, 256)]

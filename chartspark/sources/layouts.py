@@ -108,7 +108,7 @@ def unused_runs(spark: SparkSession, folder: str) -> list[str]:
     for ledger in _ledgers(spark, folder):
         state = ledger.state()
         used = {run.get(field) for run in state.get("runs", []) for field in ("name", "sources")}
-        unused += ledger.parts_other_than(used.union(state.get("withdrawn", [])))
+        unused += ledger.unused(used.union(state.get("withdrawn", [])))
     return unused
 
 

@@ -3,7 +3,7 @@
 Most words of a notice are filler that any agreement could use, so a template is anchored at its
 name, the part in braces. The name must stand there whole, and no longer name may begin at the same
 place. The words around it are then compared by edit distance. A grant can serve a list of names,
-and one that is negated grants nothing.
+and one that is negated or only supposed grants nothing.
 """
 
 import re
@@ -28,6 +28,13 @@ _NEGATION = re.compile(r"not|never|no|nor|neither|none|nothing|cannot|than|.*n['
 _AUXILIARY = re.compile(
     r"is|are|was|were|be|been|being|to|it|this|of|longer|yet|ever|now|made|dual|re|\w+ly(?<!only)"
 )
+# A clause that only supposes a grant, or whose subject denies it, up to where the grant begins.
+_UNASSERTED = re.compile(
+    r"(?i)\b(?:if|whether|no\s+(?:part|portion)s?|none\s+of|nothing|neither)\b"
+    r"(?:(?!\b(?:otherwise|and|but|as|since|because|that|which)\b)[^.,;:!?()])*"
+    r"\b(?:is|are|was|were|be|been)[\s#*]+\Z"
+)
+_CLAUSE_CHARACTERS = 200
 # What shows that an ambiguous name means a licence: a word for that, a version, or the full stop.
 _CLOSING = re.compile(
     r"(?i)(?:[\W_]*(?:style|software|open|source))*[\W_]*(?:licen[cs]e|version)"
@@ -94,7 +101,8 @@ class Templates:
         similarity, _, first, end, (family, lead, tail) = max(ranked)
         is_licensed = any(word.startswith("licen") for word in lead)
         says_so = is_licensed and (lead[0] == ":" or text.ends_clause(names[-1]))
-        if not (is_licence or says_so) or text.is_negated(first, end, {*lead, *words[name], *tail}):
+        is_negated = text.is_negated(first, end, {*lead, *words[name], *tail})
+        if not (is_licence or says_so) or is_negated or not text.asserts(first):
             similarity = 0.0
         return Match(family, text.spans[first][0], text.spans[end - 1][1], similarity)
 
@@ -143,6 +151,11 @@ class _Text:
                 break
         return any(map(_NEGATION.fullmatch, set(self.words[first:end]) - own_words))
 
+    def asserts(self, first: int) -> bool:
+        """Whether the clause that leads up to a word states as a fact what follows."""
+        start = self.spans[first][0]
+        return not _UNASSERTED.search(self._text, max(0, start - _CLAUSE_CHARACTERS), start)
+
     def _stops_at(self, word: int) -> bool:
         return bool(_FULL_STOP.search(self._between(word - 1, word)))
 

@@ -7,6 +7,7 @@ any of these is a licence is compared with the templates of all families, since
 several, or only talk about the likeliest.
 """
 
+import math
 import random
 import re
 from collections import Counter
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartspark.llm.batches import map_texts, text_function
-from chartspark.llm.license_notices import LOOKALIKES, standard_notices
+from chartspark.llm.license_notices import LOOKALIKES, PROPRIETARY, standard_notices
 from chartspark.llm.license_templates import Templates, without_braces
 from chartspark.llm.logistic import Logistic, fit_logistic
 from chartspark.llm.tables import sample_texts
@@ -33,6 +34,13 @@ UNKNOWN = "unknown"
 # A line break ends a paragraph after a full sentence or before a blank line; others only wrap it.
 _PARAGRAPH_END = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)")
 _SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
+# A licence's usual header: a copyright line, and what may stand between that and the grant.
+_COPYRIGHT_LINE = re.compile(r"(?is)(?:copyright|©|\(c\)).{0,200}all\s+rights\s+reserved\Z")
+_REST_OF_HEADER = re.compile(
+    r"(?i)(?:copyright.*\n|all\s+rights\s+reserved|\W)*+"
+    r"(?:this\s+(?:file|(?:source\s+)?code|software|program|library|work)\s+(?:is\s+)?)?"
+)
+_HEADER_CHARACTERS = 2000
 _WINDOW_WORDS = 32
 _EXAMPLES_PER_FAMILY = 240
 _EXAMPLE_CHARACTERS = 2000
@@ -94,7 +102,7 @@ class LicenseModel:
             row, offset, paragraph = places[number]
             for found in self._notices(paragraph, chances[number], min_similarity):
                 notices[row] += [found._replace(start=offset + found.start, end=offset + found.end)]
-        return notices
+        return list(map(_settle_headers, texts, notices))
 
     def _classify(self, paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Over a paragraph and its windows: the least chance of none, and each family's best."""
@@ -163,8 +171,9 @@ def find_licenses(
 
     ``license`` is the family of the likeliest confirmed notice, the earlier on a tie, or
     ``unknown``. A notice is confirmed if a template's whole name stands there, not negated, and
-    edits leave ``min_similarity`` of its words; unconfirmed ones are listed for review. Case and
-    line wrapping are ignored. A null or empty text has no notices, and a long one is read whole.
+    edits leave ``min_similarity`` of its words. Unconfirmed ones are listed for review, and so is
+    the "all rights reserved" of a copyright line that leads straight into a licence. Case and line
+    wrapping are ignored. A null or empty text has no notices, and a long one is read whole.
     Null and repeated ids are carried along, other columns are ignored, and an empty table stays so.
     """
     if not 0 < min_similarity <= 1:
@@ -182,6 +191,22 @@ def find_licenses(
     )
 
 
+def _settle_headers(text: str, notices: list[Notice]) -> list[Notice]:
+    """The notices, with those reservations of rights unconfirmed that only head a grant."""
+    settled, grant = [], math.inf
+    for notice in reversed(notices):
+        if notice.confirmed and notice.family != PROPRIETARY:
+            grant = notice.start
+        elif (
+            grant - notice.end <= _HEADER_CHARACTERS
+            and _REST_OF_HEADER.fullmatch(text, notice.end, grant)
+            and _COPYRIGHT_LINE.search(text, max(0, notice.end - _HEADER_CHARACTERS), notice.end)
+        ):
+            notice = notice._replace(confirmed=False)
+        settled.append(notice)
+    return settled[::-1]
+
+
 def _pieces(text: str, ending: re.Pattern) -> list[tuple[int, int]]:
     return list(pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)]))
 

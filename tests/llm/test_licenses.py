@@ -105,6 +105,38 @@ def test_one_grant_serves_a_list_of_names_but_not_a_name_beside_it(model):
     assert dict(zip(cases, found)) == cases
 
 
+def test_a_grant_that_is_supposed_or_denied_by_its_subject_confirms_nothing(model):
+    cases = {
+        "No part of this project is licensed under the MIT License.": [],
+        "None of the code has been\n# released under the Apache License.": [],
+        "Neither the data nor the weights are available under CC BY 4.0.": [],
+        "If a plugin is licensed under the ISC License, name its author.": [],
+        "We do not know whether the fonts are distributed under the GPL.": [],
+        "If not stated otherwise the text is licensed under CC BY 4.0.": ["CC-BY"],
+        "Use it if you like as it is released under the MIT License.": ["MIT"],
+        "It costs nothing and is licensed under the GPL.": ["GPL"],
+    }
+    found = [[n.family for n in own if n.confirmed] for own in model.scan(list(cases), 0.85)]
+    assert dict(zip(cases, found)) == cases
+
+
+def test_reserved_rights_give_way_only_to_the_licence_that_their_copyright_line_heads(model):
+    # The owner is made up for the test.
+    line = "Copyright (c) 2031 Example Ltd.\nAll rights reserved.\n"
+    bsd = without_braces(standard_notices()["BSD"][0])
+    cases = {
+        f"{line}\n{bsd}": ["BSD"],
+        f"{line}{line}\n{bsd}": ["BSD"],
+        f"{line}// This file is licensed under the MIT License.": ["MIT"],
+        f"{line}The icons are licensed under the MIT License.": ["Proprietary", "MIT"],
+        f"{line}\nIt includes a parser:\n\n{line}\n{bsd}": ["Proprietary", "BSD"],
+        f"Pictures: all rights reserved.\n\n{bsd}": ["Proprietary", "BSD"],
+        f"{bsd}.\n\n{line}": ["BSD", "Proprietary"],
+    }
+    found = [[n.family for n in own if n.confirmed] for own in model.scan(list(cases), 0.85)]
+    assert dict(zip(cases, found)) == cases
+
+
 def test_whole_paragraphs_equal_a_plain_search_for_every_template_of_every_family(model):
     random, notices = Random(1), standard_notices().items()
     families = {f" {without_braces(t).rstrip('.')}. ": name for name, own in notices for t in own}

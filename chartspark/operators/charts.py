@@ -35,8 +35,8 @@ def _allergies(entries: DataFrame, _: Codes) -> DataFrame:
 
 
 def _insured(visits: DataFrame, codes: Codes) -> DataFrame:
-    payers = visits.select("registration_no", "business_partner_name", "customer_type", *origin(visits))
-    return payers.where(is_state_insured(codes))
+    payer = "registration_no", "business_partner_name", "customer_type"
+    return visits.select(*payer, *origin(visits)).where(is_state_insured(codes))
 
 
 ENTRIES = Lookup("entries", "chart_entries", "visit_id", lambda e, _: e.where(~is_kind("allergy")))

@@ -13,6 +13,7 @@ from chartspark.operators.id_sets import LISTED_IDS, IdSet
 from chartspark.operators.name_index import NAME_LOOKUPS, persons_named
 from chartspark.plans.extract.backfill import extract_paged_backfill
 from chartspark.plans.history.batch import patient_history_batch
+from chartspark.sources import layouts
 from chartspark.sources.files import write_files
 from chartspark.sources.layouts import ROWS_PER_FILE, Layout, Lookup
 from chartspark.streaming import documents, watch
@@ -135,6 +136,20 @@ def test_a_purge_leaves_withdrawn_rows_only_in_unused_folders(spark, output, arc
         purge_layout(spark, f"{output}/elsewhere")
 
 
+def test_a_purge_that_a_refresh_overtakes_starts_again(spark, output, archive, monkeypatch):
+    def overtaken(*arguments, write=layouts._write_run):
+        monkeypatch.undo()
+        archive.write("west", [4001])
+        archive.refreshed()
+        return write(*arguments)
+
+    archive.hide("east")
+    archive.refreshed()
+    monkeypatch.setattr(layouts, "_write_run", overtaken)
+    assert purge_layout(spark, output).collect() == [("allergies", 2)]
+    archive.assert_found()
+
+
 def test_a_file_that_returns_counts_once_and_a_run_that_lost_half_is_rewritten(spark, archive):
     for change, name in [(archive.hide, "east"), (archive.restore, "east"), (archive.hide, "old")]:
         change(name)

@@ -10,6 +10,10 @@ A chunk such as a common ending may be shared by a third of all words. Their pai
 What is left of two near words without that chunk is still one edit apart, so the crowd is filed
 again by the chunks of those rests, which halve each time. No pair is lost, and no Python runs on
 executors.
+
+Every join is a merge join, since both of its sides grow with the vocabulary. Spark would judge them
+by their compressed files, before each word becomes many signatures, and gather millions of rows on
+the driver to broadcast them.
 """
 
 import string
@@ -64,10 +68,11 @@ def group_variants(vocabulary: DataFrame, ratio: int = 5, crowd: int = 16) -> Da
     commonest = F.min(F.struct(-F.col("other_n"), "other", "other_n")).alias("best")
     neighbours = mutual.groupBy("word").agg(F.count("*").alias("n_near"), commonest)
     form = F.when(F.col("best.other_n") >= ratio * F.col("n"), F.col("best"))
-    forms = words.join(neighbours, "word", "left").withColumn("best", form).fillna(0, "n_near")
+    compared = words.join(neighbours.hint("merge"), "word", "left")
+    forms = compared.withColumn("best", form).fillna(0, "n_near")
     forms = store(forms.selectExpr("*", "best.other AS form", "best.other_n AS form_n"), "forms")
     root = F.coalesce("root", "word").alias("root")
-    rooted = forms.join(_roots(forms), "word", "left")
+    rooted = forms.join(_roots(forms).hint("merge"), "word", "left")
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
@@ -115,11 +120,11 @@ def _meeting(signatures: DataFrame) -> DataFrame:
         F.count_if("is_chunked").alias("chunks"), F.count("*").alias("members")
     )
     shared = sizes.where("chunks > 0 AND members > 2").drop("members")
-    return join_summary(signatures, shared, ["bucket"], "inner")
+    return join_summary(signatures.hint("merge"), shared, ["bucket"], "inner")
 
 
 def _verified(signatures: DataFrame) -> DataFrame:
-    chunks = signatures.where("is_chunked").select("bucket", "word", "n")
+    chunks = signatures.where("is_chunked").select("bucket", "word", "n").hint("merge")
     grams = signatures.where("NOT is_chunked").select("bucket", "extra", "word", "n")
     candidates = chunks.join(grams.toDF("bucket", "extra", "other", "other_n"), "bucket")
     word, other, extra = F.col("word"), F.col("other"), F.col("extra")
@@ -140,7 +145,8 @@ def _roots(forms: DataFrame) -> DataFrame:
     """The ``root`` of every word that has a form; each pass doubles the steps that are taken."""
     roots = forms.select("word", "form").dropna().toDF("word", "root")
     while True:
-        jumped = store(roots.join(roots.toDF("root", "further"), "root", "left"), "roots")
+        onward = roots.toDF("root", "further").hint("merge")
+        jumped = store(roots.join(onward, "root", "left"), "roots")
         roots = jumped.select("word", F.coalesce("further", "root").alias("root"))
         if jumped.dropna().isEmpty():
             return roots

@@ -68,6 +68,20 @@ def test_forms_need_the_ratio_break_ties_by_code_point_and_chain_to_a_root(spark
         group_variants(vocabulary(spark, counts), 1)
 
 
+def test_no_table_of_words_is_broadcast_however_small_its_files_are(spark, monkeypatch):
+    plans, store = [], spelling.store
+
+    def recording(rows, label):
+        rows.collect()
+        plans.append(executed_plan(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(spelling, "store", recording)
+    variants = group_variants(vocabulary(spark, {"colour": 25, "colouz": 5}))
+    assert [row.root for row in variants.collect()] == ["colour", "colour"]
+    assert plans and not any("Broadcast" in plan for plan in [*plans, executed_plan(variants)])
+
+
 def test_odd_rows(spark):
     long = "".join(Random(3).choices("abc", k=200_000))
     variants = [long[:-9] + long[-8:], "x" + long[1:], long + "x", long[:-2] + "xx"]

@@ -6,8 +6,9 @@ then reads nothing but its own folders.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,9 @@ from chartspark.sources.scratch import scratch_folder
 
 LOT = "lot"
 
+# Every task may write a file for each of so many lots; the rows of more are gathered first.
+_FEW_LOTS = 16
+
 
 @dataclass(frozen=True)
 class Dealt:
@@ -32,9 +36,10 @@ class Dealt:
     schema: StructType
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str) -> "Dealt":
+    def of(cls, rows: DataFrame, label: str, gather: bool = True) -> "Dealt":
         folder = scratch_folder(rows.sparkSession, label)
-        rows.hint("rebalance", LOT).write.partitionBy(LOT).parquet(folder)
+        placed = rows.hint("rebalance", LOT) if gather else rows
+        placed.write.partitionBy(LOT).parquet(folder)
         return cls(rows.sparkSession, folder, rows.schema)
 
     def whole(self) -> DataFrame:
@@ -57,12 +62,14 @@ class ChartLots:
     @classmethod
     def deal(cls, hospital: Hospital, selection: DataFrame) -> "ChartLots":
         """``selection`` is a stored table of visit_id and ``lot``; its visits keep its columns."""
-        visits = Dealt.of(hospital["visits"].join(selection, "visit_id"), "visits")
+        by_id = _lot_by_visit_id(selection)
+        selected = hospital["visits"].join(selection, "visit_id")
+        visits = Dealt.of(selected, "visits", gather=by_id is None)
         held = visits.whole().where(took_place(hospital.codes))
         parts: dict[Lookup, Dealt] = {}
 
         def deal_to(wanted: dict[Lookup, DataFrame]) -> None:
-            steps = (lambda item=item: _deal(hospital, *item) for item in wanted.items())
+            steps = (lambda item=item: _deal(hospital, *item, by_id) for item in wanted.items())
             parts.update(zip(wanted, side_by_side(hospital.spark, *steps)))
 
         direct = charts.ENTRIES, charts.ALLERGIES, charts.PAYERS, charts.ORDERS
@@ -85,9 +92,24 @@ class ChartLots:
         return charts.Charts(narrowed, held, most_visits)
 
 
-def _deal(hospital: Hospital, lookup: Lookup, wanted: DataFrame) -> Dealt:
+def _lot_by_visit_id(selection: DataFrame) -> Column | None:
+    """The lot as a rule on visit_id, if the lots are a few ranges of ids that do not overlap."""
+    bounds = selection.groupBy(LOT).agg(F.min("visit_id"), F.max("visit_id"))
+    lots = bounds.toDF(LOT, "low", "high").orderBy("low").take(_FEW_LOTS + 1)
+    if not 0 < len(lots) <= _FEW_LOTS or any(a.high >= b.low for a, b in pairwise(lots)):
+        return None
+    cases = (F.when(F.col("visit_id").between(low, high), lot) for lot, low, high in lots)
+    return F.coalesce(*cases).cast(selection.schema[LOT].dataType)
+
+
+def _deal(hospital: Hospital, lookup: Lookup, wanted: DataFrame, by_id: Column | None) -> Dealt:
     rows, keys = lookup.derive(hospital[lookup.relation], hospital.codes), wanted.drop(LOT).columns
-    if lookup == charts.ALLERGIES:
+    if by_id is not None and keys == ["visit_id"]:
+        # The rows of cancelled or unknown visits in a range pass, and later match nothing.
+        placed = rows.withColumn(LOT, by_id).where(F.isnotnull(LOT))
+    elif lookup == charts.ALLERGIES:
         # A catch-all record has both very many allergies and visits in every lot.
-        return Dealt.of(paired_join(rows, wanted.dropna().distinct(), keys), lookup.name)
-    return Dealt.of(join_summary(rows, wanted.distinct(), keys, "inner"), lookup.name)
+        placed = paired_join(rows, wanted.dropna().distinct(), keys)
+    else:
+        placed = join_summary(rows, wanted.distinct(), keys, "inner")
+    return Dealt.of(placed, lookup.name, gather=by_id is None)

@@ -34,6 +34,10 @@ MANIFEST_SCHEMA = columns(
     section_count=ID,
 )
 
+# Commits run one after another and each starts dozens of jobs, so by default they are few.
+_DEFAULT_COMMITS = 8
+_LEAST_DEFAULT_PAGES = 200
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -69,17 +73,17 @@ def extract_paged_backfill(
     source: Source,
     output: str | None = None,
     limit: int = 100,
-    pages_per_commit: int = 200,
+    pages_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Store the extract in pages of ``limit`` visits, and return the manifest of their cursors.
 
     A page is listed only once its documents are stored, and a run starts behind the last listed
-    page. A stop loses at most ``pages_per_commit`` pages; raise that until a commit keeps the
-    cluster busy. A run reads the sources once, and holds the rows of its commits in the scratch
-    folder. ``max_commits`` ends it early, to fit it into a maintenance window or that folder.
+    page. A stop loses at most ``pages_per_commit`` pages: by default an eighth of all pages, but
+    no fewer than 200. A run reads the sources once, and holds the rows of its commits in the
+    scratch folder. ``max_commits`` ends it early, to fit a maintenance window or that folder.
     """
-    if pages_per_commit <= 0:
+    if pages_per_commit is not None and pages_per_commit <= 0:
         raise ValueError(f"pages_per_commit must be positive, not {pages_per_commit}")
     hospital = Hospital.at(spark, source)
     backfill = Backfill.at(spark, output_folder(spark, output))
@@ -87,7 +91,8 @@ def extract_paged_backfill(
     keys = hospital["visits"].select(*SELECTION_KEYS, "gc_visit_status")
     visits = materialize(into_pages(keys, cursor, limit, first_page=listed + 1), "pages")
     page_count = math.ceil(visits.count() / limit)
-    commits = range(listed + 1, listed + page_count + 1, pages_per_commit)[:max_commits]
+    share = max(_LEAST_DEFAULT_PAGES, math.ceil((listed + page_count) / _DEFAULT_COMMITS))
+    commits = range(listed + 1, listed + page_count + 1, pages_per_commit or share)[:max_commits]
     with scratch_step(spark):
         rows_of = _commit_reader(hospital, visits, commits, limit)
         for first in commits:

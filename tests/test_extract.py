@@ -7,10 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from chartspark import Hospital
+from chartspark.operators.documents import build_documents
+from chartspark.operators.lots import ChartLots
 from chartspark.plans.extract import refresh
 from chartspark.plans.extract.backfill import Backfill, extract_paged_backfill
 from chartspark.plans.extract.documents import extract_page, extract_visit_documents
 from chartspark.plans.extract.polling import extract_page_replies
+from chartspark.profiles import EXTRACT
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, column, records, run_sql
 from tests.support.tables import CANCELLED, entry, fail_when_writing, order, result, visit
@@ -131,6 +135,32 @@ def test_a_backfill_with_default_options_keeps_its_work_when_stopped(
     assert files_under(f"{output}/documents/batch000000001") == first_commit
 
 
+@pytest.mark.parametrize("pages", [2_000, 8_000])
+def test_a_larger_backfill_takes_no_more_commits(spark, hospital_of, monkeypatch, pages):
+    planned = []
+
+    def stop(hospital, visits, commits, limit):
+        planned.extend(commits)
+        raise OSError("stopped by the test")
+
+    monkeypatch.setattr("chartspark.plans.extract.backfill._commit_reader", stop)
+    source = hospital_of(visits=[visit(number) for number in range(1, pages + 1)])
+    with pytest.raises(OSError, match="stopped"):
+        extract_paged_backfill(spark, source, limit=1)
+    assert planned == list(range(1, pages + 1, pages // 8))
+
+
+@pytest.mark.parametrize("lot", ["int(visit_id > 140)", "int(visit_id % 2)"])
+def test_a_lot_has_its_documents_whether_or_not_it_is_a_range_of_ids(spark, odd, lot):
+    hospital = Hospital(spark, odd)
+    selection = hospital["visits"].where("visit_id > 0").selectExpr("visit_id", f"{lot} AS lot")
+    ids = column(selection.where("lot = 1"), "visit_id")
+    documents = build_documents(ChartLots.deal(hospital, selection).charts(1, len(ids)), EXTRACT)
+    expected = records(run_sql(f"{WHOLE_EXTRACT} ORDER BY visit_id", odd))
+    assert ids and len(ids) < selection.count()
+    assert records(documents.orderBy("visit_id")) == [d for d in expected if d["visit_id"] in ids]
+
+
 @pytest.mark.parametrize("hospital", ["odd", "sample"])
 def test_a_refresh_equals_comparing_two_whole_extracts(spark, odd, samples, hospital):
     source = odd if hospital == "odd" else str(samples / "sf0.01")

@@ -72,10 +72,9 @@ def words_of_any_script(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_WORD}+"), 0)
 
 
-def word_pairs(text: Column | str) -> Column:
-    """Every two ``words_of_any_script`` that have only a space between them."""
-    pair = f"(?<!{_IN_WORD})(?=({_IN_WORD}++ {_IN_WORD}++)){_IN_WORD}++"
-    return F.regexp_extract_all(F.lower(text), F.lit(pair), 1)
+def linked_words(text: Column | str) -> Column:
+    """The ``words_of_any_script``; one that only a space parts from the next keeps that space."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_WORD}++(?: (?={_IN_WORD}))?"), 0)
 
 
 def fill(template: str, **values: Column) -> Column:

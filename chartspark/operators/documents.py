@@ -53,6 +53,11 @@ def nest_sections(
     return sections.groupBy(*keys).agg(in_order).select(*keys, shaped.alias("sections"))
 
 
+def repeats_visits(documents: DataFrame) -> bool:
+    """Whether any visit has several of these stored documents; only their ids are shuffled."""
+    return not documents.groupBy("visit_id").count().where(F.col("count") > 1).isEmpty()
+
+
 def document_schema(profile: Profile) -> StructType:
     """The columns of ``build_documents``, for reading stored documents back."""
     types = {column.name: column.dataType for column in schema_of("visits")}

@@ -37,18 +37,27 @@ class WordCounts:
 
     def vocabulary(self) -> DataFrame:
         """Each word with its ``rarity`` and the ``share`` of visits that use it."""
-        holders = F.count("*")
-        rarity = F.log(1 + (self.visit_count - holders + 0.5) / (holders + 0.5))
-        share = holders / self.visit_count
-        return self.counts.groupBy("word").agg(rarity.alias("rarity"), share.alias("share"))
+        return vocabulary_of(self.counts, self.visit_count)
 
     def postings(self) -> DataFrame:
         """Each word of each visit with its ``strength``; times its rarity, that is its score."""
-        frequency = F.col("frequency")
-        length = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("token_count") / self.mean_length
-        strength = (_SATURATION + 1) * frequency / (frequency + _SATURATION * length)
-        sized = self.counts.join(self.lengths, "visit_id")
-        return sized.select("word", "visit_id", "token_count", strength.alias("strength"))
+        return with_strength(self.counts.join(self.lengths, "visit_id"), self.mean_length)
+
+
+def vocabulary_of(counts: DataFrame, visit_count: int) -> DataFrame:
+    """The ``rarity`` and ``share`` of each word, from a row for each visit that uses it."""
+    holders = F.count("*")
+    rarity = F.log(1 + (visit_count - holders + 0.5) / (holders + 0.5))
+    share = holders / visit_count
+    return counts.groupBy("word").agg(rarity.alias("rarity"), share.alias("share"))
+
+
+def with_strength(counts: DataFrame, mean_length: float) -> DataFrame:
+    """Turn the ``frequency`` of a word among a visit's ``token_count`` into its ``strength``."""
+    frequency = F.col("frequency")
+    length = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("token_count") / mean_length
+    strength = (_SATURATION + 1) * frequency / (frequency + _SATURATION * length)
+    return counts.select("word", "visit_id", "token_count", strength.alias("strength"))
 
 
 def tally(sections: DataFrame, tokens: Column, wanted: Column) -> DataFrame:

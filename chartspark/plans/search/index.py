@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartspark.functions.text import word_pairs, words_of_any_script
+from chartspark.functions.text import linked_words, words_of_any_script
 from chartspark.operators.id_sets import IdSet
 from chartspark.operators.ordering import first_per_group
-from chartspark.operators.relevance import WordCounts, best_visits, tally
+from chartspark.operators.postings import postings_of, visit_texts
+from chartspark.operators.relevance import best_visits, vocabulary_of, with_strength
 from chartspark.operators.skew import paired_join
-from chartspark.sources.folders import write_text
+from chartspark.sources.files import TEXT_CODEC
+from chartspark.sources.folders import read_text, write_text
 from chartspark.sources.outputs import Versions
 from chartspark.sources.scratch import materialize
 
@@ -25,7 +27,10 @@ _RELATED_WEIGHT = 0.75
 
 @dataclass(frozen=True, eq=False)
 class SearchIndex:
-    """Three tables, each sorted by its key, so that a question reads only the parts it needs."""
+    """Three tables, each sorted by its key, so that a question reads only the parts it needs.
+
+    The postings are sorted segment by segment, which takes no shuffle.
+    """
 
     documents: DataFrame
     postings: DataFrame
@@ -36,18 +41,24 @@ class SearchIndex:
         """Store the documents, and every word and pair of neighbouring words in them."""
         spark, folder = versions.spark, versions.next_version()
         documents = materialize(documents, "documents")
-        documents.orderBy("visit_id").write.parquet(f"{folder}/documents")
-        texts = documents.select("visit_id", F.explode("sections.section_text").alias("text"))
-        tallies = tally(texts, words_of_any_script("text"), F.concat("tokens", word_pairs("text")))
-        counts = WordCounts.of(tallies, documents.count())
-        counts.postings().orderBy("word", "visit_id").write.parquet(f"{folder}/postings")
-        counts.vocabulary().orderBy("word").write.parquet(f"{folder}/vocabulary")
+        documents.orderBy("visit_id").write.parquet(f"{folder}/documents", compression=TEXT_CODEC)
+        counts = postings_of(visit_texts(documents), linked_words("text"))
+        counts.write.parquet(f"{folder}/postings", compression=TEXT_CODEC)
+        counts, visit_count = spark.read.parquet(f"{folder}/postings"), documents.count()
+        vocabulary_of(counts, visit_count).orderBy("word").write.parquet(f"{folder}/vocabulary")
+        (total,) = counts.where(~F.col("word").contains(" ")).agg(F.sum("frequency")).first()
+        write_text(spark, f"{folder}/_mean_length", repr(total / visit_count if total else 1.0))
         write_text(spark, f"{folder}/_SUCCESS", "")
 
     @classmethod
     def load(cls, versions: Versions) -> "SearchIndex":
-        folder, names = versions.require_current(), ("documents", "postings", "vocabulary")
-        return cls(*(versions.spark.read.parquet(f"{folder}/{name}") for name in names))
+        spark, folder = versions.spark, versions.require_current()
+        names = "documents", "postings", "vocabulary"
+        documents, postings, vocabulary = (spark.read.parquet(f"{folder}/{name}") for name in names)
+        # Older indexes store the strengths themselves.
+        if "strength" not in postings.columns:
+            postings = with_strength(postings, float(read_text(spark, f"{folder}/_mean_length")))
+        return cls(documents, postings, vocabulary)
 
     def answer(
         self, questions: DataFrame, top: int, feedback_visits: int, related_words: int

@@ -13,6 +13,8 @@ FORMATS = ("parquet", "json", "csv")
 # Spark's own default stops at milliseconds.
 FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 OMIT_NULLS = {"ignoreNullFields": "true"}
+# For Parquet tables that are mostly text, which it packs much tighter than Spark's default does.
+TEXT_CODEC = "zstd"
 
 # Quotes are doubled, backslashes are data, padding stays, and null is an empty field whereas
 # empty text is a pair of quotes.

@@ -92,6 +92,15 @@ def fail_when_writing(monkeypatch, part_of_path: str) -> None:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that tasks read from files while the action runs, as Spark counts them."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that tasks write to shuffles while the action runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -101,7 +110,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
 
     first, _, end = next_stage(), action(), next_stage()
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, end))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 @contextmanager

@@ -4,10 +4,14 @@ from statistics import mean
 
 import pytest
 
+from chartspark.plans.search.index import SearchIndex
 from chartspark.plans.search.visits import retrieve_visits_by_meaning, search_visit_documents
+from chartspark.sources.outputs import Versions
 from chartspark.statements import statement
 from tests.support.compare import records, run_sql
-from tests.support.tables import entry, visit
+from tests.support.tables import entry, rows_shuffled, settings, visit
+
+DOCUMENTS = "visit_id long, sections array<struct<section_text: string>>"
 
 
 def test_a_visit_is_found_through_related_words_alone(spark, hospital_of):
@@ -62,3 +66,32 @@ def test_a_stored_index_answers_a_table_of_questions_without_the_source(spark, h
     table = spark.createDataFrame(enumerate([*texts, None], 1), "question_no int, question string")
     again = retrieve_visits_by_meaning(spark, f"{source}/gone", table, index=output)
     assert sorted(again.collect()) == first
+
+
+def test_building_an_index_shuffles_no_row_per_word_of_a_document(spark, output):
+    text = " ".join(f"w{number}" for number in range(100))
+    documents = spark.createDataFrame([(n, [(text,)]) for n in range(200)], DOCUMENTS).coalesce(1)
+    versions = Versions.under(spark, output, "index")
+    shuffled = rows_shuffled(spark, lambda: SearchIndex.build(documents, versions))
+    assert SearchIndex.load(versions).postings.count() == 200 * 199
+    assert shuffled < 200 * 10
+
+
+def test_an_index_pairs_words_only_across_a_space_and_adds_up_a_repeated_visit(spark, output):
+    rows = [(1, [("A b a b, é",), (None,), ("a  b ",)]), (2, None), (3, [("?",)])]
+    documents = spark.createDataFrame(rows + [(4, [("b é",)])] * 2, DOCUMENTS).coalesce(1)
+    versions = Versions.under(spark, output, "index")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        SearchIndex.build(documents, versions)
+    counts = {
+        (1, 7): {"a": 3, "b": 3, "é": 1, "a b": 2, "b a": 1},
+        (4, 4): {"b": 2, "é": 2, "b é": 2},
+    }
+    expected = {
+        (word, visit_id, length): 2.2 * n / (n + 1.2 * (0.25 + 0.75 * length / (11 / 5)))
+        for (visit_id, length), used in counts.items()
+        for word, n in used.items()
+    }
+    postings = SearchIndex.load(versions).postings.collect()
+    assert len(postings) == len(expected)
+    assert {row[:3]: row.strength for row in postings} == pytest.approx(expected)

@@ -1,4 +1,4 @@
-"""Documents as postings, without shuffling a row for each word.
+"""Documents as postings and postings as documents, without shuffling a row for each word.
 
 Postings outnumber documents a hundredfold, so they stay in the task that reads them. Each batch of
 documents becomes a segment that is sorted by word, and within a stored segment Parquet skips the
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from chartspark.operators.documents import repeats_visits
 
+# About so many postings are held at once while they are put back in the order of their visits.
+_REGROUPED_ROWS = 1_000_000
+
 
 def visit_texts(documents: DataFrame) -> DataFrame:
     """One ``text`` per visit_id, with a line break between its sections."""
@@ -64,3 +67,36 @@ def postings_of(texts: DataFrame, tokens: Column) -> DataFrame:
     listed = texts.select(F.col("visit_id").cast("long"), tokens.alias("tokens"))
     schema = "word string, visit_id long, frequency long, token_count long"
     return listed.mapInArrow(segments, schema)
+
+
+def listed_by_visit(postings: DataFrame) -> DataFrame:
+    """Stored postings as rows of visit_id, generation, ``tokens`` and their ``frequencies``.
+
+    Both lists are joined by spaces, which shuffles best. A visit may be spread over several rows.
+    """
+    most_rows = _REGROUPED_ROWS
+
+    def listed(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows, keys = pa.Table.from_batches(batches), ["visit_id", "generation"]
+        visits = rows.group_by(keys, use_threads=False)
+        lists = visits.aggregate([("token", "list"), ("frequency", "list")])
+        space = pa.scalar(" ", rows["token"].type)
+        joined = {
+            name: pc.binary_join(lists[column].cast(pa.list_(space.type)), space)
+            for name, column in (("tokens", "token_list"), ("frequencies", "frequency_list"))
+        }
+        return pa.table({key: lists[key] for key in keys} | joined).to_batches()
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= most_rows:
+                yield from listed(held)
+                held, size = [], 0
+        if size:
+            yield from listed(held)
+
+    schema = "visit_id long, generation long, tokens string, frequencies string"
+    return postings.mapInArrow(regrouped, schema)

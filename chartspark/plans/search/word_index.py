@@ -7,13 +7,17 @@ merged once newer ones outweigh them, so there are only about as many as the log
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartspark.functions.lists import count_items
 from chartspark.functions.text import words
 from chartspark.operators.id_sets import IdSet
+from chartspark.operators.postings import listed_by_visit, postings_of, visit_texts
 from chartspark.operators.relevance import WordCounts, best_by_keywords
+from chartspark.sources.files import TEXT_CODEC
 from chartspark.sources.ledger import Ledger, parts_to_keep
 from chartspark.sources.scratch import materialize
 
@@ -54,14 +58,15 @@ class WordIndex:
         postings = added.union(self._read("postings", absorbed))
         documents = changed.union(self._read("documents", absorbed))
         if absorbed:
-            postings, documents = _current(postings, documents), _current(documents, documents)
+            postings = _current(postings, documents).sortWithinPartitions("token", "visit_id")
+            documents = _current(documents, documents)
         if not kept:
             # A withdrawal is needed only while an older generation may hold the document.
             documents = documents.dropna(subset="token_count")
 
         name, location = self.ledger.new_part()
-        postings.orderBy("token", "visit_id").write.parquet(f"{location}/postings")
-        documents.orderBy("visit_id").write.parquet(f"{location}/documents")
+        postings.write.parquet(f"{location}/postings", compression=TEXT_CODEC)
+        documents.orderBy("visit_id").write.parquet(f"{location}/documents", compression=TEXT_CODEC)
         newest = {"name": name, "number": number, "size": sum(sizes[len(kept) :])}
         generations = [*kept, newest | self._totals_after(changed)]
 
@@ -104,6 +109,9 @@ class WordIndex:
         live = _current(rows, self._read("documents", later)) if later else rows
         return live.drop("generation")
 
+    def _parts(self) -> list[str]:
+        return [self.ledger.part(generation["name"]) for generation in self.generations]
+
     def _read(self, table: str, generations: Sequence[dict]) -> DataFrame:
         folders = (f"{self.ledger.part(generation['name'])}/{table}" for generation in generations)
         return self.ledger.spark.read.schema(_TABLES[table]).parquet(*folders)
@@ -114,28 +122,77 @@ def compare_indexes(old: WordIndex, new: WordIndex) -> DataFrame:
 
     top_visit_id holds it most often, the smallest id on a tie, and is null if none holds it.
     """
-    earlier = old.postings().select("token", "visit_id", "frequency", F.lit(0))
-    later = new.postings().select("token", "visit_id", F.lit(0), "frequency")
-    both = earlier.union(later).toDF("token", "visit_id", "before", "after")
-    before, after = F.col("before"), F.col("after")
-    merged = both.groupBy("token", "visit_id").sum("before", "after").toDF(*both.columns)
-    return merged.groupBy("token").agg(
-        F.count_if(after > 0).alias("document_count"),
-        F.sum(after).alias("occurrence_count"),
-        F.min(F.when(after > 0, F.struct(-after, "visit_id")))["visit_id"].alias("top_visit_id"),
-        F.count_if(before == 0).alias("documents_gained"),
-        F.count_if(after == 0).alias("documents_lost"),
+    before, after, frequency = F.col("before"), F.col("after"), F.col("frequency")
+    # A visit lists the tokens it holds, then those it gained and those it lost, without frequency.
+    listed = (
+        _tokens_by_visit(old, new)
+        .withColumn("present", F.concat(after, F.array_except(after, before)))
+        .withColumn("token", F.concat("present", F.array_except(before, after)))
+        .withColumn("first_lost", F.size("present"))
+        .select("visit_id", "first_lost", F.posexplode(F.arrays_zip("token", "frequency")))
+        .select("visit_id", "col.*", (F.col("pos") >= F.col("first_lost")).alias("is_lost"))
+    )
+    # Grouping by frequency first leaves few rows for the minimum of a struct, which needs a sort.
+    alike = listed.groupBy("token", "frequency", "is_lost").agg(
+        F.count("*").alias("visits"), F.min("visit_id").alias("visit_id")
+    )
+    visits, is_held, is_lost = F.col("visits"), frequency.isNotNull(), F.col("is_lost")
+
+    def total(is_counted: Column, amount: Column = visits) -> Column:
+        return F.sum(F.when(is_counted, amount).otherwise(0))
+
+    return alike.groupBy("token").agg(
+        total(is_held).alias("document_count"),
+        total(is_held, visits * frequency).alias("occurrence_count"),
+        F.min(F.when(is_held, F.struct(-frequency, "visit_id")))["visit_id"].alias("top_visit_id"),
+        total(~is_held & ~is_lost).alias("documents_gained"),
+        total(is_lost).alias("documents_lost"),
+    )
+
+
+def _tokens_by_visit(old: WordIndex, new: WordIndex) -> DataFrame:
+    """Each visit's tokens ``before`` and ``after``, and the ``frequency`` of each of the latter.
+
+    A generation that both indexes share is read and shuffled once, as about one row per visit.
+    """
+    sides = {"before": old, "after": new}
+
+    def held_in(part: str) -> DataFrame:
+        postings = new.ledger.spark.read.schema(_TABLES["postings"]).parquet(f"{part}/postings")
+        counts_in = {side: F.lit(part in index._parts()) for side, index in sides.items()}
+        return listed_by_visit(postings).withColumns(counts_in)
+
+    parts = dict.fromkeys(old._parts() + new._parts())
+    held = reduce(DataFrame.union, map(held_in, parts)).repartition("visit_id")
+    is_current = F.isnull("newest") | (F.col("generation") >= F.col("newest"))
+    for side, index in sides.items():
+        if later := index.generations[1:]:
+            updates = index._read("documents", later).groupBy("visit_id")
+            held = held.join(updates.agg(F.max("generation").alias("newest")), "visit_id", "left")
+            held = held.withColumn(side, F.col(side) & is_current).drop("newest")
+
+    def items(lists: str) -> Column:
+        return F.flatten(F.transform(lists, lambda joined: F.split(joined, " ")))
+
+    pieces = held.groupBy("visit_id").agg(
+        F.collect_list(F.when(F.col("before"), F.col("tokens"))).alias("earlier"),
+        F.collect_list(F.when(F.col("after"), F.struct("tokens", "frequencies"))).alias("later"),
+    )
+    return pieces.select(
+        "visit_id",
+        items("earlier").alias("before"),
+        items("later.tokens").alias("after"),
+        items("later.frequencies").cast("array<long>").alias("frequency"),
     )
 
 
 def _index(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that a change feed adds to both tables; its texts are read once."""
+    """The rows that a change feed adds to both tables; words are counted where they are read."""
     is_present = F.col("change_type") != "deleted"
-    texts = changes.where(is_present).select("visit_id", F.explode("sections.section_text"))
-    tokens = texts.select(F.explode(words("col")).alias("token"), "visit_id")
-    counts = tokens.groupBy("token", "visit_id").agg(F.count("*").alias("frequency"))
-    postings = materialize(counts, "postings")
-    lengths = postings.groupBy("visit_id").agg(F.sum("frequency").alias("length"))
+    texts = visit_texts(changes.where(is_present))
+    counts = postings_of(texts, words("text"))
+    postings = counts.select(F.col("word").alias("token"), "visit_id", "frequency")
+    lengths = texts.select("visit_id", count_items(words("text")).alias("length"))
     length = F.when(is_present, F.coalesce("length", F.lit(0))).alias("token_count")
     documents = changes.join(lengths, "visit_id", "left").select("visit_id", "mrn", length)
     return postings, materialize(documents, "lengths")

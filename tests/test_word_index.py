@@ -12,6 +12,7 @@ from chartspark.plans.search.word_index import WordIndex, compare_indexes
 from chartspark.sources.ledger import Ledger
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
+from tests.support.tables import rows_shuffled
 
 FEED = "visit_id long, mrn long, sections array<struct<section_text: string>>, change_type string"
 
@@ -94,3 +95,21 @@ def test_the_index_alone_ranks_as_a_search_of_the_source(spark, odd, tmp_path, o
     hits = search_index(spark, output, "sesak demam menggigil")
     assert_matches_sql(hits, statement("search_visit_documents"), odd)
     assert not any("/extract/" in file or odd in file for file in hits.inputFiles())
+
+
+def test_building_updating_and_comparing_shuffle_no_row_per_posting(spark, output, monkeypatch):
+    def feed(visit_ids: range, first_word: int) -> list[dict]:
+        sections = [{"section_text": " ".join(f"w{first_word + n % 200}" for n in range(230))}]
+        return [{"visit_id": n, "sections": sections, "change_type": "updated"} for n in visit_ids]
+
+    # Spreads each visit over several of the rows that are shuffled.
+    monkeypatch.setattr("chartspark.operators.postings._REGROUPED_ROWS", 20_000)
+    original, changes, summary = feed(range(300), 0), feed(range(250, 350), 50), []
+
+    def maintain() -> None:
+        old = WordIndex.build(spark.createDataFrame(original, FEED).coalesce(1), output)
+        new = old.apply(spark.createDataFrame(changes, FEED).coalesce(1))
+        summary.extend(records(compare_indexes(old, new).orderBy("token")))
+
+    assert rows_shuffled(spark, maintain) < 300 * 200 / 5
+    assert summary == token_summary(original, original[:250] + changes)

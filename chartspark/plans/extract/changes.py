@@ -4,11 +4,13 @@ Cancellations, soft deletes and edits carry no time of change, so no cursor or c
 them. Comparing two whole extracts does.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartspark.functions.lists import or_empty, sorted_list
+from chartspark.functions.lists import or_empty
+from chartspark.operators.documents import repeats_visits
 from chartspark.plans.extract.documents import read_extract
+from chartspark.sources.files import TEXT_CODEC
 from chartspark.sources.outputs import Output
 from chartspark.sources.scratch import materialize
 
@@ -20,14 +22,14 @@ def compare_extracts(
 ) -> DataFrame:
     """Store the ``changes`` between the output folders of two extracts, in either format."""
     changes = document_changes(read_extract(spark, old), read_extract(spark, new))
-    return Output.under(spark, output, "changes").publish(changes)
+    return Output.under(spark, output, "changes").publish(changes, codec=TEXT_CODEC)
 
 
 def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per visit whose document was deleted, inserted or updated, as change_type says.
 
     A row holds the new document, null if deleted, and the sections removed and added, with
-    repeats counted. Documents are compared by digest, so only changed ones need be shuffled.
+    repeats counted. Documents are compared by digest, so only changed ones need be shuffled, once.
     """
     before, after = F.col("before"), F.col("after")
     one_sided = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted")
@@ -35,12 +37,9 @@ def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     compared = _digests(old, "before").join(_digests(new, "after"), "visit_id", "full")
     changed = compared.where(~before.eqNullSafe(after)).select("visit_id", change)
     changed = materialize(changed.toDF("visit_id", "change_type"), "changed")
-    old, new = (materialize(d.join(changed, "visit_id", "left_semi"), "side") for d in (old, new))
-    return (
-        changed.join(new, "visit_id", "left")
-        .join(_section_changes(old, new), "visit_id", "left")
-        .withColumns({name: or_empty(name) for name in _SECTION_CHANGES})
-    )
+    was = _with_all_sections(old, changed, "was").select("visit_id", "was")
+    now = _with_all_sections(new, changed, "now")
+    return _section_changes(changed.join(now, "visit_id", "left").join(was, "visit_id", "left"))
 
 
 def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
@@ -53,15 +52,46 @@ def _digests(documents: DataFrame, name: str) -> DataFrame:
     return documents.select("visit_id", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias(name))
 
 
-def _section_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    gone, come = (
-        documents.select("visit_id", F.explode("sections").alias("section"), F.lit(sign).alias("n"))
-        for documents, sign in zip((old, new), _SECTION_CHANGES.values())
-    )
-    net = gone.union(come).groupBy("visit_id", "section").agg(F.sum("n").cast("int").alias("n"))
+def _with_all_sections(documents: DataFrame, changed: DataFrame, name: str) -> DataFrame:
+    """The documents of the changed visits, each with all the sections that its visit has."""
+    sections = F.col("sections")
+    if repeats_visits(documents):
+        sections = F.flatten(F.collect_list(sections).over(Window.partitionBy("visit_id")))
+    own = documents.join(changed, "visit_id", "left_semi").repartition("visit_id")
+    return own.withColumn(name, sections)
+
+
+def _section_changes(visits: DataFrame) -> DataFrame:
+    """Replace the lists ``was`` and ``now`` by the sections removed and added, within each row.
+
+    Sorted together, a section's old copies form a run right before the run of its new copies.
+    """
+
+    def marked(name: str, sign: int) -> Column:
+        sections, mark = F.array_compact(or_empty(name)), F.lit(sign).alias("sign")
+        return F.transform(sections, lambda section: F.struct(section.alias("section"), mark))
+
+    def if_last(item: Column, place: Column) -> Column:
+        return F.when(~item.eqNullSafe(F.get("merged", place + 1)), place)
+
+    def run_to(end: Column, number: Column) -> Column:
+        previous_end = F.coalesce(F.get("ends", number - 1), F.lit(-1))
+        return F.get("merged", end).withField("copies", end - previous_end)
 
     def listed(sign: int) -> Column:
-        return F.flatten(sorted_list(F.array_repeat("section", F.col("n") * sign)))
+        def surplus(run: Column, number: Column) -> Column:
+            other = F.get("runs", number - sign)
+            matched = F.when(other["section"] == run["section"], other["copies"]).otherwise(0)
+            copies = F.when(run["sign"] == sign, run["copies"] - matched).otherwise(0)
+            return F.array_repeat(run["section"], copies)
 
-    lists = (listed(sign).alias(name) for name, sign in _SECTION_CHANGES.items())
-    return net.where(F.col("n") != 0).groupBy("visit_id").agg(*lists)
+        return or_empty(F.flatten(F.transform("runs", surplus)))
+
+    both = map(marked, ("was", "now"), _SECTION_CHANGES.values())
+    return (
+        visits.withColumn("merged", F.sort_array(F.concat(*both)))
+        .withColumn("ends", F.array_compact(F.transform("merged", if_last)))
+        .withColumn("runs", F.transform("ends", run_to))
+        .withColumns({name: listed(sign) for name, sign in _SECTION_CHANGES.items()})
+        .drop("was", "now", "merged", "ends", "runs")
+    )

@@ -11,7 +11,7 @@ from chartspark.operators.documents import build_document_parts, build_documents
 from chartspark.operators.replies import json_schema, with_json_keys
 from chartspark.operators.selection import page_after
 from chartspark.profiles import EXTRACT, LEGACY_EXTRACT
-from chartspark.sources.files import check_format
+from chartspark.sources.files import TEXT_CODEC, check_format
 from chartspark.sources.folders import find
 from chartspark.sources.hospital import Hospital, Source
 from chartspark.sources.outputs import Output
@@ -117,7 +117,8 @@ def _publish(documents: DataFrame, table: Output) -> DataFrame:
     if table.file_format == "json":
         documents = documents.select(with_json_keys(EXTRACT).alias("json")).select("json.*")
     year = F.coalesce(F.substring("registration_date", 1, 4), F.lit("unknown"))
-    return _as_documents(table.publish(documents.withColumn("year", year), partition_by=["year"]))
+    codec = TEXT_CODEC if table.file_format == "parquet" else None
+    return _as_documents(table.publish(documents.withColumn("year", year), ["year"], codec))
 
 
 def _as_documents(stored: DataFrame) -> DataFrame:

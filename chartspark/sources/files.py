@@ -72,13 +72,18 @@ def read_relation(
 
 
 def write_files(
-    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    location: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
 ) -> None:
     """Write to a folder that does not exist yet, and mark it with ``_SUCCESS`` once complete."""
     options = {
         **FULL_TIMESTAMPS,
         **OMIT_NULLS,
         **(_CSV if file_format == "csv" else {}),
+        **({"compression": codec} if codec else {}),
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(location)

@@ -55,10 +55,12 @@ class Versions:
         taken = [_number(version) for version in find(self.spark, self.folder, "v[0-9]*")]
         return f"{self.folder}/v{max(taken, default=0) + 1:06d}"
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         version = self.next_version()
-        write_files(rows, version, self.file_format, partition_by)
+        write_files(rows, version, self.file_format, partition_by, codec)
         version = self._make_current(version)
         log.info("published %s", version)
         return self.spark.read.load(version, self.file_format, rows.schema)

@@ -2,14 +2,17 @@
 
 from collections import Counter
 from datetime import datetime
+from random import Random
 
-from chartspark.plans.extract.changes import apply_changes, compare_extracts
+from chartspark.operators.documents import document_schema
+from chartspark.plans.extract.changes import apply_changes, compare_extracts, document_changes
 from chartspark.plans.extract.documents import extract_page, extract_visit_documents
 from chartspark.plans.extract.requests import answered_page, extract_request_batch
 from chartspark.plans.gateway.access import patient_access_report
+from chartspark.profiles import EXTRACT
 from chartspark.sources.outputs import Output
 from tests.support.compare import assert_same_rows, records
-from tests.support.tables import CANCELLED, entry, request, visit, write_hospital
+from tests.support.tables import CANCELLED, entry, request, rows_shuffled, visit, write_hospital
 
 
 def changes_between(old: list[dict], new: list[dict]) -> list[dict]:
@@ -52,6 +55,24 @@ def test_stored_changes_turn_the_old_extract_into_the_new(spark, tmp_path, outpu
     assert_same_rows(apply_changes(old, Output.under(spark, output, "changes").read()), new)
 
 
+def test_long_documents_are_compared_without_shuffling_a_row_per_section(spark):
+    random = Random(1)
+
+    def section() -> tuple:
+        return "Note", random.choice([None, "", "a"]), None, f"t{random.randrange(300)}"
+
+    def extract(sizes: dict[int, int]):
+        lists = {n: [section() for _ in range(size)] or None for n, size in sizes.items()}
+        rows = [{"visit_id": n, "sections": sections} for n, sections in lists.items()]
+        return spark.createDataFrame(rows, document_schema(EXTRACT)).coalesce(1)
+
+    old, new, found = extract({1: 9000, 2: 0, 3: 9, 4: 9}), extract({1: 9000, 2: 9, 3: 0, 5: 0}), []
+    shuffled = rows_shuffled(spark, lambda: found.extend(records(document_changes(old, new))))
+    found.sort(key=lambda change: change["visit_id"])
+    assert found == changes_between(records(old), records(new))
+    assert shuffled < 100
+
+
 def test_each_call_of_a_batch_gets_the_page_of_a_single_call(spark, hospital_of, output):
     arguments = [(2, None), (None, -9), (1, 4), (3, 9), (0, 1)]
     source = hospital_of(

@@ -1,6 +1,6 @@
 """Cut a large table down to some ids, in the scan itself wherever that is possible."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import nlargest
 from itertools import pairwise
@@ -14,6 +14,9 @@ _DEFAULT_LISTED_IDS = 2_000
 
 _RANGES = 32
 _CELLS = 4_096
+_NARROW_GAP_CELLS = 8
+# The most 64-bit words in the bitmap of a set, which bounds its broadcast however large the set is.
+_MOST_WORDS = 1 << 19
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,14 +24,17 @@ class IdSet:
     """The whole numbers or texts in a column of a stored table, nulls aside.
 
     A few ids become a filter, with which Parquet skips the row groups that hold none of them.
-    That is what keeps one patient's history from reading the whole hospital. More ids are joined,
-    behind a filter on ranges that leave out the widest gaps between them.
+    That is what keeps one patient's history from reading the whole hospital. More ids become a
+    bitmap, behind a filter on ranges that leave out the widest gaps between them. So other rows
+    are dropped where they are read, also when the ids themselves are too many to broadcast.
     """
 
     size: int
     _tests: list[str]
     listed: list | None = None
     unlisted: DataFrame | None = None
+    # The distance from the lowest unlisted id to the highest; texts have none.
+    _span: int | None = None
 
     @classmethod
     def of(cls, ids: DataFrame) -> "IdSet":
@@ -62,7 +68,15 @@ class IdSet:
         near = rows.where(self.near(column))
         if self.is_listed:
             return near
-        return near.join(self.unlisted.toDF("_id"), F.col(column) == F.col("_id"), "left_semi")
+        if self._span is not None and self._span < 64 * (_MOST_WORDS - 1):
+            return _sifted(near, column, self.unlisted, lambda key: key.cast("long"))
+        # Hashed ids share their bits with a few others, which the join then takes out.
+        likely = _sifted(near, column, self.unlisted, self._hashed_bit)
+        return likely.join(self.unlisted.toDF("_id"), F.col(column) == F.col("_id"), "left_semi")
+
+    def _hashed_bit(self, key: Column) -> Column:
+        hashed = F.xxhash64(key if self._span is None else key.cast("long"))
+        return F.pmod(hashed, F.lit(min(16 * self.size, 64 * _MOST_WORDS)))
 
     @classmethod
     def _listed(cls, ids: set) -> "IdSet":
@@ -76,9 +90,27 @@ class IdSet:
         size, lowest, highest = distinct.agg(F.count("*"), F.min("id"), F.max("id")).first()
         if size <= _most_listed(ids):
             return cls._listed({row.id for row in distinct.collect()})
-        ranges = [(lowest, highest)] if isinstance(lowest, str) else _ranges(ids, lowest, highest)
+        span = None if isinstance(lowest, str) else highest - lowest
+        ranges = [(lowest, highest)] if span is None else _ranges(ids, span)
         tests = [f"BETWEEN {_literal(a)} AND {_literal(b)}" for a, b in ranges]
-        return cls(size, tests, unlisted=ids)
+        return cls(size, tests, unlisted=ids, _span=span)
+
+
+def _sifted(
+    rows: DataFrame, column: str, ids: DataFrame, bit_of: Callable[[Column], Column]
+) -> DataFrame:
+    """The rows whose ``column`` has the same bit as one of the ids, without a shuffle of them."""
+
+    def place(name: str) -> tuple[Column, Column]:
+        bit = bit_of(F.col(name))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+        return F.shiftright(bit, 6), mask
+
+    word, mask = place("id")
+    bitmap = ids.dropna().groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = place(column)
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _most_listed(table: DataFrame) -> int:
@@ -91,10 +123,14 @@ def _all_rows(table: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= most else None
 
 
-def _ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[int, int]]:
-    cell = F.expr(f"id div {(highest - lowest) // _CELLS + 1}").alias("cell")
+def _ranges(ids: DataFrame, span: int) -> list[tuple[int, int]]:
+    """Every row is tested against each range, so gaps of only a few cells are not left out."""
+    width = span // _CELLS + 1
+    cell = F.expr(f"id div {width}").alias("cell")
     cells = sorted(ids.dropna().groupBy(cell).agg(F.min("id"), F.max("id")).drop("cell").collect())
-    cuts = nlargest(_RANGES - 1, range(1, len(cells)), key=lambda i: cells[i][0] - cells[i - 1][1])
+    gaps = {i: cells[i][0] - cells[i - 1][1] for i in range(1, len(cells))}
+    wide = (i for i, gap in gaps.items() if gap > _NARROW_GAP_CELLS * width)
+    cuts = nlargest(_RANGES - 1, wide, key=gaps.get)
     return [(cells[a][0], cells[b - 1][1]) for a, b in pairwise([0, *sorted(cuts), len(cells)])]
 
 

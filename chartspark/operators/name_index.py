@@ -31,8 +31,8 @@ def _gram_counts(persons: DataFrame, _: object = None) -> DataFrame:
 
 
 NAMES = Lookup("names", "persons", "text_hash", _names)
-GRAMS = Lookup("name_grams", "persons", "gram", _postings)
-GRAM_COUNTS = Lookup("name_gram_counts", "persons", "gram", _gram_counts)
+GRAMS = Lookup("name_grams", "persons", "gram", _postings, is_costly=True)
+GRAM_COUNTS = Lookup("name_gram_counts", "persons", "gram", _gram_counts, is_costly=True)
 NAME_LOOKUPS = NAMES, GRAMS, GRAM_COUNTS
 
 

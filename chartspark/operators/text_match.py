@@ -100,7 +100,7 @@ def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:
 
 
 def _length_gram(length: Column) -> Column:
-    return F.format_string("at least %d characters", length)
+    return F.concat(F.lit("at least "), length.cast("string"), F.lit(" characters"))
 
 
 def _grams(text: Column, length: Column) -> Column:

@@ -48,13 +48,15 @@ class Lookup:
     """Rows that are made from a relation and found by a whole number or text, their ``key``.
 
     ``derive`` gets the relation a few files at a time. It must keep their ``origin``, and make
-    each row from one file alone.
+    each row from one file alone. If it ``is_costly``, its rows are stored before they are counted,
+    sampled and sorted, so that it runs once.
     """
 
     name: str
     relation: str
     key: str
     derive: Callable[[DataFrame, Codes], DataFrame] = lambda rows, codes: rows
+    is_costly: bool = False
 
 
 def origin(rows: DataFrame) -> list[str]:
@@ -225,7 +227,8 @@ def _derived(hospital: Hospital, lookup: Lookup, files: DataFrame) -> DataFrame:
     rows = lookup.derive(own, hospital.codes)
     if not origin(rows):
         raise ValueError(f"the lookup {lookup.name} does not keep the origin of its rows")
-    return rows.dropna(subset=lookup.key)
+    keyed = rows.dropna(subset=lookup.key)
+    return materialize(keyed, lookup.name) if lookup.is_costly else keyed
 
 
 def _withdraw(ledger: Ledger, runs: list[dict], files: DataFrame) -> tuple[list[dict], list[str]]:
@@ -305,14 +308,16 @@ def _read(spark: SparkSession, schema: StructType | str, paths: Iterable[str]) -
 
 
 def _write_run(rows: DataFrame, expected_rows: int, key: str, location: str) -> int:
-    """Store and count the rows. The hash in the order spreads a hot key over tasks and files."""
+    """Store and count the rows. The hash in the ranges spreads a hot key over tasks and files."""
     spark = rows.sparkSession
     wanted = int(spark.conf.get(ROWS_PER_FILE, str(_DEFAULT_ROWS_PER_FILE)))
     options = {
         "maxRecordsPerFile": max(wanted, math.ceil(expected_rows / _MOST_FILES)),
         "parquet.page.row.count.limit": _PAGE_ROWS,
     }
-    rows.orderBy(key, F.hash(*rows.columns)).write.options(**options).parquet(location)
+    ranges = rows.repartitionByRange(key, F.hash(*rows.columns))
+    # Sorting by the hash as well would hash both rows again at every tie.
+    ranges.sortWithinPartitions(key).write.options(**options).parquet(location)
     by_file = _read(spark, rows.schema, [location]).groupBy("_metadata.file_name")
     files = by_file.agg(F.min(key), F.max(key), F.count("*")).collect()
     write_text(spark, f"{location}/_ranges.json", json.dumps([keys for *keys, _ in files]))

@@ -18,7 +18,7 @@ from chartspark.operators.skew import (
 )
 from chartspark.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, column, executed_plan
-from tests.support.tables import AS_IF_HUGE, settings
+from tests.support.tables import AS_IF_HUGE, rows_shuffled, settings
 
 ROWS = 6_000
 
@@ -123,6 +123,20 @@ def test_many_ids_reach_the_scan_as_ranges_without_their_wide_gaps(spark, rows):
         assert "GreaterThanOrEqual(id,5000)" in executed_plan(ids.keep(rows, "id"))
 
 
+def test_evenly_scattered_ids_reach_the_scan_as_one_range(spark):
+    ids = IdSet.of(spark.range(0, ROWS, 4))
+    assert str(ids.near("id")).count("BETWEEN") == 1
+
+
+@pytest.mark.parametrize("key", ["id - 3000", "int(id)", "xxhash64(id)", "concat('R/', id)"])
+def test_rows_of_other_ids_are_dropped_before_any_shuffle(spark, rows, key):
+    table = rows.selectExpr("id AS place", f"IF(id = 0, NULL, {key}) AS key")
+    wanted = table.where("place % 20 = 0").select("key")
+    kept = IdSet.of(wanted.union(wanted)).keep(table, "key")
+    assert column(kept, "place") == list(range(20, ROWS, 20))
+    assert rows_shuffled(spark, kept.collect) < ROWS / 2
+
+
 @pytest.mark.parametrize("listed", ["1", "9"])
 def test_texts_can_be_ids_whatever_they_hold(spark, listed):
     texts = ["a') OR true --", "${spark.master}", "back\\slash", "é", None, "other"]

@@ -1,6 +1,7 @@
 """Layouts and lots give the rows of the source, at a cost that does not grow with it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import chain
 from pathlib import Path
 
@@ -283,6 +284,24 @@ def test_a_corrected_name_is_found_only_by_its_new_spelling(spark, tmp_path, out
     assert sorted(persons_named(layout, searches).collect()) == [("1", "budi"), ("900", "buddy")]
 
 
+@pytest.mark.parametrize("lookup", [name_index.GRAMS, name_index.GRAM_COUNTS])
+def test_storing_a_lookup_of_grams_reads_each_name_once(spark, hospital_of, output, lookup):
+    # The names are made up for the test.
+    hospital = Hospital(spark, hospital_of(persons=patients("Ana", "Budi", "Citra")))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def derive(persons, codes):
+        return lookup.derive(persons.mapInArrow(counting, persons.schema), codes)
+
+    Layout.refreshed(hospital, output, [replace(lookup, derive=derive)])
+    assert seen.value == 3
+
+
 def test_a_second_batch_of_requests_cuts_no_name_into_grams(
     spark, hospital_of, tmp_path, output, monkeypatch
 ):

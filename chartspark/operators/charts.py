@@ -40,7 +40,7 @@ def _insured(visits: DataFrame, codes: Codes) -> DataFrame:
 
 
 ENTRIES = Lookup("entries", "chart_entries", "visit_id", lambda e, _: e.where(~is_kind("allergy")))
-ALLERGIES = Lookup("allergies", "chart_entries", "mrn", _allergies)
+ALLERGIES = Lookup("allergies", "chart_entries", "mrn", _allergies, is_costly=True)
 PAYERS = Lookup("payers", "visits", "registration_no", _insured)
 LINES = Lookup("lines", "detail_lines", "parent_id")
 ORDERS = Lookup("orders", "exam_orders", "visit_id", lambda orders, _: orders.where(is_live()))
@@ -148,7 +148,9 @@ def _cut_down(
     reports = layout.rows(REPORTS, transactions)
     headers = entries.where(is_kind(*ENTRIES_WITH_LINES)).select("entry_id")
     # Ids of different kinds overlap, so a few foreign lines pass and later match nothing.
-    parents = IdSet.of(headers.union(reports.select("result_id")))
+    parent_ids = headers.union(reports.select("result_id"))
+    # A few ids are listed in one pass, but many are read several times.
+    parents = IdSet.of(parent_ids if visit_ids.is_listed else materialize(parent_ids, "parents"))
     return {
         PAYERS: layout.rows(PAYERS, registrations),
         ENTRIES: entries,

@@ -9,7 +9,7 @@ import pytest
 
 from chartspark import Hospital
 from chartspark.operators import name_index
-from chartspark.operators.charts import ALLERGIES
+from chartspark.operators.charts import ALLERGIES, ENTRIES, charts_in
 from chartspark.operators.id_sets import LISTED_IDS, IdSet
 from chartspark.operators.name_index import NAME_LOOKUPS, persons_named
 from chartspark.plans.extract.backfill import extract_paged_backfill
@@ -107,6 +107,49 @@ def test_a_layout_follows_added_and_removed_files_and_opens_few_of_its_own(spark
     assert column(found(refreshed()), "mrn") == [2707] * 3
 
 
+@pytest.mark.parametrize("lookup, kept, passes", [(ALLERGIES, 2, 1), (ENTRIES, 3001, 3)])
+def test_a_first_run_takes_no_pass_to_count_its_rows(
+    spark, hospital_of, output, lookup, kept, passes
+):
+    notes = [entry("note", visit_id=n) for n in (*range(3000), 5, None)]
+    hospital = Hospital(spark, hospital_of(chart_entries=notes + allergies(7, 7, None)))
+    cost = rows_read(spark, lambda: Layout.refreshed(hospital, output, [lookup]))
+    assert cost < (passes + 0.1) * len(notes)
+    layout = Layout.refreshed(hospital, output, [lookup])
+    assert layout.rows(lookup, IdSet.of(spark.range(3000))).count() == kept
+
+
+@pytest.mark.parametrize("is_costly", [False, True])
+def test_the_files_of_a_first_run_grow_before_they_are_too_many(
+    spark, hospital_of, output, monkeypatch, is_costly
+):
+    monkeypatch.setattr(layouts, "_MOST_FILES", 4)
+    hospital = Hospital(spark, hospital_of(chart_entries=allergies(*range(2000))))
+    with settings(spark, {ROWS_PER_FILE: "10"}):
+        Layout.refreshed(hospital, output, [replace(ALLERGIES, is_costly=is_costly)])
+    assert len(list(Path(output).rglob("rows-*/*.parquet"))) == 4
+
+
+def test_the_parents_of_many_visits_lines_are_sought_once(spark, hospital_of):
+    notes = [entry("note", n, visit_id=n % 9) for n in range(9000)]
+    vitals = [entry("vitals", n, visit_id=n) for n in (*range(9), 3, 99)]
+    source = hospital_of(
+        visits=[visit(n) for n in range(9)],
+        chart_entries=[*notes, *vitals, entry("vitals", None), entry("vitals", 50, visit_id=None)],
+        detail_lines=[line("vitals", n) for n in (3, 3, 8, 50, 99, None)] + [line("imaging", 70)],
+        exam_orders=[order("imaging", 5)],
+        imaging_headers=[{"result_id": 70, "charge_transaction_id": n} for n in (5, 5, None)],
+    )
+    hospital, found = Hospital(spark, source), []
+
+    def find_lines() -> None:
+        found.extend(column(charts_in(Layout(hospital), hospital["visits"]).lines(), "parent_id"))
+
+    with settings(spark, {LISTED_IDS: "2"}):
+        assert rows_read(spark, find_lines) < 2.5 * len(notes)
+    assert found == [3, 3, 8, 70]
+
+
 def test_a_changed_file_costs_only_its_own_rows_also_the_first_time(spark, output, archive):
     for name, mrns in [("east", [3001, 3002]), ("west", [4001]), ("east", [3003]), ("west", [])]:
         archive.write(name, mrns)

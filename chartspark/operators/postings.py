@@ -20,9 +20,14 @@ from chartspark.operators.documents import repeats_visits
 _REGROUPED_ROWS = 1_000_000
 
 
+def document_text() -> Column:
+    """The text of one document, with a line break between its sections."""
+    return F.array_join("sections.section_text", "\n")
+
+
 def visit_texts(documents: DataFrame) -> DataFrame:
     """One ``text`` per visit_id, with a line break between its sections."""
-    texts = documents.select("visit_id", F.array_join("sections.section_text", "\n").alias("text"))
+    texts = documents.select("visit_id", document_text().alias("text"))
     if not repeats_visits(documents):
         return texts
     return texts.groupBy("visit_id").agg(F.array_join(F.collect_list("text"), "\n").alias("text"))

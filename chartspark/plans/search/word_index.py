@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartspark.functions.lists import count_items
 from chartspark.functions.text import words
 from chartspark.operators.id_sets import IdSet
-from chartspark.operators.postings import listed_by_visit, postings_of, visit_texts
+from chartspark.operators.postings import document_text, listed_by_visit, postings_of, visit_texts
 from chartspark.operators.relevance import WordCounts, best_by_keywords
 from chartspark.sources.files import TEXT_CODEC
 from chartspark.sources.ledger import Ledger, parts_to_keep
@@ -52,7 +52,8 @@ class WordIndex:
         """Store and return the index after a change feed; applying it again changes nothing."""
         number = self.generations[-1]["number"] + 1 if self.generations else 0
         added, changed = (rows.withColumn("generation", F.lit(number)) for rows in _index(changes))
-        sizes = [*(old["size"] for old in self.generations), changed.count()]
+        gained = _totals(changed)
+        sizes = [*(old["size"] for old in self.generations), gained["size"]]
         kept = self.generations[: parts_to_keep(sizes)]
         absorbed = self.generations[len(kept) :]
         postings = added.union(self._read("postings", absorbed))
@@ -68,7 +69,7 @@ class WordIndex:
         postings.write.parquet(f"{location}/postings", compression=TEXT_CODEC)
         documents.orderBy("visit_id").write.parquet(f"{location}/documents", compression=TEXT_CODEC)
         newest = {"name": name, "number": number, "size": sum(sizes[len(kept) :])}
-        generations = [*kept, newest | self._totals_after(changed)]
+        generations = [*kept, newest | self._totals_after(changed, gained)]
 
         def follow(state: dict) -> dict:
             if self.generations and state["generations"] != self.generations:
@@ -95,14 +96,14 @@ class WordIndex:
         lengths, mean_length = documents.drop("mrn"), total / count if total else 1.0
         return best_by_keywords(WordCounts(counts, lengths, count, mean_length), documents, top)
 
-    def _totals_after(self, changed: DataFrame) -> dict[str, int]:
+    def _totals_after(self, changed: DataFrame, gained: dict[str, int]) -> dict[str, int]:
         """The documents and tokens in the whole index, which every score depends on."""
+        figures = "documents", "tokens"
+        if not self.generations:
+            return {name: gained[name] for name in figures}
         replaced = IdSet.of(changed.select("visit_id")).keep(self.documents(), "visit_id")
-        both = changed.select("token_count", F.lit(1)).union(replaced["token_count", F.lit(-1)])
-        signed = both.toDF("size", "sign").dropna()
-        sums = signed.selectExpr("sum(sign) AS documents", "sum(sign * size) AS tokens").first()
-        before = self.generations[-1] if self.generations else {}
-        return {name: before.get(name, 0) + (step or 0) for name, step in sums.asDict().items()}
+        before, lost = self.generations[-1], _totals(replaced)
+        return {name: before[name] + gained[name] - lost[name] for name in figures}
 
     def _live(self, table: str) -> DataFrame:
         rows, later = self._read(table, self.generations), self.generations[1:]
@@ -192,10 +193,25 @@ def _index(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = visit_texts(changes.where(is_present))
     counts = postings_of(texts, words("text"))
     postings = counts.select(F.col("word").alias("token"), "visit_id", "frequency")
-    lengths = texts.select("visit_id", count_items(words("text")).alias("length"))
-    length = F.when(is_present, F.coalesce("length", F.lit(0))).alias("token_count")
-    documents = changes.join(lengths, "visit_id", "left").select("visit_id", "mrn", length)
-    return postings, materialize(documents, "lengths")
+    return postings, materialize(_lengths(changes, is_present), "lengths")
+
+
+def _lengths(changes: DataFrame, is_present: Column) -> DataFrame:
+    """Each document's ``token_count``: that of all documents of its visit, and 0 without one."""
+    own = F.when(F.isnull("visit_id"), 0).otherwise(count_items(words(document_text())))
+    counted = changes.select("visit_id", "mrn", F.when(is_present, own).alias("own"))
+    total = F.when(F.isnotnull("own"), F.sum("own").over(Window.partitionBy("visit_id")))
+    return counted.select("visit_id", "mrn", total.alias("token_count"))
+
+
+def _totals(documents: DataFrame) -> dict[str, int]:
+    """The ``size`` of a table with its withdrawals, and the ``documents`` and ``tokens`` in it."""
+    totals = documents.agg(
+        F.count("*").alias("size"),
+        F.count("token_count").alias("documents"),
+        F.coalesce(F.sum("token_count"), F.lit(0)).alias("tokens"),
+    )
+    return totals.first().asDict()
 
 
 def _current(rows: DataFrame, documents: DataFrame) -> DataFrame:

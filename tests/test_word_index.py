@@ -12,7 +12,7 @@ from chartspark.plans.search.word_index import WordIndex, compare_indexes
 from chartspark.sources.ledger import Ledger
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
-from tests.support.tables import rows_shuffled
+from tests.support.tables import rows_read, rows_shuffled
 
 FEED = "visit_id long, mrn long, sections array<struct<section_text: string>>, change_type string"
 
@@ -97,6 +97,35 @@ def test_the_index_alone_ranks_as_a_search_of_the_source(spark, odd, tmp_path, o
     assert not any("/extract/" in file or odd in file for file in hits.inputFiles())
 
 
+def test_a_build_reads_fewer_than_seven_rows_per_document(spark, tmp_path, output):
+    sections = "array(named_struct('section_text', 'sesak demam')) AS sections"
+    documents = spark.range(3000).selectExpr("id AS visit_id", "7L AS mrn", sections)
+    documents.write.parquet(f"{tmp_path}/extract")
+    stored = spark.read.parquet(f"{tmp_path}/extract")
+    assert rows_read(spark, lambda: WordIndex.build(stored, output)) < 7 * 3000
+
+
+def test_lengths_and_totals_with_repeated_visits_and_missing_ids_or_texts(spark, output):
+    def feed(*rows: tuple):
+        return spark.createDataFrame(list(rows), FEED).coalesce(1)
+
+    def totals(index: WordIndex) -> list[int]:
+        return [index.generations[-1][name] for name in ("size", "documents", "tokens")]
+
+    twice = [(1, 7, [("a b",)], None), (1, 8, [("c",), (None,)], None)]
+    others = [(2, None, None, None), (3, 7, [], None), (None, 7, [("d e",)], None)]
+    first = WordIndex.build(feed(*twice, *others), output)
+    lengths = first.documents().orderBy("visit_id", "mrn").collect()
+    assert lengths == [(None, 7, 0), (1, 7, 3), (1, 8, 3), (2, None, 0), (3, 7, 0)]
+    assert totals(first) == [5, 5, 6]
+
+    both = [(1, 7, [("x y",)], "deleted"), (1, 9, [("z",)], "updated")]
+    second = first.apply(feed(*both, (3, 7, [("q",)], None)))
+    assert second.documents().orderBy("visit_id").collect() == [lengths[0], (1, 9, 1), lengths[3]]
+    assert totals(second) == [3, 3, 1]
+    assert totals(second.apply(feed())) == [0, 3, 1]
+
+
 def test_building_updating_and_comparing_shuffle_no_row_per_posting(spark, output, monkeypatch):
     def feed(visit_ids: range, first_word: int) -> list[dict]:
         sections = [{"section_text": " ".join(f"w{first_word + n % 200}" for n in range(230))}]

Write extract_paged_backfill's lots without sorting them

Symptom: extract_paged_backfill held a whole input split in each task, unpacked, while it dealt source rows to its commits, so large splits spilled to disk.
Evidence: On the large input the profiler's event log shows 159 MB in one task for an 8 MB file of chart entries, all of it in the sort that Spark adds before a partitioned write.
Fix: While rows are dealt, a task keeps one file open for each of up to 16 lots and writes rows as they come; smaller row groups bound what those files buffer together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2616 -> 2360 s, shuffle 3.84 -> 3.85 GB, spill 2.19 -> 0.00 GB, read 3.11 -> 3.17 GB, longest task 65 -> 58 s, peak JVM execution memory of a task 906 -> 310 MB; at 6 GB of input CPU 8146 -> 7970 s, shuffle 28.10 -> 28.10 GB, spill 8.92 -> 0.00 GB, read 18.01 -> 18.41 GB, longest task 74 -> 82 s, peak JVM execution memory of a task 1158 -> 554 MB.

@@ -5,6 +5,8 @@ the square of the hospital. Here every source row is dealt to the lots that need
 then reads nothing but its own folders.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,6 +27,9 @@ LOT = "lot"
 
 # Every task may write a file for each of so many lots; the rows of more are gathered first.
 _FEW_LOTS = 16
+# Those files together then buffer no more than a single one does by default.
+_ROW_GROUP_BYTES = (128 << 20) // _FEW_LOTS
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,8 @@ class Dealt:
     def of(cls, rows: DataFrame, label: str, gather: bool = True) -> "Dealt":
         folder = scratch_folder(rows.sparkSession, label)
         placed = rows.hint("rebalance", LOT) if gather else rows
-        placed.write.partitionBy(LOT).parquet(folder)
+        options = {} if gather else {"parquet.block.size": _ROW_GROUP_BYTES}
+        placed.write.options(**options).partitionBy(LOT).parquet(folder)
         return cls(rows.sparkSession, folder, rows.schema)
 
     def whole(self) -> DataFrame:
@@ -62,6 +68,11 @@ class ChartLots:
     @classmethod
     def deal(cls, hospital: Hospital, selection: DataFrame) -> "ChartLots":
         """``selection`` is a stored table of visit_id and ``lot``; its visits keep its columns."""
+        with _without_sorting(hospital.spark):
+            return cls._dealt(hospital, selection)
+
+    @classmethod
+    def _dealt(cls, hospital: Hospital, selection: DataFrame) -> "ChartLots":
         by_id = _lot_by_visit_id(selection)
         selected = hospital["visits"].join(selection, "visit_id")
         visits = Dealt.of(selected, "visits", gather=by_id is None)
@@ -92,6 +103,24 @@ class ChartLots:
         return charts.Charts(narrowed, held, most_visits)
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a few lots, and write every row as it comes.
+
+    Otherwise Spark first sorts all of the task's rows by lot, unpacked, and spills them.
+    """
+    before = spark.conf.get(_OPEN_FILES, None)
+    # Spark goes back to sorting as soon as it has reached this number.
+    spark.conf.set(_OPEN_FILES, _FEW_LOTS + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, before)
+
+
 def _lot_by_visit_id(selection: DataFrame) -> Column | None:
     """The lot as a rule on visit_id, if the lots are a few ranges of ids that do not overlap."""
     bounds = selection.groupBy(LOT).agg(F.min("visit_id"), F.max("visit_id"))

@@ -100,6 +100,12 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def memory_to_copy(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The bytes held for sorts and joins in each stage that writes rows without shuffling them."""
+    writing = (stage for stage in _stages_of(spark, action) if stage.outputRecords())
+    return [stage.peakExecutionMemory() for stage in writing if not stage.shuffleReadRecords()]
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartspark import Hospital
+from chartspark.operators.charts import ENTRIES
 from chartspark.operators.documents import build_documents
 from chartspark.operators.lots import ChartLots
 from chartspark.plans.extract import refresh
@@ -17,10 +18,20 @@ from chartspark.plans.extract.polling import extract_page_replies
 from chartspark.profiles import EXTRACT
 from chartspark.statements import statement
 from tests.support.compare import assert_matches_sql, column, records, run_sql
-from tests.support.tables import CANCELLED, entry, fail_when_writing, order, result, visit
+from tests.support.tables import (
+    CANCELLED,
+    entry,
+    fail_when_writing,
+    memory_to_copy,
+    order,
+    result,
+    settings,
+    visit,
+)
 
 WHOLE_EXTRACT = statement("extract_visit_documents")
 LATE = datetime(2026, 9, 1)
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def files_under(folder: str) -> set[Path]:
@@ -161,6 +172,30 @@ def test_a_lot_has_its_documents_whether_or_not_it_is_a_range_of_ids(spark, odd,
     assert records(documents.orderBy("visit_id")) == [d for d in expected if d["visit_id"] in ids]
 
 
+def test_dealing_to_a_few_lots_sorts_no_rows_and_keeps_odd_ones(spark, hospital_of):
+    visit_ids = [*range(16), *range(16), 3]
+    source = hospital_of(
+        visits=[visit(n) for n in range(16)],
+        chart_entries=[entry("note", visit_id=n) for n in (None, *visit_ids, 99)],
+    )
+    hospital, dealt = Hospital(spark, source), []
+    selection = hospital["visits"].selectExpr("visit_id", "visit_id AS lot")
+    held = memory_to_copy(spark, lambda: dealt.append(ChartLots.deal(hospital, selection)))
+    # A broadcast join takes about 1 MB, and even the smallest sort a whole page of memory.
+    assert max(held) < 2 << 20
+    entries = dealt[0].parts[ENTRIES].whole().select("visit_id", "lot", "note_text")
+    assert entries.orderBy("visit_id").collect() == [(n, n, None) for n in sorted(visit_ids)]
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_failed_deal_restores_the_callers_setting(spark):
+    selection = spark.range(2).selectExpr("id AS visit_id", "id AS lot")
+    with settings(spark, {OPEN_FILES: "3"}):
+        with pytest.raises(ValueError, match="not supplied"):
+            ChartLots.deal(Hospital(spark), selection)
+        assert spark.conf.get(OPEN_FILES) == "3"
+
+
 @pytest.mark.parametrize("hospital", ["odd", "sample"])
 def test_a_refresh_equals_comparing_two_whole_extracts(spark, odd, samples, hospital):
     source = odd if hospital == "odd" else str(samples / "sf0.01")
